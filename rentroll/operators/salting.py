@@ -1,0 +1,21 @@
+"""Salted joins, for stateful streams, where adaptive execution is not there to split a hot key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 256
+
+
+def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list[str]:
+    """At most 1 / `share` keys, among them every key that holds that share of the rows."""
+    return rows.where(F.col(key).isNotNull()).freqItems([key], share).first()[0]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[str], row_id: str) -> DataFrame:
+    """An inner join that spreads the rows of each hot key over many tasks, copying only that key's lookup rows."""
+    salts = F.when(F.col(key).isin(list(hot)), SALTS).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [key, "_salt"]).drop("_salt")
