@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from rentroll.operators.combine import stack
 from rentroll.sources.scratch import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
     """For each child, the `root` that its links lead to and the number of links, its `depth`.
 
-    A child has one parent; a parent may have many children. Every pass replaces a row's ancestor by
-    that ancestor's own, doubling the distance covered, so a chain of n links takes about log2(n)
-    joins and is never gathered in one place. Rows leave the loop as soon as they reach their root.
+    A child has one parent; a parent may have many children. In every pass a row jumps on from its
+    ancestor by the distances that the last pass found, so the distance covered grows fourfold. A
+    chain of n links takes about log4(n) passes and is never gathered in one place. Rows leave the
+    loop as soon as they reach their root.
     """
     climbing = materialize(
         links.select(
@@ -22,10 +25,13 @@ def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
             F.lit(False).alias("at_root"),
         )
     )
-    finished = [climbing.limit(0)]
-    remaining = climbing.count()
-    while remaining:
-        advanced = materialize(_jump(climbing, stack([climbing, *finished])))
+    finished = []
+    remaining = None
+    while remaining != 0:
+        onward = stack([climbing, *finished]).selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS onward")
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = _jump(climbing, onward)
+        advanced = materialize(climbing)
         finished.append(advanced.where("at_root"))
         climbing = advanced.where("NOT at_root")
         before, remaining = remaining, climbing.count()
@@ -34,9 +40,8 @@ def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
     return stack(finished).select(F.col("node").alias(child), F.col("ancestor").alias("root"), "depth")
 
 
-def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
+def _jump(climbing: DataFrame, onward: DataFrame) -> DataFrame:
     """Move each row on to its ancestor's ancestor. An ancestor without a link is a root."""
-    onward = known.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("onward"))
     return climbing.join(onward, "ancestor", "left").select(
         "node",
         F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentroll.functions.columns import ColumnOrName
 from rentroll.operators.combine import with_group_totals
-from rentroll.sources.scratch import materialize
+from rentroll.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` holds the row's index in these low bits and its partition above them.
 _INDEX_BITS = 33
@@ -20,9 +20,9 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[ColumnOrName], withi
 
     A distributed sort cuts the rows into even ranges, however large one group is. Each task numbers
     its own range, and the sizes of the earlier ranges are added afterwards. The sorted rows are
-    stored first, because a second sort would sample different range bounds. `order` must leave no ties.
+    checkpointed, because a second sort would sample different range bounds. `order` must leave no ties.
     """
-    ordered = materialize(rows.orderBy(*within, *order).withColumn(name, F.monotonically_increasing_id()))
+    ordered = checkpoint(rows.orderBy(*within, *order).withColumn(name, F.monotonically_increasing_id()))
     sort_range = F.shiftright(name, _INDEX_BITS).cast("int")
     index_in_range = F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1)
     numbered = ordered.withColumn(name, _rows_in_earlier_ranges(ordered, sort_range) + index_in_range + 1)
@@ -55,7 +55,7 @@ def exact_quantile(rows: DataFrame, within: Sequence[str], value: str, share: Fr
 
 
 def _rows_in_earlier_ranges(ordered: DataFrame, sort_range: Column) -> Column:
-    if len(ordered.inputFiles()) <= 1:
+    if ordered.rdd.getNumPartitions() <= 1:
         return F.lit(0)
     # One count per sort task, so the size of this result is set by the session, not by the data.
     sizes = dict(ordered.groupBy(sort_range).count().collect())

@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.operators.combine import side_by_side
+from rentroll.functions.numbers import or_zero
+from rentroll.operators.combine import stack
 
 FLOAT_TOLERANCE = 1e-9
 _FLOAT_TYPES = ("float", "double")
@@ -32,23 +33,17 @@ def compare_snapshots(
         _differs(name) & F.coalesce(gaps[name] > tolerance, F.lit(True)) if name in gaps else _differs(name)
         for name, _ in shared
     ]
-    mismatched = reduce(or_, differences, F.col("baseline").isNull() | F.col("candidate").isNull())
-    largest_gaps = [
-        item for name, gap in gaps.items() for item in (F.lit(name), F.coalesce(F.max(gap), F.lit(0.0)))
-    ]
-    sizes = side_by_side(
-        baseline.agg(F.count("*").alias("baseline_rows")), candidate.agg(F.count("*").alias("candidate_rows"))
-    )
-    summary = _pair(baseline, candidate, keys).agg(
-        F.count_if(mismatched).alias("mismatched_rows"),
-        F.create_map(*largest_gaps).cast("map<string,double>").alias("float_gaps"),
-    )
-    return summary.withColumn("sizes", sizes.select(F.struct("*")).scalar()).select(
-        "sizes.*",
+    mismatched = reduce(or_, differences, F.expr("baseline_rows != candidate_rows"))
+    largest_gaps = [item for name, gap in gaps.items() for item in (F.lit(name), or_zero(F.max(gap)))]
+    float_gaps = F.create_map(*largest_gaps).cast("map<string,double>")
+    names = [name for name, _ in shared]
+    return _pair(baseline.select(names), candidate.select(names), keys).agg(
+        or_zero(F.sum("baseline_rows")).alias("baseline_rows"),
+        or_zero(F.sum("candidate_rows")).alias("candidate_rows"),
         F.lit(baseline.dtypes == candidate.dtypes).alias("schema_equal"),
-        "mismatched_rows",
-        F.coalesce(F.array_max(F.map_values("float_gaps")), F.lit(0.0)).alias("max_float_gap"),
-        "float_gaps",
+        F.count_if(mismatched).alias("mismatched_rows"),
+        or_zero(F.array_max(F.map_values(float_gaps))).alias("max_float_gap"),
+        float_gaps.alias("float_gaps"),
     )
 
 
@@ -64,37 +59,35 @@ def changed_values(
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.col("baseline")[name].alias("baseline_value"),
-            F.col("candidate")[name].alias("candidate_value"),
+            F.col(f"baseline.{name}").alias("baseline_value"),
+            F.col(f"candidate.{name}").alias("candidate_value"),
         )
         for name in columns
     ]
     change_type = (
         F.when(F.col("baseline").isNull(), "added").when(F.col("candidate").isNull(), "removed").otherwise("changed")
     )
-    either_side = F.coalesce("baseline", "candidate")
     return (
-        _pair(baseline, candidate, keys)
-        .select(
-            *(either_side[key].alias(key) for key in keys), change_type.alias("change_type"), F.inline(F.array(*cells))
-        )
-        .where(~F.col("baseline_value").eqNullSafe(F.col("candidate_value")))
+        _pair(baseline.select(*keys, *columns), candidate.select(*keys, *columns), keys)
+        .select(*keys, change_type.alias("change_type"), F.inline(F.array(*cells)))
+        .where("baseline_value IS DISTINCT FROM candidate_value")
         .select(*keys, "column_name", "change_type", "baseline_value", "candidate_value")
     )
 
 
 def _pair(baseline: DataFrame, candidate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's two rows as the structs `baseline` and `candidate`, null where a side lacks it."""
-    return baseline.select(F.struct("*").alias("baseline")).join(
-        candidate.select(F.struct("*").alias("candidate")),
-        [F.col("baseline")[key].eqNullSafe(F.col("candidate")[key]) for key in keys],
-        "full",
+    """Per key, each side's row as a struct, null where it has none, and the number of its rows."""
+    sides = {"baseline": baseline, "candidate": candidate}
+    return (
+        stack(rows.select(*keys, F.struct("*").alias(side)) for side, rows in sides.items())
+        .groupBy(*keys)
+        .agg(*(F.max(side).alias(side) for side in sides), *(F.count(side).alias(f"{side}_rows") for side in sides))
     )
 
 
 def _differs(name: str) -> Column:
-    return ~F.col("baseline")[name].eqNullSafe(F.col("candidate")[name])
+    return F.expr(f"baseline.`{name}` IS DISTINCT FROM candidate.`{name}`")
 
 
 def _float_gap(name: str) -> Column:
-    return F.when(_differs(name), F.abs(F.col("baseline")[name] - F.col("candidate")[name]))
+    return F.when(_differs(name), F.expr(f"abs(baseline.`{name}` - candidate.`{name}`)"))

@@ -54,8 +54,9 @@ class IncrementalCollections:
             name: warehouse.table(_LAYER, f"merged_{name}") for name in ("charges", "payments", "allocations")
         }
 
-    def applied_loads(self) -> list[str]:
-        return self.mart.batches()
+    def applied_loads(self) -> list[Load]:
+        """The loads that the mart includes, in the order in which they were merged."""
+        return [Load(*map(date.fromisoformat, name.split("_"))) for name in self.mart.batches()]
 
     def merge(self, load: Load) -> None:
         """Store a load's rows, then recompute and upsert the property months that they affect.
@@ -63,8 +64,11 @@ class IncrementalCollections:
         Every write is recorded under the load's name, and the mart's comes last. A merge that was
         stopped therefore resumes where it was, and one that finished is not repeated.
         """
-        if load.name in self.applied_loads():
+        applied = self.applied_loads()
+        if load in applied:
             return
+        if any(load.start < earlier.end and earlier.start < load.end for earlier in applied):
+            raise ValueError(f"The load {load.name} overlaps one that is already merged")
         self._store(load)
         charges, payments, allocations = (table.read() for table in self._subledger.values())
         clock = self.portfolio.clock

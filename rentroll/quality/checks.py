@@ -77,6 +77,10 @@ class Expect:
         """No combination of values occurs twice; here null is a value like any other."""
         return self._table_check("unique_key", ",".join(columns), lambda rows, _: _repeated(rows, columns))
 
+    def repeats_are_copies(self, column: str) -> "Expect":
+        """Rows that agree in the column agree in every other column too."""
+        return self._table_check("repeats_are_copies", column, lambda rows, _: _repeated(rows.distinct(), [column]))
+
     def identified_by(self, column: str) -> "Expect":
         """The column is never null and never repeats."""
         return self.not_null(column).unique(column)

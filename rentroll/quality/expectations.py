@@ -61,14 +61,12 @@ def source_expectations(sources: Iterable[str]) -> list[Expect]:
 
 
 def validated_keys(sources: Iterable[str]) -> list[Expect]:
-    """The keys of the rows that pass validation. Copies of a charge are removed only later."""
-    return [
-        Expect(source).unique_key("market_id", "bedrooms", "fiscal_year")
-        if source == RENT_BENCHMARKS
-        else Expect(source).unique(id_column(source))
-        for source in sources
-        if source != "charges"
-    ]
+    """The keys of the rows that pass validation, on which the facts rely."""
+    special = {
+        "charges": Expect("charges").repeats_are_copies("charge_id"),
+        RENT_BENCHMARKS: Expect(RENT_BENCHMARKS).unique_key("market_id", "bedrooms", "fiscal_year"),
+    }
+    return [special.get(source) or Expect(source).unique(id_column(source)) for source in sources]
 
 
 def conformed_integrity() -> list[Expect]:

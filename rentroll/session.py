@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Hot join keys are split by adaptive execution. Unless forced, Spark declines to split a join
-# whose partitioning a later aggregation would reuse, which is how most facts are rolled up.
-BATCH_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+BATCH_DEFAULTS = {
+    # Hot join keys are split by adaptive execution. Unless forced, Spark declines to split a join
+    # whose partitioning a later aggregation would reuse, which is how most facts are rolled up.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM's case mapping is enough for codes; ICU's tables take each executor seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
 
 CONCURRENT_JOBS = 16
 

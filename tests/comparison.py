@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,18 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row) for row in (table.select(*columns) if columns else table).collect())
 
 
+def by_key(table: DataFrame, key: str, *columns: str) -> dict:
+    """The named columns per key. Keys, dates and times are given as text, and decimals as floats."""
+
+    def plain(value):
+        return float(value) if isinstance(value, Decimal) else str(value) if isinstance(value, date) else value
+
+    found = table.select(key, *columns).collect()
+    values = {plain(row[0]): plain(row[1]) if len(columns) == 1 else tuple(map(plain, row[1:])) for row in found}
+    assert len(values) == len(found), f"{key} repeats"
+    return values
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Rows must agree in any order: floating values to nine digits, all others exactly."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -37,6 +51,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def assert_matches_definition(result: DataFrame, name: str, source_dir: str) -> None:
     """The result must have the columns and rows of the plain SQL definition of that name."""
     columns, expected = run_sql(plain_sql.statement(name), source_dir)
+    assert expected, f"The input gives {name} no rows, so the comparison would prove nothing"
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
 
