@@ -19,14 +19,14 @@ def property_dim(properties: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
-def units_of_known_properties(units: DataFrame, properties: DataFrame) -> DataFrame:
-    """The units whose property is valid, with all their source columns."""
-    return units.join(properties, "property_id", "left_semi")
+def known_units(units: DataFrame, properties: DataFrame) -> DataFrame:
+    """The units whose property is valid, with all their source columns and that property's name and market."""
+    return with_property(units, properties, "property_name", "market_id")
 
 
-def unit_dim(known_units: DataFrame) -> DataFrame:
+def unit_dim(units: DataFrame) -> DataFrame:
     """Every unit of a valid property, retired and unrentable ones included."""
-    return known_units.select(
+    return units.select(
         "unit_id", "property_id", "unit_number", "market_rent", "is_rentable", *_ACTIVE_RANGE, *LINEAGE
     )
 
@@ -74,11 +74,10 @@ def with_property(rows: DataFrame, properties: DataFrame, *attributes: str) -> D
     return rows.join(properties.select("property_id", *attributes), "property_id")
 
 
-def with_unit(rows: DataFrame, units: DataFrame, properties: DataFrame) -> DataFrame:
-    """Keep the rows whose unit is in the property they name; add the unit number and property name."""
-    # Naming the units first keeps the much larger `rows` from being shuffled by property.
-    named = with_property(units.select("unit_id", "property_id", "unit_number"), properties, "property_name")
-    return rows.join(named, ["unit_id", "property_id"])
+def with_unit(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """Keep the rows whose known unit is in the property they name; add the unit number and property name."""
+    keys = ["unit_id", "property_id"]
+    return rows.join(units.select(*keys, "unit_number", "property_name"), keys)
 
 
 def with_tenant(rows: DataFrame, tenants: DataFrame) -> DataFrame:

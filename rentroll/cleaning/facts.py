@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.functions.numbers import money
+from rentroll.operators.combine import join_aggregated
 from rentroll.sources.schemas import LINEAGE
 
 # Journals that accounting has declared void.
@@ -22,29 +23,37 @@ ACCOUNT = ("account_code", "account_name", "account_type")
 COSTS = ("labor_cost", "material_cost", "vendor_cost")
 
 
-def lease_facts(leases: DataFrame) -> DataFrame:
-    """The leases that overlap no earlier lease of their unit, whether or not that one is kept.
+def contested_start_days(leases: DataFrame) -> DataFrame:
+    """The days on which a lease starts although its unit is already let, or on which several longer ones start.
 
-    Earlier means by start date, then id, and sharing only a boundary day is no overlap. Leases are
-    not compared pairwise: all that matters about a unit's start date is how far earlier starts
-    reach and which lease of more than one day comes first. That is one row per unit and day, and
-    only the few contested days are joined back.
+    This finds overlaps without comparing leases pairwise. All that matters about a unit's start day is
+    how far earlier starts reach and which lease of more than one day has the smallest id, so the
+    window sees one row per unit and day.
     """
     start, end = F.col("lease_start_date"), F.col("lease_end_date")
-    start_days = leases.groupBy(F.col("unit_id").alias("contested_unit"), start.alias("day")).agg(
-        F.max(end).alias("last_end"),
-        F.count_if(end > start).alias("longer_leases"),
-        F.min(F.when(end > start, F.col("lease_id"))).alias("first_longer_lease"),
+    start_days = (
+        leases.where("unit_id IS NOT NULL")
+        .groupBy(F.col("unit_id").alias("contested_unit"), start.alias("day"))
+        .agg(
+            F.max(end).alias("last_end"),
+            F.count_if(end > start).alias("longer_leases"),
+            F.min(F.when(end > start, F.col("lease_id"))).alias("first_longer_lease"),
+        )
     )
     earlier_days = Window.partitionBy("contested_unit").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     already_let = F.max("last_end").over(earlier_days) > F.col("day")
-    contested = start_days.withColumn("already_let", already_let).where("already_let OR longer_leases > 1")
+    return start_days.withColumn("already_let", already_let).where("already_let OR longer_leases > 1")
+
+
+def lease_facts(leases: DataFrame, contested: DataFrame) -> DataFrame:
+    """The leases that overlap no earlier lease of their unit, whether or not that one is kept.
 
-    overlaps = [
-        F.col("unit_id") == F.col("contested_unit"),
-        start == F.col("day"),
-        F.col("already_let") | ((end > start) & (F.col("lease_id") > F.col("first_longer_lease"))),
-    ]
+    Earlier means by start date, then id. Sharing only a boundary day is no overlap.
+    """
+    overlaps = F.expr(
+        "unit_id = contested_unit AND lease_start_date = day "
+        "AND (already_let OR (lease_end_date > day AND lease_id > first_longer_lease))"
+    )
     return leases.join(contested, overlaps, "left_anti").select(
         "lease_id",
         "property_id",
@@ -122,7 +131,7 @@ def paid_allocations(allocations: DataFrame, payments: DataFrame) -> DataFrame:
 
 def allocation_facts(paid: DataFrame, charges: DataFrame) -> DataFrame:
     """The paid allocations that settle a kept charge, with that charge's unit and lease."""
-    return paid.join(charges.select(*CHARGE_MATCH, "unit_id", "lease_id"), CHARGE_MATCH).select(
+    return join_aggregated(paid, charges.select(*CHARGE_MATCH, "unit_id", "lease_id"), CHARGE_MATCH).select(
         "payment_allocation_id",
         "payment_id",
         "charge_id",

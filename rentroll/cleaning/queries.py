@@ -8,7 +8,7 @@ from rentroll.cleaning import quarantine
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.operators.combine import stack
 from rentroll.plans.portfolio import Portfolio
-from rentroll.sources.warehouse import Warehouse
+from rentroll.sources.warehouse import QUALITY, Warehouse
 
 
 def property_dim(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -31,6 +31,11 @@ def vendor_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return Portfolio.from_folder(spark, source_dir).vendor_dim
 
 
+def rent_benchmark_dim(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The keyed rent benchmarks: those of the benchmark extract, or else the portfolio's own asking rents."""
+    return Portfolio.from_folder(spark, source_dir, as_of).rent_benchmark_dim
+
+
 def lease_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The valid leases that overlap no earlier lease of their unit."""
     return Portfolio.from_folder(spark, source_dir).lease_facts
@@ -79,7 +84,7 @@ def source_load_status(spark: SparkSession, source_dir: str, as_of: date = DEFAU
 def cleaning_loss_audit(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Quarantine every rejected source row with its reason; returns the repeated, kept and rejected counts."""
     extracts, cleaned = _before_and_after(Portfolio.from_folder(spark, source_dir))
-    rejected = Warehouse(spark, target_dir).table("quality", "quarantine").replace(_rejected(extracts, cleaned))
+    rejected = Warehouse(spark, target_dir).table(QUALITY, "quarantine").replace(_rejected(extracts, cleaned))
     return quarantine.loss_audit(extracts, cleaned, rejected)
 
 
@@ -90,7 +95,7 @@ def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _before_and_after(portfolio: Portfolio) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """The raw and the cleaned rows of each source."""
-    portfolio.share("lease_facts", "charge_facts", "allocation_facts", "status_event_facts")
+    portfolio.share("charge_facts", "allocation_facts", "status_event_facts")
     extracts = {source: portfolio.raw(source) for source in quarantine.DESTINATIONS}
     cleaned = {source: portfolio[destination.table] for source, destination in quarantine.DESTINATIONS.items()}
     return extracts, cleaned

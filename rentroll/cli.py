@@ -9,6 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
+from rentroll.operators.selection import Selection
 from rentroll.plans.portfolio import Portfolio
 from rentroll.plans.serving import query_marts, register_views
 from rentroll.quality.gates import gates
@@ -68,6 +69,8 @@ def _session() -> SparkSession:
 def _run(options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
     given = {name: value for name in ("target_dir", "as_of") if (value := getattr(options, name))}
+    if options.on or options.properties:
+        given["selection"] = Selection(options.on, options.properties)
     if unusable := sorted(given.keys() - inspect.signature(job).parameters.keys()):
         raise SystemExit(f"{options.job} takes no {' or '.join(unusable)}")
     return job(_session(), options.source_dir, **given)
@@ -98,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source-dir", required=True)
     run.add_argument("--target-dir", help="the warehouse folder of a job that stores tables")
     run.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    run.add_argument("--on", type=date.fromisoformat, metavar="YYYY-MM-DD", help="show an earlier month")
+    run.add_argument("--properties", nargs="+", default=[], metavar="ID", help="show only these properties")
     run.set_defaults(action=_run)
 
     sql = commands.add_parser("sql", parents=[result], help="run a read-only query over published marts")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.finance import decisions, payers
+from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 
 
@@ -50,42 +51,56 @@ def property_list(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS
     return decisions.property_list(portfolio.property_dim)
 
 
-def financial_summary(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def financial_summary(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The portfolio's revenue, expense, NOI, margin and variance in the newest month."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.financial_summary(portfolio.property_financials)
+    return decisions.financial_summary(portfolio.property_financials, selection)
 
 
-def top_financial_reviews(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def top_financial_reviews(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The ten most urgent financial reviews, each with the action to take."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.top_financial_reviews(portfolio.financial_review_queue)
+    return decisions.top_financial_reviews(portfolio.financial_review_queue, selection)
 
 
-def noi_trend(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def noi_trend(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Portfolio NOI, budget NOI, revenue and expense, month by month."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.noi_trend(portfolio.property_financials)
+    return decisions.noi_trend(portfolio.property_financials, selection)
 
 
-def financial_rankings(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def financial_rankings(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """All properties, worst first, by budget variance, peer gap and collection rate."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     portfolio.share("property_financials", "monthly_collections")
-    return decisions.financial_rankings(portfolio.property_financials, portfolio.peer_gaps, portfolio.monthly_collections)
+    return decisions.financial_rankings(
+        portfolio.property_financials, portfolio.peer_gaps, portfolio.monthly_collections, selection
+    )
 
 
-def expense_category_summary(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def expense_category_summary(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Portfolio expense per account in the newest month, largest yearly rise first."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     portfolio.share("expense_drivers")
-    return decisions.expense_category_summary(portfolio.expense_drivers)
+    return decisions.expense_category_summary(portfolio.expense_drivers, selection)
 
 
-def largest_ledger_entries(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def largest_ledger_entries(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The 250 largest revenue and expense lines of the newest month."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.largest_ledger_entries(portfolio.ledger_drillthrough)
+    return decisions.largest_ledger_entries(portfolio.ledger_drillthrough, selection)
 
 
 def paying_tenant_estimates(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -42,6 +42,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return ratio(as_column(part) * 100, whole)
 
 
+def money_per(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """The unrounded amount per item. Dividing whole cents makes equal ratios tie exactly when ranked."""
+    return ratio(as_column(amount) * 100, as_column(count) * 100)
+
+
 def rounded_ratio(numerator: ColumnOrName, divisor: ColumnOrName, result_type: str = RATE) -> Column:
     """The quotient in decimal arithmetic, with halves rounded away from zero."""
     return F.try_divide(money(numerator), money(divisor)).cast(result_type)

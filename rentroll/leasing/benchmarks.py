@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.cleaning.dimensions import rent_benchmark_dim, with_property
+from rentroll.cleaning.dimensions import rent_benchmark_dim
 from rentroll.clock import Clock
 from rentroll.functions.numbers import or_zero, ratio
 from rentroll.operators.ranking import exact_quantile
@@ -17,14 +17,9 @@ BENCHMARK_SHARE = Fraction(2, 5)
 _SEGMENT = ["market_id", "bedrooms"]
 
 
-def market_units(known_units: DataFrame, properties: DataFrame) -> DataFrame:
-    """The units that have both a market and a plausible bedroom count."""
-    in_markets = with_property(known_units, properties, "market_id")
-    return in_markets.where("market_id IS NOT NULL AND bedrooms >= 0").select("unit_id", *_SEGMENT, "market_rent")
-
-
-def asking_rent_benchmarks(units: DataFrame, clock: Clock) -> DataFrame:
+def asking_rent_benchmarks(known_units: DataFrame, clock: Clock) -> DataFrame:
     """A benchmark dimension from the portfolio's own asking rents, for use where no published one is at hand."""
+    units = known_units.where("market_id IS NOT NULL AND bedrooms >= 0")
     rents = exact_quantile(units, _SEGMENT, "market_rent", BENCHMARK_SHARE, row_id="unit_id")
     return rent_benchmark_dim(
         rents.select(*_SEGMENT, F.lit(clock.as_of.year).alias("fiscal_year"), F.col("market_rent").alias("fmr_amount"))
@@ -39,10 +34,10 @@ def publish_benchmarks(benchmarks: DataFrame, dimension: Table) -> DataFrame:
     return draft.publish()
 
 
-def rent_benchmark_comparison(benchmarks: DataFrame, units: DataFrame, leases: DataFrame, clock: Clock) -> DataFrame:
+def rent_benchmark_comparison(benchmarks: DataFrame, known_units: DataFrame, leases: DataFrame, clock: Clock) -> DataFrame:
     """Each benchmark with the leases in force in its market and bedroom count, and how their rents compare."""
     in_force = leases.where(F.lit(clock.as_of).between(F.col("lease_start_date"), F.col("lease_end_date")))
-    rents = in_force.join(units, "unit_id").join(benchmarks, _SEGMENT)
+    rents = in_force.join(known_units, "unit_id").join(benchmarks, _SEGMENT)
     totals = rents.groupBy("benchmark_key").agg(
         F.count("*").alias("lease_count"),
         F.count_if(F.col("monthly_rent") > F.col("fmr_amount")).alias("leases_above_benchmark"),

@@ -24,14 +24,12 @@ def aging_bucket(days_past_due: Column) -> Column:
     )
 
 
-def delinquency_aging(
-    balances: DataFrame, properties: DataFrame, units: DataFrame, tenants: DataFrame, clock: Clock
-) -> DataFrame:
+def delinquency_aging(balances: DataFrame, known_units: DataFrame, tenants: DataFrame, clock: Clock) -> DataFrame:
     """Every rent charge that is due and not fully paid. Write-offs and other overpaid charges do not offset it."""
     outstanding = money(F.col("net_charge_amount") - F.col("allocated_payment_amount"))
     unpaid = _rent_due_by(balances, clock.as_of).where(outstanding > 0)
     days_past_due = F.datediff(F.lit(clock.as_of), "due_date")
-    return with_tenant(with_unit(unpaid, units, properties), tenants).select(
+    return with_tenant(with_unit(unpaid, known_units), tenants).select(
         "charge_id",
         "property_id",
         "property_name",

@@ -70,15 +70,13 @@ def vacancy_episodes(leases: DataFrame, properties: DataFrame, clock: Clock) ->
     )
 
 
-def expiration_exposure(
-    leases: DataFrame, properties: DataFrame, units: DataFrame, tenants: DataFrame, clock: Clock
-) -> DataFrame:
+def expiration_exposure(leases: DataFrame, known_units: DataFrame, tenants: DataFrame, clock: Clock) -> DataFrame:
     """Running leases that end within the forecast, and the rent of those with no successor signed yet."""
     ends, rent = F.col("lease_end_date"), F.col("monthly_rent")
     expiring = leases.where(
         (F.col("lease_start_date") <= clock.as_of) & (ends > clock.as_of) & (ends <= clock.forecast_end)
     )
-    named = with_tenant(with_unit(expiring, units, properties), tenants)
+    named = with_tenant(with_unit(expiring, known_units), tenants)
     is_mitigated = F.col("successor_lease_id").isNotNull()
     status = (
         F.when(~is_mitigated, "unmitigated")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.leasing import benchmarks, decisions, delinquency, lifecycle
+from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.warehouse import Warehouse
 
@@ -51,38 +52,47 @@ def leasing_action_queue(spark: SparkSession, source_dir: str, as_of: date = DEF
     return Portfolio.from_folder(spark, source_dir, as_of).leasing_action_queue
 
 
-def leasing_summary(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def leasing_summary(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The portfolio's occupancy, rent at risk, unpaid rent and open actions."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    portfolio.share("lease_facts", "expiration_exposure", "delinquency_aging")
+    portfolio.share("expiration_exposure", "delinquency_aging")
     return decisions.leasing_summary(
         month_ends=portfolio.month_end_occupancy,
         expirations=portfolio.expiration_exposure,
         delinquencies=portfolio.delinquency_aging,
         actions=portfolio.leasing_action_queue,
         clock=portfolio.clock,
+        selection=selection,
     )
 
 
-def leasing_worklists(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def leasing_worklists(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """All actions, expiring leases and unpaid charges, in the order in which staff work them."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     portfolio.share("expiration_exposure", "delinquency_aging")
     return decisions.leasing_worklists(
-        portfolio.leasing_action_queue, portfolio.expiration_exposure, portfolio.delinquency_aging
+        portfolio.leasing_action_queue, portfolio.expiration_exposure, portfolio.delinquency_aging, selection
     )
 
 
-def occupancy_outlook_long(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def occupancy_outlook_long(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The occupancy outlook as one series per property and scenario."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.occupancy_outlook_long(portfolio.occupancy_scenario, portfolio.property_dim)
+    return decisions.occupancy_outlook_long(portfolio.occupancy_scenario, portfolio.property_dim, selection)
 
 
-def expiration_ladder(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def expiration_ladder(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Leases and rent that expire in each coming month, by mitigation status."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.expiration_ladder(portfolio.expiration_exposure)
+    return decisions.expiration_ladder(portfolio.expiration_exposure, selection)
 
 
 def expiration_clusters(
@@ -98,16 +108,20 @@ def expiration_clusters(
     return decisions.expiration_clusters(portfolio.expiration_exposure, until, cluster_size)
 
 
-def retention_summary(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def retention_summary(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Past renewal rate, turnover and vacancy length per property."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.retention_summary(portfolio.renewal_turnover, portfolio.vacancy_episodes)
+    return decisions.retention_summary(portfolio.renewal_turnover, portfolio.vacancy_episodes, selection)
 
 
-def aging_summary(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def aging_summary(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Unpaid rent and unpaid charges per aging bucket."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.aging_summary(portfolio.delinquency_aging)
+    return decisions.aging_summary(portfolio.delinquency_aging, selection)
 
 
 def aging_history_backfill(
@@ -131,7 +145,6 @@ def aging_history_backfill(
 def tenancy_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each lease with the first lease of its tenancy, its tenure and its rent growth."""
     portfolio = Portfolio.from_folder(spark, source_dir)
-    portfolio.share("lease_facts")
     return lifecycle.tenancy_chains(portfolio.lease_facts)
 
 
@@ -145,4 +158,4 @@ def rent_benchmark_comparison(
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     dimension = Warehouse(spark, target_dir).table("core", "rent_benchmark_dim")
     stored = benchmarks.publish_benchmarks(portfolio.rent_benchmark_dim, dimension)
-    return benchmarks.rent_benchmark_comparison(stored, portfolio.market_units, portfolio.lease_facts, portfolio.clock)
+    return benchmarks.rent_benchmark_comparison(stored, portfolio.known_units, portfolio.lease_facts, portfolio.clock)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.maintenance import decisions, events, recurrence
+from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 
 
@@ -54,36 +55,48 @@ def milestones_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.milestones_to_events(Portfolio.from_folder(spark, source_dir).work_order_facts)
 
 
-def operations_summary(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def operations_summary(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The latest month's workload, service level and cost, and the number of open orders."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.operations_summary(portfolio.maintenance_monthly, portfolio.open_orders)
+    return decisions.operations_summary(portfolio.maintenance_monthly, portfolio.open_orders, selection)
 
 
-def workload_trend(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def workload_trend(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Portfolio orders per 100 units and the reactive share of work, month by month."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.workload_trend(portfolio.maintenance_monthly)
+    return decisions.workload_trend(portfolio.maintenance_monthly, selection)
 
 
-def category_movers(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def category_movers(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The maintenance categories that grew most in the latest month."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     portfolio.share("category_monthly")
-    return decisions.category_movers(portfolio.category_monthly)
+    return decisions.category_movers(portfolio.category_monthly, selection)
 
 
-def maintenance_rankings(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def maintenance_rankings(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Properties ranked by service pressure, cost per unit and size of cost change in the latest month."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     portfolio.share("status_event_facts", "work_order_performance", "property_months")
-    return decisions.maintenance_rankings(portfolio.maintenance_monthly, portfolio.backlog_monthly, portfolio.cost_bridge)
+    return decisions.maintenance_rankings(
+        portfolio.maintenance_monthly, portfolio.backlog_monthly, portfolio.cost_bridge, selection
+    )
 
 
-def recurrence_hotspots(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def recurrence_hotspots(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Properties and categories ranked by repeat repairs."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.recurrence_hotspots(portfolio.repeat_repairs)
+    return decisions.recurrence_hotspots(portfolio.repeat_repairs, selection)
 
 
 def vendor_outliers(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -48,8 +48,7 @@ def work_order_performance(
     *,
     orders: DataFrame,
     events: DataFrame,
-    properties: DataFrame,
-    units: DataFrame,
+    known_units: DataFrame,
     vendors: DataFrame,
     policy: DataFrame,
     clock: Clock,
@@ -65,7 +64,7 @@ def work_order_performance(
     age = hours_between("opened_at", cutoff)
     response, resolution = hours_between("opened_at", "first_response_at"), hours_between("opened_at", "valid_closed_at")
     return (
-        with_unit(under_policy(orders, policy), units, properties)
+        with_unit(under_policy(orders, policy), known_units)
         .join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "left")
         .join(states, "work_order_id", "left")
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentroll.cleaning.facts import COSTS
 from rentroll.clock import Clock
 from rentroll.functions.dates import date_array, mean_hours, month_of
-from rentroll.functions.numbers import money, money_sum, or_zero, percent, ratio
+from rentroll.functions.numbers import money, money_per, money_sum, or_zero, percent
 from rentroll.leasing.occupancy import month_end_capacity
 from rentroll.maintenance.service_levels import HIGH_PRIORITIES
 
@@ -56,8 +56,8 @@ def maintenance_monthly(months: DataFrame, performance: DataFrame) -> DataFrame:
                 "reactive_work_order_pct": percent("reactive_count", "work_order_count"),
                 "response_sla_compliance_pct": percent("response_sla_met_count", "response_sla_eligible_count"),
                 "resolution_sla_compliance_pct": percent("resolution_sla_met_count", "resolution_sla_eligible_count"),
-                "cost_per_work_order": ratio("total_maintenance_cost", "work_order_count"),
-                "cost_per_active_unit": ratio("total_maintenance_cost", "active_rentable_units"),
+                "cost_per_work_order": money_per("total_maintenance_cost", "work_order_count"),
+                "cost_per_active_unit": money_per("total_maintenance_cost", "active_rentable_units"),
             }
         )
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rentroll.cleaning.facts import CHARGE_MATCH
 from rentroll.clock import DEFAULT_AS_OF, add_months
-from rentroll.functions.numbers import money_sum
+from rentroll.functions.numbers import money_sum, or_zero
 from rentroll.models.training import HOLDOUT_MONTHS, ModelStore, logistic_pipeline, ranking_quality
 from rentroll.operators.asof import with_totals_before
-from rentroll.operators.combine import stack
+from rentroll.operators.combine import join_aggregated, stack
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
@@ -29,17 +29,19 @@ _PRIOR_SLOW_SHARE = 0.2
 def rent_outcomes(charges: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each rent charge above zero, with whether it was still short after a few days and after 30."""
     rent = charges.where("charge_type = 'rent' AND net_charge_amount > 0")
-    cash = allocations.select(*CHARGE_MATCH, "allocation_date", "allocated_amount")
+    horizons = {"is_slow": _SLOW_AFTER_DAYS, "is_late": LATE_AFTER_DAYS}
     days_after_due = F.datediff("allocation_date", "due_date")
-    return (
-        rent.join(cash, CHARGE_MATCH, "left")
-        .groupBy(*CHARGE_MATCH, "charge_date", "due_date", "net_charge_amount")
-        .agg(
-            *(
-                (money_sum("allocated_amount", days_after_due <= days) < F.col("net_charge_amount")).alias(name)
-                for name, days in {"is_slow": _SLOW_AFTER_DAYS, "is_late": LATE_AFTER_DAYS}.items()
-            )
-        )
+    paid = (
+        join_aggregated(allocations, rent.select(*CHARGE_MATCH, "due_date"), CHARGE_MATCH)
+        .groupBy(CHARGE_MATCH)
+        .agg(*(money_sum("allocated_amount", days_after_due <= days).alias(f"paid_{days}") for days in horizons.values()))
+    )
+    return rent.join(paid, CHARGE_MATCH, "left").select(
+        "charge_id",
+        "tenant_id",
+        "charge_date",
+        "due_date",
+        *((or_zero(f"paid_{days}") < F.col("net_charge_amount")).alias(name) for name, days in horizons.items()),
     )
 
 

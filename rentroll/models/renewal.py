@@ -63,7 +63,7 @@ def renewal_likelihood_model(
 ) -> DataFrame:
     """Learn renewals from leases that ended over six months ago; score later ones and those about to expire."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    portfolio.share("lease_facts", "renewal_turnover")
+    portfolio.share("renewal_turnover")
     in_training = F.col("lease_end_date") < add_months(portfolio.clock.as_of_month, 1 - HOLDOUT_MONTHS)
     finished = portfolio.renewal_turnover.select(
         "lease_id", F.when(in_training, "training").otherwise("holdout").alias("score_group"), "is_renewal"

@@ -35,12 +35,23 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
 
+def join_aggregated(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to a table that was just grouped by the same keys.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, but Spark
+    would reuse the grouping's partitions. An extra key, derived from the first, prevents that reuse.
+    """
+    derived = F.hash(keys[0])
+    joined = rows.withColumn("_derived", derived).join(aggregated.withColumn("_derived", derived), [*keys, "_derived"], how)
+    return joined.drop("_derived")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group to the row; null is a key value like any other.
 
     A window would send a whole group to one task. Here the totals are combined map-side and joined
-    back. The null-safe condition also gives the totals a shuffle of their own, which adaptive
-    execution needs before it will split a hot group. `rows` is read twice.
+    back. The null-safe condition also gives the totals a shuffle of their own, so a hot group can be
+    split (see `join_aggregated`). `rows` is read twice.
     """
     group_keys = [F.col(key).alias(f"_group_{key}") for key in keys]
     groups = rows.groupBy(*group_keys).agg(*(total.alias(name) for name, total in totals.items()))

@@ -5,7 +5,7 @@ until every table of the job is written. Without a target folder, a job writes t
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from rentroll.quality import gates
 from rentroll.session import run_concurrently
 from rentroll.sources.scratch import materialize
 from rentroll.sources.tables import Draft
-from rentroll.sources.warehouse import Warehouse
+from rentroll.sources.warehouse import QUALITY, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -75,10 +75,9 @@ LAYERS = {
     ),
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
-QUALITY = "quality"
 
 # Intermediate tables that several marts of a full build read, but that are not published.
-_WORKING_TABLES = ("paid_allocations", "charge_balances", "occupancy_spans", "property_months")
+_WORKING_TABLES = ("known_units", "paid_allocations", "charge_balances", "occupancy_spans", "property_months")
 
 _RECORDED_TESTS = {
     "staging_test_gate": gates.staging_results,
@@ -89,23 +88,26 @@ _RECORDED_TESTS = {
 
 
 def draft_tables(
-    portfolio: Portfolio, warehouse: Warehouse, names: Iterable[str], working: Sequence[str] = ()
+    portfolio: Portfolio, warehouse: Warehouse, names: Collection[str], working: Collection[str] = ()
 ) -> list[Draft]:
     """Write the named tables to the warehouse, still invisible, and the `working` tables to scratch."""
-    drafts = []
+    drafts = {}
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        if name in working:
+        if name not in names:
             return materialize(rows)
-        draft = warehouse.table(LAYER_OF[name], name).draft(rows)
-        drafts.append(draft)
-        return draft.rows
+        drafts[name] = warehouse.table(LAYER_OF[name], name).draft(rows)
+        return drafts[name].rows
 
     portfolio.share(*working, *names, write=write)
-    return drafts
+    for shared_earlier in set(names) - set(drafts):
+        write(shared_earlier, portfolio[shared_earlier])
+    return list(drafts.values())
 
 
-def publish_tables(portfolio: Portfolio, warehouse: Warehouse, names: Iterable[str], working: Sequence[str] = ()) -> None:
+def publish_tables(
+    portfolio: Portfolio, warehouse: Warehouse, names: Collection[str], working: Collection[str] = ()
+) -> None:
     """Replace the named tables. From here on, the portfolio's attributes read the published copies."""
     for draft in draft_tables(portfolio, warehouse, names, working):
         draft.publish()
@@ -164,7 +166,7 @@ def leasing_product_refresh(
 ) -> DataFrame:
     """Publish the leasing marts; returns occupancy and the revenue at risk."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    working = ("lease_facts", "charge_balances", "occupancy_spans")
+    working = ("charge_balances", "occupancy_spans")
     publish_tables(portfolio, Warehouse(spark, target_dir), LAYERS["leasing"], working)
     return leasing_summary(
         month_ends=portfolio.month_end_occupancy,

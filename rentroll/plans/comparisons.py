@@ -10,11 +10,11 @@ from rentroll.finance.statements import PROPERTY_MONTH
 from rentroll.functions.dates import moment
 from rentroll.operators.combine import stack
 from rentroll.operators.snapshots import FLOAT_TOLERANCE, changed_values, compare_snapshots
-from rentroll.plans.builds import QUALITY, publish_tables
+from rentroll.plans.builds import publish_tables
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
 from rentroll.sources.extracts import read_extract
-from rentroll.sources.warehouse import Warehouse
+from rentroll.sources.warehouse import QUALITY, Warehouse
 
 # The reports with floating-point aggregates, which are the likeliest to vary between runs, and their keys.
 REPEATED_REPORTS = {

@@ -12,7 +12,7 @@ from rentroll.clock import DEFAULT_AS_OF, Clock, add_months
 from rentroll.finance.statements import PROPERTY_MONTH, collectible, monthly_collections
 from rentroll.functions.dates import moment
 from rentroll.ledger.reconciliation import charge_balances
-from rentroll.operators.combine import stack
+from rentroll.operators.combine import join_aggregated, stack
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
 from rentroll.sources.scratch import materialize
@@ -80,7 +80,6 @@ class IncrementalCollections:
 
     def _store(self, load: Load) -> None:
         portfolio = self.portfolio
-        portfolio.share("lease_facts")
         arrivals = {
             "charges": facts.charge_facts(load.rows_of(portfolio.valid("charges")), portfolio.lease_facts),
             "payments": load.rows_of(portfolio.payment_facts),
@@ -120,5 +119,5 @@ def _charges_of_affected_months(load: Load, charges: DataFrame, payments: DataFr
     """All charges of the property months in which the load brought a charge, an allocation or its payment."""
     newly_paid = allocations.join(load.rows_of(payments), "payment_id", "left_semi")
     touched = stack(rows.select("charge_id") for rows in (load.rows_of(charges), load.rows_of(allocations), newly_paid))
-    months = charges.join(touched, "charge_id", "left_semi").select(PROPERTY_MONTH).distinct()
-    return charges.join(months, PROPERTY_MONTH, "left_semi")
+    months = charges.join(touched.distinct(), "charge_id", "left_semi").select(PROPERTY_MONTH).distinct()
+    return join_aggregated(charges, months, PROPERTY_MONTH, "left_semi")

@@ -8,9 +8,7 @@ from rentroll.functions.columns import look_up
 from rentroll.operators.combine import count_rows
 from rentroll.session import run_concurrently
 from rentroll.sources.extracts import conform, delivered_sources, read_as_delivered
-from rentroll.sources.warehouse import Warehouse
-
-RAW = "raw"
+from rentroll.sources.warehouse import RAW, Warehouse
 
 
 def load_sources(delivered: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:

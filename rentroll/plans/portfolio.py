@@ -19,6 +19,7 @@ from rentroll.plans.lazy import LazyTables, table
 from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.extracts import delivered_sources, read_extract
 from rentroll.sources.schemas import RENT_BENCHMARKS, SOURCES
+from rentroll.sources.warehouse import RAW, Warehouse
 
 
 class Portfolio(LazyTables):
@@ -47,7 +48,10 @@ class Portfolio(LazyTables):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, **options) -> "Portfolio":
-        """The portfolio whose extracts lie in a folder."""
+        """The portfolio in a folder of extracts, or in the raw layer of a warehouse folder."""
+        warehouse = Warehouse(spark, folder)
+        if loaded := [name for _, name in warehouse.published(layer=RAW)]:
+            return cls(spark, lambda source: warehouse.table(RAW, source).read(), as_of, sources=loaded, **options)
         raw = partial(read_extract, spark, folder)
         return cls(spark, raw, as_of, sources=delivered_sources(spark, folder), **options)
 
@@ -67,7 +71,7 @@ class Portfolio(LazyTables):
 
     @table
     def known_units(self) -> DataFrame:
-        return dimensions.units_of_known_properties(self.valid("rental_units"), self.property_dim)
+        return dimensions.known_units(self.valid("rental_units"), self.property_dim)
 
     @table
     def unit_dim(self) -> DataFrame:
@@ -81,15 +85,11 @@ class Portfolio(LazyTables):
     def vendor_dim(self) -> DataFrame:
         return dimensions.vendor_dim(self.valid("service_vendors"))
 
-    @table
-    def market_units(self) -> DataFrame:
-        return benchmarks.market_units(self.known_units, self.property_dim)
-
     @table
     def rent_benchmark_dim(self) -> DataFrame:
         if RENT_BENCHMARKS in self.sources:
             return dimensions.rent_benchmark_dim(self.valid(RENT_BENCHMARKS))
-        return benchmarks.asking_rent_benchmarks(self.market_units, self.clock)
+        return benchmarks.asking_rent_benchmarks(self.known_units, self.clock)
 
     # Facts
 
@@ -97,9 +97,15 @@ class Portfolio(LazyTables):
     def source_load_status(self) -> DataFrame:
         return quarantine.source_load_status({source: self.raw(source) for source in self.sources}, self.clock)
 
+    @table
+    def contested_start_days(self) -> DataFrame:
+        return facts.contested_start_days(self.valid("leases"))
+
     @table
     def lease_facts(self) -> DataFrame:
-        return facts.lease_facts(self.valid("leases"))
+        # Once written, the contested days have a known size; if they are few, no lease is shuffled.
+        self.share("contested_start_days")
+        return facts.lease_facts(self.valid("leases"), self.contested_start_days)
 
     @table
     def charge_facts(self) -> DataFrame:
@@ -227,13 +233,10 @@ class Portfolio(LazyTables):
 
     @table
     def expiration_exposure(self) -> DataFrame:
-        return lifecycle.expiration_exposure(
-            self.lease_facts, self.property_dim, self.unit_dim, self.tenant_dim, self.clock
-        )
+        return lifecycle.expiration_exposure(self.lease_facts, self.known_units, self.tenant_dim, self.clock)
 
     @table
     def occupancy_scenario(self) -> DataFrame:
-        self.share("lease_facts")
         return scenario.occupancy_scenario(
             properties=self.property_dim,
             units=self.unit_dim,
@@ -246,9 +249,7 @@ class Portfolio(LazyTables):
 
     @table
     def delinquency_aging(self) -> DataFrame:
-        return delinquency.delinquency_aging(
-            self.charge_balances, self.property_dim, self.unit_dim, self.tenant_dim, self.clock
-        )
+        return delinquency.delinquency_aging(self.charge_balances, self.known_units, self.tenant_dim, self.clock)
 
     @table
     def leasing_action_queue(self) -> DataFrame:
@@ -273,8 +274,7 @@ class Portfolio(LazyTables):
         return service_levels.work_order_performance(
             orders=self.work_order_facts,
             events=self.status_event_facts,
-            properties=self.property_dim,
-            units=self.unit_dim,
+            known_units=self.known_units,
             vendors=self.vendor_dim,
             policy=self.sla_policy,
             clock=self.clock,

@@ -37,13 +37,13 @@ def staging_results(portfolio: Portfolio) -> DataFrame:
 
 def conformed_results(portfolio: Portfolio) -> DataFrame:
     """The relationship, composite-key and non-emptiness tests of the dimensions and facts."""
-    portfolio.share("lease_facts", "charge_facts", "allocation_facts")
+    portfolio.share("charge_facts", "allocation_facts")
     return gates(portfolio)["integrity"].results().drop("checked_rows")
 
 
 def mart_results(portfolio: Portfolio) -> DataFrame:
     """The range and accounting-identity tests of the marts."""
-    portfolio.share("lease_facts", "charge_facts", "paid_allocations", "charge_balances", "repeat_repairs")
+    portfolio.share("charge_facts", "paid_allocations", "charge_balances", "repeat_repairs")
     return gates(portfolio)["identities"].results().drop("column_name")
 
 

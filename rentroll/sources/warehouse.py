@@ -8,6 +8,9 @@ from rentroll.sources import files
 from rentroll.sources.scratch import scratch_folder
 from rentroll.sources.tables import DatedTable, KeyedTable, Table, TableNotFoundError
 
+RAW = "raw"
+QUALITY = "quality"
+
 
 class Warehouse:
     """Tables live at `<root>/<layer>/<name>`. Without a root, they go to a scratch folder."""
@@ -28,14 +31,14 @@ class Warehouse:
     def dated_table(self, layer: str, name: str, date_column: str) -> DatedTable:
         return DatedTable(self.spark, self.path(layer, name), date_column)
 
-    def published(self, name: str = "*") -> list[tuple[str, str]]:
+    def published(self, layer: str = "*", name: str = "*") -> list[tuple[str, str]]:
         """The layer and name of everything that has contents."""
-        written = {(layer, found) for layer, found, _ in files.find(self.spark, self.root, f"*/{name}/version=*")}
+        written = {tuple(path[:2]) for path in files.find(self.spark, self.root, f"{layer}/{name}/version=*")}
         return sorted(entry for entry in written if self.table(*entry).exists())
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table that a load or build published, whichever layer holds it."""
-        found = self.published(name)
+        found = self.published(name=name)
         if len(found) != 1:
             raise TableNotFoundError(f"{self.root} holds {len(found)} tables named {name}")
         return self.table(*found[0]).read()
