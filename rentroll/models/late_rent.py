@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentroll.cleaning.facts import CHARGE_MATCH
 from rentroll.clock import DEFAULT_AS_OF, add_months
 from rentroll.functions.numbers import money_sum, or_zero
-from rentroll.models.training import HOLDOUT_MONTHS, ModelStore, logistic_pipeline, ranking_quality
+from rentroll.models.training import ModelStore, holdout_start, logistic_pipeline, ranking_quality
 from rentroll.operators.asof import with_totals_before
 from rentroll.operators.combine import join_aggregated, stack
 from rentroll.plans.portfolio import Portfolio
@@ -27,29 +27,29 @@ _PRIOR_SLOW_SHARE = 0.2
 
 
 def rent_outcomes(charges: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Each rent charge above zero, with whether it was still short after a few days and after 30."""
+    """Each rent charge above zero, with whether it was short on the eve of its due date, days later, and after 30."""
     rent = charges.where("charge_type = 'rent' AND net_charge_amount > 0")
-    horizons = {"is_slow": _SLOW_AFTER_DAYS, "is_late": LATE_AFTER_DAYS}
+    horizons = {"is_open": -1, "is_slow": _SLOW_AFTER_DAYS, "is_late": LATE_AFTER_DAYS}
     days_after_due = F.datediff("allocation_date", "due_date")
     paid = (
         join_aggregated(allocations, rent.select(*CHARGE_MATCH, "due_date"), CHARGE_MATCH)
         .groupBy(CHARGE_MATCH)
-        .agg(*(money_sum("allocated_amount", days_after_due <= days).alias(f"paid_{days}") for days in horizons.values()))
+        .agg(*(money_sum("allocated_amount", days_after_due <= days).alias(name) for name, days in horizons.items()))
     )
     return rent.join(paid, CHARGE_MATCH, "left").select(
         "charge_id",
         "tenant_id",
         "charge_date",
         "due_date",
-        *((or_zero(f"paid_{days}") < F.col("net_charge_amount")).alias(name) for name, days in horizons.items()),
+        *((or_zero(name) < F.col("net_charge_amount")).alias(name) for name in horizons),
     )
 
 
 def late_rent_features(outcomes: DataFrame) -> DataFrame:
     """Add the tenant's record as it stood before each charge's due date. None of it is ever null.
 
-    An earlier charge enters the record only on the day its outcome is settled, so neither the
-    charge's own cash nor anything dated later can leak in.
+    An earlier charge enters the record only on the day its outcome is settled, so nothing dated
+    on or after the due date can leak in.
     """
 
     def verdicts(outcome: str, after_days: int) -> DataFrame:
@@ -70,7 +70,7 @@ def late_rent_features(outcomes: DataFrame) -> DataFrame:
     return (
         with_totals_before(outcomes, record, "tenant_id", "due_date")
         .withColumns({**shares, "log_charges_judged": F.log1p(F.least("late_judged", F.lit(36)))})
-        .select("charge_id", "tenant_id", "due_date", "is_late", *FEATURES)
+        .select("charge_id", "tenant_id", "due_date", "is_open", "is_late", *FEATURES)
     )
 
 
@@ -79,19 +79,21 @@ def late_rent_risk_model(
 ) -> DataFrame:
     """Learn late payment from earlier rent charges, and score those due in the five months before the as-of month.
 
-    Training stops a month short of them, so that every training label is known before the first is due.
+    Training stops a month short of them, so that every training label is known before the first is
+    due. A charge that was paid in advance cannot be late, and is neither learned from nor in doubt.
     """
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     outcomes = materialize(rent_outcomes(portfolio.charge_facts, portfolio.paid_allocations))
     examples = materialize(late_rent_features(outcomes))
-    due, holdout_start = F.col("due_date"), add_months(portfolio.clock.as_of_month, 1 - HOLDOUT_MONTHS)
+    due, first_scored = F.col("due_date"), holdout_start(portfolio.clock)
 
     store = ModelStore(Warehouse(spark, target_dir), "late_rent_risk")
-    training = examples.where(due < add_months(holdout_start, -1)).withColumn("label", F.col("is_late").cast("double"))
-    store.train(logistic_pipeline(FEATURES), training, _PRIOR_LATE_SHARE)
+    training = examples.where(F.col("is_open") & (due < add_months(first_scored, -1)))
+    store.train(logistic_pipeline(FEATURES), training, F.col("is_late"), _PRIOR_LATE_SHARE)
+    probability = F.when(F.col("is_open"), F.col("prediction")).otherwise(0.0)
     scores = store.scores.replace(
-        store.predict(examples.where((due >= holdout_start) & (due < portfolio.clock.as_of_month))).select(
-            "charge_id", "tenant_id", "due_date", "is_late", F.col("prediction").alias("late_probability")
+        store.predict(examples.where((due >= first_scored) & (due < portfolio.clock.as_of_month))).select(
+            "charge_id", "tenant_id", "due_date", "is_late", probability.alias("late_probability")
         )
     )
     store.report(ranking_quality(scores, "is_late", "late_probability"))

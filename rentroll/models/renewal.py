@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.clock import DEFAULT_AS_OF, add_months
+from rentroll.clock import DEFAULT_AS_OF
 from rentroll.functions.numbers import clamp, ratio
 from rentroll.leasing.scenario import DEFAULT_RENEWAL_RATE
-from rentroll.models.training import HOLDOUT_MONTHS, ModelStore, logistic_pipeline, ranking_quality
+from rentroll.models.training import ModelStore, holdout_start, logistic_pipeline, ranking_quality
 from rentroll.operators.asof import with_totals_before
 from rentroll.operators.combine import stack
 from rentroll.plans.portfolio import Portfolio
@@ -64,7 +64,7 @@ def renewal_likelihood_model(
     """Learn renewals from leases that ended over six months ago; score later ones and those about to expire."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     portfolio.share("renewal_turnover")
-    in_training = F.col("lease_end_date") < add_months(portfolio.clock.as_of_month, 1 - HOLDOUT_MONTHS)
+    in_training = F.col("lease_end_date") < holdout_start(portfolio.clock)
     finished = portfolio.renewal_turnover.select(
         "lease_id", F.when(in_training, "training").otherwise("holdout").alias("score_group"), "is_renewal"
     )
@@ -77,8 +77,8 @@ def renewal_likelihood_model(
     )
 
     store = ModelStore(Warehouse(spark, target_dir), "renewal_likelihood")
-    training = examples.where("score_group = 'training'").withColumn("label", F.col("is_renewal").cast("double"))
-    store.train(logistic_pipeline(FEATURES), training, DEFAULT_RENEWAL_RATE)
+    training = examples.where("score_group = 'training'")
+    store.train(logistic_pipeline(FEATURES), training, F.col("is_renewal"), DEFAULT_RENEWAL_RATE)
     scores = store.scores.replace(
         store.predict(examples.where("score_group != 'training'")).select(
             "lease_id", "property_id", "score_group", "is_renewal", F.col("prediction").alias("renewal_probability")

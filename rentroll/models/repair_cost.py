@@ -8,9 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.clock import DEFAULT_AS_OF, add_months
+from rentroll.clock import DEFAULT_AS_OF
 from rentroll.functions.numbers import clamp
-from rentroll.models.training import HOLDOUT_MONTHS, ModelStore
+from rentroll.models.training import ModelStore, holdout_start
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
@@ -39,18 +39,16 @@ def repair_cost_model(
 ) -> DataFrame:
     """Learn costs from orders opened over six months ago, and show how far each later order exceeds its own."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    holdout_start = add_months(portfolio.clock.as_of_month, 1 - HOLDOUT_MONTHS)
     opened_on = F.col("opened_at").cast("date")
     orders = portfolio.work_order_facts.withColumn("opening_month", F.month(opened_on).cast("string"))
-    training = materialize(
-        orders.where(opened_on < holdout_start).select(*FEATURES, "total_cost", F.log1p("total_cost").alias("label"))
-    )
+    in_training = opened_on < holdout_start(portfolio.clock)
+    training = materialize(orders.where(in_training).select(*FEATURES, "total_cost"))
 
     store = ModelStore(Warehouse(spark, target_dir), "repair_cost")
-    store.train(cost_pipeline(), training, default_prediction=0.0)
+    store.train(cost_pipeline(), training, F.log1p("total_cost"), default_prediction=0.0)
     expected = clamp(F.expm1("prediction"), 0.0, _LARGEST_COST)
     scores = store.scores.replace(
-        store.predict(orders.where(opened_on >= holdout_start)).select(
+        store.predict(orders.where(~in_training)).select(
             "work_order_id",
             "vendor_id",
             "total_cost",

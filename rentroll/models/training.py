@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentroll.clock import Clock, add_months
 from rentroll.operators.combine import literal_table
 from rentroll.sources.tables import VersionedFolder
 from rentroll.sources.warehouse import Warehouse
@@ -21,6 +23,11 @@ HOLDOUT_MONTHS = 6
 _LAYER = "models"
 
 
+def holdout_start(clock: Clock) -> date:
+    """The first day of the most recent months, which no model learns from."""
+    return add_months(clock.as_of_month, 1 - HOLDOUT_MONTHS)
+
+
 class ModelStore:
     """Where one model, its scores and its holdout quality are published."""
 
@@ -30,14 +37,14 @@ class ModelStore:
         self.scores = warehouse.table(_LAYER, f"{name}_scores")
         self.quality = warehouse.table(_LAYER, f"{name}_quality")
 
-    def train(self, pipeline: Pipeline, examples: DataFrame, default_prediction: float) -> None:
-        """Fit the pipeline to the examples' `label` and store it; without examples, store a constant."""
+    def train(self, pipeline: Pipeline, examples: DataFrame, label: Column, default_prediction: float) -> None:
+        """Fit the pipeline to the examples' label and store it; without examples, store a constant."""
         if examples.isEmpty():
             pipeline = Pipeline(
                 stages=[SQLTransformer(statement=f"SELECT *, {default_prediction}D AS prediction FROM __THIS__")]
             )
         folder = self.versions.next_folder()
-        pipeline.fit(examples).save(folder)
+        pipeline.fit(examples.withColumn("label", label.cast("double"))).save(folder)
         self.versions.commit(folder)
 
     def predict(self, rows: DataFrame) -> DataFrame:
