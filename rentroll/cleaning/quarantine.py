@@ -18,7 +18,7 @@ class Destination(NamedTuple):
     """The table that a source is cleaned into, and why a row that is valid on its own can miss it."""
 
     table: str
-    other_reason: str = "unexplained"
+    other_reason: str | None = None
 
 
 DESTINATIONS = {
@@ -50,12 +50,13 @@ def source_load_status(extracts: Mapping[str, DataFrame], clock: Clock) -> DataF
 
 def rejected_rows(raw: DataFrame, cleaned: DataFrame, source: str) -> DataFrame:
     """The rows of an extract that are missing from its cleaned table, each as it came and with a reason."""
-    key = id_column(source)
-    staged = normalize(raw.withColumn("record", F.struct("*")), source)
-    return staged.join(cleaned.select(key), key, "left_anti").select(
+    key, other_reason = id_column(source), DESTINATIONS[source].other_reason
+    staged = normalize(raw.withColumn("record", F.struct("*")), source).withColumn("reason", broken_rule(source))
+    rejected = staged.join(cleaned, key, "left_anti") if other_reason else staged.where("reason IS NOT NULL")
+    return rejected.select(
         F.lit(source).alias("table_name"),
         F.col(key).alias("record_id"),
-        F.coalesce(broken_rule(source), F.lit(DESTINATIONS[source].other_reason)).alias("reason"),
+        F.coalesce("reason", F.lit(other_reason)).alias("reason"),
         F.to_json("record", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("record"),
     )
 

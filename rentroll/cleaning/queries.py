@@ -8,6 +8,9 @@ from rentroll.cleaning import quarantine
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.operators.combine import stack
 from rentroll.plans.portfolio import Portfolio
+from rentroll.session import run_concurrently
+from rentroll.sources.schemas import SOURCES, id_column
+from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import QUALITY, Warehouse
 
 
@@ -94,11 +97,15 @@ def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _before_and_after(portfolio: Portfolio) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The raw and the cleaned rows of each source."""
-    portfolio.share("charge_facts", "allocation_facts", "status_event_facts")
-    extracts = {source: portfolio.raw(source) for source in quarantine.DESTINATIONS}
-    cleaned = {source: portfolio[destination.table] for source, destination in quarantine.DESTINATIONS.items()}
-    return extracts, cleaned
+    """The raw rows of each source, and the ids that survive its cleaning."""
+
+    def kept_ids(source: str) -> DataFrame:
+        destination = quarantine.DESTINATIONS[source]
+        ids = portfolio[destination.table].select(id_column(source))
+        return materialize(ids) if destination.other_reason else ids
+
+    kept = run_concurrently(portfolio.spark, kept_ids, SOURCES)
+    return {source: portfolio.raw(source) for source in SOURCES}, dict(zip(SOURCES, kept, strict=True))
 
 
 def _rejected(extracts: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:

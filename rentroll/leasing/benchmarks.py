@@ -34,7 +34,9 @@ def publish_benchmarks(benchmarks: DataFrame, dimension: Table) -> DataFrame:
     return draft.publish()
 
 
-def rent_benchmark_comparison(benchmarks: DataFrame, known_units: DataFrame, leases: DataFrame, clock: Clock) -> DataFrame:
+def rent_benchmark_comparison(
+    benchmarks: DataFrame, known_units: DataFrame, leases: DataFrame, clock: Clock
+) -> DataFrame:
     """Each benchmark with the leases in force in its market and bedroom count, and how their rents compare."""
     in_force = leases.where(F.lit(clock.as_of).between(F.col("lease_start_date"), F.col("lease_end_date")))
     rents = in_force.join(known_units, "unit_id").join(benchmarks, _SEGMENT)

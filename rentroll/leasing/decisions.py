@@ -52,15 +52,13 @@ def leasing_worklists(
             F.array(*(money(key) for key in order)).alias("ascending_keys"),
         )
 
-    highest_score = [-F.col("priority_score")]
-    unmitigated_and_soonest = [F.col("is_mitigated"), F.col("days_to_expiration"), F.col("contractual_monthly_rent")]
-    oldest_and_largest = [-F.col("days_past_due"), -F.col("outstanding_balance")]
+    by_score = [-F.col("priority_score")]
+    by_urgency = [F.col("is_mitigated"), F.col("days_to_expiration"), F.col("contractual_monthly_rent")]
+    by_age = [-F.col("days_past_due"), -F.col("outstanding_balance")]
     lists = [
-        items("actions", actions, "action_id", "action_date", "financial_exposure", highest_score),
-        items(
-            "expirations", expirations, "lease_id", "expiration_date", "contractual_monthly_rent", unmitigated_and_soonest
-        ),
-        items("delinquency", delinquencies, "charge_id", "due_date", "outstanding_balance", oldest_and_largest),
+        items("actions", actions, "action_id", "action_date", "financial_exposure", by_score),
+        items("expirations", expirations, "lease_id", "expiration_date", "contractual_monthly_rent", by_urgency),
+        items("delinquency", delinquencies, "charge_id", "due_date", "outstanding_balance", by_age),
     ]
     return number_rows(stack(lists), "list_position", ["ascending_keys", "item_id"], within=["list_name"]).select(
         "list_name", "item_id", "list_position", "property_id", "unit_number", "tenant_name", "item_date", "amount"
@@ -69,12 +67,16 @@ def leasing_worklists(
 
 def occupancy_outlook_long(scenario: DataFrame, properties: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The outlook as one series per property and scenario, ready to chart."""
-    return with_property(selection.properties(scenario), properties, "property_name").unpivot(
-        ids=["property_id", "forecast_month_end", "property_name"],
-        values=["committed_occupancy_pct", "base_scenario_occupancy_pct"],
-        variableColumnName="scenario",
-        valueColumnName="occupancy_pct",
-    ).select("property_id", "forecast_month_end", "scenario", "property_name", "occupancy_pct")
+    return (
+        with_property(selection.properties(scenario), properties, "property_name")
+        .unpivot(
+            ids=["property_id", "forecast_month_end", "property_name"],
+            values=["committed_occupancy_pct", "base_scenario_occupancy_pct"],
+            variableColumnName="scenario",
+            valueColumnName="occupancy_pct",
+        )
+        .select("property_id", "forecast_month_end", "scenario", "property_name", "occupancy_pct")
+    )
 
 
 def expiration_ladder(expirations: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:

@@ -137,8 +137,8 @@ def aging_history_backfill(
     reports = delinquency.aging_history(
         portfolio.charge_facts, portfolio.paid_allocations, portfolio.unit_dim, portfolio.tenant_dim, month_ends
     )
-    history = Warehouse(spark, target_dir).dated_table("history", "aging_history", "as_of_date")
-    history.replace_dates(reports, month_ends)
+    history = Warehouse(spark, target_dir).table("history", "aging_history")
+    history.replace_dates(reports, "as_of_date", month_ends)
     return history.read()
 
 

@@ -9,6 +9,7 @@ from rentroll.cleaning.facts import CHARGE_MATCH, is_writeoff
 from rentroll.clock import Clock
 from rentroll.functions.dates import moment
 from rentroll.functions.numbers import ONE_CENT, money, money_sum, or_zero
+from rentroll.sources.schemas import LINEAGE
 
 LEASE_ACCOUNT = ["property_id", "tenant_id", "lease_id"]
 
@@ -36,9 +37,8 @@ def charge_balances(charges: DataFrame, allocations: DataFrame, as_of: date) ->
         .groupBy(CHARGE_MATCH)
         .agg(F.count("*").alias("allocation_count"), money_sum("allocated_amount").alias("allocated_payment_amount"))
     )
-    return charges.join(cash, CHARGE_MATCH, "left").withColumns(
-        {name: or_zero(name) for name in ("allocation_count", "allocated_payment_amount")}
-    )
+    balances = charges.drop(*LINEAGE).join(cash, CHARGE_MATCH, "left")
+    return balances.withColumns({name: or_zero(name) for name in ("allocation_count", "allocated_payment_amount")})
 
 
 def is_booked(clock: Clock) -> Column:

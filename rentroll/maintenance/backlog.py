@@ -18,7 +18,9 @@ from rentroll.maintenance.service_levels import HIGH_PRIORITIES, under_policy
 from rentroll.maintenance.workload import PROPERTY_MONTH
 
 
-def backlog_monthly(months: DataFrame, orders: DataFrame, events: DataFrame, policy: DataFrame, clock: Clock) -> DataFrame:
+def backlog_monthly(
+    months: DataFrame, orders: DataFrame, events: DataFrame, policy: DataFrame, clock: Clock
+) -> DataFrame:
     """Per property and month, the orders that were open at 23:59:59 on its last day, and their age.
 
     A reopened order returns to the backlog; an order without any status event never enters it.

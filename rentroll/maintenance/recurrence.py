@@ -17,7 +17,9 @@ _IS_REPAIR = "maintenance_type != 'preventive'"
 _PROBLEM = ["unit_id", "category"]
 
 
-def repeat_repairs(performance: DataFrame, orders: DataFrame, events: DataFrame, days: int = RECURRENCE_DAYS) -> DataFrame:
+def repeat_repairs(
+    performance: DataFrame, orders: DataFrame, events: DataFrame, days: int = RECURRENCE_DAYS
+) -> DataFrame:
     """The repairs opened within `days` after a repair of the same unit and category was closed, with that one.
 
     Any close counts, even one that was later reopened. No order can match its own close, since
@@ -26,7 +28,7 @@ def repeat_repairs(performance: DataFrame, orders: DataFrame, events: DataFrame,
     closes = (
         events.where("work_order_status = 'closed'")
         .join(orders.where(_IS_REPAIR).select("work_order_id", "category"), "work_order_id")
-        .select(*_PROBLEM, F.col("work_order_id").alias("prior_work_order_id"), F.col("event_at").alias("prior_closed_at"))
+        .selectExpr(*_PROBLEM, "work_order_id AS prior_work_order_id", "event_at AS prior_closed_at")
     )
     return join_latest_before(
         performance.where(_IS_REPAIR),
@@ -64,12 +66,16 @@ def repeat_repair_chains(repeats: DataFrame, orders: DataFrame) -> DataFrame:
     """Every order in a chain of repeats, with the original order and what the whole chain has cost."""
     followers = find_roots(repeats, "work_order_id", "prior_work_order_id")
     originals = followers.select(F.col("root").alias("work_order_id"), "root", F.lit(0).alias("depth")).distinct()
-    members = followers.unionByName(originals).join(orders, "work_order_id").select(
-        "work_order_id",
-        *_PROBLEM,
-        F.col("root").alias("root_work_order_id"),
-        F.col("depth").cast("int").alias("repeat_depth"),
-        "total_cost",
+    members = (
+        followers.unionByName(originals)
+        .join(orders, "work_order_id")
+        .select(
+            "work_order_id",
+            *_PROBLEM,
+            F.col("root").alias("root_work_order_id"),
+            F.col("depth").cast("int").alias("repeat_depth"),
+            "total_cost",
+        )
     )
     return with_group_totals(
         materialize(members),

@@ -62,7 +62,8 @@ def work_order_performance(
     status = F.coalesce("latest_status", "work_order_status")
     is_open = status != "closed"
     age = hours_between("opened_at", cutoff)
-    response, resolution = hours_between("opened_at", "first_response_at"), hours_between("opened_at", "valid_closed_at")
+    response = hours_between("opened_at", "first_response_at")
+    resolution = hours_between("opened_at", "valid_closed_at")
     return (
         with_unit(under_policy(orders, policy), known_units)
         .join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "left")
@@ -106,7 +107,9 @@ def open_orders(performance: DataFrame) -> DataFrame:
 def maintenance_action_queue(performance: DataFrame) -> DataFrame:
     """The open orders by priority and then age, each with the action that its SLA verdicts call for."""
     action = (
-        F.when(~F.col("resolution_sla_met"), ESCALATE).when(~F.col("response_sla_met"), REVIEW_RESPONSE).otherwise(MONITOR)
+        F.when(~F.col("resolution_sla_met"), ESCALATE)
+        .when(~F.col("response_sla_met"), REVIEW_RESPONSE)
+        .otherwise(MONITOR)
     )
     queue = open_orders(performance).select(
         "work_order_id",
@@ -127,7 +130,8 @@ def maintenance_action_queue(performance: DataFrame) -> DataFrame:
         action.alias("recommended_action"),
     )
     most_urgent = [F.desc("priority_weight"), F.desc("open_age_hours"), "work_order_id"]
-    return number_rows(queue, "queue_position", most_urgent).select("work_order_id", "queue_position", *queue.columns[1:])
+    numbered = number_rows(queue, "queue_position", most_urgent)
+    return numbered.select("work_order_id", "queue_position", *queue.columns[1:])
 
 
 def _verdict(hours_taken: Column, age_hours: Column, target_hours: Column) -> Column:

@@ -37,7 +37,8 @@ def renewal_features(subjects: DataFrame, leases: DataFrame, units: DataFrame, k
         F.lit(1).alias("finished"),
         F.col("is_renewal").cast("int").alias("renewed"),
     )
-    with_history = with_totals_before(with_totals_before(terms, tenancies, "tenant_id", start), record, "property_id", start)
+    with_tenure = with_totals_before(terms, tenancies, "tenant_id", start)
+    with_history = with_totals_before(with_tenure, record, "property_id", start)
     term_days = F.datediff("lease_end_date", start) + 1
     premium = F.coalesce(ratio("monthly_rent", "market_rent") - 1, F.lit(0.0))
     return (

@@ -28,7 +28,8 @@ def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
     finished = []
     remaining = None
     while remaining != 0:
-        onward = stack([climbing, *finished]).selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS onward")
+        known = stack([climbing, *finished])
+        onward = known.selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS onward")
         for _ in range(_JUMPS_PER_PASS):
             climbing = _jump(climbing, onward)
         advanced = materialize(climbing)

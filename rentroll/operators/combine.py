@@ -41,9 +41,8 @@ def join_aggregated(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str],
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, but Spark
     would reuse the grouping's partitions. An extra key, derived from the first, prevents that reuse.
     """
-    derived = F.hash(keys[0])
-    joined = rows.withColumn("_derived", derived).join(aggregated.withColumn("_derived", derived), [*keys, "_derived"], how)
-    return joined.drop("_derived")
+    left, right = (side.withColumn("_derived", F.hash(keys[0])) for side in (rows, aggregated))
+    return left.join(right, [*keys, "_derived"], how).drop("_derived")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

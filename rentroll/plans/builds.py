@@ -77,7 +77,7 @@ LAYERS = {
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 # Intermediate tables that several marts of a full build read, but that are not published.
-_WORKING_TABLES = ("known_units", "paid_allocations", "charge_balances", "occupancy_spans", "property_months")
+_WORKING_TABLES = ("known_units", "charge_balances", "occupancy_spans", "property_months")
 
 _RECORDED_TESTS = {
     "staging_test_gate": gates.staging_results,
@@ -154,7 +154,7 @@ def financial_product_refresh(
 ) -> DataFrame:
     """Publish the reconciliations and the financial marts; returns their headline figures."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    working = ("charge_facts", "paid_allocations", "charge_balances")
+    working = ("charge_facts", "allocation_facts", "charge_balances")
     publish_tables(portfolio, Warehouse(spark, target_dir), (*_RECONCILIATIONS, *LAYERS["financial"]), working)
     return financial_headlines(
         portfolio.property_financials, portfolio.financial_review_queue, portfolio.financial_controls

@@ -49,7 +49,7 @@ class IncrementalCollections:
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
         self.portfolio = portfolio
-        self.mart = warehouse.keyed_table(_LAYER, "collections", PROPERTY_MONTH)
+        self.mart = warehouse.table(_LAYER, "collections")
         self._subledger = {
             name: warehouse.table(_LAYER, f"merged_{name}") for name in ("charges", "payments", "allocations")
         }
@@ -76,7 +76,7 @@ class IncrementalCollections:
             charges = materialize(_charges_of_affected_months(load, collectible(charges, clock), payments, allocations))
             allocations = allocations.join(charges, "charge_id", "left_semi")
         balances = charge_balances(charges, facts.paid_allocations(allocations, payments), clock.as_of)
-        self.mart.upsert(monthly_collections(balances, self.portfolio.property_dim, clock), load.name)
+        self.mart.upsert(monthly_collections(balances, self.portfolio.property_dim, clock), PROPERTY_MONTH, load.name)
 
     def _store(self, load: Load) -> None:
         portfolio = self.portfolio
@@ -86,7 +86,9 @@ class IncrementalCollections:
             # Kept whether or not they match yet, since their payment or charge may come in a later load.
             "allocations": load.rows_of(portfolio.valid("payment_allocations")),
         }
-        run_concurrently(portfolio.spark, lambda name: self._subledger[name].append(arrivals[name], load.name), arrivals)
+        run_concurrently(
+            portfolio.spark, lambda name: self._subledger[name].append(arrivals[name], load.name), arrivals
+        )
 
 
 def loads_around_close(clock: Clock) -> list[Load]:
@@ -108,14 +110,16 @@ def incremental_collections_merge(
     loads = loads or loads_around_close(portfolio.clock)
     for load in loads:
         collections.merge(load)
-    measures = F.struct(*_MEASURES)
-    first = collections.mart.read_batch(loads[0].name).select(*PROPERTY_MONTH, measures.alias("first"))
-    action = F.when(F.col("first").isNull(), "inserted").when(F.col("first") == measures, "unchanged").otherwise("updated")
+    measures, at_first = F.struct(*_MEASURES), F.col("at_first")
+    first = collections.mart.read_batch(loads[0].name).select(*PROPERTY_MONTH, measures.alias("at_first"))
+    action = F.when(at_first.isNull(), "inserted").when(at_first == measures, "unchanged").otherwise("updated")
     merged = collections.mart.read().join(first, PROPERTY_MONTH, "left")
     return merged.select(*PROPERTY_MONTH, *_MEASURES, action.alias("merge_action"))
 
 
-def _charges_of_affected_months(load: Load, charges: DataFrame, payments: DataFrame, allocations: DataFrame) -> DataFrame:
+def _charges_of_affected_months(
+    load: Load, charges: DataFrame, payments: DataFrame, allocations: DataFrame
+) -> DataFrame:
     """All charges of the property months in which the load brought a charge, an allocation or its payment."""
     newly_paid = allocations.join(load.rows_of(payments), "payment_id", "left_semi")
     touched = stack(rows.select("charge_id") for rows in (load.rows_of(charges), load.rows_of(allocations), newly_paid))

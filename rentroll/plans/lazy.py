@@ -40,6 +40,10 @@ class LazyTables:
             self._writers.setdefault(name, write)
         run_concurrently(self.spark, self.__getitem__, [name for name in names if name not in self._written])
 
+    def is_shared(self, name: str) -> bool:
+        """Whether the table is written, or will be when it is first used."""
+        return name in self._writers
+
     def _resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:
             if name not in self._tables:

@@ -19,7 +19,9 @@ def load_sources(delivered: Mapping[str, DataFrame], warehouse: Warehouse) -> Da
     tables are published.
     """
     conformed = {source: conform(rows, source) for source, rows in delivered.items()}
-    drafts = run_concurrently(warehouse.spark, lambda name: warehouse.table(RAW, name).draft(conformed[name]), conformed)
+    drafts = run_concurrently(
+        warehouse.spark, lambda source: warehouse.table(RAW, source).draft(conformed[source]), conformed
+    )
     for layer, name in warehouse.published():
         if layer != RAW or name not in conformed:
             warehouse.table(layer, name).drop()

@@ -143,7 +143,8 @@ class Portfolio(LazyTables):
 
     @table
     def charge_balances(self) -> DataFrame:
-        return reconciliation.charge_balances(self.charge_facts, self.paid_allocations, self.clock.as_of)
+        allocations = self.allocation_facts if self.is_shared("allocation_facts") else self.paid_allocations
+        return reconciliation.charge_balances(self.charge_facts, allocations, self.clock.as_of)
 
     @table
     def journal_reconciliation(self) -> DataFrame:
@@ -197,7 +198,7 @@ class Portfolio(LazyTables):
 
     @table
     def financial_controls(self) -> DataFrame:
-        self.share("charge_facts", "paid_allocations", "charge_balances")
+        self.share("charge_facts", "allocation_facts", "charge_balances")
         return controls.financial_controls(
             ledger=self.gl_facts,
             charges=self.charge_facts,

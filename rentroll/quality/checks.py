@@ -157,11 +157,8 @@ class Gate:
 
     def violations(self, test_name: str, table_name: str, column_name: str | None = None) -> DataFrame:
         """The rows behind one line of the results. The column is needed only to tell checks apart."""
-        found = [
-            check
-            for check in self.checks
-            if (check.test_name, check.table_name) == (test_name, table_name) and column_name in (None, check.column_name)
-        ]
+        named = [check for check in self.checks if (check.test_name, check.table_name) == (test_name, table_name)]
+        found = [check for check in named if column_name in (None, check.column_name)]
         if len(found) != 1:
             raise LookupError(f"{len(found)} checks match {test_name} on {table_name}, column {column_name}")
         return found[0].violations(self.tables)

@@ -17,12 +17,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     return sorted(match.getPath().toString().split("/")[-depth:] for match in matches)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it exists."""
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-
-
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet, to be removed when the application ends."""
     file_system, location = _resolve(spark, path)

@@ -14,9 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentroll.operators.combine import literal_table
+from rentroll.session import run_concurrently
 from rentroll.sources import files
 
-REPLACE, APPEND, DROP = "replace", "append", "drop"
+REPLACE, APPEND, DATES, DROP = "replace", "append", "dates", "drop"
 _MARKER = "_committed"
 
 
@@ -25,10 +27,11 @@ class TableNotFoundError(LookupError):
 
 
 class Commit(NamedTuple):
-    """A finished write: its folder, what it does to earlier writes, and the batch that it holds."""
+    """A finished write: its folder, what it does to earlier writes, the keys that it updates, and its batch."""
 
     folder: str
     mode: str
+    keys: list[str]
     batch: str
 
 
@@ -44,9 +47,9 @@ class VersionedFolder:
         numbers = [int(folder.rpartition("=")[2]) for folder in self._folders()]
         return f"{self.path}/version={max(numbers, default=0) + 1:08d}"
 
-    def commit(self, folder: str, mode: str = REPLACE, batch: str = "") -> None:
+    def commit(self, folder: str, mode: str = REPLACE, batch: str = "", keys: Sequence[str] = ()) -> None:
         """Make a finished write visible."""
-        files.make_marker(self.spark, f"{folder}/{_MARKER}-{mode}-{batch}")
+        files.make_marker(self.spark, f"{folder}/{_MARKER}-{mode}-{'.'.join(keys)}-{batch}")
 
     def drop(self) -> None:
         """Withdraw the contents, so that readers find nothing here."""
@@ -79,8 +82,8 @@ class VersionedFolder:
         """The finished writes since the last drop."""
         commits = []
         for version, marker in files.find(self.spark, self.path, f"version=*/{_MARKER}-*"):
-            _, mode, batch = marker.split("-", 2)
-            commits.append(Commit(f"{self.path}/{version}", mode, batch))
+            _, mode, keys, batch = marker.split("-", 3)
+            commits.append(Commit(f"{self.path}/{version}", mode, keys.split(".") if keys else [], batch))
             if mode == DROP:
                 commits.clear()
         return commits
@@ -94,16 +97,26 @@ class Draft:
     folder: str
     rows: DataFrame
 
-    def publish(self, mode: str = REPLACE, batch: str = "") -> DataFrame:
-        self.table.commit(self.folder, mode, batch)
+    def publish(self, mode: str = REPLACE, batch: str = "", keys: Sequence[str] = ()) -> DataFrame:
+        """Show the rows to readers, and return them."""
+        self.table.commit(self.folder, mode, batch, keys)
         return self.rows
 
 
 class Table(VersionedFolder):
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole and changed in one of three ways: by append, key or date."""
 
     def read(self) -> DataFrame:
-        return self._scan(self.live_folders()).drop("version")
+        """The current rows. Of several writes of a key or a date, the newest wins."""
+        folders, last = self.live_folders(), self._commits()[-1]
+        if last.mode == DATES:
+            return self.spark.read.parquet(*self._newest_partitions(folders))
+        writes = self.spark.read.option("basePath", self.path).parquet(*folders)
+        columns = [name for name in writes.columns if name != "version"]
+        if last.keys and len(folders) > 1:
+            newest = [F.max_by(name, "version").alias(name) for name in columns if name not in last.keys]
+            writes = writes.groupBy(*last.keys).agg(*newest)
+        return writes.select(columns)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one named batch wrote."""
@@ -124,55 +137,22 @@ class Table(VersionedFolder):
         if batch not in self.batches():
             self.draft(rows).publish(APPEND, batch)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
-
-
-class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows; the newest write wins."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        folders = self.live_folders()
-        writes = self._scan(folders)
-        columns = [name for name in writes.columns if name != "version"]
-        if len(folders) == 1:
-            return writes.select(columns)
-        newest = [F.max_by(name, "version").alias(name) for name in columns if name not in self.keys]
-        return writes.groupBy(self.keys).agg(*newest).select(columns)
-
-    def upsert(self, changed_rows: DataFrame, batch: str = "") -> None:
-        """Insert or update rows by key, folding the writes together once there are many."""
-        self.append(changed_rows, batch)
-        if len(self.live_folders()) > self.compact_after:
+    def upsert(self, changed_rows: DataFrame, keys: Sequence[str], batch: str = "", compact_after: int = 16) -> None:
+        """Insert or update rows by key, writing only those rows. Many such writes are folded into one."""
+        self.draft(changed_rows).publish(APPEND, batch, keys)
+        if len(self.live_folders()) > compact_after:
             self.replace(self.read())
 
-
-class DatedTable(Table):
-    """A table partitioned by a date, in which each date can be replaced on its own."""
-
-    def __init__(self, spark: SparkSession, path: str, date_column: str):
-        super().__init__(spark, path)
-        self.date_column = date_column
-
-    def read(self) -> DataFrame:
-        live = set(self.live_folders())
-        newest = {
-            partition: f"{self.path}/{version}/{partition}"
-            for version, partition in files.find(self.spark, self.path, "version=*/date=*")
-            if f"{self.path}/{version}" in live
-        }
-        return self.spark.read.parquet(*newest.values())
-
-    def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
+    def replace_dates(self, rows: DataFrame, date_column: str, dates: Sequence[date]) -> None:
         """Make the rows the only contents of the dates; a date without rows becomes empty."""
         folder = self.next_folder()
-        rows.withColumn("date", F.col(self.date_column)).write.partitionBy("date").parquet(folder)
+        rows.withColumn("date", F.col(date_column)).hint("rebalance", "date").write.partitionBy("date").parquet(folder)
         written = {partition for (partition,) in files.find(self.spark, folder, "date=*")}
-        for partition in {f"date={day.isoformat()}" for day in dates} - written:
-            rows.limit(0).write.parquet(f"{folder}/{partition}")
-        self.commit(folder, APPEND)
+        empty = {f"date={day.isoformat()}" for day in dates} - written
+        no_rows = literal_table(self.spark, rows.schema.toDDL(), [])
+        run_concurrently(self.spark, lambda partition: no_rows.write.parquet(f"{folder}/{partition}"), empty)
+        self.commit(folder, DATES)
+
+    def _newest_partitions(self, folders: Sequence[str]) -> list[str]:
+        newest = {partition: folder for folder in folders for (partition,) in files.find(self.spark, folder, "date=*")}
+        return [f"{folder}/{partition}" for partition, folder in newest.items()]

@@ -1,12 +1,10 @@
 """A warehouse is a folder of published tables, one subfolder per layer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.sources import files
 from rentroll.sources.scratch import scratch_folder
-from rentroll.sources.tables import DatedTable, KeyedTable, Table, TableNotFoundError
+from rentroll.sources.tables import Table, TableNotFoundError
 
 RAW = "raw"
 QUALITY = "quality"
@@ -25,19 +23,13 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, self.path(layer, name))
 
-    def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(layer, name), keys)
-
-    def dated_table(self, layer: str, name: str, date_column: str) -> DatedTable:
-        return DatedTable(self.spark, self.path(layer, name), date_column)
-
     def published(self, layer: str = "*", name: str = "*") -> list[tuple[str, str]]:
         """The layer and name of everything that has contents."""
         written = {tuple(path[:2]) for path in files.find(self.spark, self.root, f"{layer}/{name}/version=*")}
         return sorted(entry for entry in written if self.table(*entry).exists())
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table that a load or build published, whichever layer holds it."""
+        """The current rows of a table, whichever layer holds it."""
         found = self.published(name=name)
         if len(found) != 1:
             raise TableNotFoundError(f"{self.root} holds {len(found)} tables named {name}")

@@ -27,12 +27,13 @@ def stream_ledger_actuals(
             F.max("source_loaded_at").alias("source_loaded_at"),
         )
     )
-    actuals = job.keyed_table("ledger_actuals", PROPERTY_MONTH)
+    actuals = job.table("ledger_actuals")
 
     def upsert(changed: DataFrame, _batch: str) -> None:
         # Properties are looked up after aggregation, so a large one skews no join. The batch is
         # written first because a join may stop reading early, which would leave its state unsaved.
-        actuals.upsert(materialize(changed).join(job.portfolio.property_dim, "property_id", "left_semi"))
+        known = materialize(changed).join(job.portfolio.property_dim, "property_id", "left_semi")
+        actuals.upsert(known, PROPERTY_MONTH)
 
     job.run(totals, upsert)
     return actuals.read()

@@ -61,7 +61,8 @@ def stream_payment_matching(
         matched.append(tried.where("payment_date IS NOT NULL"), batch)
         waiting.replace(tried.where("payment_date IS NULL").select(_ALLOCATION), batch)
 
-    job.run(stack([job.valid("payments").select(_PAYMENT), job.valid("payment_allocations").select(_ALLOCATION)]), match)
+    streams = [job.valid("payments").select(_PAYMENT), job.valid("payment_allocations").select(_ALLOCATION)]
+    job.run(stack(streams), match)
     return stack([matched.read(), waiting.read()]).select(
         "payment_allocation_id",
         "payment_id",

@@ -11,7 +11,7 @@ from rentroll.clock import DEFAULT_AS_OF
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import apply_defaults
 from rentroll.sources.extracts import stream_extract
-from rentroll.sources.tables import KeyedTable, Table, VersionedFolder
+from rentroll.sources.tables import Table, VersionedFolder
 from rentroll.sources.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -58,9 +58,6 @@ class StreamJob:
     def table(self, name: str) -> Table:
         return self._warehouse.table(_LAYER, name)
 
-    def keyed_table(self, name: str, keys: list[str]) -> KeyedTable:
-        return self._warehouse.keyed_table(_LAYER, name, keys)
-
     def run(self, stream: DataFrame, sink: Callable[[DataFrame, str], None]) -> None:
         """Hand each batch of new or changed rows to `sink`, with the batch's name, until no file is left.
 

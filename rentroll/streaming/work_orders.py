@@ -16,6 +16,7 @@ from rentroll.sources.scratch import materialize
 from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob
 
 _EVENTS = "work_order_status_history"
+_KEY = ["work_order_id"]
 
 
 def stream_work_order_state(
@@ -25,8 +26,8 @@ def stream_work_order_state(
     job = StreamJob("work_order_state", spark, source_dir, target_dir, max_batch_bytes)
     orders = job.portfolio.work_order_facts.select("work_order_id", "opened_at", "property_id")
     events = _events_of(job, orders).where("work_order_status IS NOT NULL")
-    states = job.keyed_table("work_order_state", ["work_order_id"])
-    job.run(replay_events(events, ["work_order_id", "property_id"]), lambda changed, _batch: states.upsert(changed))
+    states = job.table("work_order_state")
+    job.run(replay_events(events, [*_KEY, "property_id"]), lambda changed, _batch: states.upsert(changed, _KEY))
     return states.read()
 
 
@@ -56,15 +57,15 @@ def stream_sla_breach_alerts(
         .agg(F.min(F.when(F.col("work_order_status") == "closed", F.col("event_at"))).alias("first_closed_at"))
         .withColumn("is_withdrawn", is_true(F.col("first_closed_at") <= F.col("deadline_at")))
     )
-    alerts = job.keyed_table("sla_breach_alerts", ["work_order_id"])
+    alerts = job.table("sla_breach_alerts")
 
     def raise_and_withdraw(changed: DataFrame, _batch: str) -> None:
         if not alerts.exists():
-            alerts.upsert(changed.where("NOT is_withdrawn"))
+            alerts.upsert(changed.where("NOT is_withdrawn"), _KEY)
             return
         changed = materialize(changed)
         withdrawn = changed.where("is_withdrawn").join(alerts.read(), "work_order_id", "left_semi")
-        alerts.upsert(changed.where("NOT is_withdrawn").unionByName(withdrawn))
+        alerts.upsert(changed.where("NOT is_withdrawn").unionByName(withdrawn), _KEY)
 
     job.run(first_closes, raise_and_withdraw)
     return alerts.read().where("NOT is_withdrawn").drop("is_withdrawn")

@@ -92,15 +92,16 @@ def rows(columns: str, *values: tuple) -> list[dict]:
 
 def arrow_table(source: str, partial_rows: list[dict], id_prefix: str = "") -> pa.Table:
     """The rows, completed with defaults, under the source's schema."""
-    key = id_column(source)
+    key, defaults = id_column(source), _COMMON_DEFAULTS | _DEFAULTS[source]
     complete = [
-        {**_COMMON_DEFAULTS, **_DEFAULTS[source], key: f"{id_prefix}{n:05d}", "source_record_id": f"{id_prefix}{n}", **row}
+        defaults | dict.fromkeys((key, "source_record_id"), f"{id_prefix}{n:05d}") | row
         for n, row in enumerate(partial_rows)
     ]
     columns = {}
     for name, kind in column_types(source).items():
         arrow_type, parse = _TYPES[kind]
-        columns[name] = pa.array([None if row.get(name) is None else parse(str(row[name])) for row in complete], arrow_type)
+        values = [row.get(name) for row in complete]
+        columns[name] = pa.array([None if value is None else parse(str(value)) for value in values], arrow_type)
     return pa.table(columns)
 
 

@@ -82,7 +82,9 @@ def _registers(draw: random.Random) -> dict[str, list[dict]]:
     return {
         "rental_properties": properties,
         "rental_units": units,
-        "tenants": [{"tenant_id": f"T{n}", "tenant_name": f" Zoë {n % 9}", "created_date": _HISTORY[0]} for n in range(30)],
+        "tenants": [
+            {"tenant_id": f"T{n}", "tenant_name": f" Zoë {n % 9}", "created_date": _HISTORY[0]} for n in range(30)
+        ],
         "service_vendors": [{"vendor_id": f"V{n}", **(_active_range(draw) if n > 1 else {})} for n in range(5)],
     }
 

@@ -50,7 +50,7 @@ def test_sql_over_marts_binds_values_and_only_reads(spark, build):
     assert serving.query_marts(spark, query, {"tier": "high' OR 'a' = 'a"}).count() == 0
     with pytest.raises(MissingColumnsError, match="noi"):
         serving.query_marts(spark, query, {"tier": "high"}, required_columns=["market_id", "noi"])
-    for statement in ("DROP VIEW property_dim", "SELECT 1; DROP VIEW property_dim", "SELECT 1); DROP VIEW unit_dim; (", ""):
+    for statement in ("DROP VIEW unit_dim", "SELECT 1; DROP VIEW unit_dim", "SELECT 1); DROP VIEW unit_dim; (", ""):
         with pytest.raises(ParseException):
             serving.query_marts(spark, statement)
     with pytest.raises(MissingColumnsError, match="rent_roll"):
@@ -94,9 +94,11 @@ def test_rebuilds_are_identical(spark, messy_dir):
 
 def test_a_report_that_drifts_between_builds_fails_the_check(spark, tmp_path, monkeypatch):
     steady, drift = vendors.vendor_scorecard, count()
-    monkeypatch.setattr(
-        vendors, "vendor_scorecard", lambda orders: steady(orders).withColumn("cost_per_order_delta", F.lit(next(drift) / 1e6))
-    )
+
+    def drifting(orders):
+        return steady(orders).withColumn("cost_per_order_delta", F.lit(next(drift) / 1e6))
+
+    monkeypatch.setattr(vendors, "vendor_scorecard", drifting)
     with pytest.raises(comparisons.NotRepeatableError):
         comparisons.rebuild_repeatability_check(spark, write_extracts(tmp_path, **sound_portfolio()))
 

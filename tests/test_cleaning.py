@@ -96,11 +96,13 @@ def test_quarantine_keeps_each_rejected_row_with_its_reason(spark, tmp_path):
         "G1": "excluded_journal",
     }
     assert json.loads(by_key(quarantine, "record_id", "record")["W2"])["category"] == "HVAC"
-    assert rows_of(queries.rejection_reasons(spark, source_dir)) == rows_of(quarantine.groupBy("table_name", "reason").count())
+    reasons = queries.rejection_reasons(spark, source_dir)
+    assert rows_of(reasons) == rows_of(quarantine.groupBy("table_name", "reason").count())
 
 
 def test_a_delivered_benchmark_extract_is_cleaned_and_keyed(portfolio_of):
-    portfolio = portfolio_of(rent_benchmarks=rows("market_id bedrooms fmr_amount", (" north", 2, 1400), ("north", -1, 900)))
+    benchmarks = rows("market_id bedrooms fmr_amount", (" north", 2, 1400), ("north", -1, 900))
+    portfolio = portfolio_of(rent_benchmarks=benchmarks)
     assert by_key(portfolio.rent_benchmark_dim, "benchmark_key", "fmr_amount") == {"NORTH|2026|2": 1400}
 
 

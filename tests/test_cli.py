@@ -14,7 +14,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_result_can_be_written_whole(spark, messy_dir, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["run", "property_dim", "--source-dir", messy_dir, "--as-of", "2026-06-30", "--output", output]) == 0
+    options = ["--source-dir", messy_dir, "--as-of", "2026-06-30", "--output", output]
+    assert cli.main(["run", "property_dim", *options]) == 0
     assert_matches_definition(spark.read.parquet(output), "property_dim", messy_dir)
 
 

@@ -14,7 +14,9 @@ AS_OF = date(2026, 6, 30)
 def test_occupancy_follows_move_dates_and_counts_a_handover_day_once(portfolio_of):
     portfolio = portfolio_of(
         rental_properties=[{"property_id": "P1", "active_from": "2026-06-24"}],
-        rental_units=rows("unit_id active_to is_rentable", ("U1", None, True), ("U2", "2026-06-26", True), ("U3", None, None)),
+        rental_units=rows(
+            "unit_id active_to is_rentable", ("U1", None, True), ("U2", "2026-06-26", True), ("U3", None, None)
+        ),
         leases=rows(
             "lease_start_date lease_end_date move_in_date move_out_date",
             ("2026-06-01", "2026-06-27", "2026-06-25", None),

@@ -16,7 +16,11 @@ from tests.sound import sound_portfolio
 def lopsided(portfolio_of):
     return portfolio_of(
         gl_entries=rows(
-            "journal_id debit_amount credit_amount", ("cent", 10.01, 0), ("cent", 0, 10), ("two", 10, 0), ("two", 0, 10.02)
+            "journal_id debit_amount credit_amount",
+            ("cent", 10.01, 0),
+            ("cent", 0, 10),
+            ("two", 10, 0),
+            ("two", 0, 10.02),
         )
     )
 
@@ -55,7 +59,9 @@ def test_each_control_catches_its_own_fault(portfolio_of):
     }
 
 
-@pytest.mark.parametrize(("loads", "status"), [(["2026-06-30 01:00"], "pass"), (["2026-07-01"], "warning"), ([], "warning")])
+@pytest.mark.parametrize(
+    ("loads", "status"), [(["2026-06-30 01:00"], "pass"), (["2026-07-01"], "warning"), ([], "warning")]
+)
 def test_lease_freshness(portfolio_of, loads, status):
     controls = portfolio_of(leases=[{"source_loaded_at": loaded_at} for loaded_at in loads]).leasing_controls
     assert by_key(controls.where("detail IS NOT NULL"), "check_id", "check_status", "check_value") == {

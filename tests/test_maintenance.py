@@ -55,7 +55,8 @@ def test_reopened_orders_return_to_the_backlog(replayed):
 def test_each_order_is_held_to_the_policy_of_its_opening_day(spark, replayed):
     versions = [("old", "normal", 1, 71, "2026-01-01", "2026-04-01"), ("new", "normal", 1, 300, "2026-04-25", None)]
     portfolio = Portfolio(spark, replayed.raw, policy=literal_table(spark, POLICY_SCHEMA, versions))
-    assert by_key(portfolio.work_order_performance, "work_order_id", "resolution_target_hours", "resolution_sla_met") == {
+    performance = portfolio.work_order_performance
+    assert by_key(performance, "work_order_id", "resolution_target_hours", "resolution_sla_met") == {
         "on-target": (71, False),
         "reopened": (71, False),
         "reclosed": (300, True),
@@ -97,7 +98,12 @@ def test_a_repeat_comes_after_a_close_and_within_ninety_days(portfolio_of):
 
 
 def test_vendors_are_compared_only_on_enough_work(portfolio_of):
-    work = {"dear": ("HVAC", 20, 400), "cheap": ("HVAC", 40, 100), "few": ("HVAC", 19, 900), "alone": ("Plumbing", 20, 1)}
+    work = {
+        "dear": ("HVAC", 20, 400),
+        "cheap": ("HVAC", 40, 100),
+        "few": ("HVAC", 19, 900),
+        "alone": ("Plumbing", 20, 1),
+    }
     orders = [
         {"work_order_id": f"{vendor}-{n}", "vendor_id": vendor, "category": category, "labor_cost": cost}
         for vendor, (category, count, cost) in work.items()

@@ -27,7 +27,9 @@ def area_under_roc(scored: list[tuple[bool, float]]) -> float:
         (late_rent_risk_model, "is_late", "late_probability", 0.65),
     ],
 )
-def test_classifiers_rank_the_holdout_and_report_how_well(spark, sample_dir, tmp_path, model, outcome, probability, required):
+def test_classifiers_rank_the_holdout_and_report_how_well(
+    spark, sample_dir, tmp_path, model, outcome, probability, required
+):
     scored = rows_of(model(spark, sample_dir, str(tmp_path)), outcome, probability)
     assert all(0 <= score <= 1 for _, score in scored)
     assert area_under_roc(scored) >= required
@@ -40,7 +42,8 @@ def test_repair_costs_are_closer_than_the_median(spark, sample_dir, tmp_path):
     assert all(row.expected_cost >= 0 and math.isfinite(row.expected_cost) for row in scores)
     training = Portfolio.from_folder(spark, sample_dir).work_order_facts.where("year(opened_at) < 2026")
     median = training.agg(F.median("total_cost")).first()[0]
-    assert sum(abs(row.excess_cost) for row in scores) <= 0.9 * sum(abs(float(row.total_cost) - median) for row in scores)
+    naive_error = sum(abs(float(row.total_cost) - median) for row in scores)
+    assert sum(abs(row.excess_cost) for row in scores) <= 0.9 * naive_error
 
 
 def test_held_out_outcomes_do_not_move_any_prediction(spark, messy_dir, tmp_path):
@@ -67,12 +70,14 @@ def test_cash_from_the_due_date_on_is_no_input_to_late_risk(spark, messy_dir):
         features = late_rent_features(rent_outcomes(portfolio.charge_facts, allocations))
         return rows_of(features.where("due_date <= '2026-03-01'").drop("is_late"))
 
-    assert inputs(portfolio.paid_allocations) == inputs(portfolio.paid_allocations.where("allocation_date < '2026-03-01'"))
+    all_cash = portfolio.paid_allocations
+    assert inputs(all_cash) == inputs(all_cash.where("allocation_date < '2026-03-01'"))
 
 
 def test_without_training_rows_every_row_gets_the_default(spark, tmp_path):
     source_dir = write_extracts(tmp_path, **REGISTERS, leases=[{}], work_orders=[{"category": None}])
-    assert rows_of(renewal_likelihood_model(spark, source_dir), "score_group", "renewal_probability") == [("upcoming", 0.75)]
+    renewals = renewal_likelihood_model(spark, source_dir)
+    assert rows_of(renewals, "score_group", "renewal_probability") == [("upcoming", 0.75)]
     assert rows_of(repair_cost_model(spark, source_dir), "expected_cost") == [(0,)]
 
 
@@ -80,7 +85,9 @@ def test_late_means_short_after_thirty_days_even_with_a_single_training_row(spar
     source_dir = write_extracts(
         tmp_path,
         leases=[{"lease_id": "L1"}],
-        charges=rows("charge_id due_date", ("trained", "2025-11-30"), ("day-30", "2026-01-01"), ("day-31", "2026-01-01")),
+        charges=rows(
+            "charge_id due_date", ("trained", "2025-11-30"), ("day-30", "2026-01-01"), ("day-31", "2026-01-01")
+        ),
         payments=[{"payment_id": "Y1"}],
         payment_allocations=rows(
             "payment_id charge_id allocation_date", ("Y1", "day-30", "2026-01-31"), ("Y1", "day-31", "2026-02-01")

@@ -17,7 +17,7 @@ from rentroll.operators.intervals import count_coverage, without_overlap
 from rentroll.operators.ranking import exact_quantile, number_rows, with_next_row
 from rentroll.operators.salting import hot_keys, salted_join
 from rentroll.operators.snapshots import SchemaMismatchError, changed_values, compare_snapshots
-from tests.comparison import assert_same_rows, by_key, rows_of
+from tests.comparison import by_key, rows_of
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
 DAY = date(2026, 1, 1)
@@ -106,7 +106,8 @@ def test_latest_before_equals_comparing_all_pairs(spark):
     limit = timedelta(hours=36)
 
     def timeline(size):
-        return [(n, draw.choice(KEYS), datetime(2026, 3, 1) + timedelta(hours=6 * draw.randrange(80))) for n in range(size)]
+        start = datetime(2026, 3, 1)
+        return [(n, draw.choice(KEYS), start + timedelta(hours=6 * draw.randrange(80))) for n in range(size)]
 
     probes, events = timeline(300), timeline(80)
     expected = {}
@@ -148,9 +149,8 @@ def test_a_loop_of_links_is_reported(spark):
 
 
 def test_the_portfolio_month_is_found_before_the_property_filter(spark):
-    mart = literal_table(
-        spark, "property_id string, month date", [("sold", "2026-01-01"), ("kept", "2026-02-01"), ("kept", "2026-04-01")]
-    )
+    months = [("sold", "2026-01-01"), ("kept", "2026-02-01"), ("kept", "2026-04-01")]
+    mart = literal_table(spark, "property_id string, month date", months)
     sold = Selection(date(2026, 3, 15), ["sold", "sold", "x' OR 1=1 --"])
     assert rows_of(sold.portfolio_month(mart, "month")) == []
     assert rows_of(sold.own_month(mart, "month")) == [("sold", date(2026, 1, 1))]
@@ -160,16 +160,19 @@ def test_the_portfolio_month_is_found_before_the_property_filter(spark):
 
 def test_snapshots_report_every_mismatch(spark):
     schema = "key string, amount int, rate double"
-    baseline = literal_table(spark, schema, [(None, 1, 1.0), ("near", 1, 1.0), ("far", 1, 1.0), ("gap", 1, None), ("n", 1, 0.0)])
-    candidate = literal_table(
-        spark,
-        schema,
-        [(None, 1, 1.0), ("near", 1, 1 + 5e-10), ("far", 1, 1 + 2e-9), ("gap", 1, 0.0), ("n", 2, 0.0), ("new", None, None)],
-    )
+    pairs = {
+        None: ((1, 1.0), (1, 1.0)),
+        "near": ((1, 1.0), (1, 1 + 5e-10)),
+        "far": ((1, 1.0), (1, 1 + 2e-9)),
+        "filled": ((1, None), (1, 0.0)),
+        "n": ((1, 0.0), (2, 0.0)),
+    }
+    baseline = literal_table(spark, schema, [(key, *old) for key, (old, _) in pairs.items()])
+    candidate = literal_table(spark, schema, [(key, *new) for key, (_, new) in pairs.items()] + [("new", None, None)])
     summary = compare_snapshots(baseline, candidate, ["key"]).first()
     assert summary[:4] == (5, 6, True, 4)
     assert summary.max_float_gap == summary.float_gaps["rate"] == pytest.approx(2e-9)
-    assert_same_rows(changed_values(baseline, candidate, ["key"], ["amount"]).collect(), [("n", "amount", "changed", 1, 2)])
+    assert rows_of(changed_values(baseline, candidate, ["key"], ["amount"])) == [("n", "amount", "changed", 1, 2)]
 
     reordered = baseline.select("key", "rate", "amount")
     assert compare_snapshots(baseline, reordered, ["key"]).first()[2:4] == (False, 0)

@@ -45,7 +45,8 @@ def test_each_kind_of_check_counts_and_lists_its_violations(spark):
         "disjoint_ranges": 1,
         "non_empty": 1,
     }
-    assert {check.test_name: gate.violations(check.test_name, check.table_name).count() for check in gate.checks} == counts
+    for check in gate.checks:
+        assert gate.violations(check.test_name, check.table_name).count() == counts[check.test_name]
     with pytest.raises(LookupError):
         gate.violations("not_null", "stays", "room")
 
@@ -53,7 +54,9 @@ def test_each_kind_of_check_counts_and_lists_its_violations(spark):
 def test_staging_gate_reports_faults_under_source_names(spark, tmp_path):
     source_dir = write_extracts(
         tmp_path,
-        payments=rows("status amount payment_method", ("\u00a0POSTED ", 1, None), ("\tposted", None, None), (None, 1, None)),
+        payments=rows(
+            "status amount payment_method", ("\u00a0POSTED ", 1, None), ("\tposted", None, None), (None, 1, None)
+        ),
         rental_units=rows("unit_id is_rentable bedrooms", ("U1", False, None), ("U1", True, 1), ("U1", True, 1)),
         charges=[{"charge_id": "C1", "due_date": None, "lease_id": None}] * 2,
     )
@@ -84,7 +87,9 @@ def test_conformed_gate_counts_orphans_and_repeated_sequences(spark, messy_dir):
 
 
 def test_charges_that_share_an_id_but_differ_are_caught(portfolio_of):
-    charges = rows("charge_id source_record_id amount", ("copy", "1", 5), ("copy", "1", 5), ("clash", "2", 5), ("clash", "2", 6))
+    charges = rows(
+        "charge_id source_record_id amount", ("copy", "1", 5), ("copy", "1", 5), ("clash", "2", 5), ("clash", "2", 6)
+    )
     gate = gates(portfolio_of(charges=charges))["validated"]
     assert rows_of(gate.violations("repeats_are_copies", "charges"), "charge_id") == [("clash",)]
 

@@ -7,13 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rentroll import Warehouse
+from rentroll import Portfolio, Warehouse
 from rentroll.operators.combine import literal_table
 from rentroll.plans.loading import load_sources, raw_layer_load
 from rentroll.sources.extracts import MissingColumnsError, conform, read_extract
 from rentroll.sources.schemas import SOURCES
 from rentroll.sources.scratch import scratch_folder
-from rentroll.sources.tables import KeyedTable, TableNotFoundError
+from rentroll.sources.tables import TableNotFoundError
 from tests.comparison import by_key, rows_of, run_sql
 
 
@@ -42,19 +42,19 @@ def test_a_named_batch_is_appended_once(spark, warehouse):
     assert table.batches() == ["monday", "2026-06-02"]
 
 
-def test_upserts_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+def test_upserts_survive_compaction(spark, warehouse):
+    table = warehouse.table("streaming", "latest")
     for changes in ([("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", None)]):
-        table.upsert(literal_table(spark, "key string, value int", changes))
-    assert rows_of(table.read()) == [("a", 2), ("b", None), ("c", 3)]
+        table.upsert(literal_table(spark, "key string, value int", changes), ["key"], compact_after=2)
+    assert rows_of(warehouse.read("latest")) == [("a", 2), ("b", None), ("c", 3)]
     assert len(table.live_folders()) == 2
 
 
 def test_replacing_dates_leaves_the_others_and_can_empty_one(spark, warehouse):
     january, february, march = days = [date(2026, month, 1) for month in (1, 2, 3)]
-    table = warehouse.dated_table("history", "totals", "day")
-    table.replace_dates(literal_table(spark, "day date, total int", [(day, 1) for day in days]), days)
-    table.replace_dates(literal_table(spark, "day date, total int", [(february, 2)]), [february, march])
+    table = warehouse.table("history", "totals")
+    table.replace_dates(literal_table(spark, "day date, total int", [(day, 1) for day in days]), "day", days)
+    table.replace_dates(literal_table(spark, "day date, total int", [(february, 2)]), "day", [february, march])
     assert rows_of(table.read()) == [(january, 1), (february, 2)]
 
 
@@ -72,6 +72,8 @@ def test_raw_load_stores_rows_as_they_came_and_drops_earlier_tables(spark, messy
     delivered = {source: run_sql(f"FROM {source}", messy_dir) for source in SOURCES}
     assert report == {source: (len(rows), len(columns)) for source, (columns, rows) in delivered.items()}
     assert rows_of(warehouse.read("charges")) == rows_of(read_extract(spark, messy_dir, "charges"))
+    from_raw_layer, from_extracts = (Portfolio.from_folder(spark, folder) for folder in (warehouse.root, messy_dir))
+    assert rows_of(from_raw_layer.unit_dim) == rows_of(from_extracts.unit_dim)
     assert warehouse.published() == sorted(("raw", source) for source in SOURCES)
     with pytest.raises(TableNotFoundError):
         warehouse.read("property_financials")
