@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.cleaning.dimensions import with_tenant, with_unit
-from rentroll.cleaning.facts import CHARGE_MATCH
 from rentroll.clock import Clock, month_end
 from rentroll.functions.dates import date_array
-from rentroll.functions.numbers import money, money_sum, or_zero
+from rentroll.functions.numbers import money, money_sum
+from rentroll.ledger.reconciliation import balance_on, with_receipts
 
 
 def aging_bucket(days_past_due: Column) -> Column:
@@ -52,28 +52,20 @@ def aging_history(
 ) -> DataFrame:
     """The aging report as it stood at each of the month ends, per property and bucket, in a single pass.
 
-    Each charge carries its cash as a list of at most one entry per month. A balance only falls, so a
-    charge that is settled by its first month end is set aside before any row is multiplied.
+    A balance only falls, so a charge that is settled by its first month end is set aside before any
+    row is repeated per date.
     """
     if not month_ends or any(day != month_end(day) for day in month_ends):
         raise ValueError(f"Aging history needs one or more month ends, not {list(month_ends)}")
-    first, last = F.lit(min(month_ends)), max(month_ends)
-    receipts = (
-        allocations.where(F.col("allocation_date") <= last)
-        .groupBy(*CHARGE_MATCH, F.greatest(F.last_day("allocation_date"), first).alias("paid_by"))
-        .agg(money_sum("allocated_amount").alias("amount"))
-        .groupBy(CHARGE_MATCH)
-        .agg(F.collect_list(F.struct("paid_by", "amount")).alias("receipts"))
-    )
+    first_reported = F.greatest(F.last_day("due_date"), F.lit(min(month_ends)))
     as_of = F.col("as_of_date")
     unpaid = (
-        _rent_due_by(charges, last)
-        .join(receipts, CHARGE_MATCH, "left")
-        .where(_balance_on(F.greatest(F.last_day("due_date"), first)) > 0)
+        with_receipts(_rent_due_by(charges, max(month_ends)), allocations)
+        .where(balance_on(first_reported) > 0)
         .join(units, ["unit_id", "property_id"], "left_semi")
         .join(tenants, "tenant_id", "left_semi")
         .withColumn("as_of_date", F.explode(date_array(sorted(set(month_ends)))))
-        .withColumn("balance", _balance_on(as_of))
+        .withColumn("balance", balance_on(as_of))
         .where((F.col("due_date") <= as_of) & (F.col("balance") > 0))
     )
     return unpaid.groupBy(as_of, "property_id", aging_bucket(F.datediff(as_of, "due_date")).alias("aging_bucket")).agg(
@@ -85,9 +77,3 @@ def aging_history(
 
 def _rent_due_by(charges: DataFrame, day: date) -> DataFrame:
     return charges.where((F.col("charge_type") == "rent") & (F.col("due_date") <= day))
-
-
-def _balance_on(day: Column) -> Column:
-    received = F.filter("receipts", lambda receipt: receipt.paid_by <= day)
-    paid = F.aggregate(received, money(F.lit(0)), lambda total, receipt: money(total + receipt.amount))
-    return F.col("net_charge_amount") - or_zero(paid)

@@ -41,6 +41,24 @@ def charge_balances(charges: DataFrame, allocations: DataFrame, as_of: date) ->
     return balances.withColumns({name: or_zero(name) for name in ("allocation_count", "allocated_payment_amount")})
 
 
+def with_receipts(charges: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Each charge once, with its cash as a list for `balance_on`. The list has at most one entry per day."""
+    receipts = (
+        allocations.groupBy(*CHARGE_MATCH, "allocation_date")
+        .agg(money_sum("allocated_amount").alias("amount"))
+        .groupBy(CHARGE_MATCH)
+        .agg(F.collect_list(F.struct("allocation_date", "amount")).alias("receipts"))
+    )
+    return charges.join(receipts, CHARGE_MATCH, "left")
+
+
+def balance_on(day: Column) -> Column:
+    """What was still owed at the end of a day, on a charge that carries its receipts."""
+    received = F.filter("receipts", lambda receipt: receipt.allocation_date <= day)
+    paid = F.aggregate(received, money(F.lit(0)), lambda total, receipt: money(total + receipt.amount))
+    return F.col("net_charge_amount") - or_zero(paid)
+
+
 def is_booked(clock: Clock) -> Column:
     """Whether a charge is both due and posted by the reporting cutoff."""
     return (F.col("due_date") <= clock.as_of) & (F.col("posted_at") <= moment(clock.cutoff))

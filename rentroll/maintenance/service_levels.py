@@ -1,5 +1,9 @@
 """The service-level (SLA) policy, and how each work order fared against it."""
 
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +16,6 @@ from rentroll.maintenance.events import replay_events
 from rentroll.operators.combine import literal_table
 from rentroll.operators.ranking import number_rows
 
-POLICY_SCHEMA = (
-    "policy_version string, priority string, response_target_hours double, resolution_target_hours double, "
-    "effective_from date, effective_to date"
-)
 POLICY_VERSION = "OPS-SLA-2023-01"
 # Hours allowed until the first response and until resolution, by priority.
 TARGET_HOURS = {"emergency": (1.0, 8.0), "high": (4.0, 24.0), "normal": (24.0, 72.0), "low": (48.0, 120.0)}
@@ -23,24 +23,42 @@ TARGET_HOURS = {"emergency": (1.0, 8.0), "high": (4.0, 24.0), "normal": (24.0, 7
 PRIORITY_WEIGHTS = {"emergency": 4, "high": 3, "normal": 2}
 HIGH_PRIORITIES = ("high", "emergency")
 
-ESCALATE, REVIEW_RESPONSE, MONITOR = (
-    "Escalate breached resolution SLA",
-    "Review delayed first response",
-    "Monitor open work",
-)
+# The actions that the queue recommends.
+ESCALATE = "Escalate breached resolution SLA"
+REVIEW_RESPONSE = "Review delayed first response"
+MONITOR = "Monitor open work"
+
+
+class ServiceLevel(NamedTuple):
+    """The targets for orders of one priority that are opened within a range of days."""
+
+    policy_version: str
+    priority: str
+    response_target_hours: float
+    resolution_target_hours: float
+    effective_from: date
+    effective_to: date | None = None
 
 
-def sla_policy(spark: SparkSession, clock: Clock) -> DataFrame:
-    """The standard policy: one row per priority, in force from the start of the history."""
-    rows = [(POLICY_VERSION, priority, *hours, clock.history_start, None) for priority, hours in TARGET_HOURS.items()]
-    return literal_table(spark, POLICY_SCHEMA, rows)
+def standard_service_levels(clock: Clock) -> list[ServiceLevel]:
+    """One level per priority, in force from the start of the history."""
+    return [ServiceLevel(POLICY_VERSION, name, *hours, clock.history_start) for name, hours in TARGET_HOURS.items()]
+
+
+def sla_policy(spark: SparkSession, levels: Sequence[ServiceLevel]) -> DataFrame:
+    """The service levels as a table. Those of one priority must not overlap in time."""
+    schema = (
+        "policy_version string, priority string, response_target_hours double, resolution_target_hours double, "
+        "effective_from date, effective_to date"
+    )
+    return literal_table(spark, schema, levels)
 
 
 def under_policy(orders: DataFrame, policy: DataFrame) -> DataFrame:
     """The orders whose priority had targets on the day they were opened, with those targets."""
     opened_on = F.col("opened_at").cast("date")
     in_force = opened_on.between(F.col("effective_from"), F.coalesce("effective_to", opened_on))
-    # A policy has a row per priority and version; it does not grow with the portfolio.
+    # The policy is a handful of configured rows, not data.
     return orders.join(F.broadcast(policy), "priority").where(in_force).drop("effective_from", "effective_to")
 
 

@@ -72,6 +72,7 @@ def category_monthly(months: DataFrame, performance: DataFrame, clock: Clock) ->
         money_sum("total_cost").alias("cost"),
         mean_hours("resolution_hours").alias("average_resolution_hours"),
     )
+    # The grid is the output itself: each property month gets the few categories in use.
     first_days = date_array([day.replace(day=1) for day in clock.history_month_ends])
     category_months = categorized.select("category").distinct().withColumn("month_start_date", F.explode(first_days))
     orders, cost = or_zero("orders"), or_zero("cost")

@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.cleaning.facts import CHARGE_MATCH
 from rentroll.clock import DEFAULT_AS_OF, add_months
-from rentroll.functions.numbers import money_sum, or_zero
+from rentroll.ledger.reconciliation import balance_on, with_receipts
 from rentroll.models.training import ModelStore, holdout_start, logistic_pipeline, ranking_quality
 from rentroll.operators.asof import with_totals_before
-from rentroll.operators.combine import join_aggregated, stack
+from rentroll.operators.combine import stack
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
@@ -30,19 +29,8 @@ def rent_outcomes(charges: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each rent charge above zero, with whether it was short on the eve of its due date, days later, and after 30."""
     rent = charges.where("charge_type = 'rent' AND net_charge_amount > 0")
     horizons = {"is_open": -1, "is_slow": _SLOW_AFTER_DAYS, "is_late": LATE_AFTER_DAYS}
-    days_after_due = F.datediff("allocation_date", "due_date")
-    paid = (
-        join_aggregated(allocations, rent.select(*CHARGE_MATCH, "due_date"), CHARGE_MATCH)
-        .groupBy(CHARGE_MATCH)
-        .agg(*(money_sum("allocated_amount", days_after_due <= days).alias(name) for name, days in horizons.items()))
-    )
-    return rent.join(paid, CHARGE_MATCH, "left").select(
-        "charge_id",
-        "tenant_id",
-        "charge_date",
-        "due_date",
-        *((or_zero(name) < F.col("net_charge_amount")).alias(name) for name in horizons),
-    )
+    still_short = [(balance_on(F.date_add("due_date", days)) > 0).alias(name) for name, days in horizons.items()]
+    return with_receipts(rent, allocations).select("charge_id", "tenant_id", "charge_date", "due_date", *still_short)
 
 
 def late_rent_features(outcomes: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def cost_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**15),
-            LinearRegression(solver="l-bfgs", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4),
+            LinearRegression(solver="l-bfgs", regParam=1e-3, standardization=False, maxIter=15, tol=1e-4),
         ]
     )
 

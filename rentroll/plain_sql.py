@@ -20,9 +20,10 @@ def names() -> list[str]:
     return sorted(_definitions())
 
 
-def statement(name: str) -> str:
-    """One query that computes the table from the source tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_definitions()[step]})" for step in _steps(name))
+def statement(name: str, **replacements: str) -> str:
+    """One query that computes the table from the source tables, with other SQL for any steps that are named."""
+    definitions = _definitions() | replacements
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{definitions[step]})" for step in _steps(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 

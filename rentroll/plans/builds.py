@@ -154,8 +154,8 @@ def financial_product_refresh(
 ) -> DataFrame:
     """Publish the reconciliations and the financial marts; returns their headline figures."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    working = ("charge_facts", "allocation_facts", "charge_balances")
-    publish_tables(portfolio, Warehouse(spark, target_dir), (*_RECONCILIATIONS, *LAYERS["financial"]), working)
+    published = (*_RECONCILIATIONS, *LAYERS["financial"])
+    publish_tables(portfolio, Warehouse(spark, target_dir), published, working=["charge_balances"])
     return financial_headlines(
         portfolio.property_financials, portfolio.financial_review_queue, portfolio.financial_controls
     )

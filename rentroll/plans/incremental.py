@@ -19,6 +19,19 @@ from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 
 _LAYER = "incremental"
+_KEPT_COLUMNS = {
+    "charges": (
+        *facts.CHARGE_MATCH,
+        "performance_month",
+        "due_date",
+        "posted_at",
+        "charge_type",
+        "net_charge_amount",
+        "approved_credit_amount",
+    ),
+    "payments": ("payment_id", "property_id", "tenant_id"),
+    "allocations": ("payment_id", "charge_id", "allocated_amount", "allocation_date"),
+}
 _MEASURES = (
     "charge_count",
     "allocation_count",
@@ -50,9 +63,7 @@ class IncrementalCollections:
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
         self.portfolio = portfolio
         self.mart = warehouse.table(_LAYER, "collections")
-        self._subledger = {
-            name: warehouse.table(_LAYER, f"merged_{name}") for name in ("charges", "payments", "allocations")
-        }
+        self._subledger = {name: warehouse.table(_LAYER, f"merged_{name}") for name in _KEPT_COLUMNS}
 
     def applied_loads(self) -> list[Load]:
         """The loads that the mart includes, in the order in which they were merged."""
@@ -73,22 +84,26 @@ class IncrementalCollections:
         charges, payments, allocations = (table.read() for table in self._subledger.values())
         clock = self.portfolio.clock
         if self.mart.exists():
-            charges = materialize(_charges_of_affected_months(load, collectible(charges, clock), payments, allocations))
+            charges = materialize(_charges_of_affected_months(load, charges, payments, allocations))
             allocations = allocations.join(charges, "charge_id", "left_semi")
         balances = charge_balances(charges, facts.paid_allocations(allocations, payments), clock.as_of)
         self.mart.upsert(monthly_collections(balances, self.portfolio.property_dim, clock), PROPERTY_MONTH, load.name)
 
     def _store(self, load: Load) -> None:
+        """Append the load's cleaned rows, with only the columns that the mart needs."""
         portfolio = self.portfolio
+        charges = facts.charge_facts(load.rows_of(portfolio.valid("charges")), portfolio.lease_facts)
         arrivals = {
-            "charges": facts.charge_facts(load.rows_of(portfolio.valid("charges")), portfolio.lease_facts),
+            "charges": collectible(charges, portfolio.clock),
             "payments": load.rows_of(portfolio.payment_facts),
             # Kept whether or not they match yet, since their payment or charge may come in a later load.
             "allocations": load.rows_of(portfolio.valid("payment_allocations")),
         }
-        run_concurrently(
-            portfolio.spark, lambda name: self._subledger[name].append(arrivals[name], load.name), arrivals
-        )
+
+        def append(name: str) -> None:
+            self._subledger[name].append(arrivals[name].select(*_KEPT_COLUMNS[name], "source_loaded_at"), load.name)
+
+        run_concurrently(portfolio.spark, append, arrivals)
 
 
 def loads_around_close(clock: Clock) -> list[Load]:

@@ -36,7 +36,7 @@ class Portfolio(LazyTables):
         *,
         sources: Sequence[str] = SOURCES,
         excluded_journals: Sequence[str] = facts.EXCLUDED_JOURNALS,
-        policy: DataFrame | None = None,
+        policy: Sequence[service_levels.ServiceLevel] = (),
     ):
         super().__init__(spark)
         apply_defaults(spark, BATCH_DEFAULTS)
@@ -44,7 +44,7 @@ class Portfolio(LazyTables):
         self.clock = Clock(as_of)
         self.sources = sources
         self.excluded_journals = excluded_journals
-        self._policy = policy
+        self.policy = policy or service_levels.standard_service_levels(self.clock)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, **options) -> "Portfolio":
@@ -198,10 +198,10 @@ class Portfolio(LazyTables):
 
     @table
     def financial_controls(self) -> DataFrame:
-        self.share("charge_facts", "allocation_facts", "charge_balances")
+        self.share("charge_balances")
         return controls.financial_controls(
             ledger=self.gl_facts,
-            charges=self.charge_facts,
+            charges=self.charge_balances,
             journals=self.journal_reconciliation,
             receivables=self.receivables_reconciliation,
             payments=self.payment_reconciliation,
@@ -264,7 +264,7 @@ class Portfolio(LazyTables):
 
     @table
     def sla_policy(self) -> DataFrame:
-        return service_levels.sla_policy(self.spark, self.clock) if self._policy is None else self._policy
+        return service_levels.sla_policy(self.spark, self.policy)
 
     @table
     def property_months(self) -> DataFrame:

@@ -17,6 +17,7 @@ from rentroll.operators.combine import stack
 from rentroll.operators.selection import Selection
 from rentroll.plans.builds import LAYER_OF, publish_tables
 from rentroll.plans.portfolio import Portfolio
+from rentroll.session import run_concurrently
 from rentroll.sources.extracts import require_columns
 from rentroll.sources.warehouse import Warehouse
 
@@ -40,20 +41,14 @@ _STATEMENT_COLUMNS = (
 def register_views(warehouse: Warehouse) -> list[str]:
     """Offer each published mart as a temporary view under its name, and return the names.
 
-    A view adds the context that the stored table leaves out: its property's name, market and class,
-    where the property dimension is published, and the wording of its action codes.
+    A view adds the context that the stored table leaves out: the wording of its codes and, once a full
+    build has published the dimensions, its property's name, market and class and the as-of date.
     """
     published = [name for layer, name in warehouse.published() if LAYER_OF.get(name) == layer]
-    tables = {name: warehouse.table(LAYER_OF[name], name).read() for name in published}
-    for name, rows in tables.items():
-        missing = [attribute for attribute in PROPERTY_ATTRIBUTES if attribute not in rows.columns]
-        if missing and "property_id" in rows.columns and "property_dim" in tables:
-            context = tables["property_dim"].select("property_id", *missing)
-            rows = rows.join(context, "property_id", "left").select(*rows.columns, *missing)
-        if name in _WORDING:
-            column, code, wording = _WORDING[name]
-            rows = rows.withColumn(column, look_up(code, wording))
-        rows.createOrReplaceTempView(name)
+    stored = run_concurrently(warehouse.spark, lambda name: warehouse.table(LAYER_OF[name], name).read(), published)
+    tables = dict(zip(published, stored, strict=True))
+    for name in published:
+        _with_context(name, tables).createOrReplaceTempView(name)
     return published
 
 
@@ -98,3 +93,18 @@ def published_mart_query(
         )
         for name, selection in requests.items()
     )
+
+
+def _with_context(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    rows = tables[name]
+    if name in _WORDING:
+        column, code, wording = _WORDING[name]
+        rows = rows.withColumn(column, look_up(code, wording))
+    missing = [attribute for attribute in PROPERTY_ATTRIBUTES if attribute not in rows.columns]
+    if missing and "property_id" in rows.columns and "property_dim" in tables:
+        properties = tables["property_dim"].select("property_id", *missing)
+        rows = rows.join(properties, "property_id", "left").select(*rows.columns, *missing)
+    if "calendar_days" in tables:
+        as_of = tables["calendar_days"].where("is_analytics_cutoff").select("date_key")
+        rows = rows.withColumn("analytics_as_of_date", as_of.scalar())
+    return rows

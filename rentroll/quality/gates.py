@@ -43,7 +43,7 @@ def conformed_results(portfolio: Portfolio) -> DataFrame:
 
 def mart_results(portfolio: Portfolio) -> DataFrame:
     """The range and accounting-identity tests of the marts."""
-    portfolio.share("charge_facts", "allocation_facts", "charge_balances", "repeat_repairs")
+    portfolio.share("charge_balances", "repeat_repairs")
     return gates(portfolio)["identities"].results().drop("column_name")
 
 

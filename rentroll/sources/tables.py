@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.operators.combine import literal_table
 from rentroll.session import run_concurrently
 from rentroll.sources import files
 
@@ -149,7 +148,7 @@ class Table(VersionedFolder):
         rows.withColumn("date", F.col(date_column)).hint("rebalance", "date").write.partitionBy("date").parquet(folder)
         written = {partition for (partition,) in files.find(self.spark, folder, "date=*")}
         empty = {f"date={day.isoformat()}" for day in dates} - written
-        no_rows = literal_table(self.spark, rows.schema.toDDL(), [])
+        no_rows = self.spark.createDataFrame([], rows.schema).limit(0)
         run_concurrently(self.spark, lambda partition: no_rows.write.parquet(f"{folder}/{partition}"), empty)
         self.commit(folder, DATES)
 

@@ -1,13 +1,13 @@
 """Worked examples of the maintenance reports."""
 
 from bisect import bisect_left, bisect_right
+from datetime import date
 
 import pytest
 
 from rentroll import Portfolio, plain_sql
 from rentroll.maintenance import queries
-from rentroll.maintenance.service_levels import POLICY_SCHEMA
-from rentroll.operators.combine import literal_table
+from rentroll.maintenance.service_levels import ServiceLevel
 from tests.comparison import by_key, run_sql
 from tests.extracts import REGISTERS, rows
 
@@ -53,8 +53,11 @@ def test_reopened_orders_return_to_the_backlog(replayed):
 
 
 def test_each_order_is_held_to_the_policy_of_its_opening_day(spark, replayed):
-    versions = [("old", "normal", 1, 71, "2026-01-01", "2026-04-01"), ("new", "normal", 1, 300, "2026-04-25", None)]
-    portfolio = Portfolio(spark, replayed.raw, policy=literal_table(spark, POLICY_SCHEMA, versions))
+    versions = [
+        ServiceLevel("old", "normal", 1, 71, date(2026, 1, 1), date(2026, 4, 1)),
+        ServiceLevel("new", "normal", 1, 300, date(2026, 4, 25)),
+    ]
+    portfolio = Portfolio(spark, replayed.raw, policy=versions)
     performance = portfolio.work_order_performance
     assert by_key(performance, "work_order_id", "resolution_target_hours", "resolution_sla_met") == {
         "on-target": (71, False),
