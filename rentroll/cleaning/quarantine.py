@@ -10,6 +10,7 @@ from rentroll.cleaning.staging import normalize
 from rentroll.cleaning.validation import broken_rule
 from rentroll.clock import Clock
 from rentroll.functions.dates import moment
+from rentroll.functions.numbers import or_zero
 from rentroll.operators.combine import literal_table, stack
 from rentroll.sources.schemas import id_column
 
@@ -48,46 +49,55 @@ def source_load_status(extracts: Mapping[str, DataFrame], clock: Clock) -> DataF
     return stack(raw.agg(F.lit(source).alias("affected_table"), *measures) for source, raw in extracts.items())
 
 
-def rejected_rows(raw: DataFrame, cleaned: DataFrame, source: str) -> DataFrame:
-    """The rows of an extract that are missing from its cleaned table, each as it came and with a reason."""
-    key, other_reason = id_column(source), DESTINATIONS[source].other_reason
-    staged = normalize(raw.withColumn("record", F.struct("*")), source).withColumn("reason", broken_rule(source))
-    rejected = staged.join(cleaned, key, "left_anti") if other_reason else staged.where("reason IS NOT NULL")
-    return rejected.select(
-        F.lit(source).alias("table_name"),
-        F.col(key).alias("record_id"),
-        F.coalesce("reason", F.lit(other_reason)).alias("reason"),
-        F.to_json("record", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("record"),
-    )
-
-
-def loss_audit(extracts: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame], rejected: DataFrame) -> DataFrame:
-    """Per source, its rows split into repeated, kept and rejected.
+def tally_ids(extracts: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame]) -> DataFrame:
+    """Compare each source's ids with its cleaned table's: a row per rejected id, and one for all the kept ones.
 
-    Each figure is counted from its own table, not by subtraction, so that their sum is a real test.
+    Only ids are shuffled, and the result is small enough to serve both the audit and the quarantine.
     """
-    delivered = [
-        raw.groupBy(id_column(source))
-        .count()
-        .select(F.lit(source).alias("table_name"), F.col("count").alias("raw"), (F.col("count") - 1).alias("repeated"))
-        for source, raw in extracts.items()
-    ]
-    kept = [rows.select(F.lit(source).alias("table_name"), F.lit(1).alias("kept")) for source, rows in cleaned.items()]
-    lost = rejected.select("table_name", "record_id").distinct().select("table_name", F.lit(1).alias("rejected"))
-    # An empty source has no row to name it.
-    names = literal_table(rejected.sparkSession, "table_name string", [(source,) for source in extracts])
+    sightings = stack(
+        rows.selectExpr(f"'{source}' AS table_name", f"{id_column(source)} AS id", f"{is_raw} AS is_raw")
+        for is_raw, tables in ((True, extracts), (False, cleaned))
+        for source, rows in tables.items()
+    )
+    is_rejected = F.col("kept") == 0
     return (
-        stack([names, *delivered, *kept, lost])
-        .groupBy("table_name")
+        sightings.groupBy("table_name", "id")
+        .agg(F.count_if("is_raw").alias("delivered"), F.count_if(~F.col("is_raw")).alias("kept"))
+        .groupBy("table_name", F.when(is_rejected, F.col("id")).alias("rejected_id"))
         .agg(
-            *(
-                F.coalesce(F.sum(kind), F.lit(0)).alias(f"{kind}_rows")
-                for kind in ("raw", "repeated", "kept", "rejected")
-            )
+            F.sum("delivered").alias("raw_rows"),
+            F.sum(F.col("delivered") - 1).alias("repeated_rows"),
+            F.sum("kept").alias("kept_rows"),
+            F.count_if(is_rejected).alias("rejected_rows"),
         )
     )
 
 
+def loss_audit(tally: DataFrame) -> DataFrame:
+    """Per source, even an empty one, its rows split into repeated, kept and rejected."""
+    names = literal_table(tally.sparkSession, "table_name string", [(source,) for source in DESTINATIONS])
+    counts = ("raw_rows", "repeated_rows", "kept_rows", "rejected_rows")
+    return stack([names, tally]).groupBy("table_name").agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
+
+
+def rejected_rows(extracts: Mapping[str, DataFrame], tally: DataFrame) -> DataFrame:
+    """The source rows whose ids the tally found rejected, each as it came and with a reason."""
+
+    def of_source(source: str, raw: DataFrame) -> DataFrame:
+        key = id_column(source)
+        rejected_ids = tally.where(F.col("table_name") == source).select(F.col("rejected_id").alias(key))
+        rejected = raw.join(rejected_ids, key, "left_semi")
+        record = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        return normalize(rejected.withColumn("record", record), source).select(
+            F.lit(source).alias("table_name"),
+            F.col(key).alias("record_id"),
+            F.coalesce(broken_rule(source), F.lit(DESTINATIONS[source].other_reason)).alias("reason"),
+            "record",
+        )
+
+    return stack(of_source(source, raw) for source, raw in extracts.items())
+
+
 def rejection_reasons(rejected: DataFrame) -> DataFrame:
     """How many records of each source were rejected for each reason."""
     return rejected.groupBy("table_name", "reason").agg(F.count_distinct("record_id").alias("rejected_rows"))

@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.cleaning import quarantine
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.operators.combine import stack
 from rentroll.plans.portfolio import Portfolio
-from rentroll.session import run_concurrently
-from rentroll.sources.schemas import SOURCES, id_column
-from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import QUALITY, Warehouse
 
 
@@ -86,27 +82,11 @@ def source_load_status(spark: SparkSession, source_dir: str, as_of: date = DEFAU
 
 def cleaning_loss_audit(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Quarantine every rejected source row with its reason; returns the repeated, kept and rejected counts."""
-    extracts, cleaned = _before_and_after(Portfolio.from_folder(spark, source_dir))
-    rejected = Warehouse(spark, target_dir).table(QUALITY, "quarantine").replace(_rejected(extracts, cleaned))
-    return quarantine.loss_audit(extracts, cleaned, rejected)
+    portfolio = Portfolio.from_folder(spark, source_dir)
+    Warehouse(spark, target_dir).table(QUALITY, "quarantine").replace(portfolio.rejected_rows)
+    return quarantine.loss_audit(portfolio.cleaning_tally)
 
 
 def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many records each cleaning rule costs each source, so that the worst feeds are fixed first."""
-    return quarantine.rejection_reasons(_rejected(*_before_and_after(Portfolio.from_folder(spark, source_dir))))
-
-
-def _before_and_after(portfolio: Portfolio) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The raw rows of each source, and the ids that survive its cleaning."""
-
-    def kept_ids(source: str) -> DataFrame:
-        destination = quarantine.DESTINATIONS[source]
-        ids = portfolio[destination.table].select(id_column(source))
-        return materialize(ids) if destination.other_reason else ids
-
-    kept = run_concurrently(portfolio.spark, kept_ids, SOURCES)
-    return {source: portfolio.raw(source) for source in SOURCES}, dict(zip(SOURCES, kept, strict=True))
-
-
-def _rejected(extracts: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:
-    return stack(quarantine.rejected_rows(raw, cleaned[source], source) for source, raw in extracts.items())
+    return quarantine.rejection_reasons(Portfolio.from_folder(spark, source_dir).rejected_rows)

@@ -93,10 +93,6 @@ class Portfolio(LazyTables):
 
     # Facts
 
-    @table
-    def source_load_status(self) -> DataFrame:
-        return quarantine.source_load_status({source: self.raw(source) for source in self.sources}, self.clock)
-
     @table
     def contested_start_days(self) -> DataFrame:
         return facts.contested_start_days(self.valid("leases"))
@@ -139,6 +135,22 @@ class Portfolio(LazyTables):
     def status_event_facts(self) -> DataFrame:
         return facts.status_event_facts(self.valid("work_order_status_history"), self.work_order_facts)
 
+    # What came in, and what cleaning left behind
+
+    @table
+    def source_load_status(self) -> DataFrame:
+        return quarantine.source_load_status({source: self.raw(source) for source in self.sources}, self.clock)
+
+    @table
+    def cleaning_tally(self) -> DataFrame:
+        cleaned = {source: self[destination.table] for source, destination in quarantine.DESTINATIONS.items()}
+        return quarantine.tally_ids({source: self.raw(source) for source in cleaned}, cleaned)
+
+    @table
+    def rejected_rows(self) -> DataFrame:
+        self.share("cleaning_tally")
+        return quarantine.rejected_rows({source: self.raw(source) for source in SOURCES}, self.cleaning_tally)
+
     # Reconciliations
 
     @table

@@ -70,7 +70,7 @@ class VersionedFolder:
         return [commit.folder for commit in commits[start:]]
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced, dropped and abandoned writes, whose data files no new reader will open."""
+        """The writes that are no part of the current contents. A running job's drafts are among them."""
         live = self.live_folders() if self.exists() else []
         return [folder for folder in self._folders() if folder not in live]
 
@@ -103,7 +103,7 @@ class Draft:
 
 
 class Table(VersionedFolder):
-    """A table that is replaced as a whole and changed in one of three ways: by append, key or date."""
+    """A table that can be replaced as a whole, and otherwise keeps to one of: append, upsert, replace dates."""
 
     def read(self) -> DataFrame:
         """The current rows. Of several writes of a key or a date, the newest wins."""

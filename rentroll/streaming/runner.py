@@ -67,13 +67,19 @@ class StreamJob:
         first_run = not self._progress.exists()
         if first_run:
             self._progress.commit(self._progress.next_folder())
+        handed_over = []
+
+        def hand_over(rows: DataFrame, number: int) -> None:
+            sink(rows, f"batch{number}")
+            handed_over.append(number)
+
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", self._progress.live_folders()[-1])
-            .foreachBatch(lambda rows, number: sink(rows, f"batch{number}"))
+            .foreachBatch(hand_over)
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
-        if first_run and not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+        if first_run and not handed_over:
             sink(self.spark.createDataFrame([], stream.schema), "")
