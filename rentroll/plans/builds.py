@@ -79,6 +79,8 @@ LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 # Intermediate tables that several marts of a full build read, but that are not published.
 _WORKING_TABLES = ("known_units", "charge_balances", "occupancy_spans", "property_months")
 
+_PERIOD_COLUMNS = ("performance_month", "month_start_date", "month_end_date", "occupancy_date")
+
 _RECORDED_TESTS = {
     "staging_test_gate": gates.staging_results,
     "conformed_test_gate": gates.conformed_results,
@@ -96,7 +98,7 @@ def draft_tables(
     def write(name: str, rows: DataFrame) -> DataFrame:
         if name not in names:
             return materialize(rows)
-        drafts[name] = warehouse.table(LAYER_OF[name], name).draft(rows)
+        drafts[name] = warehouse.table(LAYER_OF[name], name).draft(_clustered_by_period(rows))
         return drafts[name].rows
 
     portfolio.share(*working, *names, write=write)
@@ -185,3 +187,9 @@ def maintenance_product_refresh(
     working = ("status_event_facts", "property_months")
     publish_tables(portfolio, Warehouse(spark, target_dir), LAYERS["operations"], working)
     return operations_summary(portfolio.maintenance_monthly, portfolio.maintenance_action_queue)
+
+
+def _clustered_by_period(rows: DataFrame) -> DataFrame:
+    """Order each file of a periodic mart by period, so that a reader of one month skips the other pages."""
+    periods = [name for name in rows.columns if name in _PERIOD_COLUMNS]
+    return rows.sortWithinPartitions(periods[0]) if periods else rows
