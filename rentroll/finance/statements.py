@@ -7,7 +7,7 @@ from rentroll.cleaning.dimensions import PROPERTY_ATTRIBUTES, with_property
 from rentroll.cleaning.facts import ACCOUNT, is_writeoff
 from rentroll.clock import Clock
 from rentroll.functions.dates import month_of
-from rentroll.functions.numbers import money, money_sum, rounded_ratio
+from rentroll.functions.numbers import money, money_sum, or_zero, rounded_ratio
 from rentroll.ledger.reconciliation import is_booked
 from rentroll.operators.combine import stack
 from rentroll.sources.schemas import LINEAGE
@@ -123,23 +123,30 @@ def ledger_drillthrough(ledger: DataFrame, properties: DataFrame, clock: Clock)
     )
 
 
-def collectible(charges: DataFrame, clock: Clock) -> DataFrame:
-    """The booked charges that have a type other than write-off, with the month in which they fall due."""
-    return charges.where(~is_writeoff() & is_booked(clock)).withColumn("performance_month", month_of("due_date"))
-
-
 def monthly_collections(balances: DataFrame, properties: DataFrame, clock: Clock) -> DataFrame:
     """Billed, collected and outstanding amounts per property and due month, whenever the cash came in."""
-    totals = (
-        collectible(balances, clock)
-        .groupBy(PROPERTY_MONTH)
-        .agg(
-            F.count("*").alias("charge_count"),
-            F.sum("allocation_count").alias("allocation_count"),
-            money_sum("net_charge_amount").alias("charges_net_of_credits"),
-            money_sum("approved_credit_amount").alias("approved_credit_amount"),
-            money_sum("allocated_payment_amount").alias("allocated_payment_amount"),
-        )
+    return collection_totals(billed_amounts(balances, clock), properties)
+
+
+def billed_amounts(charges: DataFrame, clock: Clock) -> DataFrame:
+    """The booked charges that have a type other than write-off, with what each adds to its due month."""
+    return charges.where(~is_writeoff() & is_booked(clock)).withColumns(
+        {
+            "performance_month": month_of("due_date"),
+            "charge_count": F.lit(1),
+            "charges_net_of_credits": F.col("net_charge_amount"),
+        }
+    )
+
+
+def collection_totals(amounts: DataFrame, properties: DataFrame) -> DataFrame:
+    """Add up billed and collected amounts per property and month. Its own rows are valid input again."""
+    totals = amounts.groupBy(PROPERTY_MONTH).agg(
+        *(or_zero(F.sum(count)).alias(count) for count in ("charge_count", "allocation_count")),
+        *(
+            money_sum(amount).alias(amount)
+            for amount in ("charges_net_of_credits", "approved_credit_amount", "allocated_payment_amount")
+        ),
     )
     billed, collected = F.col("charges_net_of_credits"), F.col("allocated_payment_amount")
     return with_property(totals, properties, "property_name").select(

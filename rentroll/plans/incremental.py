@@ -7,31 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.cleaning import facts
+from rentroll.cleaning.facts import CHARGE_MATCH, charge_facts
 from rentroll.clock import DEFAULT_AS_OF, Clock, add_months
-from rentroll.finance.statements import PROPERTY_MONTH, collectible, monthly_collections
+from rentroll.finance.statements import PROPERTY_MONTH, billed_amounts, collection_totals
 from rentroll.functions.dates import moment
-from rentroll.ledger.reconciliation import charge_balances
-from rentroll.operators.combine import join_aggregated, stack
+from rentroll.operators.combine import stack
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
 from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 
 _LAYER = "incremental"
-_KEPT_COLUMNS = {
-    "charges": (
-        *facts.CHARGE_MATCH,
-        "performance_month",
-        "due_date",
-        "posted_at",
-        "charge_type",
-        "net_charge_amount",
-        "approved_credit_amount",
-    ),
-    "payments": ("payment_id", "property_id", "tenant_id"),
-    "allocations": ("payment_id", "charge_id", "allocated_amount", "allocation_date"),
-}
+_ALLOCATION = ["payment_id", "charge_id", "allocated_amount"]
 _MEASURES = (
     "charge_count",
     "allocation_count",
@@ -58,19 +45,26 @@ class Load(NamedTuple):
 
 
 class IncrementalCollections:
-    """The collections mart, and the cleaned subledger rows of every load merged into it so far."""
+    """The collections mart, and what it must remember between loads.
+
+    Loads only add rows and every measure is a sum, so a load is merged by adding its own amounts to
+    the months that it touches. Earlier charges and payments are kept as narrow lookups, and an
+    allocation waits until both of its own have arrived.
+    """
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
         self.portfolio = portfolio
         self.mart = warehouse.table(_LAYER, "collections")
-        self._subledger = {name: warehouse.table(_LAYER, f"merged_{name}") for name in _KEPT_COLUMNS}
+        self._charges = warehouse.table(_LAYER, "merged_charges")
+        self._payments = warehouse.table(_LAYER, "merged_payments")
+        self._waiting = warehouse.table(_LAYER, "unmerged_allocations")
 
     def applied_loads(self) -> list[Load]:
         """The loads that the mart includes, in the order in which they were merged."""
         return [Load(*map(date.fromisoformat, name.split("_"))) for name in self.mart.batches()]
 
     def merge(self, load: Load) -> None:
-        """Store a load's rows, then recompute and upsert the property months that they affect.
+        """Upsert the property months that a load affects.
 
         Every write is recorded under the load's name, and the mart's comes last. A merge that was
         stopped therefore resumes where it was, and one that finished is not repeated.
@@ -80,30 +74,40 @@ class IncrementalCollections:
             return
         if any(load.start < earlier.end and earlier.start < load.end for earlier in applied):
             raise ValueError(f"The load {load.name} overlaps one that is already merged")
-        self._store(load)
-        charges, payments, allocations = (table.read() for table in self._subledger.values())
-        clock = self.portfolio.clock
-        if self.mart.exists():
-            charges = materialize(_charges_of_affected_months(load, charges, payments, allocations))
-            allocations = allocations.join(charges, "charge_id", "left_semi")
-        balances = charge_balances(charges, facts.paid_allocations(allocations, payments), clock.as_of)
-        self.mart.upsert(monthly_collections(balances, self.portfolio.property_dim, clock), PROPERTY_MONTH, load.name)
-
-    def _store(self, load: Load) -> None:
-        """Append the load's cleaned rows, with only the columns that the mart needs."""
+        if unfinished := {*self._charges.batches(), *self._payments.batches()} - {load.name, *self.mart.batches()}:
+            raise ValueError(f"Finish merging {unfinished.pop()} before {load.name}")
+
+        self._store_lookups(load)
+        amounts = stack([self._charges.read_batch(load.name), self._match_cash(load, applied)])
+        if applied:
+            affected = amounts.select(PROPERTY_MONTH).distinct()
+            amounts = stack([amounts, self.mart.read().join(affected, PROPERTY_MONTH, "left_semi")])
+        self.mart.upsert(collection_totals(amounts, self.portfolio.property_dim), PROPERTY_MONTH, load.name)
+
+    def _store_lookups(self, load: Load) -> None:
         portfolio = self.portfolio
-        charges = facts.charge_facts(load.rows_of(portfolio.valid("charges")), portfolio.lease_facts)
+        charges = charge_facts(load.rows_of(portfolio.valid("charges")), portfolio.lease_facts)
         arrivals = {
-            "charges": collectible(charges, portfolio.clock),
-            "payments": load.rows_of(portfolio.payment_facts),
-            # Kept whether or not they match yet, since their payment or charge may come in a later load.
-            "allocations": load.rows_of(portfolio.valid("payment_allocations")),
+            self._charges: billed_amounts(charges, portfolio.clock).select(
+                *CHARGE_MATCH, "performance_month", "charge_count", "charges_net_of_credits", "approved_credit_amount"
+            ),
+            self._payments: load.rows_of(portfolio.payment_facts).select("payment_id", "property_id", "tenant_id"),
         }
-
-        def append(name: str) -> None:
-            self._subledger[name].append(arrivals[name].select(*_KEPT_COLUMNS[name], "source_loaded_at"), load.name)
-
-        run_concurrently(portfolio.spark, append, arrivals)
+        run_concurrently(portfolio.spark, lambda table: table.append(arrivals[table], load.name), arrivals)
+
+    def _match_cash(self, load: Load, applied: Sequence[Load]) -> DataFrame:
+        """The amounts of the allocations that find their payment and charge now; the others go on waiting."""
+        arrived = load.rows_of(self.portfolio.valid("payment_allocations"))
+        candidates = arrived.where(F.col("allocation_date") <= self.portfolio.clock.as_of).select(_ALLOCATION)
+        if applied:
+            candidates = candidates.unionByName(self._waiting.read_batch(applied[-1].name))
+        months = self._charges.read().select(*CHARGE_MATCH, "performance_month")
+        with_payer = candidates.join(self._payments.read(), "payment_id", "left")
+        tried = materialize(with_payer.join(months, CHARGE_MATCH, "left"))
+        self._waiting.replace(tried.where("performance_month IS NULL").select(_ALLOCATION), load.name)
+        return tried.where("performance_month IS NOT NULL").selectExpr(
+            *PROPERTY_MONTH, "1 AS allocation_count", "allocated_amount AS allocated_payment_amount"
+        )
 
 
 def loads_around_close(clock: Clock) -> list[Load]:
@@ -122,21 +126,11 @@ def incremental_collections_merge(
     """Publish collections from a first load and merge the later ones; returns the mart and what they changed."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     collections = IncrementalCollections(portfolio, Warehouse(spark, target_dir))
-    loads = loads or loads_around_close(portfolio.clock)
-    for load in loads:
+    for load in loads or loads_around_close(portfolio.clock):
         collections.merge(load)
+    mart = collections.mart
     measures, at_first = F.struct(*_MEASURES), F.col("at_first")
-    first = collections.mart.read_batch(loads[0].name).select(*PROPERTY_MONTH, measures.alias("at_first"))
+    first = mart.read_batch(mart.batches()[0]).select(*PROPERTY_MONTH, measures.alias("at_first"))
     action = F.when(at_first.isNull(), "inserted").when(at_first == measures, "unchanged").otherwise("updated")
-    merged = collections.mart.read().join(first, PROPERTY_MONTH, "left")
+    merged = mart.read().join(first, PROPERTY_MONTH, "left")
     return merged.select(*PROPERTY_MONTH, *_MEASURES, action.alias("merge_action"))
-
-
-def _charges_of_affected_months(
-    load: Load, charges: DataFrame, payments: DataFrame, allocations: DataFrame
-) -> DataFrame:
-    """All charges of the property months in which the load brought a charge, an allocation or its payment."""
-    newly_paid = allocations.join(load.rows_of(payments), "payment_id", "left_semi")
-    touched = stack(rows.select("charge_id") for rows in (load.rows_of(charges), load.rows_of(allocations), newly_paid))
-    months = charges.join(touched.distinct(), "charge_id", "left_semi").select(PROPERTY_MONTH).distinct()
-    return join_aggregated(charges, months, PROPERTY_MONTH, "left_semi")

@@ -63,7 +63,7 @@ class Expect:
 
     def accepted_values(self, column: str, values: Iterable[str | bool]) -> "Expect":
         """Every non-null value is one of those given."""
-        return self.that("accepted_values", f"{column} IN ({', '.join(map(repr, values))})", column=column)
+        return self.that("accepted_values", f"{column} IN ({', '.join(map(_sql_literal, values))})", column=column)
 
     def in_range(self, column: str, lowest: float, highest: float, test_name: str = "in_range") -> "Expect":
         """Every non-null value lies within the bounds, both included."""
@@ -173,3 +173,9 @@ def touching_ranges(rows: DataFrame, start: str, end: str, within: str, row_id:
 
 def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+
+
+def _sql_literal(value: str | bool) -> str:
+    if isinstance(value, bool):
+        return str(value)
+    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))

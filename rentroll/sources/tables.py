@@ -118,8 +118,9 @@ class Table(VersionedFolder):
         return writes.select(columns)
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one named batch wrote."""
-        return self.spark.read.parquet(*(commit.folder for commit in self._commits() if commit.batch == batch))
+        """The rows that one named batch wrote, even if they have been replaced since."""
+        folders = {commit.batch: commit.folder for commit in self._commits()}
+        return self.spark.read.parquet(folders[batch])
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write the rows without showing them to readers."""

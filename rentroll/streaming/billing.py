@@ -27,9 +27,11 @@ def stream_charge_intake(
 
     def take_in(arrivals: DataFrame, batch: str) -> None:
         unseen = without_copies(arrivals)
+        # A copy carries the load time of its original, so older charges need not be joined at all.
+        may_recur = F.col("source_loaded_at") >= arrivals.select(F.min("source_loaded_at")).scalar()
         for table in (accepted, set_aside):
             if table.exists():
-                unseen = unseen.join(table.read(), "charge_id", "left_anti")
+                unseen = unseen.join(table.read().where(may_recur), "charge_id", "left_anti")
         judged = materialize(_with_disposition(unseen, leases))
         accepted.append(judged.where("disposition = 'accepted'"), batch)
         set_aside.append(judged.where("disposition != 'accepted'"), batch)

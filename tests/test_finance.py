@@ -90,3 +90,10 @@ def test_paying_tenant_estimates_are_close_to_the_exact_counts(spark, sample_dir
     for row in exact:
         assert estimates[row[:2]][:2] == row[2:4]
         assert estimates[row[:2]][2:] == pytest.approx(row[4:], rel=0.03, abs=1)
+
+
+def test_the_top_reviews_are_the_head_of_the_queue(spark, sample_dir):
+    top = queries.top_financial_reviews(spark, sample_dir).drop("recommended_action")
+    queue = plain_sql.statement("financial_review_queue")
+    _, expected = run_sql(f"SELECT {', '.join(top.columns)} FROM ({queue}) ORDER BY review_rank LIMIT 10", sample_dir)
+    assert [tuple(row) for row in top.collect()] == expected

@@ -37,6 +37,8 @@ def test_only_affected_months_are_written_and_a_stopped_merge_resumes(spark, por
     with pytest.raises(InterruptedError):
         collections.merge(second)
     assert collections.applied_loads() == [first]
+    with pytest.raises(ValueError, match="Finish merging"):
+        collections.merge(third)
 
     merged = incremental_collections_merge(spark, write_extracts(tmp_path / "extracts", **extracts), warehouse.root)
     assert by_key(merged, "performance_month", "allocated_payment_amount", "merge_action") == {

@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from rentroll import Warehouse
+from rentroll import Warehouse, plain_sql
 from rentroll.ledger import queries
 from rentroll.ledger.posting import UnbalancedJournalError, post_journals
-from tests.comparison import by_key, rows_of
+from tests.comparison import by_key, rows_of, run_sql
 from tests.extracts import rows, write_extracts
 from tests.sound import sound_portfolio
 
@@ -70,6 +70,12 @@ def test_lease_freshness(portfolio_of, loads, status):
     }
 
 
+def test_leasing_controls_check_every_receivable(spark, messy_dir):
+    _, receivables = run_sql(plain_sql.statement("receivables_reconciliation"), messy_dir)
+    controls = by_key(queries.leasing_controls(spark, messy_dir), "check_id", "check_status", "check_value")
+    assert controls == {"ar_reconciliation": ("pass", len(receivables)), "source_freshness": ("warning", 1)}
+
+
 def test_a_later_billing_run_adds_only_the_new_months(spark, tmp_path):
     leases = rows(
         "lease_id lease_start_date lease_end_date monthly_rent",
