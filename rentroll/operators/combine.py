@@ -35,14 +35,14 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
 
-def join_aggregated(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_aggregated(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join rows that may have a hot key to a table that was just grouped by the same keys.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, but Spark
     would reuse the grouping's partitions. An extra key, derived from the first, prevents that reuse.
     """
     left, right = (side.withColumn("_derived", F.hash(keys[0])) for side in (rows, aggregated))
-    return left.join(right, [*keys, "_derived"], how).drop("_derived")
+    return left.join(right, [*keys, "_derived"]).drop("_derived")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

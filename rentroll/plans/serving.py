@@ -7,27 +7,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.cleaning.dimensions import PROPERTY_ATTRIBUTES
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.finance.decisions import REVIEW_ACTIONS
-from rentroll.functions.columns import look_up
-from rentroll.leasing.actions import LEASING_ACTIONS
-from rentroll.ledger.controls import CONTROL_PURPOSES
 from rentroll.operators.combine import stack
 from rentroll.operators.selection import Selection
 from rentroll.plans.builds import LAYER_OF, publish_tables
+from rentroll.plans.context import with_context
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
 from rentroll.sources.extracts import require_columns
 from rentroll.sources.warehouse import Warehouse
 
-# The marts whose views spell a code out in words: the new column, the code's column and the wording.
-_WORDING = {
-    "financial_review_queue": ("recommended_action", "action_signal", REVIEW_ACTIONS),
-    "financial_controls": ("check_detail", "check_id", CONTROL_PURPOSES),
-    "leasing_action_queue": ("recommended_action", "action_type", LEASING_ACTIONS),
-}
-
 _STATEMENT_COLUMNS = (
     "property_id",
     "property_name",
@@ -41,14 +30,14 @@ _STATEMENT_COLUMNS = (
 def register_views(warehouse: Warehouse) -> list[str]:
     """Offer each published mart as a temporary view under its name, and return the names.
 
-    A view adds the context that the stored table leaves out: the wording of its codes and, once a full
-    build has published the dimensions, its property's name, market and class and the as-of date.
+    Beside each view, `<name>_detail` joins in the context that the stored table leaves out.
     """
     published = [name for layer, name in warehouse.published() if LAYER_OF.get(name) == layer]
     stored = run_concurrently(warehouse.spark, lambda name: warehouse.table(LAYER_OF[name], name).read(), published)
     tables = dict(zip(published, stored, strict=True))
-    for name in published:
-        _with_context(name, tables).createOrReplaceTempView(name)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+        with_context(name, tables).createOrReplaceTempView(f"{name}_detail")
     return published
 
 
@@ -93,18 +82,3 @@ def published_mart_query(
         )
         for name, selection in requests.items()
     )
-
-
-def _with_context(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows = tables[name]
-    if name in _WORDING:
-        column, code, wording = _WORDING[name]
-        rows = rows.withColumn(column, look_up(code, wording))
-    missing = [attribute for attribute in PROPERTY_ATTRIBUTES if attribute not in rows.columns]
-    if missing and "property_id" in rows.columns and "property_dim" in tables:
-        properties = tables["property_dim"].select("property_id", *missing)
-        rows = rows.join(properties, "property_id", "left").select(*rows.columns, *missing)
-    if "calendar_days" in tables:
-        as_of = tables["calendar_days"].where("is_analytics_cutoff").select("date_key")
-        rows = rows.withColumn("analytics_as_of_date", as_of.scalar())
-    return rows

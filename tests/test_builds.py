@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentroll import Selection, Warehouse, cli, plain_sql
 from rentroll.maintenance import vendors
+from rentroll.operators.combine import count_rows
 from rentroll.plans import builds, comparisons, serving
 from rentroll.sources.extracts import MissingColumnsError
 from tests.comparison import assert_matches_definition, assert_same_rows, by_key, rows_of
@@ -43,9 +44,22 @@ def test_failing_tests_are_recorded_and_do_not_stop_a_build(build, sample_dir):
         assert warehouse.read(name).where("NOT passed").count() > 0
 
 
+@pytest.fixture(scope="module")
+def views(build):
+    return serving.register_views(build[0])
+
+
+def test_detail_views_add_context_but_no_rows(spark, build, views):
+    sizes = count_rows({name: spark.table(f"{name}_detail") for name in views})
+    assert by_key(sizes, "table_name", "row_count") == {name: size for name, (_, size) in build[1].items()}
+    review = spark.table("financial_review_queue_detail").first()
+    assert review.noi - review.budget_noi == review.noi_favorable_variance
+    assert review.analytics_as_of_date == date(2026, 6, 30)
+
+
+@pytest.mark.usefixtures("views")
 def test_sql_over_marts_binds_values_and_only_reads(spark, build):
-    assert len(serving.register_views(build[0])) == 43
-    query = "SELECT market_id, recommended_action FROM leasing_action_queue WHERE priority_tier = :tier;"
+    query = "SELECT market_id, recommended_action FROM leasing_action_queue_detail WHERE priority_tier = :tier;"
     assert serving.query_marts(spark, query, {"tier": "high"}).where("recommended_action IS NOT NULL").count() > 0
     assert serving.query_marts(spark, query, {"tier": "high' OR 'a' = 'a"}).count() == 0
     with pytest.raises(MissingColumnsError, match="noi"):
