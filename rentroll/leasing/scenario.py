@@ -59,7 +59,7 @@ def occupancy_scenario(
 
 
 def _committed_units(leases: DataFrame, month_ends: Column, clock: Clock) -> DataFrame:
-    """The distinct units under a signed lease, by contract dates alone."""
+    """The distinct units under a signed lease, by lease dates alone."""
     return (
         leases.where((F.col("signed_date") <= clock.as_of) & (F.col("lease_end_date") > clock.as_of))
         .withColumn("month_end_date", F.explode(month_ends))
