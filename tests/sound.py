@@ -8,6 +8,10 @@ from tests.extracts import rows
 def sound_portfolio() -> dict[str, list[dict]]:
     """Each property has one let unit, one paid month of rent and one finished repair."""
     tables = defaultdict(list, service_vendors=[{"vendor_id": "V1"}])
+    tables["rent_benchmarks"] = rows(
+        "market_id county_name state_code benchmark_label source_url",
+        ("north", "North County", "nn", "Fair market rent", "https://example.org/rents"),
+    )
     for n in (1, 2, 3):
         rent = 1000 * n
         ids = {

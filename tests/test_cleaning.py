@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from rentroll import Warehouse
 from rentroll.cleaning import queries
+from rentroll.leasing.queries import rent_benchmark_comparison
 from tests.comparison import by_key, rows_of
 from tests.extracts import REGISTERS, rows, write_extracts
 
@@ -106,6 +109,12 @@ def test_a_delivered_benchmark_extract_is_cleaned_and_keyed(portfolio_of):
     assert by_key(portfolio.rent_benchmark_dim, "benchmark_key", "fmr_amount") == {"NORTH|2026|2": 1400}
 
 
+def test_benchmarks_with_a_repeated_key_are_not_published(spark, tmp_path):
+    source_dir = write_extracts(tmp_path, rent_benchmarks=rows("market_id", ("north",), ("NORTH",)))
+    with pytest.raises(ValueError, match="repeat a market"):
+        rent_benchmark_comparison(spark, source_dir)
+
+
 def test_calendar(portfolio_of):
     calendar = portfolio_of().calendar_days
     days = by_key(calendar, *calendar.columns)
