@@ -18,13 +18,18 @@ def _write_to_scratch(_name: str, rows: DataFrame) -> DataFrame:
 
 
 class LazyTables:
-    """Base of a set of `@table` attributes. A table is only a plan until it is shared."""
+    """Base of a set of `@table` attributes. A table is only a plan until it is shared.
+
+    A table whose write has failed is not written again for each table that needs it; they all fail
+    with it. To try again, start from a new instance.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._tables: dict[str, DataFrame] = {}
         self._writers: dict[str, Writer] = {}
         self._written: set[str] = set()
+        self._failures: dict[str, Exception] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -46,13 +51,22 @@ class LazyTables:
 
     def _resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:
+            if name in self._failures:
+                raise self._failures[name]
             if name not in self._tables:
                 self._tables[name] = define()
             if name in self._writers and name not in self._written:
-                self._tables[name] = self._writers[name](name, self._tables[name])
-                self._written.add(name)
+                self._write(name)
             return self._tables[name]
 
+    def _write(self, name: str) -> None:
+        try:
+            self._tables[name] = self._writers[name](name, self._tables[name])
+        except Exception as error:
+            self._failures[name] = error
+            raise
+        self._written.add(name)
+
 
 def table(define: Callable[..., DataFrame]) -> property:
     """Declare a method of a `LazyTables` subclass as one of its tables."""

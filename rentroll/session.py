@@ -1,7 +1,7 @@
 """Session settings that the jobs count on, and running independent jobs side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,7 +29,15 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one Spark job per item at once, so that small tables do not leave the cluster idle."""
+    """Submit one Spark job per item at once, so that small tables do not leave the cluster idle.
+
+    The first failure is raised once the running jobs have ended; jobs that are still queued never start.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]
