@@ -9,7 +9,7 @@ from rentroll import Portfolio, Warehouse
 from rentroll.models.late_rent import late_rent_features, late_rent_risk_model, rent_outcomes
 from rentroll.models.renewal import renewal_likelihood_model
 from rentroll.models.repair_cost import repair_cost_model
-from tests.comparison import assert_same_rows, by_key, rows_of
+from tests.comparison import assert_matches_definition, assert_same_rows, by_key, rows_of
 from tests.extracts import REGISTERS, rows, write_extracts
 from tests.messy import messy_portfolio
 
@@ -21,16 +21,14 @@ def area_under_roc(scored: list[tuple[bool, float]]) -> float:
 
 
 @pytest.mark.parametrize(
-    ("model", "outcome", "probability", "required"),
-    [
-        (renewal_likelihood_model, "is_renewal", "renewal_probability", 0.6),
-        (late_rent_risk_model, "is_late", "late_probability", 0.65),
-    ],
+    ("model", "subjects", "required"),
+    [(renewal_likelihood_model, "leases_to_score", 0.6), (late_rent_risk_model, "charges_to_score", 0.65)],
 )
-def test_classifiers_rank_the_holdout_and_report_how_well(
-    spark, sample_dir, tmp_path, model, outcome, probability, required
-):
-    scored = rows_of(model(spark, sample_dir, str(tmp_path)), outcome, probability)
+def test_classifiers_rank_the_holdout_and_report_how_well(spark, sample_dir, tmp_path, model, subjects, required):
+    scores = model(spark, sample_dir, str(tmp_path))
+    outcome, probability = scores.columns[-2:]
+    assert_matches_definition(scores.drop(probability), subjects, sample_dir)
+    scored = rows_of(scores, outcome, probability)
     assert all(0 <= score <= 1 for _, score in scored)
     assert area_under_roc(scored) >= required
     quality = Warehouse(spark, str(tmp_path)).read(model.__name__.replace("_model", "_quality"))
@@ -38,7 +36,9 @@ def test_classifiers_rank_the_holdout_and_report_how_well(
 
 
 def test_repair_costs_are_closer_than_the_median(spark, sample_dir, tmp_path):
-    scores = repair_cost_model(spark, sample_dir, str(tmp_path)).collect()
+    result = repair_cost_model(spark, sample_dir, str(tmp_path))
+    assert_matches_definition(result.drop("expected_cost", "excess_cost"), "orders_to_score", sample_dir)
+    scores = result.collect()
     assert all(row.expected_cost >= 0 and math.isfinite(row.expected_cost) for row in scores)
     training = Portfolio.from_folder(spark, sample_dir).work_order_facts.where("year(opened_at) < 2026")
     median = training.agg(F.median("total_cost")).first()[0]
