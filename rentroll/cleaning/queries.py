@@ -1,10 +1,12 @@
 """The cleaning jobs, each run over a folder of extracts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.cleaning import quarantine
+from rentroll.cleaning.facts import EXCLUDED_JOURNALS
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.warehouse import QUALITY, Warehouse
@@ -55,9 +57,9 @@ def allocation_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return Portfolio.from_folder(spark, source_dir).allocation_facts
 
 
-def gl_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+def gl_facts(spark: SparkSession, source_dir: str, excluded_journals: Sequence[str] = EXCLUDED_JOURNALS) -> DataFrame:
     """The valid ledger lines outside voided journals."""
-    return Portfolio.from_folder(spark, source_dir).gl_facts
+    return Portfolio.from_folder(spark, source_dir, excluded_journals=excluded_journals).gl_facts
 
 
 def budget_facts(spark: SparkSession, source_dir: str) -> DataFrame:

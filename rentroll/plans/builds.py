@@ -2,6 +2,7 @@
 
 Each table is written once, and the tables after it read the written copy. Nothing becomes visible
 until every table of the job is written. Without a target folder, a job writes to scratch space.
+A job's `options` are those of `Portfolio`: the excluded journals and the service-level policy.
 """
 
 import logging
@@ -116,10 +117,10 @@ def publish_tables(
 
 
 def warehouse_full_build(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF, **options
 ) -> DataFrame:
     """Rebuild and publish every table; returns their sizes. Test results are recorded but do not stop it."""
-    portfolio, warehouse = Portfolio.from_folder(spark, source_dir, as_of), Warehouse(spark, target_dir)
+    portfolio, warehouse = Portfolio.from_folder(spark, source_dir, as_of, **options), Warehouse(spark, target_dir)
 
     def record(name: str) -> Draft:
         return warehouse.table(QUALITY, name).draft(_RECORDED_TESTS[name](portfolio))
@@ -132,14 +133,14 @@ def warehouse_full_build(
 
 
 def full_release_test_suite(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF, **options
 ) -> DataFrame:
     """Build every table, run every data test on every layer, and publish the build only if all of them pass.
 
     The results are recorded and returned either way. While `release_blocked` is true, readers keep
     seeing the previous release.
     """
-    portfolio, warehouse = Portfolio.from_folder(spark, source_dir, as_of), Warehouse(spark, target_dir)
+    portfolio, warehouse = Portfolio.from_folder(spark, source_dir, as_of, **options), Warehouse(spark, target_dir)
     drafts = draft_tables(portfolio, warehouse, LAYER_OF, _WORKING_TABLES)
     results = gates.release_results(portfolio)
     failures = results.where("NOT passed").count()
@@ -152,10 +153,10 @@ def full_release_test_suite(
 
 
 def financial_product_refresh(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF, **options
 ) -> DataFrame:
     """Publish the reconciliations and the financial marts; returns their headline figures."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of, **options)
     published = (*_RECONCILIATIONS, *LAYERS["financial"])
     publish_tables(portfolio, Warehouse(spark, target_dir), published, working=["charge_balances"])
     return financial_headlines(
@@ -164,10 +165,10 @@ def financial_product_refresh(
 
 
 def leasing_product_refresh(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF, **options
 ) -> DataFrame:
     """Publish the leasing marts; returns occupancy and the revenue at risk."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of, **options)
     working = ("charge_balances", "occupancy_spans")
     publish_tables(portfolio, Warehouse(spark, target_dir), LAYERS["leasing"], working)
     return leasing_summary(
@@ -180,10 +181,10 @@ def leasing_product_refresh(
 
 
 def maintenance_product_refresh(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF, **options
 ) -> DataFrame:
     """Publish the service-level policy and the maintenance marts; returns their headline figures."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of, **options)
     working = ("status_event_facts", "property_months")
     publish_tables(portfolio, Warehouse(spark, target_dir), LAYERS["operations"], working)
     return operations_summary(portfolio.maintenance_monthly, portfolio.maintenance_action_queue)

@@ -1,9 +1,11 @@
 """Live monthly actuals from arriving ledger lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.cleaning.facts import gl_facts
+from rentroll.cleaning.facts import EXCLUDED_JOURNALS, gl_facts
 from rentroll.finance.statements import PROPERTY_MONTH, operating_lines, total_of_type
 from rentroll.functions.numbers import money
 from rentroll.sources.scratch import materialize
@@ -11,13 +13,17 @@ from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob
 
 
 def stream_ledger_actuals(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    excluded_journals: Sequence[str] = EXCLUDED_JOURNALS,
 ) -> DataFrame:
     """Keep revenue, expense and NOI per property and month current; a late line updates its own month."""
     job = StreamJob("ledger_actuals", spark, source_dir, target_dir, max_batch_bytes)
     revenue, expense = total_of_type("actual_amount", "revenue"), total_of_type("actual_amount", "expense")
     totals = (
-        operating_lines(gl_facts(job.valid("gl_entries")))
+        operating_lines(gl_facts(job.valid("gl_entries"), excluded_journals))
         .groupBy(PROPERTY_MONTH)
         .agg(
             F.count("*").alias("line_count"),

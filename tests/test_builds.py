@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentroll import Selection, Warehouse, cli, plain_sql
 from rentroll.maintenance import vendors
+from rentroll.maintenance.service_levels import ServiceLevel
 from rentroll.operators.combine import count_rows
 from rentroll.plans import builds, comparisons, serving
 from rentroll.sources.extracts import MissingColumnsError
@@ -100,6 +101,12 @@ def test_another_as_of_date_moves_every_boundary(spark, messy_dir, tmp_path):
     assert headlines.unmitigated_monthly_rent + headlines.delinquent_balance == exposure
 
 
+def test_a_build_can_be_given_its_own_policy(spark, tmp_path):
+    source_dir = write_extracts(tmp_path, **REGISTERS, work_orders=[{"priority": "routine", "status": "open"}])
+    policy = [ServiceLevel("ours", "routine", 24, 240, date(2026, 1, 1))]
+    assert builds.maintenance_product_refresh(spark, source_dir, policy=policy).first().open_order_count == 1
+
+
 def test_rebuilds_are_identical(spark, messy_dir):
     results = comparisons.rebuild_repeatability_check(spark, messy_dir, tolerance=0).collect()
     assert len({row[:2] for row in results}) == 6

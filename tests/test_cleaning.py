@@ -78,6 +78,12 @@ def test_charges_and_their_allocations(portfolio_of):
     assert rows_of(portfolio.allocation_facts, "payment_id", "charge_id", "lease_id") == [("own", "copied", "L1")]
 
 
+@pytest.mark.parametrize(("excluded", "kept"), [([], ["J1", "JR-VOID-1"]), (["J1"], ["JR-VOID-1"])])
+def test_the_excluded_journals_can_be_chosen(spark, tmp_path, excluded, kept):
+    source_dir = write_extracts(tmp_path, gl_entries=rows("journal_id", ("J1",), ("JR-VOID-1",), (None,)))
+    assert [journal for (journal,) in rows_of(queries.gl_facts(spark, source_dir, excluded), "journal_id")] == kept
+
+
 def test_quarantine_keeps_each_rejected_row_with_its_reason(spark, tmp_path):
     source_dir = write_extracts(
         tmp_path / "extracts",
