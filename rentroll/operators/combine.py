@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Lookups hold some tens of bytes per entry, so this many stay within about 50 MB.
+BROADCAST_ENTRIES = 500_000
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
@@ -35,14 +38,25 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
 
-def join_aggregated(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str]) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, entries_per_row: Column | None = None) -> DataFrame:
+    """Mark a narrow lookup for broadcast if it is counted to be small. A larger one is joined by shuffle."""
+    entries = lookup.count() if entries_per_row is None else lookup.agg(F.sum(entries_per_row)).first()[0] or 0
+    return F.broadcast(lookup) if entries <= BROADCAST_ENTRIES else lookup
+
+
+def rows_with_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of a batch's keys. It is not shuffled unless the batch is large too."""
+    return history.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi").select(history.columns)
+
+
+def join_aggregated(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to a table that was just grouped by the same keys.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, but Spark
     would reuse the grouping's partitions. An extra key, derived from the first, prevents that reuse.
     """
     left, right = (side.withColumn("_derived", F.hash(keys[0])) for side in (rows, aggregated))
-    return left.join(right, [*keys, "_derived"]).drop("_derived")
+    return left.join(right, [*keys, "_derived"], how).drop("_derived")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
