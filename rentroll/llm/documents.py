@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups hold some tens of bytes per entry, so this many stay within about 50 MB.
-BROADCAST_ENTRIES = 500_000
-
 
 def digest(text: Column) -> Column:
     """128 bits that stand for a text; null for null."""
@@ -34,12 +31,3 @@ def unboxed(rows: DataFrame, text: Column | None = None, **added: Column) -> Dat
     for name, value in added.items():
         document = document.withField(name, value)
     return rows.select(document.alias("document")).select("document.*")
-
-
-def broadcast_if_small(lookup: DataFrame, entries_per_row: Column | None = None) -> DataFrame:
-    """Mark a stored lookup for broadcast if it is counted to be small, which saves shuffling the texts.
-
-    A larger one is returned as it is, and joins by shuffle to the same result.
-    """
-    entries = lookup.count() if entries_per_row is None else lookup.agg(F.sum(entries_per_row)).first()[0] or 0
-    return F.broadcast(lookup) if entries <= BROADCAST_ENTRIES else lookup

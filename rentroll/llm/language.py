@@ -10,8 +10,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentroll.llm.documents import boxed, broadcast_if_small, unboxed
+from rentroll.llm.documents import boxed, unboxed
 from rentroll.llm.words import slices
+from rentroll.operators.combine import broadcast_if_small
 from rentroll.sources.scratch import materialize
 
 UNDETERMINED = "und"

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentroll.llm.documents import boxed, broadcast_if_small, unboxed
+from rentroll.llm.documents import boxed, unboxed
+from rentroll.operators.combine import broadcast_if_small
 from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 

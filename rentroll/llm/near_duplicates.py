@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from rentroll.llm.bag_minhash import band_keys, paired_similarity, shingle_bags, signatures, similar_pairs
 from rentroll.llm.components import connected_components, local_roots
-from rentroll.llm.documents import boxed, broadcast_if_small, digest, unboxed
+from rentroll.llm.documents import boxed, digest, unboxed
 from rentroll.llm.words import slices
+from rentroll.operators.combine import broadcast_if_small
 from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentroll.llm.documents import boxed, row_key, unboxed
 from rentroll.llm.pii_detection import MENTION, REPLACEABLE, entity_mentions
 from rentroll.llm.pii_surrogates import STRICT_ATTEMPTS, with_surrogate, written_like
+from rentroll.operators.combine import join_aggregated
 from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     replacement = F.struct("surface", written_like(F.col("surface"), F.col("kind"), F.col("surrogate")))
     per_text = mentions.join(surrogates, _ENTITY).select("key", replacement.alias("replacement")).groupBy("key")
     replacements = per_text.agg(F.map_from_entries(F.collect_list("replacement")).alias("replacements"))
-    rows = personal.join(replacements, "key").withColumn(
+    rows = join_aggregated(personal, replacements, ["key"]).withColumn(
         "surfaces", F.regexp_extract_all("document.text", F.lit(REPLACEABLE), 0)
     )
     pieces = F.zip_with(

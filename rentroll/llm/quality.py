@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.llm.documents import broadcast_if_small
 from rentroll.llm.words import STEP, Words, hash_strings, slices, split_words
+from rentroll.operators.combine import broadcast_if_small
 from rentroll.sources.scratch import materialize
 
 FEATURES = 1 << 20

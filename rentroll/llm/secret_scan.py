@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentroll.llm.documents import boxed, broadcast_if_small, digest, row_key, unboxed
+from rentroll.llm.documents import boxed, digest, row_key, unboxed
+from rentroll.operators.combine import broadcast_if_small, join_aggregated
 from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 
@@ -69,7 +70,7 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     fields = ["start", "rule", "end", "kind", "value_start", "value_end", "repositories", "owners", "verdict"]
     in_order = F.transform(F.array_sort(F.collect_list(F.struct(*fields))), lambda found: found.dropFields("rule"))
     per_text = _findings(scanned, ownership).groupBy("key").agg(in_order.alias("findings"))
-    every_row = scanned.select("key", "doc_id").join(per_text, "key", "left")
+    every_row = join_aggregated(scanned.select("key", "doc_id"), per_text, ["key"], "left")
     return every_row.select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
@@ -157,4 +158,5 @@ def _findings(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     owners = F.col("owners")
     copied = (owners >= ownership.example_owners) & (F.col("repositories") >= ownership.example_repositories)
     verdict = F.when(copied, EXAMPLE).when(F.col("looks_random") & (owners <= 1), LIVE).otherwise(DOUBTFUL)
-    return reported.join(spread, "value_hash").withColumns({**bounds, "value_end": value_end, "verdict": verdict})
+    counted = join_aggregated(reported, spread, ["value_hash"])
+    return counted.withColumns({**bounds, "value_end": value_end, "verdict": verdict})
