@@ -81,9 +81,10 @@ def _classes(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
     found_in_tiles = materialize(_check_in_tiles(checked, texts, settings))
     roots = connected_components(checked.where("linked").select("node", "pivot").union(found_in_tiles))
 
-    classes = distinct.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("cluster_id"))
-    rows = signed.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats"))
-    return rows.join(classes, "digest", "left").withColumn("kept", F.col("cluster_id").eqNullSafe(F.col("doc_id")))
+    classes = distinct.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+    rows = signed.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats")).join(classes, "digest", "left")
+    cluster = F.coalesce("root", "doc_id")
+    return rows.withColumns({"cluster_id": cluster, "kept": cluster.eqNullSafe(F.col("doc_id"))})
 
 
 def _sign(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
