@@ -24,6 +24,9 @@ from rentroll.sources.scratch import materialize
 FEATURES = 1 << 20
 TOXIC, JUNK, GOOD = 0, 1, 2
 _REPETITION_STEPS = np.array([0.2, 0.4, 0.6, 0.8])
+# A correlation within this many standard errors of zero earns no weight.
+_CHANCE = 3
+_SPREAD_PER_CORRELATION = 10
 _MAX_STEPS = 200
 
 
@@ -175,12 +178,15 @@ def _repetition(words: Words) -> np.ndarray:
 
 
 def _leeway(features: Features, levels: np.ndarray) -> np.ndarray:
-    """Each weight's prior spread: how far its feature's correlation with the grade exceeds three standard errors."""
-    standardized = (levels - levels.mean()) / levels.std()
+    """Each weight's prior spread: how far its feature's correlation with reaching some grade exceeds chance."""
     holders = np.bincount(features.slots, minlength=FEATURES)
-    sums = np.bincount(features.slots, standardized[features.owners], FEATURES)
-    standard_errors = np.abs(sums) / np.sqrt(holders * (1 - holders / len(levels)) + 1)
-    return 10 * np.maximum(standard_errors - 3, 0) / np.sqrt(len(levels))
+    strongest = np.zeros(FEATURES)
+    for level in range(1, levels.max() + 1):
+        reached = levels >= level
+        excess = np.bincount(features.slots[reached[features.owners]], minlength=FEATURES) - holders * reached.mean()
+        strongest = np.maximum(strongest, np.abs(excess) / reached.std())
+    standard_errors = strongest / np.sqrt(holders * (1 - holders / len(levels)) + 1)
+    return _SPREAD_PER_CORRELATION * np.maximum(standard_errors - _CHANCE, 0) / np.sqrt(len(levels))
 
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
