@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentroll.operators.combine import join_aggregated
 from rentroll.sources.scratch import materialize
 
 
@@ -38,14 +39,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its smaller end, to that end's smallest neighbor."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return join_aggregated(edges, smallest, ["root"], "left").selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbors to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    with_smallest = join_aggregated(edges, smallest, ["node"])
+    return with_smallest.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

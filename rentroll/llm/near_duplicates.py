@@ -22,7 +22,7 @@ from rentroll.llm.bag_minhash import band_keys, paired_similarity, shingle_bags,
 from rentroll.llm.components import connected_components, local_roots
 from rentroll.llm.documents import boxed, digest, unboxed
 from rentroll.llm.words import slices
-from rentroll.operators.combine import broadcast_if_small
+from rentroll.operators.combine import broadcast_if_small, join_aggregated
 from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 
@@ -114,7 +114,7 @@ def _pivots(members: DataFrame) -> DataFrame:
     collisions = members.groupBy("node").agg(F.sum("members").alias("collisions"))
     central = F.max_by("node", F.struct("collisions", F.bitwise_not("node")))
     pivots = members.join(collisions, "node").groupBy("bucket").agg(central.alias("pivot"))
-    return members.join(pivots, "bucket").where("node != pivot").select("pivot", "node").distinct()
+    return join_aggregated(members, pivots, ["bucket"]).where("node != pivot").select("pivot", "node").distinct()
 
 
 def _check_against_pivots(pairs: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -149,7 +149,7 @@ def _check_in_tiles(checked: DataFrame, texts: DataFrame, settings: MinHashSetti
         F.ceil(F.sum(F.when(F.col("linked"), load).otherwise(0))).alias("passed_blocks"),
         F.count("*").alias("members"),
     )
-    unsettled = checked.join(groups.where("failed_blocks > 0 AND members > 1"), "pivot")
+    unsettled = join_aggregated(checked, groups.where("failed_blocks > 0 AND members > 1"), ["pivot"])
     # Blocks of failed members are numbered first. Members that passed are already joined, so they meet only those.
     block = "if(linked, failed_blocks + pmod(xxhash64(node), passed_blocks), pmod(xxhash64(node), failed_blocks))"
     partners = "sequence(0, failed_blocks - 1 + if(linked, 0, passed_blocks))"
