@@ -106,7 +106,7 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The members of each bucket that has more than one, with their number."""
     entries = distinct.where("node IS NOT NULL").select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return entries.join(broadcast_if_small(materialize(sizes)), "bucket")
+    return entries.join(materialize(sizes), "bucket")
 
 
 def _pivots(members: DataFrame) -> DataFrame:
