@@ -6,9 +6,9 @@ wanted recall. Each query then travels to that many leaves, and is scored exactl
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.llm.kmeans_tree import KMeansTree, grow_tree
-from rentroll.llm.vectors import as_directions, as_lists, as_matrix, has_direction
+from rentroll.llm.vectors import as_directions, as_matrix, has_direction
 from rentroll.sources.scratch import materialize
 
 _SCORED = "query_id long, vec_id long, score double, leaf int"
@@ -78,9 +78,11 @@ def calibrate(
         turns += [turn_of[leaf] for leaf in true_leaves.get(query_id, [])]
 
     visits, turns = 1, np.array(turns or [0])
-    while (recall := np.mean(turns < visits)) - 2 * math.sqrt(recall * (1 - recall) / len(turns)) < min(target_recall, 1):
+    while True:
+        recall = float(np.mean(turns < visits))
+        if recall - 2 * math.sqrt(recall * (1 - recall) / len(turns)) >= min(target_recall, 1):
+            return Calibration(min(visits, tree.count_leaves()), recall)
         visits = math.ceil(visits * _WIDENING)
-    return Calibration(min(visits, tree.count_leaves()), float(recall))
 
 
 def search(index: TreeIndex, queries: DataFrame, k: int, leaf_visits: int, tile_rows: int = 2048) -> DataFrame:
@@ -89,21 +91,30 @@ def search(index: TreeIndex, queries: DataFrame, k: int, leaf_visits: int, tile_
     Queries are rows of `vec_id` and `embedding` under the rules of `build_index`, no longer than the
     indexed vectors. A query never matches its own id, and ties go to the smaller id. Repeated rows count
     once, and different queries under one id share a list. Without queries or vectors the result is empty.
-    A full or popular leaf is cut into tiles of about `tile_rows` vectors by as many queries.
+
+    A query goes on beyond `leaf_visits` while it has met too few vectors to fill its list. A full or
+    popular leaf is cut into tiles of about `tile_rows` vectors by as many queries.
     """
     tree, width = index.tree, index.tree.centers.shape[1]
-    leaf_visits = min(leaf_visits, tree.count_leaves())
+    # The tree has fewer leaves than its sample has vectors, which bounds all that is kept per leaf.
+    ids_in = Counter(dict(index.vectors.groupBy("leaf").agg(F.count_distinct("vec_id")).collect()))
+
+    def leaves_to_visit(point: np.ndarray) -> Iterator[int]:
+        met = 0
+        for turn, leaf in enumerate(tree.best_bins(point)):
+            if turn >= leaf_visits and met > k:
+                return
+            met += ids_in[leaf]
+            yield leaf
 
     @F.arrow_udf("array<int>")
     def route(batch: pa.Array) -> pa.Array:
-        leaves = [list(islice(tree.best_bins(point), leaf_visits)) for point in as_directions(batch, width)]
-        return as_lists(np.array(leaves, np.int32).reshape(len(batch), leaf_visits))
+        return pa.array([list(leaves_to_visit(point)) for point in as_directions(batch, width)], pa.list_(pa.int32()))
 
     routed = materialize(_usable(queries).where(F.size("embedding") <= width).withColumn("leaf", route("embedding")))
     visitors = routed.withColumn("leaf", F.explode("leaf"))
     parts = F.ceil(F.count("*") / tile_rows)
     shapes = index.vectors.groupBy("leaf").agg(parts.alias("rows"))
-    # One row per leaf, and the tree has fewer leaves than its sample has vectors.
     shapes = F.broadcast(materialize(shapes.join(visitors.groupBy("leaf").agg(parts.alias("columns")), "leaf")))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -140,7 +151,8 @@ def _top(scored: DataFrame, k: int) -> DataFrame:
 
 def _best_matches(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int, width: int) -> pa.RecordBatch:
     """Each query's best `k` among the vectors. Equal vectors get equal scores, in whichever task they lie."""
-    query_ids, vec_ids, leaves = (column.to_numpy() for column in (queries["vec_id"], vectors["vec_id"], vectors["leaf"]))
+    query_ids = queries["vec_id"].to_numpy()
+    vec_ids, leaves = vectors["vec_id"].to_numpy(), vectors["leaf"].to_numpy()
     asked, held = as_matrix(queries["embedding"], width), as_matrix(vectors["embedding"], width)
     asked_norms, held_norms = np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1)
     rough = (asked / asked_norms[:, None]) @ (held / held_norms[:, None]).T
