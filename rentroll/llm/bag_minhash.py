@@ -68,7 +68,7 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     earliest = np.full((bags.texts, size), _NEVER)
     running, clocks, drawn = np.arange(len(entry)), np.zeros(len(entry), np.int64), 0
     while len(running):
-        draws = int(np.clip(_POINTS_PER_PASS // len(running), 1, size))
+        draws = int(np.clip(max(_POINTS_PER_PASS, earliest.size // 4) // len(running), 1, size))
         bits = scramble(np.arange(drawn, drawn + draws, dtype=np.uint64)[:, None] * STEP + seeds[running])
         uniform = ((bits >> np.uint64(24)).view(np.int64) + 0.5) / (1 << 40)
         times = (np.log(uniform) * (-_TICKS / leaves[running])).astype(np.int64)
