@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.components import connected_components, local_roots
@@ -107,7 +107,7 @@ def grid_order(points: DataFrame, axes: np.ndarray, epsilon: float, block_rows:
 def close_blocks(sequence: DataFrame, dimensions: int, epsilon: float, last_block: int) -> DataFrame:
     """The pairs of blocks (`scope`, `first`, `second`) that the recursion over intervals cannot prove distant."""
 
-    def bounding_box(low: str, high: str) -> list:
+    def bounding_box(low: str, high: str) -> list[Column]:
         return [
             F.array(*(extreme(F.col(corner)[axis]) for axis in range(dimensions))).alias(name)
             for name, corner, extreme in (("low", low, F.min), ("high", high, F.max))
@@ -121,7 +121,8 @@ def close_blocks(sequence: DataFrame, dimensions: int, epsilon: float, last_bloc
     pairs = blocks.selectExpr("scope", "0L AS first", "0L AS second").distinct()
     for shift in reversed(range(0, max(last_block.bit_length(), 1), _FAN_OUT_BITS)):
         boxes = blocks.groupBy("scope", F.shiftright("block", shift).alias("id")).agg(*bounding_box("low", "high"))
-        parts = boxes.groupBy("scope", F.shiftright("id", _FAN_OUT_BITS)).agg(F.collect_list(F.struct("id", "low", "high")))
+        part_boxes = F.collect_list(F.struct("id", "low", "high"))
+        parts = boxes.groupBy("scope", F.shiftright("id", _FAN_OUT_BITS)).agg(part_boxes)
         for side, part in (("first", "a"), ("second", "b")):
             pairs = pairs.join(parts.toDF("scope", side, part), ["scope", side])
         pairs = pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
@@ -155,9 +156,11 @@ def _join_tiles(sequence: DataFrame, tiles: DataFrame, threshold: float, epsilon
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("position")
-        vectors, copies, blocks = as_matrix(tile["embedding"], width), tile["copies"].to_numpy(), tile["block"].to_numpy()
+        copies, blocks = tile["copies"].to_numpy(), tile["block"].to_numpy()
+        ids, nodes = np.unique(tile["node"].to_numpy(), return_inverse=True)
+        vectors = as_matrix(tile["embedding"], width)
+        norms = np.linalg.norm(vectors, axis=1)
         projected = tile["projected"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        norms, (ids, nodes) = np.linalg.norm(vectors, axis=1), np.unique(tile["node"].to_numpy(), return_inverse=True)
         first = range(np.searchsorted(blocks, blocks[0], "right"))
         second = range(np.searchsorted(blocks, blocks[-1]), len(tile))
 

@@ -62,11 +62,10 @@ def licenses_in(text: Column, templates: Sequence[Template] = TEMPLATES, thresho
             bigrams = word_bigrams(texts[part])
             sifted = np.flatnonzero(sieve[_sieve_slots(bigrams.hashes)])
             distinct, codes = np.unique(bigrams.hashes[sifted], return_inverse=True)
-            passages = [
-                passage
-                for number, (hashes, counts) in enumerate(wanted)
-                for passage in _passages(bigrams, sifted[np.isin(distinct, hashes)[codes]], number, hashes, counts, threshold)
-            ]
+            passages = []
+            for number, (hashes, counts) in enumerate(wanted):
+                hits = sifted[np.isin(distinct, hashes)[codes]]
+                passages += _passages(bigrams, hits, number, hashes, counts, threshold)
             for passage in _without_overlaps(passages, len(bigrams.hashes)):
                 owner, template = bigrams.owners[passage.start], templates[passage.template]
                 word, words = passage.start - np.searchsorted(bigrams.owners, owner), passage.stop - passage.start + 1

@@ -46,9 +46,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda earlier, ids: F.concat(earlier, ids))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
-    return sequences.select(
-        "sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
-    )
+    described = sequences.select("sequence_id", joined, "parts.doc_id", "parts.length")
+    return described.toDF("sequence_id", "ids", "doc_ids", "lengths")
 
 
 def _slots(runs: list[Run], histogram: Mapping[int, int]) -> pa.Table:

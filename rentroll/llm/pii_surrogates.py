@@ -17,7 +17,7 @@ def with_surrogate(attempts: DataFrame, secret: str) -> DataFrame:
     """Add `surrogate`, a value of the entity's kind that cannot be worked out without the secret."""
     inner = F.sha2(F.concat_ws("|", F.lit(secret), "kind", "value", F.col("attempt").cast("string")), 256)
     seeded = attempts.withColumn("seed", F.sha2(F.concat(F.lit(secret), inner), 256))
-    makers = {"email": _email, "ip": _ip, "card": _card, "ssn": _ssn, "phone": _phone, "given": _given, "family": _family}
+    makers = dict(email=_email, ip=_ip, card=_card, ssn=_ssn, phone=_phone, given=_given, family=_family)
     surrogate = F.coalesce(*(F.when(F.col("kind") == kind, make(F.col("value"))) for kind, make in makers.items()))
     return seeded.withColumn("surrogate", surrogate).drop("seed")
 
@@ -45,7 +45,7 @@ def written_like(surface: Column, kind: Column, surrogate: Column) -> Column:
 
 
 def _email(value: Column) -> Column:
-    """Swap digits for digits, and vowels and consonants for their like in the same script; keep the top-level domain."""
+    """Swap digits, vowels and consonants for their like in the same script; keep the top-level domain."""
 
     def swap(character: Column, index: Column) -> Column:
         is_vowel = F.contains(F.lit("".join(VOWELS.values())), character)
@@ -73,13 +73,15 @@ def _card(value: Column) -> Column:
     def luhn_term(digit: Column, index: Column) -> Column:
         return F.when(index % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), luhn_term), F.lit(0), lambda so_far, term: so_far + term)
+    terms = F.transform(F.split(F.reverse(body), ""), luhn_term)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
 def _ssn(value: Column) -> Column:
     """Area, group and serial within the ranges that are issued."""
-    return F.format_string("%03d%02d%04d", *(1 + _draw(F.lit(part), count) for part, count in enumerate((665, 99, 9999))))
+    parts = [1 + _draw(F.lit(index), highest) for index, highest in enumerate((665, 99, 9999))]
+    return F.format_string("%03d%02d%04d", *parts)
 
 
 def _phone(value: Column) -> Column:
@@ -94,18 +96,20 @@ def _given(value: Column) -> Column:
         F.when((_script(value) == script) & (gender == own), F.split(F.lit(" ".join(names).lower()), " "))
         for (script, own), names in GIVEN_NAMES.items()
     ]
-    parts = F.transform(F.array_repeat(F.coalesce(*pools), 1 + _looseness()), lambda pool, at: pool[_draw(at, F.size(pool))])
-    return F.array_join(parts, "-")
+    per_part = F.array_repeat(F.coalesce(*pools), 1 + _looseness())
+    return F.array_join(F.transform(per_part, lambda pool, index: pool[_draw(index, F.size(pool))]), "-")
 
 
 def _family(value: Column) -> Column:
     """Consonants and vowels of the same script in turn, about as many as the name has."""
     length = F.greatest(F.length(value), F.lit(4)).bitwiseOR(1) + 2 * _looseness()
-    return _joined(F.transform(F.array_repeat(_script(value), length), lambda script, at: _letter(script, at % 2 == 1, at)))
+    scripts = F.array_repeat(_script(value), length)
+    return _joined(F.transform(scripts, lambda script, index: _letter(script, index % 2 == 1, index)))
 
 
 def _script(word: Column) -> Column:
-    return F.when(word.rlike(r"\p{IsCyrillic}"), "Cyrillic").when(word.rlike(r"\p{IsGreek}"), "Greek").otherwise("Latin")
+    others = [F.when(word.rlike(rf"\p{{Is{script}}}"), script) for script in VOWELS if script != "Latin"]
+    return F.coalesce(*others, F.lit("Latin"))
 
 
 def _letter(script: Column, is_vowel: Column, index: Column) -> Column:

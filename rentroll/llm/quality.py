@@ -49,7 +49,8 @@ class Features(NamedTuple):
 def grades_from_flags(labels: DataFrame) -> DataFrame:
     """Rate by the flags `quality` and `toxic`: toxic below junk below good. Null if the flags leave it open."""
     toxic, quality = F.col("toxic"), F.col("quality")
-    grade = F.when(toxic == 1, TOXIC).when((toxic == 0) & (quality == 0), JUNK).when((toxic == 0) & (quality == 1), GOOD)
+    harmless = F.when(quality == 0, JUNK).when(quality == 1, GOOD)
+    grade = F.when(toxic == 1, TOXIC).when(toxic == 0, harmless)
     return labels.select("doc_id", grade.alias("grade"))
 
 
@@ -131,7 +132,8 @@ def text_features(texts: pa.Array) -> Features:
     shape_entries, counts = np.unique(entries(~hash_strings(shapes)), return_counts=True)
     frequent = 10 * counts >= np.bincount(words.owners)[shape_entries // FEATURES]
     repetitive, step = np.nonzero(_repetition(words)[:, None] >= _REPETITION_STEPS)
-    found = np.sort(np.concatenate([entries(hash_strings(stems)), shape_entries[frequent], repetitive * FEATURES + step]))
+    kinds = [entries(hash_strings(stems)), shape_entries[frequent], repetitive * FEATURES + step]
+    found = np.sort(np.concatenate(kinds))
     found = found[np.diff(found, prepend=-1) > 0]
     return Features(found // FEATURES, (found % FEATURES).astype(np.int32))
 
