@@ -13,6 +13,7 @@ from rentroll.operators.selection import Selection
 from rentroll.plans.portfolio import Portfolio
 from rentroll.plans.serving import query_marts, register_views
 from rentroll.quality.gates import gates
+from rentroll.session import OWN_SESSION
 from rentroll.sources.warehouse import Warehouse
 
 _JOB_MODULES = (
@@ -63,12 +64,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("rentroll").getOrCreate()
+    return SparkSession.builder.appName("rentroll").config(map=OWN_SESSION).getOrCreate()
 
 
 def _run(options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
-    given = {name: value for name in ("target_dir", "as_of") if (value := getattr(options, name))}
+    given = {name: value for name in ("target_dir", "as_of", "include_inactive") if (value := getattr(options, name))}
     if options.on or options.properties:
         given["selection"] = Selection(options.on, options.properties)
     if unusable := sorted(given.keys() - inspect.signature(job).parameters.keys()):
@@ -101,8 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source-dir", required=True)
     run.add_argument("--target-dir", help="the warehouse folder of a job that stores tables")
     run.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD")
-    run.add_argument("--on", type=date.fromisoformat, metavar="YYYY-MM-DD", help="show an earlier month")
+    run.add_argument("--on", type=date.fromisoformat, metavar="YYYY-MM-DD", help="report as on an earlier date")
     run.add_argument("--properties", nargs="+", default=[], metavar="ID", help="show only these properties")
+    run.add_argument("--include-inactive", action="store_true", help="list sold and future properties too")
     run.set_defaults(action=_run)
 
     sql = commands.add_parser("sql", parents=[result], help="run a read-only query over published marts")

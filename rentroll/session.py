@@ -14,6 +14,10 @@ BATCH_DEFAULTS = {
     # Hot join keys are split by adaptive execution. Unless forced, Spark declines to split a join
     # whose partitioning a later aggregation would reuse, which is how most facts are rolled up.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# For a session that runs nothing else, since this changes `upper` and `lower` for every query in it.
+OWN_SESSION = {
     # The JVM's case mapping is enough for codes; ICU's tables take each executor seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

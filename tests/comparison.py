@@ -28,12 +28,18 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row) for row in (table.select(*columns) if columns else table).collect())
 
 
-def by_key(table: DataFrame, key: str, *columns: str) -> dict:
-    """The named columns per key. Keys, dates and times are given as text, and decimals as floats."""
+def plain(value):
+    """Dates and times as text, and decimals as floats."""
+    return float(value) if isinstance(value, Decimal) else str(value) if isinstance(value, date) else value
+
 
-    def plain(value):
-        return float(value) if isinstance(value, Decimal) else str(value) if isinstance(value, date) else value
+def listed(table: DataFrame, *columns: str) -> list[tuple]:
+    """`rows_of` as plain values."""
+    return [tuple(map(plain, row)) for row in rows_of(table, *columns)]
 
+
+def by_key(table: DataFrame, key: str, *columns: str) -> dict:
+    """The named columns per key, as plain values."""
     found = table.select(key, *columns).collect()
     values = {plain(row[0]): plain(row[1]) if len(columns) == 1 else tuple(map(plain, row[1:])) for row in found}
     assert len(values) == len(found), f"{key} repeats"

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rentroll import Portfolio
+from rentroll.cli import jobs
+from rentroll.session import OWN_SESSION
 from tests.extracts import write_extracts
 from tests.messy import messy_portfolio
 
@@ -30,7 +32,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving time, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config(map=_QUICK_START)
+        .config(map=OWN_SESSION | _QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -41,9 +43,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
     """A realistic portfolio of about 30 properties."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +71,17 @@ def portfolio_of(spark, tmp_path_factory):
     return build
 
 
+@pytest.fixture(scope="session")
+def jobs_over(spark, tmp_path_factory):
+    """Write hand-made rows, given by source, and return a function that runs a job on them by name."""
+
+    def write(**rows):
+        source_dir = write_extracts(tmp_path_factory.mktemp("extracts"), **rows)
+        return lambda name, **options: jobs()[name](spark, source_dir, **options)
+
+    return write
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
