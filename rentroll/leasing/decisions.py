@@ -1,4 +1,7 @@
-"""The questions that leasing managers put to the leasing marts, for all properties or a chosen few."""
+"""The questions that leasing managers put to the leasing marts, for all properties or a chosen few.
+
+These marts describe one day, so a selection with a date is refused here. The jobs build them as of that date.
+"""
 
 from datetime import date
 
@@ -17,7 +20,7 @@ CLUSTER_SIZE = 40
 
 def leasing_summary(
     *,
-    month_ends: DataFrame,
+    occupancy: DataFrame,
     expirations: DataFrame,
     delinquencies: DataFrame,
     actions: DataFrame,
@@ -25,10 +28,10 @@ def leasing_summary(
     selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """One row: occupancy on the as-of date weighted by units, rent at risk, unpaid rent and open actions."""
-    chosen = selection.properties
-    occupancy = percent(F.sum("occupied_units"), F.sum("active_rentable_units"))
+    chosen = selection.snapshot
+    occupied = percent(F.sum("occupied_units"), F.sum("active_rentable_units"))
     return side_by_side(
-        chosen(month_ends).where(F.col("month_end_date") == clock.as_of).agg(occupancy.alias("physical_occupancy_pct")),
+        chosen(occupancy).where(F.col("occupancy_date") == clock.as_of).agg(occupied.alias("physical_occupancy_pct")),
         chosen(expirations).agg(money_sum("unmitigated_rent_exposure").alias("unmitigated_monthly_rent")),
         chosen(delinquencies).agg(money_sum("outstanding_balance").alias("delinquent_balance")),
         chosen(actions).agg(F.count("*").alias("open_action_count")),
@@ -41,7 +44,7 @@ def leasing_worklists(
     """All actions, expiring leases and unpaid charges, as three lists in the order in which staff work them."""
 
     def items(list_name: str, mart: DataFrame, item_id: str, day: str, amount: str, order: list[Column]) -> DataFrame:
-        return selection.properties(mart).select(
+        return selection.snapshot(mart).select(
             F.lit(list_name).alias("list_name"),
             F.col(item_id).alias("item_id"),
             "property_id",
@@ -68,7 +71,7 @@ def leasing_worklists(
 def occupancy_outlook_long(scenario: DataFrame, properties: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The outlook as one series per property and scenario, ready to chart."""
     return (
-        with_property(selection.properties(scenario), properties, "property_name")
+        with_property(selection.snapshot(scenario), properties, "property_name")
         .unpivot(
             ids=["property_id", "forecast_month_end", "property_name"],
             values=["committed_occupancy_pct", "base_scenario_occupancy_pct"],
@@ -82,7 +85,7 @@ def occupancy_outlook_long(scenario: DataFrame, properties: DataFrame, selection
 def expiration_ladder(expirations: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The leases and rent that expire in each coming month, by mitigation status."""
     return (
-        selection.properties(expirations)
+        selection.snapshot(expirations)
         .groupBy("expiration_month", "mitigation_status")
         .agg(F.count("*").alias("lease_count"), money_sum("contractual_monthly_rent").alias("contractual_rent"))
     )
@@ -101,7 +104,7 @@ def expiration_clusters(expirations: DataFrame, until: date, cluster_size: int =
 def retention_summary(renewals: DataFrame, vacancies: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """Each property's past renewal rate, turnover and vacancy, ranked by the longest mean vacancy."""
     outcomes = (
-        selection.properties(renewals)
+        selection.snapshot(renewals)
         .groupBy("property_id", "property_name")
         .agg(
             F.count("*").alias("completed_expirations"),
@@ -124,7 +127,7 @@ def retention_summary(renewals: DataFrame, vacancies: DataFrame, selection: Sele
 def aging_summary(delinquencies: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The unpaid rent and the number of unpaid charges in each aging bucket."""
     return (
-        selection.properties(delinquencies)
+        selection.snapshot(delinquencies)
         .groupBy("aging_bucket")
         .agg(money_sum("outstanding_balance").alias("outstanding_balance"), F.count("*").alias("charge_count"))
     )

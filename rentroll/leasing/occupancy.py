@@ -21,7 +21,9 @@ def month_end_capacity(properties: DataFrame, units: DataFrame, month_ends: Sequ
         return dated.where(active_on(F.col("month_end_date")))
 
     keys = ["property_id", "month_end_date"]
-    rentable = while_active(units.where("is_rentable")).groupBy(keys).count()
+    # The units of a property share a few active ranges, so these are repeated per month and the units are not.
+    ranges = units.where("is_rentable").groupBy("property_id", "active_from", "active_to").count()
+    rentable = while_active(ranges).groupBy(keys).agg(F.sum("count").alias("count"))
     return (
         while_active(properties)
         .join(rentable, keys, "left")
@@ -72,6 +74,12 @@ def daily_occupancy(spans: DataFrame) -> DataFrame:
     return _on_days(spans, F.sequence("first_day", "last_day"), "occupancy_date")
 
 
+def occupancy_on(spans: DataFrame, day: date) -> DataFrame:
+    """One day of `daily_occupancy`."""
+    covering = spans.where(F.lit(day).between(F.col("first_day"), F.col("last_day")))
+    return _on_days(covering, date_array([day]), "occupancy_date")
+
+
 def month_end_occupancy(spans: DataFrame) -> DataFrame:
     """Occupancy per property on the last day of each month; it is not a monthly average."""
     following_days = month_starts(F.date_add("first_day", 1), F.date_add("last_day", 1))

@@ -1,4 +1,4 @@
-"""The leasing reports, each run over a folder of extracts."""
+"""The leasing reports, each run over a folder of extracts. A selection's date moves the as-of date back to it."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.leasing import benchmarks, decisions, delinquency, lifecycle
+from rentroll.leasing import benchmarks, decisions, delinquency, lifecycle, occupancy
 from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.warehouse import Warehouse
@@ -56,15 +56,15 @@ def leasing_summary(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The portfolio's occupancy, rent at risk, unpaid rent and open actions."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    portfolio = Portfolio.from_folder(spark, source_dir, selection.until(as_of))
     portfolio.share("expiration_exposure", "delinquency_aging")
     return decisions.leasing_summary(
-        month_ends=portfolio.month_end_occupancy,
+        occupancy=occupancy.occupancy_on(portfolio.occupancy_spans, portfolio.clock.as_of),
         expirations=portfolio.expiration_exposure,
         delinquencies=portfolio.delinquency_aging,
         actions=portfolio.leasing_action_queue,
         clock=portfolio.clock,
-        selection=selection,
+        selection=selection.undated(),
     )
 
 
@@ -72,10 +72,10 @@ def leasing_worklists(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """All actions, expiring leases and unpaid charges, in the order in which staff work them."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    portfolio = Portfolio.from_folder(spark, source_dir, selection.until(as_of))
     portfolio.share("expiration_exposure", "delinquency_aging")
     return decisions.leasing_worklists(
-        portfolio.leasing_action_queue, portfolio.expiration_exposure, portfolio.delinquency_aging, selection
+        portfolio.leasing_action_queue, portfolio.expiration_exposure, portfolio.delinquency_aging, selection.undated()
     )
 
 
@@ -83,16 +83,16 @@ def occupancy_outlook_long(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The occupancy outlook as one series per property and scenario."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.occupancy_outlook_long(portfolio.occupancy_scenario, portfolio.property_dim, selection)
+    portfolio = Portfolio.from_folder(spark, source_dir, selection.until(as_of))
+    return decisions.occupancy_outlook_long(portfolio.occupancy_scenario, portfolio.property_dim, selection.undated())
 
 
 def expiration_ladder(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Leases and rent that expire in each coming month, by mitigation status."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.expiration_ladder(portfolio.expiration_exposure, selection)
+    portfolio = Portfolio.from_folder(spark, source_dir, selection.until(as_of))
+    return decisions.expiration_ladder(portfolio.expiration_exposure, selection.undated())
 
 
 def expiration_clusters(
@@ -112,16 +112,16 @@ def retention_summary(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Past renewal rate, turnover and vacancy length per property."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.retention_summary(portfolio.renewal_turnover, portfolio.vacancy_episodes, selection)
+    portfolio = Portfolio.from_folder(spark, source_dir, selection.until(as_of))
+    return decisions.retention_summary(portfolio.renewal_turnover, portfolio.vacancy_episodes, selection.undated())
 
 
 def aging_summary(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Unpaid rent and unpaid charges per aging bucket."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.aging_summary(portfolio.delinquency_aging, selection)
+    portfolio = Portfolio.from_folder(spark, source_dir, selection.until(as_of))
+    return decisions.aging_summary(portfolio.delinquency_aging, selection.undated())
 
 
 def aging_history_backfill(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rentroll.clock import Clock, add_months
 from rentroll.operators.combine import literal_table
-from rentroll.sources.tables import VersionedFolder
 from rentroll.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,7 +32,7 @@ class ModelStore:
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.name = name
-        self.versions = VersionedFolder(warehouse.spark, warehouse.path(_LAYER, name))
+        self.versions = warehouse.folder(_LAYER, name)
         self.scores = warehouse.table(_LAYER, f"{name}_scores")
         self.quality = warehouse.table(_LAYER, f"{name}_quality")
 

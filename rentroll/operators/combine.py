@@ -45,8 +45,16 @@ def broadcast_if_small(lookup: DataFrame, entries_per_row: Column | None = None)
 
 
 def rows_with_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that have one of a batch's keys. It is not shuffled unless the batch is large too."""
-    return history.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi").select(history.columns)
+    """The rows of a large table that have one of a batch's keys. It is not shuffled unless the batch is large too.
+
+    The range of the keys is pushed into the scan, which skips most of a table whose ids rise over time.
+    """
+    keys, names = keys.distinct(), keys.columns
+    extent = keys.agg(F.count("*"), *(F.array(F.min(name), F.max(name)).alias(name) for name in names)).first()
+    for name in names:
+        history = history.where(F.col(name).between(*extent[name]))
+    keys = F.broadcast(keys) if extent[0] <= BROADCAST_ENTRIES else keys
+    return history.join(keys, names, "left_semi").select(history.columns)
 
 
 def join_aggregated(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

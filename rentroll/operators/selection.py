@@ -30,6 +30,20 @@ class Selection:
             return mart
         return mart.join(chosen.select("property_id"), "property_id", "left_semi").select(mart.columns)
 
+    def snapshot(self, mart: DataFrame) -> DataFrame:
+        """The chosen properties' rows of a mart that describes a single day, and so cannot show a chosen one."""
+        if self.on is not None:
+            raise ValueError(f"This mart describes its as-of date only; build it as of {self.on} instead.")
+        return self.properties(mart)
+
+    def until(self, as_of: date) -> date:
+        """The last day to report on: the chosen one, unless the data end earlier."""
+        return min(as_of, self.on or as_of)
+
+    def undated(self) -> "Selection":
+        """The same properties, for marts that were built as of the chosen date."""
+        return Selection(property_ids=self.property_ids)
+
     def through_date(self, mart: DataFrame, month: str) -> DataFrame:
         """The rows whose month does not start after the chosen date."""
         return mart if self.on is None else mart.where(F.col(month) <= self.on)

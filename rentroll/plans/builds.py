@@ -1,7 +1,7 @@
 """Building the warehouse, or one product of it.
 
-Each table is written once, and the tables after it read the written copy. Nothing becomes visible
-until every table of the job is written. Without a target folder, a job writes to scratch space.
+Each table is written once, and the tables after it read the written copy. All the tables of a job become
+visible at once, when the last is written. Without a target folder, a job writes to scratch space.
 A job's `options` are those of `Portfolio`: the excluded journals and the service-level policy.
 """
 
@@ -22,7 +22,7 @@ from rentroll.plans.portfolio import Portfolio
 from rentroll.quality import gates
 from rentroll.session import run_concurrently
 from rentroll.sources.scratch import materialize
-from rentroll.sources.tables import Draft
+from rentroll.sources.tables import Draft, release
 from rentroll.sources.warehouse import QUALITY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -112,8 +112,7 @@ def publish_tables(
     portfolio: Portfolio, warehouse: Warehouse, names: Collection[str], working: Collection[str] = ()
 ) -> None:
     """Replace the named tables. From here on, the portfolio's attributes read the published copies."""
-    for draft in draft_tables(portfolio, warehouse, names, working):
-        draft.publish()
+    release(draft_tables(portfolio, warehouse, names, working))
 
 
 def warehouse_full_build(
@@ -126,8 +125,7 @@ def warehouse_full_build(
         return warehouse.table(QUALITY, name).draft(_RECORDED_TESTS[name](portfolio))
 
     drafts = draft_tables(portfolio, warehouse, LAYER_OF, _WORKING_TABLES)
-    for draft in drafts + run_concurrently(spark, record, _RECORDED_TESTS):
-        draft.publish()
+    release(drafts + run_concurrently(spark, record, _RECORDED_TESTS))
     sizes = count_rows({name: portfolio[name] for name in LAYER_OF})
     return sizes.select(look_up("table_name", LAYER_OF).alias("layer"), "table_name", "row_count")
 
@@ -147,8 +145,7 @@ def full_release_test_suite(
     if failures:
         log.warning("The release to %s is blocked by %d failing data tests.", warehouse.root, failures)
     else:
-        for draft in drafts:
-            draft.publish()
+        release(drafts)
     return warehouse.table(QUALITY, "release_tests").replace(results.withColumn("release_blocked", F.lit(failures > 0)))
 
 
@@ -172,7 +169,7 @@ def leasing_product_refresh(
     working = ("charge_balances", "occupancy_spans")
     publish_tables(portfolio, Warehouse(spark, target_dir), LAYERS["leasing"], working)
     return leasing_summary(
-        month_ends=portfolio.month_end_occupancy,
+        occupancy=portfolio.daily_occupancy,
         expirations=portfolio.expiration_exposure,
         delinquencies=portfolio.delinquency_aging,
         actions=portfolio.leasing_action_queue,

@@ -1,24 +1,32 @@
 """Keeping the collections mart current by merging loads, without rebuilding it."""
 
-from collections.abc import Sequence
-from datetime import date, datetime, time
-from typing import NamedTuple
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentroll.cleaning.facts import CHARGE_MATCH, charge_facts
+from rentroll.cleaning.staging import normalize
+from rentroll.cleaning.validation import valid_rows
 from rentroll.clock import DEFAULT_AS_OF, Clock, add_months
 from rentroll.finance.statements import PROPERTY_MONTH, billed_amounts, collection_totals
 from rentroll.functions.dates import moment
-from rentroll.operators.combine import stack
+from rentroll.operators.combine import rows_with_keys, stack
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
 from rentroll.sources.scratch import materialize
+from rentroll.sources.tables import Draft, Table, release
 from rentroll.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _LAYER = "incremental"
+_LOADED_SOURCES = ("charges", "payments", "payment_allocations")
 _ALLOCATION = ["payment_id", "charge_id", "allocated_amount"]
+_BILLED = [*CHARGE_MATCH, "performance_month", "charge_count", "charges_net_of_credits", "approved_credit_amount"]
 _MEASURES = (
     "charge_count",
     "allocation_count",
@@ -29,86 +37,114 @@ _MEASURES = (
 )
 
 
-class Load(NamedTuple):
-    """The source rows that were loaded from the start of one day until the start of another."""
+@dataclass(order=True)
+class Load:
+    """The source rows that were loaded from one time until before another. A date stands for its start."""
+
+    start: date | datetime = datetime.min
+    end: date | datetime = datetime.max
 
-    start: date = date.min
-    end: date = date.max
+    def __post_init__(self):
+        self.start, self.end = (datetime.fromisoformat(bound.isoformat()) for bound in (self.start, self.end))
 
-    @property
-    def name(self) -> str:
-        return f"{self.start}_{self.end}"
+    def covers(self) -> Column:
+        return (F.col("source_loaded_at") >= moment(self.start)) & (F.col("source_loaded_at") < moment(self.end))
 
-    def rows_of(self, source: DataFrame) -> DataFrame:
-        start, end = (moment(datetime.combine(day, time.min)) for day in self)
-        return source.where((F.col("source_loaded_at") >= start) & (F.col("source_loaded_at") < end))
+    def outside(self, others: Sequence["Load"]) -> Iterator["Load"]:
+        """The stretches of this load that none of the others covers."""
+        start = self.start
+        for other in [*sorted(others), Load(self.end, self.end)]:
+            if start < min(other.start, self.end):
+                yield Load(start, min(other.start, self.end))
+            start = max(start, other.end)
 
 
 class IncrementalCollections:
-    """The collections mart, and what it must remember between loads.
+    """The collections mart, and what it must remember between loads, over the files delivered by now.
 
     Loads only add rows and every measure is a sum, so a load is merged by adding its own amounts to
     the months that it touches. Earlier charges and payments are kept as narrow lookups, and an
-    allocation waits until both of its own have arrived.
+    allocation waits until both of its own have arrived. All that a load changes is one release, so a
+    merge that is stopped has changed nothing.
     """
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
         self.portfolio = portfolio
         self.mart = warehouse.table(_LAYER, "collections")
+        self.first_publication = warehouse.table(_LAYER, "collections_at_first")
         self._charges = warehouse.table(_LAYER, "merged_charges")
         self._payments = warehouse.table(_LAYER, "merged_payments")
         self._waiting = warehouse.table(_LAYER, "unmerged_allocations")
+        self._delivered = {source: portfolio.raw(source) for source in _LOADED_SOURCES}
+        self._load_times = stack(rows.select("source_loaded_at") for rows in self._delivered.values())
 
     def applied_loads(self) -> list[Load]:
         """The loads that the mart includes, in the order in which they were merged."""
-        return [Load(*map(date.fromisoformat, name.split("_"))) for name in self.mart.batches()]
+        return [Load(*map(datetime.fromisoformat, name.split("/")[:2])) for name in self.mart.batches()]
 
     def merge(self, load: Load) -> None:
-        """Upsert the property months that a load affects.
+        """Upsert the property months that are affected by the part of a load which is not merged yet.
 
-        Every write is recorded under the load's name, and the mart's comes last. A merge that was
-        stopped therefore resumes where it was, and one that finished is not repeated.
+        A load is recorded only as far as its newest row, so what arrives for it later is merged next time.
         """
-        applied = self.applied_loads()
-        if load in applied:
+        for part in load.outside(self.applied_loads()):
+            found = self._load_times.where(part.covers()).agg(F.count("*"), F.max("source_loaded_at"))
+            row_count, newest = found.first()
+            if row_count or not self.mart.exists():
+                end = newest + timedelta.resolution if row_count else part.start
+                self._apply(Load(part.start, end), row_count, afresh=not self.mart.exists())
+
+    def repair_backdated(self) -> None:
+        """Merge the applied loads afresh if they no longer have the rows they had, as when part of one came late."""
+        if not (applied := self.applied_loads()):
             return
-        if any(load.start < earlier.end and earlier.start < load.end for earlier in applied):
-            raise ValueError(f"The load {load.name} overlaps one that is already merged")
-        if unfinished := {*self._charges.batches(), *self._payments.batches()} - {load.name, *self.mart.batches()}:
-            raise ValueError(f"Finish merging {unfinished.pop()} before {load.name}")
-
-        self._store_lookups(load)
-        amounts = stack([self._charges.read_batch(load.name), self._match_cash(load, applied)])
-        if applied:
-            affected = amounts.select(PROPERTY_MONTH).distinct()
-            amounts = stack([amounts, self.mart.read().join(affected, PROPERTY_MONTH, "left_semi")])
-        self.mart.upsert(collection_totals(amounts, self.portfolio.property_dim), PROPERTY_MONTH, load.name)
-
-    def _store_lookups(self, load: Load) -> None:
+        span = Load(min(applied).start, max(load.end for load in applied))
+        in_applied = self._load_times.where(span.covers())
+        if gaps := [gap.covers() for gap in span.outside(applied)]:
+            in_applied = in_applied.where(~F.array_contains(F.array(*gaps), True))
+        merged, delivered = sum(int(name.split("/")[2]) for name in self.mart.batches()), in_applied.count()
+        if merged != delivered:
+            log.warning("Loads that were merged with %d rows now have %d; merging them afresh.", merged, delivered)
+            self._apply(span, self._load_times.where(span.covers()).count(), afresh=True)
+
+    def _apply(self, load: Load, row_count: int, afresh: bool) -> None:
         portfolio = self.portfolio
-        charges = charge_facts(load.rows_of(portfolio.valid("charges")), portfolio.lease_facts)
-        arrivals = {
-            self._charges: billed_amounts(charges, portfolio.clock).select(
-                *CHARGE_MATCH, "performance_month", "charge_count", "charges_net_of_credits", "approved_credit_amount"
-            ),
-            self._payments: load.rows_of(portfolio.payment_facts).select("payment_id", "property_id", "tenant_id"),
+
+        def arrived(source: str) -> DataFrame:
+            return valid_rows(normalize(self._delivered[source].where(load.covers()), source), source)
+
+        def add(table: Table, rows: DataFrame, batch: str = "", keys: Sequence[str] = ()) -> Draft:
+            return table.draft(rows, batch) if afresh else table.draft_addition(rows, batch, keys)
+
+        def with_earlier(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
+            return rows if afresh else stack([rows, rows_with_keys(table.read(), keys)])
+
+        leases = portfolio.lease_facts
+        leases = leases if afresh else rows_with_keys(leases, arrived("charges").select("lease_id"))
+        lookups = {
+            self._charges: billed_amounts(charge_facts(arrived("charges"), leases), portfolio.clock).select(_BILLED),
+            self._payments: arrived("payments").select("payment_id", "property_id", "tenant_id"),
         }
-        run_concurrently(portfolio.spark, lambda table: table.append(arrivals[table], load.name), arrivals)
-
-    def _match_cash(self, load: Load, applied: Sequence[Load]) -> DataFrame:
-        """The amounts of the allocations that find their payment and charge now; the others go on waiting."""
-        arrived = load.rows_of(self.portfolio.valid("payment_allocations"))
-        candidates = arrived.where(F.col("allocation_date") <= self.portfolio.clock.as_of).select(_ALLOCATION)
-        if applied:
-            candidates = candidates.unionByName(self._waiting.read_batch(applied[-1].name))
-        months = self._charges.read().select(*CHARGE_MATCH, "performance_month")
-        with_payer = candidates.join(self._payments.read(), "payment_id", "left")
-        tried = materialize(with_payer.join(months, CHARGE_MATCH, "left"))
-        self._waiting.replace(tried.where("performance_month IS NULL").select(_ALLOCATION), load.name)
-        return tried.where("performance_month IS NOT NULL").selectExpr(
+        charges, payments = run_concurrently(portfolio.spark, lambda table: add(table, lookups[table]), lookups)
+
+        cash = arrived("payment_allocations").where(F.col("allocation_date") <= portfolio.clock.as_of)
+        cash = (cash if afresh else stack([cash, self._waiting.read()])).select(_ALLOCATION)
+        payers = with_earlier(payments.rows, self._payments, cash.select("payment_id"))
+        billed = with_earlier(charges.rows, self._charges, cash.select("charge_id"))
+        due_months = billed.select(*CHARGE_MATCH, "performance_month")
+        tried = materialize(cash.join(payers, "payment_id", "left").join(due_months, CHARGE_MATCH, "left"))
+        collected = tried.where("performance_month IS NOT NULL").selectExpr(
             *PROPERTY_MONTH, "1 AS allocation_count", "allocated_amount AS allocated_payment_amount"
         )
 
+        amounts = stack([charges.rows, collected])
+        amounts = with_earlier(amounts, self.mart, amounts.select(PROPERTY_MONTH))
+        totals = collection_totals(amounts, portfolio.property_dim)
+        mart = add(self.mart, totals, f"{load.start.isoformat()}/{load.end.isoformat()}/{row_count}", PROPERTY_MONTH)
+        waiting = self._waiting.draft(tried.where("performance_month IS NULL").select(_ALLOCATION))
+        first = [] if self.mart.exists() else [self.first_publication.draft(mart.rows)]
+        release([charges, payments, waiting, mart, *first])
+
 
 def loads_around_close(clock: Clock) -> list[Load]:
     """Three loads: everything before the as-of month, that month, and the late arrivals after it."""
@@ -126,11 +162,11 @@ def incremental_collections_merge(
     """Publish collections from a first load and merge the later ones; returns the mart and what they changed."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     collections = IncrementalCollections(portfolio, Warehouse(spark, target_dir))
+    collections.repair_backdated()
     for load in loads or loads_around_close(portfolio.clock):
         collections.merge(load)
-    mart = collections.mart
     measures, at_first = F.struct(*_MEASURES), F.col("at_first")
-    first = mart.read_batch(mart.batches()[0]).select(*PROPERTY_MONTH, measures.alias("at_first"))
+    first = collections.first_publication.read().select(*PROPERTY_MONTH, measures.alias("at_first"))
     action = F.when(at_first.isNull(), "inserted").when(at_first == measures, "unchanged").otherwise("updated")
-    merged = mart.read().join(first, PROPERTY_MONTH, "left")
+    merged = collections.mart.read().join(first, PROPERTY_MONTH, "left")
     return merged.select(*PROPERTY_MONTH, *_MEASURES, action.alias("merge_action"))

@@ -8,6 +8,7 @@ from rentroll.functions.columns import look_up
 from rentroll.operators.combine import count_rows
 from rentroll.session import run_concurrently
 from rentroll.sources.extracts import conform, delivered_sources, read_as_delivered
+from rentroll.sources.tables import release
 from rentroll.sources.warehouse import RAW, Warehouse
 
 
@@ -15,17 +16,16 @@ def load_sources(delivered: Mapping[str, DataFrame], warehouse: Warehouse) -> Da
     """Make the delivered rows the warehouse's only contents, uncleaned, and report what was stored.
 
     Every source is written before anything changes for readers, so a bad extract leaves the
-    warehouse as it was. Then the tables of earlier runs are dropped, being stale, and the new raw
-    tables are published.
+    warehouse as it was. One release then publishes the new raw tables and drops those of earlier runs,
+    which are stale.
     """
     conformed = {source: conform(rows, source) for source, rows in delivered.items()}
     drafts = run_concurrently(
         warehouse.spark, lambda source: warehouse.table(RAW, source).draft(conformed[source]), conformed
     )
-    for layer, name in warehouse.published():
-        if layer != RAW or name not in conformed:
-            warehouse.table(layer, name).drop()
-    stored = {source: draft.publish() for source, draft in zip(conformed, drafts, strict=True)}
+    stale = [(layer, name) for layer, name in warehouse.published() if layer != RAW or name not in conformed]
+    release([*drafts, *(warehouse.table(layer, name).draft_drop() for layer, name in stale)])
+    stored = {source: draft.rows for source, draft in zip(conformed, drafts, strict=True)}
     column_counts = {source: len(rows.columns) for source, rows in stored.items()}
     return count_rows(stored).withColumn("column_count", look_up("table_name", column_counts))
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rentroll.sources import files
 from rentroll.sources.schemas import RENT_BENCHMARKS, SCHEMAS, SOURCES, column_types
+from rentroll.sources.scratch import materialize
 
 
 class MissingColumnsError(ValueError):
@@ -32,8 +33,13 @@ def read_extract(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 
 def read_as_delivered(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Scan an extract under the schema of its files; a fixed schema would read a missing column as nulls."""
-    return spark.read.parquet(f"{folder}/{source}.parquet")
+    """Scan an extract under the schema of its files. Fail, naming file and column, if any file's rows lack one."""
+    path, required = f"{folder}/{source}.parquet", list(column_types(source))
+    delivered = spark.read.option("mergeSchema", True).parquet(path)
+    require_columns(delivered, required, source)
+    if len(delivered.inputFiles()) > 1 and (fault := _first_lacking_file(delivered.select(required), path)):
+        raise MissingColumnsError(f"{fault.file} lacks required columns: {', '.join(sorted(fault.names))}")
+    return delivered
 
 
 def stream_extract(spark: SparkSession, folder: str, source: str, max_batch_bytes: int) -> DataFrame:
@@ -55,6 +61,33 @@ def conform(delivered: DataFrame, source: str) -> DataFrame:
     return delivered.select(*(_strict_cast(delivered.schema[name], kind, source) for name, kind in types.items()))
 
 
+def _first_lacking_file(delivered: DataFrame, path: str) -> Row | None:
+    """A `file` and the `names` of the columns that it lacks, found on the executors.
+
+    Spark reads a column that a file lacks as its default value, normally null. Such a column is thus
+    blank in one reading and not in a second with other defaults, which needs only the blank columns.
+    """
+    blank = materialize(_blank_columns(delivered))
+    suspects = [delivered.schema[name] for (name,) in blank.select("name").distinct().collect()]
+    if not suspects:
+        return None
+    with_defaults = delivered.sparkSession.read.schema(StructType([_with_default(field) for field in suspects]))
+    lacking = blank.subtract(_blank_columns(with_defaults.parquet(path)))
+    return lacking.groupBy("file").agg(F.collect_list("name").alias("names")).orderBy("file").first()
+
+
+def _blank_columns(scan: DataFrame) -> DataFrame:
+    """Each `file` with the `name` of each column that is null in all its rows."""
+    counts = scan.groupBy(F.col("_metadata.file_path").alias("file")).agg(*(F.count(c).alias(c) for c in scan.columns))
+    return counts.unpivot("file", scan.columns, "name", "filled").where("filled = 0").drop("filled")
+
+
+def _with_default(field: StructField) -> StructField:
+    kind = field.dataType.simpleString()
+    default = "CAST('{}' AS {})".format("2000-01-01" if kind.startswith(("date", "timestamp")) else "0", kind)
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
+
+
 def _strict_cast(field: StructField, wanted_type: str, source: str) -> Column:
     value = F.col(field.name)
     if field.dataType.simpleString() == wanted_type:

@@ -26,7 +26,24 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet. It appears whole or not at all."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    unfinished = location.suffix(".unfinished")
+    stream = file_system.create(unfinished, False)
+    stream.write(text.encode())
+    stream.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small file, or None if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()

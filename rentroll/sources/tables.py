@@ -1,12 +1,15 @@
 """Published Parquet tables that are safe to write again after a stop.
 
-Every write goes to a new `version=N` folder and counts only once a marker file is put there. A
-reader therefore never sees half a write, and a failed job leaves the last good contents in place.
-Nothing is ever deleted: `obsolete_folders` tells a retention job what it may remove. A table has
-one writer at a time.
+Every write goes to a new numbered folder and counts only once a manifest is put there, which names all
+the folders of the table from then on. A reader therefore never sees half a write, and a failed job
+leaves the last good contents in place. The folders are not named like partitions, so a plain Parquet
+read of a table's path fails instead of mixing versions. Nothing is ever deleted: `obsolete_folders`
+tells a retention job what it may remove. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -17,142 +20,176 @@ from pyspark.sql import functions as F
 from rentroll.session import run_concurrently
 from rentroll.sources import files
 
-REPLACE, APPEND, DATES, DROP = "replace", "append", "dates", "drop"
-_MARKER = "_committed"
+FOLD_WRITES = 16
 
 
 class TableNotFoundError(LookupError):
     """The table was never published, or has been dropped."""
 
 
-class Commit(NamedTuple):
-    """A finished write: its folder, what it does to earlier writes, the keys that it updates, and its batch."""
+class Manifest(NamedTuple):
+    """A table's contents: its folders with the number of writes in each, its key if any, and its batches."""
 
-    folder: str
-    mode: str
-    keys: list[str]
-    batch: str
+    folders: dict[str, int]
+    keys: Sequence[str] = ()
+    batches: Sequence[str] = ()
+    by_date: bool = False
 
 
 class VersionedFolder:
-    """A folder of numbered writes."""
+    """A folder of numbered writes. `releases` is where it and the others of its warehouse record joint releases."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, releases: str):
         self.spark = spark
         self.path = path
+        self.releases = releases
 
     def next_folder(self) -> str:
         """Where the next write goes, clear of earlier ones whether they finished or not."""
-        numbers = [int(folder.rpartition("=")[2]) for folder in self._folders()]
-        return f"{self.path}/version={max(numbers, default=0) + 1:08d}"
+        return f"{self.path}/v{max((int(name[1:]) for name in self._versions()), default=0) + 1:08d}"
 
-    def commit(self, folder: str, mode: str = REPLACE, batch: str = "", keys: Sequence[str] = ()) -> None:
-        """Make a finished write visible."""
-        files.make_marker(self.spark, f"{folder}/{_MARKER}-{mode}-{'.'.join(keys)}-{batch}")
+    def commit(self, folder: str) -> None:
+        """Make a finished write the only contents."""
+        Draft(self, folder, Manifest({_name(folder): 1})).publish()
 
-    def drop(self) -> None:
-        """Withdraw the contents, so that readers find nothing here."""
-        self.commit(self.next_folder(), DROP)
+    def draft_drop(self) -> "Draft":
+        """A change that withdraws the contents, so that readers find nothing here."""
+        return Draft(self, self.next_folder(), Manifest({}))
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self.manifest().folders)
 
     def batches(self) -> list[str]:
         """The names of the batches that the contents include, oldest first."""
-        return [commit.batch for commit in self._commits() if commit.batch]
+        return list(self.manifest().batches)
+
+    def manifest(self) -> Manifest:
+        return self._current()[1]
 
     def live_folders(self) -> list[str]:
         """The writes that make up the current contents, oldest first."""
-        commits = self._commits()
-        if not commits:
-            raise TableNotFoundError(f"Nothing is published at {self.path}")
-        start = max((index for index, commit in enumerate(commits) if commit.mode == REPLACE), default=0)
-        return [commit.folder for commit in commits[start:]]
+        return self._paths(self.manifest())
 
     def obsolete_folders(self) -> list[str]:
-        """The writes that are no part of the current contents. A running job's drafts are among them."""
-        live = self.live_folders() if self.exists() else []
-        return [folder for folder in self._folders() if folder not in live]
+        """The folders that neither readers nor later writes need. A running job's drafts are among them."""
+        version, manifest = self._current()
+        return [f"{self.path}/{name}" for name in self._versions() if name != version and name not in manifest.folders]
 
-    def _folders(self) -> list[str]:
-        return [f"{self.path}/{name}" for (name,) in files.find(self.spark, self.path, "version=*")]
+    def _paths(self, manifest: Manifest) -> list[str]:
+        if not manifest.folders:
+            raise TableNotFoundError(f"Nothing is published at {self.path}")
+        return [f"{self.path}/{name}" for name in manifest.folders]
 
-    def _commits(self) -> list[Commit]:
-        """The finished writes since the last drop."""
-        commits = []
-        for version, marker in files.find(self.spark, self.path, f"version=*/{_MARKER}-*"):
-            _, mode, keys, batch = marker.split("-", 3)
-            commits.append(Commit(f"{self.path}/{version}", mode, keys.split(".") if keys else [], batch))
-            if mode == DROP:
-                commits.clear()
-        return commits
+    def _versions(self) -> list[str]:
+        return [name for (name,) in files.find(self.spark, self.path, "v[0-9]*")]
+
+    def _current(self) -> tuple[str | None, Manifest]:
+        """The newest manifest that is not waiting for its release, and the folder that holds it."""
+        for version in reversed(self._versions()):
+            if text := files.read_text(self.spark, f"{self.path}/{version}/_manifest.json"):
+                entries = json.loads(text)
+                awaited = entries.pop("release")
+                if not awaited or files.find(self.spark, self.releases, awaited):
+                    return version, Manifest(**entries)
+        return None, Manifest({})
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible, so that they can be tested first."""
+    """A change that is written but not yet visible, so that its rows can be tested first."""
 
     table: VersionedFolder
     folder: str
-    rows: DataFrame
+    manifest: Manifest
+    rows: DataFrame | None = None
 
-    def publish(self, mode: str = REPLACE, batch: str = "", keys: Sequence[str] = ()) -> DataFrame:
-        """Show the rows to readers, and return them."""
-        self.table.commit(self.folder, mode, batch, keys)
+    def publish(self, awaited_release: str = "") -> DataFrame | None:
+        """Show the change to readers, and return its rows."""
+        entries = {**self.manifest._asdict(), "release": awaited_release}
+        files.write_text(self.table.spark, f"{self.folder}/_manifest.json", json.dumps(entries))
         return self.rows
 
 
+def release(drafts: Iterable[Draft]) -> None:
+    """Publish changes to several tables of one warehouse at once. One last file decides for all of them."""
+    drafts, name = list(drafts), uuid.uuid4().hex
+    if drafts:
+        spark, releases = drafts[0].table.spark, drafts[0].table.releases
+        run_concurrently(spark, lambda draft: draft.publish(name), drafts)
+        files.write_text(spark, f"{releases}/{name}", "")
+
+
 class Table(VersionedFolder):
     """A table that can be replaced as a whole, and otherwise keeps to one of: append, upsert, replace dates."""
 
     def read(self) -> DataFrame:
         """The current rows. Of several writes of a key or a date, the newest wins."""
-        folders, last = self.live_folders(), self._commits()[-1]
-        if last.mode == DATES:
-            return self.spark.read.parquet(*self._newest_partitions(folders))
-        writes = self.spark.read.option("basePath", self.path).parquet(*folders)
-        columns = [name for name in writes.columns if name != "version"]
-        if last.keys and len(folders) > 1:
-            newest = [F.max_by(name, "version").alias(name) for name in columns if name not in last.keys]
-            writes = writes.groupBy(*last.keys).agg(*newest)
-        return writes.select(columns)
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one named batch wrote, even if they have been replaced since."""
-        folders = {commit.batch: commit.folder for commit in self._commits()}
-        return self.spark.read.parquet(folders[batch])
-
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write the rows without showing them to readers."""
-        folder = self.next_folder()
-        rows.write.parquet(folder)
-        return Draft(self, folder, self.spark.read.schema(rows.schema).parquet(folder))
+        return self._rows(self.manifest())
+
+    def draft(self, rows: DataFrame, batch: str = "") -> Draft:
+        """Write rows that are to be the table's only contents."""
+        return self._write(rows, Manifest({}), batch)
+
+    def draft_addition(
+        self, rows: DataFrame, batch: str = "", keys: Sequence[str] = (), fold: int = FOLD_WRITES
+    ) -> Draft:
+        """Write rows that are to be added; with `keys`, they replace the earlier rows of the same key.
+
+        Whenever `fold` folders hold equally many writes, they are first folded into one. A table of n
+        writes thus has O(log n) folders, and each row is rewritten O(log n) times.
+        """
+        manifest = self.manifest()._replace(keys=keys)
+        while len(last := dict(list(manifest.folders.items())[-fold:])) == fold and len(set(last.values())) == 1:
+            earlier = {name: writes for name, writes in manifest.folders.items() if name not in last}
+            folded = self._rows(manifest._replace(folders=last))
+            self._write(folded, manifest._replace(folders=earlier), writes=sum(last.values())).publish()
+            manifest = self.manifest()
+        return self._write(rows, manifest, batch)
 
     def replace(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Make the rows the table's only contents, and return them as stored."""
-        return self.draft(rows).publish(REPLACE, batch)
+        return self.draft(rows, batch).publish()
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add the rows. A named batch is added once, however often it is offered."""
-        if batch not in self.batches():
-            self.draft(rows).publish(APPEND, batch)
+        self.upsert(rows, (), batch)
 
-    def upsert(self, changed_rows: DataFrame, keys: Sequence[str], batch: str = "", compact_after: int = 16) -> None:
-        """Insert or update rows by key, writing only those rows. Many such writes are folded into one."""
-        self.draft(changed_rows).publish(APPEND, batch, keys)
-        if len(self.live_folders()) > compact_after:
-            self.replace(self.read())
+    def upsert(self, changed_rows: DataFrame, keys: Sequence[str], batch: str = "", fold: int = FOLD_WRITES) -> None:
+        """Insert or update rows by key, writing only those rows. A named batch is applied once."""
+        if batch not in self.batches():
+            self.draft_addition(changed_rows, batch, keys, fold).publish()
 
     def replace_dates(self, rows: DataFrame, date_column: str, dates: Sequence[date]) -> None:
         """Make the rows the only contents of the dates; a date without rows becomes empty."""
         folder = self.next_folder()
         rows.withColumn("date", F.col(date_column)).hint("rebalance", "date").write.partitionBy("date").parquet(folder)
-        written = {partition for (partition,) in files.find(self.spark, folder, "date=*")}
-        empty = {f"date={day.isoformat()}" for day in dates} - written
+        empty = {f"date={day.isoformat()}" for day in dates} - self._newest_by_date([folder]).keys()
         no_rows = self.spark.createDataFrame([], rows.schema).limit(0)
         run_concurrently(self.spark, lambda partition: no_rows.write.parquet(f"{folder}/{partition}"), empty)
-        self.commit(folder, DATES)
+        in_use = self._newest_by_date([*(self.live_folders() if self.exists() else []), folder]).values()
+        Draft(self, folder, Manifest({_name(each): 1 for each in sorted(in_use)}, by_date=True)).publish()
 
-    def _newest_partitions(self, folders: Sequence[str]) -> list[str]:
-        newest = {partition: folder for folder in folders for (partition,) in files.find(self.spark, folder, "date=*")}
-        return [f"{folder}/{partition}" for partition, folder in newest.items()]
+    def _write(self, rows: DataFrame, beside: Manifest, batch: str = "", writes: int = 1) -> Draft:
+        folder = self.next_folder()
+        rows.write.parquet(folder)
+        batches = [*beside.batches, batch] if batch else beside.batches
+        manifest = beside._replace(folders={**beside.folders, _name(folder): writes}, batches=batches)
+        return Draft(self, folder, manifest, self.spark.read.schema(rows.schema).parquet(folder))
+
+    def _rows(self, manifest: Manifest) -> DataFrame:
+        folders, read = self._paths(manifest), self.spark.read.parquet
+        if manifest.by_date:
+            return read(*(f"{folder}/{partition}" for partition, folder in self._newest_by_date(folders).items()))
+        rows = read(*folders)
+        if not manifest.keys or len(folders) == 1:
+            return rows
+        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+$", 1).cast("int")
+        newest = [F.max_by(name, "_version").alias(name) for name in rows.columns if name not in manifest.keys]
+        return rows.withColumn("_version", version).groupBy(*manifest.keys).agg(*newest).select(rows.columns)
+
+    def _newest_by_date(self, folders: Sequence[str]) -> dict[str, str]:
+        return {partition: folder for folder in folders for (partition,) in files.find(self.spark, folder, "date=*")}
+
+
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.sources import files
 from rentroll.sources.scratch import scratch_folder
-from rentroll.sources.tables import Table, TableNotFoundError
+from rentroll.sources.tables import Table, TableNotFoundError, VersionedFolder
 
 RAW = "raw"
 QUALITY = "quality"
+_RELEASES = "_releases"
 
 
 class Warehouse:
@@ -17,15 +18,16 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_folder(spark)
 
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, self.path(layer, name))
+        return Table(self.spark, f"{self.root}/{layer}/{name}", f"{self.root}/{_RELEASES}")
+
+    def folder(self, layer: str, name: str) -> VersionedFolder:
+        """A place for versions of something other than rows, such as a model."""
+        return VersionedFolder(self.spark, f"{self.root}/{layer}/{name}", f"{self.root}/{_RELEASES}")
 
     def published(self, layer: str = "*", name: str = "*") -> list[tuple[str, str]]:
         """The layer and name of everything that has contents."""
-        written = {tuple(path[:2]) for path in files.find(self.spark, self.root, f"{layer}/{name}/version=*")}
+        written = {tuple(path[:2]) for path in files.find(self.spark, self.root, f"{layer}/{name}/v[0-9]*")}
         return sorted(entry for entry in written if self.table(*entry).exists())
 
     def read(self, name: str) -> DataFrame:

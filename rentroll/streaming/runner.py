@@ -11,7 +11,7 @@ from rentroll.clock import DEFAULT_AS_OF
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import apply_defaults
 from rentroll.sources.extracts import stream_extract
-from rentroll.sources.tables import Table, VersionedFolder
+from rentroll.sources.tables import Table
 from rentroll.sources.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -45,7 +45,7 @@ class StreamJob:
         self._source_dir = source_dir
         self._max_batch_bytes = max_batch_bytes
         self._warehouse = Warehouse(spark, target_dir)
-        self._progress = VersionedFolder(spark, self._warehouse.path(_LAYER, f"{name}_progress"))
+        self._progress = self._warehouse.folder(_LAYER, f"{name}_progress")
 
     def staged(self, source: str) -> DataFrame:
         """The normalized rows of a source, as a stream."""

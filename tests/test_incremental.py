@@ -1,13 +1,18 @@
 """Merging loads into the collections mart."""
 
+import shutil
 from datetime import date
+from functools import partialmethod
 
 import pytest
 
 from rentroll import Warehouse
+from rentroll.finance.queries import monthly_collections
+from rentroll.plans import incremental
 from rentroll.plans.incremental import IncrementalCollections, Load, incremental_collections_merge, loads_around_close
-from tests.comparison import by_key
-from tests.extracts import REGISTERS, rows, write_extracts
+from rentroll.sources.tables import Table
+from tests.comparison import by_key, rows_of
+from tests.extracts import REGISTERS, deliver, rows, write_extracts
 
 
 def test_only_affected_months_are_written_and_a_stopped_merge_resumes(spark, portfolio_of, tmp_path, monkeypatch):
@@ -27,18 +32,18 @@ def test_only_affected_months_are_written_and_a_stopped_merge_resumes(spark, por
     }
     portfolio, warehouse = portfolio_of(**extracts), Warehouse(spark, str(tmp_path / "warehouse"))
     collections = IncrementalCollections(portfolio, warehouse)
-    first, second, third = loads_around_close(portfolio.clock)
+    first, second, _ = loads_around_close(portfolio.clock)
     collections.merge(first)
+    before = {name: rows_of(warehouse.read(name)) for _, name in warehouse.published()}
 
     def stop(*_):
         raise InterruptedError
 
-    monkeypatch.setattr(collections.mart, "upsert", stop)
-    with pytest.raises(InterruptedError):
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(incremental, "release", stop)
         collections.merge(second)
-    assert collections.applied_loads() == [first]
-    with pytest.raises(ValueError, match="Finish merging"):
-        collections.merge(third)
+    assert len(collections.applied_loads()) == 1
+    assert {name: rows_of(warehouse.read(name)) for _, name in warehouse.published()} == before
 
     merged = incremental_collections_merge(spark, write_extracts(tmp_path / "extracts", **extracts), warehouse.root)
     assert by_key(merged, "performance_month", "allocated_payment_amount", "merge_action") == {
@@ -46,7 +51,25 @@ def test_only_affected_months_are_written_and_a_stopped_merge_resumes(spark, por
         "2026-04-01": (1000, "updated"),
         "2026-05-01": (1000, "inserted"),
     }
-    assert collections.applied_loads() == [first, second, third]
-    assert [collections.mart.read_batch(load.name).count() for load in (first, second, third)] == [2, 1, 1]
-    with pytest.raises(ValueError, match="overlaps"):
-        collections.merge(Load(date(2026, 6, 15), date(2026, 6, 16)))
+    assert [str(load.end.date()) for load in collections.applied_loads()] == ["2026-05-31", "2026-06-01", "2026-07-01"]
+    collections.merge(Load(date(2026, 3, 15), date(2026, 6, 16)))
+    assert [spark.read.parquet(folder).count() for folder in collections.mart.live_folders()] == [2, 1, 1]
+
+
+def test_every_later_delivery_is_merged_despite_compaction_and_retention(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(Table, "draft_addition", partialmethod(Table.draft_addition, fold=2))
+    source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, leases=[{"lease_id": "L1"}])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    # The second delivery falls into a load that was merged in part, and the last is stamped like an earlier one.
+    for number, loaded_at in enumerate(["2026-06-10", "2026-06-20", "2026-07-05", "2026-07-20", "2026-07-05"]):
+        assert "afresh" not in caplog.text
+        row = {"charge_id": f"C{number}", "payment_id": f"Y{number}", "source_loaded_at": loaded_at}
+        deliver(source_dir, "charges", [row])
+        deliver(source_dir, "payments", [row])
+        deliver(source_dir, "payment_allocations", [row | {"charge_id": "C0", "allocated_amount": 10}])
+        merged = incremental_collections_merge(spark, source_dir, warehouse.root).drop("merge_action")
+        assert rows_of(merged) == rows_of(monthly_collections(spark, source_dir), *merged.columns)
+        assert rows_of(merged, "charge_count", "allocation_count") == [(number + 1, number + 1)]
+        for layer, name in warehouse.published():
+            for folder in warehouse.table(layer, name).obsolete_folders():
+                shutil.rmtree(folder)

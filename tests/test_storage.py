@@ -1,20 +1,25 @@
 """Published tables, scratch space and the raw load."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rentroll import Portfolio, Warehouse
 from rentroll.operators.combine import literal_table
 from rentroll.plans.loading import load_sources, raw_layer_load
+from rentroll.sources import files
 from rentroll.sources.extracts import MissingColumnsError, conform, read_extract
 from rentroll.sources.schemas import SOURCES
 from rentroll.sources.scratch import scratch_folder
-from rentroll.sources.tables import TableNotFoundError
+from rentroll.sources.tables import TableNotFoundError, release
 from tests.comparison import by_key, rows_of, run_sql
+from tests.extracts import REGISTERS, arrow_table, deliver, write_extracts
 
 
 @pytest.fixture
@@ -45,11 +50,47 @@ def test_a_named_batch_is_appended_once(spark, warehouse):
 def test_upserts_survive_compaction(spark, warehouse):
     table = warehouse.table("streaming", "latest")
     for changes in ([("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", None)]):
-        table.upsert(literal_table(spark, "key string, value int", changes), ["key"], compact_after=2)
+        table.upsert(literal_table(spark, "key string, value int", changes), ["key"], fold=3)
     assert rows_of(warehouse.read("latest")) == [("a", 2), ("b", None), ("c", 3)]
     assert len(table.live_folders()) == 2
 
 
+def test_appends_are_folded_and_retention_loses_neither_rows_nor_batches(spark, warehouse):
+    table = warehouse.table("streaming", "numbers")
+    for number in [*range(12), 0]:
+        table.upsert(spark.range(number, number + 1, numPartitions=1), (), f"batch{number}", fold=2)
+        for folder in table.obsolete_folders():
+            shutil.rmtree(folder)
+        assert len(table.live_folders()) <= 4
+    assert rows_of(table.read()) == [(number,) for number in range(12)]
+
+
+def test_a_plain_parquet_read_cannot_mix_versions(spark, warehouse):
+    table = warehouse.table("core", "numbers")
+    for _ in range(2):
+        table.replace(spark.range(2))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+
+
+@pytest.mark.parametrize("failing", ["/second/", "/_releases/"])
+def test_a_stop_within_a_release_leaves_readers_on_the_last_one(spark, warehouse, monkeypatch, failing):
+    tables, write_text = [warehouse.table("core", name) for name in ("first", "second")], files.write_text
+
+    def write_or_stop(spark, path, text):
+        if failing in path:
+            raise InterruptedError
+        write_text(spark, path, text)
+
+    release(table.draft(spark.range(1)) for table in tables)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "write_text", write_or_stop)
+        release(table.draft(spark.range(2)) for table in tables)
+    assert [table.read().count() for table in tables] == [1, 1]
+    release(table.draft(spark.range(3)) for table in tables)
+    assert [table.read().count() for table in tables] == [3, 3]
+
+
 def test_replacing_dates_leaves_the_others_and_can_empty_one(spark, warehouse):
     january, february, march = days = [date(2026, month, 1) for month in (1, 2, 3)]
     table = warehouse.table("history", "totals")
@@ -79,6 +120,20 @@ def test_raw_load_stores_rows_as_they_came_and_drops_earlier_tables(spark, messy
         warehouse.read("property_financials")
 
 
+@pytest.mark.parametrize("file_name", ["a-first.parquet", "z-last.parquet"])
+def test_a_column_missing_from_one_file_stops_the_load_but_a_column_of_nulls_does_not(spark, tmp_path, file_name):
+    source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, payments=[{}])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    deliver(source_dir, "payments", [{"amount": None}])
+    raw_layer_load(spark, source_dir, warehouse.root)
+
+    missing = ["amount", "is_synthetic", "payment_date", "posted_at", "status"]
+    pq.write_table(arrow_table("payments", [{}]).drop_columns(missing), Path(source_dir, "payments.parquet", file_name))
+    with pytest.raises(MissingColumnsError, match=f"{file_name} lacks required columns: {', '.join(missing)}$"):
+        raw_layer_load(spark, source_dir, warehouse.root)
+    assert warehouse.read("payments").count() == 2
+
+
 def test_columns_are_matched_by_name_and_converted(spark, messy_dir):
     units = read_extract(spark, messy_dir, "rental_units")
     as_text = units.select(F.lit("ignored"), *(F.col(name).cast("string") for name in reversed(units.columns)))
