@@ -1,7 +1,7 @@
 """Taking in charges, payments and allocations as they arrive.
 
 What these jobs must remember is the tables that they write, so they keep no other state. Each batch
-is joined to those tables as an ordinary job, in which Spark can split a hot lease or payment.
+is joined to its own keys' rows in those tables as an ordinary job, in which Spark can split a hot lease or payment.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentroll.cleaning.facts import LEASE_MATCH, net_charge_amount, without_copies
 from rentroll.cleaning.validation import broken_rule
-from rentroll.operators.combine import stack
+from rentroll.operators.combine import rows_with_keys, stack
 from rentroll.sources.scratch import materialize
 from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob
 
@@ -22,7 +22,6 @@ def stream_charge_intake(
 ) -> DataFrame:
     """Store each arriving charge exactly once, as accepted or set aside; returns every charge's disposition."""
     job = StreamJob("charge_intake", spark, source_dir, target_dir, max_batch_bytes)
-    leases = materialize(job.portfolio.lease_facts.select(*LEASE_MATCH, F.lit(True).alias("has_lease")))
     accepted, set_aside = job.table("accepted_charges"), job.table("set_aside_charges")
 
     def take_in(arrivals: DataFrame, batch: str) -> None:
@@ -31,7 +30,9 @@ def stream_charge_intake(
         may_recur = F.col("source_loaded_at") >= arrivals.select(F.min("source_loaded_at")).scalar()
         for table in (accepted, set_aside):
             if table.exists():
-                unseen = unseen.join(table.read().where(may_recur), "charge_id", "left_anti")
+                seen = rows_with_keys(table.read().where(may_recur), arrivals.select("charge_id"))
+                unseen = unseen.join(seen, "charge_id", "left_anti")
+        leases = rows_with_keys(job.portfolio.lease_facts, arrivals.select("lease_id"))
         judged = materialize(_with_disposition(unseen, leases))
         accepted.append(judged.where("disposition = 'accepted'"), batch)
         set_aside.append(judged.where("disposition != 'accepted'"), batch)
@@ -59,7 +60,8 @@ def stream_payment_matching(
         candidates = arrivals.where("payment_allocation_id IS NOT NULL").select(_ALLOCATION)
         if waiting.exists():
             candidates = candidates.unionByName(waiting.read())
-        tried = materialize(candidates.join(payments.read(), "payment_id", "left"))
+        named = rows_with_keys(payments.read(), candidates.select("payment_id"))
+        tried = materialize(candidates.join(named, "payment_id", "left"))
         matched.append(tried.where("payment_date IS NOT NULL"), batch)
         waiting.replace(tried.where("payment_date IS NULL").select(_ALLOCATION), batch)
 
@@ -84,7 +86,7 @@ def _with_disposition(charges: DataFrame, leases: DataFrame) -> DataFrame:
     )
     net_amount = F.when(disposition == "accepted", net_charge_amount())
     return (
-        charges.join(leases, LEASE_MATCH, "left")
+        charges.join(leases.select(*LEASE_MATCH, F.lit(True).alias("has_lease")), LEASE_MATCH, "left")
         .withColumns({"disposition": disposition, "net_charge_amount": net_amount})
         .drop("has_lease")
     )

@@ -1,22 +1,28 @@
-"""Live work-order state and deadline alerts from status events that arrive in any order."""
+"""Live work-order state and deadline alerts from status events that arrive in any order.
+
+Each job keeps a summary per order that can absorb further events. A batch is merged into the summaries
+of its own orders as an ordinary job, so its shuffles follow its size and Spark can split a hot order.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.cleaning.facts import SINCE_OPENING
+from rentroll.cleaning.facts import SINCE_OPENING, work_order_facts
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.functions.columns import is_true
 from rentroll.functions.dates import moment
-from rentroll.maintenance.events import replay_events
 from rentroll.maintenance.service_levels import under_policy
-from rentroll.operators.salting import hot_keys, salted_join
+from rentroll.operators.combine import rows_with_keys
+from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.scratch import materialize
+from rentroll.sources.tables import Table
 from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob
 
 _EVENTS = "work_order_status_history"
 _KEY = ["work_order_id"]
+_CLOSED_AT = "if(work_order_status = 'closed', event_at, NULL)"
 
 
 def stream_work_order_state(
@@ -24,11 +30,34 @@ def stream_work_order_state(
 ) -> DataFrame:
     """Keep a table with the current state of every work order that has a status event."""
     job = StreamJob("work_order_state", spark, source_dir, target_dir, max_batch_bytes)
-    orders = job.portfolio.work_order_facts.select("work_order_id", "opened_at", "property_id")
-    events = _events_of(job, orders).where("work_order_status IS NOT NULL")
     states = job.table("work_order_state")
-    job.run(replay_events(events, [*_KEY, "property_id"]), lambda changed, _batch: states.upsert(changed, _KEY))
-    return states.read()
+
+    def absorb(events: DataFrame, batch: str) -> None:
+        alone = _with_order(events, job.portfolio).selectExpr(
+            "work_order_id",
+            "property_id",
+            "work_order_status AS latest_status",
+            "event_at AS latest_status_at",
+            "event_sequence AS latest_sequence",
+            "status_event_id AS latest_event_id",
+            "1L AS event_count",
+            "bigint(work_order_status = 'reopened') AS reopen_count",
+            f"{_CLOSED_AT} AS last_closed_at",
+        )
+        latest = F.max(F.struct("latest_sequence", "latest_event_id", "latest_status", "latest_status_at"))
+        merged = _with_stored(alone, states).groupBy(*_KEY, "property_id")
+        changed = merged.agg(
+            *(latest[name].alias(name) for name in ("latest_status", "latest_status_at", "latest_sequence")),
+            *(F.sum(name).alias(name) for name in ("event_count", "reopen_count")),
+            (latest.latest_status != "closed").alias("is_open"),
+            F.when(latest.latest_status == "closed", F.max("last_closed_at")).alias("valid_closed_at"),
+            latest.latest_event_id.alias("latest_event_id"),
+            F.max("last_closed_at").alias("last_closed_at"),
+        )
+        states.upsert(changed, _KEY, batch)
+
+    job.run(job.valid(_EVENTS).where("work_order_status IS NOT NULL"), absorb)
+    return states.read().drop("latest_event_id", "last_closed_at")
 
 
 def stream_sla_breach_alerts(
@@ -45,34 +74,35 @@ def stream_sla_breach_alerts(
     job = StreamJob("sla_breach_alerts", spark, source_dir, target_dir, max_batch_bytes, as_of)
     cutoff = moment(job.portfolio.clock.cutoff)
     deadline = F.col("opened_at") + F.col("resolution_target_hours") * F.expr("INTERVAL 1 HOUR")
-    overdue = (
-        under_policy(job.portfolio.work_order_facts, job.portfolio.sla_policy)
-        .where(deadline < cutoff)
-        .select("work_order_id", "opened_at", "property_id", "priority", deadline.alias("deadline_at"))
-    )
-    first_closes = (
-        _events_of(job, overdue)
-        .where(F.col("event_at") <= cutoff)
-        .groupBy("work_order_id", "property_id", "priority", "deadline_at")
-        .agg(F.min(F.when(F.col("work_order_status") == "closed", F.col("event_at"))).alias("first_closed_at"))
-        .withColumn("is_withdrawn", is_true(F.col("first_closed_at") <= F.col("deadline_at")))
-    )
-    alerts = job.table("sla_breach_alerts")
-
-    def raise_and_withdraw(changed: DataFrame, _batch: str) -> None:
-        if not alerts.exists():
-            alerts.upsert(changed.where("NOT is_withdrawn"), _KEY)
-            return
-        changed = materialize(changed)
-        withdrawn = changed.where("is_withdrawn").join(alerts.read(), "work_order_id", "left_semi")
-        alerts.upsert(changed.where("NOT is_withdrawn").unionByName(withdrawn), _KEY)
-
-    job.run(first_closes, raise_and_withdraw)
+    order = ["work_order_id", "property_id", "priority", "deadline_at"]
+    watched, alerts = job.table("watched_orders"), job.table("sla_breach_alerts")
+
+    def raise_and_withdraw(events: DataFrame, batch: str) -> None:
+        overdue = under_policy(_with_order(events, job.portfolio), job.portfolio.sla_policy).where(deadline < cutoff)
+        closes = overdue.withColumn("deadline_at", deadline).selectExpr(*order, f"{_CLOSED_AT} AS first_closed_at")
+        earliest = _with_stored(closes, watched).groupBy(order).agg(F.min("first_closed_at").alias("first_closed_at"))
+        changed = materialize(earliest.withColumn("is_withdrawn", is_true(F.expr("first_closed_at <= deadline_at"))))
+        news = changed.where("NOT is_withdrawn")
+        if alerts.exists():
+            timely = changed.where("is_withdrawn")
+            news = news.union(timely.join(rows_with_keys(alerts.read(), timely.select(_KEY)), _KEY, "left_semi"))
+        alerts.upsert(news, _KEY, batch)
+        watched.upsert(changed.drop("is_withdrawn"), _KEY, batch)
+
+    job.run(job.valid(_EVENTS).where(F.col("event_at") <= cutoff), raise_and_withdraw)
     return alerts.read().where("NOT is_withdrawn").drop("is_withdrawn")
 
 
-def _events_of(job: StreamJob, orders: DataFrame) -> DataFrame:
-    """The stream of valid events of the given orders, each with its order's columns."""
-    busiest_orders = hot_keys(job.portfolio.raw(_EVENTS), "work_order_id")
-    events = salted_join(job.valid(_EVENTS), materialize(orders), "work_order_id", busiest_orders, "status_event_id")
-    return events.where(SINCE_OPENING)
+def _with_order(events: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """The events of kept orders from their opening on, with the order's columns. Only those orders are cleaned."""
+    orders = work_order_facts(rows_with_keys(portfolio.valid("work_orders"), events.select(_KEY)), portfolio.vendor_dim)
+    events = events.select(*_KEY, "status_event_id", "work_order_status", "event_at", "event_sequence")
+    joined = events.join(orders.select(*_KEY, "opened_at", "property_id", "priority"), _KEY)
+    return materialize(joined.where(SINCE_OPENING))
+
+
+def _with_stored(summaries: DataFrame, table: Table) -> DataFrame:
+    """The summaries, and the stored ones of the same orders."""
+    if not table.exists():
+        return summaries
+    return summaries.union(rows_with_keys(table.read(), summaries.select(_KEY)).select(summaries.columns))

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentroll import Selection
+from rentroll.operators import combine
 from rentroll.operators.asof import join_latest_before, with_totals_before
 from rentroll.operators.chains import find_roots
 from rentroll.operators.combine import count_rows, literal_table, with_group_totals
 from rentroll.operators.intervals import count_coverage, without_overlap
 from rentroll.operators.ranking import exact_quantile, number_rows, with_next_row
-from rentroll.operators.salting import hot_keys, salted_join
 from rentroll.operators.snapshots import SchemaMismatchError, changed_values, compare_snapshots
 from tests.comparison import by_key, rows_of
 
@@ -78,12 +78,13 @@ def test_count_rows_names_empty_tables(scores):
     assert by_key(counts, "table_name", "row_count") == {"all": 400, "none": 0}
 
 
-def test_salted_join_equals_a_plain_join(spark, scores):
+@pytest.mark.parametrize("bound", [0, 2], ids=["shuffled", "broadcast"])
+def test_rows_are_found_by_key_on_either_side_of_the_broadcast_bound(spark, scores, monkeypatch, bound):
+    monkeypatch.setattr(combine, "BROADCAST_ENTRIES", bound)
     _, table = scores
-    lookup = literal_table(spark, "key string, label string", [("hot", "H"), ("a", "A"), (None, "N")])
-    hot = hot_keys(table, "key", share=0.4)
-    assert "hot" in hot and len(hot) <= 2
-    assert rows_of(salted_join(table, lookup, "key", hot, "id")) == rows_of(table.join(lookup, "key"))
+    found = combine.rows_with_keys(table, literal_table(spark, "key string", [("hot",), ("hot",), (None,)]))
+    assert rows_of(found) == rows_of(table.where("key = 'hot'"))
+    assert ("broadcast" in found._jdf.queryExecution().analyzed().toString()) == bool(bound)
 
 
 def test_coverage_counts_each_key_once_per_day(spark):
