@@ -1,4 +1,4 @@
-"""Which rent charges will still be unpaid 30 days after they fall due, judged from the tenant's record."""
+"""Which rent charges will still be unpaid 30 days after they fall due, judged from the charge and its tenant."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentroll.clock import DEFAULT_AS_OF, add_months
+from rentroll.functions.columns import is_true
 from rentroll.ledger.reconciliation import balance_on, with_receipts
 from rentroll.models.training import ModelStore, holdout_start, logistic_pipeline, ranking_quality
 from rentroll.operators.asof import with_totals_before
@@ -15,7 +16,8 @@ from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 
 LATE_AFTER_DAYS = 30
-FEATURES = ("log_late_share", "log_slow_share", "log_charges_judged")
+TENANT_FEATURES = ("log_late_share", "log_slow_share", "log_charges_judged")
+CHARGE_FEATURES = ("has_no_property", "has_other_property", "differs_from_rent")
 
 # Being unpaid after a few days is a weaker sign than being late, but it is seen weeks sooner.
 _SLOW_AFTER_DAYS = 5
@@ -25,12 +27,19 @@ _PRIOR_LATE_SHARE = 0.05
 _PRIOR_SLOW_SHARE = 0.2
 
 
-def rent_outcomes(charges: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Each rent charge above zero, with whether it was short on the eve of its due date, days later, and after 30."""
-    rent = charges.where("charge_type = 'rent' AND net_charge_amount > 0")
+def rent_outcomes(charges: DataFrame, allocations: DataFrame, leases: DataFrame) -> DataFrame:
+    """Each rent charge above zero, with whether it was short on the eve of its due date, days later, and after 30.
+
+    It also says how the charge departs from its lease: cash cannot settle one that is billed to the wrong property.
+    """
+    terms = leases.select("lease_id", F.col("property_id").alias("leased_property_id"), "monthly_rent")
+    rent = charges.where("charge_type = 'rent' AND net_charge_amount > 0").join(terms, "lease_id")
+    departures = ("property_id IS NULL", "property_id != leased_property_id", "charge_amount != monthly_rent")
+    flags = [is_true(F.expr(test)).alias(name) for name, test in zip(CHARGE_FEATURES, departures, strict=True)]
     horizons = {"is_open": -1, "is_slow": _SLOW_AFTER_DAYS, "is_late": LATE_AFTER_DAYS}
     still_short = [(balance_on(F.date_add("due_date", days)) > 0).alias(name) for name, days in horizons.items()]
-    return with_receipts(rent, allocations).select("charge_id", "tenant_id", "charge_date", "due_date", *still_short)
+    paid = with_receipts(rent, allocations)
+    return paid.select("charge_id", "tenant_id", "charge_date", "due_date", *flags, *still_short)
 
 
 def late_rent_features(outcomes: DataFrame) -> DataFrame:
@@ -58,7 +67,7 @@ def late_rent_features(outcomes: DataFrame) -> DataFrame:
     return (
         with_totals_before(outcomes, record, "tenant_id", "due_date")
         .withColumns({**shares, "log_charges_judged": F.log1p(F.least("late_judged", F.lit(36)))})
-        .select("charge_id", "tenant_id", "due_date", "is_open", "is_late", *FEATURES)
+        .select("charge_id", "tenant_id", "due_date", "is_open", "is_late", *TENANT_FEATURES, *CHARGE_FEATURES)
     )
 
 
@@ -71,13 +80,13 @@ def late_rent_risk_model(
     due. A charge that was paid in advance cannot be late, and is neither learned from nor in doubt.
     """
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    outcomes = materialize(rent_outcomes(portfolio.charge_facts, portfolio.paid_allocations))
+    outcomes = materialize(rent_outcomes(portfolio.charge_facts, portfolio.paid_allocations, portfolio.lease_facts))
     examples = materialize(late_rent_features(outcomes))
     due, first_scored = F.col("due_date"), holdout_start(portfolio.clock)
 
     store = ModelStore(Warehouse(spark, target_dir), "late_rent_risk")
     training = examples.where(F.col("is_open") & (due < add_months(first_scored, -1)))
-    store.train(logistic_pipeline(FEATURES), training, F.col("is_late"), _PRIOR_LATE_SHARE)
+    store.train(logistic_pipeline(TENANT_FEATURES + CHARGE_FEATURES), training, F.col("is_late"), _PRIOR_LATE_SHARE)
     probability = F.when(F.col("is_open"), F.col("prediction")).otherwise(0.0)
     scores = store.scores.replace(
         store.predict(examples.where((due >= first_scored) & (due < portfolio.clock.as_of_month))).select(

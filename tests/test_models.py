@@ -1,6 +1,7 @@
 """The models must beat a naive guess on held-out rows, and must not peek at what they predict."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def test_classifiers_rank_the_holdout_and_report_how_well(spark, sample_dir, tmp
     assert by_key(quality, "metric", "value")["area_under_roc"] == pytest.approx(area_under_roc(scored), abs=0.005)
 
 
+def test_late_rent_is_ranked_well_on_extracts_riddled_with_nulls(spark, data_dir):
+    if not os.path.isdir(source_dir := os.path.join(data_dir, "odd")):
+        pytest.skip("The samples have no copy with injected nulls.")
+    assert area_under_roc(rows_of(late_rent_risk_model(spark, source_dir), "is_late", "late_probability")) >= 0.65
+
+
 def test_repair_costs_are_closer_than_the_median(spark, sample_dir, tmp_path):
     result = repair_cost_model(spark, sample_dir, str(tmp_path))
     assert_matches_definition(result.drop("expected_cost", "excess_cost"), "orders_to_score", sample_dir)
@@ -67,7 +74,7 @@ def test_cash_from_the_due_date_on_is_no_input_to_late_risk(spark, messy_dir):
     portfolio.share("charge_facts", "paid_allocations")
 
     def inputs(allocations):
-        features = late_rent_features(rent_outcomes(portfolio.charge_facts, allocations))
+        features = late_rent_features(rent_outcomes(portfolio.charge_facts, allocations, portfolio.lease_facts))
         return rows_of(features.where("due_date <= '2026-03-01'").drop("is_late"))
 
     all_cash = portfolio.paid_allocations
