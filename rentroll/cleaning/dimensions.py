@@ -9,6 +9,10 @@ from rentroll.sources.schemas import LINEAGE
 
 PROPERTY_ATTRIBUTES = ("property_name", "market_id", "property_class")
 _ACTIVE_RANGE = ("active_from", "active_to")
+_BENCHMARK_DETAILS = {
+    **dict.fromkeys(("county_name", "state_code", "benchmark_label", "benchmark_source_url", *LINEAGE), "string"),
+    "source_loaded_at": "timestamp_ntz",
+}
 
 
 def property_dim(properties: DataFrame, clock: Clock) -> DataFrame:
@@ -42,9 +46,13 @@ def vendor_dim(vendors: DataFrame) -> DataFrame:
 
 
 def rent_benchmark_dim(benchmarks: DataFrame) -> DataFrame:
-    """Rent benchmarks under a key made of market, fiscal year and bedrooms."""
+    """Rent benchmarks under a key made of market, fiscal year and bedrooms. What their source does not say is null."""
     key = F.concat_ws("|", "market_id", "fiscal_year", "bedrooms")
-    return benchmarks.select(key.alias("benchmark_key"), "*").drop("is_synthetic")
+    details = [
+        F.col(name) if name in benchmarks.columns else F.lit(None).cast(kind).alias(name)
+        for name, kind in _BENCHMARK_DETAILS.items()
+    ]
+    return benchmarks.select(key.alias("benchmark_key"), "market_id", "bedrooms", "fiscal_year", "fmr_amount", *details)
 
 
 def calendar_days(spark: SparkSession, clock: Clock) -> DataFrame:

@@ -21,9 +21,8 @@ def asking_rent_benchmarks(known_units: DataFrame, clock: Clock) -> DataFrame:
     """A benchmark dimension from the portfolio's own asking rents, for use where no published one is at hand."""
     units = known_units.where("market_id IS NOT NULL AND bedrooms >= 0")
     rents = exact_quantile(units, _SEGMENT, "market_rent", BENCHMARK_SHARE, row_id="unit_id")
-    return rent_benchmark_dim(
-        rents.select(*_SEGMENT, F.lit(clock.as_of.year).alias("fiscal_year"), F.col("market_rent").alias("fmr_amount"))
-    )
+    described = {"fiscal_year": F.lit(clock.as_of.year), "benchmark_label": F.lit("Own asking rents")}
+    return rent_benchmark_dim(rents.withColumnRenamed("market_rent", "fmr_amount").withColumns(described))
 
 
 def publish_benchmarks(benchmarks: DataFrame, dimension: Table) -> DataFrame:
@@ -37,7 +36,8 @@ def publish_benchmarks(benchmarks: DataFrame, dimension: Table) -> DataFrame:
 def rent_benchmark_comparison(
     benchmarks: DataFrame, known_units: DataFrame, leases: DataFrame, clock: Clock
 ) -> DataFrame:
-    """Each benchmark with the leases in force in its market and bedroom count, and how their rents compare."""
+    """Each benchmark of the as-of year with the leases in force in its segment, and how their rents compare."""
+    benchmarks = benchmarks.where(F.col("fiscal_year") == clock.as_of.year)
     in_force = leases.where(F.lit(clock.as_of).between(F.col("lease_start_date"), F.col("lease_end_date")))
     rents = in_force.join(known_units, "unit_id").join(benchmarks, _SEGMENT)
     totals = rents.groupBy("benchmark_key").agg(

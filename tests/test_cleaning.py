@@ -115,6 +115,14 @@ def test_a_delivered_benchmark_extract_is_cleaned_and_keyed(portfolio_of):
     assert by_key(portfolio.rent_benchmark_dim, "benchmark_key", "fmr_amount") == {"NORTH|2026|2": 1400}
 
 
+def test_rents_are_compared_with_one_year_and_the_dimension_has_one_schema(jobs_over):
+    benchmarks = rows("market_id fiscal_year fmr_amount", ("NORTH", 2025, 900), ("NORTH", 2026, 1100))
+    delivered, without = jobs_over(**REGISTERS, leases=[{}], rent_benchmarks=benchmarks), jobs_over(**REGISTERS)
+    compared = by_key(delivered("rent_benchmark_comparison"), "market_id", "benchmark_rent", "lease_count")
+    assert compared == {"NORTH": (1100, 1)}
+    assert delivered("rent_benchmark_dim").dtypes == without("rent_benchmark_dim").dtypes
+
+
 def test_benchmarks_with_a_repeated_key_are_not_published(spark, tmp_path):
     source_dir = write_extracts(tmp_path, rent_benchmarks=rows("market_id", ("north",), ("NORTH",)))
     with pytest.raises(ValueError, match="repeat a market"):
