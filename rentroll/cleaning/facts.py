@@ -145,6 +145,11 @@ def allocation_facts(paid: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
+def settling_allocations(paid: DataFrame, charges: DataFrame, leases: DataFrame) -> DataFrame:
+    """The rows of `allocation_facts` without the charge's columns, for which its copies need not be removed."""
+    return paid.join(charges.join(leases, LEASE_MATCH, "left_semi"), CHARGE_MATCH, "left_semi")
+
+
 def gl_facts(entries: DataFrame, excluded_journals: Sequence[str] = EXCLUDED_JOURNALS) -> DataFrame:
     """The valid ledger lines outside the excluded journals."""
     return entries.where(~F.col("journal_id").isin(list(excluded_journals))).select(

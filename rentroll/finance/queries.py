@@ -45,10 +45,12 @@ def ledger_drillthrough(spark: SparkSession, source_dir: str, as_of: date = DEFA
     return Portfolio.from_folder(spark, source_dir, as_of).ledger_drillthrough
 
 
-def property_list(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The properties that are active on the as-of date, by name."""
+def property_list(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, include_inactive: bool = False
+) -> DataFrame:
+    """The properties that are active on the as-of date, or all of them, by name."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.property_list(portfolio.property_dim)
+    return decisions.property_list(portfolio.property_dim, active_only=not include_inactive)
 
 
 def financial_summary(
@@ -64,7 +66,7 @@ def top_financial_reviews(
 ) -> DataFrame:
     """The ten most urgent financial reviews, each with the action to take."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.top_financial_reviews(portfolio.financial_review_queue, selection)
+    return decisions.top_financial_reviews(portfolio.review_queue_by(selection.until(as_of)), selection)
 
 
 def noi_trend(
@@ -80,10 +82,9 @@ def financial_rankings(
 ) -> DataFrame:
     """All properties, worst first, by budget variance, peer gap and collection rate."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    portfolio.share("property_financials", "monthly_collections")
-    return decisions.financial_rankings(
-        portfolio.property_financials, portfolio.peer_gaps, portfolio.monthly_collections, selection
-    )
+    portfolio.share("property_financials")
+    collections = portfolio.newest_collections_by(selection.until(as_of))
+    return decisions.financial_rankings(portfolio.property_financials, portfolio.peer_gaps, collections, selection)
 
 
 def expense_category_summary(

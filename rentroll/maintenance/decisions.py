@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.numbers import money_sum, or_zero, percent, ratio
-from rentroll.maintenance.workload import PROPERTY_MONTH
+from rentroll.maintenance.workload import PROPERTY_MONTH, with_opening_month
 from rentroll.operators.combine import side_by_side
 from rentroll.operators.ranking import number_rows
 from rentroll.operators.selection import EVERYTHING, Selection
@@ -26,7 +26,7 @@ def operations_summary(monthly: DataFrame, open_orders: DataFrame, selection: Se
         _percent_of_sums("reactive_count", "work_order_count").alias("reactive_pct"),
         ratio(F.sum("total_maintenance_cost"), F.sum("active_rentable_units")).alias("cost_per_active_unit"),
     )
-    return side_by_side(latest, selection.properties(open_orders).agg(F.count("*").alias("open_order_count")))
+    return side_by_side(latest, selection.snapshot(open_orders).agg(F.count("*").alias("open_order_count")))
 
 
 def workload_trend(monthly: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
@@ -77,20 +77,23 @@ def maintenance_rankings(
             "primary_cost_driver",
         )
     )
-    worst_first = {
-        "service_rank": [F.desc("breached_backlog_count"), F.desc("work_orders_per_100_units")],
-        "cost_per_unit_rank": [F.desc("cost_per_active_unit")],
-        "cost_change_rank": [F.abs("total_cost_change").desc()],
+    worse_if_larger = {
+        "service_rank": [F.col("breached_backlog_count"), F.col("work_orders_per_100_units")],
+        "cost_per_unit_rank": [F.col("cost_per_active_unit")],
+        "cost_change_rank": [F.abs("total_cost_change")],
     }
-    for name, order in worst_first.items():
-        ranked = number_rows(ranked, name, [*order, "property_id"])
-    return ranked
+    # One sort ranks all three lists. A null measure is the smallest in an array, and so comes last.
+    lists = F.posexplode(F.array(*(F.array(*measures).cast("array<double>") for measures in worse_if_larger.values())))
+    entries = ranked.select("*", lists.alias("list", "measures"))
+    numbered = number_rows(entries, "rank", [F.desc("measures"), "property_id"], within=["list"])
+    ranks = [F.max(F.when(F.col("list") == at, F.col("rank"))).alias(name) for at, name in enumerate(worse_if_larger)]
+    return numbered.groupBy(ranked.columns).agg(*ranks)
 
 
 def recurrence_hotspots(repeats: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
-    """Properties and categories ranked by their repeat repairs."""
+    """Properties and categories ranked by their repeat repairs, through the selected month."""
     totals = (
-        selection.properties(repeats)
+        selection.properties(selection.through_date(with_opening_month(repeats), _MONTH))
         .groupBy("property_id", "category", "property_name")
         .agg(
             F.count("*").alias("recurring_orders"),

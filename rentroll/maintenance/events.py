@@ -1,7 +1,5 @@
 """Work-order status events: making them from milestones, and replaying them into a state."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +29,16 @@ def last_status_event() -> Column:
     return F.max(F.when(F.col("work_order_status").isNotNull(), event))
 
 
-def replay_events(events: DataFrame, keys: Sequence[str] = ("work_order_id",)) -> DataFrame:
+def replay_events(events: DataFrame) -> DataFrame:
     """The state in which its events leave each order. Sequence numbers decide their order, not times.
 
-    The state is a plain aggregate, so it does not depend on arrival order and works on a stream too.
     A close counts only while no later event has reopened the order.
     """
     status, last = F.col("work_order_status"), last_status_event()
     newest_close = F.max(F.when(status == "closed", F.col("event_at")))
-    return events.groupBy(*keys).agg(
+    return events.groupBy("work_order_id").agg(
         last.work_order_status.alias("latest_status"),
         F.max_by("event_at", F.struct("event_sequence", "status_event_id")).alias("latest_status_at"),
-        last.event_sequence.alias("latest_sequence"),
-        F.count("*").alias("event_count"),
         F.count_if(status == "reopened").alias("reopen_count"),
-        (last.work_order_status != "closed").alias("is_open"),
         F.when(last.work_order_status == "closed", newest_close).alias("valid_closed_at"),
     )

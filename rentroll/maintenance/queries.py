@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentroll.clock import DEFAULT_AS_OF
-from rentroll.maintenance import decisions, events, recurrence
+from rentroll.clock import DEFAULT_AS_OF, add_months, month_end
+from rentroll.maintenance import decisions, events, recurrence, workload
 from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
+from rentroll.sources.scratch import materialize
 
 
 def work_order_performance(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -58,9 +60,13 @@ def milestones_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def operations_summary(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """The latest month's workload, service level and cost, and the number of open orders."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.operations_summary(portfolio.maintenance_monthly, portfolio.open_orders, selection)
+    """The latest month's workload, service level and cost, and the number of orders open at its end."""
+    last_day = min(as_of, month_end(selection.until(as_of)))
+    portfolio = Portfolio.from_folder(spark, source_dir, last_day)
+    open_orders = portfolio.open_orders
+    if last_day < as_of:
+        open_orders = open_orders.where(F.col("opened_at").cast("date") <= last_day)
+    return decisions.operations_summary(portfolio.maintenance_monthly, open_orders, selection.undated())
 
 
 def workload_trend(
@@ -76,8 +82,10 @@ def category_movers(
 ) -> DataFrame:
     """The maintenance categories that grew most in the latest month."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    portfolio.share("category_monthly")
-    return decisions.category_movers(portfolio.category_monthly, selection)
+    months = selection.through_date(selection.properties(portfolio.property_months), "month_start_date")
+    latest = months.agg(F.max("month_start_date")).first()[0] or portfolio.clock.as_of_month
+    compared = workload.category_monthly(months, portfolio.work_order_performance, [add_months(latest, -1), latest])
+    return decisions.category_movers(materialize(compared))
 
 
 def maintenance_rankings(
@@ -108,7 +116,7 @@ def vendor_outliers(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_
 def repeat_repair_chains(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Repeat repairs traced back to the original order, with what each unsolved problem has cost."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return recurrence.repeat_repair_chains(portfolio.repeat_repairs, portfolio.work_order_facts)
+    return recurrence.repeat_repair_chains(portfolio.repeat_repairs, portfolio.repair_orders)
 
 
 def resolution_time_percentiles(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

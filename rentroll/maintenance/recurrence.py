@@ -5,7 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentroll.cleaning.dimensions import with_unit
+from rentroll.cleaning.facts import SINCE_OPENING
 from rentroll.functions.numbers import money_sum
+from rentroll.maintenance.service_levels import under_policy
 from rentroll.operators.asof import join_latest_before
 from rentroll.operators.chains import find_roots
 from rentroll.operators.combine import with_group_totals
@@ -13,32 +16,39 @@ from rentroll.sources.scratch import materialize
 
 RECURRENCE_DAYS = 90
 
-_IS_REPAIR = "maintenance_type != 'preventive'"
 _PROBLEM = ["unit_id", "category"]
 
 
+def repair_orders(orders: DataFrame) -> DataFrame:
+    """The orders that are not preventive, with only what it takes to find and cost their repeats."""
+    repairs = orders.where("maintenance_type != 'preventive'")
+    return repairs.select("work_order_id", "property_id", *_PROBLEM, "priority", "opened_at", "total_cost")
+
+
 def repeat_repairs(
-    performance: DataFrame, orders: DataFrame, events: DataFrame, days: int = RECURRENCE_DAYS
+    repairs: DataFrame, events: DataFrame, known_units: DataFrame, policy: DataFrame, days: int = RECURRENCE_DAYS
 ) -> DataFrame:
     """The repairs opened within `days` after a repair of the same unit and category was closed, with that one.
 
-    Any close counts, even one that was later reopened. No order can match its own close, since
-    events that precede an order's opening were removed in cleaning.
+    Any close counts, even one that was later reopened, but a repeat must be at a known unit and under
+    the policy. No order can match its own close, since events before an order's opening do not count.
     """
     closes = (
         events.where("work_order_status = 'closed'")
-        .join(orders.where(_IS_REPAIR).select("work_order_id", "category"), "work_order_id")
+        .join(repairs, "work_order_id")
+        .where(SINCE_OPENING)
         .selectExpr(*_PROBLEM, "work_order_id AS prior_work_order_id", "event_at AS prior_closed_at")
     )
-    return join_latest_before(
-        performance.where(_IS_REPAIR),
+    repeats = join_latest_before(
+        repairs,
         closes,
         keys=_PROBLEM,
         row_time="opened_at",
         event_time="prior_closed_at",
         event_id="prior_work_order_id",
         within=timedelta(days=days),
-    ).select(
+    )
+    return with_unit(under_policy(repeats, policy), known_units).select(
         "work_order_id",
         "property_id",
         "property_name",

@@ -16,7 +16,7 @@ from rentroll.maintenance.events import replay_events
 from rentroll.operators.combine import literal_table
 from rentroll.operators.ranking import number_rows
 
-POLICY_VERSION = "OPS-SLA-2023-01"
+POLICY_VERSION = "standard-1"
 # Hours allowed until the first response and until resolution, by priority.
 TARGET_HOURS = {"emergency": (1.0, 8.0), "high": (4.0, 24.0), "normal": (24.0, 72.0), "low": (48.0, 120.0)}
 # Open orders are worked heaviest first; any other priority weighs 1.

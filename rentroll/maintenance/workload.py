@@ -1,16 +1,20 @@
 """Maintenance workload and cost by month. An order belongs to the month in which it was opened."""
 
+from collections.abc import Sequence
+from datetime import date, datetime, time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.cleaning.facts import COSTS
-from rentroll.clock import Clock
-from rentroll.functions.dates import date_array, mean_hours, month_of
+from rentroll.clock import Clock, add_months
+from rentroll.functions.dates import mean_hours, moment, month_of
 from rentroll.functions.numbers import money, money_per, money_sum, or_zero, percent
 from rentroll.leasing.occupancy import month_end_capacity
 from rentroll.maintenance.service_levels import HIGH_PRIORITIES
 
 PROPERTY_MONTH = ["property_id", "month_start_date"]
+_GRID_SLOTS = 1024
 
 
 def property_months(properties: DataFrame, units: DataFrame, clock: Clock) -> DataFrame:
@@ -63,18 +67,26 @@ def maintenance_monthly(months: DataFrame, performance: DataFrame) -> DataFrame:
     )
 
 
-def category_monthly(months: DataFrame, performance: DataFrame, clock: Clock) -> DataFrame:
-    """Orders and cost per property, month and category, zero-filled for every category in use anywhere."""
+def category_monthly(months: DataFrame, performance: DataFrame, only: Sequence[date] = ()) -> DataFrame:
+    """Orders and cost per property, month and category, zero-filled for every category in use anywhere.
+
+    `only` limits the report to some consecutive months; the categories are still those of all dates.
+    """
     grain = [*PROPERTY_MONTH, "category"]
     categorized = with_opening_month(performance).where("category IS NOT NULL")
+    # The grid is the output itself. Spark broadcasts the categories once it has measured them; failing
+    # that, their copies spread the join evenly, where a month would offer only a few dozen keys.
+    slots = F.explode(F.sequence(F.lit(0), F.lit(_GRID_SLOTS - 1)))
+    categories = categorized.select("category").distinct().withColumn("slot", slots)
+    if only:
+        months = months.where(F.col("month_start_date").isin(list(only)))
+        first, stop = (moment(datetime.combine(day, time.min)) for day in (min(only), add_months(max(only), 1)))
+        categorized = categorized.where((F.col("opened_at") >= first) & (F.col("opened_at") < stop))
     work = categorized.groupBy(grain).agg(
         F.count("*").alias("orders"),
         money_sum("total_cost").alias("cost"),
         mean_hours("resolution_hours").alias("average_resolution_hours"),
     )
-    # The grid is the output itself: each property month gets the few categories in use.
-    first_days = date_array([day.replace(day=1) for day in clock.history_month_ends])
-    category_months = categorized.select("category").distinct().withColumn("month_start_date", F.explode(first_days))
     orders, cost = or_zero("orders"), or_zero("cost")
     series = Window.partitionBy("property_id", "category").orderBy("month_start_date")
 
@@ -82,7 +94,8 @@ def category_monthly(months: DataFrame, performance: DataFrame, clock: Clock) ->
         return value - F.lag(value).over(series)
 
     return (
-        months.join(category_months, "month_start_date")
+        months.withColumn("slot", F.pmod(F.hash("property_id"), F.lit(_GRID_SLOTS)))
+        .join(categories, "slot")
         .join(work, grain, "left")
         .select(
             *grain,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentroll.functions.numbers import or_zero
 from rentroll.operators.combine import stack
+from rentroll.sources.scratch import materialize
 
 
 def join_latest_before(
@@ -27,7 +28,7 @@ def join_latest_before(
 
     Both sides are first reduced to their distinct instants on one timeline. A hot key is then split
     by day: one window looks back inside a day, and a second, over one row per day, carries the last
-    event of the days before. `rows` is read twice.
+    event of the days before. `rows` is read twice and `events` once.
     """
     timeline = stack(
         [
@@ -36,7 +37,7 @@ def join_latest_before(
         ]
     ).dropna(subset=[*keys, "_at"])
     event = F.when(F.col(event_id).isNotNull(), F.struct(F.col("_at").alias(event_time), event_id))
-    instants = (
+    instants = materialize(
         timeline.groupBy(*keys, "_at")
         .agg(F.min(event_id).alias(event_id))
         .select(*keys, "_at", F.col("_at").cast("date").alias("_day"), event.alias("_event"))

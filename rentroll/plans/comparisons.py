@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.clock import DEFAULT_AS_OF, Clock
+from rentroll.clock import DEFAULT_AS_OF
 from rentroll.finance.statements import PROPERTY_MONTH
 from rentroll.functions.dates import moment
 from rentroll.operators.combine import stack
@@ -13,7 +13,6 @@ from rentroll.operators.snapshots import FLOAT_TOLERANCE, changed_values, compar
 from rentroll.plans.builds import publish_tables
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
-from rentroll.sources.extracts import read_extract
 from rentroll.sources.warehouse import QUALITY, Warehouse
 
 # The reports with floating-point aggregates, which are the likeliest to vary between runs, and their keys.
@@ -67,16 +66,17 @@ def restatement_diff(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The figures of the monthly financial report that ledger and budget rows loaded after the cutoff restated."""
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
 
     def as_known_at_cutoff(source: str) -> DataFrame:
-        rows = read_extract(spark, source_dir, source)
-        on_time = F.col("source_loaded_at") <= moment(Clock(as_of).cutoff)
+        rows = portfolio.raw(source)
+        on_time = F.col("source_loaded_at") <= moment(portfolio.clock.cutoff)
         return rows.where(on_time) if source in ("gl_entries", "budgets") else rows
 
     warehouse = Warehouse(spark, target_dir)
     snapshots = {
         "financials_at_cutoff": Portfolio(spark, as_known_at_cutoff, as_of),
-        "financials_restated": Portfolio.from_folder(spark, source_dir, as_of),
+        "financials_restated": portfolio,
     }
     baseline, candidate = run_concurrently(
         spark, lambda name: warehouse.table("snapshots", name).replace(snapshots[name].property_financials), snapshots

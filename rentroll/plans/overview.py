@@ -15,7 +15,7 @@ from rentroll.plans.portfolio import Portfolio
 def property_health_overview(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each active property's financial, leasing and maintenance signals, each from the mart that owns it."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    portfolio.share("charge_balances", "property_financials", "monthly_collections")
+    portfolio.share("property_financials")
 
     def this_month(mart: DataFrame, dated: str, *signals: str) -> DataFrame:
         return mart.where(month_of(dated) == portfolio.clock.as_of_month).select("property_id", *signals)
@@ -25,7 +25,7 @@ def property_health_overview(spark: SparkSession, source_dir: str, as_of: date =
         [
             portfolio.property_dim.select("property_id", "property_name", "is_active"),
             this_month(portfolio.property_financials, "performance_month", "noi", "noi_favorable_variance"),
-            this_month(portfolio.monthly_collections, "performance_month", "collection_rate"),
+            portfolio.collections_in(portfolio.clock.as_of_month).select("property_id", "collection_rate"),
             portfolio.financial_review_queue.select("property_id", "review_priority"),
             this_month(portfolio.month_end_occupancy, "month_end_date", "physical_occupancy_pct"),
             _total(portfolio.expiration_exposure, "unmitigated_rent_exposure", "unmitigated_monthly_rent"),

@@ -5,20 +5,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentroll.cleaning import dimensions, facts, quarantine
 from rentroll.cleaning.staging import normalize
 from rentroll.cleaning.validation import valid_rows
-from rentroll.clock import DEFAULT_AS_OF, Clock
+from rentroll.clock import DEFAULT_AS_OF, Clock, month_end
 from rentroll.finance import comparisons, review, statements
 from rentroll.leasing import actions, benchmarks, delinquency, lifecycle, occupancy, scenario
 from rentroll.ledger import controls, reconciliation
 from rentroll.maintenance import backlog, cost_bridge, recurrence, service_levels, vendors, workload
-from rentroll.operators.selection import newest_month
 from rentroll.plans.lazy import LazyTables, table
 from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.extracts import delivered_sources, read_extract
-from rentroll.sources.schemas import RENT_BENCHMARKS, SOURCES
+from rentroll.sources.schemas import LINEAGE, RENT_BENCHMARKS, SOURCES
+from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import RAW, Warehouse
 
 
@@ -168,7 +169,11 @@ class Portfolio(LazyTables):
 
     @table
     def payment_reconciliation(self) -> DataFrame:
-        return reconciliation.payment_reconciliation(self.payment_facts, self.allocation_facts, self.clock)
+        if self.is_shared("allocation_facts"):
+            allocations = self.allocation_facts
+        else:
+            allocations = facts.settling_allocations(self.paid_allocations, self.valid("charges"), self.lease_facts)
+        return reconciliation.payment_reconciliation(self.payment_facts, allocations, self.clock)
 
     # Finance
 
@@ -188,6 +193,31 @@ class Portfolio(LazyTables):
     def monthly_collections(self) -> DataFrame:
         return statements.monthly_collections(self.charge_balances, self.property_dim, self.clock)
 
+    def collections_in(self, month: date) -> DataFrame:
+        """One month of `monthly_collections`. Unless that is at hand, only the month's charges and cash are joined."""
+        if self.is_shared("monthly_collections"):
+            return self.monthly_collections.where(F.col("performance_month") == month)
+
+        def define() -> DataFrame:
+            due = self.valid("charges").where(F.col("due_date").between(month, month_end(month)))
+            applied = self.valid("payment_allocations").join(due, "charge_id", "left_semi")
+            paid = facts.paid_allocations(applied, self.payment_facts)
+            balances = reconciliation.charge_balances(facts.charge_facts(due, self.lease_facts), paid, self.clock.as_of)
+            return materialize(statements.monthly_collections(balances, self.property_dim, self.clock))
+
+        return self._resolve(f"collections_in_{month}", define)
+
+    def newest_collections_by(self, day: date) -> DataFrame:
+        """The newest month of `monthly_collections` that starts by `day`, which is nearly always that day's own."""
+        own_month = self.collections_in(day.replace(day=1))
+        if not own_month.isEmpty():
+            return own_month
+        on_lease = self.valid("charges").join(self.lease_facts, facts.LEASE_MATCH, "left_semi")
+        billed = on_lease.where(~facts.is_writeoff() & reconciliation.is_booked(self.clock))
+        billed = billed.where(F.col("due_date") <= day).join(self.property_dim, "property_id", "left_semi")
+        last_due = billed.agg(F.max("due_date")).first()[0]
+        return self.collections_in(last_due.replace(day=1)) if last_due else own_month
+
     @table
     def peer_gaps(self) -> DataFrame:
         self.share("property_financials")
@@ -204,9 +234,14 @@ class Portfolio(LazyTables):
 
     @table
     def financial_review_queue(self) -> DataFrame:
-        self.share("property_financials", "monthly_collections")
-        month = newest_month(self.property_financials, "performance_month")
-        return review.financial_review_queue(month, self.monthly_collections)
+        return self.review_queue_by(self.clock.as_of)
+
+    def review_queue_by(self, day: date) -> DataFrame:
+        """The review queue of the newest month that has financials and starts by `day`."""
+        self.share("property_financials")
+        dated = F.col("performance_month")
+        month = self.property_financials.where(dated <= day).agg(F.max(dated)).first()[0] or day.replace(day=1)
+        return review.financial_review_queue(self.property_financials.where(dated == month), self.collections_in(month))
 
     @table
     def financial_controls(self) -> DataFrame:
@@ -236,24 +271,30 @@ class Portfolio(LazyTables):
     def month_end_occupancy(self) -> DataFrame:
         return occupancy.month_end_occupancy(self.occupancy_spans)
 
+    @table
+    def lease_terms(self) -> DataFrame:
+        return self.lease_facts.drop("move_in_date", "move_out_date", *LINEAGE)
+
     @table
     def renewal_turnover(self) -> DataFrame:
-        return lifecycle.renewal_turnover(self.lease_facts, self.property_dim, self.clock)
+        return lifecycle.renewal_turnover(self.lease_terms, self.property_dim, self.clock)
 
     @table
     def vacancy_episodes(self) -> DataFrame:
-        return lifecycle.vacancy_episodes(self.lease_facts, self.property_dim, self.clock)
+        return lifecycle.vacancy_episodes(self.lease_terms, self.property_dim, self.clock)
 
     @table
     def expiration_exposure(self) -> DataFrame:
-        return lifecycle.expiration_exposure(self.lease_facts, self.known_units, self.tenant_dim, self.clock)
+        return lifecycle.expiration_exposure(self.lease_terms, self.known_units, self.tenant_dim, self.clock)
 
     @table
     def occupancy_scenario(self) -> DataFrame:
+        if not self.is_shared("lease_facts"):
+            self.share("lease_terms")
         return scenario.occupancy_scenario(
             properties=self.property_dim,
             units=self.unit_dim,
-            leases=self.lease_facts,
+            leases=self.lease_terms,
             renewals=self.renewal_turnover,
             vacancies=self.vacancy_episodes,
             expirations=self.expiration_exposure,
@@ -299,7 +340,7 @@ class Portfolio(LazyTables):
 
     @table
     def category_monthly(self) -> DataFrame:
-        return workload.category_monthly(self.property_months, self.work_order_performance, self.clock)
+        return workload.category_monthly(self.property_months, self.work_order_performance)
 
     @table
     def backlog_monthly(self) -> DataFrame:
@@ -311,9 +352,16 @@ class Portfolio(LazyTables):
     def cost_bridge(self) -> DataFrame:
         return cost_bridge.cost_bridge(self.property_months, self.work_order_performance)
 
+    @table
+    def repair_orders(self) -> DataFrame:
+        return recurrence.repair_orders(self.work_order_facts)
+
     @table
     def repeat_repairs(self) -> DataFrame:
-        return recurrence.repeat_repairs(self.work_order_performance, self.work_order_facts, self.status_event_facts)
+        if not self.is_shared("work_order_facts"):
+            self.share("repair_orders")
+        events = self.valid("work_order_status_history")
+        return recurrence.repeat_repairs(self.repair_orders, events, self.known_units, self.sla_policy)
 
     @table
     def recurring_issues(self) -> DataFrame:

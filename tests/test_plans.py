@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll import Portfolio
-from rentroll.operators.combine import join_aggregated, with_group_totals
-from rentroll.operators.salting import salted_join
+from rentroll.cli import jobs
+from rentroll.operators.combine import join_aggregated, rows_with_keys, with_group_totals
 from rentroll.plans.builds import LAYER_OF
 from rentroll.session import BATCH_DEFAULTS
 from rentroll.sources.scratch import materialize
+from tests.event_log import logged_work
 
 
 def plan_of(table: DataFrame) -> str:
@@ -45,14 +46,61 @@ def test_scans_read_only_what_is_needed_and_push_filters_down(spark, messy_dir,
     assert "work_order_status_history" not in plan_of(portfolio.cost_bridge)
 
 
+@pytest.fixture
+def work_of(spark, messy_dir, settings, tmp_path):
+    """All that a job does when it runs alone, its intermediate writes included."""
+    settings({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def run(job):
+        with logged_work(spark, tmp_path / "log") as work:
+            jobs()[job](spark, messy_dir).collect()
+        return work
+
+    return run
+
+
+@pytest.mark.parametrize("job", ["financial_review_queue", "financial_rankings"])
+def test_reports_on_one_month_scan_only_its_charges(work_of, job):
+    scans = work_of(job).scans("charges")
+    assert scans and all("GreaterThanOrEqual(due_date,2026-06-01)" in scan for scan in scans)
+    assert all("LessThanOrEqual(due_date,2026-06-30)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        ("recurring_issues", {"work_orders": 1, "work_order_status_history": 1}),
+        ("repeat_repair_chains", {"work_orders": 1, "work_order_status_history": 1}),
+        ("occupancy_scenario", {"leases": 2}),
+    ],
+)
+def test_fact_sources_are_not_scanned_for_each_reader(work_of, job, scans):
+    work = work_of(job)
+    assert {source: len(work.scans(source)) for source in scans} == scans
+
+
+def test_movers_add_up_two_months_and_never_shuffle_by_month_alone(work_of):
+    work = work_of("category_movers")
+    costed = [scan for scan in work.scans("work_orders") if "GreaterThanOrEqual(opened_at,2026-05-01" in scan]
+    assert len(costed) == 1 and "LessThan(opened_at,2026-07-01" in costed[0]
+    assert not re.search(r"hashpartitioning\(month_start_date#\d+, \d+\)", " ".join(work.operators()))
+
+
+def test_a_portfolio_leaves_case_mapping_alone(spark, messy_dir):
+    session, setting = spark.newSession(), "spark.sql.icu.caseMappings.enabled"
+    session.conf.unset(setting)
+    Portfolio.from_folder(session, messy_dir)
+    assert session.conf.get(setting) == "true"
+
+
 @pytest.mark.parametrize(
     "operator",
     [
         lambda rows: with_group_totals(rows, ["key"], size=F.count("*")),
         lambda rows: join_aggregated(rows, rows.groupBy("key").count(), ["key"]),
-        lambda rows: salted_join(rows, rows.select("key").distinct(), "key", ["hot"], "id"),
+        lambda rows: rows_with_keys(rows, rows.select("key")),
     ],
-    ids=["group_totals", "aggregated_join", "salted_join"],
+    ids=["group_totals", "aggregated_join", "rows_with_keys"],
 )
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings, operator):
     # Spark's size thresholds, scaled down to the size of the test.

@@ -1,12 +1,17 @@
 """Reports narrowed to a date and some properties must equal the plain SQL over the same narrowed mart."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
+from inspect import signature
 
 import pytest
 
 from rentroll import Selection, plain_sql
 from rentroll.cli import jobs
-from tests.comparison import assert_same_rows, run_sql
+from rentroll.leasing.decisions import aging_summary
+from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.extracts import REGISTERS
 
 CHOSEN = Selection(date(2026, 3, 15), ["P0", "P3", "P3", "unknown"])
 IS_CHOSEN = "property_id IN ('P0', 'P3')"
@@ -30,4 +35,53 @@ def test_narrowed_report(spark, messy_dir, job, mart, narrowing):
     narrowed_mart = f"FROM ({plain_sql.statement(mart)}) WHERE {IS_CHOSEN} AND {narrowing}"
     _, expected = run_sql(plain_sql.statement(job, **{mart: narrowed_mart}), messy_dir)
     assert expected
-    assert_same_rows(jobs()[job](spark, messy_dir, selection=CHOSEN).collect(), expected)
+    selection = CHOSEN.undated() if narrowing == "true" else CHOSEN
+    assert_same_rows(jobs()[job](spark, messy_dir, selection=selection).collect(), expected)
+
+
+def portfolio_with_activity_on(days: list[str]) -> dict[str, list[dict]]:
+    """Three like properties, each with a charge, two ledger lines and a repair on every one of the days."""
+    each = [{"property_id": f"P{n}", "unit_id": f"U{n}", "active_from": "2025-01-01"} for n in range(3)]
+    times = ("posting_date", "due_date", "posted_at", "opened_at", "first_response_at", "event_at")
+    ids = ("charge_id", "gl_entry_id", "work_order_id", "source_record_id")
+    activity = [
+        {**place, **dict.fromkeys(times, day), **dict.fromkeys(ids, f"{n} {day}")}
+        | {"lease_id": f"L{n}", "status": "closed", "credit_amount": amount}
+        for n, place in enumerate(each)
+        for amount, day in enumerate(days, 1)
+    ]
+    terms = [("L", "2026-01-01", "2026-04-30"), ("earlier", "2025-01-01", "2025-12-01")]
+    leases = [
+        place | {"lease_id": f"{name}{n}", "lease_start_date": start, "lease_end_date": end, "outcome": "turned_over"}
+        for n, place in enumerate(each)
+        for name, start, end in terms
+    ]
+    expenses = [row | {"gl_entry_id": f"expense {row['gl_entry_id']}", "account_type": "expense"} for row in activity]
+    return {
+        **REGISTERS,
+        **dict.fromkeys(("rental_properties", "rental_units"), each),
+        **dict.fromkeys(("charges", "work_orders", "work_order_status_history"), activity),
+        "gl_entries": activity + expenses,
+        "leases": leases,
+    }
+
+
+@pytest.fixture(scope="module")
+def in_march_and_in_june(jobs_over):
+    days = ["2026-02-10", "2026-03-10", "2026-05-10"]
+    return jobs_over(**portfolio_with_activity_on(days[:2])), jobs_over(**portfolio_with_activity_on(days))
+
+
+@pytest.mark.parametrize("job", [name for name, job in jobs().items() if "selection" in signature(job).parameters])
+def test_every_job_answers_for_a_chosen_date_as_it_would_have_then(in_march_and_in_june, job):
+    (then, now), day = in_march_and_in_june, date(2026, 3, 31)
+    runs = [partial(now, selection=Selection(day)), partial(then, as_of=day), now]
+    with ThreadPoolExecutor() as pool:
+        chosen, back_then, latest = pool.map(lambda run: rows_of(run(job)), runs)
+    assert chosen and chosen != latest
+    assert_same_rows(chosen, back_then)
+
+
+def test_a_mart_of_one_day_refuses_another_date(spark):
+    with pytest.raises(ValueError, match="as of 2026-03-15"):
+        aging_summary(spark.range(0), CHOSEN)
