@@ -13,6 +13,8 @@ from rentroll.operators.combine import stack, with_group_totals
 DEFAULT_RENEWAL_RATE = 0.75
 DEFAULT_VACANCY_DAYS = 30.0
 
+METHOD = "Units under a signed lease, plus the expiring ones that past renewals and vacancies suggest will be full."
+
 _PROPERTY_MONTH = ["property_id", "month_end_date"]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentroll.clock import Clock
 from rentroll.functions.dates import moment
 from rentroll.functions.numbers import ONE_CENT, money, money_sum, shortfall
-from rentroll.ledger.reconciliation import receivable_from_components
+from rentroll.ledger.reconciliation import receivable_gap
 from rentroll.operators.combine import side_by_side
 
 # What each financial control establishes when it passes.
@@ -21,6 +21,8 @@ CONTROL_PURPOSES = {
     "financial_mart_to_gl": "Reported revenue and expense match the ledger.",
 }
 
+LEASING_CONTROL_LABELS = {"ar_reconciliation": "Tenant balances add up", "source_freshness": "Leases are up to date"}
+
 
 def financial_controls(
     *,
@@ -43,7 +45,7 @@ def financial_controls(
             _row_check(F.col("reconciliation_status") == "unbalanced", F.abs("balance_difference")).alias("journals")
         ),
         receivables.agg(
-            _row_check(_receivable_gap() > ONE_CENT, _receivable_gap()).alias("receivables"),
+            _row_check(receivable_gap() > ONE_CENT, receivable_gap()).alias("receivables"),
             money_sum("ending_ar_balance").alias("tenant_receivables"),
         ),
         payments.agg(
@@ -84,7 +86,7 @@ def financial_controls(
 
 def leasing_controls(receivables: DataFrame, leases: DataFrame, clock: Clock) -> DataFrame:
     """Two checks: that every tenant balance adds up, and that the newest lease load is of the as-of date."""
-    broken = F.count_if(_receivable_gap() > ONE_CENT)
+    broken = F.count_if(receivable_gap() > ONE_CENT)
     balances = receivables.agg(
         F.lit("ar_reconciliation").alias("check_id"),
         F.when(broken == 0, "pass").otherwise("fail").alias("check_status"),
@@ -120,10 +122,6 @@ def _ledger_totals(ledger: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
-def _receivable_gap() -> Column:
-    return F.abs(F.col("ending_ar_balance") - receivable_from_components())
-
-
 def _row_check(is_exception: Column, gap: Column) -> Column:
     """Aggregate: the outcome of a check that looks at every row of a table."""
     return _outcome(F.count("*"), F.count_if(is_exception), money_sum(gap))

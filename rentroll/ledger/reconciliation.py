@@ -69,6 +69,11 @@ def receivable_from_components() -> Column:
     return money(F.expr("gross_charge_amount - approved_credit_amount - writeoff_amount - allocated_payment_amount"))
 
 
+def receivable_gap() -> Column:
+    """How far a stored receivable is from what its components say."""
+    return F.abs(F.col("ending_ar_balance") - receivable_from_components())
+
+
 def receivables_reconciliation(balances: DataFrame, clock: Clock) -> DataFrame:
     """The ending receivable of each property, tenant and lease, with the amounts that make it up."""
     return (

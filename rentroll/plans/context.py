@@ -3,16 +3,22 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.cleaning.dimensions import PROPERTY_ATTRIBUTES
+from rentroll.cleaning.facts import is_writeoff
 from rentroll.finance import statements
 from rentroll.finance.decisions import REVIEW_ACTIONS
 from rentroll.functions.columns import look_up
+from rentroll.functions.dates import end_of_day, month_of
+from rentroll.functions.numbers import ONE_CENT
+from rentroll.leasing import scenario
 from rentroll.leasing.actions import LEASING_ACTIONS
-from rentroll.ledger.controls import CONTROL_PURPOSES
+from rentroll.ledger.controls import CONTROL_PURPOSES, LEASING_CONTROL_LABELS
+from rentroll.ledger.reconciliation import receivable_gap
 from rentroll.maintenance import workload
+from rentroll.maintenance.service_levels import under_policy
 from rentroll.sources.schemas import LINEAGE
 
 
@@ -48,15 +54,22 @@ _WORDING = {
     "financial_review_queue": ("recommended_action", "action_signal", REVIEW_ACTIONS),
     "financial_controls": ("check_detail", "check_id", CONTROL_PURPOSES),
     "leasing_action_queue": ("recommended_action", "action_type", LEASING_ACTIONS),
+    "leasing_controls": ("check_label", "check_id", LEASING_CONTROL_LABELS),
 }
 
+_FROM_LEDGER = ("property_financials", "peer_performance", "portfolio_contribution", "financial_review_queue")
+_JUDGED_BY_POLICY = ("work_order_performance", "maintenance_action_queue", "recurring_issues")
+
 
 def with_context(name: str, published: Mapping[str, DataFrame]) -> DataFrame:
-    """A mart with the figures behind it, its property's attributes, its codes in words and the as-of date.
+    """A mart with the figures behind it and how fresh they are, its property, its codes in words and the as-of date.
 
     Context from a table that is not published is left out. The mart's rows stay as they are.
     """
-    rows = published[name]
+    rows = _with_freshness(name, published)
+    if name in _JUDGED_BY_POLICY and "sla_policy" in published:
+        versions = published["sla_policy"].select("priority", "policy_version", "effective_from", "effective_to")
+        rows = under_policy(rows, versions).select(*rows.columns, "policy_version")
     for table, keys, columns in [*_COMPANIONS.get(name, []), _PROPERTY]:
         if table not in published or not set(keys) <= set(rows.columns):
             continue
@@ -66,7 +79,28 @@ def with_context(name: str, published: Mapping[str, DataFrame]) -> DataFrame:
     if name in _WORDING:
         column, code, wording = _WORDING[name]
         rows = rows.withColumn(column, look_up(code, wording))
-    if "calendar_days" in published:
-        as_of = published["calendar_days"].where(F.col("is_analytics_cutoff")).select("date_key")
-        rows = rows.withColumn("analytics_as_of_date", as_of.scalar())
-    return rows
+    if name == "receivables_reconciliation":
+        status = F.when(receivable_gap() > ONE_CENT, "unreconciled").otherwise("reconciled")
+        rows = rows.withColumn("reconciliation_status", status)
+    if name == "occupancy_scenario":
+        rows = rows.withColumn("base_scenario_method", F.lit(scenario.METHOD))
+    return rows.withColumn("analytics_as_of_date", _as_of(published)) if "calendar_days" in published else rows
+
+
+def _as_of(published: Mapping[str, DataFrame]) -> Column:
+    return published["calendar_days"].where(F.col("is_analytics_cutoff")).select("date_key").scalar()
+
+
+def _with_freshness(name: str, published: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to a financial mart's rows the newest `source_loaded_at` among the ledger lines or charges behind each."""
+    rows, keys, lines = published[name], statements.PROPERTY_MONTH, published.get("ledger_drillthrough")
+    if name == "monthly_collections" and {"charge_facts", "calendar_days"} <= published.keys():
+        booked = (F.col("due_date") <= _as_of(published)) & (F.col("posted_at") <= end_of_day(_as_of(published)))
+        lines = published["charge_facts"].where(booked & ~is_writeoff()).withColumn(keys[1], month_of("due_date"))
+    elif name == "expense_drivers" and lines is not None:
+        lines, keys = lines.where("account_type = 'expense'"), [*keys, "account_code", "account_name"]
+    elif name not in _FROM_LEDGER or lines is None:
+        return rows
+    # Wrapped in a struct, a null account code or name joins like any other.
+    newest = lines.groupBy(F.struct(*keys).alias("grain")).agg(F.max("source_loaded_at").alias("source_loaded_at"))
+    return rows.withColumn("grain", F.struct(*keys)).join(newest, "grain", "left").drop("grain")

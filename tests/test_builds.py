@@ -8,12 +8,13 @@ from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from rentroll import Selection, Warehouse, cli, plain_sql
+from rentroll.leasing import scenario
 from rentroll.maintenance import vendors
 from rentroll.maintenance.service_levels import ServiceLevel
 from rentroll.operators.combine import count_rows
-from rentroll.plans import builds, comparisons, serving
+from rentroll.plans import builds, comparisons, loading, serving
 from rentroll.sources.extracts import MissingColumnsError
-from tests.comparison import assert_matches_definition, assert_same_rows, by_key, rows_of
+from tests.comparison import assert_matches_definition, assert_same_rows, by_key, rows_of, run_sql
 from tests.extracts import REGISTERS, deliver, rows, write_extracts
 from tests.sound import sound_portfolio
 
@@ -58,6 +59,40 @@ def test_detail_views_add_context_but_no_rows(spark, build, views):
     assert review.analytics_as_of_date == date(2026, 6, 30)
 
 
+@pytest.mark.usefixtures("views")
+def test_detail_views_say_how_fresh_each_month_is(spark, sample_dir):
+    lines, charges, properties = map(plain_sql.statement, ("ledger_drillthrough", "charge_facts", "property_dim"))
+    charges = f"FROM ({charges}) SEMI JOIN ({properties}) USING (property_id)"
+    booked = "charge_type != 'writeoff' AND due_date <= '2026-06-30' AND posted_at <= '2026-06-30 23:59:59'"
+    billed = f"SELECT *, date_trunc('month', due_date)::DATE AS performance_month FROM ({charges}) WHERE {booked}"
+    month = ["property_id", "performance_month"]
+    for mart, keys, sources in [
+        ("property_financials", month, lines),
+        ("expense_drivers", [*month, "account_code", "account_name"], f"FROM ({lines}) WHERE account_type = 'expense'"),
+        ("monthly_collections", month, billed),
+    ]:
+        newest = f"SELECT {', '.join(keys)}, max(source_loaded_at) FROM ({sources}) GROUP BY ALL"
+        _, expected = run_sql(newest, sample_dir)
+        detail = spark.table(f"{mart}_detail").where("source_loaded_at IS NOT NULL")
+        assert_same_rows(rows_of(detail, *keys, "source_loaded_at"), expected)
+    assert spark.table("financial_review_queue_detail").where("source_loaded_at IS NOT NULL").count() > 0
+
+
+@pytest.mark.usefixtures("views")
+@pytest.mark.parametrize(
+    ("mart", "column", "values"),
+    [
+        ("work_order_performance", "policy_version", ["standard-1"]),
+        ("maintenance_action_queue", "policy_version", ["standard-1"]),
+        ("receivables_reconciliation", "reconciliation_status", ["reconciled"]),
+        ("occupancy_scenario", "base_scenario_method", [scenario.METHOD]),
+        ("leasing_controls", "check_label", ["Leases are up to date", "Tenant balances add up"]),
+    ],
+)
+def test_detail_views_name_policies_statuses_and_methods(spark, mart, column, values):
+    assert [value for (value,) in rows_of(spark.table(f"{mart}_detail").select(column).distinct())] == values
+
+
 @pytest.mark.usefixtures("views")
 def test_sql_over_marts_binds_values_and_only_reads(spark, build):
     query = "SELECT market_id, recommended_action FROM leasing_action_queue_detail WHERE priority_tier = :tier;"
@@ -124,7 +159,8 @@ def test_a_report_that_drifts_between_builds_fails_the_check(spark, tmp_path, mo
         comparisons.rebuild_repeatability_check(spark, write_extracts(tmp_path, **sound_portfolio()))
 
 
-def test_late_rows_restate_and_add_months(spark, tmp_path):
+@pytest.mark.parametrize("from_raw_layer", [False, True])
+def test_late_rows_restate_and_add_months(spark, tmp_path, from_raw_layer):
     entries = rows(
         "posting_date credit_amount source_loaded_at",
         ("2026-04-30", 70, "2026-06-30 23:59:59"),
@@ -132,6 +168,8 @@ def test_late_rows_restate_and_add_months(spark, tmp_path):
         ("2026-05-31", 20, "2026-07-01"),
     )
     source_dir = write_extracts(tmp_path, **REGISTERS, gl_entries=entries, budgets=[{"source_loaded_at": "2026-07-02"}])
+    if from_raw_layer:
+        loading.raw_layer_load(spark, source_dir, source_dir := str(tmp_path / "warehouse"))
     may, june = date(2026, 5, 1), date(2026, 6, 1)
     assert_same_rows(
         comparisons.restatement_diff(spark, source_dir).drop("property_id").collect(),
