@@ -1,8 +1,8 @@
 """The plain SQL definitions that lie in a `sql` folder beside each package's code.
 
 They state a table in the most direct way, in DuckDB's dialect and for the default as-of date, with
-no regard for scale. Tests hold the Spark jobs to them. A file names the definitions that it builds
-on in `-- uses:` lines.
+no regard for scale. Tests hold the Spark jobs to them, and they are left out of an installed package.
+A file names the definitions that it builds on in `-- uses:` lines.
 """
 
 import re
