@@ -45,7 +45,8 @@ def build_index(embeddings: DataFrame, sample_size: int = 32_768, branching: int
     """Index all vectors under a tree fitted on at most `sample_size` of them. Of n vectors, a leaf holds about 4√n.
 
     Rows without an id take no part, nor do vectors that are null, zero or hold a null or non-finite
-    component. Shorter vectors count as padded with zeros. Other columns are ignored.
+    component. Shorter vectors count as padded with zeros, repeated rows count once, and other columns
+    are ignored.
     """
     vectors = _usable(embeddings)
     count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
@@ -56,7 +57,7 @@ def build_index(embeddings: DataFrame, sample_size: int = 32_768, branching: int
     def leaf(batch: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(as_directions(batch, width)))
 
-    return TreeIndex(tree, materialize(vectors.withColumn("leaf", leaf("embedding"))))
+    return TreeIndex(tree, materialize(vectors.distinct().withColumn("leaf", leaf("embedding"))))
 
 
 def calibrate(
@@ -64,7 +65,7 @@ def calibrate(
 ) -> Calibration:
     """Widen the leaf visits until recall against brute force, less two standard errors, reaches the target."""
     tree, width = index.tree, index.tree.centers.shape[1]
-    queries = _usable(queries).where(F.size("embedding") <= width)
+    queries = _usable_queries(queries, width)
     sample = _sample(queries, queries.count(), sample_size, seed=1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,29 +90,29 @@ def search(index: TreeIndex, queries: DataFrame, k: int, leaf_visits: int, tile_
     """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and the exact cosine as `score`.
 
     Queries are rows of `vec_id` and `embedding` under the rules of `build_index`, no longer than the
-    indexed vectors. A query never matches its own id, and ties go to the smaller id. Repeated rows count
-    once, and different queries under one id share a list. Without queries or vectors the result is empty.
+    indexed vectors. A query never matches its own id, and ties go to the smaller id. Different queries
+    under one id share a list. Without queries or vectors the result is empty.
 
     A query goes on beyond `leaf_visits` while it has met too few vectors to fill its list. A full or
     popular leaf is cut into tiles of about `tile_rows` vectors by as many queries.
     """
     tree, width = index.tree, index.tree.centers.shape[1]
     # The tree has fewer leaves than its sample has vectors, which bounds all that is kept per leaf.
-    ids_in = Counter(dict(index.vectors.groupBy("leaf").agg(F.count_distinct("vec_id")).collect()))
+    leaf_sizes = Counter(dict(index.vectors.groupBy("leaf").count().collect()))
 
     def leaves_to_visit(point: np.ndarray) -> Iterator[int]:
         met = 0
         for turn, leaf in enumerate(tree.best_bins(point)):
             if turn >= leaf_visits and met > k:
                 return
-            met += ids_in[leaf]
+            met += leaf_sizes[leaf]
             yield leaf
 
     @F.arrow_udf("array<int>")
     def route(batch: pa.Array) -> pa.Array:
         return pa.array([list(leaves_to_visit(point)) for point in as_directions(batch, width)], pa.list_(pa.int32()))
 
-    routed = materialize(_usable(queries).where(F.size("embedding") <= width).withColumn("leaf", route("embedding")))
+    routed = materialize(_usable_queries(queries, width).withColumn("leaf", route("embedding")))
     visitors = routed.withColumn("leaf", F.explode("leaf"))
     parts = F.ceil(F.count("*") / tile_rows)
     shapes = index.vectors.groupBy("leaf").agg(parts.alias("rows"))
@@ -119,7 +120,8 @@ def search(index: TreeIndex, queries: DataFrame, k: int, leaf_visits: int, tile_
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row into one part of its own side, and send that to every part of the other."""
-        places = {own: F.pmod(F.xxhash64("vec_id"), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        every_part = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        places = {own: F.pmod(F.xxhash64("vec_id", "embedding"), own), other: every_part}
         coordinates = [places[name].alias(name) for name in ("rows", "columns")]
         return side.join(shapes, "leaf").select("vec_id", "embedding", "leaf", *coordinates)
 
@@ -137,6 +139,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & has_direction())
 
 
+def _usable_queries(queries: DataFrame, width: int) -> DataFrame:
+    return _usable(queries).where(F.size("embedding") <= width).distinct()
+
+
 def _sample(vectors: DataFrame, count: int, size: int, seed: int) -> pa.Table:
     """At most `size` rows, whatever their order. Thinning first keeps every task from offering that many."""
     draw = F.xxhash64(F.lit(seed), "vec_id")
@@ -145,8 +151,8 @@ def _sample(vectors: DataFrame, count: int, size: int, seed: int) -> pa.Table:
 
 
 def _top(scored: DataFrame, k: int) -> DataFrame:
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _best_matches(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int, width: int) -> pa.RecordBatch:
@@ -156,15 +162,14 @@ def _best_matches(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int,
     asked, held = as_matrix(queries["embedding"], width), as_matrix(vectors["embedding"], width)
     asked_norms, held_norms = np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1)
     rough = (asked / asked_norms[:, None]) @ (held / held_norms[:, None]).T
-    depth = k + len(vec_ids) - len(np.unique(vec_ids))
 
     askers, matches, scores = [], [], []
     for query, estimates in enumerate(rough):
         others = np.flatnonzero(vec_ids != query_ids[query])
-        if len(others) > depth:
-            others = others[estimates[others] >= np.partition(estimates[others], -depth)[-depth] - _ROUNDING]
+        if len(others) > k:
+            others = others[estimates[others] >= np.partition(estimates[others], -k)[-k] - _ROUNDING]
         exact = (held[others] * asked[query]).sum(axis=1) / (held_norms[others] * asked_norms[query])
-        best = np.lexsort((vec_ids[others], -exact))[:depth]
+        best = np.lexsort((vec_ids[others], -exact))[:k]
         askers += [query] * len(best)
         matches += others[best].tolist()
         scores += exact[best].tolist()
