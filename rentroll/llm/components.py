@@ -1,7 +1,7 @@
 """Connected components: of a bounded graph inside a task, and of a graph of any size on Spark."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.operators.combine import join_aggregated
@@ -36,6 +36,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges
 
 
+def with_component_minimum(nodes: DataFrame, links: DataFrame, value: Column) -> DataFrame:
+    """Add to one row per `node` the `minimum` of a value over all the nodes that it can reach, itself included."""
+    rooted = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return join_aggregated(rooted, rooted.groupBy("root").agg(F.min(value).alias("minimum")), ["root"]).drop("root")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its smaller end, to that end's smallest neighbor."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.llm.components import connected_components, local_roots
+from rentroll.llm.components import local_roots, with_component_minimum
 from rentroll.llm.vectors import as_directions, as_lists, as_matrix, has_direction
 from rentroll.operators.ranking import number_rows
 from rentroll.session import BATCH_DEFAULTS, apply_defaults
@@ -37,22 +37,22 @@ def embedding_classes(
     """Link the vectors of equal `within` whose cosine, in double precision, reaches a threshold below 1.
 
     Every row comes back with `vec_id`, `n_links` (the other rows linked to it), `component_id` (the
-    smallest id that links lead to) and `kept` (it has that id). A row links with nothing if its id or its
-    `within` is null, or if its vector is null, zero or holds a null or non-finite component. Shorter
-    vectors count as padded with zeros. Repeated rows link with each other, and links to different vectors
-    under one id all lead to that id. Other columns are ignored, and an empty table gives an empty result.
+    smallest id that links lead to) and `kept` (it has that id). A row links with nothing if its `within`
+    is null, or if its vector is null, zero or holds a null or non-finite component. Shorter vectors count
+    as padded with zeros. Every row is a vector of its own, also if it is repeated or its id is null or
+    shared. Other columns are ignored, and an empty table gives an empty result.
 
     Exact copies are compared once. Tasks return link counts and spanning forests, never the pairs.
     """
     apply_defaults(embeddings.sparkSession, BATCH_DEFAULTS)
     scope = F.col(within) if within else F.lit(0)
     rows = embeddings.select(F.col("vec_id").cast("long"), scope.alias("scope"), "embedding")
-    takes_part = F.col("vec_id").isNotNull() & F.col("scope").isNotNull() & has_direction()
+    takes_part = F.col("scope").isNotNull() & has_direction()
     hashes = [F.xxhash64(F.lit(half), "scope", "embedding").alias(half) for half in ("high", "low")]
     rows = rows.withColumn("key", F.when(takes_part, F.struct(*hashes)))
     summary = [F.min("vec_id"), F.count("*"), F.first("scope"), F.first("embedding")]
     points = rows.where("key IS NOT NULL").groupBy("key").agg(*summary)
-    points = materialize(points.toDF("key", "node", "copies", "scope", "embedding"))
+    points = materialize(points.toDF("key", "vec_id", "copies", "scope", "embedding"))
 
     count, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     epsilon = math.sqrt(2 - 2 * threshold) + _ROUNDING
@@ -61,15 +61,14 @@ def embedding_classes(
     tiles = close_blocks(sequence, axes.shape[1], epsilon, last_block=count // block_rows)
     found = materialize(_join_tiles(sequence, tiles, threshold, epsilon, width))
 
-    roots = connected_components(found.select("node", "root"))
-    links = found.groupBy("position").agg(F.sum("links").alias("links"))
-    classes = sequence.join(links, "position", "left").join(roots, "node", "left")
-    classes = classes.selectExpr("key", "copies - 1 + coalesce(links, 0) AS links", "coalesce(root, node) AS root")
+    nodes = sequence.select(F.col("position").alias("node"), "key", "vec_id", "copies")
+    classes = with_component_minimum(nodes, found.select("node", "root"), F.col("vec_id")).drop("vec_id")
+    classes = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     return rows.join(classes, "key", "left").selectExpr(
         "vec_id",
-        "coalesce(links, 0) AS n_links",
-        "coalesce(root, vec_id) AS component_id",
-        "root IS NULL OR root = vec_id AS kept",
+        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        "coalesce(minimum, vec_id) AS component_id",
+        "coalesce(minimum, vec_id) <=> vec_id AS kept",
     )
 
 
@@ -152,19 +151,18 @@ def _halves(interval: range) -> list[range]:
 
 
 def _join_tiles(sequence: DataFrame, tiles: DataFrame, threshold: float, epsilon: float, width: int) -> DataFrame:
-    """Per tile and linked point: the rows linked to it there, and the smallest id that those links lead to."""
+    """Per tile and linked point: the rows linked to it there, and the first point that those links lead to."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("position")
         copies, blocks = tile["copies"].to_numpy(), tile["block"].to_numpy()
-        ids, nodes = np.unique(tile["node"].to_numpy(), return_inverse=True)
         vectors = as_matrix(tile["embedding"], width)
         norms = np.linalg.norm(vectors, axis=1)
         projected = tile["projected"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         first = range(np.searchsorted(blocks, blocks[0], "right"))
         second = range(np.searchsorted(blocks, blocks[-1]), len(tile))
 
-        links, roots = np.zeros(len(tile), np.int64), np.arange(len(ids))
+        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
         for intervals in close_intervals(projected, first, second, epsilon):
             left, right = (slice(interval.start, interval.stop) for interval in intervals)
             linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
@@ -173,11 +171,10 @@ def _join_tiles(sequence: DataFrame, tiles: DataFrame, threshold: float, epsilon
                 links[left] += linked @ copies[right]
                 links[right] += copies[left] @ linked
                 in_left, in_right = np.nonzero(linked)
-                roots = local_roots(len(ids), roots[nodes[left][in_left]], roots[nodes[right][in_right]])[roots]
-        result = {"position": tile["position"], "links": links, "node": tile["node"], "root": ids[roots[nodes]]}
-        return pa.table(result).filter(links > 0)
+                roots = local_roots(len(tile), roots[left][in_left], roots[right][in_right])[roots]
+        nodes = tile["position"]
+        return pa.table({"node": nodes, "links": links, "root": nodes.take(roots)}).filter(links > 0)
 
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
-    members = sequence.drop("key", "cells").join(sides, ["scope", "block"])
-    schema = "position long, links long, node long, root long"
-    return members.groupBy("scope", "first", "second").applyInArrow(join_tile, schema)
+    members = sequence.drop("key", "vec_id", "cells").join(sides, ["scope", "block"])
+    return members.groupBy("scope", "first", "second").applyInArrow(join_tile, "node long, links long, root long")

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.bag_minhash import band_keys, paired_similarity, shingle_bags, signatures, similar_pairs
-from rentroll.llm.components import connected_components, local_roots
+from rentroll.llm.components import local_roots, with_component_minimum
 from rentroll.llm.documents import boxed, digest, unboxed
 from rentroll.llm.words import slices
 from rentroll.operators.combine import broadcast_if_small, join_aggregated
@@ -44,13 +44,13 @@ class MinHashSettings:
 
 
 def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """One row per document: `doc_id`, `cluster_id` (the smallest id that links lead to) and `kept` (it is that id).
+    """One row per document: `doc_id`, `cluster_id` (the smallest id in its class) and `kept` (for one of each class).
 
     Texts are linked if they are equal, or if their bags of shingles reach the threshold. A null text
-    links with nothing, and a text without words only with its exact copies. Repeated rows count as one
-    document. Different texts under one id have a row each, and links to either lead to that id. A row
-    without an id joins the class of an exact copy that has one; failing that it is kept, with a null
-    class. Other columns are ignored, and an empty table gives an empty result.
+    links with nothing, and a text without words only with its exact copies. The document that is kept has
+    the smallest id, where a null id comes last and the text's digest breaks a tie. Repeated rows count as
+    one document, and different texts under one id as several. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     return _classes(documents, settings).select("doc_id", "cluster_id", "kept")
 
@@ -58,9 +58,9 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = Min
 def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """The documents that `near_duplicate_classes` keeps, with all their columns. Of repeated rows, one stays."""
     affected = _classes(documents, settings).where("NOT kept OR repeats > 1")
-    affected = materialize(affected.select(F.struct("doc_id", "digest").alias("key"), "kept"))
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest(F.col("text")).alias("digest"))
-    marked = boxed(documents, key=key).join(broadcast_if_small(affected), "key", "left")
+    affected = materialize(affected.select(_document_key(F.col("digest")), "kept"))
+    keyed = boxed(documents, key=_document_key(digest(F.col("text"))))
+    marked = keyed.join(broadcast_if_small(affected), "key", "left")
     untouched = unboxed(marked.where("kept IS NULL"))
     if affected.where("kept").isEmpty():
         return untouched
@@ -71,20 +71,33 @@ def _classes(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
     apply_defaults(documents.sparkSession, BATCH_DEFAULTS)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(_sign(documents, settings))
-    firsts = [F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")]
-    distinct = materialize(signed.where("digest IS NOT NULL").groupBy("digest").agg(*firsts))
+    per_text = [F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")]
+    distinct = signed.where("digest IS NOT NULL").groupBy("digest").agg(*per_text)
+    # The numbers are arbitrary, but once written they are the same for every reader and every retry.
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     members = materialize(_shared_buckets(distinct))
-    wanted = broadcast_if_small(materialize(members.select("node").distinct()))
-    texts = materialize(documents.toDF("node", "text").join(wanted, "node", "left_semi").distinct())
+    texts = materialize(_texts_of(distinct.join(members.select("node").distinct(), "node"), documents))
     checked = materialize(_check_against_pivots(_pivots(members), texts, settings))
     found_in_tiles = materialize(_check_in_tiles(checked, texts, settings))
-    roots = connected_components(checked.where("linked").select("node", "pivot").union(found_in_tiles))
+    links = checked.where("linked").select("node", "pivot").union(found_in_tiles)
 
-    classes = distinct.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+    precedence = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "digest")
+    classes = with_component_minimum(distinct.drop("buckets"), links, precedence).select("digest", "minimum")
     rows = signed.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats")).join(classes, "digest", "left")
-    cluster = F.coalesce("root", "doc_id")
-    return rows.withColumns({"cluster_id": cluster, "kept": cluster.eqNullSafe(F.col("doc_id"))})
+    first = F.coalesce("minimum", precedence)
+    return rows.withColumns({"cluster_id": first.doc_id, "kept": first == precedence})
+
+
+def _document_key(text_digest: Column) -> Column:
+    """Id and digest as one join key, in which a null equals a null. With the id, copies do not share a key."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest.alias("digest")).alias("key")
+
+
+def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(materialize(nodes.select(_document_key(F.col("digest")), "node")))
+    keyed = documents.select(_document_key(digest(F.col("text"))), "text")
+    return keyed.join(wanted, "key").select("node", "text").distinct()
 
 
 def _sign(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -104,7 +117,7 @@ def _sign(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The members of each bucket that has more than one, with their number."""
-    entries = distinct.where("node IS NOT NULL").select("node", F.explode("buckets").alias("bucket"))
+    entries = distinct.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return entries.join(materialize(sizes), "bucket")
 
@@ -136,12 +149,11 @@ def _check_in_tiles(checked: DataFrame, texts: DataFrame, settings: MinHashSetti
     """Links between the members that failed against a pivot and all other members of that pivot's buckets."""
 
     def forest(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         nodes = tile["node"].to_numpy()
         bags = shingle_bags(tile["text"].combine_chunks(), settings.shingle_words)
-        ids, places = np.unique(nodes, return_inverse=True)
-        left, right = similar_pairs(bags, settings.threshold)
-        roots = ids[local_roots(len(ids), places[left], places[right])]
-        return pa.table({"node": ids[roots != ids], "root": roots[roots != ids]})
+        roots = nodes[local_roots(len(nodes), *similar_pairs(bags, settings.threshold))]
+        return pa.table({"node": nodes, "root": roots}).filter(roots != nodes)
 
     load = F.greatest(F.lit(1 / settings.block_texts), F.col("shingles") / settings.block_shingles)
     groups = checked.groupBy("pivot").agg(

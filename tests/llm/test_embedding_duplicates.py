@@ -46,8 +46,8 @@ def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (2, [1e-300, 0.0]), (2, [1e-300, 0.0]), (3, [5.0]), (4, [1.0, 0.0], 7), (None, [1.0, 0.0])]
     rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [0.0, 1.0]), (8, [0.203, 1.0]), (9, [-0.204, 1.0])]
     rows += vectors_without_direction(20, 2) + vectors_without_direction(30, 2)
-    alone = [(vec_id, 0, vec_id, True) for vec_id in (4, None, 5, 6, 9, *range(20, 27), *range(30, 37))]
-    linked = [(1, 3, 1, True), (2, 3, 1, False), (2, 3, 1, False), (3, 3, 1, False), (7, 1, 7, True), (8, 1, 7, False)]
+    alone = [(vec_id, 0, vec_id, True) for vec_id in (4, 5, 6, 9, *range(20, 27), *range(30, 37))]
+    linked = [(vec_id, 4, 1, vec_id == 1) for vec_id in (1, 2, 2, 3, None)] + [(7, 1, 7, True), (8, 1, 7, False)]
     assert Counter(embedding_classes(embeddings(spark, rows)).collect()) == Counter(alone + linked)
 
 

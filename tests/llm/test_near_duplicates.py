@@ -86,6 +86,7 @@ ODD_ROWS = [
     *((1, None), (2, None), (3, ""), (4, ""), (5, " "), (6, "Two words"), (7, "two  WORDS"), (8, "two", None, None)),
     *((9, LONG), (10, edited(LONG, 7)), (11, LONG[: len(LONG) // 2])),
     *((12, prose(1)), (12, prose(1)), (None, prose(1)), (None, prose(2)), (13, prose(3)), (13, prose(4))),
+    *((None, edited(prose(3), 0)), (13, edited(prose(4), 0)), (None, edited(prose(2), 0))),
     # Eight shingles of ten: exactly the threshold.
     *((14, prose(5, 12)), (15, prose(5, 14))),
 ]
@@ -94,7 +95,7 @@ ODD_ROWS = [
 def test_odd_rows(spark):
     classes = Counter(row[:2] for row in near_duplicate_classes(documents(spark, ODD_ROWS)).collect())
     own = [(doc_id, doc_id) for doc_id in (1, 2, 3, 5, 6, 8, 9, 11, 12, None, 13, 13, 14)]
-    assert classes == Counter([*own, (4, 3), (7, 6), (10, 9), (None, 12), (15, 14)])
+    assert classes == Counter([*own, (4, 3), (7, 6), (10, 9), (None, 12), (None, 13), (13, 13), (None, None), (15, 14)])
 
 
 def test_dropping_keeps_one_row_of_each_class_with_its_columns(spark):
