@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences: identify, de-duplicate, mask secrets, mix and pack."""
+"""From raw documents to packed training sequences: identify, de-duplicate, mask secrets, mix and pack.
+
+Every stage reads whole texts of any length and turns an empty table into an empty result. All but the
+last return the columns that they were given, whatever their names. A null id is an id like any other.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,27 +11,43 @@ from rentroll.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language of the corpus stands out."""
+    """Drop the documents in which no language of the corpus stands out.
+
+    Null and letterless texts go, as do ties between languages. Repeated rows stay or go together. A null
+    `lang` is filled in with the language found; if no row has a `lang` to learn from, none stays.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs.where(~queries.is_held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of copies."""
+    """Keep one document of each class of copies: the smallest id, with null last, and one of repeated rows.
+
+    A null text is a class of its own, and empty texts are one class.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential that is not a widely copied example."""
+    """Mask every credential that is not a widely copied example, and renew `n_chars`.
+
+    All rows stay, repeated ones included, and null or empty texts are unchanged. A null source is no owner.
+    """
     return secret_scan.mask_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat parts of the small ones, keeping the corpus's size in words."""
+    """Thin out the large sources and repeat parts of the small ones, keeping the corpus's size in words.
+
+    Null sources are one source. Null and empty texts go, and repeated rows are drawn together.
+    """
     return mixing.mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every drawn document in a training sequence."""
+    """Place every row in a training sequence, a document that was drawn twice in two places.
+
+    A null or empty text is the end token alone. Pieces of equal length are placed in the order of their ids.
+    """
     return queries.packing_manifest(docs)
 
 
