@@ -38,11 +38,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[str] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job is a function whose first parameters are `spark` and `source_dir`."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(import_module(f"rentroll.{module}")).items()
         if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
     }
