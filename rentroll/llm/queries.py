@@ -26,8 +26,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SURROGATE_SECRET = "spark.rentroll.surrogate.secret"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def nearest_neighbors(spark: SparkSession, source_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from rentroll.llm import queries
+from rentroll.llm.__main__ import main
 from rentroll.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose
 
@@ -54,6 +55,12 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "All rights reserved.")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["document_licenses", "--source-dir", str(tmp_path), "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).first().category == "reserved"
+
+
 @pytest.mark.parametrize("job", [queries.pseudonymized_documents, queries.source_mixture, queries.document_secrets])
 def test_jobs_of_built_in_functions_start_no_python_and_pair_no_rows(spark, tmp_path, monkeypatch, job):
     documents(spark, CLEAN[:3]).write.parquet(str(tmp_path / "documents.parquet"))
