@@ -30,6 +30,11 @@ class Bags(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.bincount(self.owners, self.counts, self.texts).astype(np.int64)
 
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and a hash for each numbered occurrence of a shingle, which turns the bags into sets."""
+        numbers = places_in_runs(self.counts).astype(np.uint64)
+        return np.repeat(self.owners, self.counts), np.repeat(self.shingles, self.counts) + numbers * STEP
+
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Count the runs of `width` lowercase words. A text with fewer words is a single shingle."""
@@ -105,9 +110,7 @@ def paired_similarity(left: Bags, right: Bags) -> np.ndarray:
 
 def similar_pairs(bags: Bags, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs among a bounded number of bags whose exact similarity reaches the threshold."""
-    # Numbering the occurrences of a shingle turns the overlap of bags into the overlap of sets.
-    owners = np.repeat(bags.owners, bags.counts)
-    occurrences = np.repeat(bags.shingles, bags.counts) + places_in_runs(bags.counts).astype(np.uint64) * STEP
+    owners, occurrences = bags.occurrences()
     _, columns, holders = np.unique(occurrences, return_inverse=True, return_counts=True)
     sizes, common = np.maximum(bags.sizes(), 1), holders[columns] > 1
     hopeful = np.bincount(owners[common], minlength=bags.texts) / sizes >= threshold

@@ -6,7 +6,9 @@
 3. Members that fail against their pivot may still match one another, or a member that passed. They
    meet all of these in tiles of bounded size, so no bucket is capped and no candidate goes unchecked.
    A tile returns a spanning forest of its links, never the pairs.
-4. Connected components of the verified links are the classes.
+4. Where very many fail, as when a common passage fills a bucket, tiles would grow with their square.
+   Such a crowd is first split, without loss, into buckets of its rarest shingles.
+5. Connected components of the verified links are the classes.
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.llm.bag_minhash import band_keys, paired_similarity, shingle_bags, signatures, similar_pairs
@@ -32,7 +34,8 @@ class MinHashSettings:
     """A pair of similarity s shares no bucket with probability (1 - s ** rows_per_band) ** bands.
 
     By default that is five in a million at the threshold. A tile holds two blocks, each of about
-    `block_texts` texts or `block_shingles` shingles, whichever is less.
+    `block_texts` texts or `block_shingles` shingles, whichever is less. Over `crowd_blocks` blocks of
+    failed members are a crowd. These three divide the work and do not change the result.
     """
 
     threshold: float = 0.8
@@ -41,6 +44,7 @@ class MinHashSettings:
     rows_per_band: int = 6
     block_texts: int = 256
     block_shingles: int = 250_000
+    crowd_blocks: int = 8
 
 
 def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
@@ -76,11 +80,9 @@ def _classes(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
     # The numbers are arbitrary, but once written they are the same for every reader and every retry.
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = materialize(_shared_buckets(distinct))
+    members = _shared_buckets(distinct.select("node", F.explode("buckets").alias("bucket")))
     texts = materialize(_texts_of(distinct.join(members.select("node").distinct(), "node"), documents))
-    checked = materialize(_check_against_pivots(_pivots(members), texts, settings))
-    found_in_tiles = materialize(_check_in_tiles(checked, texts, settings))
-    links = checked.where("linked").select("node", "pivot").union(found_in_tiles)
+    links = _verified_links(members, texts, settings)
 
     precedence = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "digest")
     classes = with_component_minimum(distinct.drop("buckets"), links, precedence).select("digest", "minimum")
@@ -115,11 +117,46 @@ def _sign(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
     return keyed.mapInArrow(sign, "doc_id long, digest binary, buckets array<long>")
 
 
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The members of each bucket that has more than one, with their number."""
-    entries = distinct.select("node", F.explode("buckets").alias("bucket"))
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The rows of `node` and `bucket` whose bucket has more than one, with their number."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return entries.join(materialize(sizes), "bucket")
+    return materialize(entries.join(materialize(sizes), "bucket"))
+
+
+def _verified_links(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Links that connect every two similar texts which share a bucket."""
+    checked = _check_against_pivots(_pivots(members), texts, settings)
+    unsettled = _unsettled(checked, settings)
+    is_crowded = F.col("failed_blocks") > settings.crowd_blocks
+    if not unsettled.where(is_crowded).isEmpty():
+        crowd = texts.join(unsettled.where(is_crowded), "node", "left_semi")
+        rechecked = _check_against_pivots(_pivots(_rare_shingle_buckets(crowd, settings)), texts, settings)
+        checked = checked.union(rechecked)
+        unsettled = unsettled.where(~is_crowded).union(_unsettled(rechecked, settings))
+    found_in_tiles = materialize(_check_in_tiles(unsettled, texts, settings))
+    return checked.where("linked").select("node", "pivot").union(found_in_tiles)
+
+
+def _rare_shingle_buckets(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Prefix filtering: file each text under all but the commonest of the shingles that it would have to share.
+
+    With shingles in one order, rarest first, the first that two similar texts share is in both their
+    prefixes. Shingles of a single text use up its prefix without making a bucket.
+    """
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                bags = shingle_bags(batch["text"][part], settings.shingle_words)
+                owners, occurrences = bags.occurrences()
+                needed = np.ceil(bags.sizes() * settings.threshold - 1e-9).astype(np.int32)
+                columns = [batch["node"][part].take(owners), occurrences.view(np.int64), needed[owners]]
+                yield pa.record_batch(columns, ["node", "bucket", "needed"])
+
+    shared = _shared_buckets(texts.mapInArrow(spell_out, "node long, bucket long, needed int"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
+    prefixes = shared.withColumn("place", F.row_number().over(commonest_first)).where("place >= needed")
+    return _shared_buckets(materialize(prefixes.select("node", "bucket")))
 
 
 def _pivots(members: DataFrame) -> DataFrame:
@@ -142,10 +179,21 @@ def _check_against_pivots(pairs: DataFrame, texts: DataFrame, settings: MinHashS
                 yield pa.record_batch(columns, ["pivot", "node", "shingles", "linked"])
 
     both = pairs.join(texts, "node").join(texts.toDF("pivot", "pivot_text"), "pivot")
-    return both.mapInArrow(check, "pivot long, node long, shingles long, linked boolean")
+    return materialize(both.mapInArrow(check, "pivot long, node long, shingles long, linked boolean"))
 
 
-def _check_in_tiles(checked: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _unsettled(checked: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The members of each pivot that has failed ones and more, with the blocks that the failed and passed ones fill."""
+    load = F.greatest(F.lit(1 / settings.block_texts), F.col("shingles") / settings.block_shingles)
+    groups = checked.groupBy("pivot").agg(
+        F.ceil(F.sum(F.when(~F.col("linked"), load).otherwise(0))).alias("failed_blocks"),
+        F.ceil(F.sum(F.when(F.col("linked"), load).otherwise(0))).alias("passed_blocks"),
+        F.count("*").alias("members"),
+    )
+    return materialize(join_aggregated(checked, groups.where("failed_blocks > 0 AND members > 1"), ["pivot"]))
+
+
+def _check_in_tiles(unsettled: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links between the members that failed against a pivot and all other members of that pivot's buckets."""
 
     def forest(tile: pa.Table) -> pa.Table:
@@ -155,13 +203,6 @@ def _check_in_tiles(checked: DataFrame, texts: DataFrame, settings: MinHashSetti
         roots = nodes[local_roots(len(nodes), *similar_pairs(bags, settings.threshold))]
         return pa.table({"node": nodes, "root": roots}).filter(roots != nodes)
 
-    load = F.greatest(F.lit(1 / settings.block_texts), F.col("shingles") / settings.block_shingles)
-    groups = checked.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(~F.col("linked"), load).otherwise(0))).alias("failed_blocks"),
-        F.ceil(F.sum(F.when(F.col("linked"), load).otherwise(0))).alias("passed_blocks"),
-        F.count("*").alias("members"),
-    )
-    unsettled = join_aggregated(checked, groups.where("failed_blocks > 0 AND members > 1"), ["pivot"])
     # Blocks of failed members are numbered first. Members that passed are already joined, so they meet only those.
     block = "if(linked, failed_blocks + pmod(xxhash64(node), passed_blocks), pmod(xxhash64(node), failed_blocks))"
     partners = "sequence(0, failed_blocks - 1 + if(linked, 0, passed_blocks))"

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rentroll.llm import near_duplicates
 from rentroll.llm.bag_minhash import paired_similarity, shingle_bags, signatures, similar_pairs
 from rentroll.llm.components import connected_components, local_roots
 from rentroll.llm.near_duplicates import MinHashSettings, drop_near_duplicates, near_duplicate_classes
@@ -68,7 +69,8 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
     assert dict(roots.collect()) == {node: root for node, root in expected.items() if node != root}
 
 
-def test_classes_equal_brute_force_where_a_crowd_straddles_the_threshold(spark):
+@pytest.mark.parametrize("crowd_blocks", [1, 99], ids=["split", "tiled"])
+def test_classes_equal_brute_force_where_a_crowd_straddles_the_threshold(spark, crowd_blocks):
     draw, original, passage = random.Random(2), prose(0, 150), prose(1, 60)
     texts = [edited(original, *draw.sample(range(0, 150, 10), draw.randint(1, 7))) for _ in range(70)]
     texts += [f"{passage} {prose(seed, 12)}" for seed in range(10, 30)]
@@ -77,10 +79,27 @@ def test_classes_equal_brute_force_where_a_crowd_straddles_the_threshold(spark):
     expected = smallest_reachable(range(len(texts)), links)
     assert 2 < len({expected[at] for at in range(70)}) < 60
 
-    result = near_duplicate_classes(documents(spark, list(enumerate(texts))), MinHashSettings(block_texts=8))
+    settings = MinHashSettings(block_texts=8, crowd_blocks=crowd_blocks)
+    result = near_duplicate_classes(documents(spark, list(enumerate(texts))), settings)
     assert sorted(result.collect()) == [(at, root, at == root) for at, root in sorted(expected.items())]
 
 
+def test_a_passage_that_fills_buckets_sends_few_texts_to_tiles(spark, monkeypatch):
+    originals = [f"{prose(0, 70)} {prose(seed, 30)}" for seed in range(1, 1001)]
+    texts = originals + [edited(text, 99) for text in originals[:300]]
+    check_in_tiles, copies = near_duplicates._check_in_tiles, []
+
+    def counting(unsettled, *others):
+        copies.append(unsettled.selectExpr("coalesce(sum(failed_blocks + passed_blocks), 0)").first()[0])
+        return check_in_tiles(unsettled, *others)
+
+    monkeypatch.setattr(near_duplicates, "_check_in_tiles", counting)
+    settings = MinHashSettings(block_texts=8, crowd_blocks=1)
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), settings).drop("kept")
+    assert dict(classes.collect()) == {at: at % 1000 for at in range(len(texts))}
+    assert copies[0] < 2 * len(texts)
+
+
 LONG = prose(9, 200_000)
 ODD_ROWS = [
     *((1, None), (2, None), (3, ""), (4, ""), (5, " "), (6, "Two words"), (7, "two  WORDS"), (8, "two", None, None)),
