@@ -16,21 +16,23 @@ from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 
 LATE_AFTER_DAYS = 30
-TENANT_FEATURES = ("log_late_share", "log_slow_share", "log_charges_judged")
+TENANT_FEATURES = ("log_late_share", "log_slow_share", "log_early_share", "log_charges_judged")
 CHARGE_FEATURES = ("has_no_property", "has_other_property", "differs_from_rent")
 
 # Being unpaid after a few days is a weaker sign than being late, but it is seen weeks sooner.
 _SLOW_AFTER_DAYS = 5
-# A tenant starts out as if this many charges had been late and slow at these rates.
+# A tenant starts out as if this many charges had been late, slow and early at these rates.
 _PRIOR_CHARGES = 3
 _PRIOR_LATE_SHARE = 0.05
 _PRIOR_SLOW_SHARE = 0.2
+_PRIOR_EARLY_SHARE = 0.2
 
 
 def rent_outcomes(charges: DataFrame, allocations: DataFrame, leases: DataFrame) -> DataFrame:
     """Each rent charge above zero, with whether it was short on the eve of its due date, days later, and after 30.
 
-    It also says how the charge departs from its lease: cash cannot settle one that is billed to the wrong property.
+    It also says whether any cash came early, and how the charge departs from its lease: cash cannot
+    settle one that is billed to the wrong property.
     """
     terms = leases.select("lease_id", F.col("property_id").alias("leased_property_id"), "monthly_rent")
     rent = charges.where("charge_type = 'rent' AND net_charge_amount > 0").join(terms, "lease_id")
@@ -38,8 +40,9 @@ def rent_outcomes(charges: DataFrame, allocations: DataFrame, leases: DataFrame)
     flags = [is_true(F.expr(test)).alias(name) for name, test in zip(CHARGE_FEATURES, departures, strict=True)]
     horizons = {"is_open": -1, "is_slow": _SLOW_AFTER_DAYS, "is_late": LATE_AFTER_DAYS}
     still_short = [(balance_on(F.date_add("due_date", days)) > 0).alias(name) for name, days in horizons.items()]
+    is_early = (balance_on(F.date_sub("due_date", 1)) < F.col("net_charge_amount")).alias("is_early")
     paid = with_receipts(rent, allocations)
-    return paid.select("charge_id", "tenant_id", "charge_date", "due_date", *flags, *still_short)
+    return paid.select("charge_id", "tenant_id", "charge_date", "due_date", *flags, is_early, *still_short)
 
 
 def late_rent_features(outcomes: DataFrame) -> DataFrame:
@@ -57,12 +60,13 @@ def late_rent_features(outcomes: DataFrame) -> DataFrame:
             F.col(f"is_{outcome}").cast("int").alias(f"{outcome}_count"),
         )
 
-    record = stack([verdicts("late", LATE_AFTER_DAYS), verdicts("slow", _SLOW_AFTER_DAYS)])
+    record = stack([verdicts("late", LATE_AFTER_DAYS), verdicts("slow", _SLOW_AFTER_DAYS), verdicts("early", 0)])
+    priors = {"late": _PRIOR_LATE_SHARE, "slow": _PRIOR_SLOW_SHARE, "early": _PRIOR_EARLY_SHARE}
     shares = {
         f"log_{outcome}_share": F.log(
             (F.col(f"{outcome}_count") + _PRIOR_CHARGES * prior) / (F.col(f"{outcome}_judged") + _PRIOR_CHARGES)
         )
-        for outcome, prior in {"late": _PRIOR_LATE_SHARE, "slow": _PRIOR_SLOW_SHARE}.items()
+        for outcome, prior in priors.items()
     }
     return (
         with_totals_before(outcomes, record, "tenant_id", "due_date")
