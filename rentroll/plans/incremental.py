@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,23 @@ class Load:
             start = max(start, other.end)
 
 
+class Merged(NamedTuple):
+    """The record of a merged load, which is kept as the name of the mart's batch."""
+
+    load: Load
+    row_count: int
+    as_of: date
+
+    @property
+    def name(self) -> str:
+        return f"{self.load.start}/{self.load.end}/{self.row_count}/{self.as_of}"
+
+    @classmethod
+    def from_name(cls, name: str) -> "Merged":
+        start, end, row_count, as_of = name.split("/")
+        return cls(Load(*map(datetime.fromisoformat, (start, end))), int(row_count), date.fromisoformat(as_of))
+
+
 class IncrementalCollections:
     """The collections mart, and what it must remember between loads, over the files delivered by now.
 
@@ -70,6 +88,7 @@ class IncrementalCollections:
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
         self.portfolio = portfolio
+        self._as_of = portfolio.clock.as_of
         self.mart = warehouse.table(_LAYER, "collections")
         self.first_publication = warehouse.table(_LAYER, "collections_at_first")
         self._charges = warehouse.table(_LAYER, "merged_charges")
@@ -80,7 +99,7 @@ class IncrementalCollections:
 
     def applied_loads(self) -> list[Load]:
         """The loads that the mart includes, in the order in which they were merged."""
-        return [Load(*map(datetime.fromisoformat, name.split("/")[:2])) for name in self.mart.batches()]
+        return [Merged.from_name(name).load for name in self.mart.batches()]
 
     def merge(self, load: Load) -> None:
         """Upsert the property months that are affected by the part of a load which is not merged yet.
@@ -94,18 +113,30 @@ class IncrementalCollections:
                 end = newest + timedelta.resolution if row_count else part.start
                 self._apply(Load(part.start, end), row_count, afresh=not self.mart.exists())
 
-    def repair_backdated(self) -> None:
-        """Merge the applied loads afresh if they no longer have the rows they had, as when part of one came late."""
-        if not (applied := self.applied_loads()):
+    def repair(self) -> None:
+        """Merge the applied loads afresh if one has gained rows since, or if they were merged for another as-of date.
+
+        Old extract files may be removed once they are merged. A repair then raises a ValueError, as it would lose them.
+        """
+        records = sorted(map(Merged.from_name, self.mart.batches()))
+        if not records:
+            return
+        counts = self._count_rows([record.load for record in records])
+        gains = [count - record.row_count for count, record in zip(counts, records, strict=True)]
+        if max(gains) <= 0 and records[0].as_of == self._as_of:
             return
-        span = Load(min(applied).start, max(load.end for load in applied))
-        in_applied = self._load_times.where(span.covers())
-        if gaps := [gap.covers() for gap in span.outside(applied)]:
-            in_applied = in_applied.where(~F.array_contains(F.array(*gaps), True))
-        merged, delivered = sum(int(name.split("/")[2]) for name in self.mart.batches()), in_applied.count()
-        if merged != delivered:
-            log.warning("Loads that were merged with %d rows now have %d; merging them afresh.", merged, delivered)
-            self._apply(span, self._load_times.where(span.covers()).count(), afresh=True)
+        if min(gains) < 0:
+            raise ValueError(f"{self.mart.path} must be merged afresh, but rows that it includes are no longer there.")
+        log.warning("%s is merged afresh as of %s, with %d late rows.", self.mart.path, self._as_of, sum(gains))
+        span = Load(records[0].load.start, records[-1].load.end)
+        self._apply(span, *self._count_rows([span]), afresh=True)
+
+    def _count_rows(self, loads: Sequence[Load]) -> list[int]:
+        """The delivered rows in each of some ascending loads. Those of the n-th have passed 2n + 1 bounds."""
+        bounds = F.lit([str(bound) for load in loads for bound in (load.start, load.end)]).cast("array<timestamp_ntz>")
+        passed = F.size(F.filter(bounds, lambda bound: bound <= F.col("source_loaded_at")))
+        counts = dict(self._load_times.groupBy("source_loaded_at").count().groupBy(passed).sum("count").collect())
+        return [counts.get(2 * number + 1, 0) for number in range(len(loads))]
 
     def _apply(self, load: Load, row_count: int, afresh: bool) -> None:
         portfolio = self.portfolio
@@ -127,7 +158,7 @@ class IncrementalCollections:
         }
         charges, payments = run_concurrently(portfolio.spark, lambda table: add(table, lookups[table]), lookups)
 
-        cash = arrived("payment_allocations").where(F.col("allocation_date") <= portfolio.clock.as_of)
+        cash = arrived("payment_allocations").where(F.col("allocation_date") <= self._as_of)
         cash = (cash if afresh else stack([cash, self._waiting.read()])).select(_ALLOCATION)
         payers = with_earlier(payments.rows, self._payments, cash.select("payment_id"))
         billed = with_earlier(charges.rows, self._charges, cash.select("charge_id"))
@@ -140,7 +171,7 @@ class IncrementalCollections:
         amounts = stack([charges.rows, collected])
         amounts = with_earlier(amounts, self.mart, amounts.select(PROPERTY_MONTH))
         totals = collection_totals(amounts, portfolio.property_dim)
-        mart = add(self.mart, totals, f"{load.start.isoformat()}/{load.end.isoformat()}/{row_count}", PROPERTY_MONTH)
+        mart = add(self.mart, totals, Merged(load, row_count, self._as_of).name, PROPERTY_MONTH)
         waiting = self._waiting.draft(tried.where("performance_month IS NULL").select(_ALLOCATION))
         first = [] if self.mart.exists() else [self.first_publication.draft(mart.rows)]
         release([charges, payments, waiting, mart, *first])
@@ -162,7 +193,7 @@ def incremental_collections_merge(
     """Publish collections from a first load and merge the later ones; returns the mart and what they changed."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     collections = IncrementalCollections(portfolio, Warehouse(spark, target_dir))
-    collections.repair_backdated()
+    collections.repair()
     for load in loads or loads_around_close(portfolio.clock):
         collections.merge(load)
     measures, at_first = F.struct(*_MEASURES), F.col("at_first")

@@ -73,3 +73,17 @@ def test_every_later_delivery_is_merged_despite_compaction_and_retention(spark,
         for layer, name in warehouse.published():
             for folder in warehouse.table(layer, name).obsolete_folders():
                 shutil.rmtree(folder)
+
+
+def test_another_as_of_date_merges_afresh_but_removed_files_never_shrink_the_mart(spark, tmp_path):
+    charges = rows("due_date posted_at", ("2026-05-01", "2026-05-01"), ("2026-06-01", "2026-06-01"))
+    source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, leases=[{"lease_id": "L1"}], charges=charges)
+
+    def months(as_of):
+        return incremental_collections_merge(spark, source_dir, str(tmp_path / "warehouse"), as_of, [Load()]).count()
+
+    assert [months(date(2026, 5, 31)), months(date(2026, 6, 30))] == [1, 2]
+    (tmp_path / "extracts" / "charges.parquet" / "part-0.parquet").unlink()
+    assert months(date(2026, 6, 30)) == 2
+    with pytest.raises(ValueError, match="no longer there"):
+        months(date(2026, 7, 31))
