@@ -63,8 +63,8 @@ def language_of(text: Column, model: LanguageModel, min_margin: float = 0.02) ->
 
     The score, from 0 to 1, is the share of bytes that the best dictionary saves over the second best
     (over no dictionary, if the model has one language). A text is rejected if that is below `min_margin`.
-    Ties go to the language that sorts first. A null text, a text without a letter, and any text under a
-    model without languages is `und`, scores 0 and is rejected.
+    Ties go to the language that sorts first. A null text or one without a letter is `und`, scores 0 and
+    is rejected. A model without languages calls every text `und`, but has no grounds to reject any other.
     """
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
@@ -74,7 +74,7 @@ def language_of(text: Column, model: LanguageModel, min_margin: float = 0.02) ->
 
         def verdict(letters: bytes) -> tuple[str, float, bool]:
             if not letters or not compressors:
-                return UNDETERMINED, 0.0, True
+                return UNDETERMINED, 0.0, not letters
             frames = [letters[start : start + _FRAME_BYTES] for start in range(0, len(letters), _FRAME_BYTES)]
             sizes = sorted((_size(frames, compressor), language) for language, compressor in compressors.items())
             runner_up = sizes[1][0] if len(sizes) > 1 else _size(frames, unaided)
