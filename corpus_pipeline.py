@@ -14,7 +14,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents in which no language of the corpus stands out.
 
     Null and letterless texts go, as do ties between languages. Repeated rows stay or go together. A null
-    `lang` is filled in with the language found; if no row has a `lang` to learn from, none stays.
+    `lang` is filled in with the language found. If no row has one to learn from, texts stay as `und`.
     """
     return language.keep_identified(docs, language.fit_language_model(docs.where(~queries.is_held_out())))
 
