@@ -80,7 +80,7 @@ def _classes(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
     # The numbers are arbitrary, but once written they are the same for every reader and every retry.
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _shared_buckets(distinct.select("node", F.explode("buckets").alias("bucket")))
+    members = _shared(distinct.select("node", F.explode("buckets").alias("bucket")), "bucket")
     texts = materialize(_texts_of(distinct.join(members.select("node").distinct(), "node"), documents))
     links = _verified_links(members, texts, settings)
 
@@ -117,10 +117,10 @@ def _sign(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
     return keyed.mapInArrow(sign, "doc_id long, digest binary, buckets array<long>")
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The rows of `node` and `bucket` whose bucket has more than one, with their number."""
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return materialize(entries.join(materialize(sizes), "bucket"))
+def _shared(entries: DataFrame, key: str) -> DataFrame:
+    """The entries whose key has more than one, with their number as `members`."""
+    sizes = entries.groupBy(key).agg(F.count("*").alias("members")).where("members > 1")
+    return materialize(entries.join(materialize(sizes), key))
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -151,12 +151,12 @@ def _rare_shingle_buckets(texts: DataFrame, settings: MinHashSettings) -> DataFr
                 owners, occurrences = bags.occurrences()
                 needed = np.ceil(bags.sizes() * settings.threshold - 1e-9).astype(np.int32)
                 columns = [batch["node"][part].take(owners), occurrences.view(np.int64), needed[owners]]
-                yield pa.record_batch(columns, ["node", "bucket", "needed"])
+                yield pa.record_batch(columns, ["node", "shingle", "needed"])
 
-    shared = _shared_buckets(texts.mapInArrow(spell_out, "node long, bucket long, needed int"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
+    shared = _shared(texts.mapInArrow(spell_out, "node long, shingle long, needed int"), "shingle")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("members"), "shingle")
     prefixes = shared.withColumn("place", F.row_number().over(commonest_first)).where("place >= needed")
-    return _shared_buckets(materialize(prefixes.select("node", "bucket")))
+    return _shared(materialize(prefixes.selectExpr("node", "shingle AS bucket")), "bucket")
 
 
 def _pivots(members: DataFrame) -> DataFrame:
