@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rentroll.llm.documents import boxed, unboxed
 from rentroll.llm.words import slices
-from rentroll.operators.combine import broadcast_if_small
 from rentroll.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -40,18 +39,20 @@ def fit_language_model(
     a language or without a letter teach nothing. More than `max_languages` languages raise a ValueError.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text")
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = usable.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = materialize(draws.where(F.col("place") <= texts_per_language))
-    if chosen.where("place = 1").count() > max_languages:
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    usable = usable.select(F.col("lang").cast("string"), draw.alias("draw"), "text")
+    languages = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    if languages.count() > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages.")
 
+    # Only the lowest draws can be chosen, so a language sends about twice its sample to be ranked.
+    is_low = F.col("draw") * F.col("texts") <= 2 * texts_per_language + 32
+    contenders = usable.join(F.broadcast(languages), "lang").where(is_low)
     # The middle of a text is the least likely part to be a header or a footer.
     middle = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARS) / 2).cast("int"))
-    sample = usable.join(broadcast_if_small(chosen), ["lang", "draw"])
-    excerpts = sample.select("lang", "place", F.substring("text", middle, F.lit(_EXCERPT_CHARS)).alias("text"))
-    table = excerpts.distinct().toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    excerpts = contenders.select("lang", "draw", F.substring("text", middle, F.lit(_EXCERPT_CHARS)).alias("text"))
+    ranked = excerpts.distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    table = ranked.where(F.col("place") <= texts_per_language).toArrow().sort_by("draw")
     contents: dict[str, list[bytes]] = {}
     for language, excerpt in zip(table["lang"].to_pylist(), _normalized(table["text"].combine_chunks())):
         contents.setdefault(language, []).append(excerpt)
