@@ -82,7 +82,7 @@ def financial_rankings(
 ) -> DataFrame:
     """All properties, worst first, by budget variance, peer gap and collection rate."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    portfolio.share("property_financials")
+    portfolio.prepare_month(selection.until(as_of))
     collections = portfolio.newest_collections_by(selection.until(as_of))
     return decisions.financial_rankings(portfolio.property_financials, portfolio.peer_gaps, collections, selection)
 

@@ -15,7 +15,7 @@ from rentroll.plans.portfolio import Portfolio
 def property_health_overview(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each active property's financial, leasing and maintenance signals, each from the mart that owns it."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    portfolio.share("property_financials")
+    portfolio.prepare_month(as_of)
 
     def this_month(mart: DataFrame, dated: str, *signals: str) -> DataFrame:
         return mart.where(month_of(dated) == portfolio.clock.as_of_month).select("property_id", *signals)

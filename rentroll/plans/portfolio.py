@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from rentroll.leasing import actions, benchmarks, delinquency, lifecycle, occupa
 from rentroll.ledger import controls, reconciliation
 from rentroll.maintenance import backlog, cost_bridge, recurrence, service_levels, vendors, workload
 from rentroll.plans.lazy import LazyTables, table
-from rentroll.session import BATCH_DEFAULTS, apply_defaults
+from rentroll.session import BATCH_DEFAULTS, apply_defaults, run_concurrently
 from rentroll.sources.extracts import delivered_sources, read_extract
 from rentroll.sources.schemas import LINEAGE, RENT_BENCHMARKS, SOURCES
 from rentroll.sources.scratch import materialize
@@ -207,6 +208,11 @@ class Portfolio(LazyTables):
 
         return self._resolve(f"collections_in_{month}", define)
 
+    def prepare_month(self, day: date) -> None:
+        """Write the financials and, side by side, the collections of the month that a report on `day` should need."""
+        writes = [partial(self.share, "property_financials"), partial(self.collections_in, day.replace(day=1))]
+        run_concurrently(self.spark, call, writes)
+
     def newest_collections_by(self, day: date) -> DataFrame:
         """The newest month of `monthly_collections` that starts by `day`, which is nearly always that day's own."""
         own_month = self.collections_in(day.replace(day=1))
@@ -238,7 +244,7 @@ class Portfolio(LazyTables):
 
     def review_queue_by(self, day: date) -> DataFrame:
         """The review queue of the newest month that has financials and starts by `day`."""
-        self.share("property_financials")
+        self.prepare_month(day)
         dated = F.col("performance_month")
         month = self.property_financials.where(dated <= day).agg(F.max(dated)).first()[0] or day.replace(day=1)
         return review.financial_review_queue(self.property_financials.where(dated == month), self.collections_in(month))
