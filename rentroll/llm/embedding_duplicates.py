@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.components import local_roots, with_component_minimum
+from rentroll.llm.settings import prepare_session
 from rentroll.llm.vectors import as_directions, as_lists, as_matrix, has_direction
 from rentroll.operators.ranking import number_rows
-from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 
 # On Spark an interval has 2 ** 4 parts; inside a task it has two, until it is as short as a leaf.
@@ -44,7 +44,7 @@ def embedding_classes(
 
     Exact copies are compared once. Tasks return link counts and spanning forests, never the pairs.
     """
-    apply_defaults(embeddings.sparkSession, BATCH_DEFAULTS)
+    prepare_session(embeddings.sparkSession)
     scope = F.col(within) if within else F.lit(0)
     rows = embeddings.select(F.col("vec_id").cast("long"), scope.alias("scope"), "embedding")
     takes_part = F.col("scope").isNotNull() & has_direction()

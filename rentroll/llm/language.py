@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.llm.documents import boxed, unboxed
+from rentroll.llm.settings import prepare_session
 from rentroll.llm.words import slices
 from rentroll.sources.scratch import materialize
 
@@ -91,12 +92,14 @@ def language_of(text: Column, model: LanguageModel, min_margin: float = 0.02) ->
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
     """`doc_id` and the fields of `language_of`, for every row, repeated or without an id alike. Nothing is shuffled."""
+    prepare_session(documents.sparkSession)
     verdict = language_of(F.col("text"), model, min_margin)
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
     """The documents that are not rejected, with all their columns. A null `lang` becomes the identified one."""
+    prepare_session(documents.sparkSession)
     # As a generator's output, the verdict is computed once for both the filter and the column.
     judged = boxed(documents, verdict=F.explode(F.array(language_of(F.col("text"), model, min_margin))))
     return unboxed(judged.where("NOT verdict.rejected"), lang=F.coalesce("document.lang", "verdict.lang_pred"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from rentroll.llm.settings import prepare_session
 from rentroll.llm.words import STEP, scramble, slices, split_words
 
 _SIEVE_BITS = 20
@@ -89,6 +90,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     def stricter(best: Column, match: Column) -> Column:
         return F.when(precedence(match) > precedence(best), match).otherwise(best)
 
+    prepare_session(documents.sparkSession)
     scanned = documents.select("doc_id", licenses_in(F.col("text"), templates, threshold).alias("matches"))
     ruled = scanned.withColumn("ruling", F.aggregate("matches", F.get("matches", 0), stricter))
     return ruled.select("doc_id", "ruling.license_id", "ruling.category", "ruling.dice", "matches")

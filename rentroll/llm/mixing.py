@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.llm.documents import boxed, unboxed
+from rentroll.llm.settings import prepare_session
 from rentroll.operators.combine import broadcast_if_small
-from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 
 # One pass over the sources tests every midpoint that its halvings could reach.
@@ -104,7 +104,7 @@ def _draws(documents: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
 
     A source of n documents has about √n blocks of √n, so neither running sum gathers a hot source.
     """
-    apply_defaults(documents.sparkSession, BATCH_DEFAULTS)
+    prepare_session(documents.sparkSession)
     identity = [value.alias(name) for name, value in _identity(mixture).items()]
     sized = documents.select("doc_id", *identity, tokens.cast("long").alias("tokens"))
     units = sized.groupBy("doc_id", "origin", "lot").agg(F.sum("tokens").alias("tokens"))

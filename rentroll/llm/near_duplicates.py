@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from rentroll.llm.bag_minhash import band_keys, paired_similarity, shingle_bags, signatures, similar_pairs
 from rentroll.llm.components import local_roots, with_component_minimum
 from rentroll.llm.documents import boxed, digest, unboxed
+from rentroll.llm.settings import prepare_session
 from rentroll.llm.words import slices
 from rentroll.operators.combine import broadcast_if_small, join_aggregated
-from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 
 
@@ -72,7 +72,7 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
 
 
 def _classes(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
-    apply_defaults(documents.sparkSession, BATCH_DEFAULTS)
+    prepare_session(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(_sign(documents, settings))
     per_text = [F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")]

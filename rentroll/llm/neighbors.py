@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.llm.kmeans_tree import KMeansTree, grow_tree
+from rentroll.llm.settings import prepare_session
 from rentroll.llm.vectors import as_directions, as_matrix, has_direction
 from rentroll.sources.scratch import materialize
 
@@ -48,6 +49,7 @@ def build_index(embeddings: DataFrame, sample_size: int = 32_768, branching: int
     component. Shorter vectors count as padded with zeros, repeated rows count once, and other columns
     are ignored.
     """
+    prepare_session(embeddings.sparkSession)
     vectors = _usable(embeddings)
     count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     sample = as_directions(_sample(vectors, count, sample_size, seed)["embedding"], width)

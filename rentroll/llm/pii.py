@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rentroll.llm.documents import boxed, row_key, unboxed
 from rentroll.llm.pii_detection import MENTION, REPLACEABLE, entity_mentions
 from rentroll.llm.pii_surrogates import STRICT_ATTEMPTS, with_surrogate, written_like
+from rentroll.llm.settings import prepare_session
 from rentroll.operators.combine import join_aggregated
-from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 
 _ENTITY = ["kind", "value"]
@@ -29,7 +29,7 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     Repeated rows and rows without an id are treated like all others. `n_chars` follows a changed text,
     and a column `n_replaced` is overwritten. An empty table gives an empty result.
     """
-    apply_defaults(documents.sparkSession, BATCH_DEFAULTS)
+    prepare_session(documents.sparkSession)
     is_personal = F.coalesce(F.col("text").rlike(MENTION), F.lit(False))
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(MENTION), 0))
     personal = materialize(boxed(documents.where(is_personal), key=row_key(), mentions=found))

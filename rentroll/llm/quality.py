@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentroll.llm.settings import prepare_session
 from rentroll.llm.words import STEP, Words, hash_strings, slices, split_words
 from rentroll.operators.combine import broadcast_if_small
 from rentroll.sources.scratch import materialize
@@ -63,6 +64,7 @@ def fit_quality_model(
     document with several ratings gets their rounded mean, and an id with several texts counts once. With
     a single grade the model always predicts it, and with none it predicts null.
     """
+    prepare_session(documents.sparkSession)
     rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.round(F.avg("grade")).alias("grade"))
     chosen = broadcast_if_small(materialize(rated.orderBy(F.xxhash64("doc_id")).limit(max_rated)))
 
@@ -108,6 +110,7 @@ def score_quality(documents: DataFrame, model: OrdinalModel, min_grade: int, min
     has no features and is never kept; nor is any text under a model without grades. Other columns are
     ignored, and an empty table gives an empty result.
     """
+    prepare_session(documents.sparkSession)
     has_words = F.col("text").rlike(r"\S").alias("has_words")
     scored = documents.select("doc_id", quality_of(F.col("text"), model, min_grade).alias("quality"), has_words)
     kept = F.col("has_words") & (F.col("quality.tail_probability") >= min_probability)

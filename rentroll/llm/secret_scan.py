@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.llm.documents import boxed, digest, row_key, unboxed
+from rentroll.llm.settings import prepare_session
 from rentroll.operators.combine import broadcast_if_small, join_aggregated
-from rentroll.session import BATCH_DEFAULTS, apply_defaults
 from rentroll.sources.scratch import materialize
 
 
@@ -101,7 +101,7 @@ def mask_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
 
 def _scan(documents: DataFrame, ownership: Ownership) -> DataFrame:
     """The one pass over the texts. What it stores is narrow and holds no secret."""
-    apply_defaults(documents.sparkSession, BATCH_DEFAULTS)
+    prepare_session(documents.sparkSession)
     rules = BASE_RULES + LOOSE_RULES
     matched = documents.select(
         row_key().alias("key"),

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from rentroll.llm.settings import prepare_session
 from rentroll.llm.words import places_in_runs, slices
 
 _IDS = pa.list_(pa.uint32())
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 6 << 20
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 1_000_000
 _LATIN_STEM = "^[A-Za-zÀ-ÖØ-öø-ÿ]+"
@@ -30,6 +31,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
     (little-endian unsigned 32-bit numbers). A null or empty text is the end id alone. Every row is
     encoded, repeated or without an id alike, and other columns are ignored. Nothing is shuffled.
     """
+    prepare_session(documents.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,6 +40,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
             encoder = encoder or Encoder(definition)
             for part in slices(batch["text"], _SLICE_BYTES):
                 yield _cut(batch["doc_id"][part], *encoder.encode(batch["text"][part]), capacity, end_id)
+                # Arrow would otherwise keep the word tables of every slice for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
