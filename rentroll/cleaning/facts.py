@@ -90,9 +90,14 @@ def net_charge_amount() -> Column:
     return money(F.when(is_writeoff(), 0).otherwise(F.col("charge_amount") - F.col("approved_credit_amount")))
 
 
+def charges_on_lease(charges: DataFrame, leases: DataFrame) -> DataFrame:
+    """The charges that match a kept lease, copies included."""
+    return charges.join(leases, LEASE_MATCH, "left_semi")
+
+
 def charge_facts(charges: DataFrame, leases: DataFrame) -> DataFrame:
     """Each charge on a kept lease, once, with its net and written-off amounts."""
-    return without_copies(charges.join(leases, LEASE_MATCH, "left_semi")).select(
+    return without_copies(charges_on_lease(charges, leases)).select(
         "charge_id",
         "property_id",
         "unit_id",
@@ -147,7 +152,7 @@ def allocation_facts(paid: DataFrame, charges: DataFrame) -> DataFrame:
 
 def settling_allocations(paid: DataFrame, charges: DataFrame, leases: DataFrame) -> DataFrame:
     """The rows of `allocation_facts` without the charge's columns, for which its copies need not be removed."""
-    return paid.join(charges.join(leases, LEASE_MATCH, "left_semi"), CHARGE_MATCH, "left_semi")
+    return paid.join(charges_on_lease(charges, leases), CHARGE_MATCH, "left_semi")
 
 
 def gl_facts(entries: DataFrame, excluded_journals: Sequence[str] = EXCLUDED_JOURNALS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Accounting for the rows that cleaning leaves behind."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,30 +11,34 @@ from rentroll.cleaning.validation import broken_rule
 from rentroll.clock import Clock
 from rentroll.functions.dates import moment
 from rentroll.functions.numbers import or_zero
-from rentroll.operators.combine import literal_table, stack
-from rentroll.sources.schemas import id_column
+from rentroll.operators.combine import join_aggregated, literal_table, stack
+from rentroll.sources.schemas import LINEAGE, id_column
 
 
 class Destination(NamedTuple):
-    """The table that a source is cleaned into, and why a row that is valid on its own can miss it."""
+    """The table that a source is cleaned into, and the sources whose rows its own must point to.
+
+    `other_reason` says why a row can miss the table although it is valid and its parents are kept.
+    """
 
     table: str
+    parents: Sequence[str] = ()
     other_reason: str | None = None
 
 
 DESTINATIONS = {
     "rental_properties": Destination("property_dim"),
-    "rental_units": Destination("unit_dim", "no_valid_property"),
+    "rental_units": Destination("unit_dim", ["rental_properties"]),
     "tenants": Destination("tenant_dim"),
-    "leases": Destination("lease_facts", "overlaps_earlier_lease"),
-    "charges": Destination("charge_facts", "no_matching_lease"),
+    "leases": Destination("lease_facts", other_reason="overlapping_lease"),
+    "charges": Destination("charge_facts", ["leases"], "parent_mismatch"),
     "payments": Destination("payment_facts"),
-    "payment_allocations": Destination("allocation_facts", "no_matching_payment_and_charge"),
-    "gl_entries": Destination("gl_facts", "excluded_journal"),
+    "payment_allocations": Destination("allocation_facts", ["payments", "charges"], "parent_mismatch"),
+    "gl_entries": Destination("gl_facts", other_reason="excluded_journal"),
     "budgets": Destination("budget_facts"),
     "service_vendors": Destination("vendor_dim"),
-    "work_orders": Destination("work_order_facts", "no_valid_vendor"),
-    "work_order_status_history": Destination("status_event_facts", "no_valid_order_opened_by_then"),
+    "work_orders": Destination("work_order_facts", ["service_vendors"]),
+    "work_order_status_history": Destination("status_event_facts", ["work_orders"], "before_opening"),
 }
 
 
@@ -81,18 +85,36 @@ def loss_audit(tally: DataFrame) -> DataFrame:
 
 
 def rejected_rows(extracts: Mapping[str, DataFrame], tally: DataFrame) -> DataFrame:
-    """The source rows whose ids the tally found rejected, each as it came and with a reason."""
+    """Each record that the tally found rejected, once, with its row as it came and the first reason that applies.
+
+    In order: `missing_value`, `out_of_range` and `reversed_dates` for a fault of the row itself;
+    `missing_parent` and `rejected_parent` for one of a row it points to; then its source's `other_reason`.
+    Only rejected rows are looked up, and only among their parents' ids.
+    """
+
+    def rejected_ids(source: str) -> DataFrame:
+        return tally.where(F.col("table_name") == source).select(F.col("rejected_id").alias(id_column(source)))
+
+    def parent_verdicts(parent: str) -> DataFrame:
+        key = id_column(parent)
+        sightings = stack([extracts[parent].select(key), rejected_ids(parent).withColumn("is_rejected", F.lit(True))])
+        return sightings.groupBy(key).agg((F.count("is_rejected") > 0).alias(f"rejected_{parent}"))
 
     def of_source(source: str, raw: DataFrame) -> DataFrame:
-        key = id_column(source)
-        rejected_ids = tally.where(F.col("table_name") == source).select(F.col("rejected_id").alias(key))
-        rejected = raw.join(rejected_ids, key, "left_semi")
+        key, (_, parents, other_reason) = id_column(source), DESTINATIONS[source]
         record = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-        return normalize(rejected.withColumn("record", record), source).select(
-            F.lit(source).alias("table_name"),
-            F.col(key).alias("record_id"),
-            F.coalesce(broken_rule(source), F.lit(DESTINATIONS[source].other_reason)).alias("reason"),
-            "record",
+        rejected = raw.join(rejected_ids(source), key, "left_semi").distinct().withColumn("record", record)
+        for parent in parents:
+            rejected = join_aggregated(rejected, parent_verdicts(parent), [id_column(parent)], "left")
+        verdicts = [F.col(f"rejected_{parent}") for parent in parents]
+        reason = F.coalesce(
+            broken_rule(source),
+            *(F.when(is_rejected.isNull(), "missing_parent") for is_rejected in verdicts),
+            *(F.when(is_rejected, "rejected_parent") for is_rejected in verdicts),
+            F.lit(other_reason),
+        )
+        return normalize(rejected, source).select(
+            F.lit(source).alias("table_name"), F.col(key).alias("record_id"), reason.alias("reason"), *LINEAGE, "record"
         )
 
     return stack(of_source(source, raw) for source, raw in extracts.items())
@@ -100,4 +122,4 @@ def rejected_rows(extracts: Mapping[str, DataFrame], tally: DataFrame) -> DataFr
 
 def rejection_reasons(rejected: DataFrame) -> DataFrame:
     """How many records of each source were rejected for each reason."""
-    return rejected.groupBy("table_name", "reason").agg(F.count_distinct("record_id").alias("rejected_rows"))
+    return rejected.groupBy("table_name", "reason").agg(F.count("*").alias("rejected_rows"))

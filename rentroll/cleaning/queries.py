@@ -85,10 +85,20 @@ def source_load_status(spark: SparkSession, source_dir: str, as_of: date = DEFAU
 def cleaning_loss_audit(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Quarantine every rejected source row with its reason; returns the repeated, kept and rejected counts."""
     portfolio = Portfolio.from_folder(spark, source_dir)
-    Warehouse(spark, target_dir).table(QUALITY, "quarantine").replace(portfolio.rejected_rows)
+    _write_quarantine(portfolio, target_dir)
     return quarantine.loss_audit(portfolio.cleaning_tally)
 
 
+def quarantined_records(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Quarantine every rejected source row as it came; returns each record with its reason and origin."""
+    return _write_quarantine(Portfolio.from_folder(spark, source_dir), target_dir).drop("record")
+
+
 def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many records each cleaning rule costs each source, so that the worst feeds are fixed first."""
     return quarantine.rejection_reasons(Portfolio.from_folder(spark, source_dir).rejected_rows)
+
+
+def _write_quarantine(portfolio: Portfolio, target_dir: str | None) -> DataFrame:
+    """Replace the quarantine as a whole, so that no record is in it twice and a mended one leaves it."""
+    return Warehouse(portfolio.spark, target_dir).table(QUALITY, "quarantine").replace(portfolio.rejected_rows)

@@ -1,58 +1,63 @@
 """The rules that a staged row must meet on its own, before it is compared with other rows.
 
-A rule that evaluates to null is broken. Its name is the reason given to a quarantined row.
+A rule that evaluates to null is broken. The first broken one is the reason given to a quarantined row.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.sources.schemas import id_column
 
-_ACTIVE_RANGE = "active_from IS NOT NULL AND (active_to IS NULL OR active_to >= active_from)"
+
+class RowRules(NamedTuple):
+    """The columns that must be set, the condition on the amounts, and the one on the order of the dates."""
+
+    required: str
+    in_range: str = "true"
+    in_order: str = "true"
+
+
+_ACTIVE_RANGE = "active_to IS NULL OR active_to >= active_from"
 
 _ROW_RULES = {
-    "rental_properties": {"bad_active_range": _ACTIVE_RANGE},
-    "rental_units": {"bad_active_range": _ACTIVE_RANGE, "bad_market_rent": "market_rent >= 0"},
-    "tenants": {"no_created_date": "created_date IS NOT NULL"},
-    "leases": {
-        "bad_term": "lease_start_date <= lease_end_date",
-        "bad_rent": "monthly_rent >= 0",
-        "moved_out_before_moving_in": "(move_out_date < move_in_date) IS NOT TRUE",
-    },
-    "charges": {
-        "missing_date": "charge_date IS NOT NULL AND due_date IS NOT NULL AND posted_at IS NOT NULL",
-        "bad_amount": "charge_amount IS NOT NULL AND (charge_amount >= 0 OR charge_type = 'writeoff')",
-        "bad_credit": "approved_credit_amount >= 0 AND approved_credit_amount <= abs(charge_amount)",
-    },
-    "payments": {"no_payment_date": "payment_date IS NOT NULL", "bad_amount": "payment_amount >= 0"},
-    "payment_allocations": {
-        "no_allocation_date": "allocation_date IS NOT NULL",
-        "bad_amount": "allocated_amount >= 0",
-    },
-    "gl_entries": {
-        "no_journal": "journal_id IS NOT NULL",
-        "no_posting_date": "posting_date IS NOT NULL",
-        "bad_amount": "debit_amount >= 0 AND credit_amount >= 0",
-    },
-    "budgets": {"no_budget_month": "budget_month IS NOT NULL", "bad_amount": "budget_amount >= 0"},
-    "service_vendors": {"bad_active_range": _ACTIVE_RANGE},
-    "work_orders": {
-        "no_opening_time": "opened_at IS NOT NULL",
-        "answered_before_opening": "(first_response_at < opened_at) IS NOT TRUE",
-        "closed_before_opening": "(closed_at < opened_at) IS NOT TRUE",
-        "bad_cost": "labor_cost >= 0 AND material_cost >= 0 AND vendor_cost >= 0",
-    },
-    "work_order_status_history": {"no_event_time": "event_at IS NOT NULL", "bad_sequence": "event_sequence > 0"},
-    "rent_benchmarks": {
-        "bad_bedrooms": "bedrooms >= 0",
-        "bad_fiscal_year": "fiscal_year > 0",
-        "bad_amount": "fmr_amount >= 0",
-    },
+    "rental_properties": RowRules("active_from", in_order=_ACTIVE_RANGE),
+    "rental_units": RowRules("active_from market_rent", "market_rent >= 0", _ACTIVE_RANGE),
+    "tenants": RowRules("created_date"),
+    "leases": RowRules(
+        "lease_start_date lease_end_date monthly_rent",
+        "monthly_rent >= 0",
+        "lease_start_date <= lease_end_date AND (move_out_date < move_in_date) IS NOT TRUE",
+    ),
+    "charges": RowRules(
+        "charge_date due_date posted_at charge_amount approved_credit_amount",
+        "(charge_amount >= 0 OR charge_type = 'writeoff') "
+        "AND approved_credit_amount >= 0 AND approved_credit_amount <= abs(charge_amount)",
+    ),
+    "payments": RowRules("payment_date payment_amount", "payment_amount >= 0"),
+    "payment_allocations": RowRules("allocation_date allocated_amount", "allocated_amount >= 0"),
+    "gl_entries": RowRules(
+        "journal_id posting_date debit_amount credit_amount", "debit_amount >= 0 AND credit_amount >= 0"
+    ),
+    "budgets": RowRules("budget_month budget_amount", "budget_amount >= 0"),
+    "service_vendors": RowRules("active_from", in_order=_ACTIVE_RANGE),
+    "work_orders": RowRules(
+        "opened_at labor_cost material_cost vendor_cost",
+        "labor_cost >= 0 AND material_cost >= 0 AND vendor_cost >= 0",
+        "(first_response_at < opened_at) IS NOT TRUE AND (closed_at < opened_at) IS NOT TRUE",
+    ),
+    "work_order_status_history": RowRules("event_at event_sequence", "event_sequence > 0"),
+    "rent_benchmarks": RowRules(
+        "bedrooms fiscal_year fmr_amount", "bedrooms >= 0 AND fiscal_year > 0 AND fmr_amount >= 0"
+    ),
 }
 
 
 def _rules(source: str) -> dict[str, str]:
-    return {"no_id": f"{id_column(source)} IS NOT NULL", **_ROW_RULES[source]}
+    rules = _ROW_RULES[source]
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in (id_column(source), *rules.required.split()))
+    return {"missing_value": complete, "out_of_range": rules.in_range, "reversed_dates": rules.in_order}
 
 
 def valid_rows(staged: DataFrame, source: str) -> DataFrame:

@@ -99,9 +99,9 @@ def test_quarantine_keeps_each_rejected_row_with_its_reason(spark, tmp_path):
 
     quarantine = warehouse.read("quarantine")
     assert by_key(quarantine, "record_id", "reason") == {
-        "W1": "no_valid_vendor",
-        "W2": "bad_cost",
-        "E1": "no_valid_order_opened_by_then",
+        "W1": "missing_parent",
+        "W2": "out_of_range",
+        "E1": "rejected_parent",
         "G1": "excluded_journal",
     }
     assert json.loads(by_key(quarantine, "record_id", "record")["W2"])["category"] == "HVAC"
