@@ -16,6 +16,7 @@ from rentroll.operators.chains import find_roots
 from rentroll.operators.combine import count_rows, literal_table, with_group_totals
 from rentroll.operators.intervals import count_coverage, without_overlap
 from rentroll.operators.ranking import exact_quantile, number_rows, with_next_row
+from rentroll.operators.running import with_running_maxima, with_running_sums
 from rentroll.operators.snapshots import SchemaMismatchError, changed_values, compare_snapshots
 from tests.comparison import by_key, rows_of
 
@@ -179,3 +180,19 @@ def test_snapshots_report_every_mismatch(spark):
     assert compare_snapshots(baseline, reordered, ["key"]).first()[2:4] == (False, 0)
     with pytest.raises(SchemaMismatchError):
         changed_values(baseline, reordered, ["key"], ["amount"])
+
+
+@pytest.mark.parametrize(("operator", "total"), [(with_running_sums, sum), (with_running_maxima, max)])
+def test_running_values_carry_over_from_task_to_task(spark, settings, operator, total):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw = random.Random(5)
+    values = [(n, draw.choice(["hot", "hot", None, f"k{n % 9}"]), draw.choice([None, n % 50 - 9])) for n in range(400)]
+    table = spark.createDataFrame(values, "id int, key string, value int")
+    found = operator(table, ["key"], ["id"], so_far="value").withColumn("task", F.spark_partition_id()).collect()
+
+    def brute_force(row_id, key):
+        earlier = [value for _, other, value in values[: row_id + 1] if other == key and value is not None]
+        return total(earlier) if earlier else None
+
+    assert sorted((row.id, row.so_far) for row in found) == [(n, brute_force(n, key)) for n, key, _ in values]
+    assert len({row.task for row in found if row.key == "hot"}) > 1
