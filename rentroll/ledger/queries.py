@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.ledger import posting
+from rentroll.ledger import cash_application, posting, trial_balance
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.warehouse import Warehouse
 
@@ -53,3 +53,24 @@ def month_end_journal_posting(
         portfolio.valid("charges"), portfolio.payment_facts, portfolio.work_order_facts, portfolio.clock
     )
     return posting.post_journals(lines, Warehouse(spark, target_dir).table("ledger", "month_end_journals"))
+
+
+def monthly_trial_balance(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every account's balance per property, carried from month to month, and whether the books balance."""
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    return trial_balance.monthly_trial_balance(portfolio.gl_facts, portfolio.clock)
+
+
+def cash_application_run(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Apply unapplied cash to the same tenant's open charges, oldest first; returns this run's allocations.
+
+    They are added to the table `cash_applications`, and later runs count them as applied. Book them
+    under the `payment_allocation_id` stored there, so that they are known when the extract brings them back.
+    """
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    issued = Warehouse(spark, target_dir).table("ledger", "cash_applications")
+    applied = cash_application.with_undelivered(portfolio.applied_cash, issued, portfolio.raw("payment_allocations"))
+    items = cash_application.open_items(portfolio.payment_facts, portfolio.charge_facts, applied, portfolio.clock)
+    return cash_application.issue_allocations(cash_application.apply_oldest_first(items, portfolio.clock), issued)

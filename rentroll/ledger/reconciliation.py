@@ -64,6 +64,11 @@ def is_booked(clock: Clock) -> Column:
     return (F.col("due_date") <= clock.as_of) & (F.col("posted_at") <= moment(clock.cutoff))
 
 
+def is_received(clock: Clock) -> Column:
+    """Whether a payment is posted, and was so by the reporting cutoff."""
+    return (F.col("payment_status") == "posted") & (F.col("posted_at") <= moment(clock.cutoff))
+
+
 def receivable_from_components() -> Column:
     """What a receivable must be: gross charges less credits, write-offs and cash."""
     return money(F.expr("gross_charge_amount - approved_credit_amount - writeoff_amount - allocated_payment_amount"))
@@ -94,7 +99,7 @@ def receivables_reconciliation(balances: DataFrame, clock: Clock) -> DataFrame:
 
 def payment_reconciliation(payments: DataFrame, allocations: DataFrame, clock: Clock) -> DataFrame:
     """How much of each posted payment is applied; one cent too much makes it overallocated."""
-    posted = payments.where((F.col("payment_status") == "posted") & (F.col("posted_at") <= moment(clock.cutoff)))
+    posted = payments.where(is_received(clock))
     applied = (
         allocations.where(F.col("allocation_date") <= clock.as_of)
         .groupBy("payment_id")

@@ -169,12 +169,15 @@ class Portfolio(LazyTables):
         return reconciliation.receivables_reconciliation(self.charge_balances, self.clock)
 
     @table
-    def payment_reconciliation(self) -> DataFrame:
+    def applied_cash(self) -> DataFrame:
+        """The rows of `allocation_facts`, for readers that need none of the charge's columns."""
         if self.is_shared("allocation_facts"):
-            allocations = self.allocation_facts
-        else:
-            allocations = facts.settling_allocations(self.paid_allocations, self.valid("charges"), self.lease_facts)
-        return reconciliation.payment_reconciliation(self.payment_facts, allocations, self.clock)
+            return self.allocation_facts
+        return facts.settling_allocations(self.paid_allocations, self.valid("charges"), self.lease_facts)
+
+    @table
+    def payment_reconciliation(self) -> DataFrame:
+        return reconciliation.payment_reconciliation(self.payment_facts, self.applied_cash, self.clock)
 
     # Finance
 
@@ -218,7 +221,7 @@ class Portfolio(LazyTables):
         own_month = self.collections_in(day.replace(day=1))
         if not own_month.isEmpty():
             return own_month
-        on_lease = self.valid("charges").join(self.lease_facts, facts.LEASE_MATCH, "left_semi")
+        on_lease = facts.charges_on_lease(self.valid("charges"), self.lease_facts)
         billed = on_lease.where(~facts.is_writeoff() & reconciliation.is_booked(self.clock))
         billed = billed.where(F.col("due_date") <= day).join(self.property_dim, "property_id", "left_semi")
         last_due = billed.agg(F.max("due_date")).first()[0]
