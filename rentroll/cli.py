@@ -5,10 +5,12 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
+from rentroll.maintenance.service_levels import parse_policy
 from rentroll.operators.selection import Selection
 from rentroll.plans.portfolio import Portfolio
 from rentroll.plans.serving import query_marts, register_views
@@ -72,6 +74,8 @@ def _run(options: argparse.Namespace) -> DataFrame:
     given = {name: value for name in ("target_dir", "as_of", "include_inactive") if (value := getattr(options, name))}
     if options.on or options.properties:
         given["selection"] = Selection(options.on, options.properties)
+    if options.policy:
+        given["policy"] = parse_policy(options.policy.read_text(encoding="utf-8"))
     if unusable := sorted(given.keys() - inspect.signature(job).parameters.keys()):
         raise SystemExit(f"{options.job} takes no {' or '.join(unusable)}")
     return job(_session(), options.source_dir, **given)
@@ -105,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--on", type=date.fromisoformat, metavar="YYYY-MM-DD", help="report as on an earlier date")
     run.add_argument("--properties", nargs="+", default=[], metavar="ID", help="show only these properties")
     run.add_argument("--include-inactive", action="store_true", help="list sold and future properties too")
+    run.add_argument("--policy", type=Path, metavar="FILE", help="the versions of the service-level policy, as JSON")
     run.set_defaults(action=_run)
 
     sql = commands.add_parser("sql", parents=[result], help="run a read-only query over published marts")

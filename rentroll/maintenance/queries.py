@@ -1,12 +1,13 @@
 """The maintenance reports, each run over a folder of extracts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentroll.clock import DEFAULT_AS_OF, add_months, month_end
-from rentroll.maintenance import decisions, events, recurrence, workload
+from rentroll.maintenance import decisions, events, recurrence, service_levels, workload
 from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.scratch import materialize
@@ -123,3 +124,15 @@ def resolution_time_percentiles(spark: SparkSession, source_dir: str, as_of: dat
     """Median and tail resolution times per category and priority."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     return decisions.resolution_time_percentiles(portfolio.work_order_performance)
+
+
+def sla_policy_revision(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    policy: Sequence[service_levels.ServiceLevel] = service_levels.REVISED_POLICY,
+) -> DataFrame:
+    """The version of a revised policy that judges each work order, and whether its verdicts change."""
+    versions = service_levels.sla_policy(spark, policy)
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    return service_levels.rejudge(portfolio.work_order_performance, versions, portfolio.clock)

@@ -1,7 +1,9 @@
 """The service-level (SLA) policy, and how each work order fared against it."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,13 +42,51 @@ class ServiceLevel(NamedTuple):
     effective_to: date | None = None
 
 
+# The standard targets, with tighter ones for high and normal orders opened from July 2025 on.
+REVISED_POLICY = (
+    ServiceLevel("original", "emergency", *TARGET_HOURS["emergency"], date(2023, 7, 1)),
+    ServiceLevel("original", "high", *TARGET_HOURS["high"], date(2023, 7, 1), date(2025, 6, 30)),
+    ServiceLevel("original", "normal", *TARGET_HOURS["normal"], date(2023, 7, 1), date(2025, 6, 30)),
+    ServiceLevel("original", "low", *TARGET_HOURS["low"], date(2023, 7, 1)),
+    ServiceLevel("revised", "high", 2.0, 12.0, date(2025, 7, 1)),
+    ServiceLevel("revised", "normal", 12.0, 48.0, date(2025, 7, 1)),
+)
+
+
+class InvalidPolicyError(ValueError):
+    """The policy would judge an order twice, or by targets that make no sense."""
+
+
+def parse_policy(text: str) -> list[ServiceLevel]:
+    """The levels in a JSON list of objects with the fields of `ServiceLevel`; dates are YYYY-MM-DD."""
+
+    def level(fields: dict) -> ServiceLevel:
+        dates = {end: date.fromisoformat(fields[end]) for end in ("effective_from", "effective_to") if fields.get(end)}
+        return ServiceLevel(**fields | dates)
+
+    return json.loads(text, object_hook=level)
+
+
+def check_policy(levels: Sequence[ServiceLevel]) -> None:
+    """Refuse targets unless 0 < response < resolution, and versions of one priority that share a day."""
+    for level in levels:
+        if not 0 < (level.response_target_hours or 0) < (level.resolution_target_hours or 0):
+            raise InvalidPolicyError(f"The response target must lie between 0 and the resolution target: {level}")
+        if level.effective_from is None or level.effective_from > (level.effective_to or date.max):
+            raise InvalidPolicyError(f"A version must be in force on at least one day: {level}")
+    for earlier, later in pairwise(sorted(levels, key=lambda level: (level.priority, level.effective_from))):
+        if earlier.priority == later.priority and later.effective_from <= (earlier.effective_to or date.max):
+            raise InvalidPolicyError(f"Two versions overlap on {later.effective_from}: {earlier} and {later}")
+
+
 def standard_service_levels(clock: Clock) -> list[ServiceLevel]:
     """One level per priority, in force from the start of the history."""
     return [ServiceLevel(POLICY_VERSION, name, *hours, clock.history_start) for name, hours in TARGET_HOURS.items()]
 
 
 def sla_policy(spark: SparkSession, levels: Sequence[ServiceLevel]) -> DataFrame:
-    """The service levels as a table. Those of one priority must not overlap in time."""
+    """The service levels as a table, once they have passed `check_policy`."""
+    check_policy(levels)
     schema = (
         "policy_version string, priority string, response_target_hours double, resolution_target_hours double, "
         "effective_from date, effective_to date"
@@ -54,12 +94,17 @@ def sla_policy(spark: SparkSession, levels: Sequence[ServiceLevel]) -> DataFrame
     return literal_table(spark, schema, levels)
 
 
-def under_policy(orders: DataFrame, policy: DataFrame) -> DataFrame:
-    """The orders whose priority had targets on the day they were opened, with those targets."""
+def under_policy(orders: DataFrame, policy: DataFrame, how: str = "inner") -> DataFrame:
+    """The orders whose priority had targets on the day they were opened, with those targets.
+
+    With `how="left"` the other orders stay too, with null targets.
+    """
     opened_on = F.col("opened_at").cast("date")
     in_force = opened_on.between(F.col("effective_from"), F.coalesce("effective_to", opened_on))
     # The policy is a handful of configured rows, not data.
-    return orders.join(F.broadcast(policy), "priority").where(in_force).drop("effective_from", "effective_to")
+    levels = F.broadcast(policy.withColumnRenamed("priority", "for_priority"))
+    matched = orders.join(levels, (F.col("priority") == F.col("for_priority")) & in_force, how)
+    return matched.drop("for_priority", "effective_from", "effective_to")
 
 
 def work_order_performance(
@@ -117,6 +162,29 @@ def work_order_performance(
     )
 
 
+def rejudge(performance: DataFrame, policy: DataFrame, clock: Clock) -> DataFrame:
+    """Each order's verdicts under the version of another policy that was in force when it was opened.
+
+    An order that no version covers stays, undecided. Becoming or ceasing to be undecided is a change.
+    """
+    age = hours_between("opened_at", moment(clock.cutoff))
+    response = _verdict(F.col("response_hours"), age, F.col("response_target_hours"))
+    resolution = _verdict(F.col("resolution_hours"), age, F.col("resolution_target_hours"))
+    unchanged = response.eqNullSafe(F.col("response_sla_met")) & resolution.eqNullSafe(F.col("resolution_sla_met"))
+    targets = ("response_target_hours", "resolution_target_hours")
+    return under_policy(performance.drop(*targets), policy, "left").select(
+        "work_order_id",
+        "property_id",
+        "priority",
+        "opened_at",
+        "policy_version",
+        *targets,
+        response.alias("response_sla_met"),
+        resolution.alias("resolution_sla_met"),
+        (~unchanged).alias("verdict_changed"),
+    )
+
+
 def open_orders(performance: DataFrame) -> DataFrame:
     """The orders that are open at the cutoff, including any opened after it."""
     return performance.where("is_open_as_of_cutoff")
