@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentroll.cleaning.facts import charges_on_lease
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.finance import decisions, payers
+from rentroll.finance import decisions, freshness, payers
 from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 
@@ -108,3 +109,12 @@ def paying_tenant_estimates(spark: SparkSession, source_dir: str, as_of: date =
     """Distinct paying tenants per market, for each month and its trailing twelve months."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     return payers.paying_tenant_estimates(portfolio.payment_facts, portfolio.property_dim, portfolio.clock)
+
+
+def financial_mart_freshness(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The newest load behind every row of the six financial marts, and whether it came after the cutoff."""
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    charges = charges_on_lease(portfolio.valid("charges"), portfolio.lease_facts)
+    return freshness.mart_freshness(
+        portfolio.gl_facts, portfolio.budget_facts, charges, portfolio.property_dim, portfolio.clock
+    )

@@ -40,7 +40,7 @@ def property_financials(ledger: DataFrame, budgets: DataFrame, properties: DataF
     A variance is positive when it is favorable.
     """
     totals = (
-        _actual_and_planned_lines(ledger, budgets, clock)
+        actual_and_planned_lines(ledger, budgets, clock)
         .groupBy(PROPERTY_MONTH)
         .agg(
             total_of_type("actual_amount", "revenue").alias("operating_revenue"),
@@ -84,7 +84,7 @@ def expense_drivers(ledger: DataFrame, budgets: DataFrame, properties: DataFrame
     """Expense per property, month and account, against budget and the account code's prior year."""
     grain = [*PROPERTY_MONTH, "account_code", "account_name"]
     totals = (
-        _actual_and_planned_lines(ledger, budgets, clock)
+        actual_and_planned_lines(ledger, budgets, clock)
         .where("account_type = 'expense'")
         .groupBy(grain)
         .agg(money_sum("actual_amount").alias("actual_expense"), money_sum("budget_amount").alias("budget_expense"))
@@ -162,13 +162,13 @@ def collection_totals(amounts: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def _actual_and_planned_lines(ledger: DataFrame, budgets: DataFrame, clock: Clock) -> DataFrame:
+def actual_and_planned_lines(ledger: DataFrame, budgets: DataFrame, clock: Clock) -> DataFrame:
     """Ledger and budget lines in one table, so that a single aggregation lines them up without a join."""
     actual = operating_lines(ledger).where(F.col("posting_date") <= clock.as_of)
     planned = budgets.where(F.col("budget_month") <= clock.as_of).withColumnRenamed("budget_month", "performance_month")
     return stack(
         [
-            actual.select(*PROPERTY_MONTH, *ACCOUNT, "actual_amount"),
+            actual.select(*PROPERTY_MONTH, *ACCOUNT, "actual_amount", "source_loaded_at"),
             planned.select(*PROPERTY_MONTH, *ACCOUNT, "budget_amount"),
         ]
     )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.leasing import benchmarks, decisions, delinquency, lifecycle, occupancy
+from rentroll.leasing import benchmarks, decisions, delinquency, lifecycle, occupancy, rent_roll
 from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.warehouse import Warehouse
@@ -159,3 +159,11 @@ def rent_benchmark_comparison(
     dimension = Warehouse(spark, target_dir).table("core", "rent_benchmark_dim")
     stored = benchmarks.publish_benchmarks(portfolio.rent_benchmark_dim, dimension)
     return benchmarks.rent_benchmark_comparison(stored, portfolio.known_units, portfolio.lease_facts, portfolio.clock)
+
+
+def unit_rent_roll(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every rentable unit on the as-of date, with its tenant, rent, running vacancy, next lease and unpaid rent."""
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    return rent_roll.unit_rent_roll(
+        portfolio.property_dim, portfolio.unit_dim, portfolio.lease_facts, portfolio.delinquency_aging, as_of
+    )

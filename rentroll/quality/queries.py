@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentroll.cleaning import facts
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.plans.portfolio import Portfolio
-from rentroll.quality import audits, gates
+from rentroll.quality import audits, gates, ownership
 
 
 def staging_test_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,3 +54,18 @@ def backlog_queue_audit(spark: SparkSession, source_dir: str, as_of: date = DEFA
     """Properties whose backlog, rebuilt from events, disagrees with their open orders."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     return audits.backlog_queue_audit(portfolio.backlog_monthly, portfolio.open_orders, portfolio.clock)
+
+
+def inactive_property_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger lines, charges, payments and work orders booked to a property outside its period of ownership."""
+    portfolio = Portfolio.from_folder(spark, source_dir)
+    periods = ownership.ownership_periods(portfolio.property_dim)
+    # Few charges are suspect, and only those need to be matched to leases and rid of copies.
+    suspect_charges = ownership.outside_ownership(portfolio.valid("charges"), periods, "charge_date")
+    return ownership.inactive_property_activity(
+        ledger=portfolio.gl_facts,
+        charges=facts.charge_facts(suspect_charges, portfolio.lease_facts),
+        payments=portfolio.payment_facts,
+        orders=portfolio.work_order_facts,
+        periods=periods,
+    )

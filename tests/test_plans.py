@@ -72,6 +72,11 @@ def test_reports_on_one_month_scan_only_its_charges(work_of, job):
         ("recurring_issues", {"work_orders": 1, "work_order_status_history": 1}),
         ("repeat_repair_chains", {"work_orders": 1, "work_order_status_history": 1}),
         ("occupancy_scenario", {"leases": 2}),
+        ("monthly_trial_balance", {"gl_entries": 1}),
+        ("financial_mart_freshness", {"gl_entries": 1, "budgets": 1, "charges": 1, "payments": 0}),
+        ("inactive_property_activity", {"gl_entries": 1, "charges": 1, "payments": 1, "work_orders": 1}),
+        ("sla_policy_revision", {"work_order_status_history": 1}),
+        ("unit_rent_roll", {"charges": 1, "payments": 1, "payment_allocations": 1}),
     ],
 )
 def test_fact_sources_are_not_scanned_for_each_reader(work_of, job, scans):
