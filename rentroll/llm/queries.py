@@ -1,14 +1,17 @@
 """Each operator as a job over a folder of `documents`, `labels` and `embeddings`, with production settings."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentroll.llm import (
+    collocations,
     embedding_duplicates,
     language,
     licenses,
+    merkle,
     mixing,
     near_duplicates,
     neighbors,
@@ -63,8 +66,8 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """True for the quarter of the documents that the language model never sees."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    """True for the quarter of the documents whose labels no classifier sees."""
+    return (_id_checksum() % 4).eqNullSafe(2)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,3 +135,36 @@ def duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's class of near duplicates, on shingles of five words at a similarity of 0.8."""
     return near_duplicates.near_duplicate_classes(read_table(spark, source_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words, among those that occur at least 100 times."""
+    return collocations.mine_collocations(read_table(spark, source_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree per language, and whether its proof shows up a small change.
+
+    As a drill, a third of the documents are verified with A to Z lowercased in their texts.
+    """
+    described, text = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")], F.col("text")
+    lowercased = merkle.leaf_digest([*described, F.translate(text, ascii_uppercase, ascii_lowercase)])
+    manifest = merkle.build_manifest(
+        read_table(spark, source_dir, "documents"),
+        merkle.leaf_digest([*described, text]),
+        note=F.when(_id_checksum() % 3 == 0, lowercased),
+    )
+    root = F.lit(manifest.root).cast("string")
+    folded = merkle.prove(manifest.records, manifest.root, manifest.leaves).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        merkle.digest_of(F.flatten("proof.siblings")).alias("proof_sha256"),
+        merkle.fold_proof(F.coalesce("note", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))

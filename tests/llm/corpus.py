@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text, name and vector here is made up."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ SYLLABLES = {
     "ru": "про ст ово ени ка ли но ра ть ый щи жд ом при ск ая".split(),
 }
 # Names that the operators use for their own working columns and results.
-CLASHING = "key document verdict score node block epoch tokens rank kept lot mentions hex leaf position links".split()
+CLASHING = """key document verdict score node block epoch tokens rank kept lot mentions hex leaf position links
+    digest tree note words weight place toxic restored""".split()
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 _EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 
@@ -39,6 +41,13 @@ def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return _table(spark, _EMBEDDINGS, [(*row, 0)[:3] for row in rows])
 
 
+def corpus_folder(folder: Path, **tables: DataFrame) -> str:
+    """Write tables under their names, for a job to read."""
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def vectors_without_direction(first_id: int, width: int) -> list[tuple]:
     rest = [1.0] * (width - 1)
     faults = [None, [], [0.0] * width, [None, *rest], [np.nan, *rest], [np.inf, *rest], [-np.inf, *rest]]
