@@ -9,6 +9,8 @@
 4. Where very many fail, as when a common passage fills a bucket, tiles would grow with their square.
    Such a crowd is first split, without loss, into buckets of its rarest shingles.
 5. Connected components of the verified links are the classes.
+
+Texts are fetched and dropped by their places in their files, so only those of candidates are ever shuffled.
 """
 
 from collections.abc import Iterator
@@ -17,15 +19,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.llm.bag_minhash import band_keys, paired_similarity, shingle_bags, signatures, similar_pairs
 from rentroll.llm.components import local_roots, with_component_minimum
-from rentroll.llm.documents import boxed, digest, unboxed
+from rentroll.llm.documents import digest, unboxed
+from rentroll.llm.places import Marks, placed
 from rentroll.llm.settings import prepare_session
 from rentroll.llm.words import slices
-from rentroll.operators.combine import broadcast_if_small, join_aggregated
+from rentroll.operators.combine import join_aggregated
 from rentroll.sources.scratch import materialize
 
 
@@ -53,56 +56,40 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = Min
     Texts are linked if they are equal, or if their bags of shingles reach the threshold. A null text
     links with nothing, and a text without words only with its exact copies. The document that is kept has
     the smallest id, where a null id comes last and the text's digest breaks a tie. Repeated rows count as
-    one document, and different texts under one id as several. Other columns are ignored, and an empty
-    table gives an empty result.
+    one document, and different texts under one id as several. A text of any length is signed and verified
+    whole. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _classes(documents, settings).select("doc_id", "cluster_id", "kept")
+    return _classes(placed(documents.select("doc_id", "text")), settings).select("doc_id", "cluster_id", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """The documents that `near_duplicate_classes` keeps, with all their columns. Of repeated rows, one stays."""
-    affected = _classes(documents, settings).where("NOT kept OR repeats > 1")
-    affected = materialize(affected.select(_document_key(F.col("digest")), "kept"))
-    keyed = boxed(documents, key=_document_key(digest(F.col("text"))))
-    marked = keyed.join(broadcast_if_small(affected), "key", "left")
-    untouched = unboxed(marked.where("kept IS NULL"))
-    if affected.where("kept").isEmpty():
-        return untouched
-    return untouched.union(unboxed(marked.where("kept").dropDuplicates(["key"])))
-
-
-def _classes(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
-    prepare_session(documents.sparkSession)
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    signed = materialize(_sign(documents, settings))
-    per_text = [F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")]
-    distinct = signed.where("digest IS NOT NULL").groupBy("digest").agg(*per_text)
-    # The numbers are arbitrary, but once written they are the same for every reader and every retry.
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    rows = placed(documents)
+    return unboxed(Marks(_classes(rows, settings).where("kept")).marked(rows))
 
-    members = _shared(distinct.select("node", F.explode("buckets").alias("bucket")), "bucket")
-    texts = materialize(_texts_of(distinct.join(members.select("node").distinct(), "node"), documents))
+
+def _classes(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
+    prepare_session(rows.sparkSession)
+    rows = rows.select("place", F.col("document.doc_id").cast("long").alias("doc_id"), "document.text")
+    # The numbers are arbitrary, but once written they are the same for every reader and every retry.
+    signed = materialize(_sign(rows, settings).withColumn("node", F.monotonically_increasing_id()))
+    is_unnamed = F.col("doc_id").isNull().alias("is_unnamed")
+    first_copy = F.min(F.struct(is_unnamed, "doc_id", "node", "place")).alias("first")
+    distinct = materialize(signed.where("digest IS NOT NULL").groupBy("digest").agg(first_copy).select("digest", "first.*"))
+
+    members = _shared(Marks(distinct).marked(signed).select("node", F.explode("buckets").alias("bucket")), "bucket")
+    candidates = materialize(distinct.select("node", "place").join(members.select("node").distinct(), "node"))
+    texts = materialize(Marks(candidates).marked(rows).join(candidates, "place").select("node", "text"))
     links = _verified_links(members, texts, settings)
 
-    precedence = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "digest")
-    classes = with_component_minimum(distinct.drop("buckets"), links, precedence).select("digest", "minimum")
-    rows = signed.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats")).join(classes, "digest", "left")
+    precedence = F.struct(is_unnamed, "doc_id", "digest")
+    classes = with_component_minimum(distinct, links, precedence).select("digest", "minimum")
+    documents = signed.groupBy("doc_id", "digest").agg(F.min("place").alias("place")).join(classes, "digest", "left")
     first = F.coalesce("minimum", precedence)
-    return rows.withColumns({"cluster_id": first.doc_id, "kept": first == precedence})
-
-
-def _document_key(text_digest: Column) -> Column:
-    """Id and digest as one join key, in which a null equals a null. With the id, copies do not share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest.alias("digest")).alias("key")
-
-
-def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    wanted = broadcast_if_small(materialize(nodes.select(_document_key(F.col("digest")), "node")))
-    keyed = documents.select(_document_key(digest(F.col("text"))), "text")
-    return keyed.join(wanted, "key").select("node", "text").distinct()
+    return documents.withColumns({"cluster_id": first.doc_id, "kept": first == precedence})
 
 
-def _sign(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _sign(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
@@ -111,10 +98,10 @@ def _sign(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
                 keys = band_keys(signatures(bags, settings.bands * settings.rows_per_band), settings.bands)
                 offsets = np.append(0, np.cumsum(has_words) * settings.bands).astype(np.int32)
                 buckets = pa.ListArray.from_arrays(offsets, keys[has_words].ravel())
-                yield batch[part].select(["doc_id", "digest"]).append_column("buckets", buckets)
+                yield batch[part].select(["place", "doc_id", "digest"]).append_column("buckets", buckets)
 
-    keyed = documents.withColumn("digest", digest(F.col("text")))
-    return keyed.mapInArrow(sign, "doc_id long, digest binary, buckets array<long>")
+    keyed = rows.withColumn("digest", digest(F.col("text")))
+    return keyed.mapInArrow(sign, "place struct<file: long, row: long>, doc_id long, digest binary, buckets array<long>")
 
 
 def _shared(entries: DataFrame, key: str) -> DataFrame:
@@ -210,4 +197,6 @@ def _check_in_tiles(unsettled: DataFrame, texts: DataFrame, settings: MinHashSet
         "pivot", "node", "text", f"{block} AS block", f"explode({partners}) AS partner"
     )
     tiles = placed.selectExpr("pivot", "least(block, partner) low", "greatest(block, partner) high", "node", "text")
-    return tiles.groupBy("pivot", "low", "high").applyInArrow(forest, "node long, root long")
+    # Ranges are cut by the number of rows, where hashing would give some tasks several full tiles.
+    tile = ["pivot", "low", "high"]
+    return tiles.repartitionByRange(*tile).groupBy(*tile).applyInArrow(forest, "node long, root long")

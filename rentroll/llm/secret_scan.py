@@ -5,15 +5,17 @@ fixture; a random-looking value under a single owner is probably theirs, and liv
 leave the scan. Everything here is built from Spark's own functions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentroll.llm.documents import boxed, digest, row_key, unboxed
+from rentroll.llm.documents import digest, unboxed
+from rentroll.llm.places import Marks, placed
 from rentroll.llm.settings import prepare_session
-from rentroll.operators.combine import broadcast_if_small, join_aggregated
+from rentroll.operators.combine import join_aggregated
 from rentroll.sources.scratch import materialize
 
 
@@ -69,58 +71,66 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     `value_end` of the credential in it, the number of `repositories` and `owners` that hold that value,
     and a `verdict`: `example` if widely copied, `live` if random-looking and under one owner, else
     `doubtful`. Matches of one kind are leftmost and do not overlap. Findings are sorted by start, then
-    in the order of the rules. A null or empty text has none; an empty table gives an empty result.
+    in the order of the rules. A null or empty text has none, and a long one takes time in proportion to its
+    length. Other columns are ignored, and an empty table gives an empty result.
     """
-    scanned = _scan(documents, ownership)
+    needed = dict.fromkeys(["doc_id", "text", ownership.repository, ownership.owner])
+    scanned = _scan(placed(documents.select(*needed)), ownership, F.length)
     fields = ["start", "rule", "end", "kind", "value_start", "value_end", "repositories", "owners", "verdict"]
-    in_order = F.transform(F.array_sort(F.collect_list(F.struct(*fields))), lambda found: found.dropFields("rule"))
-    per_text = _findings(scanned, ownership).groupBy("key").agg(in_order.alias("findings"))
-    every_row = join_aggregated(scanned.select("key", "doc_id"), per_text, ["key"], "left")
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct(*fields))), lambda found: found.dropFields("rule"))
+    per_text = _findings(scanned, ownership).groupBy("place").agg(in_order.alias("findings"))
+    every_row = scanned.select("place", "doc_id").join(per_text, "place", "left")
     return every_row.select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def mask_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """All the documents and columns, with `MASK` in place of each value that `scan_secrets` finds to be no example.
 
-    Values that overlap share one mask. `n_chars` follows the text, and a null text stays null.
+    Values that overlap share one mask, and `n_chars` follows a changed text. Other texts, null ones among
+    them, stay as they are and are not shuffled. The time that a text takes is in proportion to its length.
     """
-    secrets = _findings(_scan(documents, ownership), ownership).where(F.col("verdict") != EXAMPLE)
-    earlier = Window.partitionBy("key").orderBy("value_start").rowsBetween(Window.unboundedPreceding, -1)
+    rows = placed(documents)
+    # Offsets count bytes here: a character would have to be sought from the start of the text for each cut.
+    secrets = _findings(_scan(rows, ownership, F.octet_length), ownership).where(F.col("verdict") != EXAMPLE)
+    earlier = Window.partitionBy("place").orderBy("value_start").rowsBetween(Window.unboundedPreceding, -1)
     secrets = secrets.withColumn("covered", F.max("value_end").over(earlier))
     opens_mask = F.col("covered").isNull() | (F.col("value_start") > F.col("covered"))
     stretch = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("value_start").alias("end"))
-    kept = [F.array_sort(F.collect_list(F.when(opens_mask, stretch))).alias("kept"), F.max("value_end").alias("tail")]
-    edits = broadcast_if_small(materialize(secrets.groupBy("key").agg(*kept)), F.size("kept"))
-
-    text = F.col("document.text")
-    stretches = F.transform("kept", lambda part: F.substr(text, part.start + 1, part.end - part.start))
-    masked = F.concat_ws(MASK, stretches, F.substr(text, F.col("tail") + 1))
-    rows = boxed(documents, key=row_key()).join(edits, "key", "left")
-    return unboxed(rows, F.when(F.col("tail").isNull(), text).otherwise(masked))
-
-
-def _scan(documents: DataFrame, ownership: Ownership) -> DataFrame:
-    """The one pass over the texts. What it stores is narrow and holds no secret."""
-    prepare_session(documents.sparkSession)
-    rules = BASE_RULES + LOOSE_RULES
-    matched = documents.select(
-        row_key().alias("key"),
-        "doc_id",
-        "text",
-        F.col(ownership.repository).alias("repository"),
-        F.col(ownership.owner).alias("owner"),
-        *(F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias(rule.kind) for rule in rules),
+    kept = [F.sort_array(F.collect_list(F.when(opens_mask, stretch))).alias("kept"), F.max("value_end").alias("tail")]
+    edits = materialize(secrets.groupBy("place").agg(*kept))
+
+    def masked(encoded: Column) -> Column:
+        stretches = F.transform("kept", lambda part: F.substr(encoded, part.start + 1, part.end - part.start))
+        return F.concat_ws(MASK, stretches.cast("array<string>"), F.substr(encoded, F.col("tail") + 1).cast("string"))
+
+    # As the argument of a lambda, the bytes are fetched once and not for each stretch.
+    text = F.transform(F.array(F.col("document.text").cast("binary")), masked)[0]
+    edited = Marks(edits)
+    return unboxed(edited.unmarked(rows)).union(unboxed(edited.marked(rows).join(edits, "place"), text))
+
+
+def _scan(rows: DataFrame, ownership: Ownership, size: Callable[[Column], Column]) -> DataFrame:
+    """The one pass over the texts, with offsets in the unit of `size`. What it stores is narrow and holds no secret."""
+    prepare_session(rows.sparkSession)
+    rules, document = BASE_RULES + LOOSE_RULES, F.col("document")
+    matched = rows.select(
+        "place",
+        "document.doc_id",
+        "document.text",
+        document[ownership.repository].alias("repository"),
+        document[ownership.owner].alias("owner"),
+        *(F.regexp_extract_all(document.text, F.lit(rule.pattern), 0).alias(rule.kind) for rule in rules),
     )
-    matches = F.concat(*(_describe_matches(number, rule) for number, rule in enumerate(rules)))
-    return materialize(matched.select("key", "doc_id", "repository", "owner", matches.alias("matches")))
+    matches = F.concat(*(_describe_matches(number, rule, size) for number, rule in enumerate(rules)))
+    return materialize(matched.select("place", "doc_id", "repository", "owner", matches.alias("matches")))
 
 
-def _describe_matches(number: int, rule: Rule) -> Column:
+def _describe_matches(number: int, rule: Rule, size: Callable[[Column], Column]) -> Column:
     """Spark gives matches without positions, so each notes how far its end lies beyond the end of the last."""
 
     def measure(match: Column, gap: Column) -> Column:
         value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), value.alias("value"))
+        return F.struct(size(gap).alias("gap"), size(match).alias("size"), value.alias("value"))
 
     def describe(match: Column, index: Column) -> Column:
         return F.struct(
@@ -129,7 +139,7 @@ def _describe_matches(number: int, rule: Rule) -> Column:
             index.alias("index"),
             (match.gap + match.size).alias("advance"),
             match.size.alias("size"),
-            F.length(match.value).alias("value_size"),
+            size(match.value).alias("value_size"),
             F.lit(rule.trailing).alias("trailing"),
             F.when(F.length(match.value) >= rule.min_length, digest(match.value)).alias("value_hash"),
             _looks_random(match.value).alias("looks_random"),
@@ -149,16 +159,15 @@ def _looks_random(value: Column) -> Column:
 
 
 def _findings(scanned: DataFrame, ownership: Ownership) -> DataFrame:
-    """One row per distinct document and finding. Distinct counts run in two steps, which spreads a hot value."""
-    matches = scanned.select("key", "repository", "owner", F.inline("matches"))
+    """One row per finding. Distinct counts run in two steps, which spreads a hot value."""
+    matches = scanned.select("place", "repository", "owner", F.inline("matches"))
     spread = matches.groupBy("value_hash").agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
     )
-    end = F.sum("advance").over(Window.partitionBy("key", "rule").orderBy("index")).cast("int")
+    end = F.sum("advance").over(Window.partitionBy("place", "rule").orderBy("index")).cast("int")
     value_end = F.col("end") - F.col("trailing")
     bounds = {"start": F.col("end") - F.col("size"), "value_start": value_end - F.col("value_size")}
-    placed = matches.drop("repository", "owner").distinct().withColumn("end", end)
-    reported = placed.where((F.col("rule") < len(BASE_RULES)) | F.col("looks_random"))
+    reported = matches.withColumn("end", end).where((F.col("rule") < len(BASE_RULES)) | F.col("looks_random"))
 
     owners = F.col("owners")
     copied = (owners >= ownership.example_owners) & (F.col("repositories") >= ownership.example_repositories)

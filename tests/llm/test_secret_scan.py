@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 from rentroll.llm import queries
@@ -84,5 +85,31 @@ def test_masking_spares_only_examples(spark):
     ]
 
 
+def test_ownership_equals_plain_counting(spark):
+    draw = random.Random(1)
+    values = [hashlib.sha256(bytes([number])).hexdigest() for number in range(60)]
+    held = [draw.choices(values, [1 / rank for rank in range(1, 61)], k=2) for _ in range(150)]
+    rows = [(draw.choice([None, *range(40)]), " ".join(own), "en", draw.choice([None, *"aabcd"])) for own in held]
+
+    def plain(value: str) -> tuple:
+        repositories, owners = (len({row[at] for row in rows if value in row[1]} - {None}) for at in (0, 3))
+        verdict = "example" if repositories >= 5 and owners >= 3 else "live" if owners <= 1 else "doubtful"
+        return repositories, owners, verdict
+
+    found = scan_secrets(documents(spark, rows)).collect()
+    expected = [(row[0], *map(plain, own)) for row, own in zip(rows, held)]
+    assert Counter((row.doc_id, *(each[-3:] for each in row.findings)) for row in found) == Counter(expected)
+
+
+def test_masking_a_dense_text_takes_time_in_proportion_to_its_length(spark):
+    def seconds(count: int) -> float:
+        text = "".join(f"é {hashlib.sha256(str(number).encode()).hexdigest()[:46]}\n" for number in range(count))
+        start = time.perf_counter()
+        assert mask_secrets(documents(spark, [(1, text)])).collect()[0].text == "é [SECRET]\n" * count
+        return time.perf_counter() - start
+
+    assert 5 * seconds(25_000) > seconds(100_000)
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
