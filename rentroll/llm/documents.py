@@ -1,4 +1,4 @@
-"""Carrying decisions back to the documents that they were made about."""
+"""Working beside a document's own columns without touching them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,6 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def row_key() -> Column:
-    """A key for a document's id and text together. It is never null, and only repeated rows share it."""
-    return digest(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
-
-
 def boxed(documents: DataFrame, **columns: Column) -> DataFrame:
     """Each row as the struct `document`, beside working columns that then cannot clash with its own."""
     return documents.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in columns.items()))

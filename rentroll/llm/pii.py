@@ -4,73 +4,89 @@ Across the whole corpus one entity always gets one surrogate, two entities never
 surrogate is itself an entity of the corpus. Everything here is built from Spark's own functions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.llm.documents import boxed, row_key, unboxed
-from rentroll.llm.pii_detection import MENTION, REPLACEABLE, entity_mentions
-from rentroll.llm.pii_surrogates import STRICT_ATTEMPTS, with_surrogate, written_like
+from rentroll.llm.documents import unboxed
+from rentroll.llm.pii_detection import SPAN, has_identifier, with_entities
+from rentroll.llm.pii_names import name_parts, runs_in
+from rentroll.llm.pii_surrogates import STRICT_ATTEMPTS, other_initial, with_surrogate, written_like
+from rentroll.llm.places import Marks, placed
 from rentroll.llm.settings import prepare_session
-from rentroll.operators.combine import join_aggregated
 from rentroll.sources.scratch import materialize
 
 _ENTITY = ["kind", "value"]
-_MAX_PASSES = 24
 
 
 def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     """All the documents and columns, with personal data replaced throughout `text` and counted in `n_replaced`.
 
-    Found are e-mail and IP addresses, card, social security and phone numbers, and names in Latin,
+    Found are e-mail and IP addresses, card, account, social security and phone numbers, and names in Latin,
     Cyrillic or Greek script. Once a text has named someone, their given or family name alone is replaced
-    there too. The result depends on the secret and on the corpus's entities, not on row order.
+    there too. The result depends on the secret and on the corpus, not on row order.
 
     A null or empty text stays as it is, as does any text without personal data; these are not shuffled.
-    Repeated rows and rows without an id are treated like all others. `n_chars` follows a changed text,
-    and a column `n_replaced` is overwritten. An empty table gives an empty result.
+    A long text takes time in proportion to its length, however dense its findings. Repeated rows and rows
+    without an id are treated like all others. `n_chars` follows a changed text, and a column `n_replaced`
+    is overwritten. An empty table gives an empty result.
     """
     prepare_session(documents.sparkSession)
-    is_personal = F.coalesce(F.col("text").rlike(MENTION), F.lit(False))
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(MENTION), 0))
-    personal = materialize(boxed(documents.where(is_personal), key=row_key(), mentions=found))
-    mentions = materialize(entity_mentions(personal))
-    surrogates = assign_surrogates(mentions.groupBy(*_ENTITY).agg(F.min("gender").alias("gender")), secret)
+    rows, text = placed(documents), F.col("document.text")
+    scanned = materialize(rows.select("place", has_identifier(text).alias("identifies"), runs_in(text).alias("runs")))
+    names = materialize(name_parts(scanned.select("place", F.inline("runs")), rows.select(text)))
+    personal = Marks(scanned.where("identifies").select("place").union(names.select("place")))
+
+    # A text is cut once into gaps and spans, and put together again by position.
+    cut = {"gaps": F.split(text, SPAN), "spans": F.regexp_extract_all(text, F.lit(SPAN), 0)}
+    emptied = F.col("document").withField("text", F.lit(""))
+    texts = materialize(personal.marked(rows).withColumns(cut | {"document": emptied}))
+    spans = texts.select("place", F.posexplode("spans").alias("index", "surface")).withColumn("part", F.lower("surface"))
+    spans = materialize(with_entities(spans.join(names, ["place", "part"], "left")).drop("part"))
 
-    replacement = F.struct("surface", written_like(F.col("surface"), F.col("kind"), F.col("surrogate")))
-    per_text = mentions.join(surrogates, _ENTITY).select("key", replacement.alias("replacement")).groupBy("key")
-    replacements = per_text.agg(F.map_from_entries(F.collect_list("replacement")).alias("replacements"))
-    rows = join_aggregated(personal, replacements, ["key"]).withColumn(
-        "surfaces", F.regexp_extract_all("document.text", F.lit(REPLACEABLE), 0)
-    )
-    pieces = F.zip_with(
-        F.split("document.text", REPLACEABLE),
-        "surfaces",
-        lambda gap, surface: F.concat_ws("", gap, F.coalesce(F.col("replacements")[surface], surface)),
-    )
-    replaced = F.size(F.filter("surfaces", lambda surface: F.col("replacements")[surface].isNotNull()))
-    rewritten = unboxed(rows, F.array_join(pieces, ""), n_replaced=replaced)
-    return documents.where(~is_personal).withColumn("n_replaced", F.lit(0)).union(rewritten)
+    pieces = F.zip_with("gaps", "written", lambda gap, written: F.concat_ws("", gap, written))
+    rewritten = texts.drop("spans").join(_rewritten(spans, secret), "place")
+    changed = unboxed(rewritten, F.array_join(pieces, ""), n_replaced=F.col("n_replaced"))
+    return unboxed(personal.unmarked(rows), n_replaced=F.lit(0)).union(changed)
 
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """Give each distinct `kind` and `value`, with its `gender`, a `surrogate` that is nobody's value or surrogate.
 
     In each pass the waiting entities claim their first free candidate, and of rivals for one candidate
-    the smallest value wins. Nearly all are served by the first. A RuntimeError means that a format of
-    fixed length, such as nine digits, has no room left.
+    the smallest wins. Nearly all are served by the first pass, and the rest in the end, since a format
+    that stays full is widened.
     """
     waiting = entities = materialize(entities)
     settled = entities.select(*_ENTITY, F.col("value").alias("surrogate")).limit(0)
     attempts = range(1)
-    for _ in range(_MAX_PASSES):
-        taken = settled.select("kind", "surrogate").union(entities.select(_ENTITY))
+    while True:
+        taken = settled.select(_claim("surrogate")).union(entities.select(_claim("value")))
         tries = with_surrogate(waiting.withColumn("attempt", F.explode(F.lit(list(attempts)))), secret)
-        free = materialize(tries).join(taken, ["kind", "surrogate"], "left_anti")
-        claims = free.groupBy(*_ENTITY).agg(F.min_by("surrogate", "attempt").alias("surrogate"))
-        winners = materialize(claims.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
-        settled = settled.unionByName(winners)
+        free = materialize(tries).select("*", _claim("surrogate")).join(taken, "claim", "left_anti")
+        claims = free.groupBy(*_ENTITY).agg(F.min_by("claim", "attempt").alias("claim"))
+        winners = claims.groupBy("claim").agg(F.min(F.struct(*_ENTITY)).alias("entity"))
+        winners = materialize(winners.select("entity.*", F.col("claim.word").alias("surrogate")))
+        settled = settled.union(winners)
         if winners.count() == waiting.count():
             return settled
         waiting = materialize(waiting.join(winners, _ENTITY, "left_anti"))
         attempts = range(attempts.stop, attempts.stop + STRICT_ATTEMPTS)
-    raise RuntimeError(f"No free surrogate was found for {waiting.count()} entities.")
+
+
+def _claim(word: str) -> Column:
+    """What no two entities may share. Given and family names draw on the same words."""
+    pool = F.when(F.col("kind") == "family", "given").otherwise(F.col("kind"))
+    return F.struct(pool.alias("pool"), F.col(word).alias("word")).alias("claim")
+
+
+def _rewritten(spans: DataFrame, secret: str) -> DataFrame:
+    """Per `place`: what is `written` for each of its spans in turn, and how many of them are replaced."""
+    kind, surface = F.col("kind"), F.col("surface")
+    mentions = spans.where("kind != 'initial'")
+    surrogates = assign_surrogates(mentions.groupBy(*_ENTITY).agg(F.min("gender").alias("gender")), secret)
+    replaced = mentions.join(surrogates, _ENTITY).withColumn("written", written_like(surface, kind, F.col("surrogate")))
+    unlinked = F.when(kind.isNull(), surface).otherwise(other_initial(surface, secret))
+    others = spans.where("kind IS NULL OR kind = 'initial'").withColumn("written", unlinked)
+    in_turn = F.sort_array(F.collect_list(F.struct("index", "written")))["written"]
+    per_text = replaced.drop("surrogate").unionByName(others).groupBy("place")
+    return per_text.agg(in_turn.alias("written"), F.count("kind").cast("int").alias("n_replaced"))

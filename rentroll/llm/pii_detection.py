@@ -1,66 +1,63 @@
-"""Finding personal data in a text: identifiers by their format, and names by a given name or a title before them."""
+"""The spans of a text that may be personal data, and the entities that they stand for."""
 
-import re
-from collections.abc import Iterable
-from itertools import chain
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.llm.pii_lexicon import FEMALE, GENDERED_ENDING, GIVEN_NAMES, MALE, TITLES
+from rentroll.llm.pii_lexicon import GENDERED_ENDING
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_GROUP = r"\p{XDigit}{1,4}+"
+_GROUPS = f"(?::{_GROUP})"
 # In order of precedence. Every repetition is bounded, so that matching stays linear in the text.
 FORMATS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){2,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?",
+    "ipv6": rf"(?=[23fF]\p{{XDigit}}{{3}}:)(?=[a-fA-F:]{{0,9}}\d){_GROUP}"
+    rf"(?:{_GROUPS}{{7}}|{_GROUPS}{{0,5}}:{_GROUPS}{{1,6}})",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,13}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]|[2-9]\d\d \d{3}[ -])\d{4}"
+    r"|\+\d(?:[ .-]?\d){8,13}|0[1-9](?:(?:[ .]\d\d){4}|\d{1,3}[ /]\d{3,4} ?\d{3,4})",
 }
 
-
-def _any_of(words: Iterable[str]) -> str:
-    return "(?:{})".format("|".join(map(re.escape, words)))
+OPEN, CLOSE = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# A capitalized word such as Smith, O'Hara or McDonald, or a word in capitals.
+NAME_PART = r"(?:\p{Lu}['’])?(?:(?:\p{Lu}[\p{Ll}\p{M}]{1,30}+){1,2}+|\p{Lu}{2,30}+)"
+# The lookahead only saves work: it passes few places on to the long alternatives behind it.
+_NUMBER = r"(?=[\d(+fF]|[A-Z]{{2}}\d)(?:{})".format("|".join(FORMATS[kind] for kind in FORMATS if kind != "email"))
+# Texts are cut at these spans, and each one is then either replaced whole or put back.
+SPAN = rf"{OPEN}(?:{FORMATS['email']}|{_NUMBER}|{NAME_PART}|\p{{Lu}}(?=\.)){CLOSE}"
 
 
-_OPEN, _CLOSE = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_CAPITALIZED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-_TITLE, _GIVEN = _any_of(chain(*TITLES.values())), _any_of(chain(*GIVEN_NAMES.values()))
-# The lookaheads only save work: they pass few places on to the long alternatives behind them.
-_NUMBER = r"(?=[\d(+])(?:{})".format("|".join(pattern for kind, pattern in FORMATS.items() if kind != "email"))
-_NAME = rf"(?=\p{{L}}{{2,12}}+\.? \p{{Lu}})(?:{_TITLE} ){{0,2}}(?:{_TITLE}(?: {_CAPITALIZED})?|{_GIVEN}(?: {_GIVEN})?)"
-MENTION = f"{_OPEN}(?:{FORMATS['email']}|{_NUMBER}|{_NAME} {_CAPITALIZED}){_CLOSE}"
-# Whatever may have to be replaced: an identifier, or a word that a name in the same text may have introduced.
-REPLACEABLE = f"{_OPEN}(?:{FORMATS['email']}|{_NUMBER}|{_CAPITALIZED}){_CLOSE}"
+def has_identifier(text: Column) -> Column:
+    """Whether a text holds one of the `FORMATS`. Null for a null text."""
+    has_address = text.contains("@") & text.rlike(f"{OPEN}{FORMATS['email']}{CLOSE}")
+    return has_address | (text.rlike(r"\d") & text.rlike(f"{OPEN}{_NUMBER}{CLOSE}"))
 
 
-def entity_mentions(texts: DataFrame) -> DataFrame:
-    """From rows of `key` and `mentions`, one row per text and `surface` form, with the entity that it names.
+def with_entities(spans: DataFrame) -> DataFrame:
+    """Complete rows of a `surface`, which have a `kind` already if they are part of a name, with the entity meant.
 
-    An entity is a `kind` and a `value` that is the same however it is written: an address in lowercase,
-    the digits of a number without a country code, a given name, or a family name without its gendered
-    ending. `gender` is null where neither the name nor a title shows it.
+    An entity is a `kind` and a `value` that is the same however it is written: an address in lowercase and
+    in full, the digits of a number without a country code, a given name, or a family name without its
+    gendered ending. The kind stays null for a span that is no personal data.
     """
-    mention = F.col("mention")
-    kind = F.coalesce(*(F.when(mention.rlike(f"^(?:{pattern})$"), name) for name, pattern in FORMATS.items()))
-    name_words = F.split(F.regexp_replace(mention, f"^(?:{_TITLE} )+", ""), " ")
-    classified = texts.select("key", F.explode("mentions").alias("mention")).withColumn("kind", kind)
-    worded = classified.withColumn("words", F.when(F.col("kind").isNull(), name_words).otherwise(F.array(mention)))
-    parts = worded.select("*", F.posexplode("words").alias("index", "surface"))
-    parts = parts.withColumn("kind", F.expr("coalesce(kind, if(index = size(words) - 1, 'family', 'given'))"))
-
     kind, surface = F.col("kind"), F.col("surface")
+    by_format = F.coalesce(*(F.when(surface.rlike(f"^(?:{pattern})$"), name) for name, pattern in FORMATS.items()))
     digits = F.regexp_replace(surface, r"^\+\d{1,3}(?=\D)|\D", "")
     value = (
-        F.when(kind == "phone", F.right(digits, F.lit(10)))
+        F.when(kind == "phone", F.regexp_replace(F.right(digits, F.lit(10)), "^0", ""))
         .when(kind.isin("card", "ssn"), digits)
+        .when(kind == "iban", F.replace(surface, F.lit(" ")))
+        .when(kind == "ipv6", _in_full(F.lower(surface)))
         .when(kind == "family", F.regexp_replace(F.lower(surface), f"(?<=..){GENDERED_ENDING}", ""))
         .otherwise(F.lower(surface))
     )
-    by_name = [F.when(surface.isin(names), gender) for (_, gender), names in GIVEN_NAMES.items()]
-    by_title = [F.when(F.substring_index(mention, " ", 1).isin(TITLES[gender]), gender) for gender in (FEMALE, MALE)]
-    gender = F.when(kind == "given", F.coalesce(*by_name, *by_title))
-    # A word that one text uses both ways is taken as a given name throughout it.
-    entity = F.max(F.struct(kind, value.alias("value"), gender.alias("gender")))
-    return parts.groupBy("key", "surface").agg(entity.alias("entity")).select("key", "surface", "entity.*")
+    return spans.withColumn("kind", F.when(surface.rlike(r"[\d@]"), by_format).otherwise(kind)).withColumn("value", value)
+
+
+def _in_full(address: Column) -> Column:
+    """An IPv6 address as eight groups without leading zeros."""
+    left_out = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(_GROUP)))
+    return F.regexp_replace(F.replace(address, F.lit("::"), F.concat(F.lit(":"), left_out)), r"\b0+(?=\w)", "")

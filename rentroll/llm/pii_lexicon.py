@@ -2,7 +2,7 @@
 
 FEMALE, MALE = "female", "male"
 
-# Common given names by script and gender.
+# Common given names by script and gender. They are only the seed from which a corpus's names are learned.
 GIVEN_NAMES = {
     ("Latin", FEMALE): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elizabeth Emily Emma Fatima Hannah
         Isabel Jane Jennifer Jessica Julia Laura Linda Lucía Margaret Maria Marie Mary Monika Olivia Patricia Priya
@@ -18,14 +18,44 @@ GIVEN_NAMES = {
 
 # Forms of address, by the gender that they show. The last group shows none.
 TITLES = {
-    FEMALE: "Frau Madame Miss Mme Mrs Mrs. Ms Ms. Señora Sra. Госпожа госпожа Κυρία κυρία".split(),
-    MALE: "Herr Monsieur Mr Mr. Señor Sr. Господин господин Κύριος κύριος".split(),
-    None: "Dr Dr. Prof Prof.".split(),
+    FEMALE: "Frau Madame Miss Mme Mrs Mrs. MRS. Ms Ms. Señora Sra. Госпожа госпожа Κυρία κυρία".split(),
+    MALE: "Herr Monsieur Mr Mr. MR. Señor Sr. Господин господин Κύριος κύριος".split(),
+    None: "Dr Dr. DR. Prof Prof.".split(),
 }
 
+# Lowercase words that stand inside names. They stay in the text.
+PARTICLES = "al, bin, da, de, de la, de los, del, della, di, dos, du, ibn, van, van de, van den, van der, von".split(", ")
+
+# Words that are often capitalized next to a name without being part of it.
+OPENERS = """After Also Although And As At Because Before But By Dear For From Hello Hi However If In Of On Or Please Since
+    Thanks That The Then This To Today When While With Yesterday Monday Tuesday Wednesday Thursday Friday Saturday Sunday
+    January February September October November December Bonjour Cher Chère Der Die Hallo Hola Les Liebe Lieber""".split()
+
+# Words that make a run the name of an organization, a place or a thing.
+NOT_PEOPLE = """Academy Act Agency Agreement Airport Association Avenue Bank Center Centre City College Commission Committee
+    Commons Company Corp Corporation Council County Department Foundation GmbH Group Hospital Hotel Inc Institute
+    International Island Kingdom Library Licence License LLC Ltd Ministry Museum National Office Project Republic River
+    Road School Society Software States Station Street Systems Union University Version""".split()
+
+# Endings that mark an unlisted given name as a woman's.
+FEMALE_ENDING = "(?:a|ah|ie|ine|elle|ette|lyn|[ая]|[αάηή])$"
+
+# Endings of invented given names, by script and gender.
+GIVEN_ENDINGS = {
+    ("Latin", FEMALE): ["a", "ia", "ina", "ella", "ita"],
+    ("Latin", MALE): ["o", "an", "us", "or", "im"],
+    ("Cyrillic", FEMALE): ["а", "ия", "ана", "ета", "иса"],
+    ("Cyrillic", MALE): ["ий", "ей", "ор", "им", "ан"],
+    ("Greek", FEMALE): ["α", "ία", "ίνα", "ούλα", "ίτσα"],
+    ("Greek", MALE): ["ας", "ων", "ιος", "ίας", "έας"],
+}
+
+# The capitals of each script, among which initials are exchanged.
+CAPITALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
+
 # Endings by which Russian and Greek family names show gender. A surrogate keeps them.
 GENDERED_ENDING = "(?:[ое]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς?)$"
 
-# Lowercase letters from which words are invented.
+# Lowercase letters from which words are invented. The consonants cannot spell a gendered ending.
 VOWELS = {"Latin": "aeiou", "Cyrillic": "аеиоу", "Greek": "αειο"}
-CONSONANTS = {"Latin": "bcdfghklmnprstvwz", "Cyrillic": "бвгдзклмнпрстш", "Greek": "βγδζθκλμνπρτφχ"}
+CONSONANTS = {"Latin": "bcdfghklmnprstvwz", "Cyrillic": "бгдзклмпрстфхш", "Greek": "βγδζθκλμνπρτφχ"}

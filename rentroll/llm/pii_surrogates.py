@@ -1,56 +1,94 @@
 """Keyed stand-ins for entities, as expressions over the columns `kind`, `value`, `gender` and `attempt`.
 
 An entity whose stand-in collides tries again under the next attempt. A format can be too tight for all
-its entities, so it is loosened a step every `STRICT_ATTEMPTS`: names gain a part, addresses gain digits,
-and IP addresses give up the widths of their octets.
+its entities, so it is loosened a step every `STRICT_ATTEMPTS`: names gain a syllable, addresses gain digits,
+and IP addresses give up the widths of their octets. Numbers of a fixed length hold out for several steps,
+and so gain digits only where nearly all numbers of that length are taken.
 """
 
+import hmac
+from string import ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.llm.pii_lexicon import CONSONANTS, FEMALE, GENDERED_ENDING, GIVEN_NAMES, MALE, VOWELS
+from rentroll.llm.pii_lexicon import (
+    CAPITALS,
+    CONSONANTS,
+    FEMALE,
+    FEMALE_ENDING,
+    GENDERED_ENDING,
+    GIVEN_ENDINGS,
+    MALE,
+    VOWELS,
+)
 
 STRICT_ATTEMPTS = 16
+_STEPS_AT_FIXED_LENGTH = 3
 
 
 def with_surrogate(attempts: DataFrame, secret: str) -> DataFrame:
     """Add `surrogate`, a value of the entity's kind that cannot be worked out without the secret."""
     inner = F.sha2(F.concat_ws("|", F.lit(secret), "kind", "value", F.col("attempt").cast("string")), 256)
     seeded = attempts.withColumn("seed", F.sha2(F.concat(F.lit(secret), inner), 256))
-    makers = dict(email=_email, ip=_ip, card=_card, ssn=_ssn, phone=_phone, given=_given, family=_family)
+    numbers = dict(ip=_ip, ipv6=_ipv6, iban=_iban, card=_card, ssn=_ssn, phone=_phone)
+    makers = dict(email=_email, given=_given, family=_family, **numbers)
     surrogate = F.coalesce(*(F.when(F.col("kind") == kind, make(F.col("value"))) for kind, make in makers.items()))
     return seeded.withColumn("surrogate", surrogate).drop("seed")
 
 
 def written_like(surface: Column, kind: Column, surrogate: Column) -> Column:
     """A surrogate in the form of the mention that it replaces: its separators, prefix, case and gendered ending."""
-    characters = F.split(surface, "")
 
-    def digit_from_right(character: Column, index: Column) -> Column:
-        from_end = F.regexp_count(F.substr(surface, index + 1), F.lit(r"\d"))
-        replaced = character.rlike(r"\d") & (from_end <= F.length(surrogate))
-        return F.when(replaced, F.substr(surrogate, -from_end, F.lit(1))).otherwise(character)
+    def refilled(slot: str) -> Column:
+        """The surrogate in the last of the mention's slots, so that a country code stays."""
+        own = F.regexp_replace(surface, f"[^{slot}]", "")
+        filling = F.concat(F.left(own, F.length(own) - F.length(surrogate)), surrogate)
+        return _joined(F.zip_with(F.split(surface, f"[{slot}]"), F.split(filling, ""), _concatenated))
+
+    def in_its_case(own: Column, new: Column) -> Column:
+        return F.when(own.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
-    def same_case(character: Column, index: Column) -> Column:
-        return F.when(F.get(characters, index).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
+    def in_capitals_too(written: Column) -> Column:
+        return F.when(surface.rlike(r"^\P{Ll}*$") & surface.rlike(r"\p{Lu}"), F.upper(written)).otherwise(written)
 
-    capitalized = F.array_join(F.transform(F.split(surrogate, "-"), lambda part: F.initcap(part)), "-")
+    significant = r"[1-9a-fA-F]\p{XDigit}*"
+    groups = F.zip_with(F.split(surface, significant), F.regexp_extract_all(surrogate, F.lit(significant), 0), _concatenated)
+    cased = _joined(F.zip_with(F.split(surface, ""), F.split(surrogate, ""), in_its_case))
+    ending = F.regexp_extract(F.lower(surface), f"(?<=..){GENDERED_ENDING}", 0)
     return (
         F.when(kind == "ip", surrogate)
-        .when(kind == "email", _joined(F.transform(F.split(surrogate, ""), same_case)))
-        .when(kind == "given", capitalized)
-        .when(kind == "family", F.concat(capitalized, F.regexp_extract(surface, f"(?<=..){GENDERED_ENDING}", 0)))
-        .otherwise(_joined(F.transform(characters, digit_from_right)))
+        .when(kind == "ipv6", in_capitals_too(_joined(groups)))
+        .when(kind == "email", F.when(surface.rlike(r"\p{Lu}"), cased).otherwise(surrogate))
+        .when(kind == "given", in_capitals_too(F.initcap(surrogate)))
+        .when(kind == "family", in_capitals_too(F.concat(F.initcap(surrogate), ending)))
+        .when(kind == "iban", refilled(r"A-Z\d"))
+        .otherwise(refilled(r"\d"))
     )
 
 
+def other_initial(initial: Column, secret: str) -> Column:
+    """The next capital of the same script in a keyed cycle, so that none stays and no two merge; X for any other."""
+    cycles = [
+        "".join(sorted(capitals, key=lambda capital: hmac.digest(secret.encode(), capital.encode(), "sha256")))
+        for capitals in CAPITALS
+    ]
+    moved = F.translate(initial, "".join(cycles), "".join(cycle[1:] + cycle[0] for cycle in cycles))
+    return F.when(moved == initial, "X").otherwise(moved)
+
+
 def _email(value: Column) -> Column:
     """Swap digits, vowels and consonants for their like in the same script; keep the top-level domain."""
 
     def swap(character: Column, index: Column) -> Column:
-        is_vowel = F.contains(F.lit("".join(VOWELS.values())), character)
-        letter = F.when(character.rlike(r"\p{L}"), _letter(_script(character), is_vowel, index))
-        return letter.when(character.rlike(r"\p{N}"), _draw(index, 10).cast("string")).otherwise(character)
+        def drawn_from(alphabet: str) -> Column:
+            return F.substr(F.lit(alphabet), 1 + _draw(index, len(alphabet)), F.lit(1))
+
+        # The first alphabets only spare most characters the pattern matching behind them.
+        alphabets = [CONSONANTS["Latin"], "0123456789", *VOWELS.values()]
+        other = F.when(character.rlike(r"\p{L}"), _letter(_script(character), F.lit(False), index))
+        known = [F.when(F.contains(F.lit(alphabet), character), drawn_from(alphabet)) for alphabet in alphabets]
+        return F.coalesce(*known, other.when(character.rlike(r"\p{N}"), drawn_from("0123456789")), character)
 
     swapped = _joined(F.transform(F.split(F.regexp_replace(value, r"\.[^.]+$", ""), ""), swap))
     extended = F.replace(swapped, F.lit("@"), F.concat(_digits(_looseness()), F.lit("@")))
@@ -63,12 +101,39 @@ def _ip(value: Column) -> Column:
         lowest, choices = F.lit([0, 0, 10, 100])[width], F.lit([256, 10, 90, 156])[width]
         return (lowest + _draw(index, choices)).cast("string")
 
-    return F.array_join(F.transform(F.split(value, r"\."), swap), ".")
+    return F.array_join(F.transform(F.split(F.concat(value, F.repeat(F.lit(".0"), _surplus())), r"\."), swap), ".")
+
+
+def _ipv6(value: Column) -> Column:
+    """Keep the first group, which tells the kind of address, the groups that are zero, and the widths of the others."""
+
+    def swap(group: Column, index: Column) -> Column:
+        lowest = F.pow(16, F.length(group) - 1).cast("int")
+        drawn = F.concat(F.lower(F.hex(lowest + _draw(-index, 15 * lowest))), _digits(_surplus()))
+        return F.when((group == "0") | ((index == 0) & (_looseness() == 0)), group).otherwise(drawn)
+
+    return F.array_join(F.transform(F.split(value, ":"), swap), ":")
+
+
+def _iban(value: Column) -> Column:
+    """Keep the country and the places of letters and digits, under valid check digits."""
+
+    def swap(character: Column, index: Column) -> Column:
+        capital = F.substr(F.lit(ascii_uppercase), 1 + _draw(index, 26), F.lit(1))
+        return F.when(character > "9", capital).otherwise(_draw(index, 10).cast("string"))
+
+    def fold(remainder: Column, character: Column) -> Column:
+        return (remainder * F.when(character > "9", 100).otherwise(10) + F.conv(character, 36, 10).cast("int")) % 97
+
+    country, shape = F.left(value, F.lit(2)), F.concat(F.substr(value, F.lit(5)), F.repeat(F.lit("0"), _surplus()))
+    account = _joined(F.transform(F.split(shape, ""), swap))
+    check = 98 - F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), fold)
+    return F.format_string("%s%02d%s", country, check, account)
 
 
 def _card(value: Column) -> Column:
     """Keep the first digit, which tells the network, and end on a valid Luhn digit."""
-    body = F.concat(F.left(value, F.lit(1)), _digits(F.length(value) - 2))
+    body = F.concat(F.left(value, F.lit(1)), _digits(F.length(value) - 2 + _surplus()))
 
     def luhn_term(digit: Column, index: Column) -> Column:
         return F.when(index % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
@@ -80,30 +145,32 @@ def _card(value: Column) -> Column:
 
 def _ssn(value: Column) -> Column:
     """Area, group and serial within the ranges that are issued."""
-    parts = [1 + _draw(F.lit(index), highest) for index, highest in enumerate((665, 99, 9999))]
-    return F.format_string("%03d%02d%04d", *parts)
+    parts = [1 + _draw(F.lit(-highest), highest) for highest in (665, 99, 9999)]
+    return F.format_string("%03d%02d%04d%s", *parts, _digits(_surplus()))
 
 
 def _phone(value: Column) -> Column:
     """Start on 2 to 9, so that the number does not read as a dialing prefix."""
-    return F.concat((2 + _draw(F.lit(-1), 8)).cast("string"), _digits(F.length(value) - 1))
+    return F.concat((2 + _draw(F.lit(-1), 8)).cast("string"), _digits(F.length(value) - 1 + _surplus()))
 
 
 def _given(value: Column) -> Column:
-    """A listed name of the same script and gender. An unknown gender is drawn."""
-    gender = F.coalesce("gender", F.lit([FEMALE, MALE])[_draw(F.lit(-1), 2)])
-    pools = [
-        F.when((_script(value) == script) & (gender == own), F.split(F.lit(" ".join(names).lower()), " "))
-        for (script, own), names in GIVEN_NAMES.items()
+    """An invented stem with an ending of the name's script and gender. An unknown gender is read off the name."""
+    gender = F.coalesce("gender", F.when(value.rlike(FEMALE_ENDING), FEMALE).otherwise(MALE))
+    endings = [
+        F.when((_script(value) == script) & (gender == own), F.lit(choices)[_draw(F.lit(-1), len(choices))])
+        for (script, own), choices in GIVEN_ENDINGS.items()
     ]
-    per_part = F.array_repeat(F.coalesce(*pools), 1 + _looseness())
-    return F.array_join(F.transform(per_part, lambda pool, index: pool[_draw(index, F.size(pool))]), "-")
+    return F.concat(_stem(value, F.length(value) - 2), F.coalesce(*endings))
 
 
 def _family(value: Column) -> Column:
-    """Consonants and vowels of the same script in turn, about as many as the name has."""
-    length = F.greatest(F.length(value), F.lit(4)).bitwiseOR(1) + 2 * _looseness()
-    scripts = F.array_repeat(_script(value), length)
+    return _stem(value, F.length(value))
+
+
+def _stem(value: Column, letters: Column) -> Column:
+    """Consonants and vowels of a name's script in turn, about so many but at least five, ending on a consonant."""
+    scripts = F.array_repeat(_script(value), F.greatest(letters, F.lit(4)).bitwiseOR(1) + 2 * _looseness())
     return _joined(F.transform(scripts, lambda script, index: _letter(script, index % 2 == 1, index)))
 
 
@@ -131,5 +198,13 @@ def _looseness() -> Column:
     return F.floor(F.col("attempt") / STRICT_ATTEMPTS).cast("int")
 
 
+def _surplus() -> Column:
+    return F.greatest(_looseness() - _STEPS_AT_FIXED_LENGTH, F.lit(0))
+
+
+def _concatenated(first: Column, second: Column) -> Column:
+    return F.concat_ws("", first, second)
+
+
 def _joined(characters: Column) -> Column:
     return F.array_join(characters, "")

@@ -1,21 +1,29 @@
 """Surrogates must match what they replace, stay apart and stay consistent. All people and numbers are made up."""
 
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from rentroll.llm import pii_surrogates, queries
 from rentroll.llm.pii import assign_surrogates, pseudonymize
-from rentroll.llm.pii_lexicon import FEMALE, GIVEN_NAMES, MALE
-from tests.llm.corpus import documents, prose
+from rentroll.llm.pii_lexicon import FEMALE, GIVEN_ENDINGS, GIVEN_NAMES, MALE
+from tests.llm.corpus import corpus_folder, documents, prose
 
 
 def one_of(script: str, gender: str) -> str:
-    return "({})".format("|".join(GIVEN_NAMES[script, gender]))
+    """The pattern of an invented given name."""
+    letters = {"Latin": "[A-Z][a-z]+", "Cyrillic": "[А-Я][а-я]+", "Greek": "[Α-Ω][α-ω]+"}[script]
+    return "({}(?:{}))".format(letters, "|".join(GIVEN_ENDINGS[script, gender]))
 
 
+HE, SHE, FAMILY = one_of("Latin", MALE), one_of("Latin", FEMALE), "[A-Z][a-z]+"
 LONG = prose(1, 200_000)
 UNTOUCHED = "Version 1.2.3.4.5 of 2026-06-30 costs 1,234.56 @home; 999.1.1.1 is no address. Paul. So"
+UNTOUCHED += " says the Apache License of Quarzfeld University.\nZorblat Fennick\nIT IS ALL QUIET, Hmm Hmm."
 # A text, and the pattern of what must become of it. A back reference demands the same surrogate.
 CASES = {
     "email": (
@@ -35,6 +43,17 @@ CASES = {
         rf"{one_of('Cyrillic', MALE)} ([А-Я][а-я]+ов), {one_of('Cyrillic', FEMALE)} \2а",
     ),
     "greek": ("Ελένη Νικολάου", one_of("Greek", FEMALE) + " [Α-Ω][α-ω]+ου"),
+    "spaced_phone": ("646 555 0199, 01 23 45 67 89", r"\d{3} \d{3} \d{4}, 0\d( \d\d){4}"),
+    "iban": ("GB82 WEST 1234 5698 7654 32 BIC", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d BIC"),
+    "ipv6": ("2001:db8::8a2e:370 2001:0DB8:0:0:0:0:8A2E:0370", r"2001:(\w{3})::(\w{4}):(\w{3}) (?i:2001:0\1(:0){4}:\2:0\3)"),
+    "double": ("Hans-Peter Müller und Jean-Pierre Dupont", f"{HE}-{HE} {FAMILY} und {HE}-{HE} {FAMILY}"),
+    "two_families": ("Maria Garcia Lopez", f"{SHE} {FAMILY} {FAMILY}"),
+    "unlisted": ("Kevin Smith met Aisha Khan and Wei Zhang", f"{HE} {FAMILY} met {SHE} {FAMILY} and {HE} {FAMILY}"),
+    "initial": ("John F. Kennedy", rf"{HE} (?!F)[A-Z]\. {FAMILY}"),
+    "capitals": ("JOHN SMITH; Smith, John", r"([A-Z]+) ([A-Z]+); (?=[A-Z][a-z]+, [A-Z][a-z]+$)(?i:\2, \1)"),
+    "particle": ("Peter van Dyke", f"{HE} van {FAMILY}"),
+    "learned": ("AISHA OKAFOR\nNovak, Kevin\nby Q. Zhang", rf"[A-Z]+ [A-Z]+\n{FAMILY}, {HE}\nby (?!Q)[A-Z]\. {FAMILY}"),
+    "opener": ("And Tomasz Wrona left", f"And {HE} {FAMILY} left"),
     "elsewhere": ("Dr. Oakes", r"Dr\. [A-Z][a-z]+"),
 }
 ROWS = [(at, text, name) for at, (name, (text, _)) in enumerate(CASES.items())]
@@ -56,7 +75,7 @@ def texts(result):
 def test_a_surrogate_matches_its_original_and_differs_from_it(texts, name):
     original, pattern = CASES[name]
     assert re.fullmatch(pattern, texts[name]), texts[name]
-    assert not set(re.findall(r"\w{4,}", original)) - {"left"} & set(re.findall(r"\w{4,}", texts[name]))
+    assert not set(re.findall(r"\w{4,}", original)) - {"left", "2001"} & set(re.findall(r"\w{4,}", texts[name]))
 
 
 def test_cards_pass_the_luhn_check(texts):
@@ -64,9 +83,16 @@ def test_cards_pass_the_luhn_check(texts):
     assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def test_account_numbers_pass_their_check(texts):
+    number = texts["iban"].removesuffix("BIC").replace(" ", "")
+    assert int("".join(str(int(character, 36)) for character in number[4:] + number[:4])) % 97 == 1
+
+
 def test_an_entity_is_the_same_in_every_document(texts):
     assert texts["elsewhere"].split()[1] == texts["woman"].split()[1]
     assert texts["long"] == f"{LONG} {texts['ip'][2:-2]}"
+    assert texts["spaced_phone"][-13:] == texts["foreign_phone"][-13:]
+    assert texts["capitals"].split()[-1] == texts["initial"].split()[0]
     assert texts["twice"] == texts["ssn"][1:-1]
 
 
@@ -95,5 +121,78 @@ def test_crowded_formats_stay_distinct_from_each_other_and_from_real_values(spar
     assert not set(values) & set(surrogates)
 
 
+def test_a_format_without_any_room_is_widened(spark, monkeypatch):
+    monkeypatch.setattr(pii_surrogates, "_STEPS_AT_FIXED_LENGTH", 0)
+    every_number = spark.range(2, 10).selectExpr("'phone' kind", "string(id) value", "string(NULL) gender")
+    surrogates = {row.surrogate for row in assign_surrogates(every_number, "secret").collect()}
+    assert len(surrogates) == 8 and all(re.fullmatch(r"\d{2,3}", surrogate) for surrogate in surrogates)
+
+
+def test_a_hundred_thousand_given_names_get_distinct_single_words(spark):
+    spelled = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    invented = spark.range(100_000).select(spelled.alias("value"))
+    listed = spark.createDataFrame([(name.lower(),) for name in GIVEN_NAMES["Latin", FEMALE]], "value string")
+    entities = invented.union(listed).withColumns({"kind": F.lit("given"), "gender": F.lit(FEMALE)})
+    assigned = assign_surrogates(entities, "secret").toArrow().to_pydict()
+    assert len(set(assigned["surrogate"]) - set(assigned["value"])) == entities.count()
+    assert all(re.fullmatch(SHE, surrogate.capitalize()) for surrogate in assigned["surrogate"])
+
+
+UNLISTED = """Aarav Akira Amara Bjorn Chidi Dmitri Eszter Farid Giulia Hiroshi Ingrid Jamal Kwame Leila Mateo Nadia Oksana
+    Pavel Quentin Rohan Siobhan Tariq Uma Vikram Wanjiru Ximena Yusuf Zainab""".split()
+FAMILIES = """Abara Bianchi Castellanos Dubois Eriksen Fujimoto Gallagher Haddad Ivanovic Jankowski Kowalczyk Lindqvist
+    Mbeki Nakamura Okonkwo Papadakis Quiroga Rasmussen Sandoval Takahashi Uchenna Vasquez Wojcik Yilmaz""".split()
+# Words that are names as well as nouns, and words that make up the names of things.
+NOUNS, THINGS = "grace hope hunter rose baker cook hill stone".split(), "golden silent autumn harbor valley".split()
+PLACES = ["Kuala Lumpur", "Buenos Aires", "Addis Ababa", "Phnom Penh", "Sierra Leone"]
+ABOUT_PEOPLE = ["said {} yesterday", "thanks to {} who", "interviewed {} about"]
+ABOUT_THINGS = ["located in {} near", "flights to {} are"]
+
+
+def test_names_outside_the_list_are_found_and_replaced_one_to_one(spark):
+    draw, listed = random.Random(0), GIVEN_NAMES["Latin", MALE] + GIVEN_NAMES["Latin", FEMALE]
+    planted = {
+        "listed": lambda: (f"{draw.choice(listed)} {draw.choice(FAMILIES)}", ABOUT_PEOPLE),
+        "unlisted": lambda: (f"{draw.choice(UNLISTED)} {draw.choice(FAMILIES + NOUNS).title()}", ["{}"]),
+        "unique": lambda: (prose(draw.random(), 2, "de").title(), ["{}", *ABOUT_PEOPLE]),
+        "nouns": lambda: (f"{draw.choice(NOUNS[:4])} {draw.choice(NOUNS[4:])}".title(), ABOUT_PEOPLE),
+        "thing": lambda: (" ".join(draw.sample(THINGS, 2)).title(), ["{}", *ABOUT_THINGS]),
+        "place": lambda: (draw.choice(PLACES), ABOUT_THINGS),
+    }
+    cases = [(kind, *planted[kind]()) for kind in draw.choices(list(planted), [3, 2, 2, 1, 1, 1], k=1000)]
+    ordinary = " ".join(NOUNS + THINGS)
+    texts = [
+        f"{prose(at, 9)} {draw.choice(frames).format(run)} {prose(-at, 9)}. {ordinary}"
+        for at, (_, run, frames) in enumerate(cases)
+    ]
+    results = sorted(pseudonymize(documents(spark, list(enumerate(texts))), "secret").select("doc_id", "text").collect())
+
+    pairs, replaced = set(), Counter()
+    for (kind, run, _), before, (_, after) in zip(cases, texts, results, strict=True):
+        changed = {pair for pair in zip(before.split(), after.split(), strict=True) if pair[0] != pair[1]}
+        assert {old for old, _ in changed} <= set(run.split())
+        replaced[kind] += bool(changed) if kind in ("thing", "place") else len(changed) == len(set(run.split()))
+        pairs |= {((run.split().index(old), old), new) for old, new in changed}
+    shares = {kind: replaced[kind] / count for kind, count in Counter(kind for kind, _, _ in cases).items()}
+    assert shares == pytest.approx(dict(listed=1, unlisted=1, unique=1, nouns=1, thing=0, place=0), abs=0.02)
+    assert len(pairs) == len(dict(pairs)) == len({new for _, new in pairs})
+
+
+def test_a_dense_text_takes_time_in_proportion_to_its_length(spark):
+    def seconds(count: int) -> float:
+        text, start = " ".join(f"é user{number}@example.org" for number in range(count)), time.perf_counter()
+        (row,) = pseudonymize(documents(spark, [(1, text)]), "secret").collect()
+        assert (row.n_replaced, len(row.text)) == (count, len(text)) and "example" not in row.text
+        return time.perf_counter() - start
+
+    assert 4 * seconds(20_000) > seconds(80_000)
+
+
+def test_the_job_warns_of_its_public_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries.pii, "pseudonymize", lambda table, secret: table)
+    with pytest.warns(UserWarning, match="public key"):
+        queries.pseudonymized_documents(spark, corpus_folder(tmp_path, documents=documents(spark, [])))
+
+
 def test_empty_table(spark):
     assert pseudonymize(documents(spark, []), "secret").count() == 0
