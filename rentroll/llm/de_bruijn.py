@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.settings import prepare_session
-from rentroll.llm.words import STEP, hash_strings, places_in_runs, scramble, slices
+from rentroll.llm.words import STEP, hash_strings, joined_runs, places_in_runs, scramble, slices
 from rentroll.sources.scratch import materialize
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -77,7 +77,7 @@ class Edges(NamedTuple):
     def spelled(self, edges: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The language and the first `lengths` words of some edges, joined by spaces."""
         places = self.places(np.repeat(edges, lengths + 1), places_in_runs(lengths + 1))
-        return _joined(self.words.take(places), lengths + 1, b" ")
+        return joined_runs(self.words.take(places), lengths + 1, b" ")
 
 
 def compacted_graph(texts: DataFrame, longest: int) -> Graph:
@@ -147,7 +147,7 @@ def _unary_paths(block: pa.RecordBatch, longest: int) -> pa.RecordBatch:
     opens = np.flatnonzero(~unary[firsts] | (firsts % _PATH_EDGES == 0))
     starts, edge_counts = firsts[opens], np.diff(opens, append=len(firsts))
     lengths = np.minimum(edge_counts + longest - 1, words_left[starts])
-    spelled = _joined(words.take(np.repeat(starts, lengths) + places_in_runs(lengths)), lengths, b" ")
+    spelled = joined_runs(words.take(np.repeat(starts, lengths) + places_in_runs(lengths)), lengths, b" ")
     columns = [block["lang"].take(owners[starts]), spelled.cast(pa.binary()), edge_counts.astype(np.int32)]
     return pa.record_batch([*columns, weights[starts]], ["lang", "words", "edges", "weight"])
 
@@ -187,7 +187,7 @@ def _parcels(edges: Edges, spread: np.ndarray, shards: int) -> pa.RecordBatch:
         routes[going] = hashes % np.uint64(shards)
     order = np.argsort(routes)
     targets, sizes = np.unique(routes[order], return_counts=True)
-    lines = _joined(edges.spelled(order, edges.lengths[order]), sizes, b"\n").to_pylist()
+    lines = joined_runs(edges.spelled(order, edges.lengths[order]), sizes, b"\n").to_pylist()
     weights = np.split(edges.weights[order], np.cumsum(sizes)[:-1])
     compress = zstandard.ZstdCompressor(level=1).compress
     columns = [pa.array(map(compress, contents), pa.binary()) for contents in (lines, weights)]
@@ -262,11 +262,6 @@ def _first_places(numbers: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
 
 
-def _joined(parts: pa.Array, lengths: np.ndarray, separator: bytes) -> pa.Array:
-    lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(lengths)), parts)
-    return pc.binary_join(lists, pa.scalar(separator, parts.type))
-
-
 def _extended(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     return scramble(hashes * STEP + word_hashes)
 

@@ -1,6 +1,7 @@
 """Each operator as a job over a folder of `documents`, `labels` and `embeddings`, with production settings."""
 
 import os
+import warnings
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from rentroll.llm import (
     quality,
     secret_scan,
     tokens,
+    toxicity,
 )
 
 SEQUENCE_TOKENS = 4096
@@ -56,8 +58,10 @@ def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     Set `spark.rentroll.surrogate.secret` before sharing the result: the fallback is no secret, so under
     it anyone can test a guess at an original.
     """
-    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return pii.pseudonymize(documents, spark.conf.get(SURROGATE_SECRET, "rentroll"))
+    secret = spark.conf.get(SURROGATE_SECRET, None)
+    if not secret:
+        warnings.warn(f"{SURROGATE_SECRET} is not set, so the surrogates are made with a public key.", stacklevel=2)
+    return pii.pseudonymize(read_table(spark, source_dir, "documents").select("doc_id", "text"), secret or "rentroll")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,5 +170,12 @@ def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's probability of being toxic once its disguised words are restored."""
+    documents, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels.where(~is_held_out())))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def _id_checksum() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary"))

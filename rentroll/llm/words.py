@@ -51,6 +51,12 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def joined_runs(parts: pa.Array, lengths: np.ndarray, separator: str | bytes) -> pa.Array:
+    """Join each of several consecutive runs of strings into one."""
+    lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(lengths)), parts)
+    return pc.binary_join(lists, pa.scalar(separator, parts.type))
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, so that working memory follows `max_bytes` and the longest text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
