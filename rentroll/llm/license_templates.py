@@ -1,113 +1,125 @@
-"""The wording by which common licenses announce themselves, under their SPDX identifiers where they have one."""
+"""The wordings by which licenses are recognized, under their SPDX identifiers where they have one."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+from rentroll.llm import license_texts as texts
+
 
 class Template(NamedTuple):
+    """A wording of a license. A passage matches only if it shares a bigram with each of the words in `names`."""
+
     license_id: str
     category: str
     text: str
+    names: str = ""
+
+
+class Family(NamedTuple):
+    """Versions of a license that go by one title. `names` are the words that tell the title from all others."""
+
+    code: str
+    category: str
+    title: str
+    names: str
+    versions: tuple[str, ...] = ()
+    headers: tuple[str, ...] = ()
 
 
 # From the fewest demands on a user of the text to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "reserved")
+PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, NO_DERIVATIVES, NONCOMMERCIAL, RESERVED = CATEGORIES
 
-# Short notices, reduced to the words that name the license.
-_NOTICES = (
-    Template("CC0-1.0", "public_domain", "CC0 1.0 Universal"),
-    Template("MIT", "permissive", "under the MIT License"),
-    Template("MIT", "permissive", "SPDX-License-Identifier: MIT"),
-    Template("Apache-2.0", "permissive", "the Apache License, Version 2.0"),
-    Template("Apache-2.0", "permissive", "Apache License 2.0"),
-    Template("Apache-2.0", "permissive", "SPDX-License-Identifier: Apache-2.0"),
-    Template("BSD-2-Clause", "permissive", "BSD 2-Clause"),
-    Template("BSD-3-Clause", "permissive", "BSD 3-Clause"),
-    Template("ISC", "permissive", "under the ISC License"),
-    Template("MPL-2.0", "copyleft", "the Mozilla Public License, Version 2.0"),
-    Template("GFDL", "copyleft", "the GNU Free Documentation License"),
-    Template("All-Rights-Reserved", "reserved", "All rights reserved"),
+_GNU = (texts.GNU_HEADER, texts.GNU_SINGLE_VERSION, "version {version} of the {name}")
+_APACHE = (texts.APACHE_HEADER, f"{texts.APACHE_HEADER} {texts.APACHE_DISCLAIMER}")
+_FAMILIES = (
+    Family("MIT", PERMISSIVE, "MIT License", "MIT"),
+    Family("ISC", PERMISSIVE, "ISC License", "ISC"),
+    Family("BSD", PERMISSIVE, "BSD License", "BSD"),
+    Family("BSD", PERMISSIVE, "BSD-style license", "BSD"),
+    Family("Zlib", PERMISSIVE, "zlib License", "zlib"),
+    Family("Apache", PERMISSIVE, "Apache License", "Apache", ("2.0",), _APACHE),
+    Family("Apache", PERMISSIVE, "Apache Software License", "Apache License", ("1.0", "1.1", "2.0")),
+    Family("Artistic", PERMISSIVE, "under the Artistic License", "Artistic License", ("1.0", "2.0")),
+    Family("BSL", PERMISSIVE, "Boost Software License", "Boost", ("1.0",)),
+    Family("MPL", COPYLEFT, "Mozilla Public License", "Mozilla", ("1.0", "1.1"), (texts.MOZILLA_1_HEADER,)),
+    Family("MPL", COPYLEFT, "Mozilla Public License", "Mozilla", ("2.0",), (texts.MOZILLA_2_HEADER,)),
+    Family("EPL", COPYLEFT, "Eclipse Public License", "Eclipse", ("1.0", "2.0"), (texts.ECLIPSE_HEADER,)),
+    Family("EUPL", COPYLEFT, "European Union Public License", "Union License", ("1.1", "1.2")),
+    Family("CDDL", COPYLEFT, "Common Development and Distribution License", "Development License", ("1.0", "1.1")),
+    Family("ODbL", COPYLEFT, "Open Database License", "Open", ("1.0",)),
+    Family("GPL", COPYLEFT, "GNU General Public License", "GNU License", ("1.0", "2.0", "3.0"), _GNU),
+    Family("LGPL", COPYLEFT, "GNU Library General Public License", "Library", ("2.0",), _GNU),
+    Family("LGPL", COPYLEFT, "GNU Lesser General Public License", "Lesser", ("2.0", "2.1", "3.0"), _GNU),
+    Family("AGPL", COPYLEFT, "GNU Affero General Public License", "Affero", ("1.0", "3.0"), _GNU),
+    Family("GFDL", COPYLEFT, "GNU Free Documentation License", "", ("1.1", "1.2", "1.3"), (texts.GNU_DOCUMENT_HEADER,)),
 )
 
-# The granting clauses and standard file headers of the licenses themselves.
-_CLAUSES = (
-    Template(
-        "Unlicense",
-        "public_domain",
-        "This is free and unencumbered software released into the public domain.",
+# Licenses that are short enough to be quoted whole: the terms, and the ending that is often left out.
+_QUOTED = (
+    ("Unlicense", PUBLIC_DOMAIN, texts.UNLICENSE_OPENING, texts.UNLICENSE_GRANT),
+    ("CC0-1.0", PUBLIC_DOMAIN, texts.CC0_HEADER, ""),
+    ("MIT", PERMISSIVE, f"{texts.MIT_GRANT}, {texts.MIT_CONDITION}", texts.MIT_DISCLAIMER),
+    ("MIT-0", PERMISSIVE, f"{texts.MIT_GRANT}. {texts.MIT_DISCLAIMER}", ""),
+    ("ISC", PERMISSIVE, f"{texts.ISC_GRANT}, {texts.ISC_CONDITION}", texts.ISC_DISCLAIMER),
+    ("0BSD", PERMISSIVE, f"{texts.ISC_GRANT}. {texts.ISC_DISCLAIMER}", ""),
+    ("BSD-2-Clause", PERMISSIVE, texts.BSD_GRANT, texts.BSD_DISCLAIMER),
+    ("BSD-3-Clause", PERMISSIVE, f"{texts.BSD_GRANT} 3. {texts.BSD_ENDORSEMENT}", texts.BSD_DISCLAIMER),
+    (
+        "BSD-4-Clause",
+        PERMISSIVE,
+        f"{texts.BSD_GRANT} 3. {texts.BSD_ADVERTISING} 4. {texts.BSD_ENDORSEMENT}",
+        texts.BSD_DISCLAIMER,
     ),
-    Template(
-        "MIT",
-        "permissive",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions: The above copyright notice and this permission notice shall be included in all
-        copies or substantial portions of the Software.""",
-    ),
-    Template(
-        "ISC",
-        "permissive",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    ),
-    Template(
-        "Apache-2.0",
-        "permissive",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License.""",
-    ),
-    Template(
-        "MPL-2.0",
-        "copyleft",
-        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
-        was not distributed with this file, You can obtain one""",
-    ),
-)
-
-_BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
-provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
-notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
-above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
-materials provided with the distribution."""
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission."""
-
-# The GNU licenses: identifier, name and versions, and the header that they share.
-_GNU = (
-    ("GPL", "General Public License", ("2", "3")),
-    ("LGPL", "Lesser General Public License", ("2.1", "3")),
-    ("AGPL", "Affero General Public License", ("3",)),
+    ("Zlib", PERMISSIVE, texts.ZLIB, ""),
+    ("BSL-1.0", PERMISSIVE, texts.BOOST, ""),
 )
-_GNU_HEADER = """you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free
-Software Foundation, either version {version} of the License"""
 
 # The Creative Commons licenses: code, name and category.
 _CREATIVE_COMMONS = (
-    ("BY", "Attribution", "permissive"),
-    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    ("BY-ND", "Attribution-NoDerivatives", "no_derivatives"),
-    ("BY-NC", "Attribution-NonCommercial", "noncommercial"),
-    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "noncommercial"),
-    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "noncommercial"),
+    ("BY", "Attribution", PERMISSIVE),
+    ("BY-SA", "Attribution-ShareAlike", COPYLEFT),
+    ("BY-ND", "Attribution-NoDerivatives", NO_DERIVATIVES),
+    ("BY-NC", "Attribution-NonCommercial", NONCOMMERCIAL),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", NONCOMMERCIAL),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", NONCOMMERCIAL),
 )
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
-TEMPLATES = (
-    *_NOTICES,
-    *_CLAUSES,
-    Template("BSD-2-Clause", "permissive", _BSD_TWO_CLAUSES),
-    Template("BSD-3-Clause", "permissive", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}"),
-    *(Template(code, "copyleft", f"the GNU {name}") for code, name, _ in _GNU),
-    *(
-        Template(f"{code}-{float(version)}", "copyleft", wording.format(name=name, version=version))
-        for code, name, versions in _GNU
-        for version in versions
-        for wording in ("the GNU {name}, version {version}", _GNU_HEADER)
-    ),
-    *(
-        Template(f"CC-{code}-{version}", category, f"{wording} {version}")
-        for code, name, category in _CREATIVE_COMMONS
-        for version in ("3.0", "4.0")
-        for wording in (f"CC {code}", f"Creative Commons {name}")
-    ),
-)
+
+def _tag(license_id: str, category: str) -> Template:
+    return Template(license_id, category, f"SPDX-License-Identifier: {license_id}", license_id)
+
+
+def _of_family(family: Family) -> Iterator[Template]:
+    """The bare title, and for each version its tag, its abbreviation, its title and its headers."""
+    yield Template(family.code, family.category, family.title, family.names)
+    for version in family.versions:
+        license_id = f"{family.code}-{version}"
+        yield _tag(license_id, family.category)
+        # An abbreviation stands alone, but "Apache 2.0" is also a web server.
+        yield Template(license_id, family.category, license_id + " license" * family.code.istitle(), license_id)
+        for wording in ("{name}, version {version}", *family.headers):
+            text = wording.format(name=family.title, version=version)
+            yield Template(license_id, family.category, text, f"{family.names} {version}")
+
+
+def _all_templates() -> Iterator[Template]:
+    yield Template("All-Rights-Reserved", RESERVED, "All rights reserved")
+    yield Template("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0")
+    for license_id, category, terms, ending in _QUOTED:
+        yield _tag(license_id, category)
+        yield from (Template(license_id, category, text) for text in (terms, f"{terms} {ending}".strip()))
+    for clauses in "234":
+        for text in (f"BSD {clauses}-Clause", f"{clauses}-clause BSD"):
+            yield Template(f"BSD-{clauses}-Clause", PERMISSIVE, text, f"BSD {clauses}")
+    for family in _FAMILIES:
+        yield from _of_family(family)
+    for code, name, category in _CREATIVE_COMMONS:
+        title = f"Creative Commons {name}"
+        yield from _of_family(Family(f"CC-{code}", category, title, name, _CREATIVE_COMMONS_VERSIONS))
+        if category != PERMISSIVE:
+            yield Template(f"CC-{code}", category, f"CC {code}", code)
+
+
+TEMPLATES = tuple(dict.fromkeys(_all_templates()))

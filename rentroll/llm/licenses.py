@@ -3,10 +3,16 @@
 With s bigrams shared between a passage of n and a template of m, the coefficient is 2s / (n + m). To reach
 a threshold t, a passage must share at least m·t / (2 - t) and be at most m·(2 - t) / t long. These two
 bounds rule out nearly every template at nearly every place before any coefficient is computed.
+
+Related licenses differ in a few bigrams, too few to move the coefficient. So a passage must also hold the
+bigrams that name its template, and for each relative, half of those with a word that the relative lacks.
 """
 
 import math
+import re
+from bisect import bisect
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +21,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from rentroll.llm.license_templates import CATEGORIES, RESERVED, TEMPLATES, Template
 from rentroll.llm.settings import prepare_session
-from rentroll.llm.words import STEP, scramble, slices, split_words
+from rentroll.llm.words import STEP, Words, scramble, slices, split_words
 
 _SIEVE_BITS = 20
-# With fewer bigrams than this, one word is the whole difference between licenses, so all must be there.
-_VERBATIM_BELOW = 5
+# A relative is a template of another license that holds this share of a template's bigrams.
+_KINSHIP = 1 / 3
+# "All rights reserved" this near a grant is part of its copyright line.
+_COPYRIGHT_LINE_WORDS = 100
+# What lowercase text is rewritten to, in this order. "Version 2.0" and "v2" become "2", and "2.1" one word.
+_SPELLINGS = (
+    (r"(\d)\.0\b", r"\1"),
+    (r"(\d)\.(\d)", r"\1p\2"),
+    (r"[^\pL\pN\s]+", " "),
+    (r"\bv(?:ersion)?\s*(\d)", r"\1"),
+    (r"plv?(\d)", r"pl \1"),
+    (r"licence", "license"),
+    (r"non\s+commercial", "noncommercial"),
+    (r"share\s+alike", "sharealike"),
+    (r"no\s*deriv(?:s|atives|ative\s+works)\b", "noderivatives"),
+)
 _MATCH = pa.struct(
     {"license_id": pa.string(), "category": pa.string(), "dice": pa.float64(), "word": pa.int64(), "words": pa.int64()}
 )
@@ -34,6 +54,14 @@ class Bigrams(NamedTuple):
     owners: np.ndarray
 
 
+class Pattern(NamedTuple):
+    """A template's distinct bigrams with their counts, and sets of them with how many a passage must hold."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    demands: list[tuple[frozenset[int], int]]
+
+
 class Passage(NamedTuple):
     """Bigrams `start` to `stop` as a match of a template. Evidence is the bigrams shared less those that differ."""
 
@@ -44,34 +72,45 @@ class Passage(NamedTuple):
     stop: int
 
 
+class Match(NamedTuple):
+    license_id: str
+    category: str
+    dice: float
+    word: int
+    words: int
+
+
 def licenses_in(text: Column, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> Column:
     """The passages of each whole text that match a template, in the order of the text.
 
     A match has `license_id`, `category`, `dice`, its first `word` (from 0) and its number of `words`.
     Of matches that overlap, the one with the most evidence stays, then the closer one, then the earlier
-    template. A null or empty text has none.
+    template. A license named without a version gives way to one of its versions in the same text, and a
+    reservation of rights to a grant beside it. A null or empty text has no match.
     """
     worded = word_bigrams(pa.array([template.text for template in templates], pa.string()))
-    wanted = [np.unique(worded.hashes[worded.owners == number], return_counts=True) for number in range(len(templates))]
+    patterns = _patterns(templates, worded)
+    fewest = np.array([_size_bounds(pattern, threshold)[0] for pattern in patterns])
 
     @F.arrow_udf("array<struct<license_id: string, category: string, dice: double, word: long, words: long>>")
     def scan(texts: pa.Array) -> pa.Array:
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[_sieve_slots(worded.hashes)] = True
-        matches: list[list[tuple]] = [[] for _ in range(len(texts))]
+        matches: list[list[Match]] = [[] for _ in range(len(texts))]
         for part in slices(texts):
             bigrams = word_bigrams(texts[part])
             sifted = np.flatnonzero(sieve[_sieve_slots(bigrams.hashes)])
             distinct, codes = np.unique(bigrams.hashes[sifted], return_inverse=True)
+            present = np.bincount(worded.owners[np.isin(worded.hashes, distinct)], minlength=len(patterns))
             passages = []
-            for number, (hashes, counts) in enumerate(wanted):
-                hits = sifted[np.isin(distinct, hashes)[codes]]
-                passages += _passages(bigrams, hits, number, hashes, counts, threshold)
+            for number in np.flatnonzero(present >= fewest):
+                hits = sifted[np.isin(distinct, patterns[number].hashes)[codes]]
+                passages += _passages(bigrams, hits, number, patterns[number], threshold)
             for passage in _without_overlaps(passages, len(bigrams.hashes)):
                 owner, template = bigrams.owners[passage.start], templates[passage.template]
                 word, words = passage.start - np.searchsorted(bigrams.owners, owner), passage.stop - passage.start + 1
-                matches[part.start + owner].append((template.license_id, template.category, passage.dice, word, words))
-        return pa.array(matches, pa.list_(_MATCH))
+                matches[part.start + owner].append(Match(*template[:2], passage.dice, word, words))
+        return pa.array([_standing(own) if own else own for own in matches], pa.list_(_MATCH))
 
     return scan(text)
 
@@ -80,8 +119,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     """`doc_id`, the `license_id`, `category` and `dice` of the most demanding match, and all `matches`.
 
     Among equally demanding matches the closest wins, then the first; a category outside `CATEGORIES`
-    demands least. The three are null without a match. Every row is scanned, repeated or without an id
-    alike, and nothing is shuffled. Other columns are ignored, and an empty table gives an empty result.
+    demands least. The three are null without a match. Every row is scanned whole, repeated or without an
+    id alike, and nothing is shuffled. Other columns are ignored, and an empty table gives an empty result.
     """
 
     def precedence(match: Column) -> Column:
@@ -97,25 +136,55 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
 
 def word_bigrams(texts: pa.Array) -> Bigrams:
-    """Normalize case, punctuation, spacing and the British spelling of license, and pair the neighboring words."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\s]+", " ")
-    words = split_words(pc.replace_substring(plain, "licence", "license"))
+    """Normalize case, punctuation, spacing, version numbers and some spellings, and pair the neighboring words."""
+    words = _normalized_words(texts)
     hashes, inside = words.hashes(), words.owners[1:] == words.owners[:-1]
     return Bigrams((hashes[:-1] * STEP + hashes[1:])[inside], words.owners[1:][inside])
 
 
+def _normalized_words(texts: pa.Array) -> Words:
+    plain = pc.utf8_lower(texts)
+    for pattern, replacement in _SPELLINGS:
+        plain = pc.replace_substring_regex(plain, pattern, replacement)
+    return split_words(plain)
+
+
+def _patterns(templates: Sequence[Template], worded: Bigrams) -> list[Pattern]:
+    counted = [np.unique(worded.hashes[worded.owners == at], return_counts=True) for at in range(len(templates))]
+    bigram_sets = [frozenset(hashes.tolist()) for hashes, _ in counted]
+    parts = _normalized_words(pa.array([part for each in templates for part in (each.text, each.names)], pa.string()))
+    hashed = np.split(parts.hashes(), np.searchsorted(parts.owners, range(1, 2 * len(templates))))
+    word_sets = [set(words.tolist()) for words in hashed[::2]]
+
+    def demands(number: int) -> Iterator[tuple[frozenset[int], int]]:
+        template, own, (words, names) = templates[number], bigram_sets[number], hashed[2 * number : 2 * number + 2]
+        pairs = dict(zip((words[:-1] * STEP + words[1:]).tolist(), pairwise(words.tolist())))
+        for name in names.tolist():
+            yield frozenset(bigram for bigram, pair in pairs.items() if name in pair), 1
+        for other, their_bigrams, their_words in zip(templates, bigram_sets, word_sets):
+            if other.license_id != template.license_id and len(own & their_bigrams) >= _KINSHIP * len(own):
+                telling = frozenset(bigram for bigram, pair in pairs.items() if not their_words.issuperset(pair))
+                yield telling, math.ceil(len(telling) / 2)
+
+    return [Pattern(hashes, counts, list(set(demands(number)))) for number, (hashes, counts) in enumerate(counted)]
+
+
+def _size_bounds(pattern: Pattern, threshold: float) -> tuple[int, int]:
+    """The fewest bigrams that a matching passage shares, and the most that it has."""
+    size = int(pattern.counts.sum())
+    return math.ceil(size * threshold / (2 - threshold) - 1e-9), math.floor(size * (2 - threshold) / threshold + 1e-9)
+
+
 def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
     return (scramble(hashes) >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 
 
 def _passages(
-    bigrams: Bigrams, hits: np.ndarray, template: int, hashes: np.ndarray, counts: np.ndarray, threshold: float
+    bigrams: Bigrams, hits: np.ndarray, template: int, pattern: Pattern, threshold: float
 ) -> Iterator[Passage]:
     """The best passage from each start that the size bounds allow. A best passage begins and ends on a hit."""
-    size = int(counts.sum())
-    threshold = threshold if size >= _VERBATIM_BELOW else 1.0
-    fewest = math.ceil(size * threshold / (2 - threshold) - 1e-9)
-    longest = math.floor(size * (2 - threshold) / threshold + 1e-9)
+    hashes, counts, demands = pattern
+    size, (fewest, longest) = int(counts.sum()), _size_bounds(pattern, threshold)
     if not 0 < fewest <= len(hits):
         return
     starts = np.flatnonzero(hits[fewest - 1 :] - hits[: len(hits) - fewest + 1] < longest)
@@ -133,7 +202,10 @@ def _passages(
     for first, limit in zip(starts, np.searchsorted(hits, np.minimum(hits[starts] + longest, text_ends))):
         shared, lengths = np.cumsum(used_up_from[first:limit] < first), hits[first:limit] - hits[first] + 1
         dice = 2 * shared / (lengths + size)
-        if dice[best := dice.argmax()] >= threshold:
+        if dice[best := dice.argmax()] < threshold:
+            continue
+        held = set(bigrams.hashes[hits[first : first + best + 1]].tolist())
+        if all(len(held & telling) >= needed for telling, needed in demands):
             evidence = 3 * shared[best] - lengths[best] - size
             yield Passage(evidence, dice[best], template, hits[first], hits[first] + lengths[best])
 
@@ -145,3 +217,16 @@ def _without_overlaps(passages: list[Passage], bigram_count: int) -> list[Passag
             taken[passage.start : passage.stop] = True
             kept.append(passage)
     return sorted(kept, key=lambda each: each.start)
+
+
+def _standing(matches: list[Match]) -> list[Match]:
+    """A text's matches without those that another one explains."""
+    families = {found[1] for match in matches if (found := re.match(r"(.*?)-[1-9]", match.license_id))}
+    grants = [match for match in matches if match.category != RESERVED]
+    edges = [edge for grant in grants for edge in (grant.word, grant.word + grant.words - 1)]
+
+    def is_copyright_line(match: Match) -> bool:
+        near = bisect(edges, match.word + _COPYRIGHT_LINE_WORDS) - bisect(edges, match.word - _COPYRIGHT_LINE_WORDS)
+        return match.category == RESERVED and near > 0
+
+    return [match for match in matches if match.license_id not in families and not is_copyright_line(match)]

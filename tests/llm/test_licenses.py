@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise, product
 
 import pytest
 
@@ -61,3 +62,86 @@ def test_odd_rows(spark):
     expected = [(1, None), (2, None), (3, 300_000), (4, 0), (4, 0), (None, 0), (5, None), (6, None)]
     assert Counter(found.collect()) == Counter(expected)
     assert scanned(spark, []) == []
+
+
+# Notices as projects word them, with made-up holders. None is one of the templates.
+BSD = """/* Copyright (c) 1998, 2011 The Regents of Quarzfeld University.
+ * All rights reserved.
+ * Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+ * following conditions are met:
+ *   * Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+ *     disclaimer.
+ *   * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+ *     following disclaimer in the documentation and/or other materials provided with the distribution.{}
+ * THIS SOFTWARE IS PROVIDED BY THE REGENTS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED. */"""
+NO_ENDORSEMENT = """
+ *   * Neither the name of the University nor the names of its contributors may be used to endorse or promote products
+ *     derived from this software without specific prior written permission."""
+GNU = """# Frobnicate is free software; you can redistribute it and/or modify it under the terms of the GNU {0} as
+# published by the Free Software Foundation; either version {1}, or (at your option) any later version.
+# See the GNU {0} for more details."""
+NOTICES = {
+    BSD.format(NO_ENDORSEMENT): ["BSD-3-Clause"],
+    BSD.format(""): ["BSD-2-Clause"],
+    GNU.format("General Public License", "2"): ["GPL-2.0"],
+    GNU.format("Lesser General Public License", "2.1 of the License"): ["LGPL-2.1"],
+    GNU.format("Affero General Public Licence", "3"): ["AGPL-3.0"],
+    "Licensed under the Eclipse Public License, Version 2.0": ["EPL-2.0"],
+    "the Mozilla Public License Version 1.1": ["MPL-1.1"],
+    "the GNU Library General Public License, version 2": ["LGPL-2.0"],
+    "the Lesser General Public License v3": ["LGPL-3.0"],
+    "// SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0"],
+    "// SPDX-License-Identifier: (MIT OR LGPL-2.1-or-later)": ["MIT", "LGPL-2.1"],
+    "GNU General Public License v3.0": ["GPL-3.0"],
+    "Released under the GPLv2.": ["GPL-2.0"],
+    "CC BY-NC 2.0": ["CC-BY-NC-2.0"],
+    "a Creative Commons Attribution-Non-Commercial-NoDerivs 3.0 Unported License": ["CC-BY-NC-ND-3.0"],
+    "Copyright Frob Inc. All rights reserved. Licensed under the MIT license.": ["MIT"],
+    f"MIT License {prose(1)} All rights reserved.": ["MIT", "All-Rights-Reserved"],
+    "the GNU General Public License, version 9": ["GPL"],
+    "the Frobnicate Public License, Version 2.0": [],
+    "the Frobnicate Software License 1.0": [],
+    "SPDX-License-Identifier: Frob-2.0": [],
+    "An Apache 2.0 server of the Apache Software Foundation is open to the general public.": [],
+}
+
+
+def test_notices_in_their_own_words(spark):
+    found = [[match.license_id for match in row.matches] for row in scanned(spark, list(NOTICES))]
+    assert dict(zip(NOTICES, found)) == NOTICES
+
+
+def test_the_threshold_holds_for_short_templates_too(spark):
+    found = [scanned(spark, ["All rights are reserved"], threshold=each)[0].dice for each in (0.8, 0.6)]
+    assert found == [None, pytest.approx(2 / 3)]
+
+
+def plain_matches(text: str, templates: list[Template], threshold: float) -> list[tuple]:
+    """Try every template on every window, and let the best evidence take each stretch."""
+    found, bags = list(pairwise(text.split())), [Counter(pairwise(template.text.split())) for template in templates]
+    passages = []
+    for (number, (template, bag)), start in product(enumerate(zip(templates, bags)), range(len(found))):
+        windows = [Counter(found[start:stop]) for stop in range(start + 1, len(found) + 1)]
+        window = max(windows, key=lambda each: 2 * (each & bag).total() / (each.total() + bag.total()))
+        shared, sizes = window & bag, window.total() + bag.total()
+        kin = [other for other, theirs in zip(templates, bags) if 3 * len(bag.keys() & theirs) >= len(bag)]
+        apart = [{bigram for bigram in bag if set(bigram) - set(other.text.split())} for other in kin]
+        is_named = set(template.names.split()) <= {word for bigram in shared for word in bigram}
+        is_told = is_named and all(2 * len(each & shared.keys()) >= len(each) for each in apart)
+        if found[start] in bag and is_told and 2 * shared.total() / sizes >= threshold:
+            passages.append((sizes - 3 * shared.total(), -2 * shared.total() / sizes, number, start, window.total()))
+    kept = []
+    for _, dice, number, start, length in sorted(passages):
+        if all(start + length <= word or word + words - 1 <= start for _, _, _, word, words in kept):
+            kept.append((*templates[number][:2], -dice, start, length + 1))
+    return sorted(kept, key=lambda match: match[3])
+
+
+def test_the_choice_between_relatives_equals_a_search_of_every_window(spark):
+    wordings = {"one": ("a b c d a b", "d"), "two": ("a b c c a b", ""), "six": ("b c d a", "a"), "ten": ("d d b", "")}
+    templates, draw = [Template(name, "custom", *wording) for name, wording in wordings.items()], random.Random(1)
+    parts = ["a b", "c", "d a", "b c", "d", "a"]
+    texts = [" ".join(draw.choices(parts, k=draw.randint(1, 20))) for _ in range(300)]
+    expected = [plain_matches(text, templates, 0.7) for text in texts]
+    assert {match[0] for matches in expected for match in matches} == set(wordings)
+    assert [row.matches for row in scanned(spark, texts, templates=templates, threshold=0.7)] == expected
