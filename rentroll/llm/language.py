@@ -1,8 +1,9 @@
 """Language identification by compression: a text is in the language whose sample helps most to compress it."""
 
+import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,12 +14,18 @@ from pyspark.sql import functions as F
 from rentroll.llm.documents import boxed, unboxed
 from rentroll.llm.settings import prepare_session
 from rentroll.llm.words import slices
+from rentroll.operators.combine import broadcast_if_small
+from rentroll.operators.running import with_running_sums
 from rentroll.sources.scratch import materialize
 
 UNDETERMINED = "und"
 # A long text would soon be its own best dictionary, so all of it is compressed in frames of this size.
 _FRAME_BYTES = 2048
-_EXCERPT_CHARS = 512
+# A word; in scripts that are written without spaces, two characters.
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
+_ENTRY = rf"[{_UNSPACED}]{{1,2}}|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]{{1,32}}"
+_PROFILE_WORDS = 256
+_SAME_LANGUAGE_COSINE = 0.8
 _ASCII_NON_LETTERS = re.sub(rb"[A-Za-z]", b"", bytes(range(128)))
 _TO_SPACES = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
 _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
@@ -26,45 +33,52 @@ _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rej
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A raw-content Zstandard dictionary per language."""
+    """A raw-content Zstandard dictionary per language, and for each the labels that name the same language."""
 
     dictionaries: dict[str, bytes]
+    aliases: dict[str, list[str]] = field(default_factory=dict)
 
 
 def fit_language_model(
-    labelled: DataFrame, texts_per_language: int = 512, dictionary_bytes: int = 1 << 17, max_languages: int = 500
+    labelled: DataFrame, texts_per_language: int = 512, dictionary_bytes: int = 1 << 17, model_bytes: int = 1 << 26
 ) -> LanguageModel:
-    """Fill each `lang`'s dictionary with excerpts from at most `texts_per_language` of its distinct texts.
+    """Fill each `lang`'s dictionary with the words that most of its sampled texts use, anywhere in their length.
 
-    The sample is picked by the texts' hashes, so ids, row order and copies do not affect it. Rows without
-    a language or without a letter teach nothing. More than `max_languages` languages raise a ValueError.
+    The sample is at most `texts_per_language` distinct texts, picked by their hashes, so ids, row order and
+    copies do not affect it. Rows without a language or without a letter teach nothing. All dictionaries get
+    the same room, which is less than `dictionary_bytes` only if together they would exceed `model_bytes`.
+    Labels whose commonest words agree, such as `en` and `en-US`, become aliases of one another.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64("text") / 2.0**64 + 0.5
     usable = usable.select(F.col("lang").cast("string"), draw.alias("draw"), "text")
     languages = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
-    if languages.count() > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
+    room = min(dictionary_bytes, model_bytes // max(languages.count(), 1))
 
     # Only the lowest draws can be chosen, so a language sends about twice its sample to be ranked.
     is_low = F.col("draw") * F.col("texts") <= 2 * texts_per_language + 32
-    contenders = usable.join(F.broadcast(languages), "lang").where(is_low)
-    # The middle of a text is the least likely part to be a header or a footer.
-    middle = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARS) / 2).cast("int"))
-    excerpts = contenders.select("lang", "draw", F.substring("text", middle, F.lit(_EXCERPT_CHARS)).alias("text"))
-    ranked = excerpts.distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    table = ranked.where(F.col("place") <= texts_per_language).toArrow().sort_by("draw")
-    contents: dict[str, list[bytes]] = {}
-    for language, excerpt in zip(table["lang"].to_pylist(), _normalized(table["text"].combine_chunks())):
-        contents.setdefault(language, []).append(excerpt)
-    return LanguageModel({language: b" ".join(parts)[:dictionary_bytes] for language, parts in contents.items()})
+    contenders = usable.join(broadcast_if_small(languages), "lang").where(is_low).distinct()
+    ranked = contenders.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    entries = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_ENTRY), 0))
+    words = ranked.where(F.col("place") <= texts_per_language).select("lang", F.explode(entries).alias("word"))
+    counted = materialize(words.groupBy("lang", "word").count()).withColumns(
+        {"rarity": -F.col("count"), "lot": F.xxhash64("word"), "bytes": F.octet_length("word") + 1}
+    )
+    chosen = with_running_sums(counted, ["lang"], ["rarity", "lot"], filled="bytes").where(F.col("filled") <= room)
+
+    counts: dict[str, dict[str, int]] = {}
+    table = chosen.select("lang", "word", "count", "filled").toArrow().sort_by("filled")
+    for language, word, count, _ in zip(*table.to_pydict().values()):
+        counts.setdefault(language, {})[word] = count
+    # The end of a dictionary is the cheapest part to point at, so the commonest words go there.
+    return LanguageModel({name: " ".join(reversed(own)).encode() for name, own in counts.items()}, _aliases(counts))
 
 
 def language_of(text: Column, model: LanguageModel, min_margin: float = 0.02) -> Column:
     """A struct of `lang_pred`, `score` and `rejected` for each whole text.
 
-    The score, from 0 to 1, is the share of bytes that the best dictionary saves over the second best
-    (over no dictionary, if the model has one language). A text is rejected if that is below `min_margin`.
+    The score, from 0 to 1, is the share of bytes that the best dictionary saves over the best that is not
+    its alias, or over no dictionary if there is none. A text is rejected if that is below `min_margin`.
     Ties go to the language that sorts first. A null text or one without a letter is `und`, scores 0 and
     is rejected. A model without languages calls every text `und`, but has no grounds to reject any other.
     """
@@ -78,10 +92,10 @@ def language_of(text: Column, model: LanguageModel, min_margin: float = 0.02) ->
             if not letters or not compressors:
                 return UNDETERMINED, 0.0, not letters
             frames = [letters[start : start + _FRAME_BYTES] for start in range(0, len(letters), _FRAME_BYTES)]
-            sizes = sorted((_size(frames, compressor), language) for language, compressor in compressors.items())
-            runner_up = sizes[1][0] if len(sizes) > 1 else _size(frames, unaided)
-            margin = max(0.0, 1 - sizes[0][0] / runner_up)
-            return sizes[0][1], margin, margin < min_margin
+            (smallest, best), *others = sorted((_size(frames, each), name) for name, each in compressors.items())
+            rivals = [size for size, name in others if name not in model.aliases.get(best, ())]
+            margin = max(0.0, 1 - smallest / (rivals[0] if rivals else _size(frames, unaided)))
+            return best, margin, margin < min_margin
 
         for texts in batches:
             verdicts = [verdict(letters) for part in slices(texts) for letters in _normalized(texts[part])]
@@ -91,7 +105,10 @@ def language_of(text: Column, model: LanguageModel, min_margin: float = 0.02) ->
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
-    """`doc_id` and the fields of `language_of`, for every row, repeated or without an id alike. Nothing is shuffled."""
+    """`doc_id` and the fields of `language_of`, for every row, repeated or without an id alike.
+
+    Nothing is shuffled. Other columns are ignored, and an empty table gives an empty result.
+    """
     prepare_session(documents.sparkSession)
     verdict = language_of(F.col("text"), model, min_margin)
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -105,6 +122,20 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_margin: floa
     return unboxed(judged.where("NOT verdict.rejected"), lang=F.coalesce("document.lang", "verdict.lang_pred"))
 
 
+def _aliases(counts: dict[str, dict[str, int]]) -> dict[str, list[str]]:
+    """From each label's word counts, commonest first: the labels whose counts point nearly the same way."""
+    commonest = {language: set(list(own)[:_PROFILE_WORDS]) for language, own in counts.items()}
+
+    def cosine(one: str, other: str) -> float:
+        pairs = [(counts[one].get(word, 0), counts[other].get(word, 0)) for word in commonest[one] | commonest[other]]
+        return sum(first * second for first, second in pairs) / math.prod(math.hypot(*side) for side in zip(*pairs))
+
+    def are_alike(one: str, other: str) -> bool:
+        return one != other and bool(commonest[one] & commonest[other]) and cosine(one, other) >= _SAME_LANGUAGE_COSINE
+
+    return {language: sorted(other for other in counts if are_alike(language, other)) for language in counts}
+
+
 def _normalized(texts: pa.Array) -> list[bytes]:
     """Lowercase UTF-8 with single spaces for ASCII digits and punctuation; empty if the text has no letter."""
     lettered = pc.if_else(pc.match_substring_regex(texts, r"\pL"), pc.utf8_lower(texts), "").fill_null("")
