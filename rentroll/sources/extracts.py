@@ -42,13 +42,14 @@ def read_as_delivered(spark: SparkSession, folder: str, source: str) -> DataFram
     return delivered
 
 
-def stream_extract(spark: SparkSession, folder: str, source: str, max_batch_bytes: int) -> DataFrame:
+def stream_extract(spark: SparkSession, folder: str, source: str, max_batch_bytes: int | None) -> DataFrame:
     """Read the files of an extract as they arrive. A batch holds at least one whole file."""
     if not files.find(spark, folder, f"{source}.parquet"):
         raise FileNotFoundError(f"{folder} has no extract {source}; an empty folder will do until files arrive")
     # The braces make the path a pattern; without one, a file stream accepts only a folder.
     pattern = f"{folder}/{{{source}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[source]).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    limit = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.schema(SCHEMAS[source]).options(**limit).parquet(pattern)
 
 
 def conform(delivered: DataFrame, source: str) -> DataFrame:

@@ -26,6 +26,20 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder ahead of time, provided that `make_temporary_folder` made it in this application."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its name, which must be free."""
+    (file_system, location), (_, new_location) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise FileExistsError(new_path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that must not exist yet. It appears whole or not at all."""
     file_system, location = _resolve(spark, path)

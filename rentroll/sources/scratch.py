@@ -3,26 +3,44 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.sources import files
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
     folder = f"{_shared_root(spark)}/rentroll-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, folder)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and return the written copy.
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that this thread makes in the block when it ends. Nothing may read them after it."""
+    token = _made_in_block.set(folders := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            files.remove_temporary_folder(spark, folder)
+
+
+def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a table once and return the written copy, in its own session or the `reader`.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also lets each later reader
     prune columns, push filters down and plan its joins from the true size.
     """
-    spark = table.sparkSession
+    spark = reader or table.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
@@ -32,7 +50,8 @@ def checkpoint(table: DataFrame) -> DataFrame:
     """A reliable checkpoint, for a table whose partitions and row order must stay exactly as they are."""
     context = table.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(table.sparkSession))
+        # In a context of its own, since this folder must outlast any block of temporary scratch.
+        context.setCheckpointDir(Context().run(scratch_folder, table.sparkSession))
     return table.checkpoint()
 
 

@@ -16,11 +16,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentroll.session import run_concurrently
 from rentroll.sources import files
 
 FOLD_WRITES = 16
+_REMEMBERED_BATCHES = 64
 
 
 class TableNotFoundError(LookupError):
@@ -28,12 +30,14 @@ class TableNotFoundError(LookupError):
 
 
 class Manifest(NamedTuple):
-    """A table's contents: its folders with the number of writes in each, its key if any, and its batches."""
+    """A table's contents: its folders with the number of writes in each, its key if any, and its last batches."""
 
     folders: dict[str, int]
     keys: Sequence[str] = ()
     batches: Sequence[str] = ()
     by_date: bool = False
+    columns: str = ""
+    period: str = ""
 
 
 class VersionedFolder:
@@ -60,7 +64,7 @@ class VersionedFolder:
         return bool(self.manifest().folders)
 
     def batches(self) -> list[str]:
-        """The names of the batches that the contents include, oldest first."""
+        """The names of the last batches that the contents include, oldest first."""
         return list(self.manifest().batches)
 
     def manifest(self) -> Manifest:
@@ -126,9 +130,9 @@ class Table(VersionedFolder):
         """The current rows. Of several writes of a key or a date, the newest wins."""
         return self._rows(self.manifest())
 
-    def draft(self, rows: DataFrame, batch: str = "") -> Draft:
-        """Write rows that are to be the table's only contents."""
-        return self._write(rows, Manifest({}), batch)
+    def draft(self, rows: DataFrame, batch: str = "", period: str = "") -> Draft:
+        """Write rows that are to be the table's only contents, in a folder per value of the column `period` if any."""
+        return self._write(rows, Manifest({}, period=period), batch)
 
     def draft_addition(
         self, rows: DataFrame, batch: str = "", keys: Sequence[str] = (), fold: int = FOLD_WRITES
@@ -151,7 +155,7 @@ class Table(VersionedFolder):
         return self.draft(rows, batch).publish()
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add the rows. A named batch is added once, however often it is offered."""
+        """Add the rows. A named batch is added once, however often it is offered in a row."""
         self.upsert(rows, (), batch)
 
     def upsert(self, changed_rows: DataFrame, keys: Sequence[str], batch: str = "", fold: int = FOLD_WRITES) -> None:
@@ -171,16 +175,21 @@ class Table(VersionedFolder):
 
     def _write(self, rows: DataFrame, beside: Manifest, batch: str = "", writes: int = 1) -> Draft:
         folder = self.next_folder()
-        rows.write.parquet(folder)
-        batches = [*beside.batches, batch] if batch else beside.batches
-        manifest = beside._replace(folders={**beside.folders, _name(folder): writes}, batches=batches)
-        return Draft(self, folder, manifest, self.spark.read.schema(rows.schema).parquet(folder))
+        self._store(rows, folder, beside)
+        batches = [*beside.batches, batch][-_REMEMBERED_BATCHES:] if batch else beside.batches
+        alone = beside._replace(folders={_name(folder): writes}, batches=batches, columns=rows.schema.json())
+        return Draft(self, folder, alone._replace(folders=beside.folders | alone.folders), self._rows(alone))
+
+    def _store(self, rows: DataFrame, folder: str, manifest: Manifest) -> None:
+        period = manifest.period
+        (rows.hint("rebalance", period).write.partitionBy(period) if period else rows.write).parquet(folder)
 
     def _rows(self, manifest: Manifest) -> DataFrame:
         folders, read = self._paths(manifest), self.spark.read.parquet
         if manifest.by_date:
             return read(*(f"{folder}/{partition}" for partition, folder in self._newest_by_date(folders).items()))
-        rows = read(*folders)
+        columns = StructType.fromJson(json.loads(manifest.columns))
+        rows = self.spark.read.schema(columns).parquet(*folders).select(columns.names)
         if not manifest.keys or len(folders) == 1:
             return rows
         version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+$", 1).cast("int")

@@ -14,9 +14,10 @@ from rentroll import Portfolio, Warehouse
 from rentroll.operators.combine import literal_table
 from rentroll.plans.loading import load_sources, raw_layer_load
 from rentroll.sources import files
+from rentroll.sources.buckets import BucketedTable
 from rentroll.sources.extracts import MissingColumnsError, conform, read_extract
 from rentroll.sources.schemas import SOURCES
-from rentroll.sources.scratch import scratch_folder
+from rentroll.sources.scratch import materialize, scratch_folder, temporary_scratch
 from rentroll.sources.tables import TableNotFoundError, release
 from tests.comparison import by_key, rows_of, run_sql
 from tests.extracts import REGISTERS, arrow_table, deliver, write_extracts
@@ -151,3 +152,21 @@ def test_an_unfit_value_stops_the_load_and_changes_nothing(spark, messy_dir, war
     with pytest.raises(Exception, match=f"rental_units.{column} does not fit"):
         load_sources({"rental_units": units}, warehouse)
     assert warehouse.published() == [("core", "unit_dim")]
+
+
+def test_bucketed_rows_are_found_across_folds_and_bucket_counts(spark, tmp_path, settings):
+    table = BucketedTable(Warehouse(spark, str(tmp_path / "it's here")).table("layer", "lookup"), "id")
+    for number, buckets in enumerate([2, 5, 3]):
+        settings({"spark.sql.shuffle.partitions": str(buckets)})
+        table.draft_addition(spark.range(10 * number, 10 * number + 10), fold=2).publish()
+    keys = spark.createDataFrame([(3,), (3,), (17,), (29,), (99,), (None,)], "wanted long")
+    assert rows_of(table.rows_with(keys)) == [(3,), (17,), (29,)]
+    assert table.read().count() == 30 and not spark.catalog.listTables(pattern="rentroll_*")
+
+
+def test_only_the_scratch_of_a_block_is_freed_with_it(spark, tmp_path):
+    before = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        inside = scratch_folder(spark)
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert before.count() == 3 and tmp_path.exists() and not files.find(spark, *inside.rsplit("/", 1))
