@@ -1,24 +1,24 @@
 """Keeping the collections mart current by merging loads, without rebuilding it."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from typing import NamedTuple
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.cleaning.facts import CHARGE_MATCH, charge_facts
+from rentroll.cleaning.facts import charge_facts
 from rentroll.cleaning.staging import normalize
 from rentroll.cleaning.validation import valid_rows
 from rentroll.clock import DEFAULT_AS_OF, Clock, add_months
 from rentroll.finance.statements import PROPERTY_MONTH, billed_amounts, collection_totals
-from rentroll.functions.dates import moment
 from rentroll.operators.combine import rows_with_keys, stack
+from rentroll.plans.deliveries import Deliveries, Load, Portions
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
-from rentroll.sources.scratch import materialize
+from rentroll.sources.buckets import BucketedTable
+from rentroll.sources.schemas import id_column
+from rentroll.sources.scratch import materialize, temporary_scratch
 from rentroll.sources.tables import Draft, Table, release
 from rentroll.sources.warehouse import Warehouse
 
@@ -26,8 +26,10 @@ log = logging.getLogger(__name__)
 
 _LAYER = "incremental"
 _LOADED_SOURCES = ("charges", "payments", "payment_allocations")
-_ALLOCATION = ["payment_id", "charge_id", "allocated_amount"]
-_BILLED = [*CHARGE_MATCH, "performance_month", "charge_count", "charges_net_of_credits", "approved_credit_amount"]
+_CHARGE, _PAYMENT, _ALLOCATION = _LOADED_SOURCES
+_RECORD = ["key", "property_id", "tenant_id", "performance_month"]
+_BILLED = ["charge_count", "charges_net_of_credits", "approved_credit_amount"]
+_CASH = ["payment", "charge", "allocated_amount"]
 _MEASURES = (
     "charge_count",
     "allocation_count",
@@ -38,52 +40,14 @@ _MEASURES = (
 )
 
 
-@dataclass(order=True)
-class Load:
-    """The source rows that were loaded from one time until before another. A date stands for its start."""
-
-    start: date | datetime = datetime.min
-    end: date | datetime = datetime.max
-
-    def __post_init__(self):
-        self.start, self.end = (datetime.fromisoformat(bound.isoformat()) for bound in (self.start, self.end))
-
-    def covers(self) -> Column:
-        return (F.col("source_loaded_at") >= moment(self.start)) & (F.col("source_loaded_at") < moment(self.end))
-
-    def outside(self, others: Sequence["Load"]) -> Iterator["Load"]:
-        """The stretches of this load that none of the others covers."""
-        start = self.start
-        for other in [*sorted(others), Load(self.end, self.end)]:
-            if start < min(other.start, self.end):
-                yield Load(start, min(other.start, self.end))
-            start = max(start, other.end)
-
-
-class Merged(NamedTuple):
-    """The record of a merged load, which is kept as the name of the mart's batch."""
-
-    load: Load
-    row_count: int
-    as_of: date
-
-    @property
-    def name(self) -> str:
-        return f"{self.load.start}/{self.load.end}/{self.row_count}/{self.as_of}"
-
-    @classmethod
-    def from_name(cls, name: str) -> "Merged":
-        start, end, row_count, as_of = name.split("/")
-        return cls(Load(*map(datetime.fromisoformat, (start, end))), int(row_count), date.fromisoformat(as_of))
-
-
 class IncrementalCollections:
     """The collections mart, and what it must remember between loads, over the files delivered by now.
 
-    Loads only add rows and every measure is a sum, so a load is merged by adding its own amounts to
-    the months that it touches. Earlier charges and payments are kept as narrow lookups, and an
-    allocation waits until both of its own have arrived. All that a load changes is one release, so a
-    merge that is stopped has changed nothing.
+    Loads only add rows and every measure is a sum, so a load is merged by adding its own amounts to the
+    months that it touches. A ledger says which files it need not read again, and a record of each merged
+    row keeps one that is delivered again from counting twice. An allocation waits for its payment and then
+    for its charge. Records and waiting rows lie in buckets, so a load shuffles none but those of its own keys.
+    All that a load changes is one release, so a merge that is stopped has changed nothing.
     """
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
@@ -91,90 +55,101 @@ class IncrementalCollections:
         self._as_of = portfolio.clock.as_of
         self.mart = warehouse.table(_LAYER, "collections")
         self.first_publication = warehouse.table(_LAYER, "collections_at_first")
-        self._charges = warehouse.table(_LAYER, "merged_charges")
-        self._payments = warehouse.table(_LAYER, "merged_payments")
-        self._waiting = warehouse.table(_LAYER, "unmerged_allocations")
-        self._delivered = {source: portfolio.raw(source) for source in _LOADED_SOURCES}
-        self._load_times = stack(rows.select("source_loaded_at") for rows in self._delivered.values())
+        self._records = BucketedTable(warehouse.table(_LAYER, "merged_records"), "key")
+        self._waiting = BucketedTable(warehouse.table(_LAYER, "unmerged_allocations"), "key")
+        sources = {source: portfolio.raw(source) for source in _LOADED_SOURCES}
+        self._deliveries = Deliveries(sources, warehouse.table(_LAYER, "merged_files"))
 
     def applied_loads(self) -> list[Load]:
-        """The loads that the mart includes, in the order in which they were merged."""
-        return [Merged.from_name(name).load for name in self.mart.batches()]
+        """The loads that the mart includes, earliest first."""
+        ledger = self._deliveries.ledger
+        bounds = ledger.read().select("start", "end").distinct().collect() if ledger.exists() else []
+        return sorted(Load(*each) for each in bounds)
 
     def merge(self, load: Load) -> None:
-        """Upsert the property months that are affected by the part of a load which is not merged yet.
-
-        A load is recorded only as far as its newest row, so what arrives for it later is merged next time.
-        """
-        for part in load.outside(self.applied_loads()):
-            found = self._load_times.where(part.covers()).agg(F.count("*"), F.max("source_loaded_at"))
-            row_count, newest = found.first()
-            if row_count or not self.mart.exists():
-                end = newest + timedelta.resolution if row_count else part.start
-                self._apply(Load(part.start, end), row_count, afresh=not self.mart.exists())
+        """Upsert the property months that a load's unmerged rows affect, however late their files have come."""
+        portions = self._deliveries.pending(load)
+        if portions or not self.mart.exists():
+            self._apply(portions, afresh=not self.mart.exists())
 
-    def repair(self) -> None:
-        """Merge the applied loads afresh if one has gained rows since, or if they were merged for another as-of date.
+    def restate(self) -> None:
+        """Merge the applied loads afresh if they were merged for another as-of date.
 
-        Old extract files may be removed once they are merged. A repair then raises a ValueError, as it would lose them.
+        Old extract files may be removed once they are merged. This then raises a ValueError, as it would lose them.
         """
-        records = sorted(map(Merged.from_name, self.mart.batches()))
-        if not records:
+        ledger = self._deliveries.ledger
+        if not ledger.exists() or ledger.read().where(F.col("as_of") != self._as_of).isEmpty():
             return
-        counts = self._count_rows([record.load for record in records])
-        gains = [count - record.row_count for count, record in zip(counts, records, strict=True)]
-        if max(gains) <= 0 and records[0].as_of == self._as_of:
-            return
-        if min(gains) < 0:
+        delivered = stack(self.portfolio.raw(source).select(_key(source)) for source in _LOADED_SOURCES)
+        if not self._records.read().join(delivered, "key", "left_anti").isEmpty():
             raise ValueError(f"{self.mart.path} must be merged afresh, but rows that it includes are no longer there.")
-        log.warning("%s is merged afresh as of %s, with %d late rows.", self.mart.path, self._as_of, sum(gains))
-        span = Load(records[0].load.start, records[-1].load.end)
-        self._apply(span, *self._count_rows([span]), afresh=True)
-
-    def _count_rows(self, loads: Sequence[Load]) -> list[int]:
-        """The delivered rows in each of some ascending loads. Those of the n-th have passed 2n + 1 bounds."""
-        bounds = F.lit([str(bound) for load in loads for bound in (load.start, load.end)]).cast("array<timestamp_ntz>")
-        passed = F.size(F.filter(bounds, lambda bound: bound <= F.col("source_loaded_at")))
-        counts = dict(self._load_times.groupBy("source_loaded_at").count().groupBy(passed).sum("count").collect())
-        return [counts.get(2 * number + 1, 0) for number in range(len(loads))]
-
-    def _apply(self, load: Load, row_count: int, afresh: bool) -> None:
-        portfolio = self.portfolio
-
-        def arrived(source: str) -> DataFrame:
-            return valid_rows(normalize(self._delivered[source].where(load.covers()), source), source)
-
-        def add(table: Table, rows: DataFrame, batch: str = "", keys: Sequence[str] = ()) -> Draft:
-            return table.draft(rows, batch) if afresh else table.draft_addition(rows, batch, keys)
-
-        def with_earlier(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
-            return rows if afresh else stack([rows, rows_with_keys(table.read(), keys)])
-
-        leases = portfolio.lease_facts
-        leases = leases if afresh else rows_with_keys(leases, arrived("charges").select("lease_id"))
-        lookups = {
-            self._charges: billed_amounts(charge_facts(arrived("charges"), leases), portfolio.clock).select(_BILLED),
-            self._payments: arrived("payments").select("payment_id", "property_id", "tenant_id"),
-        }
-        charges, payments = run_concurrently(portfolio.spark, lambda table: add(table, lookups[table]), lookups)
-
-        cash = arrived("payment_allocations").where(F.col("allocation_date") <= self._as_of)
-        cash = (cash if afresh else stack([cash, self._waiting.read()])).select(_ALLOCATION)
-        payers = with_earlier(payments.rows, self._payments, cash.select("payment_id"))
-        billed = with_earlier(charges.rows, self._charges, cash.select("charge_id"))
-        due_months = billed.select(*CHARGE_MATCH, "performance_month")
-        tried = materialize(cash.join(payers, "payment_id", "left").join(due_months, CHARGE_MATCH, "left"))
-        collected = tried.where("performance_month IS NOT NULL").selectExpr(
+        log.warning("%s is merged afresh as of %s.", self.mart.path, self._as_of)
+        self._apply(dict.fromkeys(self._deliveries.files(), self.applied_loads()), afresh=True)
+
+    def _apply(self, portions: Portions, afresh: bool) -> None:
+        def add(table: Table) -> Draft:
+            keys = PROPERTY_MONTH if table is self.mart else ()
+            return table.draft(changes[table]) if afresh else table.draft_addition(changes[table], keys=keys)
+
+        with temporary_scratch(self.portfolio.spark):
+            arrived = materialize(self._arrived(portions, afresh))
+            changes = self._changes(arrived, afresh) if afresh or not arrived.isEmpty() else {}
+            changes[self._deliveries.ledger] = self._deliveries.entries(portions, self._as_of)
+            drafts = dict(zip(changes, run_concurrently(self.portfolio.spark, add, changes), strict=True))
+            first = [] if self.mart.exists() else [self.first_publication.draft(drafts[self.mart].rows)]
+            release([*drafts.values(), *first])
+        self._deliveries.note_merged(portions)
+
+    def _arrived(self, portions: Portions, afresh: bool) -> DataFrame:
+        """The charges, payments and allocations that count, in one table, each under its `key`."""
+        charges, payments, allocations = (
+            valid_rows(normalize(self._deliveries.rows(source, portions), source), source) for source in _LOADED_SOURCES
+        )
+        leases = self.portfolio.lease_facts
+        leases = leases if afresh else rows_with_keys(leases, charges.select("lease_id"))
+        billed = billed_amounts(charge_facts(charges, leases), self.portfolio.clock)
+        cash = allocations.where(F.col("allocation_date") <= self._as_of).dropna(subset=["payment_id", "charge_id"])
+        return stack(
+            [
+                billed.select(_key(_CHARGE), *_RECORD[1:], *_BILLED),
+                payments.select(_key(_PAYMENT), "property_id", "tenant_id"),
+                cash.select(_key(_ALLOCATION), _key(_PAYMENT), _key(_CHARGE), "allocated_amount").toDF("key", *_CASH),
+            ]
+        )
+
+    def _changes(self, arrived: DataFrame, afresh: bool) -> dict[Table, DataFrame]:
+        """The rows that each table gains. An allocation is tried when its `key` is new: its own, or what it awaits."""
+        new, cash = arrived, arrived.select("key", *_CASH).dropna()
+        records = arrived.where("payment IS NULL").select(_RECORD)
+        if not afresh:
+            cash = materialize(cash.unionByName(self._waiting.rows_with(records.select("key"))))
+            mentioned = arrived.select("key").union(cash.select(F.explode(F.array("payment", "charge"))))
+            earlier = materialize(self._records.rows_with(mentioned))
+            new, cash, records = (rows.join(earlier, "key", "left_anti") for rows in (new, cash, records))
+            records = records.unionByName(earlier)
+
+        is_charge = F.col("performance_month").isNotNull()
+        payments = records.where(~is_charge).selectExpr("key AS payment", "struct(property_id, tenant_id) AS payer")
+        charges = records.where(is_charge).withColumnRenamed("key", "charge")
+        tried = materialize(cash.drop("key").join(payments, "payment", "left").join(charges, "charge", "left"))
+        awaited = F.expr("CASE WHEN payer IS NULL THEN payment WHEN performance_month IS NULL THEN charge END")
+        collected = tried.where("payer.property_id = property_id AND payer.tenant_id = tenant_id").selectExpr(
             *PROPERTY_MONTH, "1 AS allocation_count", "allocated_amount AS allocated_payment_amount"
         )
+        amounts = stack([new.where("charge_count > 0").select(*PROPERTY_MONTH, *_BILLED), collected])
+        if not afresh:
+            amounts = materialize(collection_totals(amounts, self.portfolio.property_dim))
+            amounts = stack([amounts, rows_with_keys(self.mart.read(), amounts.select(PROPERTY_MONTH))])
+        return {
+            self.mart: collection_totals(amounts, self.portfolio.property_dim),
+            self._records: new.select(_RECORD),
+            self._waiting: tried.select(awaited.alias("key"), *_CASH).dropna(),
+        }
+
 
-        amounts = stack([charges.rows, collected])
-        amounts = with_earlier(amounts, self.mart, amounts.select(PROPERTY_MONTH))
-        totals = collection_totals(amounts, portfolio.property_dim)
-        mart = add(self.mart, totals, Merged(load, row_count, self._as_of).name, PROPERTY_MONTH)
-        waiting = self._waiting.draft(tried.where("performance_month IS NULL").select(_ALLOCATION))
-        first = [] if self.mart.exists() else [self.first_publication.draft(mart.rows)]
-        release([charges, payments, waiting, mart, *first])
+def _key(source: str) -> Column:
+    """A source's id column, marked so that the ids of the three sources cannot meet."""
+    return F.concat(F.lit(f"{_LOADED_SOURCES.index(source)}:"), id_column(source)).alias("key")
 
 
 def loads_around_close(clock: Clock) -> list[Load]:
@@ -193,7 +168,7 @@ def incremental_collections_merge(
     """Publish collections from a first load and merge the later ones; returns the mart and what they changed."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of)
     collections = IncrementalCollections(portfolio, Warehouse(spark, target_dir))
-    collections.repair()
+    collections.restate()
     for load in loads or loads_around_close(portfolio.clock):
         collections.merge(load)
     measures, at_first = F.struct(*_MEASURES), F.col("at_first")

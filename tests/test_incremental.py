@@ -4,18 +4,19 @@ import shutil
 from datetime import date
 from functools import partialmethod
 
+import pyarrow.parquet as pq
 import pytest
 
-from rentroll import Warehouse
+from rentroll import Portfolio, Warehouse
 from rentroll.finance.queries import monthly_collections
 from rentroll.plans import incremental
 from rentroll.plans.incremental import IncrementalCollections, Load, incremental_collections_merge, loads_around_close
 from rentroll.sources.tables import Table
 from tests.comparison import by_key, rows_of
-from tests.extracts import REGISTERS, deliver, rows, write_extracts
+from tests.extracts import REGISTERS, arrow_table, deliver, rows, write_extracts
 
 
-def test_only_affected_months_are_written_and_a_stopped_merge_resumes(spark, portfolio_of, tmp_path, monkeypatch):
+def test_only_affected_months_are_written_and_a_stopped_merge_resumes(spark, tmp_path, monkeypatch):
     extracts = REGISTERS | {
         "leases": [{"lease_id": "L1"}],
         "charges": rows(
@@ -30,7 +31,8 @@ def test_only_affected_months_are_written_and_a_stopped_merge_resumes(spark, por
             "payment_id charge_id source_loaded_at", ("Y1", "april", "2026-05-31"), ("Y1", "may", "2026-05-31")
         ),
     }
-    portfolio, warehouse = portfolio_of(**extracts), Warehouse(spark, str(tmp_path / "warehouse"))
+    source_dir = write_extracts(tmp_path / "extracts", **extracts)
+    portfolio, warehouse = Portfolio.from_folder(spark, source_dir), Warehouse(spark, str(tmp_path / "warehouse"))
     collections = IncrementalCollections(portfolio, warehouse)
     first, second, _ = loads_around_close(portfolio.clock)
     collections.merge(first)
@@ -45,14 +47,14 @@ def test_only_affected_months_are_written_and_a_stopped_merge_resumes(spark, por
     assert len(collections.applied_loads()) == 1
     assert {name: rows_of(warehouse.read(name)) for _, name in warehouse.published()} == before
 
-    merged = incremental_collections_merge(spark, write_extracts(tmp_path / "extracts", **extracts), warehouse.root)
+    merged = incremental_collections_merge(spark, source_dir, warehouse.root)
     assert by_key(merged, "performance_month", "allocated_payment_amount", "merge_action") == {
         "2026-03-01": (0, "unchanged"),
         "2026-04-01": (1000, "updated"),
         "2026-05-01": (1000, "inserted"),
     }
-    assert [str(load.end.date()) for load in collections.applied_loads()] == ["2026-05-31", "2026-06-01", "2026-07-01"]
-    collections.merge(Load(date(2026, 3, 15), date(2026, 6, 16)))
+    assert collections.applied_loads() == loads_around_close(portfolio.clock)
+    IncrementalCollections(portfolio, warehouse).merge(Load(date(2026, 3, 15), date(2026, 6, 16)))
     assert [spark.read.parquet(folder).count() for folder in collections.mart.live_folders()] == [2, 1, 1]
 
 
@@ -62,7 +64,6 @@ def test_every_later_delivery_is_merged_despite_compaction_and_retention(spark,
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     # The second delivery falls into a load that was merged in part, and the last is stamped like an earlier one.
     for number, loaded_at in enumerate(["2026-06-10", "2026-06-20", "2026-07-05", "2026-07-20", "2026-07-05"]):
-        assert "afresh" not in caplog.text
         row = {"charge_id": f"C{number}", "payment_id": f"Y{number}", "source_loaded_at": loaded_at}
         deliver(source_dir, "charges", [row])
         deliver(source_dir, "payments", [row])
@@ -73,6 +74,28 @@ def test_every_later_delivery_is_merged_despite_compaction_and_retention(spark,
         for layer, name in warehouse.published():
             for folder in warehouse.table(layer, name).obsolete_folders():
                 shutil.rmtree(folder)
+    assert "afresh" not in caplog.text
+
+
+def test_late_replaced_and_repeated_files_count_once_and_change_only_their_months(spark, tmp_path):
+    def charge(name: str, due: str = "2026-06-01") -> dict:
+        return {"charge_id": name, "due_date": due, "source_loaded_at": "2026-06-10"}
+
+    source_dir = write_extracts(tmp_path / "in", **REGISTERS, leases=[{"lease_id": "L1"}], charges=[charge("A")])
+    warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "in" / "charges.parquet"
+
+    def counts() -> dict:
+        merged = incremental_collections_merge(spark, source_dir, warehouse.root, loads=[Load()])
+        return {month.month: count for month, count in rows_of(merged, "performance_month", "charge_count")}
+
+    deliver(source_dir, "charges", [charge("B")])
+    assert counts() == {6: 2}
+    deliver(source_dir, "charges", [charge("C", "2026-05-01")])
+    (folder / "part-0.parquet").unlink()
+    assert counts() == {5: 1, 6: 2}
+    assert spark.read.parquet(warehouse.table("incremental", "collections").live_folders()[-1]).count() == 1
+    pq.write_table(arrow_table("charges", [charge(name) for name in "ABD"]), folder / "part-1.parquet")
+    assert counts() == {5: 1, 6: 3}
 
 
 def test_another_as_of_date_merges_afresh_but_removed_files_never_shrink_the_mart(spark, tmp_path):
