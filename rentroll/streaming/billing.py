@@ -1,7 +1,7 @@
 """Taking in charges, payments and allocations as they arrive.
 
-What these jobs must remember is the tables that they write, so they keep no other state. Each batch
-is joined to its own keys' rows in those tables as an ordinary job, in which Spark can split a hot lease or payment.
+Each batch is joined to the earlier rows of its own keys as an ordinary job, in which Spark can split a hot
+lease or payment.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from rentroll.cleaning.facts import LEASE_MATCH, net_charge_amount, without_copies
 from rentroll.cleaning.validation import broken_rule
+from rentroll.functions.dates import moment
 from rentroll.operators.combine import rows_with_keys, stack
 from rentroll.sources.scratch import materialize
-from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob
+from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob, remembered
 
 _PAYMENT = ["payment_id", "property_id", "tenant_id", "payment_date"]
 _ALLOCATION = ["payment_allocation_id", "payment_id", "charge_id", "allocated_amount", "allocation_date"]
+_LOADED = "source_loaded_at"
 
 
 def stream_charge_intake(
@@ -46,28 +48,29 @@ def stream_charge_intake(
 def stream_payment_matching(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Match allocations to their payments, whichever arrives first; returns them all, matched or still waiting."""
+    """Match allocations to their payments, whichever arrives first; returns them all, matched or still waiting.
+
+    Spark's state store holds each payment, and when an allocation first named it. Allocations that come
+    early are put aside, and a payment that arrives looks among those from that time on.
+    """
     job = StreamJob("payment_matching", spark, source_dir, target_dir, max_batch_bytes)
-    payments = job.table("received_payments")
-    matched, waiting = job.table("matched_allocations"), job.table("waiting_allocations")
+    matched, early = job.table("matched_allocations"), job.table("early_allocations")
 
-    def match(arrivals: DataFrame, batch: str) -> None:
-        # The waiting list is written last: until then, a repeated batch starts from the same list.
-        if batch in waiting.batches():
-            return
-        arrivals = materialize(arrivals)
-        payments.append(arrivals.where("payment_allocation_id IS NULL").select(_PAYMENT), batch)
-        candidates = arrivals.where("payment_allocation_id IS NOT NULL").select(_ALLOCATION)
-        if waiting.exists():
-            candidates = candidates.unionByName(waiting.read())
-        named = rows_with_keys(payments.read(), candidates.select("payment_id"))
-        tried = materialize(candidates.join(named, "payment_id", "left"))
+    def match(batch: str, new_allocations: DataFrame, new_payments: DataFrame, named: DataFrame) -> None:
+        candidates = new_allocations.withColumn("has_waited", F.lit(False))
+        if early.exists() and (since := named.join(new_payments, "payment_id").agg(F.min(_LOADED)).first()[0]):
+            woken = early.read().where(F.col(_LOADED) >= moment(since)).join(new_payments, "payment_id")
+            candidates = candidates.unionByName(woken.withColumn("has_waited", F.lit(True)))
+        tried = materialize(candidates.join(named.select(_PAYMENT), "payment_id", "left"))
         matched.append(tried.where("payment_date IS NOT NULL"), batch)
-        waiting.replace(tried.where("payment_date IS NULL").select(_ALLOCATION), batch)
+        early.append(tried.where("payment_date IS NULL").select(new_allocations.columns), batch)
 
-    streams = [job.valid("payments").select(_PAYMENT), job.valid("payment_allocations").select(_ALLOCATION)]
-    job.run(stack(streams), match)
-    return stack([matched.read(), waiting.read()]).select(
+    payments = job.valid("payments").select(_PAYMENT)
+    allocations = job.valid("payment_allocations").select(*_ALLOCATION, _LOADED)
+    named = remembered("payment_id", payments, allocations.select("payment_id", _LOADED))
+    job.run_together(dict(new_allocations=allocations, new_payments=payments.select("payment_id"), named=named), match)
+    waiting = early.read().join(matched.read().where("has_waited"), "payment_allocation_id", "left_anti")
+    return stack([matched.read(), waiting]).select(
         "payment_allocation_id",
         "payment_id",
         "charge_id",

@@ -1,16 +1,21 @@
 """What the streaming jobs have in common: a source, a durable checkpoint and a sink."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentroll.cleaning.staging import normalize
 from rentroll.cleaning.validation import valid_rows
 from rentroll.clock import DEFAULT_AS_OF
+from rentroll.operators.combine import stack
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import apply_defaults
+from rentroll.sources import files
 from rentroll.sources.extracts import stream_extract
+from rentroll.sources.scratch import materialize, temporary_scratch
 from rentroll.sources.tables import Table
 from rentroll.sources.warehouse import Warehouse
 
@@ -28,7 +33,7 @@ _STATE_DEFAULTS = {
 
 
 class StreamJob:
-    """One named streaming job over a folder of extracts. `portfolio` supplies its fixed lookups."""
+    """One named streaming job over a folder of extracts. `portfolio` supplies its small fixed lookups."""
 
     def __init__(
         self,
@@ -42,44 +47,93 @@ class StreamJob:
         apply_defaults(spark, _STATE_DEFAULTS)
         self.spark = spark
         self.portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+        self._name = name
         self._source_dir = source_dir
         self._max_batch_bytes = max_batch_bytes
         self._warehouse = Warehouse(spark, target_dir)
-        self._progress = self._warehouse.folder(_LAYER, f"{name}_progress")
 
-    def staged(self, source: str) -> DataFrame:
-        """The normalized rows of a source, as a stream."""
-        return normalize(stream_extract(self.spark, self._source_dir, source, self._max_batch_bytes), source)
+    def staged(self, source: str, at_once: bool = False) -> DataFrame:
+        """The normalized rows of a source, as a stream. With `at_once`, a run's first batch has all its new files."""
+        limit = None if at_once else self._max_batch_bytes
+        return normalize(stream_extract(self.spark, self._source_dir, source, limit), source)
 
-    def valid(self, source: str) -> DataFrame:
+    def valid(self, source: str, at_once: bool = False) -> DataFrame:
         """The rows of a source that meet its own rules, as a stream."""
-        return valid_rows(self.staged(source), source)
+        return valid_rows(self.staged(source, at_once), source)
 
     def table(self, name: str) -> Table:
         return self._warehouse.table(_LAYER, name)
 
-    def run(self, stream: DataFrame, sink: Callable[[DataFrame, str], None]) -> None:
+    def run(self, stream: DataFrame, sink: Callable[[DataFrame, str], None], step: str = "progress") -> None:
         """Hand each batch of new or changed rows to `sink`, with the batch's name, until no file is left.
 
         After a stop, the last batch is handed over again under the same name, so the sink must be
         idempotent. A first run that finds no file hands over one empty batch, which creates the tables.
         """
-        first_run = not self._progress.exists()
-        if first_run:
-            self._progress.commit(self._progress.next_folder())
+        checkpoint, first_run = self._own_folder(step)
         handed_over = []
 
         def hand_over(rows: DataFrame, number: int) -> None:
-            sink(rows, f"batch{number}")
+            with temporary_scratch(self.spark):
+                sink(rows, f"batch{number}")
             handed_over.append(number)
 
         query = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self._progress.live_folders()[-1])
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(hand_over)
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
         if first_run and not handed_over:
-            sink(self.spark.createDataFrame([], stream.schema), "")
+            sink(self._no_rows(stream), "")
+
+    def run_together(self, streams: Mapping[str, DataFrame], sink: Callable[..., None], step: str = "progress") -> None:
+        """Like `run`, for streams that advance as one. `sink` gets the batch's name, and each one's rows by keyword."""
+
+        def divide(rows: DataFrame, batch: str) -> None:
+            # A stream's own session has no adaptive execution, and so could not split a hot key.
+            stored = materialize(rows, self.spark)
+            sink(batch, **{name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams})
+
+        self.run(stack(stream.select(F.struct("*").alias(name)) for name, stream in streams.items()), divide, step)
+
+    def relay(self, streams: Mapping[str, DataFrame], combine: Callable[..., DataFrame]) -> DataFrame:
+        """Run streams together, and return what `combine` makes of each batch as a new stream.
+
+        Without watermarks a query has room for one stateful step, so a second must read the first one's files.
+        """
+        folder, _ = self._own_folder("relayed")
+
+        def store(batch: str, **parts: DataFrame) -> None:
+            if not files.find(self.spark, folder, f"of_{batch}"):
+                attempt = f"{folder}/_{uuid.uuid4().hex}"
+                combine(**parts).write.parquet(attempt)
+                files.rename(self.spark, attempt, f"{folder}/of_{batch}")
+
+        self.run_together(streams, store, "relay_progress")
+        schema = combine(**{name: self._no_rows(stream) for name, stream in streams.items()}).schema
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self._max_batch_bytes)
+        return reader.parquet(f"{folder}/of_*")
+
+    def _own_folder(self, purpose: str) -> tuple[str, bool]:
+        """A folder that the job keeps from run to run, and whether this run is the first to use it."""
+        versions = self._warehouse.folder(_LAYER, f"{self._name}_{purpose}")
+        is_new = not versions.exists()
+        if is_new:
+            versions.commit(versions.next_folder())
+        return versions.live_folders()[-1], is_new
+
+    def _no_rows(self, stream: DataFrame) -> DataFrame:
+        return self.spark.createDataFrame([], stream.schema)
+
+
+def remembered(key: str, *streams: DataFrame) -> DataFrame:
+    """For each key that a batch mentions, the least value that each other column has ever had with it.
+
+    The values lie in Spark's state store, which fetches them by key. A stream of rows and a stream of
+    their keys thus make a lookup that scans no history, and a hot key is combined before it is shuffled.
+    """
+    rows = stack(streams).where(F.col(key).isNotNull())
+    return rows.groupBy(key).agg(*(F.min(name).alias(name) for name in rows.columns if name != key))

@@ -1,9 +1,11 @@
 """Live work-order state and deadline alerts from status events that arrive in any order.
 
-Each job keeps a summary per order that can absorb further events. A batch is merged into the summaries
-of its own orders as an ordinary job, so its shuffles follow its size and Spark can split a hot order.
+Each job has two steps, and both keep what they must remember in Spark's state store. The first takes in
+the orders, each once, and boils a batch's events down to one summary per order. The second merges those
+into the running summaries. What a batch reads and shuffles thus follows its own size, whatever the history.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +16,10 @@ from rentroll.clock import DEFAULT_AS_OF
 from rentroll.functions.columns import is_true
 from rentroll.functions.dates import moment
 from rentroll.maintenance.service_levels import under_policy
-from rentroll.operators.combine import rows_with_keys
-from rentroll.plans.portfolio import Portfolio
-from rentroll.sources.scratch import materialize
-from rentroll.sources.tables import Table
-from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob
+from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob, remembered
 
 _EVENTS = "work_order_status_history"
-_KEY = ["work_order_id"]
+_KEY = "work_order_id"
 _CLOSED_AT = "if(work_order_status = 'closed', event_at, NULL)"
 
 
@@ -30,34 +28,39 @@ def stream_work_order_state(
 ) -> DataFrame:
     """Keep a table with the current state of every work order that has a status event."""
     job = StreamJob("work_order_state", spark, source_dir, target_dir, max_batch_bytes)
-    states = job.table("work_order_state")
 
-    def absorb(events: DataFrame, batch: str) -> None:
-        alone = _with_order(events, job.portfolio).selectExpr(
-            "work_order_id",
+    def merged(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(_KEY, "property_id").agg(
+            *(F.max(name).alias(name) for name in ("latest", "last_closed_at")),
+            *(F.sum(name).alias(name) for name in ("event_count", "reopen_count")),
+        )
+
+    def summarized(events: DataFrame) -> DataFrame:
+        alone = events.selectExpr(
+            _KEY,
             "property_id",
-            "work_order_status AS latest_status",
-            "event_at AS latest_status_at",
-            "event_sequence AS latest_sequence",
-            "status_event_id AS latest_event_id",
+            "struct(event_sequence, status_event_id, work_order_status, event_at) AS latest",
+            f"{_CLOSED_AT} AS last_closed_at",
             "1L AS event_count",
             "bigint(work_order_status = 'reopened') AS reopen_count",
-            f"{_CLOSED_AT} AS last_closed_at",
         )
-        latest = F.max(F.struct("latest_sequence", "latest_event_id", "latest_status", "latest_status_at"))
-        merged = _with_stored(alone, states).groupBy(*_KEY, "property_id")
-        changed = merged.agg(
-            *(latest[name].alias(name) for name in ("latest_status", "latest_status_at", "latest_sequence")),
-            *(F.sum(name).alias(name) for name in ("event_count", "reopen_count")),
-            (latest.latest_status != "closed").alias("is_open"),
-            F.when(latest.latest_status == "closed", F.max("last_closed_at")).alias("valid_closed_at"),
-            latest.latest_event_id.alias("latest_event_id"),
-            F.max("last_closed_at").alias("last_closed_at"),
-        )
-        states.upsert(changed, _KEY, batch)
-
-    job.run(job.valid(_EVENTS).where("work_order_status IS NOT NULL"), absorb)
-    return states.read().drop("latest_event_id", "last_closed_at")
+        return merged(alone)
+
+    summaries = _per_batch(job, job.valid(_EVENTS).where("work_order_status IS NOT NULL"), summarized)
+    current = merged(summaries).selectExpr(
+        _KEY,
+        "property_id",
+        "latest.work_order_status AS latest_status",
+        "latest.event_at AS latest_status_at",
+        "latest.event_sequence AS latest_sequence",
+        "event_count",
+        "reopen_count",
+        "latest.work_order_status != 'closed' AS is_open",
+        "if(latest.work_order_status = 'closed', last_closed_at, NULL) AS valid_closed_at",
+    )
+    states = job.table("work_order_state")
+    job.run(current, lambda changed, _: states.upsert(changed, [_KEY]))
+    return states.read()
 
 
 def stream_sla_breach_alerts(
@@ -74,35 +77,27 @@ def stream_sla_breach_alerts(
     job = StreamJob("sla_breach_alerts", spark, source_dir, target_dir, max_batch_bytes, as_of)
     cutoff = moment(job.portfolio.clock.cutoff)
     deadline = F.col("opened_at") + F.col("resolution_target_hours") * F.expr("INTERVAL 1 HOUR")
-    order = ["work_order_id", "property_id", "priority", "deadline_at"]
-    watched, alerts = job.table("watched_orders"), job.table("sla_breach_alerts")
-
-    def raise_and_withdraw(events: DataFrame, batch: str) -> None:
-        overdue = under_policy(_with_order(events, job.portfolio), job.portfolio.sla_policy).where(deadline < cutoff)
-        closes = overdue.withColumn("deadline_at", deadline).selectExpr(*order, f"{_CLOSED_AT} AS first_closed_at")
-        earliest = _with_stored(closes, watched).groupBy(order).agg(F.min("first_closed_at").alias("first_closed_at"))
-        changed = materialize(earliest.withColumn("is_withdrawn", is_true(F.expr("first_closed_at <= deadline_at"))))
-        news = changed.where("NOT is_withdrawn")
-        if alerts.exists():
-            timely = changed.where("is_withdrawn")
-            news = news.union(timely.join(rows_with_keys(alerts.read(), timely.select(_KEY)), _KEY, "left_semi"))
-        alerts.upsert(news, _KEY, batch)
-        watched.upsert(changed.drop("is_withdrawn"), _KEY, batch)
-
-    job.run(job.valid(_EVENTS).where(F.col("event_at") <= cutoff), raise_and_withdraw)
+    order, is_timely = [_KEY, "property_id", "priority", "deadline_at"], is_true(F.expr("first_closed_at <= deadline_at"))
+
+    def first_closes(events: DataFrame) -> DataFrame:
+        due = under_policy(events, job.portfolio.sla_policy).withColumn("deadline_at", deadline).where(deadline < cutoff)
+        return due.groupBy(order).agg(F.expr(f"min({_CLOSED_AT}) AS first_closed_at"))
+
+    closes = _per_batch(job, job.valid(_EVENTS).where(F.col("event_at") <= cutoff), first_closes)
+    watched = closes.groupBy(order).agg(F.min("first_closed_at").alias("first_closed_at"), F.max(~is_timely).alias("raised"))
+    news = watched.where("raised").select(*order, "first_closed_at", is_timely.alias("is_withdrawn"))
+    alerts = job.table("sla_breach_alerts")
+    job.run(news, lambda changed, _: alerts.upsert(changed, [_KEY]))
     return alerts.read().where("NOT is_withdrawn").drop("is_withdrawn")
 
 
-def _with_order(events: DataFrame, portfolio: Portfolio) -> DataFrame:
-    """The events of kept orders from their opening on, with the order's columns. Only those orders are cleaned."""
-    orders = work_order_facts(rows_with_keys(portfolio.valid("work_orders"), events.select(_KEY)), portfolio.vendor_dim)
-    events = events.select(*_KEY, "status_event_id", "work_order_status", "event_at", "event_sequence")
-    joined = events.join(orders.select(*_KEY, "opened_at", "property_id", "priority"), _KEY)
-    return materialize(joined.where(SINCE_OPENING))
+def _per_batch(job: StreamJob, events: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A stream of what `summarize` makes of each batch's events: those of kept orders, from their opening on."""
+    orders = work_order_facts(job.valid("work_orders", at_once=True), job.portfolio.vendor_dim)
+    orders = orders.select(_KEY, "opened_at", "property_id", "priority")
+    events = events.select(_KEY, "status_event_id", "work_order_status", "event_at", "event_sequence")
 
+    def combine(arrived: DataFrame, their_orders: DataFrame) -> DataFrame:
+        return summarize(arrived.join(their_orders, _KEY).where(SINCE_OPENING))
 
-def _with_stored(summaries: DataFrame, table: Table) -> DataFrame:
-    """The summaries, and the stored ones of the same orders."""
-    if not table.exists():
-        return summaries
-    return summaries.union(rows_with_keys(table.read(), summaries.select(_KEY)).select(summaries.columns))
+    return job.relay({"arrived": events, "their_orders": remembered(_KEY, orders, events.select(_KEY))}, combine)

@@ -1,9 +1,10 @@
-"""What a batch shuffles must follow its own size, and not that of the stored history."""
+"""What a batch reads and shuffles must follow its own size, and not that of the stored history."""
 
 from hashlib import sha256
 
 import pytest
 
+from rentroll.operators import combine
 from rentroll.plans.incremental import Load, incremental_collections_merge
 from rentroll.streaming.billing import stream_payment_matching
 from rentroll.streaming.work_orders import stream_sla_breach_alerts, stream_work_order_state
@@ -16,25 +17,30 @@ def merge_all(spark, source_dir, target_dir):
 
 
 def deliver_day(source_dir: str, day: int, count: int) -> None:
-    """That many paid charges and opened orders, under ids that do not compress."""
+    """That many paid charges, opened orders and allocations that wait in vain, under ids that do not compress."""
     keys = ("charge_id", "payment_id", "work_order_id")
     ids = [sha256(f"{day}/{number}".encode()).hexdigest() for number in range(count)]
     rows = [dict.fromkeys(keys, each) | {"source_loaded_at": f"2026-07-0{day}"} for each in ids]
     for source in ("charges", "payments", "payment_allocations", "work_orders", "work_order_status_history"):
         deliver(source_dir, source, rows)
+    deliver(source_dir, "payment_allocations", [row | {"payment_id": row["payment_id"][::-1]} for row in rows])
 
 
 @pytest.mark.parametrize("job", [merge_all, stream_payment_matching, stream_work_order_state, stream_sla_breach_alerts])
-def test_shuffle_stays_flat_when_the_history_grows_tenfold(spark, tmp_path, settings, job):
+def test_cost_stays_flat_when_the_history_grows_tenfold_and_no_batch_is_small(spark, tmp_path, settings, monkeypatch, job):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(combine, "BROADCAST_ENTRIES", 0)
     source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, leases=[{"lease_id": "L1"}])
-    shuffled = []
+    shuffled, read = [], []
     for day, count in enumerate([1000, 50, 9000, 50], 1):
         deliver_day(source_dir, day, count)
         with logged_work(spark, tmp_path / f"day{day}") as work:
             job(spark, source_dir, str(tmp_path / "warehouse"))
         shuffled.append(work.task_total("Shuffle Write Metrics", "Shuffle Bytes Written"))
+        read.append(work.task_total("Input Metrics", "Bytes Read"))
     assert shuffled[3] < 1.3 * shuffled[1] < shuffled[2] / 10
+    # The merge scans its buckets, where the streams fetch from their state by key.
+    assert job is merge_all or read[3] < 1.3 * read[1]
 
 
 @pytest.mark.parametrize("job", [stream_work_order_state, stream_sla_breach_alerts])
