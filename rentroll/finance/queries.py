@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.cleaning.facts import charges_on_lease
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.finance import decisions, freshness, payers
+from rentroll.finance import baselines, decisions, freshness, payers, waterfall
+from rentroll.ledger.posting import bill_monthly_rent
 from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 
@@ -118,3 +119,20 @@ def financial_mart_freshness(spark: SparkSession, source_dir: str, as_of: date =
     return freshness.mart_freshness(
         portfolio.gl_facts, portfolio.budget_facts, charges, portfolio.property_dim, portfolio.clock
     )
+
+
+def comparison_baselines(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Last year's revenue and expense, the number of peers and last month's repairs, per property and month."""
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    portfolio.share("property_financials")
+    financials, maintenance = portfolio.property_financials, portfolio.maintenance_monthly
+    return baselines.comparison_baselines(financials, portfolio.peer_gaps, maintenance)
+
+
+def rent_revenue_waterfall(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each property's monthly asking rent, less vacancy, cheap leases, missed bills, concessions and arrears."""
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    bills = bill_monthly_rent(portfolio.lease_facts, portfolio.clock)
+    return waterfall.rent_revenue_waterfall(
+        portfolio.property_dim, portfolio.unit_dim, bills, portfolio.charge_balances, portfolio.clock
+    )

@@ -15,7 +15,7 @@ from rentroll.sources.schemas import LINEAGE
 PROPERTY_MONTH = ["property_id", "performance_month"]
 
 # Comparisons count rows, not calendar months: a month without any row shifts them.
-_ROWS_PER_YEAR = 12
+ROWS_PER_YEAR = 12
 
 
 def operating_lines(ledger: DataFrame) -> DataFrame:
@@ -72,11 +72,11 @@ def property_financials(ledger: DataFrame, budgets: DataFrame, properties: DataF
         money(budget_expense - expense).alias("expense_favorable_variance"),
         money(noi - budget_noi).alias("noi_favorable_variance"),
         F.lag(noi).over(by_month).alias("prior_month_noi"),
-        F.lag(noi, _ROWS_PER_YEAR).over(by_month).alias("prior_year_noi"),
+        F.lag(noi, ROWS_PER_YEAR).over(by_month).alias("prior_year_noi"),
         change(noi, 1).alias("noi_month_over_month_change"),
-        change(noi, _ROWS_PER_YEAR).alias("noi_year_over_year_change"),
-        change(revenue, _ROWS_PER_YEAR).alias("revenue_year_over_year_change"),
-        change(expense, _ROWS_PER_YEAR).alias("expense_year_over_year_change"),
+        change(noi, ROWS_PER_YEAR).alias("noi_year_over_year_change"),
+        change(revenue, ROWS_PER_YEAR).alias("revenue_year_over_year_change"),
+        change(expense, ROWS_PER_YEAR).alias("expense_year_over_year_change"),
     )
 
 
@@ -93,7 +93,7 @@ def expense_drivers(ledger: DataFrame, budgets: DataFrame, properties: DataFrame
         "performance_month", F.asc_nulls_last("account_name")
     )
     actual, budget = F.col("actual_expense"), F.col("budget_expense")
-    prior_year = F.lag(actual, _ROWS_PER_YEAR).over(account_history)
+    prior_year = F.lag(actual, ROWS_PER_YEAR).over(account_history)
     return with_property(totals, properties, "property_name").select(
         *grain,
         "property_name",

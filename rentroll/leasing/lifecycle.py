@@ -104,6 +104,11 @@ def expiration_exposure(leases: DataFrame, known_units: DataFrame, tenants: Data
     )
 
 
+def exposed_leases(leases: DataFrame, known_units: DataFrame, tenants: DataFrame) -> DataFrame:
+    """The leases that `expiration_exposure` would consider on any date, with the day that a successor was signed."""
+    return _with_successor(with_tenant(with_unit(leases, known_units), tenants), leases)
+
+
 def tenancy_chains(leases: DataFrame) -> DataFrame:
     """Each lease with the first lease of its tenancy, the tenure so far and the rent growth since.
 

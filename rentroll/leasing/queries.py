@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.leasing import benchmarks, decisions, delinquency, lifecycle, occupancy, rent_roll
+from rentroll.leasing import backtest, benchmarks, decisions, delinquency, lifecycle, occupancy, rent_roll
 from rentroll.operators.selection import EVERYTHING, Selection
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.warehouse import Warehouse
@@ -167,3 +167,18 @@ def unit_rent_roll(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_A
     return rent_roll.unit_rent_roll(
         portfolio.property_dim, portfolio.unit_dim, portfolio.lease_facts, portfolio.delinquency_aging, as_of
     )
+
+
+def occupancy_scenario_backtest(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The occupancy outlook of every past month end, and how far it missed at each horizon."""
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    portfolio.share("lease_facts")
+    return backtest.occupancy_scenario_backtest(
+        properties=portfolio.property_dim,
+        leases=portfolio.lease_facts,
+        exposed_leases=lifecycle.exposed_leases(portfolio.lease_facts, portfolio.known_units, portfolio.tenant_dim),
+        renewals=portfolio.renewal_turnover,
+        vacancies=portfolio.vacancy_episodes,
+        actuals=portfolio.month_end_occupancy,
+        clock=portfolio.clock,
+    )

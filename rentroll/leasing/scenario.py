@@ -1,5 +1,7 @@
 """The occupancy outlook: what signed leases guarantee, and what past behavior suggests on top."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +38,14 @@ def occupancy_scenario(
     that it is renewed or, failing that, let again by then.
     """
     month_ends = date_array(clock.forecast_month_ends)
-    behavior = _leasing_behavior(properties, renewals, vacancies).fillna(
-        {"renewal_rate": default_renewal_rate, "vacancy_days": default_vacancy_days}
-    )
+    behavior = leasing_behavior(properties, renewals, vacancies, default_renewal_rate, default_vacancy_days)
     active, committed, expected = F.col("active_rentable_units"), or_zero("committed"), or_zero("expected")
     base_scenario = F.least(committed + expected, active)
     return (
         month_end_capacity(properties, units, clock.forecast_month_ends)
         .where(active > 0)
         .join(_committed_units(leases, month_ends, clock), _PROPERTY_MONTH, "left")
-        .join(_expected_recovery(expirations, behavior, month_ends), _PROPERTY_MONTH, "left")
+        .join(expected_recovery(expirations, behavior, month_ends), _PROPERTY_MONTH, "left")
         .select(
             "property_id",
             F.col("month_end_date").alias("forecast_month_end"),
@@ -71,9 +71,19 @@ def _committed_units(leases: DataFrame, month_ends: Column, clock: Clock) -> Dat
     )
 
 
-def _leasing_behavior(properties: DataFrame, renewals: DataFrame, vacancies: DataFrame) -> DataFrame:
-    """Each property's renewal rate and mean vacancy; lacking history, those of its market and class, or null."""
-    segment = ["market_id", "property_class"]
+def leasing_behavior(
+    properties: DataFrame,
+    renewals: DataFrame,
+    vacancies: DataFrame,
+    default_renewal_rate: float = DEFAULT_RENEWAL_RATE,
+    default_vacancy_days: float = DEFAULT_VACANCY_DAYS,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Each property's renewal rate and mean vacancy; lacking history, those of its market and class, or the defaults.
+
+    `by` names further columns of all three tables, whose values are kept apart.
+    """
+    segment = ["market_id", "property_class", *by]
     keys = ["property_id", *segment]
     history = (
         stack([properties.select(keys), renewals.select(*keys, "is_renewal"), vacancies.select(*keys, "vacancy_days")])
@@ -94,24 +104,27 @@ def _leasing_behavior(properties: DataFrame, renewals: DataFrame, vacancies: Dat
     has_segment = F.col("market_id").isNotNull() & F.col("property_class").isNotNull()
     return with_segment.select(
         "property_id",
+        *by,
         F.coalesce(ratio("renewed", "finished"), F.when(has_segment, F.col("segment_rate"))).alias("renewal_rate"),
         F.coalesce(ratio("days_vacant", "episodes"), F.when(has_segment, F.col("segment_days"))).alias("vacancy_days"),
-    )
+    ).fillna({"renewal_rate": default_renewal_rate, "vacancy_days": default_vacancy_days})
 
 
-def _expected_recovery(expirations: DataFrame, behavior: DataFrame, month_ends: Column) -> DataFrame:
+def expected_recovery(
+    expirations: DataFrame, behavior: DataFrame, month_ends: Column, by: Sequence[str] = ()
+) -> DataFrame:
     """How many unmitigated leases will have expired by each month end, and how many units should be full again."""
     days_vacant = F.datediff("month_end_date", "expiration_date")
     renewed = F.col("renewal_rate")
     let_again = F.least(or_zero(ratio(days_vacant, "vacancy_days")), F.lit(1.0))
     return (
         expirations.where("NOT is_mitigated")
-        .groupBy("property_id", "expiration_date")
+        .groupBy("property_id", "expiration_date", *by)
         .count()
-        .join(behavior, "property_id")
+        .join(behavior, ["property_id", *by])
         .withColumn("month_end_date", F.explode(month_ends))
         .where(days_vacant > 0)
-        .groupBy(_PROPERTY_MONTH)
+        .groupBy(*_PROPERTY_MONTH, *by)
         .agg(
             F.sum("count").alias("unresolved"),
             F.sum(F.col("count") * (renewed + (1 - renewed) * let_again)).alias("expected"),

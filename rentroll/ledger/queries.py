@@ -1,11 +1,12 @@
 """The bookkeeping jobs, each run over a folder of extracts."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.clock import DEFAULT_AS_OF
-from rentroll.ledger import cash_application, posting, trial_balance
+from rentroll.ledger import account_statements, cash_application, invoices, posting, trial_balance
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.warehouse import Warehouse
 
@@ -74,3 +75,21 @@ def cash_application_run(
     applied = cash_application.with_undelivered(portfolio.applied_cash, issued, portfolio.raw("payment_allocations"))
     items = cash_application.open_items(portfolio.payment_facts, portfolio.charge_facts, applied, portfolio.clock)
     return cash_application.issue_allocations(cash_application.apply_oldest_first(items, portfolio.clock), issued)
+
+
+def repair_invoice_matching(
+    spark: SparkSession, source_dir: str, threshold: Decimal = invoices.INVOICE_THRESHOLD
+) -> DataFrame:
+    """Repair invoices against their work orders: missing, unsupported, or booked to another property or amount."""
+    portfolio = Portfolio.from_folder(spark, source_dir)
+    lines = invoices.invoice_lines(portfolio.valid("gl_entries"), portfolio.excluded_journals)
+    return invoices.repair_invoice_matching(lines, portfolio.work_order_facts, portfolio.raw("work_orders"), threshold)
+
+
+def tenant_account_statements(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish every tenant's statement of account, with running balances; returns its lines."""
+    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
+    lines = account_statements.account_statements(portfolio.charge_facts, portfolio.payment_facts, portfolio.clock)
+    return Warehouse(spark, target_dir).table("ledger", "account_statements").replace(lines)

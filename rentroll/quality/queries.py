@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentroll.cleaning import facts
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.plans.portfolio import Portfolio
-from rentroll.quality import audits, gates, ownership
+from rentroll.quality import audits, gates, ownership, reentries
 
 
 def staging_test_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,3 +69,9 @@ def inactive_property_activity(spark: SparkSession, source_dir: str) -> DataFram
         orders=portfolio.work_order_facts,
         periods=periods,
     )
+
+
+def reentered_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charges, payments, allocations and status events that were entered again under a new id."""
+    portfolio = Portfolio.from_folder(spark, source_dir)
+    return reentries.reentered_records({name: portfolio[name] for name in reentries.LIKENESSES})
