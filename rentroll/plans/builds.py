@@ -80,7 +80,15 @@ LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 # Intermediate tables that several marts of a full build read, but that are not published.
 _WORKING_TABLES = ("known_units", "charge_balances", "occupancy_spans", "property_months")
 
-_PERIOD_COLUMNS = ("performance_month", "month_start_date", "month_end_date", "occupancy_date")
+# The marts that are read a month at a time, and so stored in a folder per month.
+MONTH_OF = {
+    **dict.fromkeys(
+        ("property_financials", "expense_drivers", "monthly_collections", "peer_performance", "ledger_drillthrough"),
+        "performance_month",
+    ),
+    **dict.fromkeys(("maintenance_monthly", "category_monthly", "backlog_monthly", "cost_bridge"), "month_start_date"),
+}
+_PERIOD_COLUMNS = ("performance_month", "month_end_date", "occupancy_date")
 
 _RECORDED_TESTS = {
     "staging_test_gate": gates.staging_results,
@@ -99,7 +107,8 @@ def draft_tables(
     def write(name: str, rows: DataFrame) -> DataFrame:
         if name not in names:
             return materialize(rows)
-        drafts[name] = warehouse.table(LAYER_OF[name], name).draft(_clustered_by_period(rows))
+        table, month = warehouse.table(LAYER_OF[name], name), MONTH_OF.get(name)
+        drafts[name] = table.draft(rows, period=month) if month else table.draft(_clustered_by_period(rows))
         return drafts[name].rows
 
     portfolio.share(*working, *names, write=write)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rentroll.cleaning.dimensions import PROPERTY_ATTRIBUTES
 from rentroll.cleaning.facts import is_writeoff
-from rentroll.finance import statements
+from rentroll.finance import baselines, statements
 from rentroll.finance.decisions import REVIEW_ACTIONS
 from rentroll.functions.columns import look_up
 from rentroll.functions.dates import end_of_day, month_of
@@ -49,6 +49,12 @@ _COMPANIONS = {
     "maintenance_action_queue": [_PERFORMANCE],
 }
 
+_BASELINES = {
+    "property_financials": baselines.with_prior_year,
+    "peer_performance": baselines.with_peer_count,
+    "maintenance_monthly": baselines.with_prior_month,
+}
+
 # The marts whose codes are spelled out: the new column, the code's column and the wording.
 _WORDING = {
     "financial_review_queue": ("recommended_action", "action_signal", REVIEW_ACTIONS),
@@ -61,6 +67,11 @@ _FROM_LEDGER = ("property_financials", "peer_performance", "portfolio_contributi
 _JUDGED_BY_POLICY = ("work_order_performance", "maintenance_action_queue", "recurring_issues")
 
 
+def with_baselines(published: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same tables, with the earlier figures and peer counts added to those that make comparisons."""
+    return {name: _BASELINES[name](rows) if name in _BASELINES else rows for name, rows in published.items()}
+
+
 def with_context(name: str, published: Mapping[str, DataFrame]) -> DataFrame:
     """A mart with the figures behind it and how fresh they are, its property, its codes in words and the as-of date.
 

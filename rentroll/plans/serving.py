@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from rentroll.clock import DEFAULT_AS_OF
 from rentroll.operators.combine import stack
 from rentroll.operators.selection import Selection
-from rentroll.plans.builds import LAYER_OF, publish_tables
-from rentroll.plans.context import with_context
+from rentroll.plans.builds import LAYER_OF, MONTH_OF, publish_tables
+from rentroll.plans.context import with_baselines, with_context
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
+from rentroll.sources import files
 from rentroll.sources.extracts import require_columns
 from rentroll.sources.warehouse import Warehouse
 
@@ -35,9 +36,10 @@ def register_views(warehouse: Warehouse) -> list[str]:
     published = [name for layer, name in warehouse.published() if LAYER_OF.get(name) == layer]
     stored = run_concurrently(warehouse.spark, lambda name: warehouse.table(LAYER_OF[name], name).read(), published)
     tables = dict(zip(published, stored, strict=True))
+    extended = with_baselines(tables)
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-        with_context(name, tables).createOrReplaceTempView(f"{name}_detail")
+        with_context(name, extended).createOrReplaceTempView(f"{name}_detail")
     return published
 
 
@@ -56,10 +58,18 @@ def query_marts(
 def request_month(
     warehouse: Warehouse, mart: str, selection: Selection, columns: Sequence[str], month: str = "performance_month"
 ) -> DataFrame:
-    """The named columns of a published monthly mart, for the chosen properties in the selected month."""
+    """The named columns of a published monthly mart, for the chosen properties in the selected month.
+
+    Where the mart is stored by month, that is picked from the folders' names, and only its files are opened.
+    """
     stored = warehouse.read(mart)
     require_columns(stored, [*columns, month], mart)
-    return selection.portfolio_month(stored, month).select(*columns)
+    if MONTH_OF.get(mart) != month:
+        return selection.portfolio_month(stored, month).select(*columns)
+    (folder,) = warehouse.table(LAYER_OF[mart], mart).live_folders()
+    months = [date.fromisoformat(name[-10:]) for (name,) in files.find(warehouse.spark, folder, f"{month}=[0-9]*")]
+    selected = max((each for each in months if each <= selection.until(date.max)), default=None)
+    return selection.properties(stored.where(F.col(month) == F.lit(selected))).select(*columns)
 
 
 def published_mart_query(

@@ -15,6 +15,7 @@ from rentroll.operators.combine import count_rows
 from rentroll.plans import builds, comparisons, loading, serving
 from rentroll.sources.extracts import MissingColumnsError
 from tests.comparison import assert_matches_definition, assert_same_rows, by_key, rows_of, run_sql
+from tests.event_log import logged_work
 from tests.extracts import REGISTERS, deliver, rows, write_extracts
 from tests.sound import sound_portfolio
 
@@ -93,6 +94,31 @@ def test_detail_views_name_policies_statuses_and_methods(spark, mart, column, va
     assert [value for (value,) in rows_of(spark.table(f"{mart}_detail").select(column).distinct())] == values
 
 
+@pytest.mark.usefixtures("views")
+@pytest.mark.parametrize(
+    ("mart", "law"),
+    [
+        ("property_financials", "operating_revenue - prior_year_operating_revenue <=> revenue_year_over_year_change"),
+        ("property_financials", "operating_expense - prior_year_operating_expense <=> expense_year_over_year_change"),
+        ("cost_bridge", "total_maintenance_cost - prior_total_maintenance_cost <=> total_cost_change"),
+        ("peer_performance", "peer_property_count = cohort_size - 1"),
+    ],
+)
+def test_detail_views_show_the_baselines_of_their_changes(spark, mart, law):
+    assert rows_of(spark.table(f"{mart}_detail").selectExpr(law).distinct()) == [(True,)]
+
+
+@pytest.mark.parametrize("mart", ["ledger_drillthrough", "category_monthly"])
+def test_a_request_for_one_month_reads_only_that_month(spark, build, tmp_path, mart):
+    warehouse, month = build[0], builds.MONTH_OF[mart]
+    with logged_work(spark, tmp_path / "log") as work:
+        served = serving.request_month(warehouse, mart, Selection(date(2026, 3, 15)), [month, "property_id"], month)
+        found = rows_of(served)
+    assert work.task_total("Input Metrics", "Records Read") == len(found) > 0
+    assert found == rows_of(warehouse.read(mart).where(f"{month} = '2026-03-01'"), *served.columns)
+    assert serving.request_month(warehouse, mart, Selection(date(2001, 1, 1)), [month], month).count() == 0
+
+
 @pytest.mark.usefixtures("views")
 def test_sql_over_marts_binds_values_and_only_reads(spark, build):
     query = "SELECT market_id, recommended_action FROM leasing_action_queue_detail WHERE priority_tier = :tier;"
