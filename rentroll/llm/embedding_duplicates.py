@@ -4,7 +4,11 @@ Unit vectors whose cosine reaches a threshold lie within a distance epsilon, and
 principal axes brings them no further apart. Sorted by their cells in a grid of that width on the leading
 axes, they form a sequence whose intervals have tight bounding boxes. Intervals are joined recursively,
 and a pair whose boxes are over epsilon apart is skipped with all that it holds. The recursion runs as
-Spark joins down to blocks of bounded size, and goes on inside the task that receives two blocks.
+Spark joins down to blocks, and goes on inside tasks down to short leaves.
+
+A task takes two stripes of consecutive blocks, so a block travels once per stripe that it is close to, and
+not once per block. Within close leaves, the leading quarter of the axes bounds each cosine from above, and
+only the pairs that pass are computed in full.
 """
 
 import math
@@ -12,19 +16,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rentroll.llm.components import local_roots, with_component_minimum
 from rentroll.llm.settings import prepare_session
-from rentroll.llm.vectors import as_directions, as_lists, as_matrix, has_direction
+from rentroll.llm.vectors import TILE_COMPONENTS, Vectors, as_lists, count_and_width, has_direction, remainders
+from rentroll.llm.words import places_in_runs
 from rentroll.operators.ranking import number_rows
 from rentroll.sources.scratch import materialize
 
 # On Spark an interval has 2 ** 4 parts; inside a task it has two, until it is as short as a leaf.
 _FAN_OUT_BITS = 4
 _LEAF_ROWS = 128
+_LEAVES_AT_ONCE = 32
 _ROUNDING = 1e-7
+_SINGLE_ROUNDING = 1e-3
 
 
 def embedding_classes(
@@ -39,8 +46,8 @@ def embedding_classes(
     Every row comes back with `vec_id`, `n_links` (the other rows linked to it), `component_id` (the
     smallest id that links lead to) and `kept` (it has that id). A row links with nothing if its `within`
     is null, or if its vector is null, zero or holds a null or non-finite component. Shorter vectors count
-    as padded with zeros. Every row is a vector of its own, also if it is repeated or its id is null or
-    shared. Other columns are ignored, and an empty table gives an empty result.
+    as padded with zeros, without taking that room. Every row is a vector of its own, also if it is repeated
+    or its id is null or shared. Other columns are ignored, and an empty table gives an empty result.
 
     Exact copies are compared once. Tasks return link counts and spanning forests, never the pairs.
     """
@@ -54,12 +61,15 @@ def embedding_classes(
     points = rows.where("key IS NOT NULL").groupBy("key").agg(*summary)
     points = materialize(points.toDF("key", "vec_id", "copies", "scope", "embedding"))
 
-    count, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    count, width = count_and_width(points)
     epsilon = math.sqrt(2 - 2 * threshold) + _ROUNDING
-    axes = principal_axes(points, width)[:, :grid_axes]
-    sequence = grid_order(points, axes, epsilon, block_rows)
-    tiles = close_blocks(sequence, axes.shape[1], epsilon, last_block=count // block_rows)
-    found = materialize(_join_tiles(sequence, tiles, threshold, epsilon, width))
+    axes, grid_axes = principal_axes(points, width)[:, : max(grid_axes, width // 4)], min(grid_axes, width)
+    sequence = grid_order(points, axes[:, :grid_axes], epsilon, block_rows)
+    pairs = close_blocks(sequence, grid_axes, epsilon, last_block=count // block_rows)
+    # As few stripes as give every shuffle partition a pair of them, unless they would then not fit in a task.
+    stripes = math.sqrt(2 * int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tiles = _tiles(sequence, pairs, math.ceil(min((count + 1) / stripes, TILE_COMPONENTS / width) / block_rows))
+    found = materialize(_join_tiles(tiles, axes, grid_axes, threshold, epsilon))
 
     nodes = sequence.select(F.col("position").alias("node"), "key", "vec_id", "copies")
     classes = with_component_minimum(nodes, found.select("node", "root"), F.col("vec_id")).drop("vec_id")
@@ -78,7 +88,7 @@ def principal_axes(points: DataFrame, width: int) -> np.ndarray:
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width + 1))
         for batch in batches:
-            extended = np.column_stack([as_directions(batch["embedding"], width), np.ones(len(batch))])
+            extended = np.column_stack([Vectors(batch["embedding"]).heads(width), np.ones(len(batch))])
             total += extended.T @ extended
         cells = np.flatnonzero(np.tril(total))
         yield pa.record_batch([cells, total.ravel()[cells]], ["cell", "value"])
@@ -95,7 +105,7 @@ def grid_order(points: DataFrame, axes: np.ndarray, epsilon: float, block_rows:
 
     @F.arrow_udf("array<double>")
     def project(batch: pa.Array) -> pa.Array:
-        return as_lists(as_directions(batch, len(axes)) @ axes)
+        return as_lists(Vectors(batch).heads(len(axes)) @ axes)
 
     cells = F.transform("projected", lambda coordinate: F.floor(coordinate / epsilon))
     gridded = points.withColumn("projected", project("embedding")).withColumn("cells", cells)
@@ -130,51 +140,62 @@ def close_blocks(sequence: DataFrame, dimensions: int, epsilon: float, last_bloc
     return pairs
 
 
-def close_intervals(projected: np.ndarray, left: range, right: range, epsilon: float) -> Iterator[tuple[range, range]]:
-    """Halve two intervals, which are equal or disjoint, down to the pairs of leaves that may hold a link."""
-    one, other = projected[left.start : left.stop], projected[right.start : right.stop]
-    gaps = np.maximum(one.min(axis=0) - other.max(axis=0), other.min(axis=0) - one.max(axis=0))
-    if np.square(gaps.clip(min=0)).sum() > epsilon**2:
-        return
-    if max(len(left), len(right)) <= _LEAF_ROWS:
-        yield left, right
-        return
-    for left_half in _halves(left):
-        for right_half in _halves(right):
-            if left_half.start <= right_half.start:
-                yield from close_intervals(projected, left_half, right_half, epsilon)
+def close_leaves(projected: np.ndarray, first: range, second: range, epsilon: float) -> tuple[np.ndarray, np.ndarray]:
+    """Halve a sequence level by level, down to the pairs of leaves that may link a row of `first` to one of `second`."""
+    ones = others = np.zeros(1, np.int64)
+    for level in reversed(range(((len(projected) - 1) // _LEAF_ROWS).bit_length())):
+        starts = np.arange(0, len(projected), size := _LEAF_ROWS << level)
+        low, high = np.minimum.reduceat(projected, starts), np.maximum.reduceat(projected, starts)
+        ones, others = (2 * ones[:, None] + [0, 0, 1, 1]).ravel(), (2 * others[:, None] + [0, 1, 0, 1]).ravel()
+        wanted = (ones <= others) & (ones * size < first.stop) & (second.start // size <= others) & (others < len(starts))
+        ones, others = ones[wanted], others[wanted]
+        gaps = np.maximum(low[ones] - high[others], low[others] - high[ones]).clip(min=0)
+        are_close = np.square(gaps).sum(axis=1) <= epsilon**2
+        ones, others = ones[are_close], others[are_close]
+    order = np.lexsort((others, ones))
+    return ones[order], others[order]
 
 
-def _halves(interval: range) -> list[range]:
-    middle = len(interval) // 2
-    return [interval[:middle], interval[middle:]] if len(interval) > _LEAF_ROWS else [interval]
+def _tiles(sequence: DataFrame, pairs: DataFrame, stripe_blocks: int) -> GroupedData:
+    """For each pair of stripes, the points of those blocks that are close to a block of the other stripe."""
+    stripes = [f"{side} div {stripe_blocks} AS {side}" for side in ("first", "second")]
+    sides = pairs.withColumn("block", F.explode(F.array("first", "second"))).selectExpr("scope", "block", *stripes)
+    points = sequence.selectExpr("scope", "block", f"block div {stripe_blocks} stripe", "position", "copies", "embedding")
+    return points.join(sides.distinct(), ["scope", "block"]).groupBy("scope", "first", "second")
 
 
-def _join_tiles(sequence: DataFrame, tiles: DataFrame, threshold: float, epsilon: float, width: int) -> DataFrame:
+def _join_tiles(tiles: GroupedData, axes: np.ndarray, grid_axes: int, threshold: float, epsilon: float) -> DataFrame:
     """Per tile and linked point: the rows linked to it there, and the first point that those links lead to."""
 
+    def candidates(vectors: Vectors, first: range, second: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        projected = vectors.heads(len(axes)) @ axes
+        # What the axes leave out can add no more to a cosine than the product of its lengths.
+        bounds = np.column_stack([projected, remainders(projected)]).astype(np.float32)
+        ones, others = close_leaves(bounds[:, :grid_axes], first, second, epsilon + _SINGLE_ROUNDING)
+        opens = np.flatnonzero(places_in_runs(np.bincount(ones)) % _LEAVES_AT_ONCE == 0)
+        for leaf, partners in zip(ones[opens], np.split(others, opens[1:])):
+            left = np.arange(leaf * _LEAF_ROWS, min((leaf + 1) * _LEAF_ROWS, first.stop))
+            right = (partners[:, None] * _LEAF_ROWS + np.arange(_LEAF_ROWS)).ravel()
+            right = right[(right >= second.start) & (right < second.stop)]
+            may_link = (bounds[left] @ bounds[right].T).max(axis=0) >= threshold - _SINGLE_ROUNDING
+            if may_link.any():
+                yield left, right[may_link]
+
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("position")
-        copies, blocks = tile["copies"].to_numpy(), tile["block"].to_numpy()
-        vectors = as_matrix(tile["embedding"], width)
-        norms = np.linalg.norm(vectors, axis=1)
-        projected = tile["projected"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        first = range(np.searchsorted(blocks, blocks[0], "right"))
-        second = range(np.searchsorted(blocks, blocks[-1]), len(tile))
+        vectors, copies, stripes = Vectors(tile["embedding"]), tile["copies"].to_numpy(), tile["stripe"].to_numpy()
+        first = range(np.searchsorted(stripes, stripes[0], "right"))
+        second = range(np.searchsorted(stripes, stripes[-1]), len(tile))
 
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for intervals in close_intervals(projected, first, second, epsilon):
-            left, right = (slice(interval.start, interval.stop) for interval in intervals)
-            linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
-            linked = np.triu(linked, 1) if left == right else linked
-            if linked.any():
-                links[left] += linked @ copies[right]
-                links[right] += copies[left] @ linked
-                in_left, in_right = np.nonzero(linked)
-                roots = local_roots(len(tile), roots[left][in_left], roots[right][in_right])[roots]
+        for left, right in candidates(vectors, first, second):
+            linked = (vectors.cosines(left, right) >= threshold) & (left[:, None] < right)
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+            in_left, in_right = np.nonzero(linked & (roots[left, None] != roots[right]))
+            if len(in_left):
+                roots = local_roots(len(tile), roots[left[in_left]], roots[right[in_right]])[roots]
         nodes = tile["position"]
         return pa.table({"node": nodes, "links": links, "root": nodes.take(roots)}).filter(links > 0)
 
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
-    members = sequence.drop("key", "vec_id", "cells").join(sides, ["scope", "block"])
-    return members.groupBy("scope", "first", "second").applyInArrow(join_tile, "node long, links long, root long")
+    return tiles.applyInArrow(join_tile, "node long, links long, root long")

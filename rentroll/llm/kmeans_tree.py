@@ -19,6 +19,15 @@ class KMeansTree:
     def count_leaves(self) -> int:
         return sum(not below for below in self.children)
 
+    def leaves_in_order(self) -> Iterator[int]:
+        """All leaves, depth first, so that those of one branch follow one another."""
+        pending = [0]
+        while pending:
+            below = self.children[node := pending.pop()]
+            pending += below
+            if not below:
+                yield node
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always stepping to the nearest child."""
         leaves = np.zeros(len(points), np.int32)

@@ -2,12 +2,13 @@
 
 The tree is fitted on a bounded sample and every vector is filed under a leaf. A search first measures,
 on a bounded sample of its queries against all vectors, how many leaves a query must visit to reach the
-wanted recall. Each query then travels to that many leaves, and is scored exactly against their vectors.
+wanted recall. Neighboring leaves share a shelf. A query travels once to each shelf on which it visits a
+leaf, and is scored there against the vectors of those leaves alone.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,13 +19,17 @@ from pyspark.sql import functions as F
 
 from rentroll.llm.kmeans_tree import KMeansTree, grow_tree
 from rentroll.llm.settings import prepare_session
-from rentroll.llm.vectors import as_directions, as_matrix, has_direction
+from rentroll.llm.vectors import TILE_COMPONENTS, Vectors, count_and_width, has_direction, remainders
+from rentroll.llm.words import places_in_runs
+from rentroll.operators.combine import literal_table
 from rentroll.sources.scratch import materialize
 
 _SCORED = "query_id long, vec_id long, score double, leaf int"
 _WIDENING = 1.1
 # Matrix products round differently from place to place, so they only shortlist, with this much room.
 _ROUNDING = 1e-12
+_SMALLEST_TILE = 2048
+_MATRIX_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -43,21 +48,22 @@ class Calibration(NamedTuple):
 
 
 def build_index(embeddings: DataFrame, sample_size: int = 32_768, branching: int = 8, seed: int = 0) -> TreeIndex:
-    """Index all vectors under a tree fitted on at most `sample_size` of them. Of n vectors, a leaf holds about 4√n.
+    """Index all vectors under a tree fitted on at most `sample_size` of them. Of n vectors, a leaf holds about √n.
 
     Rows without an id take no part, nor do vectors that are null, zero or hold a null or non-finite
-    component. Shorter vectors count as padded with zeros, repeated rows count once, and other columns
-    are ignored.
+    component. Shorter vectors count as padded with zeros, without taking that room. Repeated rows count
+    once, and other columns are ignored.
     """
     prepare_session(embeddings.sparkSession)
     vectors = _usable(embeddings)
-    count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = as_directions(_sample(vectors, count, sample_size, seed)["embedding"], width)
-    tree = grow_tree(sample, max(4 * len(sample) / math.sqrt(count or 1), branching), branching, seed)
+    count, width = count_and_width(vectors)
+    heads = vectors.withColumn("embedding", F.slice("embedding", 1, width)).where(has_direction())
+    sample = Vectors(_sample(heads, count, sample_size, seed)["embedding"]).heads(width)
+    tree = grow_tree(sample, max(len(sample) / math.sqrt(count or 1), branching), branching, seed)
 
     @F.arrow_udf("int")
     def leaf(batch: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(as_directions(batch, width)))
+        return pa.array(tree.leaves_of(Vectors(batch).heads(width)))
 
     return TreeIndex(tree, materialize(vectors.distinct().withColumn("leaf", leaf("embedding"))))
 
@@ -67,16 +73,16 @@ def calibrate(
 ) -> Calibration:
     """Widen the leaf visits until recall against brute force, less two standard errors, reaches the target."""
     tree, width = index.tree, index.tree.centers.shape[1]
-    queries = _usable_queries(queries, width)
+    queries = _usable(queries).distinct()
     sample = _sample(queries, queries.count(), sample_size, seed=1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _best_matches(sample, batch, k, width)
+        for batch in filter(len, batches):
+            yield _best_matches(sample, batch, [(np.arange(len(sample)), np.arange(len(batch)))], k, width)
 
     truth = _top(index.vectors.mapInArrow(scan, _SCORED), k).groupBy("query_id").agg(F.collect_list("leaf"))
     true_leaves, turns = dict(truth.collect()), []
-    for query_id, point in zip(sample["vec_id"].to_pylist(), as_directions(sample["embedding"], width)):
+    for query_id, point in zip(sample["vec_id"].to_pylist(), Vectors(sample["embedding"]).heads(width)):
         turn_of = {leaf: turn for turn, leaf in enumerate(tree.best_bins(point))}
         turns += [turn_of[leaf] for leaf in true_leaves.get(query_id, [])]
 
@@ -88,19 +94,23 @@ def calibrate(
         visits = math.ceil(visits * _WIDENING)
 
 
-def search(index: TreeIndex, queries: DataFrame, k: int, leaf_visits: int, tile_rows: int = 2048) -> DataFrame:
+def search(index: TreeIndex, queries: DataFrame, k: int, leaf_visits: int, tile_rows: int | None = None) -> DataFrame:
     """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and the exact cosine as `score`.
 
-    Queries are rows of `vec_id` and `embedding` under the rules of `build_index`, no longer than the
-    indexed vectors. A query never matches its own id, and ties go to the smaller id. Different queries
-    under one id share a list. Without queries or vectors the result is empty.
+    Queries are rows of `vec_id` and `embedding` under the rules of `build_index`. A query never matches
+    its own id, and ties go to the smaller id. Different queries under one id share a list. Without queries
+    or vectors the result is empty.
 
-    A query goes on beyond `leaf_visits` while it has met too few vectors to fill its list. A full or
-    popular leaf is cut into tiles of about `tile_rows` vectors by as many queries.
+    A query goes on beyond `leaf_visits` while it has met too few vectors to fill its list. A shelf holds
+    about `tile_rows` vectors: by default one shuffle partition's share, as far as a task has room. A full
+    or popular one is cut into tiles of that many vectors by as many queries.
     """
-    tree, width = index.tree, index.tree.centers.shape[1]
+    spark, tree, width = queries.sparkSession, index.tree, index.tree.centers.shape[1]
     # The tree has fewer leaves than its sample has vectors, which bounds all that is kept per leaf.
     leaf_sizes = Counter(dict(index.vectors.groupBy("leaf").count().collect()))
+    share = leaf_sizes.total() // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tile_rows = tile_rows or max(min(share, TILE_COMPONENTS // width), _SMALLEST_TILE)
+    shelf_of = _shelves(tree, leaf_sizes, tile_rows)
 
     def leaves_to_visit(point: np.ndarray) -> Iterator[int]:
         met = 0
@@ -110,41 +120,58 @@ def search(index: TreeIndex, queries: DataFrame, k: int, leaf_visits: int, tile_
             met += leaf_sizes[leaf]
             yield leaf
 
-    @F.arrow_udf("array<int>")
+    def stops(point: np.ndarray) -> list[tuple[int, list[int]]]:
+        on_shelf: dict[int, list[int]] = {}
+        for leaf in leaves_to_visit(point):
+            on_shelf.setdefault(shelf_of[leaf], []).append(leaf)
+        return list(on_shelf.items())
+
+    @F.arrow_udf("map<int, array<int>>")
     def route(batch: pa.Array) -> pa.Array:
-        return pa.array([list(leaves_to_visit(point)) for point in as_directions(batch, width)], pa.list_(pa.int32()))
+        return pa.array(map(stops, Vectors(batch).heads(width)), pa.map_(pa.int32(), pa.list_(pa.int32())))
 
-    routed = materialize(_usable_queries(queries, width).withColumn("leaf", route("embedding")))
-    visitors = routed.withColumn("leaf", F.explode("leaf"))
+    routed = materialize(_usable(queries).distinct().withColumn("stops", route("embedding")))
+    visitors = routed.select("vec_id", "embedding", F.explode("stops").alias("shelf", "leaf"))
+    shelved = index.vectors.join(F.broadcast(literal_table(spark, "leaf int, shelf int", shelf_of.items())), "leaf")
     parts = F.ceil(F.count("*") / tile_rows)
-    shapes = index.vectors.groupBy("leaf").agg(parts.alias("rows"))
-    shapes = F.broadcast(materialize(shapes.join(visitors.groupBy("leaf").agg(parts.alias("columns")), "leaf")))
+    shapes = shelved.groupBy("shelf").agg(parts.alias("rows"))
+    shapes = F.broadcast(materialize(shapes.join(visitors.groupBy("shelf").agg(parts.alias("columns")), "shelf")))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row into one part of its own side, and send that to every part of the other."""
         every_part = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         places = {own: F.pmod(F.xxhash64("vec_id", "embedding"), own), other: every_part}
         coordinates = [places[name].alias(name) for name in ("rows", "columns")]
-        return side.join(shapes, "leaf").select("vec_id", "embedding", "leaf", *coordinates)
+        return side.join(shapes, "shelf").select("vec_id", "embedding", "leaf", "shelf", *coordinates)
 
     def score(tile_queries: pa.Table, tile_vectors: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_best_matches(tile_queries, tile_vectors, k, width)])
+        visits, filed = tile_queries["leaf"].combine_chunks(), tile_vectors["leaf"].to_numpy()
+        askers, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+        meetings = ((askers[visited == leaf], np.flatnonzero(filed == leaf)) for leaf in np.intersect1d(visited, filed))
+        return pa.Table.from_batches([_best_matches(tile_queries, tile_vectors, meetings, k, width)])
 
-    tile = ["leaf", "rows", "columns"]
-    asking, held = tiled(visitors, "columns", "rows"), tiled(index.vectors, "rows", "columns")
+    tile = ["shelf", "rows", "columns"]
+    asking, held = tiled(visitors, "columns", "rows"), tiled(shelved, "rows", "columns")
     found = asking.groupBy(*tile).cogroup(held.groupBy(*tile)).applyInArrow(score, _SCORED)
     return _top(found, k).select("query_id", "rank", "vec_id", "score")
 
 
+def _shelves(tree: KMeansTree, leaf_sizes: Counter, room: int) -> dict[int, int]:
+    """Each leaf's shelf. Leaves are put side by side in the tree's order for as long as there is room."""
+    shelf_of, shelf, filled = {}, 0, 0
+    for leaf in tree.leaves_in_order():
+        filled += leaf_sizes[leaf]
+        if filled > room:
+            shelf, filled = shelf + 1, leaf_sizes[leaf]
+        shelf_of[leaf] = shelf
+    return shelf_of
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     return vectors.where(F.col("vec_id").isNotNull() & has_direction())
 
 
-def _usable_queries(queries: DataFrame, width: int) -> DataFrame:
-    return _usable(queries).where(F.size("embedding") <= width).distinct()
-
-
 def _sample(vectors: DataFrame, count: int, size: int, seed: int) -> pa.Table:
     """At most `size` rows, whatever their order. Thinning first keeps every task from offering that many."""
     draw = F.xxhash64(F.lit(seed), "vec_id")
@@ -157,23 +184,41 @@ def _top(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _best_matches(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int, width: int) -> pa.RecordBatch:
-    """Each query's best `k` among the vectors. Equal vectors get equal scores, in whichever task they lie."""
-    query_ids = queries["vec_id"].to_numpy()
-    vec_ids, leaves = vectors["vec_id"].to_numpy(), vectors["leaf"].to_numpy()
-    asked, held = as_matrix(queries["embedding"], width), as_matrix(vectors["embedding"], width)
-    asked_norms, held_norms = np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1)
-    rough = (asked / asked_norms[:, None]) @ (held / held_norms[:, None]).T
-
-    askers, matches, scores = [], [], []
-    for query, estimates in enumerate(rough):
-        others = np.flatnonzero(vec_ids != query_ids[query])
-        if len(others) > k:
-            others = others[estimates[others] >= np.partition(estimates[others], -k)[-k] - _ROUNDING]
-        exact = (held[others] * asked[query]).sum(axis=1) / (held_norms[others] * asked_norms[query])
-        best = np.lexsort((vec_ids[others], -exact))[:k]
-        askers += [query] * len(best)
-        matches += others[best].tolist()
-        scores += exact[best].tolist()
-    columns = [query_ids[askers], vec_ids[matches], np.array(scores, float), leaves[matches]]
+def _best_matches(
+    queries: pa.Table,
+    vectors: pa.Table | pa.RecordBatch,
+    meetings: Iterable[tuple[np.ndarray, np.ndarray]],
+    k: int,
+    width: int,
+) -> pa.RecordBatch:
+    """Each query's best `k` among the vectors that it meets. Equal vectors get equal scores, in whichever task."""
+    query_ids, vec_ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
+    asked, held = Vectors(queries["embedding"]), Vectors(vectors["embedding"])
+    asked_heads, held_heads = asked.heads(width), held.heads(width)
+    asked_tails, held_tails = remainders(asked_heads), remainders(held_heads)
+    # The k highest scores that each query is sure of so far, lowest first.
+    floors = np.full((len(query_ids), k), -2.0)
+
+    def shortlist(askers: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rough = asked_heads[askers] @ held_heads[others].T
+        rough[query_ids[askers, None] == vec_ids[others]] = -np.inf
+        slack = asked_tails[askers, None] * held_tails[others].max() + _ROUNDING
+        hopeful = rough.max(axis=1) + slack[:, 0] >= floors[askers, 0]
+        askers, rough, slack = askers[hopeful], rough[hopeful], slack[hopeful]
+        floors[askers] = np.partition(np.hstack([floors[askers], rough - slack]), -k)[:, -k:]
+        rows, columns = np.nonzero(rough + slack >= floors[askers, :1])
+        return askers[rows], others[columns]
+
+    def best(askers: np.ndarray, matches: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.lexsort((vec_ids[matches], -scores, askers))
+        order = order[places_in_runs(np.unique(askers, return_counts=True)[1]) < k]
+        return askers[order], matches[order], scores[order]
+
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for visitors, others in meetings:
+        for first in range(0, len(visitors), step := _MATRIX_CELLS // len(others) + 1):
+            askers, matches = shortlist(visitors[first : first + step], others)
+            found.append(best(askers, matches, asked.paired_cosines(askers, held, matches)))
+    askers, matches, scores = best(*map(np.concatenate, zip(*found)))
+    columns = [query_ids[askers], vec_ids[matches], scores, vectors["leaf"].to_numpy()[matches]]
     return pa.record_batch(columns, ["query_id", "vec_id", "score", "leaf"])

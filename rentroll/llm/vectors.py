@@ -1,10 +1,19 @@
 """Embeddings as rows that can be compared by cosine, and as matrices inside tasks."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentroll.llm.words import places_in_runs
+
+# One side of a tile holds about this many components at most.
+TILE_COMPONENTS = 1 << 22
+_WIDEST_HEAD = 2048
+_PRODUCTS_AT_ONCE = 1 << 20
+
 
 def has_direction(embedding: str = "embedding") -> Column:
     """False for a vector that is null, empty or zero, or that holds a null or non-finite component."""
@@ -14,22 +23,71 @@ def has_direction(embedding: str = "embedding") -> Column:
     return F.coalesce(whole & (largest > 0) & (largest < float("inf")), F.lit(False))
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of doubles, the shorter ones padded with zeros.
+def count_and_width(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and how many leading components trees, grids and bounds are built on.
+
+    That is all of them, unless a vector is very long or over twice the mean length. Scores always use all.
+    """
+    sizes = dict(vectors.groupBy(F.least(F.size("embedding"), F.lit(_WIDEST_HEAD))).count().collect())
+    count, total = sum(sizes.values()), sum(size * times for size, times in sizes.items())
+    return count, max((size for size in sizes if size * count <= 2 * total), default=1)
+
+
+class Vectors:
+    """Vectors of any lengths as doubles, end to end. A shorter one counts as padded with zeros.
 
     Each is scaled by a power of two, which changes no cosine by a bit and keeps squares from overflowing.
     """
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+    def __init__(self, lists: pa.Array | pa.ChunkedArray):
+        lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+        self.lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        self._starts = np.cumsum(self.lengths) - self.lengths
+        values = lists.flatten().to_numpy().astype(float)
+        exponents = np.frexp(np.maximum.reduceat(np.abs(values), self._starts))[1]
+        self._values = np.ldexp(values, np.repeat(-exponents, self.lengths), out=values)
+        self._norms = np.sqrt(np.add.reduceat(np.square(self._values), self._starts))
+
+    def heads(self, width: int) -> np.ndarray:
+        """The first `width` components of each vector at length 1."""
+        return self._matrix(np.arange(len(self.lengths)), width) / self._norms[:, None]
+
+    def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The cosine of each left row with each right row. Rows are padded only to lengths of their own order."""
+        products = np.empty((len(left), len(right)))
+        for ones, others in product(self._by_length(left), self._by_length(right)):
+            width = min(self.lengths[left[ones]].max(), self.lengths[right[others]].max())
+            products[np.ix_(ones, others)] = self._matrix(left[ones], width) @ self._matrix(right[others], width).T
+        return products / np.outer(self._norms[left], self._norms[right])
+
+    def paired_cosines(self, rows: np.ndarray, other: "Vectors", other_rows: np.ndarray) -> np.ndarray:
+        """The cosine of each row with the other's row in the same place. It does not depend on the rest of the batch."""
+        common, products = np.minimum(self.lengths[rows], other.lengths[other_rows]), []
+        cuts = np.flatnonzero(np.diff(np.cumsum(common) // _PRODUCTS_AT_ONCE)) + 1
+        for ones, others, lengths in zip(*(np.split(each, cuts) for each in (rows, other_rows, common))):
+            terms = self._leading(ones, lengths) * other._leading(others, lengths)
+            products.append(np.add.reduceat(terms, np.cumsum(lengths) - lengths))
+        return np.concatenate(products) / (self._norms[rows] * other._norms[other_rows])
+
+    def _by_length(self, rows: np.ndarray) -> list[np.ndarray]:
+        orders = np.frexp(self.lengths[rows])[1]
+        return [np.flatnonzero(orders == order) for order in np.unique(orders)]
+
+    def _leading(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return self._values[np.repeat(self._starts[rows], lengths) + places_in_runs(lengths)]
+
+    def _matrix(self, rows: np.ndarray, width: int) -> np.ndarray:
+        lengths = np.minimum(self.lengths[rows], width)
+        if len(rows) and lengths.min() == width:
+            return np.lib.stride_tricks.sliding_window_view(self._values, width)[self._starts[rows]]
+        matrix = np.zeros((len(rows), width))
+        matrix[np.arange(width) < lengths[:, None]] = self._leading(rows, lengths)
+        return matrix
 
 
-def as_directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """`as_matrix` with rows of length 1."""
-    matrix = as_matrix(vectors, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def remainders(parts: np.ndarray) -> np.ndarray:
+    """For rows that are orthogonal parts of unit vectors, the length of what each leaves out."""
+    return np.sqrt((1 - np.square(parts).sum(axis=1)).clip(min=0))
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -41,6 +41,12 @@ def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return _table(spark, _EMBEDDINGS, [(*row, 0)[:3] for row in rows])
 
 
+def isotropic_embeddings(spark: SparkSession, count: int, width: int = 64) -> DataFrame:
+    """Vectors under one label that point in all directions alike, so that no index can tell them apart."""
+    embedding = F.array(*(F.randn(seed * 1000) for seed in range(width))).cast("array<float>")
+    return spark.range(count).select(F.col("id").alias("vec_id"), embedding.alias("embedding"), F.lit(0).alias("label"))
+
+
 def corpus_folder(folder: Path, **tables: DataFrame) -> str:
     """Write tables under their names, for a job to read."""
     for name, table in tables.items():

@@ -8,12 +8,13 @@ import pytest
 from rentroll.llm.components import local_roots
 from rentroll.llm.embedding_duplicates import (
     close_blocks,
-    close_intervals,
+    close_leaves,
     embedding_classes,
     grid_order,
     principal_axes,
 )
-from tests.llm.corpus import embeddings, vectors_without_direction
+from tests.event_log import logged_work
+from tests.llm.corpus import embeddings, isotropic_embeddings, vectors_without_direction
 
 
 @pytest.mark.parametrize("block_rows", [40, 400])
@@ -39,7 +40,7 @@ def test_distant_blocks_and_intervals_are_skipped(spark):
     assert np.allclose(axes[[0, 2]], 0)
     assert close_blocks(grid_order(points, axes, 0.2, 50), 2, 0.2, last_block=40).count() < 41 * 42 / 2 / 3
     everything = range(len(ring))
-    assert len(list(close_intervals(ring, everything, everything, 0.2))) == 16 * 2
+    assert len(close_leaves(ring, everything, everything, 0.2)[0]) == 16 * 2
 
 
 def test_odd_rows(spark):
@@ -51,5 +52,22 @@ def test_odd_rows(spark):
     assert Counter(embedding_classes(embeddings(spark, rows)).collect()) == Counter(alone + linked)
 
 
+def test_oversized_vectors_are_compared_whole_and_widen_no_other(spark):
+    ordinary = list(enumerate(np.random.default_rng(2).normal(size=(3000, 24)).tolist()))
+    head, tail = ordinary[0][1], [1.0] * 100_000
+    rows = [*ordinary, (3000, head + [0.0] * 100_000), (3001, head + tail), (3002, [0.0] * 24 + tail)]
+    linked = embedding_classes(embeddings(spark, rows)).where("n_links > 0").select("vec_id", "component_id")
+    assert dict(linked.collect()) == {0: 0, 3000: 0, 3001: 3001, 3002: 3001}
+
+
+def test_shuffle_grows_with_the_vectors_even_where_no_block_can_be_skipped(spark, tmp_path):
+    shuffled = []
+    for count in (2000, 8000):
+        with logged_work(spark, tmp_path / str(count)) as work:
+            embedding_classes(isotropic_embeddings(spark, count), block_rows=100)
+        shuffled.append(work.task_total("Shuffle Write Metrics", "Shuffle Bytes Written"))
+    assert shuffled[1] < 4.4 * shuffled[0]
+
+
 def test_empty_table(spark):
     assert embedding_classes(embeddings(spark, [])).count() == 0
