@@ -86,17 +86,15 @@ def prove(records: DataFrame, root: str | None, requests: DataFrame) -> DataFram
     def below(nodes: DataFrame, opened: DataFrame, how: str) -> DataFrame:
         return nodes.withColumn("parent", parent).join(opened.withColumnRenamed("address", "parent"), "parent", how)
 
-    def open_nodes(nodes: DataFrame) -> DataFrame:
-        return materialize(nodes.join(records, "digest").select("address", "children", "segments"))
-
     digit = F.get("address", steps - 1)
     chosen, unchosen = F.get("children", digit), F.filter("children", lambda _, position: position != digit)
     segments = F.array_append("segments", F.struct(digit.alias("position"), unchosen.alias("siblings")))
-    at_root = {"digest": F.lit(root).cast("string"), "segments": F.expr(_NO_SEGMENTS)}
-    levels = [open_nodes(passed.where(steps == 0).withColumns(at_root))]
+    top = records.where(F.col("digest") == F.lit(root)).withColumn("address", F.array().cast("array<int>"))
+    levels = [materialize(top.select("address", "children", F.expr(_NO_SEGMENTS).alias("segments")))]
     for depth in range(passed.agg(F.max(steps)).first()[0] or 0):
         reached = below(passed.where(steps == depth + 1), levels[-1], "inner")
-        levels.append(open_nodes(reached.select("address", chosen.alias("digest"), segments.alias("segments"))))
+        reached = reached.select("address", chosen.alias("digest"), segments.alias("segments"))
+        levels.append(materialize(reached.join(records, "digest").drop("digest")))
 
     proof = F.when(steps == 0, F.expr(_NO_SEGMENTS)).when(chosen.isNotNull(), F.reverse(segments))
     asked = below(requests.select(F.struct("*").alias("request"), "address"), stack(levels), "left")
