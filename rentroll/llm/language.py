@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentroll.llm.documents import boxed, unboxed
 from rentroll.llm.settings import prepare_session
-from rentroll.llm.words import slices
+from rentroll.llm.words import UNSPACED, slices
 from rentroll.operators.combine import broadcast_if_small
 from rentroll.operators.running import with_running_sums
 from rentroll.sources.scratch import materialize
@@ -22,8 +22,7 @@ UNDETERMINED = "und"
 # A long text would soon be its own best dictionary, so all of it is compressed in frames of this size.
 _FRAME_BYTES = 2048
 # A word; in scripts that are written without spaces, two characters.
-_UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
-_ENTRY = rf"[{_UNSPACED}]{{1,2}}|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]{{1,32}}"
+_ENTRY = rf"[{UNSPACED}]{{1,2}}|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]{{1,32}}"
 _PROFILE_WORDS = 256
 _SAME_LANGUAGE_COSINE = 0.8
 _ASCII_NON_LETTERS = re.sub(rb"[A-Za-z]", b"", bytes(range(128)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentroll.llm.documents import boxed, unboxed
 from rentroll.llm.settings import prepare_session
+from rentroll.llm.words import UNSPACED
 from rentroll.operators.combine import broadcast_if_small
 from rentroll.sources.scratch import materialize
 
@@ -39,8 +40,8 @@ class Mixture:
 
 
 def word_count() -> Column:
-    """The default measure of tokens: runs of characters other than white space."""
-    return F.regexp_count("text", F.lit(r"\S+"))
+    """The default measure of tokens: runs between white space, and single characters in scripts that have none."""
+    return F.regexp_count("text", F.lit(rf"[^\s{UNSPACED}]+|\S"))
 
 
 def source_weights(sources: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -78,7 +79,9 @@ def mixing_schedule(documents: DataFrame, mixture: Mixture = Mixture(), tokens:
 
     Null sources are one source. Documents without tokens, such as null or empty texts, are never drawn.
     Repeated rows are drawn together, as one row with their summed tokens, and a null id is an id like
-    any other. Other columns are ignored, and an empty table gives an empty schedule.
+    any other. Sources of equal size get equal weights, and a document that lies exactly half within the
+    budget is drawn. A text of any length is counted and drawn whole. Other columns are ignored, and an
+    empty table gives an empty schedule.
     """
     progress = (F.col("position") / F.col("budget")).alias("progress")
     drawn = _draws(documents, mixture, word_count() if tokens is None else tokens)

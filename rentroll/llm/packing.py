@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.documents import boxed, unboxed
-from rentroll.llm.linear_grouping import Run, plan_runs
+from rentroll.llm.linear_grouping import plan_runs
 from rentroll.operators.ranking import number_rows
 from rentroll.sources.scratch import materialize
 
-_SLOT_COLUMNS = ("length", "first_rank", "pieces", "first_sequence", "times", "first_offset")
+_SLOT_COLUMNS = ("lane", "length", "first_rank", "pieces", "first_sequence", "times", "first_offset")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, lanes: int = 1) -> DataFrame:
     """Add `sequence_id` and a gapless `offset` to rows of `doc_id`, `piece` and `length`, in few sequences.
 
     The plan is made for the whole corpus at once by `plan_runs`, from the count of pieces per length.
@@ -23,6 +23,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFram
     rank. Ties in length go by `doc_id` and `piece`; repeated rows and rows without an id each get a
     slot. Other columns are carried along, unless they have an output's name. An empty table gives an
     empty result, and a length that is null or outside 1 to `capacity` raises a ValueError.
+
+    The ranked pieces are dealt in turn to `lanes` that are packed apart. Copies of a piece are neighbors
+    in rank, so up to that many of them never share a sequence.
     """
     stored = materialize(boxed(pieces, length=F.col("length").cast("long")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -30,10 +33,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFram
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have a length outside 1 to {capacity}.")
 
-    # A run splits at most a few times per length, so the capacity bounds the size of this table.
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_runs(histogram, capacity, groups), histogram))
-    ranked = number_rows(stored, "rank", ["length", "document.doc_id", "document.piece"])
-    placed = ranked.join(F.broadcast(slots), "length").where("rank - first_rank BETWEEN 0 AND pieces - 1")
+    # A run splits at most a few times per length, so the capacity and the lanes bound the size of this table.
+    slots = pieces.sparkSession.createDataFrame(_slots(_dealt(histogram, lanes), capacity, groups))
+    ranked = number_rows(stored, "rank", ["length", "document.doc_id", "document.piece", F.xxhash64("document")])
+    ranked = ranked.withColumns({"lane": (F.col("rank") - 1) % lanes, "rank": F.expr(f"(rank - 1) div {lanes}")})
+    placed = ranked.join(F.broadcast(slots), ["lane", "length"]).where("rank - first_rank BETWEEN 0 AND pieces - 1")
     return unboxed(
         placed,
         sequence_id=F.expr("first_sequence + (rank - first_rank) div times"),
@@ -50,16 +54,26 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return described.toDF("sequence_id", "ids", "doc_ids", "lengths")
 
 
-def _slots(runs: list[Run], histogram: Mapping[int, int]) -> pa.Table:
-    """Hand out consecutive ranks of each length to the places that the runs have for it."""
-    lengths = sorted(histogram)
-    next_rank = dict(zip(lengths, accumulate((histogram[length] for length in lengths), initial=1)))
+def _dealt(histogram: Mapping[int, int], lanes: int) -> list[dict[int, int]]:
+    """How many pieces of each length, in ascending order, each lane gets when they are dealt in that order."""
+    shares, first = [{} for _ in range(lanes)], 0
+    for length, count in sorted(histogram.items()):
+        for rank in range(first, first + min(count, lanes)):
+            shares[rank % lanes][length] = len(range(rank, first + count, lanes))
+        first += count
+    return shares
+
+
+def _slots(histograms: list[dict[int, int]], capacity: int, groups: int) -> pa.Table:
+    """Plan each lane, and hand out its consecutive ranks of each length to the places that the runs have for it."""
     rows, sequence = [], 0
-    for run in runs:
-        offset = 0
-        for length, times in run.contents:
-            rows.append((length, next_rank[length], times * run.sequences, sequence, times, offset))
-            next_rank[length] += times * run.sequences
-            offset += length * times
-        sequence += run.sequences
+    for lane, histogram in enumerate(histograms):
+        next_rank = dict(zip(histogram, accumulate(histogram.values(), initial=0)))
+        for run in plan_runs(histogram, capacity, groups):
+            offset = 0
+            for length, times in run.contents:
+                rows.append((lane, length, next_rank[length], times * run.sequences, sequence, times, offset))
+                next_rank[length] += times * run.sequences
+                offset += length * times
+            sequence += run.sequences
     return pa.table({name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(_SLOT_COLUMNS)})

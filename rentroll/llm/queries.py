@@ -119,11 +119,11 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None, lanes: int = 1) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, lanes=lanes)
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

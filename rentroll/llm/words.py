@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 1 << 20
+# Thai, Lao, kana and ideographs, which are written without spaces, as ranges of a Java pattern.
+UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
 # The step and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rentroll.llm import queries
 from rentroll.llm.mixing import Mixture, mix_documents, mixing_schedule, source_weights
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import corpus_folder, documents, prose
 
 SIZES = [9000, 700, 200, 100]
 MIXTURE = Mixture(target_entropy=0.9, max_epochs=9)
@@ -32,6 +33,32 @@ def test_the_repetition_limit_stops_the_flattening(spark):
     assert sum(row.budget for row in rows) == pytest.approx(2 * sum(SIZES), abs=2)
 
 
+def bisected_weights(sizes: list[int], mixture: Mixture) -> list[float]:
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        shares = [size**middle / sum(each**middle for each in sizes) for size in sizes]
+        entropy = -sum(share * math.log(share, len(sizes)) for share in shares)
+        epochs = max(mixture.budget * sum(sizes) * share / size for share, size in zip(shares, sizes))
+        low, high = (low, middle) if entropy <= mixture.target_entropy and epochs <= mixture.max_epochs else (middle, high)
+    return shares
+
+
+def test_the_job_reweights_a_skewed_corpus_as_plain_bisection_does(spark, tmp_path):
+    texts = {"web": ["one two three four"] * 600, "news": ["a b"] * 100, "poems": ["春眠不觉"] * 50, "law": ["x"] * 80}
+    rows = [(at, text, "en", source) for source, own in texts.items() for at, text in enumerate(own)]
+    draws = queries.source_mixture(spark, corpus_folder(tmp_path, documents=documents(spark, rows))).collect()
+    expected = dict(zip(texts, bisected_weights([2400, 200, 200, 80], Mixture())))
+    assert {row.source: row.weight for row in draws} == pytest.approx(expected, abs=1e-5)
+    drawn = {source: sum(row.tokens for row in draws if row.source == source) for source in texts}
+    assert drawn == pytest.approx({source: 2880 * weight for source, weight in expected.items()}, abs=2.5)
+    assert drawn["law"] == 100 and drawn["web"] < 2400
+
+
+def test_a_document_that_lies_half_within_the_budget_is_drawn(spark):
+    assert mixing_schedule(documents(spark, [(1, "a b"), (2, "c d")]), Mixture(budget=0.75)).count() == 2
+
+
 def test_the_ends_of_the_scale(spark):
     assert [row.budget for row in weights(spark, SIZES, Mixture(target_entropy=0.1))] == SIZES
     assert [row.budget for row in weights(spark, SIZES, Mixture(target_entropy=1, max_epochs=99))] == [2500] * 4

@@ -69,6 +69,33 @@ def test_configurations_find_the_optimum_where_best_fit_alone_does_not():
     assert sum(run.sequences for run in best_fit([], histogram, 100)) == 7000
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The optimum, from the best way to pack each subset: its full sequences, and how far the last is filled."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        before = [(*best[subset ^ 1 << at], length) for at, length in enumerate(lengths) if subset >> at & 1]
+        best.append(min((used, fill + size) if fill + size <= capacity else (used + 1, size) for used, fill, size in before))
+    return best[-1][0]
+
+
+def test_small_plans_are_within_one_sequence_of_an_exhaustive_search():
+    draw = random.Random(0)
+    cases = [draw.choices(range(10, 70), k=10) for _ in range(60)]
+    excess = [sum(run.sequences for run in plan_runs(Counter(each), 100, 256)) - fewest_sequences(each, 100) for each in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 6
+
+
+def test_lanes_keep_the_copies_of_a_piece_apart_at_little_cost(spark):
+    rows = [(at, 0, 1 + at * at % 23) for at in range(400) for _ in range(1 + at % 3)]
+    packed = pack_pieces(spark.createDataFrame(rows, "doc_id long, piece int, length long"), 64, lanes=3).collect()
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) == len(packed) == len(rows)
+    filled = Counter()
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) == 64 and len(filled) <= 1.02 * filled.total() / 64 + 3
+
+
 def test_sequences_give_back_every_document(spark, ids_of):
     rows = [(at, prose(at, at % 41)) for at in range(300)]
     packed = pack_pieces(token_pieces(documents(spark, rows), tokenizer_path(), 64, 1), 64, groups=16)

@@ -1,9 +1,15 @@
 """Ordinal regression on held-out ratings. The insult and the corrupted texts are made up for the test."""
 
+import math
+import re
+import string
+from collections import Counter
+
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from rentroll.llm import queries
+from rentroll.llm import quality, queries
 from rentroll.llm.quality import GOOD, Features, fit_ordinal, fit_quality_model, grades_from_flags, score_quality
 from tests.llm.corpus import documents, prose
 
@@ -44,6 +50,29 @@ def test_unseen_texts_get_their_grade_and_tails_fall_with_the_bar(spark, model):
     assert (tails[0] == 1).all() and (np.diff(tails, axis=0) < 0).all() and (tails[-1] == 0).all()
 
 
+def plain_scores(text: str, model: quality.OrdinalModel) -> tuple[float, float]:
+    """The expected grade and the probability of the top one, from a text's features one by one."""
+    words = text.split()
+    shapes = Counter(re.sub(r"\d+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word))) for word in words)
+    runs = list(zip(words, words[1:], words[2:]))
+    slots = {xxh3_64_intdigest(word.strip(string.punctuation).lower().encode()) % quality.FEATURES for word in words}
+    slots |= {~xxh3_64_intdigest(shape.encode()) % quality.FEATURES for shape in shapes if 10 * shapes[shape] >= len(words)}
+    slots |= {at for at, step in enumerate(quality._REPETITION_STEPS) if (len(runs) - len(set(runs))) / len(words) >= step}
+    score = sum(float(model.weights[slot]) for slot in slots)
+    tails = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds), 0]
+    return sum(grade * (tails[at] - tails[at + 1]) for at, grade in enumerate(model.grades)), tails[-2]
+
+
+def test_scores_equal_the_plain_ones_and_a_text_on_the_threshold_is_kept(spark, model):
+    texts = [f"{rated_text(seed)[0]} 42, " * (1 + seed % 3) for seed in range(1000, 1024)]
+    table = documents(spark, list(enumerate(texts)))
+    scored = sorted(score_quality(table, model, 5).collect())
+    assert np.allclose([row[1:3] for row in scored], [plain_scores(text, model) for text in texts])
+    bar = scored[2].tail_probability
+    kept = {row.doc_id for row in score_quality(table, model, 5, min_probability=bar).collect() if row.kept}
+    assert kept == {row.doc_id for row in scored if row.tail_probability >= bar}
+
+
 def test_odd_rows(spark, model):
     long_text = f"{prose(1002, 60)} " * 5000
     rows = [(1, None), (2, " "), (3, long_text), (4, long_text + "nincompoop")]
