@@ -4,10 +4,19 @@ Every stage reads whole texts of any length and turns an empty table into an emp
 last return the columns that they were given, whatever their names. A null id is an id like any other.
 """
 
+import logging
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.llm import language, mixing, near_duplicates, queries, secret_scan
-from rentroll.sources.scratch import materialize
+from rentroll.operators.ranking import number_rows
+from rentroll.sources.files import remove_temporary_folder
+from rentroll.sources.scratch import scratch_folder, temporary_scratch
+
+log = logging.getLogger(__name__)
+
+MIXTURE = mixing.Mixture()
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +49,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null sources are one source. Null and empty texts go, and repeated rows are drawn together.
     """
-    return mixing.mix_documents(docs)
+    return mixing.mix_documents(docs, MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in a training sequence, a document that was drawn twice in two places.
+    """Place every row in a training sequence, and a document that was drawn twice in two different ones.
 
-    A null or empty text is the end token alone. Pieces of equal length are placed in the order of their ids.
+    `draw` counts the copies of a piece from 1, so that with `doc_id` and `piece` it is a key. A null or
+    empty text is the end token alone. Pieces of equal length are placed in the order of their ids.
     """
-    return queries.packing_manifest(docs)
+    manifest = queries.packing_manifest(docs, lanes=math.ceil(MIXTURE.max_epochs))
+    return number_rows(manifest, "draw", ["sequence_id", "offset"], within=["doc_id", "piece"])
 
 
 STAGES = [
@@ -61,8 +72,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
+    """Apply the stages to the folder's documents. Each one's result is written as Parquet and read by the next.
+
+    Once a result is written, the stage's working tables and the result before it are freed. The rows that
+    each stage takes in and gives out are logged.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    rows_in, folders = docs.count(), []
+    for name, stage in STAGES:
+        folders.append(scratch_folder(spark))
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folders[-1]}/{name}")
+        if len(folders) > 1:
+            remove_temporary_folder(spark, folders[-2])
+        docs = spark.read.parquet(f"{folders[-1]}/{name}")
+        log.info("%s took in %d rows and gave out %d.", name, rows_in, rows_out := docs.count())
+        rows_in = rows_out
     return docs
