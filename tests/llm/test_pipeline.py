@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from rentroll.llm import queries
 from rentroll.llm.__main__ import main
+from rentroll.sources import scratch
 from rentroll.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose
 
@@ -50,9 +51,20 @@ def test_small_sources_gain_and_every_draw_is_packed(outputs):
     assert ids(row for row in outputs["packing"] if row.piece == 0) == ids(outputs["source_mixing"])
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_each_draw_has_a_key_and_no_sequence_holds_a_piece_twice(outputs):
+    manifest = outputs["packing"]
+    assert {row.draw for row in manifest} == {1, 2}
+    for column in ("draw", "sequence_id"):
+        assert len({(row.doc_id, row.piece, row[column]) for row in manifest}) == len(manifest)
+
+
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "scratch"))
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    with caplog.at_level("INFO", corpus_pipeline.log.name):
+        assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert [path.parent.name for path in (tmp_path / "scratch").glob("*/*/_SUCCESS")] == ["packing"]
+    assert "near_dedup took in 0 rows and gave out 0" in caplog.text
 
 
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
@@ -61,7 +73,10 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).first().category == "reserved"
 
 
-@pytest.mark.parametrize("job", [queries.pseudonymized_documents, queries.source_mixture, queries.document_secrets])
+@pytest.mark.filterwarnings("ignore:.*public key")
+@pytest.mark.parametrize(
+    "job", [queries.pseudonymized_documents, queries.source_mixture, queries.document_secrets, queries.dataset_manifest]
+)
 def test_jobs_of_built_in_functions_start_no_python_and_pair_no_rows(spark, tmp_path, monkeypatch, job):
     documents(spark, CLEAN[:3]).write.parquet(str(tmp_path / "documents.parquet"))
     writer, plans = type(spark.range(0).write), []
