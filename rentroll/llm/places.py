@@ -5,6 +5,7 @@ bitmaps, one bit for each row of a file, and these travel to the scans in place
 """
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +47,16 @@ class Marks:
         return self._filtered(rows, ~_is_marked())
 
     def _filtered(self, rows: DataFrame, condition: Column) -> DataFrame:
-        def wave(number: int) -> DataFrame:
-            is_own = F.pmod("stretch.file", F.lit(self._waves)) == number
+        def wave(first_file: int, next_wave: int) -> DataFrame:
+            is_own = F.col("stretch.file").between(first_file, next_wave - 1)
             own_rows = rows.withColumn("stretch", _stretch()).where(is_own)
             joined = own_rows.join(F.broadcast(self._bitmaps.where(is_own)), "stretch", "left")
             return joined.where(condition).select(rows.columns)
 
-        if self._waves == 1:
-            return wave(0)
-        return reduce(DataFrame.union, [materialize(wave(number)) for number in range(self._waves)])
+        # Files go by the hashes of their paths, so even ranges of all 64-bit numbers make even waves.
+        bounds = [2**64 * number // self._waves - 2**63 for number in range(self._waves + 1)]
+        waves = [wave(*each) for each in pairwise(bounds)]
+        return waves[0] if len(waves) == 1 else reduce(DataFrame.union, map(materialize, waves))
 
 
 def _stretch() -> Column:
