@@ -10,7 +10,7 @@ _GROUP = r"\p{XDigit}{1,4}+"
 _GROUPS = f"(?::{_GROUP})"
 # In order of precedence. Every repetition is bounded, so that matching stays linear in the text.
 FORMATS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+'-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){2,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?",
     "ipv6": rf"(?=[23fF]\p{{XDigit}}{{3}}:)(?=[a-fA-F:]{{0,9}}\d){_GROUP}"
     rf"(?:{_GROUPS}{{7}}|{_GROUPS}{{0,5}}:{_GROUPS}{{1,6}})",

@@ -148,7 +148,7 @@ def _context_scores(usages: DataFrame, words: DataFrame) -> DataFrame:
     leanings = voting.groupBy("neighbor", "side").agg((F.sum("vote") / (F.count("vote") + 2)).alias("leaning"))
     before, after = (F.expr(f"avg(if(side = '{side}', nvl(leaning, 0), NULL))") for side in ("before", "after"))
     leaning = join_aggregated(sides, leanings, ["neighbor", "side"], "left")
-    return leaning.groupBy("run").agg((before + after).alias("context"))
+    return leaning.groupBy("run").agg(F.round(before + after, 9).alias("context"))
 
 
 def _with_kinds(words: DataFrame, is_given: Column) -> DataFrame:

@@ -30,6 +30,7 @@ CASES = {
         "To Jo.Doe7@post.example.org, jo.doe7@post.example.org.",
         r"To ([A-Z][a-z]\.[A-Z][a-z]{2}\d@\w{4}\.\w{7}\.org), (?i:\1)\.",
     ),
+    "apostrophe": ("D'Arcy@mail.example.com", r"[A-Z]'[A-Z][a-z]{3}@\w{4}\.\w{7}\.com"),
     "cyrillic_email": ("пётр@почта.рф", r"[а-я]{4}@[а-я]{5}\.рф"),
     "phone": ("+1 (212) 555-0147 or 212.555.0147", r"\+1 \((\d{3})\) (\d{3})-(\d{4}) or \1\.\2\.\3"),
     "foreign_phone": ("+33 1 23 45 67 89", r"\+33 \d( \d\d){4}"),
