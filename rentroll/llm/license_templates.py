@@ -42,6 +42,7 @@ _FAMILIES = (
     Family("Apache", PERMISSIVE, "Apache Software License", "Apache License", ("1.0", "1.1", "2.0")),
     Family("Artistic", PERMISSIVE, "under the Artistic License", "Artistic License", ("1.0", "2.0")),
     Family("BSL", PERMISSIVE, "Boost Software License", "Boost", ("1.0",)),
+    Family("PSF", PERMISSIVE, "Python Software Foundation License", "Python License", ("2.0",)),
     Family("MPL", COPYLEFT, "Mozilla Public License", "Mozilla", ("1.0", "1.1"), (texts.MOZILLA_1_HEADER,)),
     Family("MPL", COPYLEFT, "Mozilla Public License", "Mozilla", ("2.0",), (texts.MOZILLA_2_HEADER,)),
     Family("EPL", COPYLEFT, "Eclipse Public License", "Eclipse", ("1.0", "2.0"), (texts.ECLIPSE_HEADER,)),

@@ -26,6 +26,7 @@ from rentroll.llm.settings import prepare_session
 from rentroll.llm.words import STEP, Words, scramble, slices, split_words
 
 _SIEVE_BITS = 20
+_WINDOW_CELLS = 1 << 18
 # A relative is a template of another license that holds this share of a template's bigrams.
 _KINSHIP = 1 / 3
 # "All rights reserved" this near a grant is part of its copyright line.
@@ -55,11 +56,12 @@ class Bigrams(NamedTuple):
 
 
 class Pattern(NamedTuple):
-    """A template's distinct bigrams with their counts, and sets of them with how many a passage must hold."""
+    """A template's distinct bigrams with their counts. A passage holds `needed` of those in each row of `telling`."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    demands: list[tuple[frozenset[int], int]]
+    telling: np.ndarray
+    needed: np.ndarray
 
 
 class Passage(NamedTuple):
@@ -166,7 +168,12 @@ def _patterns(templates: Sequence[Template], worded: Bigrams) -> list[Pattern]:
                 telling = frozenset(bigram for bigram, pair in pairs.items() if not their_words.issuperset(pair))
                 yield telling, math.ceil(len(telling) / 2)
 
-    return [Pattern(hashes, counts, list(set(demands(number)))) for number, (hashes, counts) in enumerate(counted)]
+    def pattern(number: int) -> Pattern:
+        (hashes, counts), wanted = counted[number], set(demands(number))
+        telling = np.array([[bigram in chosen for bigram in hashes.tolist()] for chosen, _ in wanted], np.float32)
+        return Pattern(hashes, counts, telling.reshape(len(wanted), len(hashes)), np.array([least for _, least in wanted]))
+
+    return list(map(pattern, range(len(templates))))
 
 
 def _size_bounds(pattern: Pattern, threshold: float) -> tuple[int, int]:
@@ -183,7 +190,7 @@ def _passages(
     bigrams: Bigrams, hits: np.ndarray, template: int, pattern: Pattern, threshold: float
 ) -> Iterator[Passage]:
     """The best passage from each start that the size bounds allow. A best passage begins and ends on a hit."""
-    hashes, counts, demands = pattern
+    hashes, counts, telling, needed = pattern
     size, (fewest, longest) = int(counts.sum()), _size_bounds(pattern, threshold)
     if not 0 < fewest <= len(hits):
         return
@@ -199,15 +206,20 @@ def _passages(
     used_up_from[order] = np.where((back >= 0) & (kinds[order[back.clip(0)]] == kinds[order]), order[back.clip(0)], -1)
 
     text_ends = np.searchsorted(bigrams.owners, bigrams.owners[hits[starts]], "right")
-    for first, limit in zip(starts, np.searchsorted(hits, np.minimum(hits[starts] + longest, text_ends))):
-        shared, lengths = np.cumsum(used_up_from[first:limit] < first), hits[first:limit] - hits[first] + 1
-        dice = 2 * shared / (lengths + size)
-        if dice[best := dice.argmax()] < threshold:
-            continue
-        held = set(bigrams.hashes[hits[first : first + best + 1]].tolist())
-        if all(len(held & telling) >= needed for telling, needed in demands):
-            evidence = 3 * shared[best] - lengths[best] - size
-            yield Passage(evidence, dice[best], template, hits[first], hits[first] + lengths[best])
+    lasts = np.searchsorted(hits, np.minimum(hits[starts] + longest, text_ends)) - 1
+    for part in range(0, len(starts), step := _WINDOW_CELLS // longest + 1):
+        first, last = starts[part : part + step, None], lasts[part : part + step, None]
+        reach = first + np.arange((last - first).max() + 1)
+        window, rows = np.minimum(reach, last), np.arange(len(first))
+        shared = np.cumsum((reach <= last) & (used_up_from[window] < first), axis=1)
+        best = (shared / (hits[window] - hits[first] + 1 + size)).argmax(axis=1)
+        held = np.zeros((len(first), len(hashes)), np.float32)
+        held[rows[:, None], kinds[np.minimum(window, first + best[:, None])]] = 1
+
+        begins, stops, shared = hits[first[:, 0]], hits[first[:, 0] + best] + 1, shared[rows, best]
+        evidence, dice = 3 * shared - (stops - begins + size), 2 * shared / (stops - begins + size)
+        for row in np.flatnonzero((dice >= threshold) & (held @ telling.T >= needed).all(axis=1)):
+            yield Passage(evidence[row], dice[row], template, begins[row], stops[row])
 
 
 def _without_overlaps(passages: list[Passage], bigram_count: int) -> list[Passage]:
