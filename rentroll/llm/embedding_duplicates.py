@@ -141,13 +141,14 @@ def close_blocks(sequence: DataFrame, dimensions: int, epsilon: float, last_bloc
 
 
 def close_leaves(projected: np.ndarray, first: range, second: range, epsilon: float) -> tuple[np.ndarray, np.ndarray]:
-    """Halve a sequence level by level, down to the pairs of leaves that may link a row of `first` to one of `second`."""
+    """Halve a sequence level by level, down to the pairs of leaves that may link `first` to `second`."""
     ones = others = np.zeros(1, np.int64)
     for level in reversed(range(((len(projected) - 1) // _LEAF_ROWS).bit_length())):
         starts = np.arange(0, len(projected), size := _LEAF_ROWS << level)
         low, high = np.minimum.reduceat(projected, starts), np.maximum.reduceat(projected, starts)
         ones, others = (2 * ones[:, None] + [0, 0, 1, 1]).ravel(), (2 * others[:, None] + [0, 1, 0, 1]).ravel()
-        wanted = (ones <= others) & (ones * size < first.stop) & (second.start // size <= others) & (others < len(starts))
+        overlap = (ones * size < first.stop) & (second.start // size <= others) & (others < len(starts))
+        wanted = overlap & (ones <= others)
         ones, others = ones[wanted], others[wanted]
         gaps = np.maximum(low[ones] - high[others], low[others] - high[ones]).clip(min=0)
         are_close = np.square(gaps).sum(axis=1) <= epsilon**2
@@ -160,7 +161,8 @@ def _tiles(sequence: DataFrame, pairs: DataFrame, stripe_blocks: int) -> Grouped
     """For each pair of stripes, the points of those blocks that are close to a block of the other stripe."""
     stripes = [f"{side} div {stripe_blocks} AS {side}" for side in ("first", "second")]
     sides = pairs.withColumn("block", F.explode(F.array("first", "second"))).selectExpr("scope", "block", *stripes)
-    points = sequence.selectExpr("scope", "block", f"block div {stripe_blocks} stripe", "position", "copies", "embedding")
+    stripe = F.expr(f"block div {stripe_blocks} AS stripe")
+    points = sequence.select("scope", "block", stripe, "position", "copies", "embedding")
     return points.join(sides.distinct(), ["scope", "block"]).groupBy("scope", "first", "second")
 
 

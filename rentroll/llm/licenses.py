@@ -171,7 +171,8 @@ def _patterns(templates: Sequence[Template], worded: Bigrams) -> list[Pattern]:
     def pattern(number: int) -> Pattern:
         (hashes, counts), wanted = counted[number], set(demands(number))
         telling = np.array([[bigram in chosen for bigram in hashes.tolist()] for chosen, _ in wanted], np.float32)
-        return Pattern(hashes, counts, telling.reshape(len(wanted), len(hashes)), np.array([least for _, least in wanted]))
+        needed = np.array([least for _, least in wanted])
+        return Pattern(hashes, counts, telling.reshape(len(wanted), len(hashes)), needed)
 
     return list(map(pattern, range(len(templates))))
 

@@ -58,7 +58,8 @@ def build_manifest(
     # Wrapped in a struct, a null group joins like any other.
     hashed = documents.select("doc_id", F.struct(group).alias("tree"), leaf.alias("digest"), note.alias("note"))
     # Repeated rows are equal leaves in any order. Their numbers only let a sort divide them among tasks.
-    leaves = _ranked(materialize(hashed.withColumn("row", F.monotonically_increasing_id())), ["doc_id", "digest", "row"])
+    hashed = materialize(hashed.withColumn("row", F.monotonically_increasing_id()))
+    leaves = _ranked(hashed, ["doc_id", "digest", "row"])
     group_records, subroots = _hash_up(leaves, fan_out)
     subroots = _ranked(subroots.selectExpr("tree AS group", "0 AS tree", "digest", "height"), ["group"])
     top_records, roots = _hash_up(subroots, fan_out)

@@ -75,7 +75,8 @@ def _classes(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
     signed = materialize(_sign(rows, settings).withColumn("node", F.monotonically_increasing_id()))
     is_unnamed = F.col("doc_id").isNull().alias("is_unnamed")
     first_copy = F.min(F.struct(is_unnamed, "doc_id", "node", "place")).alias("first")
-    distinct = materialize(signed.where("digest IS NOT NULL").groupBy("digest").agg(first_copy).select("digest", "first.*"))
+    copies = signed.where("digest IS NOT NULL").groupBy("digest")
+    distinct = materialize(copies.agg(first_copy).select("digest", "first.*"))
 
     members = _shared(Marks(distinct).marked(signed).select("node", F.explode("buckets").alias("bucket")), "bucket")
     candidates = materialize(distinct.select("node", "place").join(members.select("node").distinct(), "node"))
@@ -100,8 +101,8 @@ def _sign(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
                 buckets = pa.ListArray.from_arrays(offsets, keys[has_words].ravel())
                 yield batch[part].select(["place", "doc_id", "digest"]).append_column("buckets", buckets)
 
-    keyed = rows.withColumn("digest", digest(F.col("text")))
-    return keyed.mapInArrow(sign, "place struct<file: long, row: long>, doc_id long, digest binary, buckets array<long>")
+    schema = "place struct<file: long, row: long>, doc_id long, digest binary, buckets array<long>"
+    return rows.withColumn("digest", digest(F.col("text"))).mapInArrow(sign, schema)
 
 
 def _shared(entries: DataFrame, key: str) -> DataFrame:

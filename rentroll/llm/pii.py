@@ -40,8 +40,9 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     cut = {"gaps": F.split(text, SPAN), "spans": F.regexp_extract_all(text, F.lit(SPAN), 0)}
     emptied = F.col("document").withField("text", F.lit(""))
     texts = materialize(personal.marked(rows).withColumns(cut | {"document": emptied}))
-    spans = texts.select("place", F.posexplode("spans").alias("index", "surface")).withColumn("part", F.lower("surface"))
-    spans = materialize(with_entities(spans.join(names, ["place", "part"], "left")).drop("part"))
+    spans = texts.select("place", F.posexplode("spans").alias("index", "surface"))
+    spans = spans.withColumn("part", F.lower("surface")).join(names, ["place", "part"], "left").drop("part")
+    spans = materialize(with_entities(spans))
 
     pieces = F.zip_with("gaps", "written", lambda gap, written: F.concat_ws("", gap, written))
     rewritten = texts.drop("spans").join(_rewritten(spans, secret), "place")

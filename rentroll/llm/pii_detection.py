@@ -54,7 +54,8 @@ def with_entities(spans: DataFrame) -> DataFrame:
         .when(kind == "family", F.regexp_replace(F.lower(surface), f"(?<=..){GENDERED_ENDING}", ""))
         .otherwise(F.lower(surface))
     )
-    return spans.withColumn("kind", F.when(surface.rlike(r"[\d@]"), by_format).otherwise(kind)).withColumn("value", value)
+    classified = spans.withColumn("kind", F.when(surface.rlike(r"[\d@]"), by_format).otherwise(kind))
+    return classified.withColumn("value", value)
 
 
 def _in_full(address: Column) -> Column:

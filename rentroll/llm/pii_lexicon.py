@@ -24,18 +24,19 @@ TITLES = {
 }
 
 # Lowercase words that stand inside names. They stay in the text.
-PARTICLES = "al, bin, da, de, de la, de los, del, della, di, dos, du, ibn, van, van de, van den, van der, von".split(", ")
+PARTICLES = [*"al bin da de del della di dos du ibn van von".split(), "de la", "de los", "van de", "van den", "van der"]
 
 # Words that are often capitalized next to a name without being part of it.
-OPENERS = """After Also Although And As At Because Before But By Dear For From Hello Hi However If In Of On Or Please Since
-    Thanks That The Then This To Today When While With Yesterday Monday Tuesday Wednesday Thursday Friday Saturday Sunday
-    January February September October November December Bonjour Cher Chère Der Die Hallo Hola Les Liebe Lieber""".split()
+OPENERS = """After Also Although And As At Because Before But By Dear For From Hello Hi However If In Of On Or Please
+    Since Thanks That The Then This To Today When While With Yesterday
+    Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February September October November December
+    Bonjour Cher Chère Der Die Hallo Hola Les Liebe Lieber""".split()
 
 # Words that make a run the name of an organization, a place or a thing.
-NOT_PEOPLE = """Academy Act Agency Agreement Airport Association Avenue Bank Center Centre City College Commission Committee
-    Commons Company Corp Corporation Council County Department Foundation GmbH Group Hospital Hotel Inc Institute
-    International Island Kingdom Library Licence License LLC Ltd Ministry Museum National Office Project Republic River
-    Road School Society Software States Station Street Systems Union University Version""".split()
+NOT_PEOPLE = """Academy Act Agency Agreement Airport Association Avenue Bank Center Centre City College Commission
+    Committee Commons Company Corp Corporation Council County Department Foundation GmbH Group Hospital Hotel Inc
+    Institute International Island Kingdom Library Licence License LLC Ltd Ministry Museum National Office Project
+    Republic River Road School Society Software States Station Street Systems Union University Version""".split()
 
 # Endings that mark an unlisted given name as a woman's.
 FEMALE_ENDING = "(?:a|ah|ie|ine|elle|ette|lyn|[ая]|[αάηή])$"

@@ -53,7 +53,8 @@ def written_like(surface: Column, kind: Column, surrogate: Column) -> Column:
         return F.when(surface.rlike(r"^\P{Ll}*$") & surface.rlike(r"\p{Lu}"), F.upper(written)).otherwise(written)
 
     significant = r"[1-9a-fA-F]\p{XDigit}*"
-    groups = F.zip_with(F.split(surface, significant), F.regexp_extract_all(surrogate, F.lit(significant), 0), _concatenated)
+    new_groups = F.regexp_extract_all(surrogate, F.lit(significant), 0)
+    groups = F.zip_with(F.split(surface, significant), new_groups, _concatenated)
     cased = _joined(F.zip_with(F.split(surface, ""), F.split(surrogate, ""), in_its_case))
     ending = F.regexp_extract(F.lower(surface), f"(?<=..){GENDERED_ENDING}", 0)
     return (

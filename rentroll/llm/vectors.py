@@ -61,7 +61,7 @@ class Vectors:
         return products / np.outer(self._norms[left], self._norms[right])
 
     def paired_cosines(self, rows: np.ndarray, other: "Vectors", other_rows: np.ndarray) -> np.ndarray:
-        """The cosine of each row with the other's row in the same place. It does not depend on the rest of the batch."""
+        """The cosine of each row with the other's row in the same place, whatever else is in the batch."""
         common, products = np.minimum(self.lengths[rows], other.lengths[other_rows]), []
         cuts = np.flatnonzero(np.diff(np.cumsum(common) // _PRODUCTS_AT_ONCE)) + 1
         for ones, others, lengths in zip(*(np.split(each, cuts) for each in (rows, other_rows, common))):

@@ -51,8 +51,8 @@ def crowded_rows() -> list[tuple]:
     marks = [*["a ", "b ", "A\t", "c  "] * 8, "É ", "é ", "😀 ", "￿ ", "x y ", "\0 ", *".,;:!?\n\v\f\r"]
     languages = ["en", "en", None, "und", "", "a b"]
     rows = [(at % 90, "".join(draw.choices(marks, k=draw.randint(0, 80))), draw.choice(languages)) for at in range(400)]
-    rows += [(None, prose(1, 700), "de")] * 4 + [(1, None, "en"), (2, "", "xx"), (3, " . ", "xx"), (4, "a " * 600, "en")]
-    return rows
+    rows += [(1, None, "en"), (2, "", "xx"), (3, " . ", "xx"), (4, "a " * 600, "en")]
+    return rows + [(None, prose(1, 700), "de")] * 4
 
 
 @pytest.mark.parametrize("shard_edges", [40, 3000, 10**9])

@@ -40,7 +40,8 @@ def bisected_weights(sizes: list[int], mixture: Mixture) -> list[float]:
         shares = [size**middle / sum(each**middle for each in sizes) for size in sizes]
         entropy = -sum(share * math.log(share, len(sizes)) for share in shares)
         epochs = max(mixture.budget * sum(sizes) * share / size for share, size in zip(shares, sizes))
-        low, high = (low, middle) if entropy <= mixture.target_entropy and epochs <= mixture.max_epochs else (middle, high)
+        may_fall = entropy <= mixture.target_entropy and epochs <= mixture.max_epochs
+        low, high = (low, middle) if may_fall else (middle, high)
     return shares
 
 

@@ -53,7 +53,8 @@ def test_odd_rows_and_ties(spark):
 def test_oversized_vectors_are_scored_whole_and_widen_no_other(spark):
     ordinary = list(enumerate(np.random.default_rng(2).normal(size=(3000, 8)).tolist()))
     head, tail = ordinary[0][1], [1.0] * 100_000
-    table = embeddings(spark, [*ordinary, (3000, head + [0.0] * 100_000), (3001, head + tail), (3002, [0.0] * 8 + tail)])
+    oversized = [(3000, head + [0.0] * 100_000), (3001, head + tail), (3002, [0.0] * 8 + tail)]
+    table = embeddings(spark, ordinary + oversized)
     index = build_index(table)
     found = search(index, table.where("vec_id IN (0, 3001, 3002)"), 1, leaf_visits=999).select("query_id", "vec_id")
     assert index.tree.centers.shape[1] == 8 and dict(found.collect()) == {0: 3000, 3001: 3002, 3002: 3001}

@@ -74,14 +74,16 @@ def fewest_sequences(lengths: list[int], capacity: int) -> int:
     best = [(1, 0)]
     for subset in range(1, 1 << len(lengths)):
         before = [(*best[subset ^ 1 << at], length) for at, length in enumerate(lengths) if subset >> at & 1]
-        best.append(min((used, fill + size) if fill + size <= capacity else (used + 1, size) for used, fill, size in before))
+        after = [(used, fill + size) if fill + size <= capacity else (used + 1, size) for used, fill, size in before]
+        best.append(min(after))
     return best[-1][0]
 
 
 def test_small_plans_are_within_one_sequence_of_an_exhaustive_search():
     draw = random.Random(0)
     cases = [draw.choices(range(10, 70), k=10) for _ in range(60)]
-    excess = [sum(run.sequences for run in plan_runs(Counter(each), 100, 256)) - fewest_sequences(each, 100) for each in cases]
+    planned = [sum(run.sequences for run in plan_runs(Counter(lengths), 100, 256)) for lengths in cases]
+    excess = [sequences - fewest_sequences(lengths, 100) for sequences, lengths in zip(planned, cases)]
     assert set(excess) <= {0, 1} and sum(excess) <= 6
 
 

@@ -46,7 +46,10 @@ CASES = {
     "greek": ("Ελένη Νικολάου", one_of("Greek", FEMALE) + " [Α-Ω][α-ω]+ου"),
     "spaced_phone": ("646 555 0199, 01 23 45 67 89", r"\d{3} \d{3} \d{4}, 0\d( \d\d){4}"),
     "iban": ("GB82 WEST 1234 5698 7654 32 BIC", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d BIC"),
-    "ipv6": ("2001:db8::8a2e:370 2001:0DB8:0:0:0:0:8A2E:0370", r"2001:(\w{3})::(\w{4}):(\w{3}) (?i:2001:0\1(:0){4}:\2:0\3)"),
+    "ipv6": (
+        "2001:db8::8a2e:370 2001:0DB8:0:0:0:0:8A2E:0370",
+        r"2001:(\w{3})::(\w{4}):(\w{3}) (?i:2001:0\1(:0){4}:\2:0\3)",
+    ),
     "double": ("Hans-Peter Müller und Jean-Pierre Dupont", f"{HE}-{HE} {FAMILY} und {HE}-{HE} {FAMILY}"),
     "two_families": ("Maria Garcia Lopez", f"{SHE} {FAMILY} {FAMILY}"),
     "unlisted": ("Kevin Smith met Aisha Khan and Wei Zhang", f"{HE} {FAMILY} met {SHE} {FAMILY} and {HE} {FAMILY}"),
@@ -139,8 +142,8 @@ def test_a_hundred_thousand_given_names_get_distinct_single_words(spark):
     assert all(re.fullmatch(SHE, surrogate.capitalize()) for surrogate in assigned["surrogate"])
 
 
-UNLISTED = """Aarav Akira Amara Bjorn Chidi Dmitri Eszter Farid Giulia Hiroshi Ingrid Jamal Kwame Leila Mateo Nadia Oksana
-    Pavel Quentin Rohan Siobhan Tariq Uma Vikram Wanjiru Ximena Yusuf Zainab""".split()
+UNLISTED = """Aarav Akira Amara Bjorn Chidi Dmitri Eszter Farid Giulia Hiroshi Ingrid Jamal Kwame Leila Mateo Nadia
+    Oksana Pavel Quentin Rohan Siobhan Tariq Uma Vikram Wanjiru Ximena Yusuf Zainab""".split()
 FAMILIES = """Abara Bianchi Castellanos Dubois Eriksen Fujimoto Gallagher Haddad Ivanovic Jankowski Kowalczyk Lindqvist
     Mbeki Nakamura Okonkwo Papadakis Quiroga Rasmussen Sandoval Takahashi Uchenna Vasquez Wojcik Yilmaz""".split()
 # Words that are names as well as nouns, and words that make up the names of things.
@@ -166,7 +169,8 @@ def test_names_outside_the_list_are_found_and_replaced_one_to_one(spark):
         f"{prose(at, 9)} {draw.choice(frames).format(run)} {prose(-at, 9)}. {ordinary}"
         for at, (_, run, frames) in enumerate(cases)
     ]
-    results = sorted(pseudonymize(documents(spark, list(enumerate(texts))), "secret").select("doc_id", "text").collect())
+    table = documents(spark, list(enumerate(texts)))
+    results = sorted(pseudonymize(table, "secret").select("doc_id", "text").collect())
 
     pairs, replaced = set(), Counter()
     for (kind, run, _), before, (_, after) in zip(cases, texts, results, strict=True):

@@ -55,9 +55,10 @@ def plain_scores(text: str, model: quality.OrdinalModel) -> tuple[float, float]:
     words = text.split()
     shapes = Counter(re.sub(r"\d+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word))) for word in words)
     runs = list(zip(words, words[1:], words[2:]))
-    slots = {xxh3_64_intdigest(word.strip(string.punctuation).lower().encode()) % quality.FEATURES for word in words}
-    slots |= {~xxh3_64_intdigest(shape.encode()) % quality.FEATURES for shape in shapes if 10 * shapes[shape] >= len(words)}
-    slots |= {at for at, step in enumerate(quality._REPETITION_STEPS) if (len(runs) - len(set(runs))) / len(words) >= step}
+    hashes = [xxh3_64_intdigest(word.strip(string.punctuation).lower().encode()) for word in words]
+    hashes += [~xxh3_64_intdigest(shape.encode()) for shape, count in shapes.items() if 10 * count >= len(words)]
+    repeated = (len(runs) - len(set(runs))) / len(words)
+    slots = {each % quality.FEATURES for each in hashes} | set(np.flatnonzero(repeated >= quality._REPETITION_STEPS))
     score = sum(float(model.weights[slot]) for slot in slots)
     tails = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds), 0]
     return sum(grade * (tails[at] - tails[at + 1]) for at, grade in enumerate(model.grades)), tails[-2]
