@@ -1,4 +1,4 @@
-"""What the published comparisons rest on: the earlier figures, the month that they are from, and the number of peers."""
+"""What the published comparisons rest on: the earlier figures, their month, and the number of peers."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

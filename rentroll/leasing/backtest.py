@@ -47,8 +47,8 @@ def occupancy_scenario_backtest(
         replayed(vacancies, F.col("vacancy_end_date") < as_of),
         by=_REPLAY,
     )
-    ends = F.col("lease_end_date")
-    expirations = replayed(exposed_leases, (F.col("lease_start_date") <= as_of) & (ends > as_of) & (ends <= horizon_end))
+    starts, ends = F.col("lease_start_date"), F.col("lease_end_date")
+    expirations = replayed(exposed_leases, (starts <= as_of) & (ends > as_of) & (ends <= horizon_end))
     is_mitigated = (F.col("successor_signed_date") <= as_of).eqNullSafe(True)
     expirations = expirations.withColumns({"expiration_date": ends, "is_mitigated": is_mitigated})
     recovery = expected_recovery(expirations, behavior, F.filter(month_ends, lambda day: day <= horizon_end), _REPLAY)

@@ -36,8 +36,9 @@ class BucketedTable(Table):
 
     def _store(self, rows: DataFrame, folder: str, manifest: Manifest) -> None:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, self.key).write.bucketBy(buckets, self.key)
         with _catalog_name(self.spark) as name:
-            rows.repartition(buckets, self.key).write.bucketBy(buckets, self.key).saveAsTable(name, "parquet", path=folder)
+            writer.saveAsTable(name, "parquet", path=folder)
         files.write_text(self.spark, f"{folder}/{_BUCKET_COUNT}", str(buckets))
 
 

@@ -77,15 +77,17 @@ def stream_sla_breach_alerts(
     job = StreamJob("sla_breach_alerts", spark, source_dir, target_dir, max_batch_bytes, as_of)
     cutoff = moment(job.portfolio.clock.cutoff)
     deadline = F.col("opened_at") + F.col("resolution_target_hours") * F.expr("INTERVAL 1 HOUR")
-    order, is_timely = [_KEY, "property_id", "priority", "deadline_at"], is_true(F.expr("first_closed_at <= deadline_at"))
+    order = [_KEY, "property_id", "priority", "deadline_at"]
+    is_timely = is_true(F.expr("first_closed_at <= deadline_at"))
 
     def first_closes(events: DataFrame) -> DataFrame:
-        due = under_policy(events, job.portfolio.sla_policy).withColumn("deadline_at", deadline).where(deadline < cutoff)
-        return due.groupBy(order).agg(F.expr(f"min({_CLOSED_AT}) AS first_closed_at"))
+        due = under_policy(events, job.portfolio.sla_policy).withColumn("deadline_at", deadline)
+        return due.where(deadline < cutoff).groupBy(order).agg(F.expr(f"min({_CLOSED_AT}) AS first_closed_at"))
 
     closes = _per_batch(job, job.valid(_EVENTS).where(F.col("event_at") <= cutoff), first_closes)
-    watched = closes.groupBy(order).agg(F.min("first_closed_at").alias("first_closed_at"), F.max(~is_timely).alias("raised"))
-    news = watched.where("raised").select(*order, "first_closed_at", is_timely.alias("is_withdrawn"))
+    was_raised = F.max(~is_timely).alias("was_raised")
+    watched = closes.groupBy(order).agg(F.min("first_closed_at").alias("first_closed_at"), was_raised)
+    news = watched.where("was_raised").select(*order, "first_closed_at", is_timely.alias("is_withdrawn"))
     alerts = job.table("sla_breach_alerts")
     job.run(news, lambda changed, _: alerts.upsert(changed, [_KEY]))
     return alerts.read().where("NOT is_withdrawn").drop("is_withdrawn")

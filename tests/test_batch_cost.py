@@ -27,7 +27,7 @@ def deliver_day(source_dir: str, day: int, count: int) -> None:
 
 
 @pytest.mark.parametrize("job", [merge_all, stream_payment_matching, stream_work_order_state, stream_sla_breach_alerts])
-def test_cost_stays_flat_when_the_history_grows_tenfold_and_no_batch_is_small(spark, tmp_path, settings, monkeypatch, job):
+def test_cost_stays_flat_when_the_history_grows_tenfold(spark, tmp_path, settings, monkeypatch, job):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(combine, "BROADCAST_ENTRIES", 0)
     source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, leases=[{"lease_id": "L1"}])
