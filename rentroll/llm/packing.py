@@ -1,10 +1,11 @@
 """Best-fit packing of tokenized documents into training sequences, without cutting any that fits."""
 
+import math
 from collections.abc import Mapping
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.documents import boxed, unboxed
@@ -13,6 +14,7 @@ from rentroll.operators.ranking import number_rows
 from rentroll.sources.scratch import materialize
 
 _SLOT_COLUMNS = ("lane", "length", "first_rank", "pieces", "first_sequence", "times", "first_offset")
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, lanes: int = 1) -> DataFrame:
@@ -25,7 +27,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, lanes: int
     empty result, and a length that is null or outside 1 to `capacity` raises a ValueError.
 
     The ranked pieces are dealt in turn to `lanes` that are packed apart. Copies of a piece are neighbors
-    in rank, so up to that many of them never share a sequence.
+    in rank, so up to that many of them never share a sequence. Packing brings like lengths together, so
+    the sequences are numbered across the plan: read in that order, any stretch has the corpus's own mixture.
     """
     stored = materialize(boxed(pieces, length=F.col("length").cast("long")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -34,13 +37,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, lanes: int
         raise ValueError(f"{histogram[None]} pieces have a length outside 1 to {capacity}.")
 
     # A run splits at most a few times per length, so the capacity and the lanes bound the size of this table.
-    slots = pieces.sparkSession.createDataFrame(_slots(_dealt(histogram, lanes), capacity, groups))
+    planned, sequences = _slots(_dealt(histogram, lanes), capacity, groups)
+    slots = pieces.sparkSession.createDataFrame(planned)
     ranked = number_rows(stored, "rank", ["length", "document.doc_id", "document.piece", F.xxhash64("document")])
     ranked = ranked.withColumns({"lane": (F.col("rank") - 1) % lanes, "rank": F.expr(f"(rank - 1) div {lanes}")})
     placed = ranked.join(F.broadcast(slots), ["lane", "length"]).where("rank - first_rank BETWEEN 0 AND pieces - 1")
     return unboxed(
         placed,
-        sequence_id=F.expr("first_sequence + (rank - first_rank) div times"),
+        sequence_id=_interleaved(F.expr("first_sequence + (rank - first_rank) div times"), max(sequences, 1)),
         offset=F.expr("first_offset + (rank - first_rank) % times * length"),
     )
 
@@ -64,8 +68,8 @@ def _dealt(histogram: Mapping[int, int], lanes: int) -> list[dict[int, int]]:
     return shares
 
 
-def _slots(histograms: list[dict[int, int]], capacity: int, groups: int) -> pa.Table:
-    """Plan each lane, and hand out its consecutive ranks of each length to the places that the runs have for it."""
+def _slots(histograms: list[dict[int, int]], capacity: int, groups: int) -> tuple[pa.Table, int]:
+    """Plan each lane, hand out its ranks of each length to the runs' places for it, and count the sequences."""
     rows, sequence = [], 0
     for lane, histogram in enumerate(histograms):
         next_rank = dict(zip(histogram, accumulate(histogram.values(), initial=0)))
@@ -76,4 +80,11 @@ def _slots(histograms: list[dict[int, int]], capacity: int, groups: int) -> pa.T
                 next_rank[length] += times * run.sequences
                 offset += length * times
             sequence += run.sequences
-    return pa.table({name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(_SLOT_COLUMNS)})
+    columns = {name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(_SLOT_COLUMNS)}
+    return pa.table(columns), sequence
+
+
+def _interleaved(number: Column, count: int) -> Column:
+    """The turn at which strides of a golden section around 0 to `count` - 1 reach a number. They reach each once."""
+    stride = next(step for step in range(round(count * _GOLDEN_SECTION), count + 1) if math.gcd(step, count) == 1)
+    return (number.cast("decimal(18)") * pow(stride, -1, count) % count).cast("long")

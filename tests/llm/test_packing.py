@@ -98,6 +98,14 @@ def test_lanes_keep_the_copies_of_a_piece_apart_at_little_cost(spark):
     assert max(filled.values()) == 64 and len(filled) <= 1.02 * filled.total() / 64 + 3
 
 
+def test_every_stretch_of_the_sequences_has_the_mixture_of_the_whole(spark):
+    books, posts = [(at, 0, 64) for at in range(300)], [(at, 0, 8) for at in range(1000, 6600)]
+    packed = pack_pieces(spark.createDataFrame(books + posts, "doc_id long, piece int, length long"), 64).collect()
+    assert {row.sequence_id for row in packed} == set(range(1000))
+    of_books = [row.sequence_id for row in packed if row.length == 64]
+    assert all(12 <= sum(first <= at < first + 50 for at in of_books) <= 18 for first in range(950))
+
+
 def test_sequences_give_back_every_document(spark, ids_of):
     rows = [(at, prose(at, at % 41)) for at in range(300)]
     packed = pack_pieces(token_pieces(documents(spark, rows), tokenizer_path(), 64, 1), 64, groups=16)
