@@ -55,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row in a training sequence, and a document that was drawn twice in two different ones.
 
+    `sequence_id` is the order to train in: any stretch of it holds the sources in their mixed shares.
     `draw` counts the copies of a piece from 1, so that with `doc_id` and `piece` it is a key. A null or
     empty text is the end token alone. Pieces of equal length are placed in the order of their ids.
     """
