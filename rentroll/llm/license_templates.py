@@ -27,8 +27,8 @@ class Family(NamedTuple):
 
 
 # From the fewest demands on a user of the text to the most.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "reserved")
-PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, NO_DERIVATIVES, NONCOMMERCIAL, RESERVED = CATEGORIES
+CATEGORIES = ("public_domain", "permissive", "copyleft", "limited_use", "no_derivatives", "noncommercial", "reserved")
+PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, LIMITED_USE, NO_DERIVATIVES, NONCOMMERCIAL, RESERVED = CATEGORIES
 
 _GNU = (texts.GNU_HEADER, texts.GNU_SINGLE_VERSION, "version {version} of the {name}")
 _APACHE = (texts.APACHE_HEADER, f"{texts.APACHE_HEADER} {texts.APACHE_DISCLAIMER}")
@@ -36,13 +36,15 @@ _FAMILIES = (
     Family("MIT", PERMISSIVE, "MIT License", "MIT"),
     Family("ISC", PERMISSIVE, "ISC License", "ISC"),
     Family("BSD", PERMISSIVE, "BSD License", "BSD"),
-    Family("BSD", PERMISSIVE, "BSD-style license", "BSD"),
     Family("Zlib", PERMISSIVE, "zlib License", "zlib"),
     Family("Apache", PERMISSIVE, "Apache License", "Apache", ("2.0",), _APACHE),
     Family("Apache", PERMISSIVE, "Apache Software License", "Apache License", ("1.0", "1.1", "2.0")),
     Family("Artistic", PERMISSIVE, "under the Artistic License", "Artistic License", ("1.0", "2.0")),
     Family("BSL", PERMISSIVE, "Boost Software License", "Boost", ("1.0",)),
     Family("PSF", PERMISSIVE, "Python Software Foundation License", "Python License", ("2.0",)),
+    Family("MS-PL", PERMISSIVE, "Microsoft Public License", "Microsoft"),
+    Family("OGL-UK", PERMISSIVE, "Open Government Licence", "Government", ("1.0", "2.0", "3.0")),
+    Family("OFL", COPYLEFT, "SIL Open Font License", "Font", ("1.0", "1.1")),
     Family("MPL", COPYLEFT, "Mozilla Public License", "Mozilla", ("1.0", "1.1"), (texts.MOZILLA_1_HEADER,)),
     Family("MPL", COPYLEFT, "Mozilla Public License", "Mozilla", ("2.0",), (texts.MOZILLA_2_HEADER,)),
     Family("EPL", COPYLEFT, "Eclipse Public License", "Eclipse", ("1.0", "2.0"), (texts.ECLIPSE_HEADER,)),
@@ -54,6 +56,35 @@ _FAMILIES = (
     Family("LGPL", COPYLEFT, "GNU Lesser General Public License", "Lesser", ("2.0", "2.1", "3.0"), _GNU),
     Family("AGPL", COPYLEFT, "GNU Affero General Public License", "Affero", ("1.0", "3.0"), _GNU),
     Family("GFDL", COPYLEFT, "GNU Free Documentation License", "", ("1.1", "1.2", "1.3"), (texts.GNU_DOCUMENT_HEADER,)),
+    Family("BUSL", LIMITED_USE, "Business Source License", "Business", ("1.1",)),
+    Family("SSPL", LIMITED_USE, "Server Side Public License", "Server License", ("1.0",)),
+    Family("Elastic", LIMITED_USE, "Elastic License", "Elastic", ("2.0",)),
+)
+
+# Short ways to grant a license, or to point to its text. A match must reach from the first word to the last.
+_MENTIONS = {
+    ("Public-Domain", PUBLIC_DOMAIN): ("released into the public domain", "dedicated to the public domain"),
+    ("CC0-1.0", PUBLIC_DOMAIN): ("CC0 1.0", "Creative Commons Zero", "creativecommons.org/publicdomain/zero"),
+    ("WTFPL", PUBLIC_DOMAIN): ("under the WTFPL", "License: WTFPL", "Identifier: WTFPL"),
+    ("MIT", PERMISSIVE): ("MIT-style license", "licensed under MIT"),
+    ("BSD", PERMISSIVE): ("BSD-style license",),
+    ("BSD-2-Clause", PERMISSIVE): ("Simplified BSD",),
+    ("BSD-3-Clause", PERMISSIVE): ("New BSD License", "Modified BSD License", "Revised BSD License"),
+    ("Apache-2.0", PERMISSIVE): ("Apache-2.0", "licensed under Apache 2.0", "apache.org/licenses/LICENSE-2.0"),
+    **{(code, COPYLEFT): (f"GNU {code}", f"under the {code}") for code in ("GPL", "LGPL", "AGPL", "GFDL")},
+    ("Proprietary", RESERVED): ("Unauthorized copying of this file, via any medium, is strictly prohibited",),
+}
+
+# "All rights reserved" in English, German, French, Spanish, Portuguese, Italian, Dutch and Russian.
+_RESERVATIONS = (
+    "All rights reserved",
+    "Alle Rechte vorbehalten",
+    "Tous droits réservés",
+    "Todos los derechos reservados",
+    "Todos os direitos reservados",
+    "Tutti i diritti riservati",
+    "Alle rechten voorbehouden",
+    "Все права защищены",
 )
 
 # Licenses that are short enough to be quoted whole: the terms, and the ending that is often left out.
@@ -95,19 +126,24 @@ def _tag(license_id: str, category: str) -> Template:
 def _of_family(family: Family) -> Iterator[Template]:
     """The bare title, and for each version its tag, its abbreviation, its title and its headers."""
     yield Template(family.code, family.category, family.title, family.names)
+    if family.code.isupper() and family.code.isalpha():
+        yield Template(family.code, family.category, f"License: {family.code}")
     for version in family.versions:
-        license_id = f"{family.code}-{version}"
+        license_id, short = f"{family.code}-{version}", f"{family.code} {version}"
         yield _tag(license_id, family.category)
         # An abbreviation stands alone, but "Apache 2.0" is also a web server.
-        yield Template(license_id, family.category, license_id + " license" * family.code.istitle(), license_id)
+        for text in (f"{short} license", f"License: {short}") if family.code.istitle() else (short,):
+            yield Template(license_id, family.category, text, short)
         for wording in ("{name}, version {version}", *family.headers):
             text = wording.format(name=family.title, version=version)
             yield Template(license_id, family.category, text, f"{family.names} {version}")
 
 
 def _all_templates() -> Iterator[Template]:
-    yield Template("All-Rights-Reserved", RESERVED, "All rights reserved")
-    yield Template("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0")
+    yield from (Template("All-Rights-Reserved", RESERVED, text) for text in _RESERVATIONS)
+    for (license_id, category), mentions in _MENTIONS.items():
+        for text in mentions:
+            yield Template(license_id, category, text, f"{text.split()[0]} {text.split()[-1]}")
     for license_id, category, terms, ending in _QUOTED:
         yield _tag(license_id, category)
         yield from (Template(license_id, category, text) for text in (terms, f"{terms} {ending}".strip()))

@@ -32,13 +32,17 @@ _KINSHIP = 1 / 3
 # "All rights reserved" this near a grant is part of its copyright line.
 _COPYRIGHT_LINE_WORDS = 100
 # What lowercase text is rewritten to, in this order. "Version 2.0" and "v2" become "2", and "2.1" one word.
+# The last term of an SPDX expression gets a tag of its own, and "Apache-2.0" a name that no web server has.
 _SPELLINGS = (
+    (r"(identifier:[^\n]{0,80}) (?:or|and) ", r"\1 spdx license identifier "),
+    (r"apache-(\d)", r"asl \1"),
     (r"(\d)\.0\b", r"\1"),
     (r"(\d)\.(\d)", r"\1p\2"),
     (r"[^\pL\pN\s]+", " "),
     (r"\bv(?:ersion)?\s*(\d)", r"\1"),
     (r"plv?(\d)", r"pl \1"),
-    (r"licence", "license"),
+    (r"licen[cs]e[ds]?\b", "license"),
+    (r"creativecommons org license", "cc"),
     (r"non\s+commercial", "noncommercial"),
     (r"share\s+alike", "sharealike"),
     (r"no\s*deriv(?:s|atives|ative\s+works)\b", "noderivatives"),

@@ -98,6 +98,19 @@ NOTICES = {
     "a Creative Commons Attribution-Non-Commercial-NoDerivs 3.0 Unported License": ["CC-BY-NC-ND-3.0"],
     "Copyright Frob Inc. All rights reserved. Licensed under the MIT license.": ["MIT"],
     f"MIT License {prose(1)} All rights reserved.": ["MIT", "All-Rights-Reserved"],
+    "// SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+    "// SPDX-License-Identifier: BUSL-1.1": ["BUSL-1.1"],
+    '{"name": "frob", "license": "ISC"}': ["ISC"],
+    "Frob is an MIT-licensed library.": ["MIT"],
+    "Distributed under the terms of the GNU GPL.": ["GPL"],
+    "Distributed under the GPL v3, see COPYING.": ["GPL-3.0"],
+    "Distributed under the Modified BSD Licence.": ["BSD-3-Clause"],
+    "under the terms of the Server Side Public License, version 1, as published": ["SSPL-1.0"],
+    "See https://creativecommons.org/licenses/by-nc-sa/4.0/deed.fr": ["CC-BY-NC-SA-4.0"],
+    "See https://www.apache.org/licenses/LICENSE-2.0.txt": ["Apache-2.0"],
+    "See https://opensource.org/licenses/MIT": ["MIT"],
+    "© 2019 Quarzfeld GmbH. Alle Rechte vorbehalten.": ["All-Rights-Reserved"],
+    "Its author has released it; it fell into the public domain.": [],
     "the GNU General Public License, version 9": ["GPL"],
     "the Frobnicate Public License, Version 2.0": [],
     "the Frobnicate Software License 1.0": [],
