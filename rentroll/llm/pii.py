@@ -21,9 +21,9 @@ _ENTITY = ["kind", "value"]
 def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     """All the documents and columns, with personal data replaced throughout `text` and counted in `n_replaced`.
 
-    Found are e-mail and IP addresses, card, account, social security and phone numbers, and names in Latin,
-    Cyrillic or Greek script. Once a text has named someone, their given or family name alone is replaced
-    there too. The result depends on the secret and on the corpus, not on row order.
+    Found are e-mail, IP, hardware and street addresses, card, account, social security and phone numbers,
+    and names in Latin, Cyrillic or Greek script. Once a text has named someone, their given or family name
+    alone is replaced there too. The result depends on the secret and on the corpus, not on row order.
 
     A null or empty text stays as it is, as does any text without personal data; these are not shuffled.
     A long text takes time in proportion to its length, however dense its findings. Repeated rows and rows

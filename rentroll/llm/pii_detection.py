@@ -14,9 +14,11 @@ FORMATS = {
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){2,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?",
     "ipv6": rf"(?=[23fF]\p{{XDigit}}{{3}}:)(?=[a-fA-F:]{{0,9}}\d){_GROUP}"
     rf"(?:{_GROUPS}{{7}}|{_GROUPS}{{0,5}}:{_GROUPS}{{1,6}})",
+    "mac": r"(?=[a-fA-F:]{0,9}\d)\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
-    "ssn": r"\d{3}-\d{2}-\d{4}",
+    "ssn": r"\d{3}(?:-\d\d-| \d\d )\d{4}",
+    "street": r"\d{1,5}+[A-Z]?(?: \p{Lu}\p{Ll}{1,24}+){1,3} (?:St(?:reet)?|Ave(?:nue)?|Road|Rd|Lane|Boulevard|Blvd)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]|[2-9]\d\d \d{3}[ -])\d{4}"
     r"|\+\d(?:[ .-]?\d){8,13}|0[1-9](?:(?:[ .]\d\d){4}|\d{1,3}[ /]\d{3,4} ?\d{3,4})",
 }
@@ -25,7 +27,8 @@ OPEN, CLOSE = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # A capitalized word such as Smith, O'Hara or McDonald, or a word in capitals.
 NAME_PART = r"(?:\p{Lu}['’])?(?:(?:\p{Lu}[\p{Ll}\p{M}]{1,30}+){1,2}+|\p{Lu}{2,30}+)"
 # The lookahead only saves work: it passes few places on to the long alternatives behind it.
-_NUMBER = r"(?=[\d(+fF]|[A-Z]{{2}}\d)(?:{})".format("|".join(FORMATS[kind] for kind in FORMATS if kind != "email"))
+_MAY_BE_NUMBER = r"(?=[\d(+fF]|[A-Z]{2}\d|[a-eA-E]\p{XDigit}:)"
+_NUMBER = "{}(?:{})".format(_MAY_BE_NUMBER, "|".join(FORMATS[kind] for kind in FORMATS if kind != "email"))
 # Texts are cut at these spans, and each one is then either replaced whole or put back.
 SPAN = rf"{OPEN}(?:{FORMATS['email']}|{_NUMBER}|{NAME_PART}|\p{{Lu}}(?=\.)){CLOSE}"
 
@@ -50,6 +53,7 @@ def with_entities(spans: DataFrame) -> DataFrame:
         F.when(kind == "phone", F.regexp_replace(F.right(digits, F.lit(10)), "^0", ""))
         .when(kind.isin("card", "ssn"), digits)
         .when(kind == "iban", F.replace(surface, F.lit(" ")))
+        .when(kind == "mac", F.replace(F.lower(surface), F.lit(":")))
         .when(kind == "ipv6", _in_full(F.lower(surface)))
         .when(kind == "family", F.regexp_replace(F.lower(surface), f"(?<=..){GENDERED_ENDING}", ""))
         .otherwise(F.lower(surface))

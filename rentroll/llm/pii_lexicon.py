@@ -18,25 +18,32 @@ GIVEN_NAMES = {
 
 # Forms of address, by the gender that they show. The last group shows none.
 TITLES = {
-    FEMALE: "Frau Madame Miss Mme Mrs Mrs. MRS. Ms Ms. Señora Sra. Госпожа госпожа Κυρία κυρία".split(),
-    MALE: "Herr Monsieur Mr Mr. MR. Señor Sr. Господин господин Κύριος κύριος".split(),
-    None: "Dr Dr. DR. Prof Prof.".split(),
+    FEMALE: """Frau Lady Madame Miss Mlle Mme Mrs Mrs. MRS. Ms Ms. Señora Signora Sra. Госпожа госпожа Κυρία
+        κυρία""".split(),
+    MALE: "Herr Herrn Monsieur Mr Mr. MR. Señor Signor Sir Sr. Господин господин Κύριος κύριος".split(),
+    None: "Dr Dr. DR. Mx Mx. Prof Prof.".split(),
 }
 
+# What follows these is a name, unless it is a common word: a given name after a greeting, else a family name.
+GREETINGS = "Bonjour Cher Chère Dear Hallo Hello Hey Hi Hola Liebe Lieber Thanks".split()
+GREETINGS += ["Her name is", "His name is", "My name is", "my name is"]
+OFFICES = "Captain Chancellor Detective Doctor Governor Mayor Minister Officer President Professor Senator".split()
+
 # Lowercase words that stand inside names. They stay in the text.
 PARTICLES = [*"al bin da de del della di dos du ibn van von".split(), "de la", "de los", "van de", "van den", "van der"]
 
 # Words that are often capitalized next to a name without being part of it.
-OPENERS = """After Also Although And As At Because Before But By Dear For From Hello Hi However If In Of On Or Please
-    Since Thanks That The Then This To Today When While With Yesterday
+OPENERS = """After Also Although And As At Because Before But By For From However If In Of On Or Please
+    Since That The Then This To Today When While With Yesterday Der Die Les
     Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February September October November December
-    Bonjour Cher Chère Der Die Hallo Hola Les Liebe Lieber""".split()
+    Esq II III Jr MD PhD Sr""".split()
 
 # Words that make a run the name of an organization, a place or a thing.
 NOT_PEOPLE = """Academy Act Agency Agreement Airport Association Avenue Bank Center Centre City College Commission
     Committee Commons Company Corp Corporation Council County Department Foundation GmbH Group Hospital Hotel Inc
     Institute International Island Kingdom Library Licence License LLC Ltd Ministry Museum National Office Project
-    Republic River Road School Society Software States Station Street Systems Union University Version""".split()
+    Republic River Road School Society Software States Station Street Studio Systems Times Union University
+    Version World""".split()
 
 # Endings that mark an unlisted given name as a woman's.
 FEMALE_ENDING = "(?:a|ah|ie|ine|elle|ette|lyn|[ая]|[αάηή])$"

@@ -1,8 +1,8 @@
 """Telling people's names from other runs of capitalized words, by evidence from the whole corpus.
 
 1. A title or a listed given name anchors a name.
-2. Words that the corpus hardly ever writes in lowercase are proper, and two of them within a sentence
-   are a name.
+2. Words that the corpus hardly ever writes in lowercase are proper. Two of them within a sentence are a
+   name, and so is one behind a greeting, an office or an initial.
 3. The words beside anchored names, and those beside runs that are plainly something else, teach which
    contexts go with people. A good context makes a name of common words, and a bad one overrules step 2.
 4. The given and family names found so far are then recognized in all other runs: in capitals, inverted,
@@ -19,7 +19,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rentroll.llm.pii_detection import CLOSE, NAME_PART, OPEN
-from rentroll.llm.pii_lexicon import FEMALE, GIVEN_NAMES, MALE, NOT_PEOPLE, OPENERS, PARTICLES, TITLES
+from rentroll.llm.pii_lexicon import (
+    FEMALE,
+    GIVEN_NAMES,
+    GREETINGS,
+    MALE,
+    NOT_PEOPLE,
+    OFFICES,
+    OPENERS,
+    PARTICLES,
+    TITLES,
+)
 from rentroll.operators.combine import join_aggregated
 from rentroll.sources.scratch import materialize
 
@@ -33,13 +43,13 @@ def _any_of(words: Iterable[str]) -> str:
     return "(?:{})".format("|".join(map(re.escape, words)))
 
 
-_TITLES = list(chain(*TITLES.values()))
-_TITLE = f"{_any_of(_TITLES)}(?= )"
+_TITLES, _HERALDS = list(chain(*TITLES.values())), GREETINGS + OFFICES
+_TITLE = f"{_any_of(_TITLES + _HERALDS)}(?= )"
 _WORD = f"(?>{NAME_PART}(?:-{NAME_PART}){{0,3}}){CLOSE}"
 _ELEMENT = rf"(?:{_TITLE}|\p{{Lu}}\.|{_WORD})"
 _LINK = rf"(?:[ \xa0](?:{_any_of(PARTICLES)}[ -])?|(?<=\.))"
-_INVERTED = rf"{_WORD}, (?!{_TITLE}){_WORD}(?! \p{{L}})"
-_FIRST_LETTERS = "".join(sorted({title[0] for title in _TITLES if title.islower()}))
+_INVERTED = rf"{_WORD},(?: (?!{_TITLE}){_WORD}(?! \p{{L}})|(?: ?\p{{Lu}}\.){{1,3}}+(?! ?\p{{Lu}}))"
+_FIRST_LETTERS = "".join(sorted({title[0] for title in _TITLES + _HERALDS if title.islower()}))
 _RUN = rf"(?=[\p{{Lu}}{_FIRST_LETTERS}]){OPEN}(?:{_INVERTED}|{_ELEMENT}(?:{_LINK}{_ELEMENT}){{1,63}})"
 # Parts of addresses and paths do not count, as they are in lowercase whatever they name.
 _LOWERCASE_WORD = r"(?<!\S)\p{Ll}{2,30}+(?![^\s.,;:!?]|\.\S)"
@@ -77,7 +87,9 @@ def name_parts(runs: DataFrame, texts: DataFrame) -> DataFrame:
     words = materialize(_described_words(usages, texts))
     plausible = F.expr("is_titlecase AND next.is_titlecase AND word != next.word AND NOT (is_inverted OR is_thing)")
     by_capitals = F.expr("is_proper AND next.is_proper AND in_sentence") & (F.col("context") > _BAD_CONTEXT)
-    opens = F.col("is_anchor") | (plausible & (by_capitals | (F.col("context") >= _GOOD_CONTEXT)))
+    by_initial = F.expr("is_initial AND next.is_proper AND next.is_titlecase AND (is_inverted OR NOT opens_sentence)")
+    by_initial &= ~F.col("is_thing") & (F.col("context") > _BAD_CONTEXT)
+    opens = F.col("is_anchor") | by_initial | (plausible & (by_capitals | (F.col("context") >= _GOOD_CONTEXT)))
     judged = words.join(_context_scores(usages, words), "run").withColumn("opens", opens)
     judged = materialize(_with_kinds(judged, F.col("is_listed")))
 
@@ -116,14 +128,18 @@ def _described_words(usages: DataFrame, texts: DataFrame) -> DataFrame:
     common = counts.select("stem", (F.col("count") * _USES_PER_LOWERCASE >= F.col("uses")).alias("is_common"))
     is_head, is_title = word.isin(_lowercase(NOT_PEOPLE)), written.isin(_TITLES)
     addresses = [F.when(written.isin(TITLES[gender]), gender) for gender in (FEMALE, MALE)]
+    earlier, later = (F.lag(written, step, "").over(_in_run()) for step in (1, -1))
+    written_before = F.when(is_inverted, later).otherwise(earlier)
     described = join_aggregated(words, common, ["stem"], "left").withColumns(
         {
             "is_inverted": is_inverted,
             "is_initial": F.length(word) == 1,
-            "is_barred": is_head | is_title | word.isin(_lowercase(OPENERS)),
+            "is_barred": is_head | is_title | word.isin(_lowercase(OPENERS + _HERALDS)),
             "is_listed": F.exists(F.split(word, "-"), lambda part: part.isin(_lowercase(chain(*GIVEN_NAMES.values())))),
             "is_thing": F.max(is_head).over(Window.partitionBy("run")),
             "follows_title": F.lag(is_title, default=False).over(_in_run()),
+            "follows_herald": written_before.isin(_HERALDS),
+            "is_greeted": written_before.isin(GREETINGS),
             "addressed_as": F.last(F.coalesce(*addresses), ignorenulls=True).over(_in_run()),
         }
     )
@@ -131,7 +147,8 @@ def _described_words(usages: DataFrame, texts: DataFrame) -> DataFrame:
     is_titlecase, is_proper = is_word & written.rlike(r"\p{Ll}"), is_word & F.expr("is_common IS NOT TRUE")
     # Capitals and commas are weak signs, so there the next word must be proper.
     takes_next = F.expr("next.is_proper OR is_titlecase AND next.is_titlecase AND NOT is_inverted")
-    is_anchor = F.expr("follows_title AND NOT is_barred") | (F.col("is_listed") & takes_next)
+    is_announced = F.expr("follows_title AND NOT is_barred OR follows_herald AND is_proper AND is_titlecase")
+    is_anchor = is_announced | (F.col("is_listed") & takes_next)
     return (
         described.withColumns({"is_titlecase": is_titlecase, "is_proper": is_proper})
         .withColumn("next", _next_word(F.struct("word", "is_titlecase", "is_proper")))
@@ -156,7 +173,8 @@ def _with_kinds(words: DataFrame, is_given: Column) -> DataFrame:
     interrupts = F.expr("NOT (is_titlecase OR is_proper OR is_initial OR opens IS TRUE)")
     in_name = F.last(F.when(interrupts, False).when(F.col("opens"), True), ignorenulls=True).over(_in_run())
     continues, goes_on = (F.lag("in_name", step).over(_in_run()).eqNullSafe(True) for step in (1, -1))
-    kind = F.when(F.col("is_initial"), "initial").when(goes_on & (~continues | is_given), "given").otherwise("family")
+    comes_first = F.col("is_greeted") | (goes_on & (~continues | is_given))
+    kind = F.when(F.col("is_initial"), "initial").when(comes_first, "given").otherwise("family")
     return words.withColumn("in_name", in_name).withColumn("kind", F.when(F.col("in_name"), kind))
 
 

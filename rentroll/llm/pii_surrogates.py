@@ -31,8 +31,8 @@ def with_surrogate(attempts: DataFrame, secret: str) -> DataFrame:
     """Add `surrogate`, a value of the entity's kind that cannot be worked out without the secret."""
     inner = F.sha2(F.concat_ws("|", F.lit(secret), "kind", "value", F.col("attempt").cast("string")), 256)
     seeded = attempts.withColumn("seed", F.sha2(F.concat(F.lit(secret), inner), 256))
-    numbers = dict(ip=_ip, ipv6=_ipv6, iban=_iban, card=_card, ssn=_ssn, phone=_phone)
-    makers = dict(email=_email, given=_given, family=_family, **numbers)
+    numbers = dict(ip=_ip, ipv6=_ipv6, mac=_mac, iban=_iban, card=_card, ssn=_ssn, phone=_phone)
+    makers = dict(email=_email, street=_street, given=_given, family=_family, **numbers)
     surrogate = F.coalesce(*(F.when(F.col("kind") == kind, make(F.col("value"))) for kind, make in makers.items()))
     return seeded.withColumn("surrogate", surrogate).drop("seed")
 
@@ -57,9 +57,12 @@ def written_like(surface: Column, kind: Column, surrogate: Column) -> Column:
     groups = F.zip_with(F.split(surface, significant), new_groups, _concatenated)
     cased = _joined(F.zip_with(F.split(surface, ""), F.split(surrogate, ""), in_its_case))
     ending = F.regexp_extract(F.lower(surface), f"(?<=..){GENDERED_ENDING}", 0)
+    house = F.substring_index(surrogate, " ", 1)
     return (
         F.when(kind == "ip", surrogate)
         .when(kind == "ipv6", in_capitals_too(_joined(groups)))
+        .when(kind == "mac", in_capitals_too(refilled(r"\p{XDigit}")))
+        .when(kind == "street", F.concat(F.upper(house), F.initcap(F.substr(surrogate, F.length(house) + 1))))
         .when(kind == "email", F.when(surface.rlike(r"\p{Lu}"), cased).otherwise(surrogate))
         .when(kind == "given", in_capitals_too(F.initcap(surrogate)))
         .when(kind == "family", in_capitals_too(F.concat(F.initcap(surrogate), ending)))
@@ -79,7 +82,20 @@ def other_initial(initial: Column, secret: str) -> Column:
 
 
 def _email(value: Column) -> Column:
-    """Swap digits, vowels and consonants for their like in the same script; keep the top-level domain."""
+    """Keep the top-level domain."""
+    swapped = _respelled(F.regexp_replace(value, r"\.[^.]+$", ""))
+    extended = F.replace(swapped, F.lit("@"), F.concat(_digits(_looseness()), F.lit("@")))
+    return F.concat(extended, F.regexp_extract(value, r"\.[^.]+$", 0))
+
+
+def _street(value: Column) -> Column:
+    """Keep the word for the kind of street."""
+    swapped = F.concat(_digits(_looseness()), _respelled(F.regexp_replace(value, r"\S+$", "")))
+    return F.concat(F.regexp_replace(swapped, "^0", "1"), F.substring_index(value, " ", -1))
+
+
+def _respelled(value: Column) -> Column:
+    """Swap digits, vowels and consonants for their like in the same script."""
 
     def swap(character: Column, index: Column) -> Column:
         def drawn_from(alphabet: str) -> Column:
@@ -91,9 +107,7 @@ def _email(value: Column) -> Column:
         known = [F.when(F.contains(F.lit(alphabet), character), drawn_from(alphabet)) for alphabet in alphabets]
         return F.coalesce(*known, other.when(character.rlike(r"\p{N}"), drawn_from("0123456789")), character)
 
-    swapped = _joined(F.transform(F.split(F.regexp_replace(value, r"\.[^.]+$", ""), ""), swap))
-    extended = F.replace(swapped, F.lit("@"), F.concat(_digits(_looseness()), F.lit("@")))
-    return F.concat(extended, F.regexp_extract(value, r"\.[^.]+$", 0))
+    return _joined(F.transform(F.split(value, ""), swap))
 
 
 def _ip(value: Column) -> Column:
@@ -116,6 +130,11 @@ def _ipv6(value: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ":"), swap), ":")
 
 
+def _mac(value: Column) -> Column:
+    """Keep the first byte, which tells the kind of address."""
+    return F.concat(F.left(value, F.lit(2)), F.left("seed", 10 + _surplus()))
+
+
 def _iban(value: Column) -> Column:
     """Keep the country and the places of letters and digits, under valid check digits."""
 

@@ -24,6 +24,7 @@ HE, SHE, FAMILY = one_of("Latin", MALE), one_of("Latin", FEMALE), "[A-Z][a-z]+"
 LONG = prose(1, 200_000)
 UNTOUCHED = "Version 1.2.3.4.5 of 2026-06-30 costs 1,234.56 @home; 999.1.1.1 is no address. Paul. So"
 UNTOUCHED += " says the Apache License of Quarzfeld University.\nZorblat Fennick\nIT IS ALL QUIET, Hmm Hmm."
+UNTOUCHED += " Dear Customer, a customer reads the Quarzfeld Times. A. Blorf at 10:20:30. Hello World!"
 # A text, and the pattern of what must become of it. A back reference demands the same surrogate.
 CASES = {
     "email": (
@@ -58,8 +59,15 @@ CASES = {
     "particle": ("Peter van Dyke", f"{HE} van {FAMILY}"),
     "learned": ("AISHA OKAFOR\nNovak, Kevin\nby Q. Zhang", rf"[A-Z]+ [A-Z]+\n{FAMILY}, {HE}\nby (?!Q)[A-Z]\. {FAMILY}"),
     "opener": ("And Tomasz Wrona left", f"And {HE} {FAMILY} left"),
+    "greeting": ("Dear Anselm, my name is Odilia.", rf"Dear {HE}, my name is {SHE}\."),
+    "office": ("Senator Quibble met Sir Elmo Vantreek Jr.", rf"Senator {FAMILY} met Sir {HE} {FAMILY} Jr\."),
+    "citation": ("see Brandvold, J. and K. Lisk", rf"see {FAMILY}, (?!J)[A-Z]\. and (?!K)[A-Z]\. {FAMILY}"),
+    "street": ("at 221B Old Quarz Street", r"at [1-9]\d\d[A-Z] [A-Z][a-z]{2} [A-Z][a-z]{4} Street"),
+    "hardware": ("ac:1a:2b:3c:4d:5e AC:1A:2B:3C:4D:5E", r"(ac(?::[\da-f]{2}){5}) (?=[^a-z]+$)(?i:\1)(?<!4D:5E)"),
+    "spaced_ssn": ("078 05 1120", r"\d{3} \d\d \d{4}"),
     "elsewhere": ("Dr. Oakes", r"Dr\. [A-Z][a-z]+"),
 }
+IMPERSONAL = {"left", "2001", "Dear", "name", "Senator", "Street"}
 ROWS = [(at, text, name) for at, (name, (text, _)) in enumerate(CASES.items())]
 ODD_ROWS = [(50, None, "null"), (51, "", "empty"), (52, UNTOUCHED, "clean"), (53, f"{LONG} 203.0.113.42", "long")]
 ODD_ROWS += [(54, "a" * 10**6 + "@", "run"), (None, "078-05-1120", "twice", None), (None, "078-05-1120", "twice", None)]
@@ -79,7 +87,7 @@ def texts(result):
 def test_a_surrogate_matches_its_original_and_differs_from_it(texts, name):
     original, pattern = CASES[name]
     assert re.fullmatch(pattern, texts[name]), texts[name]
-    assert not set(re.findall(r"\w{4,}", original)) - {"left", "2001"} & set(re.findall(r"\w{4,}", texts[name]))
+    assert not set(re.findall(r"\w{4,}", original)) - IMPERSONAL & set(re.findall(r"\w{4,}", texts[name]))
 
 
 def test_cards_pass_the_luhn_check(texts):
@@ -97,7 +105,7 @@ def test_an_entity_is_the_same_in_every_document(texts):
     assert texts["long"] == f"{LONG} {texts['ip'][2:-2]}"
     assert texts["spaced_phone"][-13:] == texts["foreign_phone"][-13:]
     assert texts["capitals"].split()[-1] == texts["initial"].split()[0]
-    assert texts["twice"] == texts["ssn"][1:-1]
+    assert texts["twice"] == texts["ssn"][1:-1] == texts["spaced_ssn"].replace(" ", "-")
 
 
 def test_odd_rows(result, texts):
