@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentroll.functions.dates import moment
 from rentroll.operators.combine import literal_table, stack
+from rentroll.sources.extracts import files_of
 from rentroll.sources.tables import Table
 
 _ENTRY = "source string, path string, length long, modified long, start string, end string, as_of date"
@@ -89,11 +90,8 @@ class Deliveries:
             self._merged[file] += loads
 
     def _read_ledger(self) -> dict[File, list[Load]]:
-        def listing(source: str) -> DataFrame:
-            found = self._spark.read.format("binaryFile").load(self._sources[source].inputFiles())
-            return found.select(F.lit(source), "path", "length", F.unix_millis("modificationTime")).toDF(*File._fields)
-
+        listing = stack(files_of(scan).withColumn("source", F.lit(source)) for source, scan in self._sources.items())
         entries = self.ledger.read() if self.ledger.exists() else literal_table(self._spark, _ENTRY, [])
         loads = F.collect_list(F.when(F.col("start").isNotNull(), F.struct("start", "end")))
-        known = stack(map(listing, self._sources)).join(entries, list(File._fields), "left").groupBy(*File._fields)
+        known = listing.join(entries, list(File._fields), "left").groupBy(*File._fields)
         return {File(*file): [Load(*load) for load in merged] for *file, merged in known.agg(loads).collect()}

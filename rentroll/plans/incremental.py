@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from rentroll.clock import DEFAULT_AS_OF, Clock, add_months
 from rentroll.finance.statements import PROPERTY_MONTH, billed_amounts, collection_totals
 from rentroll.operators.combine import rows_with_keys, stack
 from rentroll.plans.deliveries import Deliveries, Load, Portions
+from rentroll.plans.lookups import lease_lookup
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
 from rentroll.sources.buckets import BucketedTable
@@ -46,13 +48,15 @@ class IncrementalCollections:
     Loads only add rows and every measure is a sum, so a load is merged by adding its own amounts to the
     months that it touches. A ledger says which files it need not read again, and a record of each merged
     row keeps one that is delivered again from counting twice. An allocation waits for its payment and then
-    for its charge. Records and waiting rows lie in buckets, so a load shuffles none but those of its own keys.
-    All that a load changes is one release, so a merge that is stopped has changed nothing.
+    for its charge. Records, waiting rows and leases lie in buckets, so a load shuffles none but those of its
+    own keys. All that a load changes is one release, so a merge that is stopped has changed nothing.
+
+    A charge is judged once, by the leases and properties of that time, so these must not lag behind the loads.
     """
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
         self.portfolio = portfolio
-        self._as_of = portfolio.clock.as_of
+        self._as_of, self._warehouse = portfolio.clock.as_of, warehouse
         self.mart = warehouse.table(_LAYER, "collections")
         self.first_publication = warehouse.table(_LAYER, "collections_at_first")
         self._records = BucketedTable(warehouse.table(_LAYER, "merged_records"), "key")
@@ -86,6 +90,10 @@ class IncrementalCollections:
         log.warning("%s is merged afresh as of %s.", self.mart.path, self._as_of)
         self._apply(dict.fromkeys(self._deliveries.files(), self.applied_loads()), afresh=True)
 
+    @cached_property
+    def _leases(self) -> BucketedTable:
+        return lease_lookup(self.portfolio, self._warehouse.table(_LAYER, "leases_of_merge"))
+
     def _apply(self, portions: Portions, afresh: bool) -> None:
         def add(table: Table) -> Draft:
             keys = PROPERTY_MONTH if table is self.mart else ()
@@ -105,8 +113,7 @@ class IncrementalCollections:
         charges, payments, allocations = (
             valid_rows(normalize(self._deliveries.rows(source, portions), source), source) for source in _LOADED_SOURCES
         )
-        leases = self.portfolio.lease_facts
-        leases = leases if afresh else rows_with_keys(leases, charges.select("lease_id"))
+        leases = self._leases.read() if afresh else self._leases.rows_with(charges.select("lease_id"))
         billed = billed_amounts(charge_facts(charges, leases), self.portfolio.clock)
         cash = allocations.where(F.col("allocation_date") <= self._as_of).dropna(subset=["payment_id", "charge_id"])
         return stack(

@@ -52,6 +52,17 @@ def stream_extract(spark: SparkSession, folder: str, source: str, max_batch_byte
     return spark.readStream.schema(SCHEMAS[source]).options(**limit).parquet(pattern)
 
 
+def files_of(scan: DataFrame) -> DataFrame:
+    """The `path`, `length` and `modified` time of each file behind a scan. None of them is opened."""
+    found = scan.sparkSession.read.format("binaryFile").load(scan.inputFiles())
+    return found.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def fingerprint(scan: DataFrame) -> str:
+    """A short text that changes when a file behind a scan is added, removed or written again."""
+    return str(files_of(scan).agg(F.bit_xor(F.xxhash64("path", "length", "modified"))).first()[0])
+
+
 def conform(delivered: DataFrame, source: str) -> DataFrame:
     """Bring rows of any origin under a source's schema, matching columns by name.
 

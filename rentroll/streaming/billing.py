@@ -7,10 +7,11 @@ lease or payment.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.cleaning.facts import LEASE_MATCH, net_charge_amount, without_copies
+from rentroll.cleaning.facts import LEASE_MATCH, net_charge_amount
 from rentroll.cleaning.validation import broken_rule
 from rentroll.functions.dates import moment
-from rentroll.operators.combine import rows_with_keys, stack
+from rentroll.operators.combine import stack
+from rentroll.plans.lookups import lease_lookup
 from rentroll.sources.scratch import materialize
 from rentroll.streaming.runner import MAX_BATCH_BYTES, StreamJob, remembered
 
@@ -22,24 +23,24 @@ _LOADED = "source_loaded_at"
 def stream_charge_intake(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Store each arriving charge exactly once, as accepted or set aside; returns every charge's disposition."""
+    """Store each arriving charge exactly once, as accepted or set aside; returns every charge's disposition.
+
+    Spark's state store counts each charge's copies, and a charge is new if they all came in this batch.
+    """
     job = StreamJob("charge_intake", spark, source_dir, target_dir, max_batch_bytes)
     accepted, set_aside = job.table("accepted_charges"), job.table("set_aside_charges")
+    leases = lease_lookup(job.portfolio, job.table("leases_of_intake"))
+    copies = F.count("*").alias("copies")
 
-    def take_in(arrivals: DataFrame, batch: str) -> None:
-        unseen = without_copies(arrivals)
-        # A copy carries the load time of its original, so older charges need not be joined at all.
-        may_recur = F.col("source_loaded_at") >= arrivals.select(F.min("source_loaded_at")).scalar()
-        for table in (accepted, set_aside):
-            if table.exists():
-                seen = rows_with_keys(table.read().where(may_recur), arrivals.select("charge_id"))
-                unseen = unseen.join(seen, "charge_id", "left_anti")
-        leases = rows_with_keys(job.portfolio.lease_facts, arrivals.select("lease_id"))
-        judged = materialize(_with_disposition(unseen, leases))
+    def take_in(batch: str, arrived: DataFrame, ever_seen: DataFrame) -> None:
+        counted = arrived.groupBy("charge_id").agg(F.first(F.struct(arrived.columns)).alias("charge"), copies)
+        unseen = counted.join(ever_seen, ["charge_id", "copies"]).select("charge.*")
+        judged = materialize(_with_disposition(unseen, leases.rows_with(arrived.select("lease_id"))))
         accepted.append(judged.where("disposition = 'accepted'"), batch)
         set_aside.append(judged.where("disposition != 'accepted'"), batch)
 
-    job.run(job.staged("charges"), take_in)
+    charges = job.staged("charges")
+    job.run_together(dict(arrived=charges, ever_seen=charges.groupBy("charge_id").agg(copies)), take_in)
     return stack([accepted.read(), set_aside.read()]).select(
         "charge_id", "disposition", "property_id", "due_date", "net_charge_amount", "source_loaded_at"
     )

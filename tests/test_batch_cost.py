@@ -6,30 +6,37 @@ import pytest
 
 from rentroll.operators import combine
 from rentroll.plans.incremental import Load, incremental_collections_merge
-from rentroll.streaming.billing import stream_payment_matching
+from rentroll.streaming.billing import stream_charge_intake, stream_payment_matching
 from rentroll.streaming.work_orders import stream_sla_breach_alerts, stream_work_order_state
 from tests.event_log import logged_work
-from tests.extracts import REGISTERS, deliver, write_extracts
+from tests.extracts import REGISTERS, deliver, rows, write_extracts
 
 
 def merge_all(spark, source_dir, target_dir):
     return incremental_collections_merge(spark, source_dir, target_dir, loads=[Load()])
 
 
+JOBS = [merge_all, stream_charge_intake, stream_payment_matching, stream_work_order_state, stream_sla_breach_alerts]
+
+
 def deliver_day(source_dir: str, day: int, count: int) -> None:
     """That many paid charges, opened orders and allocations that wait in vain, under ids that do not compress."""
     keys = ("charge_id", "payment_id", "work_order_id")
     ids = [sha256(f"{day}/{number}".encode()).hexdigest() for number in range(count)]
-    rows = [dict.fromkeys(keys, each) | {"source_loaded_at": f"2026-07-0{day}"} for each in ids]
+    arriving = [dict.fromkeys(keys, each) | {"source_loaded_at": f"2026-07-0{day}"} for each in ids]
     for source in ("charges", "payments", "payment_allocations", "work_orders", "work_order_status_history"):
-        deliver(source_dir, source, rows)
-    deliver(source_dir, "payment_allocations", [row | {"payment_id": row["payment_id"][::-1]} for row in rows])
+        deliver(source_dir, source, arriving)
+    deliver(source_dir, "payment_allocations", [row | {"payment_id": row["payment_id"][::-1]} for row in arriving])
 
 
-@pytest.mark.parametrize("job", [merge_all, stream_payment_matching, stream_work_order_state, stream_sla_breach_alerts])
-def test_cost_stays_flat_when_the_history_grows_tenfold(spark, tmp_path, settings, monkeypatch, job):
+@pytest.fixture
+def nothing_is_small(settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(combine, "BROADCAST_ENTRIES", 0)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_cost_stays_flat_when_the_history_grows_tenfold(spark, tmp_path, nothing_is_small, job):
     source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, leases=[{"lease_id": "L1"}])
     shuffled, read = [], []
     for day, count in enumerate([1000, 50, 9000, 50], 1):
@@ -43,6 +50,24 @@ def test_cost_stays_flat_when_the_history_grows_tenfold(spark, tmp_path, setting
     assert job is merge_all or read[3] < 1.3 * read[1]
 
 
+@pytest.mark.parametrize(
+    ("job", "accepted"), [(merge_all, "sum(charge_count)"), (stream_charge_intake, "count(net_charge_amount)")]
+)
+def test_leases_are_shuffled_only_when_their_files_change(spark, tmp_path, nothing_is_small, job, accepted):
+    ids = [sha256(str(number).encode()).hexdigest() for number in range(10_000)]
+    source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, leases=rows("lease_id unit_id", *zip(ids, ids)))
+
+    def run(day: int) -> tuple[int, int]:
+        deliver(source_dir, "charges", [{"charge_id": f"C{day}"}])
+        with logged_work(spark, tmp_path / f"day{day}") as work:
+            result = job(spark, source_dir, str(tmp_path / "warehouse"))
+        return work.task_total("Shuffle Write Metrics", "Shuffle Bytes Written"), result.selectExpr(accepted).first()[0]
+
+    (at_first, _), (later, without_lease) = run(1), run(2)
+    deliver(source_dir, "leases", [{"lease_id": "L1"}])
+    assert later < at_first / 100 and not without_lease and run(3)[1] == 1
+
+
 @pytest.mark.parametrize("job", [stream_work_order_state, stream_sla_breach_alerts])
 def test_a_restart_without_new_files_reads_no_rows(spark, tmp_path, job):
     source_dir = write_extracts(tmp_path / "extracts", **REGISTERS)
