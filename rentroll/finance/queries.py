@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentroll.cleaning.facts import charges_on_lease
 from rentroll.clock import DEFAULT_AS_OF
@@ -101,9 +102,13 @@ def expense_category_summary(
 def largest_ledger_entries(
     spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """The 250 largest revenue and expense lines of the newest month."""
-    portfolio = Portfolio.from_folder(spark, source_dir, as_of)
-    return decisions.largest_ledger_entries(portfolio.ledger_drillthrough, selection)
+    """The 250 largest revenue and expense lines of the newest month.
+
+    That is nearly always the chosen day's own month, and then no earlier line is read.
+    """
+    lines, day = Portfolio.from_folder(spark, source_dir, as_of).ledger_drillthrough, selection.until(as_of)
+    own_month = lines.where(F.col("posting_date").between(day.replace(day=1), F.last_day(F.lit(day))))
+    return decisions.largest_ledger_entries(lines if own_month.isEmpty() else own_month, selection)
 
 
 def paying_tenant_estimates(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -66,6 +66,11 @@ def test_reports_on_one_month_scan_only_its_charges(work_of, job):
     assert all("LessThanOrEqual(due_date,2026-06-30)" in scan for scan in scans)
 
 
+def test_the_largest_entries_scan_only_their_month(work_of):
+    scans = work_of("largest_ledger_entries").scans("gl_entries")
+    assert scans and all("GreaterThanOrEqual(posting_date,2026-06-01)" in scan for scan in scans)
+
+
 @pytest.mark.parametrize(
     ("job", "scans"),
     [
