@@ -105,6 +105,7 @@ _QUOTED = (
     ),
     ("Zlib", PERMISSIVE, texts.ZLIB, ""),
     ("BSL-1.0", PERMISSIVE, texts.BOOST, ""),
+    ("PSF-2.0", PERMISSIVE, texts.PYTHON_GRANT, ""),
 )
 
 # The Creative Commons licenses: code, name and category.

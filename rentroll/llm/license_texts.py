@@ -54,6 +54,10 @@ statement, including the above license grant, this restriction and the following
 copies of the Software, in whole or in part, and all derivative works of the Software, unless such copies or derivative
 works are solely in the form of machine-executable object code generated by a source language processor."""
 
+PYTHON_GRANT = """Subject to the terms and conditions of this License Agreement, PSF hereby grants Licensee a
+nonexclusive, royalty-free, world-wide license to reproduce, analyze, test, perform and/or display publicly, prepare
+derivative works, distribute, and otherwise use Python alone or in any derivative version"""
+
 UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 UNLICENSE_GRANT = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
 source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In

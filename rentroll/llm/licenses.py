@@ -43,6 +43,7 @@ _SPELLINGS = (
     (r"plv?(\d)", r"pl \1"),
     (r"licen[cs]e[ds]?\b", "license"),
     (r"creativecommons org license", "cc"),
+    (r"commons\s+legal\s+code", "commons"),
     (r"non\s+commercial", "noncommercial"),
     (r"share\s+alike", "sharealike"),
     (r"no\s*deriv(?:s|atives|ative\s+works)\b", "noderivatives"),

@@ -107,6 +107,7 @@ NOTICES = {
     "Distributed under the Modified BSD Licence.": ["BSD-3-Clause"],
     "under the terms of the Server Side Public License, version 1, as published": ["SSPL-1.0"],
     "See https://creativecommons.org/licenses/by-nc-sa/4.0/deed.fr": ["CC-BY-NC-SA-4.0"],
+    "Creative Commons Legal Code\n\nAttribution-ShareAlike 3.0 Unported": ["CC-BY-SA-3.0"],
     "See https://www.apache.org/licenses/LICENSE-2.0.txt": ["Apache-2.0"],
     "See https://opensource.org/licenses/MIT": ["MIT"],
     "© 2019 Quarzfeld GmbH. Alle Rechte vorbehalten.": ["All-Rights-Reserved"],
