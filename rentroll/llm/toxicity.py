@@ -48,7 +48,8 @@ def fit_toxicity_model(
 
     The sample is picked by the hashes of the ids. A label without an id or a value teaches nothing. An id is
     toxic if any of its labels says so, and of several texts under one id the first in byte order is taken.
-    Copies of a text count once. Without labels, every text gets the same low score.
+    Copies of a text count once. The model keeps the `max_cues` most significant cues, which bounds what
+    travels to the tasks. Without labels, every text gets the same low score.
     """
     characters = fit_character_model(documents)
     marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna().groupBy("doc_id")
