@@ -8,6 +8,7 @@ travel to every task however large the corpus is.
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ GAP = ord(" ")
 SYMBOL_BITS = 12
 ORDER = 5
 CONTEXT_BITS = SYMBOL_BITS * (ORDER - 1)
+# Words are told apart in large slices, where they repeat, and then spelled out in small ones, which stay in the cache.
 SLICE_BYTES = 4 << 20
+SPELLING_BYTES = 64 << 10
 # In the last place of a gram, this symbol stands for any character.
 _ANY = (1 << SYMBOL_BITS) - 1
 _PRIME_SLOTS = 4_194_301
@@ -59,10 +62,9 @@ def fit_character_model(documents: DataFrame) -> CharacterModel:
     """Count the grams of every plainly spelled word of every text: one of letters alone, none of them tripled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_letter = letter_table()
         for batch in batches:
             for part in slices(batch["text"], SLICE_BYTES):
-                yield _plain_grams(batch["text"][part], is_letter)
+                yield from _plain_grams(batch["text"][part])
 
     prepare_session(documents.sparkSession)
     grams = documents.select("text").mapInArrow(count, "gram long, count long").groupBy("gram").sum("count")
@@ -72,6 +74,7 @@ def fit_character_model(documents: DataFrame) -> CharacterModel:
     return CharacterModel(*(column.to_numpy() for column in table.columns))
 
 
+@cache
 def letter_table() -> np.ndarray:
     """For each code point, whether it is a letter or a mark on one. The planes after the first two hold ideographs."""
     table = np.ones(0x110000, bool)
@@ -91,28 +94,33 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
 
 
 def grams_at(points: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The grams that end at some places of a run of letters and gaps, which itself ends on a gap."""
-    symbols = symbols_of(points)
-    grams, in_word = symbols[places], np.ones(len(places), bool)
+    """The grams that end at some places of a run of letters and gaps."""
+    symbols = np.pad(symbols_of(points), (ORDER - 1, 0))
+    grams, in_word = symbols[ORDER - 1 :][places], np.ones(len(places), bool)
     for back in range(1, ORDER):
-        earlier = symbols.take(places - back, mode="wrap")
+        earlier = symbols[ORDER - 1 - back :][places]
         in_word &= earlier != 0
         grams |= earlier * in_word << SYMBOL_BITS * back
     return grams
 
 
-def _plain_grams(texts: pa.Array, is_letter: np.ndarray) -> pa.RecordBatch:
+def _plain_grams(texts: pa.Array) -> Iterator[pa.RecordBatch]:
     tokens = split_words(texts)
     words = pc.utf8_trim(pc.utf8_lower(tokens.vocabulary), _QUOTES_AND_STOPS).dictionary_encode()
     counts = np.bincount(words.indices.to_numpy()[tokens.codes], minlength=len(words.dictionary))
-    points, lengths = code_points(words.dictionary)
-    owners = np.repeat(np.arange(len(lengths)), lengths)
+    spelled = [_spelled(words.dictionary[part], counts[part]) for part in slices(words.dictionary, SPELLING_BYTES)]
+    if spelled:
+        summed = pa.Table.from_batches(spelled).group_by("gram", use_threads=False).aggregate([("count", "sum")])
+        yield from summed.rename_columns(["gram", "count"]).to_batches()
+
+
+def _spelled(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    points, lengths = code_points(words)
+    owners, is_plain = np.repeat(np.arange(len(lengths)), lengths), lengths > 1
     tripled = (points == np.roll(points, 1)) & (points == np.roll(points, 2))
-    counts[owners[(points != GAP) & (tripled | ~is_letter[points])]] = 0
-    places = np.flatnonzero(((counts > 0) & (lengths > 1))[owners])
-    grams = pa.array(grams_at(points, places)).dictionary_encode()
-    totals = np.bincount(grams.indices.to_numpy(), counts[owners[places]], len(grams.dictionary)).astype(np.int64)
-    return pa.record_batch([grams.dictionary, totals], ["gram", "count"])
+    is_plain[owners[(points != GAP) & (tripled | ~letter_table()[points])]] = False
+    places = np.flatnonzero(is_plain[owners])
+    return pa.record_batch([grams_at(points, places), counts[owners[places]]], ["gram", "count"])
 
 
 def _orders() -> list[tuple[int, int]]:

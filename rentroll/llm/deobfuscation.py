@@ -21,6 +21,7 @@ from rentroll.llm.character_model import (
     CONTEXT_BITS,
     GAP,
     SLICE_BYTES,
+    SPELLING_BYTES,
     SYMBOL_BITS,
     CharacterModel,
     code_points,
@@ -37,6 +38,8 @@ LEETSPEAK = {
 }
 NOTHING = -1
 _RARELY_IN_WORDS = [ord(sign) for sign in LEETSPEAK if sign not in "!(*"]
+# At the end of a stretch these can be nothing but a gap, so stretches that differ only in them are decoded as one.
+_STOPS = ".,;:?"
 # A longer stretch is decoded in frames, one after another in the text but side by side in the arrays.
 _FRAME_COLUMNS = 96
 _FRAMES_AT_ONCE = 1 << 13
@@ -104,19 +107,31 @@ class Restorer:
         spanning = joined_runs(vocabulary.take(codes[np.repeat(sizes > 1, sizes)]), sizes[sizes > 1], " ")
         spanning, stretches = spanning.dictionary_encode(), codes[firsts]
         stretches[sizes > 1] = len(vocabulary) + spanning.indices.to_numpy()
-        decoded = self._decode(pa.concat_arrays([vocabulary, spanning.dictionary]))
+        decoded = self._decode_distinct(pc.utf8_rtrim(pa.concat_arrays([vocabulary, spanning.dictionary]), _STOPS))
         filled = (pc.binary_length(decoded).to_numpy() > 0)[stretches]
         per_text = np.bincount(tokens.owners[firsts[filled]], minlength=len(texts))
         return joined_runs(decoded.take(stretches[filled]), per_text, " ")
 
     def _may_run_on(self, vocabulary: pa.Array, codes: np.ndarray) -> np.ndarray:
         """Whether the white space after each token but the last may lie inside a word."""
-        points, lengths = code_points(vocabulary)
+        is_abrupt, is_single = np.hstack([self._shapes(vocabulary[part]) for part in slices(vocabulary, SPELLING_BYTES)])
+        return is_abrupt[codes[:-1]] | (is_single[codes[:-1]] & is_single[codes[1:]])
+
+    def _shapes(self, tokens: pa.Array) -> np.ndarray:
+        """Two rows: whether each token ends abruptly, and whether it is a single character."""
+        points, lengths = code_points(tokens)
         is_letter, gaps = self._is_letter[points], np.cumsum(lengths) - 1
         ending = self._surprise(grams_at(np.where(is_letter, points, GAP), gaps))
         is_abrupt = is_letter[gaps - 1] & (ending > self._channel.abrupt_ending)
-        is_single = (lengths == 2) | ((lengths == 3) & ~is_letter[gaps - 1])
-        return is_abrupt[codes[:-1]] | (is_single[codes[:-1]] & is_single[codes[1:]])
+        return np.array([is_abrupt, (lengths == 2) | ((lengths == 3) & ~is_letter[gaps - 1])])
+
+    def _decode_distinct(self, stretches: pa.Array) -> pa.Array:
+        """Decode each distinct stretch once, beside others of its length, so that a long one holds up no short ones."""
+        distinct = stretches.dictionary_encode()
+        order = np.argsort(pc.binary_length(distinct.dictionary).to_numpy())
+        by_length = distinct.dictionary.take(order)
+        decoded = pa.concat_arrays([self._decode(by_length[part]) for part in slices(by_length, SPELLING_BYTES)])
+        return decoded.take(np.argsort(order)).take(distinct.indices)
 
     def _decode(self, stretches: pa.Array) -> pa.Array:
         points, lengths = code_points(stretches)
