@@ -21,22 +21,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.settings import prepare_session
-from rentroll.llm.words import STEP, hash_strings, joined_runs, places_in_runs, scramble, slices
+from rentroll.llm.words import STEP, hash_strings, places_in_runs, scramble, slices
 from rentroll.sources.scratch import materialize
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ").lower()
+_SPACE, _PIECE_END = b" \n"
 _BLOCK_BYTES = 2 << 20
 # Longer paths are stored in parts, so that a sample of the paths is a fair sample of the edges.
 _PATH_EDGES = 256
 _SAMPLED_PER_SHARD = 256
 _SIEVE_BITS = 26
+_TALLY = np.dtype([("length", "<u2"), ("weight", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,7 @@ class Graph:
     """Unary `paths` as rows of `lang`, `words`, `edges` and `weight`.
 
     Each of a path's first `edges` words starts an edge of `longest` words, or a piece end if fewer are left.
+    Every word keeps a space behind it, here and in transit, so that words are joined and split without copying.
     """
 
     paths: DataFrame
@@ -71,13 +73,16 @@ class Edges(NamedTuple):
     lengths: np.ndarray
     weights: np.ndarray
 
-    def places(self, edges: np.ndarray, depth: int | np.ndarray) -> np.ndarray:
-        return np.where(depth == 0, self.heads[edges], self.starts[edges] + depth - 1)
+    def places(self, edges: np.ndarray, depth: int) -> np.ndarray:
+        return self.starts[edges] + depth - 1 if depth else self.heads[edges]
 
     def spelled(self, edges: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """The language and the first `lengths` words of some edges, joined by spaces."""
-        places = self.places(np.repeat(edges, lengths + 1), places_in_runs(lengths + 1))
-        return joined_runs(self.words.take(places), lengths + 1, b" ")
+        """The language and the first `lengths` words of some edges."""
+        opens = np.cumsum(lengths + 1) - lengths - 1
+        places = np.repeat(self.starts[edges] - 1 - opens, lengths + 1)
+        places += np.arange(len(places))
+        places[opens] = self.heads[edges]
+        return _joined(self.words.take(places), lengths + 1)
 
 
 def compacted_graph(texts: DataFrame, longest: int) -> Graph:
@@ -100,7 +105,7 @@ def phrase_counts(graph: Graph, min_count: int, shard_edges: int = 1 << 18) -> D
 
     The empty phrase occurs once per word. `shard_edges` divides the work and does not change the result.
     """
-    paths = graph.paths.withColumn("lang", F.hex("lang").cast("binary"))
+    paths = graph.paths.withColumn("lang", F.concat(F.hex("lang"), F.lit(" ")).cast("binary"))
     shards = (paths.agg(F.sum("edges")).first()[0] or 0) // shard_edges + 1
     longest, sieve = graph.longest, _common_beginnings(paths, graph.longest, shard_edges)
 
@@ -114,13 +119,12 @@ def phrase_counts(graph: Graph, min_count: int, shard_edges: int = 1 << 18) -> D
         for parcels in _by_shard(batches):
             yield from _flows(_edges_of_parcels(parcels), spread, min_count)
 
-    sent = paths.mapInArrow(send, "shard long, edges binary, weights binary").repartition("shard")
+    sent = paths.mapInArrow(send, "shard long, edges binary, tallies binary").repartition("shard")
     flows = sent.sortWithinPartitions("shard").mapInArrow(add_up, "beginning binary, flow long")
     totals = flows.groupBy("beginning").agg(F.sum("flow").alias("occurrences"))
     parts = F.split(F.col("beginning").cast("string"), " ", 2)
-    lang, phrase = F.unhex(parts[0]).cast("string"), F.coalesce(F.get(parts, 1), F.lit(""))
-    frequent = totals.where(F.col("occurrences") >= min_count)
-    return frequent.select(lang.alias("lang"), phrase.alias("phrase"), "occurrences")
+    lang, phrase = F.unhex(parts[0]).cast("string").alias("lang"), F.rtrim(parts[1]).alias("phrase")
+    return totals.where(F.col("occurrences") >= min_count).select(lang, phrase, "occurrences")
 
 
 def _unary_paths(block: pa.RecordBatch, longest: int) -> pa.RecordBatch:
@@ -128,30 +132,42 @@ def _unary_paths(block: pa.RecordBatch, longest: int) -> pa.RecordBatch:
 
     Such edges always occur together, so a path can be read off the text where it first occurs.
     """
-    plain = [text.translate(_PLAIN) for text in block["text"].cast(pa.large_binary()).to_pylist()]
-    pieces = pc.split_pattern(pa.array(plain, pa.large_binary()), b"\n")
-    split = pc.split_pattern(pieces.flatten(), b" ")
-    filled = pc.binary_length(split.flatten()).to_numpy() > 0
-    words, piece = split.flatten().filter(filled), split.value_parent_indices().to_numpy()[filled]
-    owners = pieces.value_parent_indices().to_numpy()[piece]
-    places = np.arange(len(words))
-    words_left = np.cumsum(np.bincount(piece))[piece] - places
-
-    codes, edges = _numbered(words) + 1, _numbered(block["lang"])[owners]
+    words, words_left, owners = _words_of_texts(block["text"])
+    codes, languages, places = _numbered(words) + 1, _numbered(block["lang"])[owners], np.arange(len(words))
+
+    # A run of words goes by the place where it first occurs. One that occurs once needs no more words to tell it.
+    edges, repeated = languages, places
     for step in range(longest):
-        following = np.where(words_left > step, np.roll(codes, -step), 0)
-        nodes, edges = edges, _numbered(edges * (len(words) + 1) + following)
+        following = np.where(words_left[repeated] > step, codes.take(repeated + step, mode="clip"), 0)
+        nodes, edges = edges, edges.copy()
+        edges[repeated] = repeated[_first_occurrences(nodes[repeated] * (len(words) + 1) + following)]
+        repeated = repeated[np.bincount(edges[repeated])[edges[repeated]] > 1]
     weights, flows = np.bincount(edges)[edges], np.bincount(nodes)[nodes]
     unary = (np.roll(words_left, 1) > 1) & (np.roll(weights, 1) == flows) & (flows == weights)
-    firsts = _first_places(edges)
+    firsts = np.flatnonzero(edges == places)
     opens = np.flatnonzero(~unary[firsts] | (firsts % _PATH_EDGES == 0))
     starts, edge_counts = firsts[opens], np.diff(opens, append=len(firsts))
     lengths = np.minimum(edge_counts + longest - 1, words_left[starts])
-    spelled = joined_runs(words.take(np.repeat(starts, lengths) + places_in_runs(lengths)), lengths, b" ")
+    spelled = _joined(words.take(np.repeat(starts, lengths) + places_in_runs(lengths)), lengths)
     columns = [block["lang"].take(owners[starts]), spelled.cast(pa.binary()), edge_counts.astype(np.int32)]
     return pa.record_batch([*columns, weights[starts]], ["lang", "words", "edges", "weight"])
 
 
+def _words_of_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All the words, and for each how many are left in its piece, itself included, and the number of its text."""
+    ended = [text + b"\n" for text in texts.cast(pa.large_binary()).to_pylist()]
+    plain = np.frombuffer(b"".join(ended).translate(_PLAIN), np.uint8)
+    is_gap = (plain == _SPACE) | (plain == _PIECE_END)
+    starts = np.flatnonzero(np.roll(is_gap, 1) & ~is_gap)
+    piece_ends = np.searchsorted(starts, np.flatnonzero(plain == _PIECE_END))
+    text_ends = np.searchsorted(starts, np.cumsum(list(map(len, ended))))
+    return (
+        _split(np.where(is_gap, np.uint8(_SPACE), plain)[~(np.roll(is_gap, 1) & is_gap)]),
+        np.repeat(piece_ends, np.diff(piece_ends, prepend=0)) - np.arange(len(starts)),
+        np.repeat(np.arange(len(texts)), np.diff(text_ends, prepend=0)),
+    )
+
+
 def _common_beginnings(paths: DataFrame, longest: int, shard_edges: int) -> Sieve:
     """The beginnings whose edges would fill over a quarter of a shard. The sample decides routes, never counts."""
 
@@ -187,52 +203,54 @@ def _parcels(edges: Edges, spread: np.ndarray, shards: int) -> pa.RecordBatch:
         routes[going] = hashes % np.uint64(shards)
     order = np.argsort(routes)
     targets, sizes = np.unique(routes[order], return_counts=True)
-    lines = joined_runs(edges.spelled(order, edges.lengths[order]), sizes, b"\n").to_pylist()
-    weights = np.split(edges.weights[order], np.cumsum(sizes)[:-1])
-    compress = zstandard.ZstdCompressor(level=1).compress
-    columns = [pa.array(map(compress, contents), pa.binary()) for contents in (lines, weights)]
-    return pa.record_batch([targets, *columns], ["shard", "edges", "weights"])
+    spelled = _joined(edges.spelled(order, edges.lengths[order]), sizes).to_pylist()
+    compressed = pa.array(map(zstandard.ZstdCompressor(level=1).compress, spelled), pa.binary())
+    tallies = np.rec.fromarrays([edges.lengths[order], edges.weights[order]], _TALLY).tobytes()
+    tallies = _cut(tallies, np.cumsum(sizes) * _TALLY.itemsize).cast(pa.binary())
+    return pa.record_batch([targets, compressed, tallies], ["shard", "edges", "tallies"])
 
 
 def _flows(edges: Edges, spread: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
     """The flow through each beginning that is frequent or spread. Whatever extends any other is rare too."""
-    going = np.arange(len(edges.starts))
-    parents, hashes, is_spread, depth = np.zeros_like(going), np.zeros(1, np.uint64), np.ones(1, bool), 0
+    going, depth = np.arange(len(edges.starts)), 0
+    # A beginning goes by the first edge that has it, and is described in that edge's place.
+    parents, hashes, is_spread = np.zeros_like(going), np.zeros(len(going), np.uint64), np.ones(len(going), bool)
     while len(going):
-        words = edges.words.take(edges.places(going, depth)).dictionary_encode()
-        codes = words.indices.to_numpy()
-        beginnings = _numbered(parents * len(words.dictionary) + codes)
-        firsts = _first_places(beginnings)
-        hashes = _extended(hashes[parents[firsts]], hash_strings(words.dictionary)[codes[firsts]])
-        is_spread = is_spread[parents[firsts]] & _holds(spread, hashes)
-        flows = np.zeros(len(firsts), np.int64)
+        codes = _numbered(edges.words.take(edges.places(going, depth)))
+        beginnings = going[_first_occurrences(parents * len(going) + codes)]
+        flows = np.zeros(len(hashes), np.int64)
         np.add.at(flows, beginnings, edges.weights[going])
+        firsts, their_parents = going[beginnings == going], parents[beginnings == going]
+        may_spread = is_spread[their_parents]
+        last_words = hash_strings(edges.words.take(edges.places(firsts[may_spread], depth)))
+        hashes[firsts[may_spread]] = _extended(hashes[their_parents[may_spread]], last_words)
+        is_spread[firsts] = may_spread & _holds(spread, hashes[firsts])
 
         matters = is_spread | (flows >= min_count)
-        spelled = edges.spelled(going[firsts[matters]], np.full(matters.sum(), depth))
-        yield pa.record_batch([spelled.cast(pa.binary()), flows[matters]], ["beginning", "flow"])
+        firsts = firsts[matters[firsts]]
+        spelled = edges.spelled(firsts, np.full(len(firsts), depth))
+        yield pa.record_batch([spelled.cast(pa.binary()), flows[firsts]], ["beginning", "flow"])
         goes_on = matters[beginnings] & (edges.lengths[going] > depth)
         going, parents, depth = going[goes_on], beginnings[goes_on], depth + 1
 
 
 def _edges_of_paths(paths: pa.RecordBatch, longest: int) -> Edges:
-    split = pc.split_pattern(paths["words"].cast(pa.large_binary()), b" ")
-    offsets, counts = split.offsets.to_numpy().astype(np.int64), paths["edges"].to_numpy()
-    owners = np.repeat(np.arange(len(paths)), counts)
-    starts = offsets[owners] + places_in_runs(counts)
-    languages = paths["lang"].cast(pa.large_binary()).dictionary_encode()
-    words = pa.concat_arrays([split.flatten(), languages.dictionary])
-    heads, lengths = offsets[-1] + languages.indices.to_numpy(), np.minimum(offsets[owners + 1] - starts, longest)
+    languages, counts = paths["lang"].cast(pa.large_binary()).dictionary_encode(), paths["edges"].to_numpy()
+    spelled = pa.concat_arrays([paths["words"].cast(pa.large_binary()), languages.dictionary])
+    words = _split(np.frombuffer(spelled.buffers()[2], np.uint8, _offsets(spelled)[-1]))
+    bounds, owners = np.searchsorted(_offsets(words), _offsets(spelled)), np.repeat(np.arange(len(paths)), counts)
+    starts, heads = bounds[owners] + places_in_runs(counts), bounds[len(paths)] + languages.indices.to_numpy()
+    lengths = np.minimum(bounds[owners + 1] - starts, longest)
     return Edges(words, heads[owners], starts, lengths, paths["weight"].to_numpy()[owners])
 
 
 def _edges_of_parcels(parcels: list[dict]) -> Edges:
     decompress = zstandard.ZstdDecompressor().decompress
-    lines = pc.split_pattern(pa.array((decompress(parcel["edges"]) for parcel in parcels), pa.large_binary()), b"\n")
-    split = pc.split_pattern(lines.flatten(), b" ")
-    offsets = split.offsets.to_numpy()
-    weights = np.frombuffer(b"".join(decompress(parcel["weights"]) for parcel in parcels), np.int64)
-    return Edges(split.flatten(), offsets[:-1], offsets[:-1] + 1, np.diff(offsets) - 1, weights)
+    words = _split(np.frombuffer(b"".join(decompress(parcel["edges"]) for parcel in parcels), np.uint8))
+    tallies = np.frombuffer(b"".join(parcel["tallies"] for parcel in parcels), _TALLY)
+    lengths, weights = (tallies[name].astype(np.int64) for name in _TALLY.names)
+    starts = np.cumsum(lengths + 1) - lengths
+    return Edges(words, starts - 1, starts, lengths, weights)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,14 +270,33 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     return (list(of_shard) for _, of_shard in groupby(parcels, itemgetter("shard")))
 
 
-def _numbered(values: pa.Array | np.ndarray) -> np.ndarray:
-    """Number the distinct values in the order in which they first occur."""
-    values = pa.array(values) if isinstance(values, np.ndarray) else values
+def _split(spaced: np.ndarray) -> pa.Array:
+    return _cut(spaced, np.flatnonzero(spaced == _SPACE) + 1)
+
+
+def _joined(parts: pa.Array, lengths: np.ndarray) -> pa.Array:
+    return _cut(parts.buffers()[2], _offsets(parts)[np.cumsum(lengths)])
+
+
+def _cut(data: bytes | np.ndarray | pa.Buffer, ends: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
+
+
+def _offsets(parts: pa.Array) -> np.ndarray:
+    return np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1)
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _first_places(numbers: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+def _first_occurrences(keys: np.ndarray) -> np.ndarray:
+    """For each of some keys, none of them negative, the place of the first that equals it."""
+    order, firsts = np.argsort(keys), np.empty_like(keys)
+    opens = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    firsts[order] = np.repeat(np.minimum.reduceat(order, opens), np.diff(opens, append=len(keys)))
+    return firsts
 
 
 def _extended(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:

@@ -72,7 +72,7 @@ def test_collocations_equal_the_plain_ones(spark, criteria):
 def test_unary_paths_are_compacted_and_end_where_the_flow_divides(spark):
     texts = [(1, "a b c d e f g. a b c d e f g"), (2, "a b c d e x y")]
     paths = compacted_graph(documents(spark, texts).select("lang", "text").coalesce(1), 3).paths
-    assert sorted(paths.selectExpr("string(words)", "edges", "weight").collect()) == [
+    assert sorted(paths.selectExpr("rtrim(string(words))", "edges", "weight").collect()) == [
         ("a b c d e", 3, 3),
         ("d e f g", 4, 2),
         ("d e x y", 4, 1),
