@@ -40,10 +40,10 @@ OPENERS = """After Also Although And As At Because Before But By For From Howeve
 
 # Words that make a run the name of an organization, a place or a thing.
 NOT_PEOPLE = """Academy Act Agency Agreement Airport Association Avenue Bank Center Centre City College Commission
-    Committee Commons Company Corp Corporation Council County Department Foundation GmbH Group Hospital Hotel Inc
-    Institute International Island Kingdom Library Licence License LLC Ltd Ministry Museum National Office Project
-    Republic River Road School Society Software States Station Street Studio Systems Times Union University
-    Version World""".split()
+    Committee Commons Company Consortium Corp Corporation Council County Department Foundation GmbH Group Hospital Hotel
+    Inc Institute International Island Kingdom Laboratory Library Licence License LLC Ltd Ministry Museum National
+    Nations Office Organization Project Republic River Road School Society Software States Station Street Studio Systems
+    Technologies Times Union University Version World""".split()
 
 # Endings that mark an unlisted given name as a woman's.
 FEMALE_ENDING = "(?:a|ah|ie|ine|elle|ette|lyn|[ая]|[αάηή])$"

@@ -1,8 +1,8 @@
 """Telling people's names from other runs of capitalized words, by evidence from the whole corpus.
 
 1. A title or a listed given name anchors a name.
-2. Words that the corpus hardly ever writes in lowercase are proper. Two of them within a sentence are a
-   name, and so is one behind a greeting, an office or an initial.
+2. Words are proper unless the corpus has them in lowercase, or mostly in the names of things. Two proper
+   words within a sentence are a name, and so is one behind a greeting, an office or an initial.
 3. The words beside anchored names, and those beside runs that are plainly something else, teach which
    contexts go with people. A good context makes a name of common words, and a bad one overrules step 2.
 4. The given and family names found so far are then recognized in all other runs: in capitals, inverted,
@@ -33,8 +33,9 @@ from rentroll.llm.pii_lexicon import (
 from rentroll.operators.combine import join_aggregated
 from rentroll.sources.scratch import materialize
 
-# A word is common if the corpus has it in lowercase once for this many of its uses in runs.
-_USES_PER_LOWERCASE = 4
+# A word is common if the corpus has it in lowercase once for this many of its uses in runs, or if its uses for
+# things lead the others by this many.
+_USES_PER_LOWERCASE, _LEAD_OF_THINGS = 4, 3
 # A run's contexts score from -2 to 2.
 _GOOD_CONTEXT, _BAD_CONTEXT = 1.0, -1.0
 
@@ -89,7 +90,8 @@ def name_parts(runs: DataFrame, texts: DataFrame) -> DataFrame:
     by_capitals = F.expr("is_proper AND next.is_proper AND in_sentence") & (F.col("context") > _BAD_CONTEXT)
     by_initial = F.expr("is_initial AND next.is_proper AND next.is_titlecase AND (is_inverted OR NOT opens_sentence)")
     by_initial &= ~F.col("is_thing") & (F.col("context") > _BAD_CONTEXT)
-    opens = F.col("is_anchor") | by_initial | (plausible & (by_capitals | (F.col("context") >= _GOOD_CONTEXT)))
+    by_context = (F.col("context") >= _GOOD_CONTEXT) & (F.count_if("is_titlecase").over(_in_run()) == 1)
+    opens = F.col("is_anchor") | by_initial | (plausible & (by_capitals | by_context))
     judged = words.join(_context_scores(usages, words), "run").withColumn("opens", opens)
     judged = materialize(_with_kinds(judged, F.col("is_listed")))
 
@@ -120,23 +122,20 @@ def _described_words(usages: DataFrame, texts: DataFrame) -> DataFrame:
     is_inverted, elements = F.col("run").contains(","), F.regexp_extract_all("run", F.lit(OPEN + _ELEMENT), 0)
     in_order = F.posexplode(F.when(is_inverted, F.reverse(elements)).otherwise(elements)).alias("index", "written")
     word, written = F.col("word"), F.col("written")
-    words = runs.select("*", in_order).withColumn("word", F.replace(F.lower(written), F.lit(".")))
+    is_thing = F.exists(elements, lambda element: F.lower(element).isin(_lowercase(NOT_PEOPLE))).alias("is_thing")
+    words = runs.select("*", is_thing).select("*", in_order).withColumn("word", F.replace(F.lower(written), F.lit(".")))
     words = materialize(words.withColumn("stem", F.substring_index(word, "-", 1)))
 
-    lowercase = texts.select(F.explode(F.regexp_extract_all("text", F.lit(_LOWERCASE_WORD), 0)).alias("stem"))
-    counts = words.groupBy("stem").agg(F.sum("uses").alias("uses")).join(lowercase.groupBy("stem").count(), "stem")
-    common = counts.select("stem", (F.col("count") * _USES_PER_LOWERCASE >= F.col("uses")).alias("is_common"))
     is_head, is_title = word.isin(_lowercase(NOT_PEOPLE)), written.isin(_TITLES)
     addresses = [F.when(written.isin(TITLES[gender]), gender) for gender in (FEMALE, MALE)]
     earlier, later = (F.lag(written, step, "").over(_in_run()) for step in (1, -1))
     written_before = F.when(is_inverted, later).otherwise(earlier)
-    described = join_aggregated(words, common, ["stem"], "left").withColumns(
+    described = join_aggregated(words, _common_stems(words, texts), ["stem"], "left").withColumns(
         {
             "is_inverted": is_inverted,
             "is_initial": F.length(word) == 1,
             "is_barred": is_head | is_title | word.isin(_lowercase(OPENERS + _HERALDS)),
             "is_listed": F.exists(F.split(word, "-"), lambda part: part.isin(_lowercase(chain(*GIVEN_NAMES.values())))),
-            "is_thing": F.max(is_head).over(Window.partitionBy("run")),
             "follows_title": F.lag(is_title, default=False).over(_in_run()),
             "follows_herald": written_before.isin(_HERALDS),
             "is_greeted": written_before.isin(GREETINGS),
@@ -144,7 +143,7 @@ def _described_words(usages: DataFrame, texts: DataFrame) -> DataFrame:
         }
     )
     is_word = F.expr("NOT (is_initial OR is_barred)")
-    is_titlecase, is_proper = is_word & written.rlike(r"\p{Ll}"), is_word & F.expr("is_common IS NOT TRUE")
+    is_titlecase, is_proper = is_word & written.rlike(r"\p{Ll}"), is_word & ~F.col("is_common")
     # Capitals and commas are weak signs, so there the next word must be proper.
     takes_next = F.expr("next.is_proper OR is_titlecase AND next.is_titlecase AND NOT is_inverted")
     is_announced = F.expr("follows_title AND NOT is_barred OR follows_herald AND is_proper AND is_titlecase")
@@ -156,6 +155,15 @@ def _described_words(usages: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _common_stems(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `stem` of the runs' words, and whether it `is_common` in the texts."""
+    lowercase = texts.select(F.explode(F.regexp_extract_all("text", F.lit(_LOWERCASE_WORD), 0)).alias("stem"))
+    uses = words.groupBy("stem").agg(F.sum("uses").alias("uses"), F.expr("sum(if(is_thing, uses, -uses)) AS lead"))
+    is_ordinary = F.expr("nvl(count, 0)") * _USES_PER_LOWERCASE >= F.col("uses")
+    counted = uses.join(lowercase.groupBy("stem").count(), "stem", "left")
+    return counted.select("stem", (is_ordinary | (F.col("lead") >= _LEAD_OF_THINGS)).alias("is_common"))
+
+
 def _context_scores(usages: DataFrame, words: DataFrame) -> DataFrame:
     """Per run, how far the words on its two sides go with anchored names rather than with things and common words."""
     vote = F.expr("CASE WHEN max(is_thing) THEN -1 WHEN max(is_anchor) THEN 1 WHEN NOT max(is_proper) THEN -1 END")
@@ -169,8 +177,13 @@ def _context_scores(usages: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _with_kinds(words: DataFrame, is_given: Column) -> DataFrame:
-    """Set `kind` from a word that `opens` a name up to the next that cannot be part of one."""
-    interrupts = F.expr("NOT (is_titlecase OR is_proper OR is_initial OR opens IS TRUE)")
+    """Set `kind` from a word that `opens` a name up to the next that cannot be part of one.
+
+    A common word can be a family name, but once a name has one, two more in a row are what follows it.
+    """
+    is_awaited = F.lag(F.expr("opens IS TRUE OR is_initial"), default=False).over(_in_run())
+    may_continue = F.col("is_titlecase") & (is_awaited | F.expr("(next.is_titlecase AND NOT next.is_proper) IS NOT TRUE"))
+    interrupts = ~(may_continue | F.expr("is_proper OR is_initial OR opens IS TRUE"))
     in_name = F.last(F.when(interrupts, False).when(F.col("opens"), True), ignorenulls=True).over(_in_run())
     continues, goes_on = (F.lag("in_name", step).over(_in_run()).eqNullSafe(True) for step in (1, -1))
     comes_first = F.col("is_greeted") | (goes_on & (~continues | is_given))

@@ -25,6 +25,8 @@ LONG = prose(1, 200_000)
 UNTOUCHED = "Version 1.2.3.4.5 of 2026-06-30 costs 1,234.56 @home; 999.1.1.1 is no address. Paul. So"
 UNTOUCHED += " says the Apache License of Quarzfeld University.\nZorblat Fennick\nIT IS ALL QUIET, Hmm Hmm."
 UNTOUCHED += " Dear Customer, a customer reads the Quarzfeld Times. A. Blorf at 10:20:30. Hello World!"
+UNTOUCHED += "".join(f"\n{word} the Grand Quarz Bank {word}" for word in "opens lends saves grows closes".split())
+UNTOUCHED += "\nthe Grand Quarz\nBank"
 # A text, and the pattern of what must become of it. A back reference demands the same surrogate.
 CASES = {
     "email": (
@@ -65,6 +67,7 @@ CASES = {
     "street": ("at 221B Old Quarz Street", r"at [1-9]\d\d[A-Z] [A-Z][a-z]{2} [A-Z][a-z]{4} Street"),
     "hardware": ("ac:1a:2b:3c:4d:5e AC:1A:2B:3C:4D:5E", r"(ac(?::[\da-f]{2}){5}) (?=[^a-z]+$)(?i:\1)(?<!4D:5E)"),
     "spaced_ssn": ("078 05 1120", r"\d{3} \d\d \d{4}"),
+    "trailing": ("Anna Vollrath Top Tip, a top tip", f"{SHE} {FAMILY} Top Tip, a top tip"),
     "elsewhere": ("Dr. Oakes", r"Dr\. [A-Z][a-z]+"),
 }
 IMPERSONAL = {"left", "2001", "Dear", "name", "Senator", "Street"}
