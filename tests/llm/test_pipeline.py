@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from rentroll.llm import queries
 from rentroll.llm.__main__ import main
+from rentroll.operators import ranking
 from rentroll.sources import scratch
 from rentroll.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose
@@ -51,8 +52,9 @@ def test_small_sources_gain_and_every_draw_is_packed(outputs):
     assert ids(row for row in outputs["packing"] if row.piece == 0) == ids(outputs["source_mixing"])
 
 
-def test_each_draw_has_a_key_and_no_sequence_holds_a_piece_twice(outputs):
-    manifest = outputs["packing"]
+def test_each_draw_has_a_key_and_no_sequence_holds_a_piece_twice(spark):
+    mixed = materialize(corpus_pipeline.mix_sources(spark, documents(spark, CLEAN), "unused"))
+    manifest = corpus_pipeline.pack_sequences(spark, mixed, "unused").collect()
     assert {row.draw for row in manifest} == {1, 2}
     for column in ("draw", "sequence_id"):
         assert len({(row.doc_id, row.piece, row[column]) for row in manifest}) == len(manifest)
@@ -87,5 +89,7 @@ def test_jobs_of_built_in_functions_start_no_python_and_pair_no_rows(spark, tmp_
         write(self, path)
 
     monkeypatch.setattr(writer, "parquet", record)
+    # A checkpoint would hide the plan behind it.
+    monkeypatch.setattr(ranking, "checkpoint", materialize)
     materialize(job(spark, str(tmp_path)))
     assert len(plans) > 1 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|ExistingRDD", "".join(plans))
