@@ -41,7 +41,10 @@ class Mixture:
 
 def word_count() -> Column:
     """The default measure of tokens: runs between white space, and single characters in scripts that have none."""
-    return F.regexp_count("text", F.lit(rf"[^\s{UNSPACED}]+|\S"))
+    spaced, mixed = (F.regexp_count("text", F.lit(token)) for token in (r"\S+", rf"[^\s{UNSPACED}]+|\S"))
+    # The conditions only save work: a class of several ranges is many times slower than one that spans them all.
+    has_unspaced = F.col("text").rlike(r"[\u0e00-\u9fff]") & F.col("text").rlike(f"[{UNSPACED}]")
+    return F.when(has_unspaced, mixed).otherwise(spaced)
 
 
 def source_weights(sources: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rentroll.llm import queries
-from rentroll.llm.mixing import Mixture, mix_documents, mixing_schedule, source_weights
+from rentroll.llm.mixing import Mixture, mix_documents, mixing_schedule, source_weights, word_count
 from tests.llm.corpus import corpus_folder, documents, prose
 
 SIZES = [9000, 700, 200, 100]
@@ -98,6 +98,11 @@ def test_the_mixed_documents_are_those_of_the_schedule_under_any_partitioning(sp
     assert Counter(mixed.select("doc_id", "epoch").collect()) == Counter((row.doc_id, "theirs") for row in schedule)
 
 
+def test_scripts_without_spaces_count_by_the_character(spark):
+    counts = {"two words": 2, "it’s one — two": 4, "東京です, ok": 6, "ภาษา": 4, " ": 0, None: None}
+    assert dict(documents(spark, list(enumerate(counts))).select("text", word_count()).collect()) == counts
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, " "), (3, "same words"), (3, "same words"), (4, "same words"), (None, "no id")]
     rows += [(5, "long " * 10**6)]
