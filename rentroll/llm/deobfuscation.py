@@ -114,7 +114,8 @@ class Restorer:
 
     def _may_run_on(self, vocabulary: pa.Array, codes: np.ndarray) -> np.ndarray:
         """Whether the white space after each token but the last may lie inside a word."""
-        is_abrupt, is_single = np.hstack([self._shapes(vocabulary[part]) for part in slices(vocabulary, SPELLING_BYTES)])
+        shapes = [self._shapes(vocabulary[part]) for part in slices(vocabulary, SPELLING_BYTES)]
+        is_abrupt, is_single = np.hstack(shapes)
         return is_abrupt[codes[:-1]] | (is_single[codes[:-1]] & is_single[codes[1:]])
 
     def _shapes(self, tokens: pa.Array) -> np.ndarray:

@@ -182,7 +182,8 @@ def _with_kinds(words: DataFrame, is_given: Column) -> DataFrame:
     A common word can be a family name, but once a name has one, two more in a row are what follows it.
     """
     is_awaited = F.lag(F.expr("opens IS TRUE OR is_initial"), default=False).over(_in_run())
-    may_continue = F.col("is_titlecase") & (is_awaited | F.expr("(next.is_titlecase AND NOT next.is_proper) IS NOT TRUE"))
+    precedes_common = F.expr("(next.is_titlecase AND NOT next.is_proper) IS TRUE")
+    may_continue = F.col("is_titlecase") & (is_awaited | ~precedes_common)
     interrupts = ~(may_continue | F.expr("is_proper OR is_initial OR opens IS TRUE"))
     in_name = F.last(F.when(interrupts, False).when(F.col("opens"), True), ignorenulls=True).over(_in_run())
     continues, goes_on = (F.lag("in_name", step).over(_in_run()).eqNullSafe(True) for step in (1, -1))

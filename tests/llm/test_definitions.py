@@ -15,8 +15,12 @@ DEFINED_JOBS = {name: job for name, job in jobs(["llm.queries"]).items() if name
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
     """The jobs, started side by side: each spends most of its time waiting on small stages."""
+
+    def run(name):
+        return DEFINED_JOBS[name](spark, sample_dir).collect()
+
     with ThreadPoolExecutor() as pool:
-        yield {name: pool.submit(lambda job: job(spark, sample_dir).collect(), job) for name, job in DEFINED_JOBS.items()}
+        yield {name: pool.submit(run, name) for name in DEFINED_JOBS}
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
