@@ -10,15 +10,13 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from rentroll import plain_sql
-from rentroll.sources.schemas import SOURCES
 
 
 def run_sql(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB query over the extracts in a folder."""
+    """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for source in SOURCES:
-            path = Path(source_dir, f"{source}.parquet")
-            connection.execute(f"CREATE VIEW {source} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
