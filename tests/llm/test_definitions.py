@@ -2,12 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
 from rentroll import plain_sql
 from rentroll.cli import jobs
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 DEFINED_JOBS = {name: job for name, job in jobs(["llm.queries"]).items() if name in plain_sql.names()}
 
@@ -25,10 +24,6 @@ def results(spark, sample_dir):
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_matches_its_plain_sql(results, sample_dir, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-        defined = connection.sql(plain_sql.statement(name))
-        expected, found = defined.fetchall(), results[name].result()
-        assert list(found[0].asDict()) == defined.columns
+    (columns, expected), found = run_sql(plain_sql.statement(name), sample_dir), results[name].result()
+    assert list(found[0].asDict()) == columns
     assert_same_rows(found, expected)
