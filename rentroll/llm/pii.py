@@ -1,13 +1,15 @@
 """Replacing personal data with surrogates, so that texts stay natural and say nothing about real people.
 
 Across the whole corpus one entity always gets one surrogate, two entities never share one, and no
-surrogate is itself an entity of the corpus. Everything here is built from Spark's own functions.
+surrogate is itself an entity of the corpus. Initials and birthdays are too few for the last rule, and
+are exchanged among themselves. Everything here is built from Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.documents import unboxed
+from rentroll.llm.pii_birthdays import with_other_birthday
 from rentroll.llm.pii_detection import SPAN, has_identifier, with_entities
 from rentroll.llm.pii_names import name_parts, runs_in
 from rentroll.llm.pii_surrogates import STRICT_ATTEMPTS, other_initial, with_surrogate, written_like
@@ -22,8 +24,9 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     """All the documents and columns, with personal data replaced throughout `text` and counted in `n_replaced`.
 
     Found are e-mail, IP, hardware and street addresses, card, account, social security and phone numbers,
-    and names in Latin, Cyrillic or Greek script. Once a text has named someone, their given or family name
-    alone is replaced there too. The result depends on the secret and on the corpus, not on row order.
+    dates of birth and numbers of passports or other records that are announced as such, and names in Latin,
+    Cyrillic or Greek script. Once a text has named someone, their given or family name alone is replaced
+    there too. The result depends on the secret and on the corpus, not on row order.
 
     A null or empty text stays as it is, as does any text without personal data; these are not shuffled.
     A long text takes time in proportion to its length, however dense its findings. Repeated rows and rows
@@ -83,11 +86,12 @@ def _claim(word: str) -> Column:
 def _rewritten(spans: DataFrame, secret: str) -> DataFrame:
     """Per `place`: what is `written` for each of its spans in turn, and how many of them are replaced."""
     kind, surface = F.col("kind"), F.col("surface")
-    mentions = spans.where("kind != 'initial'")
+    mentions = spans.where("kind NOT IN ('initial', 'birthday')")
     surrogates = assign_surrogates(mentions.groupBy(*_ENTITY).agg(F.min("gender").alias("gender")), secret)
     replaced = mentions.join(surrogates, _ENTITY).withColumn("written", written_like(surface, kind, F.col("surrogate")))
     unlinked = F.when(kind.isNull(), surface).otherwise(other_initial(surface, secret))
     others = spans.where("kind IS NULL OR kind = 'initial'").withColumn("written", unlinked)
+    birthdays = with_other_birthday(spans.where("kind = 'birthday'"), secret)
     in_turn = F.sort_array(F.collect_list(F.struct("index", "written")))["written"]
-    per_text = replaced.drop("surrogate").unionByName(others).groupBy("place")
+    per_text = replaced.drop("surrogate").unionByName(others).unionByName(birthdays).groupBy("place")
     return per_text.agg(in_turn.alias("written"), F.count("kind").cast("int").alias("n_replaced"))

@@ -1,9 +1,12 @@
 """The spans of a text that may be personal data, and the entities that they stand for."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.llm.pii_lexicon import GENDERED_ENDING
+from rentroll.llm.pii_birthdays import DATE
+from rentroll.llm.pii_lexicon import BIRTH_CUES, GENDERED_ENDING, RECORD_CUES
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = r"\p{XDigit}{1,4}+"
@@ -21,14 +24,23 @@ FORMATS = {
     "street": r"\d{1,5}+[A-Z]?(?: \p{Lu}\p{Ll}{1,24}+){1,3} (?:St(?:reet)?|Ave(?:nue)?|Road|Rd|Lane|Boulevard|Blvd)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]|[2-9]\d\d \d{3}[ -])\d{4}"
     r"|\+\d(?:[ .-]?\d){8,13}|0[1-9](?:(?:[ .]\d\d){4}|\d{1,3}[ /]\d{3,4} ?\d{3,4})",
+    "birthday": DATE,
+    "record": r"(?=[A-Z]{0,3}\d)[A-Z\d]{6,14}+(?![.,-]\d)",
 }
+_CUES = {"birthday": BIRTH_CUES, "record": RECORD_CUES}
+_AFTER_CUE = r"(?: number| no| no\.| nr\.)?(?: is| was)?[\s:#=\"']{1,4}"
 
 OPEN, CLOSE = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # A capitalized word such as Smith, O'Hara or McDonald, or a word in capitals.
 NAME_PART = r"(?:\p{Lu}['’])?(?:(?:\p{Lu}[\p{Ll}\p{M}]{1,30}+){1,2}+|\p{Lu}{2,30}+)"
 # The lookahead only saves work: it passes few places on to the long alternatives behind it.
-_MAY_BE_NUMBER = r"(?=[\d(+fF]|[A-Z]{2}\d|[a-eA-E]\p{XDigit}:)"
-_NUMBER = "{}(?:{})".format(_MAY_BE_NUMBER, "|".join(FORMATS[kind] for kind in FORMATS if kind != "email"))
+_MAY_BE_NUMBER = r"(?=[\d(+fF]|[A-Z](?:[A-Z]{0,2}+|[a-z]{2,8}+ )\d|[a-eA-E]\p{XDigit}:)"
+# Looking back for a cue is dear, so it is done only where the format fits.
+_IN_CONTEXT = FORMATS | {
+    kind: f"(?={FORMATS[kind]})(?<={OPEN}(?iu:(?:{'|'.join(map(re.escape, cues))}){_AFTER_CUE}))(?:{FORMATS[kind]})"
+    for kind, cues in _CUES.items()
+}
+_NUMBER = "{}(?:{})".format(_MAY_BE_NUMBER, "|".join(_IN_CONTEXT[kind] for kind in FORMATS if kind != "email"))
 # Texts are cut at these spans, and each one is then either replaced whole or put back.
 SPAN = rf"{OPEN}(?:{FORMATS['email']}|{_NUMBER}|{NAME_PART}|\p{{Lu}}(?=\.)){CLOSE}"
 

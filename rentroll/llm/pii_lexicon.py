@@ -1,4 +1,4 @@
-"""The words and letters by which people's names are recognized and invented."""
+"""The words and letters by which personal data is recognized and invented."""
 
 FEMALE, MALE = "female", "male"
 
@@ -45,6 +45,23 @@ NOT_PEOPLE = """Academy Act Agency Agreement Airport Association Avenue Bank Cen
     Nations Office Organization Project Republic River Road School Society Software States Station Street Studio Systems
     Technologies Times Union University Version World""".split()
 
+# A date is a date of birth only behind one of these, and a plain number identifies someone only behind one of those.
+BIRTH_CUES = ["born", "born on", "born on the", "birth", "birthdate", "birth date", "birthday", "DOB", "D.O.B."]
+BIRTH_CUES += ["geb.", "geboren am", "Geburtsdatum", "né le", "née le", "naissance"]
+BIRTH_CUES += ["nacida el", "nacido el", "nació el", "nacimiento"]
+RECORD_CUES = ["passport", "driver's license", "driving licence", "national insurance", "medical record", "account"]
+RECORD_CUES += ["customer ID", "employee ID", "national ID", "patient ID", "tax ID", "MRN"]
+RECORD_CUES += ["Reisepass", "Personalausweis", "passeport", "pasaporte", "DNI"]
+
+# The names of the months, from January on.
+MONTHS = {
+    "English": "January February March April May June July August September October November December".split(),
+    "English, short": "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split(),
+    "French": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "German": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split(),
+    "Spanish": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+}
+
 # Endings that mark an unlisted given name as a woman's.
 FEMALE_ENDING = "(?:a|ah|ie|ine|elle|ette|lyn|[ая]|[αάηή])$"
 

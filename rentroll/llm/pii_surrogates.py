@@ -32,7 +32,7 @@ def with_surrogate(attempts: DataFrame, secret: str) -> DataFrame:
     inner = F.sha2(F.concat_ws("|", F.lit(secret), "kind", "value", F.col("attempt").cast("string")), 256)
     seeded = attempts.withColumn("seed", F.sha2(F.concat(F.lit(secret), inner), 256))
     numbers = dict(ip=_ip, ipv6=_ipv6, mac=_mac, iban=_iban, card=_card, ssn=_ssn, phone=_phone)
-    makers = dict(email=_email, street=_street, given=_given, family=_family, **numbers)
+    makers = dict(email=_email, street=_street, record=_record, given=_given, family=_family, **numbers)
     surrogate = F.coalesce(*(F.when(F.col("kind") == kind, make(F.col("value"))) for kind, make in makers.items()))
     return seeded.withColumn("surrogate", surrogate).drop("seed")
 
@@ -60,6 +60,7 @@ def written_like(surface: Column, kind: Column, surrogate: Column) -> Column:
     house = F.substring_index(surrogate, " ", 1)
     return (
         F.when(kind == "ip", surrogate)
+        .when(kind == "record", F.upper(surrogate))
         .when(kind == "ipv6", in_capitals_too(_joined(groups)))
         .when(kind == "mac", in_capitals_too(refilled(r"\p{XDigit}")))
         .when(kind == "street", F.concat(F.upper(house), F.initcap(F.substr(surrogate, F.length(house) + 1))))
@@ -94,6 +95,11 @@ def _street(value: Column) -> Column:
     return F.concat(F.regexp_replace(swapped, "^0", "1"), F.substring_index(value, " ", -1))
 
 
+def _record(value: Column) -> Column:
+    """Keep the places of letters and digits."""
+    return F.concat(_respelled(value), _digits(_surplus()))
+
+
 def _respelled(value: Column) -> Column:
     """Swap digits, vowels and consonants for their like in the same script."""
 

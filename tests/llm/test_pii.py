@@ -27,6 +27,7 @@ UNTOUCHED += " says the Apache License of Quarzfeld University.\nZorblat Fennick
 UNTOUCHED += " Dear Customer, a customer reads the Quarzfeld Times. A. Blorf at 10:20:30. Hello World!"
 UNTOUCHED += "".join(f"\n{word} the Grand Quarz Bank {word}" for word in "opens lends saves grows closes".split())
 UNTOUCHED += "\nthe Grand Quarz\nBank"
+UNTOUCHED += "\na stubborn 1984-03-07, built on 7 March 1984, part C03005988, an account of 12345678 words"
 # A text, and the pattern of what must become of it. A back reference demands the same surrogate.
 CASES = {
     "email": (
@@ -68,9 +69,12 @@ CASES = {
     "hardware": ("ac:1a:2b:3c:4d:5e AC:1A:2B:3C:4D:5E", r"(ac(?::[\da-f]{2}){5}) (?=[^a-z]+$)(?i:\1)(?<!4D:5E)"),
     "spaced_ssn": ("078 05 1120", r"\d{3} \d\d \d{4}"),
     "trailing": ("Anna Vollrath Top Tip, a top tip", f"{SHE} {FAMILY} Top Tip, a top tip"),
+    "birthday": ("DOB: 1984-03-07, née le 07.03.1984", r"DOB: 1984-(?!03-07)(\d\d)-(\d\d), née le \2\.\1\.1984"),
+    "spelled_birthday": ("Anna Vollrath, born March 7th, 1984", rf"{SHE} {FAMILY}, born \w+ \d\d?(st|nd|rd|th), 1984"),
+    "record": ("Passport no. C03005988, MRN #4417729", r"Passport no\. [A-Z]\d{8}, MRN #\d{7}"),
     "elsewhere": ("Dr. Oakes", r"Dr\. [A-Z][a-z]+"),
 }
-IMPERSONAL = {"left", "2001", "Dear", "name", "Senator", "Street"}
+IMPERSONAL = {"left", "2001", "Dear", "name", "Senator", "Street", "born", "1984", "Passport"}
 ROWS = [(at, text, name) for at, (name, (text, _)) in enumerate(CASES.items())]
 ODD_ROWS = [(50, None, "null"), (51, "", "empty"), (52, UNTOUCHED, "clean"), (53, f"{LONG} 203.0.113.42", "long")]
 ODD_ROWS += [(54, "a" * 10**6 + "@", "run"), (None, "078-05-1120", "twice", None), (None, "078-05-1120", "twice", None)]
