@@ -56,10 +56,13 @@ def grades_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    documents: DataFrame, ratings: DataFrame, max_rated: int = 10_000, penalty: float = 1.0
+    documents: DataFrame, ratings: DataFrame, max_rated: int = 10_000, penalty: float = 1.0, max_bytes: int = 64 << 20
 ) -> OrdinalModel:
     """Fit on the whole texts of at most `max_rated` rated documents, picked by the hash of their id.
 
+    The sample's features take at most `max_bytes`, at four for each distinct word of a text. Beyond that,
+    its largest texts are left out, and the later id among equal ones; no text is cut.
+
     Ratings are rows of `doc_id` and a whole-number `grade`; those with a null in either are ignored. A
     document with several ratings gets their rounded mean, and an id with several texts counts once. With
     a single grade the model always predicts it, and with none it predicts null.
@@ -77,7 +80,11 @@ def fit_quality_model(
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
     examples = documents.select("doc_id", "text").join(chosen, "doc_id").withColumn("slots", packed_slots("text"))
-    sample = examples.groupBy("doc_id", "grade").agg(F.max("slots").alias("slots")).toArrow().sort_by("doc_id")
+    examples = materialize(examples.groupBy("doc_id", "grade").agg(F.max("slots").alias("slots")))
+    sizes = sorted(examples.select(F.length("slots"), "doc_id").collect())
+    fitting = np.searchsorted(np.cumsum([size for size, _ in sizes]), max_bytes, "right")
+    left_out = [doc_id for _, doc_id in sizes[fitting:]]
+    sample = examples.where(~F.col("doc_id").isin(left_out)).toArrow().sort_by("doc_id")
     rows = [np.frombuffer(row, np.int32) for row in sample["slots"].to_pylist()]
     owners = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])
     features = Features(owners, np.concatenate([np.zeros(0, np.int32), *rows]))

@@ -102,3 +102,10 @@ def test_held_out_selection_on_the_sample(spark, data_dir):
     held_out = scored.join(grades.where("doc_id % 4 = 0"), "doc_id").selectExpr("grade", "int(kept) AS kept")
     toxic, junk, good = (share for _, share in sorted(held_out.groupBy("grade").avg("kept").collect()))
     assert toxic <= 0.1 and junk <= 0.05 and good >= 0.98
+
+
+def test_the_largest_texts_leave_a_sample_that_would_exceed_its_bytes(spark):
+    table = documents(spark, [(1, "a b"), (2, " ".join(f"w{number}" for number in range(5000))), (3, "c d")])
+    ratings = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "doc_id long, grade int")
+    learned = [fit_quality_model(table, ratings, max_bytes=most).grades.tolist() for most in (30_000, 1000, 0)]
+    assert learned == [[0, 1, 2], [0, 2], []]
