@@ -1,8 +1,8 @@
 """Replacing personal data with surrogates, so that texts stay natural and say nothing about real people.
 
 Across the whole corpus one entity always gets one surrogate, two entities never share one, and no
-surrogate is itself an entity of the corpus. Initials and birthdays are too few for the last rule, and
-are exchanged among themselves. Everything here is built from Spark's own functions.
+surrogate is itself an entity of the corpus. Initials, birthdays and family names of one character are too
+few for the last rule, and are exchanged among themselves. Everything here is built from Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +18,18 @@ from rentroll.llm.settings import prepare_session
 from rentroll.sources.scratch import materialize
 
 _ENTITY = ["kind", "value"]
+# A form of address behind a name lies within this many characters.
+_ADDRESS_LENGTH = 4
 
 
 def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     """All the documents and columns, with personal data replaced throughout `text` and counted in `n_replaced`.
 
     Found are e-mail, IP, hardware and street addresses, card, account, social security and phone numbers,
-    dates of birth and numbers of passports or other records that are announced as such, and names in Latin,
-    Cyrillic or Greek script. Once a text has named someone, their given or family name alone is replaced
-    there too. The result depends on the secret and on the corpus, not on row order.
+    and names in Latin, Cyrillic or Greek script. Once a text has named someone, their given or family name
+    alone is replaced there too. Dates of birth, numbers of passports and other records, and Chinese and Korean
+    names are found where the words beside them show what they are. The result depends on the secret and on
+    the corpus, not on row order.
 
     A null or empty text stays as it is, as does any text without personal data; these are not shuffled.
     A long text takes time in proportion to its length, however dense its findings. Repeated rows and rows
@@ -43,7 +46,9 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     cut = {"gaps": F.split(text, SPAN), "spans": F.regexp_extract_all(text, F.lit(SPAN), 0)}
     emptied = F.col("document").withField("text", F.lit(""))
     texts = materialize(personal.marked(rows).withColumns(cut | {"document": emptied}))
-    spans = texts.select("place", F.posexplode("spans").alias("index", "surface"))
+    following = F.transform(F.slice("gaps", 2, F.size("spans")), lambda gap: F.left(gap, F.lit(_ADDRESS_LENGTH)))
+    in_context = F.arrays_zip(F.col("spans").alias("surface"), following.alias("after"))
+    spans = texts.select("place", F.posexplode(in_context).alias("index", "span")).select("place", "index", "span.*")
     spans = spans.withColumn("part", F.lower("surface")).join(names, ["place", "part"], "left").drop("part")
     spans = materialize(with_entities(spans))
 

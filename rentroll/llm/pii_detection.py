@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.pii_birthdays import DATE
+from rentroll.llm.pii_caseless import CASELESS_PART, FAMILIES, LETTER, addressed_gender
 from rentroll.llm.pii_lexicon import BIRTH_CUES, GENDERED_ENDING, RECORD_CUES
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -42,21 +43,23 @@ _IN_CONTEXT = FORMATS | {
 }
 _NUMBER = "{}(?:{})".format(_MAY_BE_NUMBER, "|".join(_IN_CONTEXT[kind] for kind in FORMATS if kind != "email"))
 # Texts are cut at these spans, and each one is then either replaced whole or put back.
-SPAN = rf"{OPEN}(?:{FORMATS['email']}|{_NUMBER}|{NAME_PART}|\p{{Lu}}(?=\.)){CLOSE}"
+SPAN = rf"{OPEN}(?:{FORMATS['email']}|{_NUMBER}|{NAME_PART}|\p{{Lu}}(?=\.)){CLOSE}|{CASELESS_PART}"
 
 
 def has_identifier(text: Column) -> Column:
-    """Whether a text holds one of the `FORMATS`. Null for a null text."""
+    """Whether a text holds one of the `FORMATS`, or a name in a script without capitals. Null for a null text."""
     has_address = text.contains("@") & text.rlike(f"{OPEN}{FORMATS['email']}{CLOSE}")
-    return has_address | (text.rlike(r"\d") & text.rlike(f"{OPEN}{_NUMBER}{CLOSE}"))
+    has_name = text.rlike(LETTER) & text.rlike(CASELESS_PART)
+    return has_address | has_name | (text.rlike(r"\d") & text.rlike(f"{OPEN}{_NUMBER}{CLOSE}"))
 
 
 def with_entities(spans: DataFrame) -> DataFrame:
-    """Complete rows of a `surface`, which have a `kind` already if they are part of a name, with the entity meant.
+    """Complete rows of a `surface` and the text `after` it with the entity meant. Capitalized names have their `kind`.
 
     An entity is a `kind` and a `value` that is the same however it is written: an address in lowercase and
     in full, the digits of a number without a country code, a given name, or a family name without its
-    gendered ending. The kind stays null for a span that is no personal data.
+    gendered ending. A family name of one character counts as an initial. The kind stays null for a span
+    that is no personal data.
     """
     kind, surface = F.col("kind"), F.col("surface")
     by_format = F.coalesce(*(F.when(surface.rlike(f"^(?:{pattern})$"), name) for name, pattern in FORMATS.items()))
@@ -70,8 +73,10 @@ def with_entities(spans: DataFrame) -> DataFrame:
         .when(kind == "family", F.regexp_replace(F.lower(surface), f"(?<=..){GENDERED_ENDING}", ""))
         .otherwise(F.lower(surface))
     )
-    classified = spans.withColumn("kind", F.when(surface.rlike(r"[\d@]"), by_format).otherwise(kind))
-    return classified.withColumn("value", value)
+    is_caseless, part = surface.rlike(LETTER), F.when(surface.isin(*FAMILIES), "initial")
+    found = F.when(surface.rlike(r"[\d@]"), by_format).when(is_caseless, part.otherwise("given")).otherwise(kind)
+    gender = F.when(is_caseless, addressed_gender(F.col("after"))).otherwise(F.col("gender"))
+    return spans.withColumns({"kind": found, "gender": gender}).withColumn("value", value).drop("after")
 
 
 def _in_full(address: Column) -> Column:

@@ -1,5 +1,7 @@
 """The words and letters by which personal data is recognized and invented."""
 
+from typing import NamedTuple
+
 FEMALE, MALE = "female", "male"
 
 # Common given names by script and gender. They are only the seed from which a corpus's names are learned.
@@ -84,3 +86,42 @@ GENDERED_ENDING = "(?:[ое]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[
 # Lowercase letters from which words are invented. The consonants cannot spell a gendered ending.
 VOWELS = {"Latin": "aeiou", "Cyrillic": "аеиоу", "Greek": "αειο"}
 CONSONANTS = {"Latin": "bcdfghklmnprstvwz", "Cyrillic": "бгдзклмпрстфхш", "Greek": "βγδζθκλμνπρτφχ"}
+
+
+class Naming(NamedTuple):
+    """How names are written in a script without capitals, whose letters run from `first` to `last`.
+
+    `given` holds letters that are typical of each gender's names, and `grammatical` some that no name has.
+    """
+
+    first: str
+    last: str
+    is_spaced: bool
+    families: str
+    given: dict[str, str]
+    grammatical: str
+    addresses: dict[str | None, list[str]]
+    introductions: list[str]
+
+
+CHINESE = Naming(
+    first="一",
+    last="龥",
+    is_spaced=False,
+    families="王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑梁谢宋唐许韩邓冯曹彭肖董潘袁蔡蒋杜苏魏吕丁沈姚卢姜崔谭",
+    given={FEMALE: "芳娜敏静丽艳娟霞秀玲婷雪慧莉萍颖琳倩", MALE: "伟强磊军勇杰涛超刚辉鹏斌浩凯健俊峰龙"},
+    grammatical="的了是和与在位个这那们我你他她说",
+    addresses={FEMALE: ["女士", "小姐", "太太"], MALE: ["先生"], None: ["教授", "博士"]},
+    introductions=["姓名", "我叫", "名叫", "名字是", "联系人"],
+)
+KOREAN = Naming(
+    first="가",
+    last="힣",
+    is_spaced=True,
+    families="김이박최정강조윤장임한오서신권황안송전홍",
+    given={FEMALE: "미희숙은혜연아린나예", MALE: "준호훈철석혁태동재욱"},
+    grammatical="는를을에",
+    addresses={FEMALE: ["여사"], MALE: [], None: ["씨", "님", "선생님", "교수님"]},
+    introductions=["성명:", "이름:", "제 이름은"],
+)
+CASELESS = (CHINESE, KOREAN)

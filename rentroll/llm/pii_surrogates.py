@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentroll.llm.pii_lexicon import (
     CAPITALS,
+    CASELESS,
     CONSONANTS,
     FEMALE,
     FEMALE_ENDING,
@@ -21,6 +22,7 @@ from rentroll.llm.pii_lexicon import (
     GIVEN_ENDINGS,
     MALE,
     VOWELS,
+    Naming,
 )
 
 STRICT_ATTEMPTS = 16
@@ -73,10 +75,10 @@ def written_like(surface: Column, kind: Column, surrogate: Column) -> Column:
 
 
 def other_initial(initial: Column, secret: str) -> Column:
-    """The next capital of the same script in a keyed cycle, so that none stays and no two merge; X for any other."""
+    """The next initial of the same script in a keyed cycle, so that none stays and no two merge; X for any other."""
     cycles = [
         "".join(sorted(capitals, key=lambda capital: hmac.digest(secret.encode(), capital.encode(), "sha256")))
-        for capitals in CAPITALS
+        for capitals in [*CAPITALS, *(naming.families for naming in CASELESS)]
     ]
     moved = F.translate(initial, "".join(cycles), "".join(cycle[1:] + cycle[0] for cycle in cycles))
     return F.when(moved == initial, "X").otherwise(moved)
@@ -187,7 +189,22 @@ def _given(value: Column) -> Column:
         F.when((_script(value) == script) & (gender == own), F.lit(choices)[_draw(F.lit(-1), len(choices))])
         for (script, own), choices in GIVEN_ENDINGS.items()
     ]
-    return F.concat(_stem(value, F.length(value) - 2), F.coalesce(*endings))
+    caseless = [F.when(value.rlike(f"[{each.first}-{each.last}]"), _caseless_given(value, each)) for each in CASELESS]
+    return F.coalesce(*caseless, F.concat(_stem(value, F.length(value) - 2), F.coalesce(*endings)))
+
+
+def _caseless_given(value: Column, naming: Naming) -> Column:
+    """As many letters that are typical of the gender. Where those run out, the last letter is any of the script."""
+    is_female = F.coalesce(F.col("gender") == FEMALE, value.rlike(f"[{naming.given[FEMALE]}]"))
+    typical = F.when(is_female, naming.given[FEMALE]).otherwise(naming.given[MALE])
+
+    def letter(letters: Column, index: Column) -> Column:
+        code_point = ord(naming.first) + _draw(index, ord(naming.last) - ord(naming.first) + 1)
+        is_free = (_looseness() > 0) & (index >= F.length(value) - 1)
+        drawn = F.substr(letters, 1 + _draw(index, F.length(letters)), F.lit(1))
+        return F.when(is_free, F.decode(F.unhex(F.hex(code_point)), "UTF-16BE")).otherwise(drawn)
+
+    return _joined(F.transform(F.array_repeat(typical, F.length(value) + _surplus()), letter))
 
 
 def _family(value: Column) -> Column:

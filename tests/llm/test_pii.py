@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentroll.llm import pii_surrogates, queries
 from rentroll.llm.pii import assign_surrogates, pseudonymize
-from rentroll.llm.pii_lexicon import FEMALE, GIVEN_ENDINGS, GIVEN_NAMES, MALE
+from rentroll.llm.pii_lexicon import CHINESE, FEMALE, GIVEN_ENDINGS, GIVEN_NAMES, KOREAN, MALE
 from tests.llm.corpus import corpus_folder, documents, prose
 
 
@@ -28,6 +28,7 @@ UNTOUCHED += " Dear Customer, a customer reads the Quarzfeld Times. A. Blorf at
 UNTOUCHED += "".join(f"\n{word} the Grand Quarz Bank {word}" for word in "opens lends saves grows closes".split())
 UNTOUCHED += "\nthe Grand Quarz\nBank"
 UNTOUCHED += "\na stubborn 1984-03-07, built on 7 March 1984, part C03005988, an account of 12345678 words"
+UNTOUCHED += "\n王国的先生们在黄河边，这位女士姓名不详。 고객님, 김치찌개 주세요."
 # A text, and the pattern of what must become of it. A back reference demands the same surrogate.
 CASES = {
     "email": (
@@ -72,6 +73,15 @@ CASES = {
     "birthday": ("DOB: 1984-03-07, née le 07.03.1984", r"DOB: 1984-(?!03-07)(\d\d)-(\d\d), née le \2\.\1\.1984"),
     "spelled_birthday": ("Anna Vollrath, born March 7th, 1984", rf"{SHE} {FAMILY}, born \w+ \d\d?(st|nd|rd|th), 1984"),
     "record": ("Passport no. C03005988, MRN #4417729", r"Passport no\. [A-Z]\d{8}, MRN #\d{7}"),
+    "chinese": (
+        "请王小林先生和赵文女士来，王先生说：我叫陈小林今年",
+        rf"请(?!王)([{CHINESE.families}])([{CHINESE.given[MALE]}]{{2}})先生和(?!赵|\1).[{CHINESE.given[FEMALE]}]女士来，"
+        r"\1先生说：我叫(?!陈|\1).\2今年",
+    ),
+    "korean": (
+        "김민희 씨, 제 이름은 김도훈입니다",
+        rf"(?!김)([{KOREAN.families}])[{KOREAN.given[FEMALE]}]{{2}} 씨, 제 이름은 \1[{KOREAN.given[MALE]}]{{2}}입니다",
+    ),
     "elsewhere": ("Dr. Oakes", r"Dr\. [A-Z][a-z]+"),
 }
 IMPERSONAL = {"left", "2001", "Dear", "name", "Senator", "Street", "born", "1984", "Passport"}
@@ -134,10 +144,12 @@ def test_surrogates_follow_the_secret_and_not_the_row_order(spark, texts):
 def test_crowded_formats_stay_distinct_from_each_other_and_from_real_values(spark):
     entities = [("ip", ".".join(f"{number:04d}"), None) for number in range(0, 10_000, 2)]
     entities += [("given", name.lower(), MALE) for name in GIVEN_NAMES["Greek", MALE]]
+    entities += [("given", "小" + chr(ord(CHINESE.first) + number), FEMALE) for number in range(2000)]
     assigned = assign_surrogates(spark.createDataFrame(entities, "kind string, value string, gender string"), "secret")
     values, surrogates = zip(*assigned.select("value", "surrogate").collect())
     assert len(values) == len(set(values)) == len(set(surrogates)) == len(entities)
     assert not set(values) & set(surrogates)
+    assert sum(bool(re.fullmatch(f"[{CHINESE.given[FEMALE]}][一-龥]", each)) for each in surrogates) == 2000
 
 
 def test_a_format_without_any_room_is_widened(spark, monkeypatch):
