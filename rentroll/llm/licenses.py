@@ -31,9 +31,17 @@ _WINDOW_CELLS = 1 << 18
 _KINSHIP = 1 / 3
 # "All rights reserved" this near a grant is part of its copyright line.
 _COPYRIGHT_LINE_WORDS = 100
+# Words that lead up to a license in order to deny it or to compare something with it.
+_DISCLAIMING = (
+    "(?:(?:not|never|no longer) (?:(?:licen[cs]ed?|released|distributed|published|available) )?under"
+    "|(?:not|no longer) (?:covered by|subject to)|(?:in)?compatible with|unlike|instead of|rather than)"
+)
+_DISCLAIMER, _DISCLAIMER_WORDS = re.compile(rf"\bdisclaimer{_DISCLAIMING}(?: (?:the|an?|terms|of|gnu))*\b"), 10
 # What lowercase text is rewritten to, in this order. "Version 2.0" and "v2" become "2", and "2.1" one word.
 # The last term of an SPDX expression gets a tag of its own, and "Apache-2.0" a name that no web server has.
+# A disclaimer is marked while the punctuation still shows that its words belong together.
 _SPELLINGS = (
+    (rf"\b({_DISCLAIMING} )".replace(" ", r"[\s#*/]+"), r"disclaimer\1"),
     (r"(identifier:[^\n]{0,80}) (?:or|and) ", r"\1 spdx license identifier "),
     (r"apache-(\d)", r"asl \1"),
     (r"(\d)\.0\b", r"\1"),
@@ -93,7 +101,8 @@ def licenses_in(text: Column, templates: Sequence[Template] = TEMPLATES, thresho
     A match has `license_id`, `category`, `dice`, its first `word` (from 0) and its number of `words`.
     Of matches that overlap, the one with the most evidence stays, then the closer one, then the earlier
     template. A license named without a version gives way to one of its versions in the same text, and a
-    reservation of rights to a grant beside it. A null or empty text has no match.
+    reservation of rights to a grant beside it. A license that is denied or only compared with, as in "not
+    released under" or "compatible with", is no match. A null or empty text has none.
     """
     worded = word_bigrams(pa.array([template.text for template in templates], pa.string()))
     patterns = _patterns(templates, worded)
@@ -105,7 +114,8 @@ def licenses_in(text: Column, templates: Sequence[Template] = TEMPLATES, thresho
         sieve[_sieve_slots(worded.hashes)] = True
         matches: list[list[Match]] = [[] for _ in range(len(texts))]
         for part in slices(texts):
-            bigrams = word_bigrams(texts[part])
+            normalized = _normalized_words(texts[part])
+            bigrams = _paired(normalized)
             sifted = np.flatnonzero(sieve[_sieve_slots(bigrams.hashes)])
             distinct, codes = np.unique(bigrams.hashes[sifted], return_inverse=True)
             present = np.bincount(worded.owners[np.isin(worded.hashes, distinct)], minlength=len(patterns))
@@ -116,7 +126,8 @@ def licenses_in(text: Column, templates: Sequence[Template] = TEMPLATES, thresho
             for passage in _without_overlaps(passages, len(bigrams.hashes)):
                 owner, template = bigrams.owners[passage.start], templates[passage.template]
                 word, words = passage.start - np.searchsorted(bigrams.owners, owner), passage.stop - passage.start + 1
-                matches[part.start + owner].append(Match(*template[:2], passage.dice, word, words))
+                if not _is_disclaimed(normalized, owner, word):
+                    matches[part.start + owner].append(Match(*template[:2], passage.dice, word, words))
         return pa.array([_standing(own) if own else own for own in matches], pa.list_(_MATCH))
 
     return scan(text)
@@ -144,7 +155,10 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
 def word_bigrams(texts: pa.Array) -> Bigrams:
     """Normalize case, punctuation, spacing, version numbers and some spellings, and pair the neighboring words."""
-    words = _normalized_words(texts)
+    return _paired(_normalized_words(texts))
+
+
+def _paired(words: Words) -> Bigrams:
     hashes, inside = words.hashes(), words.owners[1:] == words.owners[:-1]
     return Bigrams((hashes[:-1] * STEP + hashes[1:])[inside], words.owners[1:][inside])
 
@@ -237,6 +251,14 @@ def _without_overlaps(passages: list[Passage], bigram_count: int) -> list[Passag
     return sorted(kept, key=lambda each: each.start)
 
 
+def _is_disclaimed(words: Words, owner: int, word: int) -> bool:
+    """Whether a disclaimer runs up to a passage, or into its first two words."""
+    start = np.searchsorted(words.owners, owner) + word
+    *before, first, second = words.vocabulary.take(words.codes[start - min(word, _DISCLAIMER_WORDS) : start + 2])
+    lead = " ".join(map(str, before))
+    return any(each.start() < len(lead) <= each.end() for each in _DISCLAIMER.finditer(f"{lead} {first} {second}"))
+
+
 def _standing(matches: list[Match]) -> list[Match]:
     """A text's matches without those that another one explains."""
     families = {found[1] for match in matches if (found := re.match(r"(.*?)-[1-9]", match.license_id))}

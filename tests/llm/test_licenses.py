@@ -112,6 +112,14 @@ NOTICES = {
     "See https://opensource.org/licenses/MIT": ["MIT"],
     "© 2019 Quarzfeld GmbH. Alle Rechte vorbehalten.": ["All-Rights-Reserved"],
     "Its author has released it; it fell into the public domain.": [],
+    "Frob is not licensed under the GNU General Public License v3.0. It is released under the MIT license.": ["MIT"],
+    "Frob is no longer distributed under the terms of the GNU GPL.": [],
+    "The pictures are not covered by CC BY-NC 2.0": [],
+    "Licensed under the MIT license, which is compatible with the GNU General Public License, version 2.": ["MIT"],
+    "Unlike the Mozilla Public License Version 1.1, the Apache License, Version 2.0 asks little.": ["Apache-2.0"],
+    "Not available. Under the GNU General Public License v3.0 you may ask for it.": ["GPL-3.0"],
+    "Do not remove. Released under the GPLv2.": ["GPL-2.0"],
+    "Compatible with Frobnicate. Licensed under the MIT license.": ["MIT"],
     "the GNU General Public License, version 9": ["GPL"],
     "the Frobnicate Public License, Version 2.0": [],
     "the Frobnicate Software License 1.0": [],
