@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.cleaning.facts import charge_facts
+from rentroll.cleaning.facts import LEASE_MATCH, net_charge_amount
 from rentroll.cleaning.staging import normalize
 from rentroll.cleaning.validation import valid_rows
 from rentroll.clock import DEFAULT_AS_OF, Clock, add_months
@@ -19,6 +19,7 @@ from rentroll.plans.lookups import lease_lookup
 from rentroll.plans.portfolio import Portfolio
 from rentroll.session import run_concurrently
 from rentroll.sources.buckets import BucketedTable
+from rentroll.sources.extracts import fingerprint
 from rentroll.sources.schemas import id_column
 from rentroll.sources.scratch import materialize, temporary_scratch
 from rentroll.sources.tables import Draft, Table, release
@@ -31,6 +32,7 @@ _LOADED_SOURCES = ("charges", "payments", "payment_allocations")
 _CHARGE, _PAYMENT, _ALLOCATION = _LOADED_SOURCES
 _RECORD = ["key", "property_id", "tenant_id", "performance_month"]
 _BILLED = ["charge_count", "charges_net_of_credits", "approved_credit_amount"]
+_UNPLACED = [*_RECORD, "lease_id", "unit_id", *_BILLED]
 _CASH = ["payment", "charge", "allocated_amount"]
 _MEASURES = (
     "charge_count",
@@ -51,7 +53,8 @@ class IncrementalCollections:
     for its charge. Records, waiting rows and leases lie in buckets, so a load shuffles none but those of its
     own keys. All that a load changes is one release, so a merge that is stopped has changed nothing.
 
-    A charge is judged once, by the leases and properties of that time, so these must not lag behind the loads.
+    A charge whose lease or property is unknown waits in `unplaced`, and is tried again whenever the files of
+    those registers change. A charge that was counted stays so, even if its lease is later found invalid.
     """
 
     def __init__(self, portfolio: Portfolio, warehouse: Warehouse):
@@ -59,6 +62,7 @@ class IncrementalCollections:
         self._as_of, self._warehouse = portfolio.clock.as_of, warehouse
         self.mart = warehouse.table(_LAYER, "collections")
         self.first_publication = warehouse.table(_LAYER, "collections_at_first")
+        self.unplaced = warehouse.table(_LAYER, "unplaced_charges")
         self._records = BucketedTable(warehouse.table(_LAYER, "merged_records"), "key")
         self._waiting = BucketedTable(warehouse.table(_LAYER, "unmerged_allocations"), "key")
         sources = {source: portfolio.raw(source) for source in _LOADED_SOURCES}
@@ -73,7 +77,7 @@ class IncrementalCollections:
     def merge(self, load: Load) -> None:
         """Upsert the property months that a load's unmerged rows affect, however late their files have come."""
         portions = self._deliveries.pending(load)
-        if portions or not self.mart.exists():
+        if portions or not self.mart.exists() or self._registers_changed():
             self._apply(portions, afresh=not self.mart.exists())
 
     def restate(self) -> None:
@@ -94,36 +98,60 @@ class IncrementalCollections:
     def _leases(self) -> BucketedTable:
         return lease_lookup(self.portfolio, self._warehouse.table(_LAYER, "leases_of_merge"))
 
+    @cached_property
+    def _registers(self) -> str:
+        """The state of the lease and property files. Each write of `unplaced` is named after the one that judged it."""
+        return "/".join(fingerprint(self.portfolio.raw(source)) for source in ("leases", "rental_properties"))
+
+    def _registers_changed(self) -> bool:
+        return self.unplaced.batches()[-1:] not in ([], [self._registers])
+
     def _apply(self, portions: Portions, afresh: bool) -> None:
+        retry = self._registers_changed() and not afresh
+
         def add(table: Table) -> Draft:
+            if table is self.unplaced:
+                return (table.draft if afresh or retry else table.draft_addition)(changes[table], self._registers)
             keys = PROPERTY_MONTH if table is self.mart else ()
             return table.draft(changes[table]) if afresh else table.draft_addition(changes[table], keys=keys)
 
         with temporary_scratch(self.portfolio.spark):
-            arrived = materialize(self._arrived(portions, afresh))
-            changes = self._changes(arrived, afresh) if afresh or not arrived.isEmpty() else {}
+            arrived = materialize(self._arrived(portions, afresh, retry))
+            counted = arrived.where("is_unplaced IS NOT TRUE")
+            changes = self._changes(counted, afresh) if afresh or not counted.isEmpty() else {}
+            changes[self.unplaced] = arrived.where("is_unplaced").select(_UNPLACED)
             changes[self._deliveries.ledger] = self._deliveries.entries(portions, self._as_of)
             drafts = dict(zip(changes, run_concurrently(self.portfolio.spark, add, changes), strict=True))
             first = [] if self.mart.exists() else [self.first_publication.draft(drafts[self.mart].rows)]
             release([*drafts.values(), *first])
         self._deliveries.note_merged(portions)
 
-    def _arrived(self, portions: Portions, afresh: bool) -> DataFrame:
-        """The charges, payments and allocations that count, in one table, each under its `key`."""
+    def _arrived(self, portions: Portions, afresh: bool, retry: bool) -> DataFrame:
+        """The charges, payments and allocations that may count, in one table, each under its `key`."""
         charges, payments, allocations = (
             valid_rows(normalize(self._deliveries.rows(source, portions), source), source) for source in _LOADED_SOURCES
         )
-        leases = self._leases.read() if afresh else self._leases.rows_with(charges.select("lease_id"))
-        billed = billed_amounts(charge_facts(charges, leases), self.portfolio.clock)
+        billed = billed_amounts(charges.withColumn("net_charge_amount", net_charge_amount()), self.portfolio.clock)
+        billed = billed.dropna(subset=[*LEASE_MATCH, "property_id"]).select(_key(_CHARGE), *_UNPLACED[1:])
         cash = allocations.where(F.col("allocation_date") <= self._as_of).dropna(subset=["payment_id", "charge_id"])
         return stack(
             [
-                billed.select(_key(_CHARGE), *_RECORD[1:], *_BILLED),
+                self._judged(billed.unionByName(self.unplaced.read()) if retry else billed, afresh),
                 payments.select(_key(_PAYMENT), "property_id", "tenant_id"),
                 cash.select(_key(_ALLOCATION), _key(_PAYMENT), _key(_CHARGE), "allocated_amount").toDF("key", *_CASH),
             ]
         )
 
+    def _judged(self, charges: DataFrame, afresh: bool) -> DataFrame:
+        """Each charge once, and whether it `is_unplaced` for want of a kept lease or a valid property."""
+        leases = self._leases.read() if afresh else self._leases.rows_with(charges.select("lease_id"))
+        return (
+            charges.dropDuplicates(["key"])
+            .join(leases.selectExpr(*LEASE_MATCH, "true AS has_lease"), LEASE_MATCH, "left")
+            .join(self.portfolio.property_dim.selectExpr("property_id", "true AS has_property"), "property_id", "left")
+            .selectExpr(*_UNPLACED, "has_lease IS NULL OR has_property IS NULL AS is_unplaced")
+        )
+
     def _changes(self, arrived: DataFrame, afresh: bool) -> dict[Table, DataFrame]:
         """The rows that each table gains. An allocation is tried when its `key` is new: its own, or what it awaits."""
         new, cash = arrived, arrived.select("key", *_CASH).dropna()

@@ -50,10 +50,12 @@ def test_cost_stays_flat_when_the_history_grows_tenfold(spark, tmp_path, nothing
     assert job is merge_all or read[3] < 1.3 * read[1]
 
 
+# When the lease comes, the merge also counts the two charges that waited for it. The intake's verdicts are final.
 @pytest.mark.parametrize(
-    ("job", "accepted"), [(merge_all, "sum(charge_count)"), (stream_charge_intake, "count(net_charge_amount)")]
+    ("job", "accepted", "at_last"),
+    [(merge_all, "sum(charge_count)", 3), (stream_charge_intake, "count(net_charge_amount)", 1)],
 )
-def test_leases_are_shuffled_only_when_their_files_change(spark, tmp_path, nothing_is_small, job, accepted):
+def test_leases_are_shuffled_only_when_their_files_change(spark, tmp_path, nothing_is_small, job, accepted, at_last):
     ids = [sha256(str(number).encode()).hexdigest() for number in range(10_000)]
     source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, leases=rows("lease_id unit_id", *zip(ids, ids)))
 
@@ -65,7 +67,7 @@ def test_leases_are_shuffled_only_when_their_files_change(spark, tmp_path, nothi
 
     (at_first, _), (later, without_lease) = run(1), run(2)
     deliver(source_dir, "leases", [{"lease_id": "L1"}])
-    assert later < at_first / 100 and not without_lease and run(3)[1] == 1
+    assert later < at_first / 100 and not without_lease and run(3)[1] == at_last
 
 
 @pytest.mark.parametrize("job", [stream_work_order_state, stream_sla_breach_alerts])

@@ -98,6 +98,32 @@ def test_late_replaced_and_repeated_files_count_once_and_change_only_their_month
     assert counts() == {5: 1, 6: 3}
 
 
+def test_a_charge_and_its_cash_count_once_its_lease_and_property_have_come(spark, tmp_path):
+    charges = rows(
+        "charge_id lease_id unit_id property_id",
+        ("placed", "L1", "U1", "P1"),
+        *[("before_lease", "L2", "U2", "P1")] * 2,
+        ("before_property", "L1", "U1", "P2"),
+        ("never", "L9", "U1", "P1"),
+    )
+    cash = dict.fromkeys(["payments", "payment_allocations"], [{"payment_id": "Y1", "charge_id": "before_lease"}])
+    source_dir = write_extracts(tmp_path / "in", **REGISTERS, **cash, leases=[{"lease_id": "L1"}], charges=charges)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def counts() -> tuple[dict, int]:
+        merged = incremental_collections_merge(spark, source_dir, warehouse.root, loads=[Load()]).drop("merge_action")
+        assert rows_of(merged) == rows_of(monthly_collections(spark, source_dir), *merged.columns)
+        waiting = warehouse.read("unplaced_charges").count()
+        return by_key(merged, "property_id", "charge_count", "allocation_count"), waiting
+
+    assert counts() == ({"P1": (1, 0)}, 3)
+    deliver(source_dir, "leases", [{"lease_id": "L2", "unit_id": "U2"}])
+    assert counts() == ({"P1": (2, 1)}, 2)
+    deliver(source_dir, "rental_properties", [{"property_id": "P2"}])
+    deliver(source_dir, "charges", charges)
+    assert counts() == ({"P1": (2, 1), "P2": (1, 0)}, 1)
+
+
 def test_another_as_of_date_merges_afresh_but_removed_files_never_shrink_the_mart(spark, tmp_path):
     charges = rows("due_date posted_at", ("2026-05-01", "2026-05-01"), ("2026-06-01", "2026-06-01"))
     source_dir = write_extracts(tmp_path / "extracts", **REGISTERS, leases=[{"lease_id": "L1"}], charges=charges)
