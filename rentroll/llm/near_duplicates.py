@@ -106,7 +106,19 @@ def _sign(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _shared(entries: DataFrame, key: str) -> DataFrame:
-    """The entries whose key has more than one, with their number as `members`."""
+    """The entries whose key has more than one, with their number as `members`.
+
+    Most keys have a single entry. One sort, which divides a common key among tasks, lets these be dropped
+    before the rest is counted and joined. An entry at the edge of a batch is left for the count to judge.
+    """
+
+    def without_loners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeats = np.diff(batch[key].to_numpy()) == 0
+            yield batch.filter(np.append(True, repeats) | np.append(repeats, True))
+
+    in_order = entries.repartitionByRange(key, "node").sortWithinPartitions(key)
+    entries = materialize(in_order.mapInArrow(without_loners, entries.schema))
     sizes = entries.groupBy(key).agg(F.count("*").alias("members")).where("members > 1")
     return materialize(entries.join(materialize(sizes), key))
 
