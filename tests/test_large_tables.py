@@ -88,3 +88,13 @@ def test_screening_finds_charges_that_share_an_id_but_differ(portfolio_of, large
     )
     gate = gates(portfolio_of(charges=[*charges, {}]))["validated"]
     assert gate.violations("repeats_are_copies", "charges").collect() == [("clash", 2)]
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_tables_are_stored_with_zstd_unless_the_session_chooses(spark, messy_dir, tmp_path, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    warehouse = Warehouse(session, str(tmp_path))
+    publish_tables(Portfolio.from_folder(session, messy_dir), warehouse, ["payment_facts"])
+    assert {path.split(".")[-2] for path in warehouse.read("payment_facts").inputFiles()} == {chosen or "zstd"}
