@@ -98,3 +98,14 @@ def test_tables_are_stored_with_zstd_unless_the_session_chooses(spark, messy_dir
     warehouse = Warehouse(session, str(tmp_path))
     publish_tables(Portfolio.from_folder(session, messy_dir), warehouse, ["payment_facts"])
     assert {path.split(".")[-2] for path in warehouse.read("payment_facts").inputFiles()} == {chosen or "zstd"}
+
+
+def test_a_uniqueness_test_does_not_gather_millions_of_ids_in_one_task(spark, messy_dir, run):
+    session = spark.newSession()
+    # Among the many shuffles of a gate, each gets a share of the cores that may be as small as one.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    Portfolio.from_folder(session, messy_dir)
+    ids = session.range(3_000_000, numPartitions=8).select(F.hex(F.xxhash64("id")).alias("id"))
+    (result,), work = run(Gate([Expect("ids").unique("id")], lambda _: ids).results)
+    reads = [event["Task Metrics"]["Shuffle Read Metrics"] for event in work.events if "Task Metrics" in event]
+    assert result.passed and max(read["Total Records Read"] for read in reads) < 1_000_000
