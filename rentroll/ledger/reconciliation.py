@@ -10,6 +10,7 @@ from rentroll.clock import Clock
 from rentroll.functions.dates import moment
 from rentroll.functions.numbers import ONE_CENT, money, money_sum, or_zero
 from rentroll.sources.schemas import LINEAGE
+from rentroll.sources.scratch import materialize
 
 LEASE_ACCOUNT = ["property_id", "tenant_id", "lease_id"]
 
@@ -32,12 +33,30 @@ def charge_balances(charges: DataFrame, allocations: DataFrame, as_of: date) ->
     The join itself holds an allocation to its charge's tenant and property, so `allocations` may be
     the paid allocations as well as the allocation facts, which saves a pass over the charges.
     """
+    return _join_cash(charges, allocations, as_of, "left")
+
+
+def matched_cash(charges: DataFrame, paid: DataFrame, as_of: date) -> DataFrame:
+    """The `charge_balances`, plus a row that `is_stray` for each payer and charge id whose cash settles no charge."""
+    matched = _join_cash(charges.withColumn("is_stray", F.lit(False)), paid, as_of, "full")
+    return matched.fillna(True, "is_stray")
+
+
+def without_stray_cash(paid: DataFrame, matched: DataFrame, as_of: date) -> DataFrame:
+    """The paid allocations dated by `as_of` that settle a charge, found without joining the charges again."""
+    # Once written, the stray keys have a known size; if they are few, no allocation is shuffled.
+    strays = materialize(matched.where("is_stray").select(CHARGE_MATCH).dropna())
+    dated = paid.where(F.col("allocation_date") <= as_of)
+    return dated.dropna(subset=CHARGE_MATCH).join(strays, CHARGE_MATCH, "left_anti")
+
+
+def _join_cash(charges: DataFrame, allocations: DataFrame, as_of: date, how: str) -> DataFrame:
     cash = (
         allocations.where(F.col("allocation_date") <= as_of)
         .groupBy(CHARGE_MATCH)
         .agg(F.count("*").alias("allocation_count"), money_sum("allocated_amount").alias("allocated_payment_amount"))
     )
-    balances = charges.drop(*LINEAGE).join(cash, CHARGE_MATCH, "left")
+    balances = charges.drop(*LINEAGE).join(cash, CHARGE_MATCH, how)
     return balances.withColumns({name: or_zero(name) for name in ("allocation_count", "allocated_payment_amount")})
 
 

@@ -160,8 +160,19 @@ class Portfolio(LazyTables):
 
     # Reconciliations
 
+    @table
+    def matched_cash(self) -> DataFrame:
+        charges = shuffled_if_large(self.charge_facts)
+        return reconciliation.matched_cash(charges, self.paid_allocations, self.clock.as_of)
+
+    def prepare_reconciliations(self) -> None:
+        """Match cash to charges once, for the balances of both, unless the charges' balances are at hand."""
+        self.share("charge_balances" if self.is_shared("charge_balances") else "matched_cash")
+
     @table
     def charge_balances(self) -> DataFrame:
+        if self.is_shared("matched_cash"):
+            return self.matched_cash.where("NOT is_stray").drop("is_stray")
         allocations = self.allocation_facts if self.is_shared("allocation_facts") else self.paid_allocations
         return reconciliation.charge_balances(shuffled_if_large(self.charge_facts), allocations, self.clock.as_of)
 
@@ -183,7 +194,10 @@ class Portfolio(LazyTables):
 
     @table
     def payment_reconciliation(self) -> DataFrame:
-        applied = self.applied_cash
+        if self.is_shared("matched_cash"):
+            applied = reconciliation.without_stray_cash(self.paid_allocations, self.matched_cash, self.clock.as_of)
+        else:
+            applied = self.applied_cash
         return reconciliation.payment_reconciliation(shuffled_if_large(self.payment_facts), applied, self.clock)
 
     # Finance

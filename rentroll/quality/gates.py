@@ -1,5 +1,8 @@
 """The expectations and audits, bound to a portfolio's tables."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +46,8 @@ def conformed_results(portfolio: Portfolio) -> DataFrame:
 
 def mart_results(portfolio: Portfolio) -> DataFrame:
     """The range and accounting-identity tests of the marts."""
-    portfolio.share("charge_balances", "repeat_repairs")
+    writes = [portfolio.prepare_reconciliations, partial(portfolio.share, "repeat_repairs")]
+    run_concurrently(portfolio.spark, call, writes)
     return gates(portfolio)["identities"].results().drop("column_name")
 
 

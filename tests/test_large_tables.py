@@ -109,3 +109,17 @@ def test_a_uniqueness_test_does_not_gather_millions_of_ids_in_one_task(spark, me
     (result,), work = run(Gate([Expect("ids").unique("id")], lambda _: ids).results)
     reads = [event["Task Metrics"]["Shuffle Read Metrics"] for event in work.events if "Task Metrics" in event]
     assert result.passed and max(read["Total Records Read"] for read in reads) < 1_000_000
+
+
+def test_the_mart_gate_matches_cash_to_charges_once(spark, messy_dir, settings, run):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    _, work = run(lambda: jobs()["mart_test_gate"](spark, messy_dir))
+    assert len(work.scans("charges")) == 1
+
+
+def test_matched_cash_gives_the_same_reconciliations(spark, messy_dir):
+    apart, together = (Portfolio.from_folder(spark, messy_dir) for _ in range(2))
+    together.prepare_reconciliations()
+    assert not together.matched_cash.where("is_stray").isEmpty()
+    for name in ("charge_balances", "payment_reconciliation"):
+        assert Counter(together[name].collect()) == Counter(apart[name].collect())
