@@ -164,7 +164,7 @@ def financial_product_refresh(
     """Publish the reconciliations and the financial marts; returns their headline figures."""
     portfolio = Portfolio.from_folder(spark, source_dir, as_of, **options)
     published = (*_RECONCILIATIONS, *LAYERS["financial"])
-    publish_tables(portfolio, Warehouse(spark, target_dir), published, working=["charge_balances"])
+    publish_tables(portfolio, Warehouse(spark, target_dir), published, working=["matched_cash"])
     return financial_headlines(
         portfolio.property_financials, portfolio.financial_review_queue, portfolio.financial_controls
     )

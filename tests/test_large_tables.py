@@ -123,3 +123,9 @@ def test_matched_cash_gives_the_same_reconciliations(spark, messy_dir):
     assert not together.matched_cash.where("is_stray").isEmpty()
     for name in ("charge_balances", "payment_reconciliation"):
         assert Counter(together[name].collect()) == Counter(apart[name].collect())
+
+
+def test_the_financial_refresh_matches_cash_to_charges_once(spark, messy_dir, settings, run):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    _, work = run(lambda: jobs()["financial_product_refresh"](spark, messy_dir))
+    assert len(work.scans("charges")) == 1
