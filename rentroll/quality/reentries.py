@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentroll.functions.numbers import money
 from rentroll.operators.combine import join_aggregated, stack
+from rentroll.operators.screening import screen
 from rentroll.sources.scratch import materialize
 
 
@@ -36,12 +37,14 @@ LIKENESSES = {
 def reentries(rows: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row that equals an earlier one, with that original: the first loaded, then the smallest key.
 
-    Rows with a null among the compared columns equal nothing. Rows are never paired: each group's original
-    is found map-side, and only the groups of several rows are joined back.
+    Rows with a null among the compared columns equal nothing. Only a hash of every row is shuffled, and the
+    rows whose hash repeats are then compared exactly. They are never paired: each group's original is
+    found map-side, and only the groups of several rows are joined back.
     """
     compared = [*likeness.columns, *filter(None, [likeness.amount])]
     kept = dict.fromkeys([likeness.key, *compared, "property_id", "source_loaded_at"])
-    entries = materialize(rows.select(*kept).dropna(subset=compared))
+    hashed = materialize(rows.select(*kept).dropna(subset=compared)).withColumn("_hash", F.xxhash64(*compared))
+    entries = screen(hashed, hashed.groupBy("_hash").count().where("count > 1").select("_hash")).suspect
     original = F.min(F.struct("source_loaded_at", likeness.key))[likeness.key].alias("original_record_id")
     groups = entries.groupBy(compared).agg(original, F.count("*").alias("group_size")).where("group_size > 1")
     return join_aggregated(entries, groups, compared).where(F.col(likeness.key) != F.col("original_record_id")).select(

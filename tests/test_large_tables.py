@@ -129,3 +129,10 @@ def test_the_financial_refresh_matches_cash_to_charges_once(spark, messy_dir, se
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     _, work = run(lambda: jobs()["financial_product_refresh"](spark, messy_dir))
     assert len(work.scans("charges")) == 1
+
+
+def test_reentries_are_found_by_shuffling_hashes(portfolio_of, small_and_large):
+    payments = [{"tenant_id": f"T{number}", "amount": number} for number in (*range(5000), 7, 7)]
+    portfolio = portfolio_of(payments=payments)
+    small, large = small_and_large(lambda: reentries(portfolio.payment_facts, LIKENESSES["payment_facts"]))
+    assert shuffled(large) < shuffled(small) * 0.7
