@@ -275,7 +275,7 @@ class Portfolio(LazyTables):
 
     @table
     def financial_controls(self) -> DataFrame:
-        self.share("charge_balances")
+        self.prepare_reconciliations()
         return controls.financial_controls(
             ledger=self.gl_facts,
             charges=self.charge_balances,

@@ -136,3 +136,9 @@ def test_reentries_are_found_by_shuffling_hashes(portfolio_of, small_and_large):
     portfolio = portfolio_of(payments=payments)
     small, large = small_and_large(lambda: reentries(portfolio.payment_facts, LIKENESSES["payment_facts"]))
     assert shuffled(large) < shuffled(small) * 0.7
+
+
+def test_the_financial_controls_match_cash_to_charges_once(spark, messy_dir, settings, run):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    _, work = run(lambda: jobs()["financial_controls"](spark, messy_dir))
+    assert len(work.scans("charges")) == 1
