@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentroll.operators.combine import literal_table, stack
 from rentroll.operators.ranking import with_next_row
-from rentroll.operators.screening import screen
+from rentroll.operators.screening import screen, unmatched_keys
 
 Tables = Callable[[str], DataFrame]
 
@@ -34,12 +34,16 @@ class RowCheck:
 
 @dataclass(frozen=True)
 class TableCheck:
-    """A test that compares rows with each other or with another table."""
+    """A test that compares rows with each other or with another table.
+
+    Where violations are cheaper to count than to list, `tally` gives their `occurrences` in groups.
+    """
 
     test_name: str
     table_name: str
     column_name: str
     violations: Callable[[Tables], DataFrame]
+    tally: Callable[[Tables], DataFrame] | None = None
 
 
 Check = RowCheck | TableCheck
@@ -94,10 +98,14 @@ class Expect:
     def refers_to(self, parent: str, column: str) -> "Expect":
         """Every non-null value is found in the parent table's column of the same name."""
 
-        def orphans(rows: DataFrame, tables: Tables) -> DataFrame:
-            return rows.dropna(subset=column).join(tables(parent).select(column), column, "left_anti")
+        def orphans(tables: Tables) -> DataFrame:
+            return tables(self.table).dropna(subset=column).join(tables(parent).select(column), column, "left_anti")
+
+        def tally(tables: Tables) -> DataFrame:
+            return unmatched_keys(tables(self.table), tables(parent), [column])
 
-        return self._table_check("relationship", column, orphans)
+        self.checks.append(TableCheck("relationship", self.table, column, orphans, tally))
+        return self
 
     def non_empty(self, column: str) -> "Expect":
         """At least one row has a value in the column."""
@@ -138,6 +146,9 @@ class Gate:
                     f"struct({number} AS number, count_if({check.where}) AS checked_rows, "
                     f"count_if({check.is_broken}) AS violation_count)"
                 )
+            elif check.tally:
+                tally = check.tally(self.tables)
+                counts.append(tally.selectExpr(f"{number} AS number", "occurrences AS violation_count"))
             else:
                 counts.append(check.violations(self.tables).selectExpr(f"{number} AS number", "1L AS violation_count"))
         for name, structs in row_checks.items():

@@ -40,8 +40,14 @@ def staging_results(portfolio: Portfolio) -> DataFrame:
 
 def conformed_results(portfolio: Portfolio) -> DataFrame:
     """The relationship, composite-key and non-emptiness tests of the dimensions and facts."""
-    portfolio.share("charge_facts", "allocation_facts")
-    return gates(portfolio)["integrity"].results().drop("checked_rows")
+    links = portfolio.allocation_facts.select("payment_id", "charge_id")
+    if not portfolio.is_shared("allocation_facts"):
+        links = materialize(links)
+
+    def table(name: str) -> DataFrame:
+        return links if name == "allocation_facts" else portfolio[name]
+
+    return Gate(expectations.conformed_integrity(), table).results().drop("checked_rows")
 
 
 def mart_results(portfolio: Portfolio) -> DataFrame:

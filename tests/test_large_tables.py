@@ -142,3 +142,13 @@ def test_the_financial_controls_match_cash_to_charges_once(spark, messy_dir, set
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     _, work = run(lambda: jobs()["financial_controls"](spark, messy_dir))
     assert len(work.scans("charges")) == 1
+
+
+def test_orphans_are_counted_without_shuffling_each(spark, settings, run):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = {
+        "stays": spark.range(10_000, numPartitions=2).selectExpr("nullif(id % 5, 4) AS room"),
+        "rooms": spark.range(4, numPartitions=1).selectExpr("id % 2 AS room"),
+    }
+    (result,), work = run(Gate([Expect("stays").refers_to("rooms", "room")], tables.get).results)
+    assert result.violation_count == 4_000 and shuffled(work, "Records") < 100
