@@ -11,6 +11,7 @@ from rentroll.ledger.reconciliation import balance_on, with_receipts
 from rentroll.models.training import ModelStore, holdout_start, logistic_pipeline, ranking_quality
 from rentroll.operators.asof import with_totals_before
 from rentroll.operators.combine import stack
+from rentroll.operators.screening import shuffled_if_large
 from rentroll.plans.portfolio import Portfolio
 from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
@@ -35,7 +36,7 @@ def rent_outcomes(charges: DataFrame, allocations: DataFrame, leases: DataFrame)
     settle one that is billed to the wrong property.
     """
     terms = leases.select("lease_id", F.col("property_id").alias("leased_property_id"), "monthly_rent")
-    rent = charges.where("charge_type = 'rent' AND net_charge_amount > 0").join(terms, "lease_id")
+    rent = charges.where("charge_type = 'rent' AND net_charge_amount > 0").join(shuffled_if_large(terms), "lease_id")
     departures = ("property_id IS NULL", "property_id != leased_property_id", "charge_amount != monthly_rent")
     flags = [is_true(F.expr(test)).alias(name) for name, test in zip(CHARGE_FEATURES, departures, strict=True)]
     horizons = {"is_open": -1, "is_slow": _SLOW_AFTER_DAYS, "is_late": LATE_AFTER_DAYS}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentroll.functions.numbers import or_zero
 from rentroll.operators.combine import stack
+from rentroll.operators.screening import shuffled_if_large
 from rentroll.sources.scratch import materialize
 
 
@@ -64,10 +65,16 @@ def with_totals_before(rows: DataFrame, events: DataFrame, key: str, day: str) -
     """Add to each row the sums of its key's events on days strictly before its own.
 
     `events` has the columns `key` and `day`; every other column is summed, to zero where there is
-    nothing. The running sums see one row per key and day, and `rows` is read twice.
+    nothing. The running sums see one row per key and day, and only the days of `rows` are joined back.
+    `rows` is read twice.
     """
     measures = [name for name in events.columns if name not in (key, day)]
-    days = stack([events, rows.select(key, day)]).groupBy(key, day).agg(*(F.sum(name).alias(name) for name in measures))
+    timeline = stack([events, rows.select(key, day, F.lit(True).alias("_asked"))])
+    days = timeline.groupBy(key, day).agg(
+        F.max("_asked").alias("_asked"), *(F.sum(name).alias(name) for name in measures)
+    )
     earlier_days = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    totals = days.select(key, day, *(F.sum(name).over(earlier_days).alias(name) for name in measures))
-    return rows.join(totals, [key, day], "left").withColumns({name: or_zero(name) for name in measures})
+    running = days.withColumns({name: F.sum(name).over(earlier_days) for name in measures})
+    totals = running.where("_asked").drop("_asked")
+    with_totals = shuffled_if_large(rows).join(totals, [key, day], "left")
+    return with_totals.withColumns({name: or_zero(name) for name in measures})

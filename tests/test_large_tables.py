@@ -152,3 +152,11 @@ def test_orphans_are_counted_without_shuffling_each(spark, settings, run):
     }
     (result,), work = run(Gate([Expect("stays").refers_to("rooms", "room")], tables.get).results)
     assert result.violation_count == 4_000 and shuffled(work, "Records") < 100
+
+
+def test_earlier_totals_are_joined_back_only_for_the_days_asked(spark, settings, run):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events = spark.range(5_000).selectExpr("id % 10 AS key", "id AS day", "1 AS total")
+    asked = events.where("day = 4999").drop("total")
+    found, work = run(lambda: with_totals_before(asked, events, "key", "day"))
+    assert list(found) == [(9, 4999, 499)] and shuffled(work, "Records") < 11_000
