@@ -160,3 +160,13 @@ def test_earlier_totals_are_joined_back_only_for_the_days_asked(spark, settings,
     asked = events.where("day = 4999").drop("total")
     found, work = run(lambda: with_totals_before(asked, events, "key", "day"))
     assert list(found) == [(9, 4999, 499)] and shuffled(work, "Records") < 11_000
+
+
+def test_the_audit_of_order_states_broadcasts_no_large_table(spark, messy_dir, small_and_large):
+    def misstated():
+        portfolio = Portfolio.from_folder(spark, messy_dir)
+        tampered = materialize(portfolio.work_order_performance.withColumn("latest_status", F.lit("opened")))
+        return audits.misstated_work_orders(tampered, portfolio.status_event_facts, portfolio.clock)
+
+    small, large = small_and_large(misstated)
+    assert "work_order_id" in broadcast_keys(small) - broadcast_keys(large)
