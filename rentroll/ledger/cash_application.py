@@ -8,6 +8,7 @@ from rentroll.functions.numbers import money, money_sum, or_zero
 from rentroll.ledger.reconciliation import is_booked, is_received
 from rentroll.operators.combine import stack
 from rentroll.operators.running import with_running_maxima, with_running_sums
+from rentroll.operators.screening import shuffled_if_large
 from rentroll.sources.scratch import materialize
 from rentroll.sources.tables import Table
 
@@ -22,7 +23,7 @@ def open_items(payments: DataFrame, charges: DataFrame, allocations: DataFrame,
     def remainders(items: DataFrame, key: str, amount: str, dated: str, *kept: str) -> DataFrame:
         applied = allocations.groupBy(key).agg(money_sum("allocated_amount").alias("applied"))
         remainder = money(F.col(amount) - or_zero("applied")).alias("remainder")
-        with_cash = items.dropna(subset=TENANT_ACCOUNT).join(applied, key, "left")
+        with_cash = items.dropna(subset=TENANT_ACCOUNT).join(shuffled_if_large(applied), key, "left")
         return with_cash.select(*TENANT_ACCOUNT, key, *kept, F.col(dated).alias("item_date"), remainder)
 
     cash = remainders(payments.where(is_received(clock)), "payment_id", "payment_amount", "payment_date")

@@ -170,3 +170,8 @@ def test_the_audit_of_order_states_broadcasts_no_large_table(spark, messy_dir, s
 
     small, large = small_and_large(misstated)
     assert "work_order_id" in broadcast_keys(small) - broadcast_keys(large)
+
+
+def test_cash_is_applied_without_broadcasting_large_tables(spark, messy_dir, small_and_large):
+    small, large = small_and_large(lambda: jobs()["cash_application_run"](spark, messy_dir))
+    assert {"payment_id", "charge_id"} <= broadcast_keys(small) - broadcast_keys(large)
