@@ -175,3 +175,11 @@ def test_the_audit_of_order_states_broadcasts_no_large_table(spark, messy_dir, s
 def test_cash_is_applied_without_broadcasting_large_tables(spark, messy_dir, small_and_large):
     small, large = small_and_large(lambda: jobs()["cash_application_run"](spark, messy_dir))
     assert {"payment_id", "charge_id"} <= broadcast_keys(small) - broadcast_keys(large)
+
+
+def test_rejected_rows_are_fetched_without_shuffling_the_kept_ones(portfolio_of, settings, large, run):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rejected = portfolio_of(**FAULTY, budgets=[{}] * 2_000).rejected_rows
+    assert shuffled(run(lambda: rejected)[1], "Records") < 500
+    expected = {record: reason for reason, records in REASONS.items() for record in records.split()}
+    assert by_key(rejected, "record_id", "reason") == expected
