@@ -183,3 +183,11 @@ def test_rejected_rows_are_fetched_without_shuffling_the_kept_ones(portfolio_of,
     assert shuffled(run(lambda: rejected)[1], "Records") < 500
     expected = {record: reason for reason, records in REASONS.items() for record in records.split()}
     assert by_key(rejected, "record_id", "reason") == expected
+
+
+def test_the_extra_key_of_an_aggregated_join_takes_little_space(spark, settings, run):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left, right = (spark.range(first, first + 50_000, numPartitions=2) for first in (0, 49_999))
+    _, plain = run(lambda: left.join(right, "id"))
+    found, work = run(lambda: join_aggregated(left, right, ["id"]))
+    assert list(found) == [(49_999,)] and shuffled(work) < shuffled(plain) * 1.25
