@@ -191,3 +191,12 @@ def test_the_extra_key_of_an_aggregated_join_takes_little_space(spark, settings,
     _, plain = run(lambda: left.join(right, "id"))
     found, work = run(lambda: join_aggregated(left, right, ["id"]))
     assert list(found) == [(49_999,)] and shuffled(work) < shuffled(plain) * 1.25
+
+
+def test_only_the_parents_of_rejected_rows_are_looked_up(portfolio_of, large, run):
+    allocations = rows("payment_id charge_id allocated_amount", ("R7", "C9", 1), ("R8", "C9", -1))
+    payments = [{"payment_id": f"R{number}"} for number in range(2_000)]
+    rejected = portfolio_of(payments=payments, payment_allocations=allocations).rejected_rows
+    found, work = run(lambda: rejected)
+    assert {row.reason for row in found} == {"missing_parent", "out_of_range"}
+    assert shuffled(work, "Records") < 500
